@@ -6,8 +6,8 @@ from collections.abc import Iterable, Mapping
 
 
 def quoted(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """``value`` as a SQL string literal, safe from Spark's substitution of ``${...}``."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

@@ -106,5 +106,8 @@ INSTITUTIONS = Entity(
 PUBLISHERS = Entity("publishers", Keep.FIRST, _IDS_AND_COUNTS)
 SOURCES = Entity("sources", Keep.FIRST, _IDS_AND_COUNTS)
 
+# For lines of several entities together: the keys that have the same shape wherever they occur.
+MIXED = Entity("mixed", Keep.ALL, _IDS_AND_COUNTS)
+
 OTHER_ENTITIES = (AUTHORS, CONCEPTS, INSTITUTIONS, PUBLISHERS, SOURCES)
 ENTITIES = {entity.name: entity for entity in (WORKS, *OTHER_ENTITIES)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -12,20 +12,29 @@ from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.scratch import computed_once
 from bibliolake.sinks.text_files import write_text_files
 from bibliolake.sources.archive import Archive
-from bibliolake.sources.snapshot import list_snapshot, numbered_from_one, read_snapshot
+from bibliolake.sources.snapshot import (
+    SnapshotFile,
+    list_snapshot,
+    numbered_from_one,
+    read_snapshot,
+)
+
+
+def write_lines(spark: SparkSession, files: Sequence[SnapshotFile], path: str) -> None:
+    """Write the lines of snapshot files, good and bad alike, as an archive table at ``path``."""
+    input_bytes = sum(file.entry.size for file in files)
+    with computed_once(read_snapshot(spark, files), input_bytes) as lines:
+        numbered = numbered_from_one(lines, lines)
+        columns = numbered.select("file_path", "line_no", "folder_date", "line")
+        columns.write.mode("overwrite").parquet(path, compression="zstd")
 
 
 def archive_snapshot(spark: SparkSession, snapshot_dir: str, archive_dir: str) -> None:
-    """Replace the archive's six tables of lines by the lines of a snapshot, good and bad alike."""
+    """Replace the archive's six tables of lines by the lines of a snapshot."""
     archive = Archive(spark, archive_dir)
 
     def copy(entity: Entity) -> None:
-        files = list_snapshot(spark, snapshot_dir, entity)
-        input_bytes = sum(file.entry.size for file in files)
-        with computed_once(read_snapshot(spark, files), input_bytes) as lines:
-            numbered = numbered_from_one(lines, lines)
-            columns = numbered.select("file_path", "line_no", "folder_date", "line")
-            columns.write.mode("overwrite").parquet(archive.lines_path(entity), compression="zstd")
+        write_lines(spark, list_snapshot(spark, snapshot_dir, entity), archive.lines_path(entity))
 
     run_all(spark, copy, ENTITIES.values())
 

@@ -24,11 +24,14 @@ from bibliolake.model.entities import OTHER_ENTITIES, WORKS, Entity
 from bibliolake.model.layouts import Layout
 from bibliolake.operators.unnest import row_count_in_record, text_rows
 from bibliolake.plans.intake import take_in
+from bibliolake.quality.inventory import csv_unit_inventory
 from bibliolake.quality.records import refuse_unknown_fields, unknown_fields
+from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all, run_together
 from bibliolake.runtime.scratch import store
 from bibliolake.sinks.csv_tables import shard_writer, write_csv, write_csv_shards, write_empty_shard
+from bibliolake.sources.csv_folder import list_csv_units
 from bibliolake.sources.snapshot import SnapshotFile, list_snapshot
 
 # Files per core that are flattened between two entries of the journal.
@@ -93,6 +96,18 @@ def finished_shards(spark: SparkSession, csv_dir: str) -> list[FinishedShard]:
     return finished
 
 
+def shard_inventory(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The control totals of each works table and finished shard, read back from the CSV."""
+    shards = literal_rows(
+        spark,
+        [(shard.shard, shard.file_path, shard.run) for shard in finished_shards(spark, csv_dir)],
+        "shard int, file_path string, run int",
+    )
+    units = [unit for unit in list_csv_units(spark, csv_dir) if "/shard=" in unit.name]
+    shard = "int(substring_index(unit, '=', -1)) AS shard"
+    return csv_unit_inventory(spark, units).selectExpr("*", shard).join(shards, "shard")
+
+
 def export_entities(
     spark: SparkSession,
     snapshot_dir: str,

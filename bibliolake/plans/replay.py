@@ -18,15 +18,10 @@ from bibliolake.model.layouts import LAYOUTS
 from bibliolake.plans.archiving import unpack_csv, unpack_snapshot
 from bibliolake.plans.backup import dump_warehouse, restore_warehouse
 from bibliolake.plans.build import build_directly, build_through_csv
-from bibliolake.plans.export import export_entities, export_works
+from bibliolake.plans.export import export_entities, export_works, shard_inventory
 from bibliolake.plans.load import deliver_csv, load_csv
 from bibliolake.plans.screening import REJECTED
-from bibliolake.quality.inventory import (
-    column_inventory,
-    csv_table_inventory,
-    csv_unit_inventory,
-    table_inventory,
-)
+from bibliolake.quality.inventory import column_inventory, csv_table_inventory, table_inventory
 from bibliolake.quality.lines import count_snapshot_lines
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.scratch import is_local, scratch_folder
@@ -70,15 +65,9 @@ def flatten_works_to_csv(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Export the works; the rows, empty fields and text of every table and shard."""
     snapshot_dir = scratch_snapshot(spark, archive_dir, [WORKS])
     csv_dir = scratch_folder(spark, "csv")
-    finished = export_works(spark, snapshot_dir, csv_dir, quarantine=True)
-    shards = literal_rows(
-        spark, [(shard.shard, shard.file_path) for shard in finished], "shard int, file_path string"
-    )
-    return (
-        csv_unit_inventory(spark, list_csv_units(spark, csv_dir))
-        .withColumn("shard", F.expr("int(substring_index(unit, 'shard=', -1))"))
-        .join(shards, "shard")
-        .selectExpr("table_name", "shard", "file_path", "n_rows", "n_empty", "text_chars")
+    export_works(spark, snapshot_dir, csv_dir, quarantine=True)
+    return shard_inventory(spark, csv_dir).selectExpr(
+        "table_name", "shard", "file_path", "n_rows", "n_empty", "text_chars"
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibliolake.model.entities import WORKS
 from bibliolake.model.layouts import LAYOUTS, Kind, Layout
 from bibliolake.operators.csv_checks import per_table, with_fields
 from bibliolake.runtime.frames import literal_rows, union_all
@@ -105,3 +106,17 @@ def csv_unit_inventory(spark: SparkSession, units: Sequence[CsvUnit]) -> DataFra
     routed = literal_rows(spark, names, "unit_no int, unit string, table_name string")
     totals = _totals(_measured_records(spark, units), routed, "unit_no")
     return totals.withColumnRenamed("n_nulls", "n_empty").drop("unit_no")
+
+
+def with_child_counts(works: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to each ``work_id`` its authorships, its references and all its rows in child tables."""
+    children = union_all(
+        tables[layout.name].selectExpr("work_id", f"'{layout.name}' AS table_name")
+        for layout in WORKS.layouts[1:]
+    )
+    counts = children.groupBy("work_id").agg(
+        F.expr("count_if(table_name = 'works_authorships') AS n_authorships"),
+        F.expr("count_if(table_name = 'works_referenced_works') AS n_references"),
+        F.expr("count(*) AS n_child_rows"),
+    )
+    return works.join(counts, "work_id", "left").fillna(0, counts.columns[1:])

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from bibliolake.functions.conversion import to_timestamp
 from bibliolake.functions.text import non_blank
-from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, WORKS, Entity, Keep
-from bibliolake.operators.records import malformed_of, parse_lines, parse_members, refuse_malformed
+from bibliolake.model.entities import ENTITIES, MIXED, OTHER_ENTITIES, Entity, Keep
+from bibliolake.operators.records import (
+    malformed_of,
+    parse_lines,
+    parse_members,
+    parse_records,
+    refuse_malformed,
+)
 from bibliolake.operators.skew import lookup
 from bibliolake.operators.versions import FILE_ORDER, least_per_key
 from bibliolake.runtime.frames import union_all
@@ -23,16 +29,11 @@ def _lines_of(archive: Archive, entities: list[Entity]) -> DataFrame:
     )
 
 
-def _parse_any(lines: DataFrame, *keys: str) -> DataFrame:
-    """Parse lines of mixed entities, for keys that all of them read as text."""
-    return parse_lines(lines, WORKS, keys)
-
-
 def count_snapshot_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Per data file of a snapshot folder: its shard, and its blank, good and malformed lines."""
     files = [f for entity in ENTITIES.values() for f in list_snapshot(spark, snapshot_dir, entity)]
     counts = (
-        _parse_any(read_snapshot(spark, files))
+        parse_lines(read_snapshot(spark, files), MIXED)
         .groupBy("file_path")
         .agg(
             F.expr("count(*) AS n_lines"),
@@ -53,7 +54,8 @@ def quarantine_malformed_lines(
     """
     lines = _lines_of(Archive(spark, archive_dir), list(ENTITIES.values()))
     output_dir = output_dir or scratch_folder(spark, "quarantine")
-    quarantine = store(malformed_of(_parse_any(lines), "entity"), f"{output_dir}/quarantine")
+    malformed = malformed_of(parse_lines(lines, MIXED), "entity")
+    quarantine = store(malformed, f"{output_dir}/quarantine")
     if strict:
         refuse_malformed(quarantine)
     return quarantine
@@ -102,8 +104,7 @@ def audit_dropped_records(spark: SparkSession, archive_dir: str) -> DataFrame:
     lines = _lines_of(Archive(spark, archive_dir), list(OTHER_ENTITIES))
     deduplicated = ", ".join(f"'{e.name}'" for e in OTHER_ENTITIES if e.keep is Keep.FIRST)
     records = stage(
-        _parse_any(lines, "updated_date")
-        .where("is_record")
+        parse_records(lines, MIXED, ["updated_date"])
         .selectExpr(
             "entity",
             f"{non_blank('id')} AS entity_id",

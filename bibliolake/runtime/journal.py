@@ -29,18 +29,14 @@ class Journal:
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
-    def has(self, number: int) -> bool:
-        return self._storage.exists(self._path(number))
-
     def entry(self, number: int) -> dict[str, Any]:
         return json.loads(self._storage.read_text(self._path(number)))
 
     def entries(self) -> list[dict[str, Any]]:
         return [self.entry(number) for number in self.numbers()]
 
-    def latest(self, before: int | None = None) -> dict[str, Any] | None:
-        """The last entry, or the last with a number below ``before``."""
-        numbers = [number for number in self.numbers() if before is None or number < before]
+    def latest(self) -> dict[str, Any] | None:
+        numbers = self.numbers()
         return self.entry(numbers[-1]) if numbers else None
 
     def record(self, number: int, entry: dict[str, Any]) -> None:

@@ -47,8 +47,8 @@ class Storage:
         return self._system.makeQualified(self._path(path)).toString()
 
     def size(self, path: str) -> int:
-        """The length of a file in bytes."""
-        return self._system.getFileStatus(self._path(path)).getLen()
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name; nothing if the folder is missing."""
@@ -69,7 +69,7 @@ class Storage:
             self._system.mkdirs(self._path(folder))
 
     def publish(self, draft: str, target: str) -> None:
-        """Give a freshly written file its final name, which must still be free."""
+        """Give a freshly written file or folder its final name, which must still be free."""
         self.make_folder(target.rpartition("/")[0])
         if self.exists(target):
             raise FileExistsError(target)

@@ -26,7 +26,8 @@ from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.records import parse_records
 from bibliolake.operators.unnest import typed_rows
 from bibliolake.operators.versions import kept_records
-from bibliolake.runtime.scratch import read_parquet, scanned_bytes
+from bibliolake.runtime.scratch import read_parquet
+from bibliolake.runtime.storage import Storage
 
 LINES_SCHEMA = "file_path string, line_no bigint, folder_date date, line string"
 
@@ -47,8 +48,12 @@ class Archive:
     def lines_path(self, entity: Entity) -> str:
         return self.path(f"{entity.singular}_lines")
 
+    def size(self, entity: Entity) -> int:
+        """The bytes that an entity's lines take up."""
+        return Storage(self.spark, self.folder).size(self.lines_path(entity))
+
     def stored_lines(self, entity: Entity) -> DataFrame:
-        return read_parquet(self.spark, LINES_SCHEMA, self.lines_path(entity))
+        return read_parquet(self.spark, LINES_SCHEMA, self.lines_path(entity)).drop("batch")
 
     def lines(self, entity: Entity) -> DataFrame:
         """An entity's lines, ready to be parsed.
@@ -57,7 +62,7 @@ class Archive:
         """
         lines = self.stored_lines(entity)
         cores = self.spark.sparkContext.defaultParallelism
-        if _SMALLEST_SPLIT / 2 < scanned_bytes(lines) < _SMALLEST_SPLIT * cores / 2:
+        if _SMALLEST_SPLIT / 2 < self.size(entity) < _SMALLEST_SPLIT * cores / 2:
             return lines.repartition(cores, "file_path", "line_no")
         return lines
 
