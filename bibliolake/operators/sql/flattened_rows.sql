@@ -67,6 +67,8 @@ WITH roots AS (
             || [as_ascii_json(item->'issn')] || (item->>['mag', 'wikidata', 'fatcat'])
         END AS texts
     FROM fanned
+    WHERE key IN ('biblio', 'ids', 'mesh', 'open_access', 'counts_by_year', 'geo')
+       OR texts[if(key = 'authorships', 3, 2)] != ''
 )
 SELECT * EXCLUDE (texts), list_transform(texts, lambda t: as_text(t)) AS cells
 FROM (FROM roots UNION ALL FROM children)
