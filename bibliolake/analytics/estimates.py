@@ -109,7 +109,7 @@ def _hashed_rows(table_no: int, layout: Layout) -> str:
 
 
 def approx_column_profile(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Rows, nulls and estimated distinct values of every column of the works tables, in one scan."""
+    """Rows, nulls and estimated distinct values of all columns of the works tables, in one scan."""
     rows = ", ".join(_hashed_rows(no, layout) for no, layout in enumerate(WORKS.layouts))
     profile = (
         Corpus(spark, archive_dir)

@@ -15,7 +15,7 @@ from bibliolake.runtime.scratch import stage
 
 
 def _lineages(units: DataFrame) -> DataFrame:
-    """Each ``unit`` with every known ``head`` above it by ``parents``, and with itself at 0 hops."""
+    """Each ``unit`` with every known ``head`` above it by ``parents``, and itself at 0 hops."""
     links = units.selectExpr("unit AS source", "explode(parents) AS target")
     known_links = lookup(links, units.selectExpr("unit AS target"), "target", "left_semi")
     above = transitive_closure(known_links).selectExpr("source AS unit", "target AS head", "hops")

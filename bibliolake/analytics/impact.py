@@ -145,7 +145,9 @@ def citation_disruption(spark: SparkSession, archive_dir: str) -> DataFrame:
         "if(n_made < n_made_by_cited, cited_id, citing_id) AS longer_id",
     )
     for end in ("shorter", "longer"):
-        ends = lookup(ends, lists.drop("n_made").toDF(f"{end}_id", end), f"{end}_id", "left")
+        named = lists.drop("n_made").toDF(f"{end}_id", end)
+        cited = references(lists).selectExpr(f"cited_id AS {end}_id")
+        ends = lookup(ends, named, f"{end}_id", "left", keys_like=cited)
     return (
         ends.selectExpr("cited_id AS work_id", "arrays_overlap(shorter, longer) AS together")
         .groupBy("work_id")

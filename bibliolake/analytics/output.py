@@ -67,7 +67,7 @@ def work_summary_table(
     authors = authors.withColumnRenamed("author_id", "first_author_id")
     named = lookup(works.drop("institution_ids"), sources, "source_id", "left")
     summary = (
-        lookup(named, authors, "first_author_id", "left")
+        lookup(named, authors, "first_author_id", "left", keys_like=works)
         .join(work_countries(corpus, works), "work_id", "left")
         .selectExpr(
             "work_id",
@@ -128,8 +128,9 @@ def institution_fractional_credit(spark: SparkSession, archive_dir: str) -> Data
             "work_id",
             "coalesce(cited_by_count, 0) AS n_citations",
             "size(array_distinct(affiliations.author_id)) AS n_authors",
-            "inline(affiliations)",
+            "affiliations",
         )
+        .selectExpr("* EXCEPT (affiliations)", "inline(affiliations)")
         .groupBy("work_id", "n_citations", "n_authors", "author_id")
         .agg(F.expr("collect_list(institution_id) AS institutions"))
         .selectExpr(

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import re
 
-from bibliolake.functions.text import non_blank
-
 _FILE_ENDING = ".csv.gz"
 _SHARD_SUFFIX = "_[0-9]*$"
 
@@ -29,11 +27,11 @@ def table_key(file_name: str) -> str:
 
 
 def split_fields(record: str) -> str:
-    """A record's fields without their quoting, null where empty; null if a quote is left open."""
+    """A record's fields without their quoting; null if it leaves a quote open."""
     unquoted = f"""replace(regexp_replace(raw, '{_QUOTED_TEXT}', '$1'), '""', '"')"""
-    fields = f"""
+    n_quotes = f"""(octet_length({record}) - octet_length(replace({record}, '"')))"""
+    return f"""
         CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
-             WHEN regexp_count({record}, '"') % 2 = 0 THEN transform(
+             WHEN {n_quotes} % 2 = 0 THEN transform(
                  regexp_extract_all(concat({record}, ','), '{_FIELD_AND_COMMA}', 1),
                  raw -> if(contains(raw, '"'), {unquoted}, raw)) END"""
-    return f"transform({fields}, field -> {non_blank('field')})"

@@ -7,10 +7,12 @@ hashes of node ids, so the division does not depend on how the data is partition
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.graph.labels import both_ways, named_groups, relabelled, simple
+from bibliolake.graph.labels import both_ways, composed, named_groups, relabelled, simple
 from bibliolake.graph.paths import partitioned_edges
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage, stage_measured
@@ -29,25 +31,45 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFram
     unconnected pieces of the graph. Contraction ends with the first level that adds less than
     ``min_gain`` to the modularity.
     """
-    graph = stage(both_ways(simple(edges)).selectExpr("*", "1L AS weight"))
+    named = stage(both_ways(simple(edges)))
+    numbers = stage(_node_numbers(named))
+    by_source = lookup(named, numbers.toDF("source", "one"), "source")
+    by_both = lookup(by_source, numbers.toDF("target", "other"), "target", keys_like=named)
+    graph = stage(by_both.selectExpr("one AS source", "other AS target", "1L AS weight"))
+    labels = composed([numbers, *_levels(graph, min_gain)])
+    return named_groups(labels).toDF("node", "community", "size")
+
+
+def _node_numbers(edges: DataFrame) -> DataFrame:
+    """A level that gives each node a number of its own, the same one in every run.
+
+    The number is the upper part of the node's hash, and its rank among the nodes that share that.
+    """
+    rank = "row_number() OVER (PARTITION BY upper_hash ORDER BY node)"
+    return (
+        edges.selectExpr("source AS node", "shiftright(xxhash64(source), 16) AS upper_hash")
+        .distinct()
+        .selectExpr("node", f"shiftleft(upper_hash, 16) + {rank} AS leader")
+    )
+
+
+def _levels(graph: DataFrame, min_gain: float) -> Iterator[DataFrame]:
+    """The successive contractions of a graph, for as long as they raise its modularity."""
     nodes, total_weight, modularity = _measured(graph)
-    levels = [nodes.selectExpr("node", "node AS leader")]
-    gain = min_gain
+    gain, n_sweeps = min_gain, _FIRST_SWEEPS
     while total_weight and gain >= min_gain:
-        n_sweeps = _FIRST_SWEEPS if len(levels) == 1 else _LATER_SWEEPS
         leaders = _local_moves(graph, nodes, total_weight, n_sweeps)
         if leaders is None:
-            break
+            return
         graph = stage(
-            relabelled(relabelled(graph, "source", leaders), "target", leaders)
+            relabelled(graph, leaders, "source", "target")
             .groupBy("source", "target")
             .agg(F.expr("sum(weight) AS weight"))
         )
         nodes, _, reached = _measured(graph)
-        gain, modularity = reached - modularity, reached
+        gain, modularity, n_sweeps = reached - modularity, reached, _LATER_SWEEPS
         if gain > 0:
-            levels.append(leaders)
-    return named_groups(levels[1:] or levels).toDF("node", "community", "size")
+            yield leaders
 
 
 def _measured(graph: DataFrame) -> tuple[DataFrame, int, float]:
@@ -99,8 +121,12 @@ def _sweep(links: DataFrame, state: DataFrame, total_weight: int, sweep: int) ->
     best = f"max(struct({gain}, own, xxhash64(node, leader), leader)).leader"
     rests = f"{sweep} > 0 AND pmod(xxhash64({sweep}, node), {_RESTING}) = 0"
     return (
-        options.groupBy("node", "degree")
-        .agg(F.expr(f"{best} AS best"), F.expr("max(if(own = 1, leader, NULL)) AS present"))
+        options.groupBy("node")
+        .agg(
+            F.expr("max(degree) AS degree"),
+            F.expr(f"{best} AS best"),
+            F.expr("max(if(own = 1, leader, NULL)) AS present"),
+        )
         .selectExpr(
             "node",
             "degree",

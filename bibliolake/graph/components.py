@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.graph.labels import both_ways, named_groups, relabelled, simple
+from bibliolake.graph.labels import both_ways, composed, named_groups, relabelled, simple
 from bibliolake.runtime.scratch import stage, stage_counted
 
 
@@ -21,9 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while n_edges:
         level = _leaders(edges, seed=len(levels))
         levels.append(level)
-        contracted = relabelled(relabelled(edges, "source", level), "target", level)
-        edges, n_edges = stage_counted(simple(contracted))
-    return named_groups(levels or [edges.toDF("node", "leader")]).toDF("node", "component", "size")
+        edges, n_edges = stage_counted(simple(relabelled(edges, level, "source", "target")))
+    labels = composed(levels) if levels else edges.toDF("node", "leader")
+    return named_groups(labels).toDF("node", "component", "size")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -36,4 +36,4 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .agg(F.expr(f"least({lowest}, {itself}).node AS leader"))
         .toDF("node", "leader")
     )
-    return relabelled(picks, "leader", picks)
+    return relabelled(picks, picks, "leader")

@@ -1,4 +1,4 @@
-"""What the algorithms that contract a graph have in common.
+"""What the algorithms that merge nodes have in common.
 
 A *level* is a table that gives each ``node`` the ``leader`` it is merged into.
 """
@@ -27,19 +27,26 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
 
-def relabelled(rows: DataFrame, column: str, level: DataFrame) -> DataFrame:
-    """``rows`` with the node in ``column`` replaced by its leader, where it has one."""
-    joined = lookup(rows, level.toDF(column, "new_label"), column, "left")
+def relabelled(rows: DataFrame, level: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the nodes in ``columns`` replaced by their leaders, where they have one."""
+    joined = rows
+    for column in columns:
+        joined = lookup(joined, level.toDF(column, f"new_{column}"), column, "left", rows)
     return joined.selectExpr(
-        *(f"coalesce(new_label, {c}) AS {c}" if c == column else c for c in rows.columns)
+        *(f"coalesce(new_{c}, {c}) AS {c}" if c in columns else c for c in rows.columns)
     )
 
 
-def named_groups(levels: Sequence[DataFrame]) -> DataFrame:
-    """Follow the first level's nodes through all levels: ``node``, ``smallest`` and ``size``."""
+def composed(levels: Sequence[DataFrame]) -> DataFrame:
+    """The first level's nodes with the leaders that they have after all levels."""
     labels = levels[-1]
     for level in reversed(levels[:-1]):
-        labels = relabelled(level, "leader", labels)
+        labels = relabelled(level, labels, "leader")
+    return labels
+
+
+def named_groups(labels: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``smallest`` node and the ``size`` of the group under its leader."""
     labels = stage(labels)
     groups = labels.groupBy("leader").agg(
         F.expr("min(node) AS smallest"), F.expr("count(*) AS size")

@@ -12,7 +12,7 @@ from bibliolake.operators.skew import lookup
 from bibliolake.runtime.frames import union_all
 from bibliolake.runtime.scratch import stage, stage_counted, stage_measured
 
-_EDGES_PER_PARTITION = 250_000
+_EDGES_PER_PARTITION = 50_000
 
 # Layers of a search are written together as one table once there are this many.
 _MAX_LAYERS = 16

@@ -42,12 +42,8 @@ def _mentions(corpus: Corpus) -> DataFrame:
     near = ", ".join(f"get(byline, {at})" for at in ("0", "at - 1", "at + 1", "size(byline) - 1"))
     signed = (
         corpus.works("authorships", "concept_ids")
-        .selectExpr(
-            "work_id",
-            "concept_ids AS topics",
-            "authorships.author.id AS byline",
-            "posexplode(authorships) AS (at, entry)",
-        )
+        .selectExpr("*", "authorships.author.id AS byline")
+        .selectExpr("* EXCEPT (authorships)", "posexplode(authorships) AS (at, entry)")
         .where("entry.author.id != ''")
         .selectExpr(
             "entry.author.id AS author_id",
@@ -55,7 +51,7 @@ def _mentions(corpus: Corpus) -> DataFrame:
             "work_id",
             f"array_remove({distinct_ids(f'array({near})')}, entry.author.id) AS coauthors",
             f"{distinct_ids('entry.institutions.id')} AS institutions",
-            "topics",
+            "concept_ids AS topics",
         )
     )
     orcid = r"regexp_extract(concat_ws(' ', orcid, ids.orcid), r'(?:\d{4}-){3}\d{3}[\dX]', 0)"
@@ -71,8 +67,9 @@ def _mentions(corpus: Corpus) -> DataFrame:
 
 
 def _profiles(mentions: DataFrame) -> DataFrame:
-    """Per id: its usual name, its works, its ORCID, and its ``block`` of initial and family name."""
+    """Per id: its usual name, works and ORCID, and its ``block`` of initial and family name."""
     has_two_words = "size(parts) > 1"
+    block = "left(parts[0], 1) || ' ' || element_at(parts, -1)"
     return (
         mentions.groupBy("author_id", "name")
         .agg(F.expr("count(work_id) AS n_works"), F.expr("max(orcid) AS orcid"))
@@ -85,7 +82,7 @@ def _profiles(mentions: DataFrame) -> DataFrame:
         .selectExpr("*", f"{name_words('name')} AS parts")
         .selectExpr(
             "* EXCEPT (parts)",
-            f"if({has_two_words}, left(parts[0], 1) || ' ' || element_at(parts, -1), NULL) AS block",
+            f"if({has_two_words}, {block}, NULL) AS block",
             f"if({has_two_words} AND length(get(parts, 0)) > 1, parts[0], NULL) AS given",
         )
     )
@@ -110,7 +107,8 @@ def _traits(mentions: DataFrame, profiles: DataFrame, n_ids: int) -> DataFrame:
     surprises = traits.groupBy("kind", "trait").agg(F.expr(f"ln({n_ids} / count(*)) AS surprise"))
     blocks = profiles.groupBy("block").agg(F.expr("count(*) AS n_namesakes"))
     namesakes = lookup(profiles.drop("name"), blocks.where("n_namesakes > 1"), "block")
-    return lookup(lookup(traits, namesakes, "author_id"), surprises, ["kind", "trait"])
+    of_namesakes = lookup(traits, namesakes, "author_id")
+    return lookup(of_namesakes, surprises, ["kind", "trait"], keys_like=traits)
 
 
 def _candidates(traits: DataFrame) -> DataFrame:
@@ -146,7 +144,7 @@ def _likely_links(traits: DataFrame) -> DataFrame:
     pair = ["source", "target", "needed"]
     evidence = f"sum(CAST(surprise * {_TRAIT_WEIGHTS}[kind] AS decimal(9, 6))) AS evidence"
     return (
-        lookup(own, _candidates(traits), "source")
+        lookup(own, stage(_candidates(traits)), "source")
         .join(others, others.columns, "left_semi")
         .groupBy(*pair, "kind")
         .agg(F.expr("max(surprise) AS surprise"))
@@ -159,7 +157,7 @@ def _likely_links(traits: DataFrame) -> DataFrame:
 
 
 def _persons(profiles: DataFrame, links: DataFrame) -> DataFrame:
-    """Per id: its person. A chain of links that joins two ORCIDs is trusted no further than they."""
+    """Per id: its person. Where a chain of links joins two ORCIDs, only the ORCIDs are trusted."""
     grouped = profiles.join(
         connected_components(links).withColumnRenamed("node", "author_id"), "author_id", "left"
     )
@@ -185,7 +183,7 @@ def disambiguate_authors(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One row per author id and ``name_form``, with the person that it stands for.
 
     A person has the smallest of their ids as ``person_id``, the usual name of their most prolific
-    id as ``person_name``, and ``n_author_ids``. An id without any name has one row with a null form.
+    id as ``person_name``, and ``n_author_ids``. A nameless id has one row with a null form.
     """
     mentions = stage(_mentions(Corpus(spark, archive_dir)))
     profiles, n_ids = stage_counted(_profiles(mentions))

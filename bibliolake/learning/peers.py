@@ -24,7 +24,8 @@ def field_profiles(corpus: Corpus, min_works: int) -> DataFrame:
     fields = counts.select("field_id").distinct().limit(MAX_INLINE_FIELDS + 1).collect()
     if len(fields) > MAX_INLINE_FIELDS:
         raise ValueError(f"more than {MAX_INLINE_FIELDS} top-level concepts: check their levels")
-    in_order = f"CAST(array({quoted_list(sorted(row.field_id for row in fields))}) AS array<string>)"
+    field_ids = quoted_list(sorted(row.field_id for row in fields))
+    in_order = f"CAST(array({field_ids}) AS array<string>)"
     return (
         counts.groupBy("institution_id")
         .agg(
@@ -56,6 +57,7 @@ def cluster_institutions(
     # The model's centres lag one iteration behind its assignments unless it has fully converged.
     shares = clustered.selectExpr("* EXCEPT (shares)", "posexplode(shares) AS (field_no, share)")
     means = shares.groupBy("cluster_no", "field_no").agg(F.expr("avg(share) AS mean"))
+    # There are at most n_clusters * MAX_INLINE_FIELDS means to broadcast.
     return (
         shares.join(F.broadcast(means), ["cluster_no", "field_no"])
         .groupBy("institution_id", "n_works", "cluster_no")

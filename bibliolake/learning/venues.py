@@ -37,11 +37,12 @@ def _by_interest(works: DataFrame) -> DataFrame:
         .where(f"share >= {_OUTLET_SHARE}")
     )
     interests = (
-        tags.selectExpr("concept_id", "size(author_ids) AS team", "explode(author_ids) AS author_id")
+        tags.selectExpr("*", "size(author_ids) AS team")
+        .selectExpr("concept_id", "team", "explode(author_ids) AS author_id")
         .groupBy("author_id", "concept_id")
         .agg(F.expr(f"sum(CAST(1 / team AS {_SCORE})) AS interest"))
     )
-    return lookup(interests, outlets, "concept_id").selectExpr(
+    return lookup(interests, outlets, "concept_id", keys_like=tags).selectExpr(
         "author_id", "source_id", f"CAST(interest * share AS {_SCORE}) AS score"
     )
 
@@ -82,7 +83,7 @@ def suggest_sources(works: DataFrame, n_suggestions: int) -> DataFrame:
 def recommend_sources(
     spark: SparkSession, archive_dir: str, before_year: int = 2021, n_suggestions: int = 5
 ) -> DataFrame:
-    """Suggestions from the works before ``before_year``; later works can then put them to the test."""
+    """Suggestions from the works before ``before_year``, which later works can put to the test."""
     works = Corpus(spark, archive_dir).works(
         "publication_year", "source_id", "author_ids", "concept_ids"
     )

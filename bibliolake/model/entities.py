@@ -85,6 +85,7 @@ WORKS = Entity(
         "open_access": _OBJECT,
         "referenced_works": "array<string>",
         "related_works": "array<string>",
+        "abstract_inverted_index": "map<string, array<string>>",
     },
 )
 AUTHORS = Entity("authors", Keep.IDENTIFIED, {**_IDS_AND_COUNTS, "last_known_institution": _LINK})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from bibliolake.functions.conversion import cell_problem, converts
 from bibliolake.functions.csv_text import split_fields
-from bibliolake.functions.text import quoted, struct_of
+from bibliolake.functions.text import non_blank, quoted, struct_of
 from bibliolake.model.layouts import LAYOUTS, Kind, Layout
 
 _CHECKS_TYPE = "array<struct<place: int, name: string, kind: string, required: boolean>>"
@@ -43,7 +43,7 @@ def violations_in_record() -> str:
     A record that is not UTF-8, or whose ``shape`` is wrong, has that one violation. Any other has
     one for each field that is ``missing`` or a ``bad_value``.
     """
-    text = "fields[rule.place]"
+    text = non_blank("fields[rule.place]")
     by_kind = " ".join(f"WHEN {quoted(kind.value)} THEN {converts(text, kind)}" for kind in Kind)
     problem = cell_problem(text, "rule.required", f"(CASE rule.kind {by_kind} END)")
     by_field = f"transform({per_table(_checks)}, rule -> {_violation(problem, 'rule.name', text)})"
@@ -56,10 +56,11 @@ def violations_in_record() -> str:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, the split form of ``csv_text``."""
-    # Behind a generator, the split is not repeated by every expression that looks at a field.
-    return records.selectExpr("*", f"explode(array({split_fields('csv_text')})) AS fields")
+    return records.selectExpr("*", f"{split_fields('csv_text')} AS fields")
 
 
 def named_fields(records: DataFrame, layout: Layout) -> DataFrame:
-    """Bind ``fields`` to the table's columns by position."""
-    return records.selectExpr(*(f"fields[{at}] AS {name}" for at, name in enumerate(layout.header)))
+    """Bind ``fields`` to the table's columns by position; an empty field is null."""
+    return records.selectExpr(
+        *(f"{non_blank(f'fields[{place}]')} AS {name}" for place, name in enumerate(layout.header))
+    )

@@ -96,7 +96,8 @@ def recurring_pairs(groups: DataFrame, min_shared: int, tile: int = TILE) -> Dat
     open_pairs = met.select("item_a", "item_b")
     for side in "ab":
         aside = set_aside.toDF(f"item_{side}", f"aside_{side}")
-        open_pairs = lookup(open_pairs, aside, f"item_{side}")
+        occurrences = groups.selectExpr(f"explode(items) AS item_{side}")
+        open_pairs = lookup(open_pairs, aside, f"item_{side}", keys_like=occurrences)
     shared = open_pairs.selectExpr(
         "item_a", "item_b", "explode(array_union(aside_a, aside_b)) AS group_id"
     ).distinct()
@@ -108,7 +109,8 @@ def recurring_pairs(groups: DataFrame, min_shared: int, tile: int = TILE) -> Dat
 
 def with_item_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``total_a`` and ``total_b`` to aggregated pairs, from a table of items and totals."""
-    pairs = stage(pairs)
+    staged = pairs = stage(pairs)
     for side in "ab":
-        pairs = lookup(pairs, totals.toDF(f"item_{side}", f"total_{side}"), f"item_{side}")
+        named = totals.toDF(f"item_{side}", f"total_{side}")
+        pairs = lookup(pairs, named, f"item_{side}", keys_like=staged)
     return pairs

@@ -26,18 +26,24 @@ MAX_HOT_KEYS = 1000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for a ``table`` with few rows per key and skewed ``rows``.
 
     The rows of a hot key, which may be the null key, are spread over all shuffle partitions, and
-    that key's rows of ``table`` are copied to each. The sample only decides which keys are treated
-    so; the result is always that of the plain join. Large ``rows`` are evaluated once more for the
-    sample, so they should be cheap to read. ``how`` is inner, left, left_semi or left_anti.
+    that key's rows of ``table`` are copied to each. A sample decides which keys are treated so; the
+    result is always that of the plain join. ``how`` is inner, left, left_semi or left_anti.
+
+    The sample is one more scan of the key. Where ``rows`` are costly to compute, name a cheaper
+    table with the same popular keys as ``keys_like``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS STRING)' for key in keys)})"
-    hot = _hot_hashes(rows, key_hash)
+    hot = _hot_hashes(rows if keys_like is None else keys_like, key_hash)
     if not hot:
         return rows.join(table, keys, how)
 

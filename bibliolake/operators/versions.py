@@ -21,7 +21,6 @@ FILE_ORDER = "struct(file_path, line_no)"
 REVISION = struct_of(
     {"updated_date": to_timestamp("updated_date"), "file_path": "file_path", "line_no": "line_no"}
 )
-REVISION_TYPE = "struct<updated_date: timestamp_ntz, file_path: string, line_no: bigint>"
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: str, order: str) -> DataFrame:

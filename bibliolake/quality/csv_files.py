@@ -46,5 +46,5 @@ def list_csv_violations(spark: SparkSession, archive_dir: str) -> DataFrame:
         f"endswith(file_name, '.gz') AND table_name IN ({quoted_list(LAYOUTS)})"
     )
     headers = records.groupBy("file_name").agg(F.expr("min(record_no) AS header_no"))
-    violations = lookup(_violations(routed), headers, "file_name")
+    violations = lookup(_violations(routed), headers, "file_name", keys_like=records)
     return violations.where("record_no > header_no").selectExpr(*_COLUMNS)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibliolake.functions.text import non_blank
 from bibliolake.model.entities import WORKS
 from bibliolake.model.layouts import LAYOUTS, Kind, Layout
 from bibliolake.operators.csv_checks import per_table, with_fields
@@ -86,8 +87,8 @@ def _measured_records(spark: SparkSession, units: Sequence[CsvUnit]) -> DataFram
     return with_fields(read_csv_records(spark, units).where("record_no > 1")).selectExpr(
         "unit_no",
         "table_name",
-        "get(fields, 0) AS parent",
-        "size(filter(fields, field -> field IS NULL)) AS n_nulls",
+        f"{non_blank('fields[0]')} AS parent",
+        "size(fields) - size(array_remove(fields, '')) AS n_nulls",
         f"aggregate({places}, 0L, {add_length}) AS text_chars",
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bibliolake.functions.conversion import to_timestamp
 from bibliolake.functions.text import non_blank
-from bibliolake.model.entities import ENTITIES, MIXED, OTHER_ENTITIES, Entity, Keep
+from bibliolake.model.entities import ENTITIES, MIXED, OTHER_ENTITIES, Keep
 from bibliolake.operators.records import (
     malformed_of,
     parse_lines,
@@ -23,12 +23,6 @@ from bibliolake.sources.archive import Archive
 from bibliolake.sources.snapshot import file_table, list_snapshot, read_snapshot
 
 
-def _lines_of(archive: Archive, entities: list[Entity]) -> DataFrame:
-    return union_all(
-        archive.lines(entity).selectExpr(f"'{entity.name}' AS entity", "*") for entity in entities
-    )
-
-
 def count_snapshot_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Per data file of a snapshot folder: its shard, and its blank, good and malformed lines."""
     files = [f for entity in ENTITIES.values() for f in list_snapshot(spark, snapshot_dir, entity)]
@@ -52,7 +46,7 @@ def quarantine_malformed_lines(
 
     With ``strict``, the first such line then raises `MalformedLineError`.
     """
-    lines = _lines_of(Archive(spark, archive_dir), list(ENTITIES.values()))
+    lines = Archive(spark, archive_dir).mixed_lines(ENTITIES.values())
     output_dir = output_dir or scratch_folder(spark, "quarantine")
     malformed = malformed_of(parse_lines(lines, MIXED), "entity")
     quarantine = store(malformed, f"{output_dir}/quarantine")
@@ -66,7 +60,7 @@ def profile_snapshot_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
 
     Every record also counts once under a null key, which gives the totals in the same scan.
     """
-    records = parse_members(_lines_of(Archive(spark, archive_dir), list(ENTITIES.values())))
+    records = parse_members(Archive(spark, archive_dir).mixed_lines(ENTITIES.values()))
     counts = stage(
         records.selectExpr(
             "entity", "folder_date", "inline(array_append(map_entries(members), NULL))"
@@ -101,7 +95,7 @@ def audit_dropped_records(spark: SparkSession, archive_dir: str) -> DataFrame:
     A repeat comes with the place of the record that is kept in its stead. ``is_newer`` marks the
     repeats that were updated later than that record, whose news therefore never reach the tables.
     """
-    lines = _lines_of(Archive(spark, archive_dir), list(OTHER_ENTITIES))
+    lines = Archive(spark, archive_dir).mixed_lines(OTHER_ENTITIES)
     deduplicated = ", ".join(f"'{e.name}'" for e in OTHER_ENTITIES if e.keep is Keep.FIRST)
     records = stage(
         parse_records(lines, MIXED, ["updated_date"])

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from bibliolake.model.layouts import Layout
 from bibliolake.runtime.frames import literal_rows
+from bibliolake.sinks.text_files import FAST_GZIP
 
 # Spark's defaults would trim values and escape quotes with a backslash.
-_OPTIONS = {
+_OPTIONS = FAST_GZIP | {
     "header": "true",
     "compression": "gzip",
     "escape": '"',

@@ -17,7 +17,7 @@ A job needs only the tables that it reads.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.records import parse_records
 from bibliolake.operators.unnest import typed_rows
 from bibliolake.operators.versions import kept_records
+from bibliolake.runtime.frames import union_all
 from bibliolake.runtime.scratch import read_parquet
 from bibliolake.runtime.storage import Storage
 
@@ -66,6 +67,10 @@ class Archive:
             return lines.repartition(cores, "file_path", "line_no")
         return lines
 
+    def mixed_lines(self, entities: Iterable[Entity]) -> DataFrame:
+        """The lines of several entities together, told apart by ``entity``."""
+        return union_all(self.lines(e).selectExpr(f"'{e.name}' AS entity", "*") for e in entities)
+
     def records(self, entity: Entity, keys: Sequence[str] | None = None) -> DataFrame:
         """All of an entity's records, with ``id`` and the top-level ``keys``."""
         return parse_records(self.lines(entity), entity, keys)

@@ -55,8 +55,8 @@ def list_snapshot(
     }
     paths = sorted(found)[: file_cap or None]
     for path in paths:
-        if found[path].name.startswith("_"):
-            raise ValueError(f"rename {path}: Spark skips files that begin with an underscore")
+        if "/_" in path:
+            raise ValueError(f"rename {path}: Spark skips names that begin with an underscore")
     return [SnapshotFile(entity.name, path, shard, found[path]) for shard, path in enumerate(paths)]
 
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibliolake.functions.text import quoted_list
 from bibliolake.runtime.frames import literal_rows, union_all
 from bibliolake.runtime.storage import Entry, literal_path
 
 # The labels of one scan's files are broadcast; a longer list is divided among several scans.
-FILES_PER_SCAN = 100_000
+FILES_PER_SCAN = 20_000
 
 # A file is oversized if it exceeds both this size and twice a core's even share of the input.
 OVERSIZED_BYTES = 8 << 20
@@ -58,8 +60,13 @@ def _scan(spark: SparkSession, labels: Mapping[Entry, tuple], label_schema: str)
     files = literal_rows(
         spark, [(file.uri, *label) for file, label in labels.items()], f"uri string, {label_schema}"
     )
-    lines = spark.read.text([literal_path(file.path) for file in labels], lineSep="\n").selectExpr(
-        "_metadata.file_path AS uri", "monotonically_increasing_id() AS line_no", "value AS line"
+    # Given the files one by one, Spark would look each of them up. Given their folder, it lists
+    # that and prunes the listing by the filter, so files that are not wanted are never opened.
+    folder = commonprefix([file.path for file in labels]).rpartition("/")[0]
+    lines = (
+        spark.read.text(f"{literal_path(folder)}/", lineSep="\n", recursiveFileLookup=True)
+        .where(f"_metadata.file_path IN ({quoted_list(file.uri for file in labels)})")
+        .selectExpr("*", "_metadata.file_path AS uri", "monotonically_increasing_id() AS line_no")
     )
-    labelled = lines.join(F.broadcast(files), "uri", "left")
-    return labelled.selectExpr(*files.columns[1:], "line_no", "line")
+    labelled = lines.join(F.broadcast(files), "uri")
+    return labelled.selectExpr(*files.columns[1:], "line_no", "value AS line")

@@ -85,8 +85,10 @@ def flattened_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows that `start_works_flatten` has stored, per table and folder date."""
     tables = VersionedTables(spark, output_dir)
     names = [*(layout.name for layout in WORKS.layouts), "quarantine"]
-    rows = (tables.rows(name).selectExpr(f"'{name}' AS table_name", "folder_date") for name in names)
-    return union_all(rows).groupBy("table_name", "folder_date").agg(F.expr("count(*) AS n_rows"))
+    rows = union_all(
+        tables.rows(name).selectExpr(f"'{name}' AS table_name", "folder_date") for name in names
+    )
+    return rows.groupBy("table_name", "folder_date").agg(F.expr("count(*) AS n_rows"))
 
 
 def start_first_seen(

@@ -103,7 +103,7 @@ def refresh_works_upsert(
     store.merge(lines.where(f"NOT {in_earlier_release(cutoff)}"))
 
     tables = {layout.name: store.table(layout.name) for layout in WORKS.layouts}
-    action = f"CASE WHEN step <= {base} THEN 'kept' WHEN was_new THEN 'inserted' ELSE 'replaced' END"
+    action = f"if(step <= {base}, 'kept', if(was_new, 'inserted', 'replaced'))"
     works = tables["works"].join(store.revisions(), "id")
     report = works.selectExpr(
         "id AS work_id", f"{action} AS action", "revision.updated_date", "title", "cited_by_count"
