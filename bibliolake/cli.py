@@ -53,10 +53,12 @@ _ARGUMENTS = {
     "namespace": {"help": "namespace in Spark's catalog"},
     "other_namespace": {"help": "namespace to compare with"},
     "url": {"help": f"JDBC URL; credentials come from {' and '.join(_CREDENTIALS.values())}"},
+    "statement": {"help": "Spark SQL"},
     "dialect": {"choices": list(DIALECTS)},
     "stream": {"choices": list(_STREAMS)},
     "name": {"choices": list(REPORTS), "metavar": "name", "help": "see list-reports"},
     "--location": {"help": "folder for the namespace's files, if the catalog does not know it yet"},
+    "--other-location": {"help": "the same for the other namespace"},
     "--quarantine": {"action": "store_true", "help": "set malformed lines aside and go on"},
     "--strict-fields": {"action": "store_true", "help": "fail on keys that no column takes"},
     "--file-cap": {"type": int, "default": 0, "help": "files to read per entity; 0 means all"},
@@ -200,10 +202,22 @@ def _deliver(session, args):
     return _emit_load_report(load.deliver_csv(session(), args.csv_dir, args.url, given), args)
 
 
-@_command("dump", "namespace", "dump_dir")
+@_command("sql", "namespace", "statement", "--location", "--output")
+def _sql(session, args):
+    """Run a SQL statement on the tables of a namespace."""
+    spark = _with_namespace(session, args)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(args.namespace)
+    try:
+        _emit(spark.sql(args.statement), args)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+@_command("dump", "namespace", "dump_dir", "--location")
 def _dump(session, args):
     """Copy all tables of a namespace to a folder."""
-    backup.dump_warehouse(session(), args.namespace, args.dump_dir)
+    backup.dump_warehouse(_with_namespace(session, args), args.namespace, args.dump_dir)
 
 
 @_command("restore", "dump_dir", "namespace", "--location")
@@ -212,10 +226,12 @@ def _restore(session, args):
     backup.restore_warehouse(_with_namespace(session, args), args.dump_dir, args.namespace)
 
 
-@_command("compare", "namespace", "other_namespace", "--output")
+@_command("compare", "namespace", "other_namespace", "--location", "--other-location", "--output")
 def _compare(session, args):
     """List the rows in which the tables of two namespaces differ."""
-    _emit(compare_warehouses(session(), args.namespace, args.other_namespace), args)
+    spark = _with_namespace(session, args)
+    Warehouse(spark, args.other_namespace).create_namespace(args.other_location)
+    _emit(compare_warehouses(spark, args.namespace, args.other_namespace), args)
 
 
 @_command("archive", "snapshot_dir", "archive_dir")

@@ -26,6 +26,11 @@ def table_key(file_name: str) -> str:
     return f"regexp_replace(replace({file_name}, '{_FILE_ENDING}'), '{_SHARD_SUFFIX}', '')"
 
 
+def without_carriage_return(record: str) -> str:
+    """A record that was cut at a line feed, also if its file ends its lines with CR LF."""
+    return rf"if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
+
+
 def split_fields(record: str) -> str:
     """A record's fields without their quoting; null if it leaves a quote open."""
     unquoted = f"""replace(regexp_replace(raw, '{_QUOTED_TEXT}', '$1'), '""', '"')"""

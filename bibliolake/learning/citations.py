@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bibliolake.analytics.corpus import Corpus
 from bibliolake.learning.holdout import IS_HELD_OUT
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.scratch import read_parquet, scratch_folder, stage, store
+from bibliolake.runtime.scratch import read_parquet, scratch_folder, stage_measured, store
 
 # A source's effect is shrunk as if it had this many more works of average citedness.
 _PRIOR_WORKS = 5
@@ -51,8 +51,6 @@ def _features(works: DataFrame, model_dir: str, are_examples: bool) -> DataFrame
 
 def train_citation_model(works: DataFrame, model_dir: str) -> None:
     """Fit the model to rows of `cited_works`, and save it."""
-    if works.isEmpty():
-        raise ValueError("there are no works with a citation count to learn from")
     # Not the greatest year: a few works are dated far into the future.
     this_year = "coalesce(int(percentile(publication_year, 0.98)), 0) AS this_year"
     store(works.selectExpr("avg(actual_log) AS mean", this_year), f"{model_dir}/scale")
@@ -96,9 +94,17 @@ def cited_works(corpus: Corpus) -> DataFrame:
 def predict_citation_counts(
     spark: SparkSession, archive_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Train on most works; the actual and predicted ``ln(1 + citations)`` of the held-out ones."""
+    """Train on most works; the actual and predicted ``ln(1 + citations)`` of the held-out ones.
+
+    If there is nothing to learn from, no citations are expected.
+    """
     model_dir = model_dir or scratch_folder(spark, "model")
-    works = stage(cited_works(Corpus(spark, archive_dir)))
-    train_citation_model(works.where(f"NOT {IS_HELD_OUT}"), model_dir)
-    predicted = predict_citations(works.where(IS_HELD_OUT), model_dir)
+    works, measured = stage_measured(
+        cited_works(Corpus(spark, archive_dir)), n_examples=f"count_if(NOT {IS_HELD_OUT})"
+    )
+    if measured["n_examples"]:
+        train_citation_model(works.where(f"NOT {IS_HELD_OUT}"), model_dir)
+        predicted = predict_citations(works.where(IS_HELD_OUT), model_dir)
+    else:
+        predicted = works.selectExpr("*", "0D AS predicted_log")
     return predicted.select("work_id", "actual_log", "predicted_log")

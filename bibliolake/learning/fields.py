@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bibliolake.analytics.corpus import Corpus
 from bibliolake.functions.names import words
 from bibliolake.learning.holdout import IS_HELD_OUT
-from bibliolake.runtime.scratch import scratch_folder, stage
+from bibliolake.runtime.scratch import scratch_folder, stage_measured
 
 _VOCABULARY_SIZE = 1 << 18
 _SMOOTHING = 0.3
@@ -22,8 +22,6 @@ def _with_words(works: DataFrame) -> DataFrame:
 
 def train_field_model(works: DataFrame, model_dir: str) -> None:
     """Fit naive Bayes to the ``title`` and ``field_id`` of works, and save it."""
-    if works.isEmpty():
-        raise ValueError("there are no works with a title and a field to learn from")
     stages = [
         StringIndexer(inputCol="field_id", outputCol="label", stringOrderType="alphabetAsc"),
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
@@ -45,10 +43,20 @@ def predict_fields(works: DataFrame, model_dir: str) -> DataFrame:
 def classify_work_field(
     spark: SparkSession, archive_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Train on the works that have a field; predict for those without and the held-out ones."""
+    """Train on the works that have a field; predict for those without and the held-out ones.
+
+    If there is nothing to learn from, all predictions are null.
+    """
     model_dir = model_dir or scratch_folder(spark, "model")
-    works = stage(Corpus(spark, archive_dir).works_with_field("title").where("title IS NOT NULL"))
     is_example = f"(field_id IS NOT NULL AND NOT {IS_HELD_OUT})"
-    train_field_model(works.where(is_example), model_dir)
-    predicted = predict_fields(works.where(f"NOT {is_example}"), model_dir)
+    works, measured = stage_measured(
+        Corpus(spark, archive_dir).works_with_field("title").where("title IS NOT NULL"),
+        n_examples=f"count_if({is_example})",
+    )
+    asked = works.where(f"NOT {is_example}")
+    if measured["n_examples"]:
+        train_field_model(works.where(is_example), model_dir)
+        predicted = predict_fields(asked, model_dir)
+    else:
+        predicted = asked.selectExpr("*", "string(NULL) AS predicted_field_id")
     return predicted.selectExpr("work_id", "field_id AS true_field_id", "predicted_field_id")

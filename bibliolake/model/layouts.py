@@ -63,6 +63,7 @@ class Layout:
         source: the top-level key of the object or list behind a child table.
         having: the column that must not be blank for a row to exist.
         fan_out: a column whose path leads to a list of ids; each gives a row, none gives a null.
+        maybe_object: a text column whose value may be an object, which is kept as compact JSON.
         unfilled: columns that only the typed table has; they are always null.
         key: the columns that ought to be unique. Loading does not enforce this.
         strict: whether keys of the source object that are no column should be reported.
@@ -74,6 +75,7 @@ class Layout:
     source: str | None = None
     having: str | None = None
     fan_out: str | None = None
+    maybe_object: str | None = None
     unfilled: tuple[Field, ...] = ()
     key: tuple[str, ...] = ()
     strict: bool = False
@@ -304,6 +306,7 @@ _PUBLISHERS = (
             " parent_publisher, works_count int, cited_by_count int, sources_api_url,"
             " updated_date timestamp_ntz"
         ),
+        maybe_object="parent_publisher",
     ),
     Layout(
         "publishers_ids",

@@ -59,6 +59,11 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", f"{split_fields('csv_text')} AS fields")
 
 
+def past_headers(records: DataFrame) -> DataFrame:
+    """Drop each file's first record, whatever it says, unless its open quote swallowed the rest."""
+    return records.where("record_no > 1 OR fields IS NULL")
+
+
 def named_fields(records: DataFrame, layout: Layout) -> DataFrame:
     """Bind ``fields`` to the table's columns by position; an empty field is null."""
     return records.selectExpr(

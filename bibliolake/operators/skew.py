@@ -49,7 +49,9 @@ def lookup(
 
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(*), {n_salts}), 0) AS salt")
+    # The partition tells exact copies apart. Unlike a random number, it is the same on a retry.
+    salt = f"pmod(hash(hash(*), spark_partition_id()), {n_salts})"
+    salted = rows.selectExpr("*", f"if({is_hot}, {salt}, 0) AS salt")
     copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS salt")
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bibliolake.functions.conversion import convert
-from bibliolake.functions.json_text import ascii_json_text, json_text
+from bibliolake.functions.json_text import ascii_json_text, json_text, unescape_astral
 from bibliolake.functions.text import ids_or_null, non_blank, or_empty, struct_of
 from bibliolake.model.layouts import ITSELF, Field, Grain, Kind, Layout
 
@@ -30,7 +30,10 @@ def _value(layout: Layout, field: Field) -> str:
 def _cell(layout: Layout, field: Field) -> str:
     if field.name == layout.fan_out:
         return "fanned"
-    return _SPELLINGS.get(field.kind, non_blank)(_value(layout, field))
+    value = _value(layout, field)
+    if field.name == layout.maybe_object:
+        value = f"if(startswith({value}, '{{'), {unescape_astral(value)}, {value})"
+    return _SPELLINGS.get(field.kind, non_blank)(value)
 
 
 def items_in_record(layout: Layout) -> str:

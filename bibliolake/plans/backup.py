@@ -1,7 +1,8 @@
 """Dumping a namespace to a folder, and restoring it from that folder alone.
 
 A dump is one Parquet folder per table and a manifest with their schemas and row counts. The
-manifest is written last, so a dump that was interrupted cannot be restored by mistake.
+manifest is written last, so a dump that was interrupted cannot be restored by mistake. It also
+holds the journal of a resumable load, so that the load can go on in the restored namespace.
 """
 
 from __future__ import annotations
@@ -24,14 +25,20 @@ def dump_warehouse(spark: SparkSession, namespace: str, dump_dir: str) -> None:
     if storage.exists(_manifest(dump_dir)):
         raise FileExistsError(f"{dump_dir} already holds a dump")
     warehouse = Warehouse(spark, namespace)
+    if not (names := warehouse.table_names()):
+        raise ValueError(f"{namespace} has no tables to dump")
+    batches = warehouse.journal.entries() if warehouse.is_batched else None
 
     def dump(name: str) -> dict:
-        rows, counted = _counting(warehouse.table(name))
+        table = warehouse.table(name)
+        if batches is not None and BATCH_COLUMN in table.columns:
+            table = table.where(f"{BATCH_COLUMN} < {len(batches)}")
+        rows, counted = _counting(table)
         rows.write.mode("overwrite").parquet(f"{dump_dir}/tables/{name}", compression="zstd")
         return {"name": name, "schema": rows.schema.jsonValue(), "n_rows": counted.get["n_rows"]}
 
-    tables = run_all(spark, dump, warehouse.table_names())
-    storage.write_text(_manifest(dump_dir), json.dumps({"tables": tables}, indent=1))
+    manifest = {"tables": run_all(spark, dump, names), "batches": batches}
+    storage.write_text(_manifest(dump_dir), json.dumps(manifest, indent=1))
 
 
 def restore_warehouse(spark: SparkSession, dump_dir: str, namespace: str) -> None:
@@ -49,7 +56,10 @@ def restore_warehouse(spark: SparkSession, dump_dir: str, namespace: str) -> Non
         if (n_rows := counted.get["n_rows"]) != table["n_rows"]:
             raise OSError(f"damaged dump: {name} has {n_rows} rows instead of {table['n_rows']}")
 
+    warehouse.create_tables([], batched=manifest["batches"] is not None)
     run_all(spark, restore, manifest["tables"])
+    for number, entry in enumerate(manifest["batches"] or []):
+        warehouse.journal.record(number, entry)
 
 
 def _manifest(dump_dir: str) -> str:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.functions.csv_text import table_key
+from bibliolake.functions.csv_text import table_key, without_carriage_return
 from bibliolake.functions.text import quoted_list
 from bibliolake.model.layouts import LAYOUTS
-from bibliolake.operators.csv_checks import violations_in_record, with_fields
+from bibliolake.operators.csv_checks import past_headers, violations_in_record, with_fields
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.sources.archive import Archive
@@ -18,9 +18,7 @@ _COLUMNS = ("file_name", "record_no", "column_name", "table_name", "problem", "f
 
 
 def _violations(records: DataFrame) -> DataFrame:
-    return with_fields(records).selectExpr(
-        "* EXCEPT (csv_text, fields)", f"inline({violations_in_record()})"
-    )
+    return records.selectExpr("* EXCEPT (csv_text, fields)", f"inline({violations_in_record()})")
 
 
 def csv_folder_violations(spark: SparkSession, csv_dir: str) -> DataFrame:
@@ -35,7 +33,7 @@ def csv_folder_violations(spark: SparkSession, csv_dir: str) -> DataFrame:
         ],
         "unit_no int, part_no int, file_name string",
     )
-    violations = _violations(read_csv_records(spark, units).where("record_no > 1"))
+    violations = _violations(past_headers(with_fields(read_csv_records(spark, units))))
     return violations.join(names, ["unit_no", "part_no"]).selectExpr(*_COLUMNS)
 
 
@@ -46,5 +44,6 @@ def list_csv_violations(spark: SparkSession, archive_dir: str) -> DataFrame:
         f"endswith(file_name, '.gz') AND table_name IN ({quoted_list(LAYOUTS)})"
     )
     headers = records.groupBy("file_name").agg(F.expr("min(record_no) AS header_no"))
-    violations = lookup(_violations(routed), headers, "file_name", keys_like=records)
+    split = with_fields(routed.withColumn("csv_text", F.expr(without_carriage_return("csv_text"))))
+    violations = lookup(_violations(split), headers, "file_name", keys_like=records)
     return violations.where("record_no > header_no").selectExpr(*_COLUMNS)

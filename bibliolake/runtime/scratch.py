@@ -23,7 +23,10 @@ from bibliolake.runtime.storage import OwnFolder, Storage, literal_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Compressed input per core up to which a result with many readers is cached instead of written.
-CACHE_BYTES_PER_CORE = 32 << 20
+CACHE_BYTES_PER_CORE = 16 << 20
+
+# Less compressed input than this is not worth a task, and an output file, of its own.
+_BYTES_PER_TASK = 4 << 20
 
 # Inputs of more files than this count as large without their sizes being looked up.
 _MEASURED_FILES = 64
@@ -89,22 +92,25 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def computed_once(rows: DataFrame, input_bytes: int) -> Iterator[DataFrame]:
-    """Share ``rows`` among the actions of a ``with`` block.
+def computed_once(rows: DataFrame, input_bytes: int, *read_by: str) -> Iterator[DataFrame]:
+    """Share ``rows``, made from that much compressed input, among the actions of a ``with`` block.
 
     A result that fits in memory is cached. A larger one is written, because a cache that has
-    spilled to disk is read whole by every action, however few columns it needs.
+    spilled to disk is read whole by every action, however few columns it needs. An action that
+    filters on the columns ``read_by`` skips the other rows.
     """
     spark = rows.sparkSession
     if input_bytes > CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
         with temporary_folder(spark, "shared") as folder:
-            yield store(rows, f"{folder}/rows")
+            rows.write.parquet(f"{folder}/rows", partitionBy=list(read_by))
+            yield read_parquet(spark, rows.schema, f"{folder}/rows")
         return
+    cached = rows.sortWithinPartitions(*read_by) if read_by else rows
     try:
-        rows.persist().count()
-        yield rows
+        cached.persist().count()
+        yield cached.coalesce(input_bytes // _BYTES_PER_TASK + 1)
     finally:
-        rows.unpersist()
+        cached.unpersist()
 
 
 def scanned_bytes(rows: DataFrame) -> float:

@@ -17,6 +17,7 @@ from bibliolake.operators.versions import greatest_per_key
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.scratch import read_parquet
+from bibliolake.runtime.storage import Storage
 
 # An upserted table is rewritten as one step once it is spread over this many.
 MAX_UPSERT_STEPS = 16
@@ -48,6 +49,14 @@ class VersionedTables:
     def is_new(self) -> bool:
         return self.last_step < 0
 
+    def declare(self, changes: Mapping[str, Change]) -> None:
+        """Let tables with the columns of ``changes`` be read, as empty, before the first step."""
+        if self._state["tables"]:
+            return
+        for name in changes:
+            Storage(self._spark, self._folder).make_folder(f"{self._folder}/{name}")
+        self._record(-1, changes)
+
     def first_step(self, name: str) -> int:
         return self._state["tables"][name]["first_step"]
 
@@ -86,12 +95,19 @@ class VersionedTables:
         if not self.is_new and set(changes) != set(self._state["tables"]):
             raise ValueError(f"a step must change exactly {sorted(self._state['tables'])}")
 
-        def write(name: str) -> dict:
-            change = changes[name]
-            change.rows.write.mode("overwrite").parquet(f"{self._folder}/{name}/step={step}")
-            first_step = step if self.is_new or change.replaces_all else self.first_step(name)
-            return {"first_step": first_step, "schema": change.rows.schema.jsonValue()}
-
-        state = {"step": step, "tables": dict(zip(changes, run_all(self._spark, write, changes)))}
-        self._journal.record(step, state)
-        self._state = state
+        def write(name: str) -> None:
+            changes[name].rows.write.mode("overwrite").parquet(f"{self._folder}/{name}/step={step}")
+
+        run_all(self._spark, write, changes)
+        self._record(step, changes)
+
+    def _record(self, step: int, changes: Mapping[str, Change]) -> None:
+        tables = {
+            name: {
+                "first_step": step if self.is_new or change.replaces_all else self.first_step(name),
+                "schema": change.rows.schema.jsonValue(),
+            }
+            for name, change in changes.items()
+        }
+        self._journal.record(step, {"step": step, "tables": tables})
+        self._state = {"step": step, "tables": tables}

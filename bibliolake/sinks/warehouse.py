@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField
 
 from bibliolake.functions.text import quoted
 from bibliolake.model.layouts import LAYOUTS, Field
+from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.storage import Storage
 
@@ -41,30 +42,49 @@ class Warehouse:
         self.namespace = ".".join(map(_identifier, namespace.split(".")))
 
     def create_namespace(self, location: str | None = None) -> Warehouse:
-        """Create the namespace if it is missing, at ``location`` or where the catalog likes."""
+        """Create the namespace if it is missing, at ``location`` or where the catalog likes.
+
+        Tables that already have a folder there are registered, so a catalog that forgets them when
+        its session ends, as Spark's default one does, finds them again.
+        """
+        if self.spark.catalog.databaseExists(self.namespace):
+            return self
         statement = f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}"
         if location:
             statement += f" LOCATION {quoted(Storage(self.spark, location).qualified(location))}"
         self.spark.sql(statement)
+        for folder in self._storage.entries(self.location):
+            if folder.is_folder and folder.name in LAYOUTS:
+                self._create_table(folder.name, self.is_batched, f"LOCATION {quoted(folder.path)}")
+                if self.is_batched:
+                    self.spark.catalog.recoverPartitions(self.full_name(folder.name))
         return self
 
     def create_tables(self, names: Iterable[str] = LAYOUTS, batched: bool = False) -> Warehouse:
         """Create the namespace and the tables that are missing from it, empty.
 
         ``batched`` tables are partitioned by one more column, `BATCH_COLUMN`, which lets
-        `replace_batch` repeat an interrupted write without doubling it.
+        `replace_batch` repeat an interrupted write without doubling it. The tables of a namespace
+        are all batched or all plain.
         """
-        partitioning = f"PARTITIONED BY ({BATCH_COLUMN} bigint)" if batched else ""
+        existing = set(self.create_namespace().table_names()) & set(LAYOUTS)
+        if existing and batched != self.is_batched:
+            kind = "batched" if self.is_batched else "not batched"
+            raise ValueError(f"the tables of {self.namespace} are {kind}; use another namespace")
+        if batched:
+            self._storage.make_folder(self._journal_folder)
+        missing = [name for name in names if name not in existing]
+        run_all(self.spark, lambda name: self._create_table(name, batched), missing)
+        return self
 
-        def create(name: str) -> None:
-            columns = ", ".join(map(_definition, LAYOUTS[name].columns))
-            self.spark.sql(
-                f"CREATE TABLE {self.full_name(name)} ({columns}) USING parquet {partitioning}"
-            )
+    @property
+    def is_batched(self) -> bool:
+        return self._storage.exists(self._journal_folder)
 
-        existing = self.create_namespace().table_names()
-        run_all(self.spark, create, [name for name in names if name not in existing])
-        return self
+    @property
+    def journal(self) -> Journal:
+        """The record of the batches that are complete."""
+        return Journal(self.spark, self._journal_folder)
 
     @cached_property
     def location(self) -> str:
@@ -100,5 +120,18 @@ class Warehouse:
 
     def has_batch(self, name: str, batch: int) -> bool:
         """Whether any files of a batch have been written, even if the catalog was never told."""
-        folder = f"{self.location}/{name}/{BATCH_COLUMN}={batch}"
-        return Storage(self.spark, folder).exists(folder)
+        return self._storage.exists(f"{self.location}/{name}/{BATCH_COLUMN}={batch}")
+
+    @cached_property
+    def _storage(self) -> Storage:
+        return Storage(self.spark, self.location)
+
+    @property
+    def _journal_folder(self) -> str:
+        return f"{self.location}/_load_journal"
+
+    def _create_table(self, name: str, batched: bool, placement: str = "") -> None:
+        columns = ", ".join(map(_definition, LAYOUTS[name].columns))
+        partitioning = f"PARTITIONED BY ({BATCH_COLUMN} bigint)" if batched else ""
+        clauses = f"USING parquet {partitioning} {placement}"
+        self.spark.sql(f"CREATE TABLE {self.full_name(name)} ({columns}) {clauses}")

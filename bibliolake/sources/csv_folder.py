@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibliolake.functions.csv_text import table_key_of
+from bibliolake.functions.csv_text import table_key_of, without_carriage_return
 from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.csv_records import lines_to_records
 from bibliolake.runtime.storage import Entry, Storage
@@ -81,4 +81,8 @@ def read_csv_records(spark: SparkSession, units: Sequence[CsvUnit]) -> DataFrame
         "unit_no int, part_no int, table_name string",
         in_file_order=lambda lines: lines_to_records(lines, ["unit_no", "part_no"]),
     )
-    return records.withColumnsRenamed({"line_no": "record_no", "line": "csv_text"})
+    return records.selectExpr(
+        "* EXCEPT (line_no, line)",
+        "line_no AS record_no",
+        f"{without_carriage_return('line')} AS csv_text",
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliolake.model.entities import Entity
-from bibliolake.runtime.frames import union_all
+from bibliolake.runtime.frames import literal_rows, union_all
 from bibliolake.runtime.scratch import CACHE_BYTES_PER_CORE
 from bibliolake.runtime.storage import Entry, literal_path
 from bibliolake.sinks.versioned import Change, VersionedTables
@@ -17,6 +17,9 @@ from bibliolake.sources.archive import LINES_SCHEMA, Archive
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILES_PER_CORE = 32
 
+# A small batch is written by fewer tasks, so that frequent batches do not leave a litter of files.
+_ROWS_PER_FILE = 10_000
+
 
 def arriving_lines(spark: SparkSession, archive_dir: str, entities: Iterable[Entity]) -> DataFrame:
     """The lines that are added to an archive, with their ``entity``, in batches that fit memory."""
@@ -85,10 +88,14 @@ def start_commits(
         tables = VersionedTables(batch.sparkSession, folder)
         try:
             # Also for a repeated batch: a stateful stream saves its state by being read in full.
-            batch.persist().count()
+            n_rows = batch.persist().count()
             if batch_id > tables.last_step:
-                tables.commit(changes(tables, batch), batch_id)
+                compact = batch.coalesce(n_rows // _ROWS_PER_FILE + 1)
+                tables.commit(changes(tables, compact), batch_id)
         finally:
             batch.unpersist()
 
+    spark = stream.sparkSession
+    if (tables := VersionedTables(spark, folder)).is_new:
+        tables.declare(changes(tables, literal_rows(spark, [], stream.schema.toDDL())))
     return start_batches(stream, f"{folder}/_progress", commit, interval)

@@ -109,7 +109,7 @@ class _Catalogue:
         return self.part(
             author_position=self.pick("first", "last"),
             author=self.part(id=self.id("A", n_authors), display_name=self.text()),
-            institutions=self.list(lambda: self.part(id=self.id("I", 22)), 2),
+            institutions=self.list(lambda: self.part(id=self.id("I", 22))),
             raw_affiliation_string=self.text(),
         )
 
@@ -202,7 +202,8 @@ class _Catalogue:
             for day in _DAYS:
                 lines = [self.line(make) for _ in range(70 if make == self.work else 25)]
                 files[data_file(f"{make.__name__}s", day)] = lines + lines[:3]
-        return files
+        fields = [json.dumps({"id": f"C{number}", "level": 0}) for number in (0, 1, 2)]
+        return files | {data_file("concepts"): fields}
 
     def csv_field(self, field: Field) -> str:
         return self.pick(*_GOOD_FIELDS[field.kind], *([] if field.required else [""]))

@@ -8,7 +8,7 @@ import bibliolake
 from bibliolake.definitions import definition
 from bibliolake.reports import REPORTS
 from tests.support.builders import write_archive
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, run_sql
 
 STATED = {path.stem for path in Path(bibliolake.__file__).parent.glob("*/sql/*.sql")}
 EXACT = [name for name in REPORTS if name in STATED]
@@ -26,6 +26,7 @@ def test_on_ordinary_data(spark, tiny_archive, name):
 @pytest.mark.usefixtures("salted_joins")
 @pytest.mark.parametrize("name", EXACT)
 def test_on_dirty_data_with_hot_keys(spark, odd_archive, name):
+    assert run_sql(odd_archive, definition(name))[1], "the data leaves this job nothing to find"
     check(spark, odd_archive, name)
 
 
