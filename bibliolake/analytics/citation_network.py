@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.analytics.corpus import Corpus, citations, references
+from bibliolake.analytics.corpus import Corpus, references
 from bibliolake.graph.communities import modularity_communities
+from bibliolake.graph.labels import named_groups, with_node_numbers
 from bibliolake.graph.pagerank import pagerank
 from bibliolake.graph.paths import nearest_origins
 from bibliolake.operators.pairs import recurring_pairs, with_item_totals
@@ -15,16 +16,21 @@ from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage
 
 
+def _numbered_graph(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+    """Each ``work_id`` with its ``node``, and the citations as edges between those."""
+    works = stage(with_node_numbers(corpus.works("reference_ids"), "work_id"))
+    nodes = works.select("work_id", "node")
+    targets = nodes.toDF("cited_id", "target")
+    edges = lookup(references(works, "node AS source"), targets, "cited_id")
+    return nodes, edges.select("source", "target")
+
+
 def citation_pagerank(
     spark: SparkSession, archive_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Every work's PageRank, which values a citation by the standing of the work that makes it."""
-    works = Corpus(spark, archive_dir).works("reference_ids")
-    numbered = stage(works.selectExpr("*", "monotonically_increasing_id() AS node"))
-    targets = numbered.selectExpr("work_id AS cited_id", "node AS target")
-    edges = lookup(references(numbered, "node AS source"), targets, "cited_id")
-    scores = pagerank(numbered, stage(edges.select("source", "target")), iterations, damping)
-    return numbered.join(scores, "node").select("work_id", "score")
+    nodes, edges = _numbered_graph(Corpus(spark, archive_dir))
+    return nodes.join(pagerank(nodes, stage(edges), iterations, damping), "node").drop("node")
 
 
 def cocitation_pairs(spark: SparkSession, archive_dir: str, min_citing: int = 3) -> DataFrame:
@@ -70,6 +76,7 @@ def retraction_reach(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def citation_communities(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Groups of works that cite mostly among themselves, named by their smallest id."""
-    works = stage(Corpus(spark, archive_dir).works("reference_ids"))
-    edges = citations(works).selectExpr("citing_id AS source", "cited_id AS target")
-    return modularity_communities(edges).toDF("work_id", "community_id", "community_size")
+    nodes, edges = _numbered_graph(Corpus(spark, archive_dir))
+    labels = nodes.join(modularity_communities(edges), "node")
+    communities = named_groups(labels.selectExpr("work_id AS node", "leader"))
+    return communities.toDF("work_id", "community_id", "community_size")

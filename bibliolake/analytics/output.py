@@ -26,10 +26,9 @@ def institution_year_output(spark: SparkSession, archive_dir: str) -> DataFrame:
     records = Corpus(spark, archive_dir).work_versions("publication_year", "affiliations")
     versions = stage(records.drop("revision"))
     years = versions.select("work_id", "publication_year").distinct()
+    authorships = versions.selectExpr("work_id", "inline(affiliations)")
     return (
-        versions.selectExpr("work_id", "inline(affiliations)")
-        .distinct()
-        .join(years, "work_id")
+        lookup(authorships.distinct(), years, "work_id", keys_like=authorships)
         .groupBy("institution_id", "publication_year")
         .agg(
             F.expr("count(DISTINCT work_id) AS n_works"),

@@ -15,11 +15,13 @@ def parse_enveloped(text: str, value_type: str) -> str:
 
     On its own, ``from_json`` stops after the first value and ignores whatever follows. Here the
     text is parsed inside an envelope, whose end marker is reached intact only if the text was
-    exactly one value. That makes the parse strict without reading the text twice.
+    exactly one value. That makes the parse strict without reading the text twice. Bytes that are
+    not UTF-8 fail it too, rather than being replaced.
     """
     opening, closing = f'{{"{_ENVELOPE}":{{"value":', f',"{_ENVELOPE}":null}}}}'
     schema = f"{_ENVELOPE} map<string, {value_type}>, unreadable string"
-    return f"from_json(concat('{opening}', {text}, '{closing}'), '{schema}', {_STRICT_OPTIONS})"
+    enveloped = f"concat('{opening}', try_validate_utf8({text}), '{closing}')"
+    return f"from_json({enveloped}, '{schema}', {_STRICT_OPTIONS})"
 
 
 def parsed_cleanly(parsed: str) -> str:

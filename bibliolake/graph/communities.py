@@ -7,17 +7,17 @@ hashes of node ids, so the division does not depend on how the data is partition
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.graph.labels import both_ways, composed, named_groups, relabelled, simple
-from bibliolake.graph.paths import partitioned_edges
+from bibliolake.graph.edges import both_ways, held_edges, simple
+from bibliolake.graph.labels import composed, relabelled
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage, stage_measured
 
-# Sweeps over the original graph, and over each contracted one.
+# The most sweeps over the original graph, and over each contracted one.
 _FIRST_SWEEPS, _LATER_SWEEPS = 6, 4
 
 # One node in this many sits out each sweep, which keeps neighbours from swapping places for ever.
@@ -25,51 +25,30 @@ _RESTING = 5
 
 
 def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
-    """``node``, ``community`` (its smallest node) and ``size``, for all nodes linked to another.
+    """Each ``node`` that is linked to another, with a ``leader`` that labels its community.
 
     Edges are undirected and count once. A node only joins a neighbour's community, so none spans
-    unconnected pieces of the graph. Contraction ends with the first level that adds less than
+    unconnected pieces of the graph. Sweeps and levels go on for as long as they promise to add
     ``min_gain`` to the modularity.
     """
-    named = stage(both_ways(simple(edges)))
-    numbers = stage(_node_numbers(named))
-    by_source = lookup(named, numbers.toDF("source", "one"), "source")
-    by_both = lookup(by_source, numbers.toDF("target", "other"), "target", keys_like=named)
-    graph = stage(by_both.selectExpr("one AS source", "other AS target", "1L AS weight"))
-    labels = composed([numbers, *_levels(graph, min_gain)])
-    return named_groups(labels).toDF("node", "community", "size")
-
-
-def _node_numbers(edges: DataFrame) -> DataFrame:
-    """A level that gives each node a number of its own, the same one in every run.
-
-    The number is the upper part of the node's hash, and its rank among the nodes that share that.
-    """
-    rank = "row_number() OVER (PARTITION BY upper_hash ORDER BY node)"
-    return (
-        edges.selectExpr("source AS node", "shiftright(xxhash64(source), 16) AS upper_hash")
-        .distinct()
-        .selectExpr("node", f"shiftleft(upper_hash, 16) + {rank} AS leader")
-    )
-
-
-def _levels(graph: DataFrame, min_gain: float) -> Iterator[DataFrame]:
-    """The successive contractions of a graph, for as long as they raise its modularity."""
+    graph = stage(both_ways(simple(edges)).selectExpr("*", "1L AS weight"))
     nodes, total_weight, modularity = _measured(graph)
-    gain, n_sweeps = min_gain, _FIRST_SWEEPS
+    alone, levels, gain = nodes.selectExpr("node", "node AS leader"), [], min_gain
     while total_weight and gain >= min_gain:
-        leaders = _local_moves(graph, nodes, total_weight, n_sweeps)
-        if leaders is None:
-            return
+        n_sweeps = _LATER_SWEEPS if levels else _FIRST_SWEEPS
+        level = _local_moves(graph, nodes, total_weight, n_sweeps, min_gain)
+        if level is None:
+            break
         graph = stage(
-            relabelled(graph, leaders, "source", "target")
+            relabelled(graph, level, "source", "target")
             .groupBy("source", "target")
             .agg(F.expr("sum(weight) AS weight"))
         )
         nodes, _, reached = _measured(graph)
-        gain, modularity, n_sweeps = reached - modularity, reached, _LATER_SWEEPS
+        gain, modularity = reached - modularity, reached
         if gain > 0:
-            yield leaders
+            levels.append(level)
+    return composed(levels or [alone])
 
 
 def _measured(graph: DataFrame) -> tuple[DataFrame, int, float]:
@@ -89,25 +68,30 @@ def _measured(graph: DataFrame) -> tuple[DataFrame, int, float]:
 
 
 def _local_moves(
-    graph: DataFrame, nodes: DataFrame, total_weight: int, n_sweeps: int
+    graph: DataFrame, nodes: DataFrame, total_weight: int, n_sweeps: int, min_gain: float
 ) -> DataFrame | None:
-    """Each ``node`` with the ``leader`` of the community it ends up in; None if none would move."""
+    """Each ``node`` with the ``leader`` of its final community; None if moving is no use."""
     degrees = nodes.selectExpr("node AS target", "degree")
     state = nodes.selectExpr("node", "degree", "node AS leader")
-    with partitioned_edges(lookup(graph.where("source != target"), degrees, "target")) as links:
+    with held_edges(lookup(graph.where("source != target"), degrees, "target")) as leaving:
         for sweep in range(n_sweeps):
-            state, measured = stage_measured(
-                _sweep(links, state, total_weight, sweep), n_restless="count_if(is_restless)"
-            )
-            if not measured["n_restless"]:
+            moved = _sweep(leaving, state, total_weight, sweep)
+            state, measured = stage_measured(moved, promised="sum(promised)")
+            if 2 * measured["promised"] / total_weight < min_gain:
                 return state.select("node", "leader") if sweep else None
     return state.select("node", "leader")
 
 
-def _sweep(links: DataFrame, state: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+def _sweep(
+    leaving: Callable[[DataFrame], DataFrame], state: DataFrame, total_weight: int, sweep: int
+) -> DataFrame:
+    """Every node weighs its own community against those of its neighbours.
+
+    ``promised`` is what its best move would gain if no other node moved, in units of edge weight.
+    """
     volumes = state.groupBy("leader").agg(F.expr("sum(degree) AS volume"))
     placed = lookup(state, volumes, "leader")
-    offered = links.join(placed.selectExpr("node AS source", "leader", "volume"), "source")
+    offered = leaving(placed.selectExpr("node", "leader", "volume"))
     options = (
         offered.selectExpr("target AS node", "degree", "leader", "volume", "weight", "0 AS own")
         .union(placed.selectExpr("node", "degree", "leader", "volume", "0L", "1"))
@@ -117,20 +101,18 @@ def _sweep(links: DataFrame, state: DataFrame, total_weight: int, sweep: int) ->
     # In the first sweep every node is alone, and all may move if each moves only uphill.
     if not sweep:
         options = options.where("volume > degree OR volume = degree AND leader <= node")
-    gain = f"weight - double(degree) * (volume - own * degree) / {total_weight}"
-    best = f"max(struct({gain}, own, xxhash64(node, leader), leader)).leader"
+    gain = f"(weight - double(degree) * (volume - own * degree) / {total_weight})"
     rests = f"{sweep} > 0 AND pmod(xxhash64({sweep}, node), {_RESTING}) = 0"
     return (
         options.groupBy("node")
         .agg(
-            F.expr("max(degree) AS degree"),
-            F.expr(f"{best} AS best"),
-            F.expr("max(if(own = 1, leader, NULL)) AS present"),
+            F.expr(f"max(struct({gain} AS gain, own, xxhash64(node, leader), leader)) AS best"),
+            F.expr(f"max(if(own = 1, struct({gain} AS gain, degree, leader), NULL)) AS present"),
         )
         .selectExpr(
             "node",
-            "degree",
-            f"if({rests}, present, best) AS leader",
-            "best != present AS is_restless",
+            "present.degree",
+            f"if({rests}, present.leader, best.leader) AS leader",
+            "CAST(best.gain - present.gain AS decimal(18, 3)) AS promised",
         )
     )

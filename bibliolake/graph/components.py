@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.graph.labels import both_ways, composed, named_groups, relabelled, simple
+from bibliolake.graph.edges import both_ways, simple
+from bibliolake.graph.labels import composed, named_groups, relabelled
 from bibliolake.runtime.scratch import stage, stage_counted
 
 

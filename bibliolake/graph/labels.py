@@ -14,17 +14,15 @@ from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage
 
 
-def simple(edges: DataFrame) -> DataFrame:
-    """``edges`` without direction, repeats or loops."""
-    return (
-        edges.where("source != target")
-        .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        .distinct()
-    )
-
-
-def both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+def with_node_numbers(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``node``: a number for each unique ``key`` that is the same in every run.
+
+    Numbers are far cheaper to shuffle and compare than text. Each is the upper part of its key's
+    hash, made unique by the key's rank among those that share that part.
+    """
+    upper_hash = f"shiftright(xxhash64({key}), 16)"
+    rank = f"row_number() OVER (PARTITION BY {upper_hash} ORDER BY {key})"
+    return rows.selectExpr("*", f"shiftleft({upper_hash}, 16) + {rank} AS node")
 
 
 def relabelled(rows: DataFrame, level: DataFrame, *columns: str) -> DataFrame:

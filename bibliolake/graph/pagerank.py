@@ -7,17 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.graph.paths import partitioned_edges
+from bibliolake.graph.edges import held_edges
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.frames import union_all
-from bibliolake.runtime.scratch import stage_measured
+from bibliolake.runtime.scratch import StagedSeries
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``score`` after that many power iterations from even scores.
 
     The score of nodes without outgoing edges is shared among all nodes, so scores add up to 1.
-    ``edges`` must be distinct and lie between the given nodes; both inputs are read twice.
+    ``edges``, which are read twice, must be distinct and lie between the given nodes.
 
     In each iteration every node receives the same base amount, of which later iterations pass a
     part along the edges. So it is enough to follow one unit from every node for ``iterations``
@@ -29,23 +28,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     shares = lookup(edges, degrees, "source").selectExpr(
         "source", "target", f"{damping!r}D / count AS share"
     )
-    waves, totals = [nodes.selectExpr("node", "1D AS amount")], [float(nodes.count())]
-    with partitioned_edges(shares) as held:
-        while len(waves) <= iterations and totals[-1]:
-            wave, measured = stage_measured(
-                held.join(waves[-1].withColumnRenamed("node", "source"), "source")
-                .groupBy(F.expr("target AS node"))
-                .agg(F.expr("sum(amount * share) AS amount")),
-                total="sum(amount)",
-            )
-            waves.append(wave)
-            totals.append(measured["total"] or 0.0)
-
-    weighted = (
-        wave.selectExpr("node", f"amount * {base!r}D AS score")
-        for wave, base in zip(waves, _base_amounts(totals, iterations))
-    )
-    return union_all(weighted).groupBy("node").agg(F.expr("sum(score) AS score"))
+    waves = StagedSeries(nodes.sparkSession)
+    total = "coalesce(sum(amount), 0)"
+    wave, *totals = waves.add(nodes.selectExpr("node", "1D AS amount"), total)
+    with held_edges(shares) as leaving:
+        while len(totals) <= iterations and totals[-1]:
+            arriving = leaving(wave).groupBy(F.expr("target AS node"))
+            wave, carried = waves.add(arriving.agg(F.expr("sum(amount * share) AS amount")), total)
+            totals.append(carried)
+
+    bases = ", ".join(f"{base!r}D" for base in _base_amounts(totals, iterations))
+    score = f"sum(amount * array({bases})[int(step)]) AS score"
+    return waves.all_steps().groupBy("node").agg(F.expr(score))
 
 
 def _base_amounts(wave_totals: Sequence[float], iterations: int) -> list[float]:

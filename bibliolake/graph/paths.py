@@ -2,36 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibliolake.graph.edges import held_edges
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.frames import union_all
-from bibliolake.runtime.scratch import stage, stage_counted, stage_measured
-
-_EDGES_PER_PARTITION = 50_000
-
-# Layers of a search are written together as one table once there are this many.
-_MAX_LAYERS = 16
-
-
-@contextmanager
-def partitioned_edges(edges: DataFrame) -> Iterator[DataFrame]:
-    """``edges`` held in order of ``source``, so that no step of a ``with`` block shuffles them.
-
-    The cache stands on a written table, from which lost partitions are rebuilt.
-    """
-    written, n_edges = stage_counted(edges)
-    configured = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_partitions = min(configured, n_edges // _EDGES_PER_PARTITION + 1)
-    held = written.repartition(n_partitions, "source").sortWithinPartitions("source").persist()
-    try:
-        yield held
-    finally:
-        held.unpersist()
+from bibliolake.runtime.scratch import StagedSeries, stage_measured
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -64,17 +40,16 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Of equally near origins the smallest counts. This is a breadth-first search from all origins at
     once; each step joins only the nodes that the step before it found.
     """
-    frontier, n_found = stage_counted(origins.selectExpr("node", "0 AS hops", "node AS origin"))
-    layers = [frontier]
-    with partitioned_edges(edges) as held:
+    layers = StagedSeries(edges.sparkSession)
+    start = origins.selectExpr("node", "node AS origin")
+    frontier, n_found = layers.add(start, "count(*)")
+    with held_edges(edges) as leaving:
         while n_found:
-            frontier, n_found = stage_counted(
-                held.join(frontier.withColumnRenamed("node", "source"), "source")
+            reached = (
+                leaving(frontier)
                 .groupBy(F.expr("target AS node"))
-                .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin"))
-                .join(union_all(layers), "node", "left_anti")
+                .agg(F.expr("min(origin) AS origin"))
+                .join(layers.all_steps(), "node", "left_anti")
             )
-            layers.append(frontier)
-            if len(layers) == _MAX_LAYERS:
-                layers = [stage(union_all(layers))]
-    return union_all(layers)
+            frontier, n_found = layers.add(reached, "count(*)")
+    return layers.all_steps().selectExpr("node", "int(step) AS hops", "origin")

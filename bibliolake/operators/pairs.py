@@ -71,40 +71,55 @@ def recurring_pairs(groups: DataFrame, min_shared: int, tile: int = TILE) -> Dat
     ``min_shared - 1`` largest long groups. A qualifying pair must still meet in a group that
     neither has set aside, and only pairs that do meet are looked up in the groups set aside.
     """
-    met = _pairs_of_short(groups, tile)
     long = groups.where(f"size(items) > {tile}")
     members, n_members = stage_counted(
-        long.selectExpr("group_id", "size(items) AS n_items", "explode(items) AS item")
+        long.selectExpr("* EXCEPT (items)", "size(items) AS n_items", "explode(items) AS item")
     )
     if not n_members:
-        return met
+        return _pairs_of_short(groups, tile)
 
     set_aside = stage(
-        top_per_group(members, ["item"], "n_items DESC, group_id", min_shared - 1)
+        top_per_group(members, ["item"], "n_items DESC, group_id", min_shared)
         .groupBy("item")
-        .agg(F.expr("collect_list(group_id) AS aside"))
+        .agg(
+            F.expr(f"collect_list(group_id) FILTER (WHERE place < {min_shared}) AS aside"),
+            F.expr(f"count(*) = {min_shared} AS has_more"),
+        )
     )
-    remaining = (
-        lookup(members, set_aside, "item", "left")
-        .where("aside IS NULL OR NOT array_contains(aside, group_id)")
-        .groupBy("group_id")
+    remaining = stage(
+        lookup(members, set_aside, "item")
+        .where("NOT array_contains(aside, group_id)")
+        .groupBy(*long.drop("items").columns)
         .agg(F.expr("collect_list(item) AS items"))
     )
-    carried = long.drop("items")
-    met = met.unionByName(_pairs_by_tile(remaining.join(carried, "group_id"), tile))
+    meetings = groups.where(f"size(items) <= {tile}").unionByName(remaining)
+    return every_pair(meetings, tile).unionByName(_pairs_aside(meetings, members, set_aside, tile))
 
-    open_pairs = met.select("item_a", "item_b")
-    for side in "ab":
-        aside = set_aside.toDF(f"item_{side}", f"aside_{side}")
-        occurrences = groups.selectExpr(f"explode(items) AS item_{side}")
-        open_pairs = lookup(open_pairs, aside, f"item_{side}", keys_like=occurrences)
-    shared = open_pairs.selectExpr(
-        "item_a", "item_b", "explode(array_union(aside_a, aside_b)) AS group_id"
-    ).distinct()
-    for item in ("item_a", "item_b"):
-        membership = members.selectExpr("group_id", f"item AS {item}")
-        shared = shared.join(membership, ["group_id", item], "left_semi")
-    return met.unionByName(shared.join(carried, "group_id"))
+
+def _pairs_aside(
+    meetings: DataFrame, members: DataFrame, set_aside: DataFrame, tile: int
+) -> DataFrame:
+    """For the pairs that meet, the groups that one of the two set aside and that hold both."""
+    holders = stage(
+        lookup(meetings.selectExpr("group_id", "explode(items) AS item"), set_aside, "item")
+        .groupBy("group_id")
+        .agg(F.expr("collect_list(struct(item, aside, has_more)) AS items"))
+        .where("size(items) > 1")
+    )
+
+    def may_hold(side: str) -> str:
+        return f"(item_{side}.has_more OR array_contains(item_{side}.aside, group_id))"
+
+    possible = (
+        every_pair(holders.select("items"), tile)
+        .selectExpr("*", "explode(concat(item_a.aside, item_b.aside)) AS group_id")
+        .where(f"{may_hold('a')} AND {may_hold('b')}")
+        .selectExpr("group_id", "item_a.item AS item_a", "item_b.item AS item_b")
+        .distinct()
+    )
+    of_a = members.selectExpr("group_id", "item AS item_a")
+    of_b = members.drop("n_items").withColumnRenamed("item", "item_b")
+    return possible.join(of_a, of_a.columns, "left_semi").join(of_b, ["group_id", "item_b"])
 
 
 def with_item_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:

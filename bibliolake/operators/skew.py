@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.runtime.scratch import scanned_bytes
+from bibliolake.runtime.frames import scanned_bytes
 
 # Rows read from fewer bytes than this cannot overload a task, however their keys are distributed.
 HARMLESS_BYTES = 128 << 20
@@ -25,6 +25,36 @@ SAMPLE_SHARE = 0.001
 MAX_HOT_KEYS = 1000
 
 
+class Salting:
+    """The hot keys of some rows, and the extra join column that takes them apart.
+
+    A sample, which costs one scan of the key, decides which keys are hot. It has no bearing on the
+    result: joining `spread` rows with a `copied` table on `join_keys` equals the plain join.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        key_hash = f"xxhash64({', '.join(f'CAST({key} AS STRING)' for key in keys)})"
+        hot = ", ".join(f"{value}L" for value in _hot_hashes(rows, key_hash))
+        self._is_hot = f"{key_hash} IN ({hot})" if hot else None
+        self._n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.join_keys = [*keys, "salt"] if hot else list(keys)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows of each hot key, which may be the null key, out over all salts."""
+        if not self._is_hot:
+            return rows
+        # The partition tells exact copies apart. Unlike a random number, it is the same on a retry.
+        salt = f"pmod(hash(hash(*), spark_partition_id()), {self._n_salts})"
+        return rows.selectExpr("*", f"if({self._is_hot}, {salt}, 0) AS salt")
+
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Repeat the rows of each hot key for every salt."""
+        if not self._is_hot:
+            return table
+        salts = f"sequence(0, if({self._is_hot}, {self._n_salts - 1}, 0))"
+        return table.selectExpr("*", f"explode({salts}) AS salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -34,26 +64,11 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for a ``table`` with few rows per key and skewed ``rows``.
 
-    The rows of a hot key, which may be the null key, are spread over all shuffle partitions, and
-    that key's rows of ``table`` are copied to each. A sample decides which keys are treated so; the
-    result is always that of the plain join. ``how`` is inner, left, left_semi or left_anti.
-
-    The sample is one more scan of the key. Where ``rows`` are costly to compute, name a cheaper
-    table with the same popular keys as ``keys_like``.
+    ``how`` is inner, left, left_semi or left_anti. Where ``rows`` are too costly to compute once
+    more for the sample, name a cheaper table with the same popular keys as ``keys_like``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = f"xxhash64({', '.join(f'CAST({key} AS STRING)' for key in keys)})"
-    hot = _hot_hashes(rows if keys_like is None else keys_like, key_hash)
-    if not hot:
-        return rows.join(table, keys, how)
-
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The partition tells exact copies apart. Unlike a random number, it is the same on a retry.
-    salt = f"pmod(hash(hash(*), spark_partition_id()), {n_salts})"
-    salted = rows.selectExpr("*", f"if({is_hot}, {salt}, 0) AS salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS salt")
-    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+    salting = Salting(rows if keys_like is None else keys_like, [on] if isinstance(on, str) else on)
+    return salting.spread(rows).join(salting.copied(table), salting.join_keys, how).drop("salt")
 
 
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:

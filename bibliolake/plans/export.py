@@ -14,7 +14,7 @@ Values are written as the snapshot has them. Whether they convert is for the loa
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,20 +69,21 @@ def export_works(
     """
     files = list_snapshot(spark, snapshot_dir, WORKS)
     journal = _journal(spark, csv_dir)
+    last_entry = journal.latest() if resume else None
+    run = last_entry["run"] + 1 if last_entry else 1
     if not resume:
-        journal.append({"starts_over": True, "shards": []})
+        journal.append({"run": run, "starts_over": True, "shards": []})
     finished = finished_shards(spark, csv_dir)
     _refuse_changed_snapshot(finished, files)
 
-    run = max((shard.run for shard in finished), default=0) + 1
     pending = files[len(finished) :][:stop_after]
     wave_size = wave_size or WAVE_FILES_PER_CORE * spark.sparkContext.defaultParallelism
     waves = [pending[at : at + wave_size] for at in range(0, len(pending), wave_size)]
     for wave in waves if files else [[]]:
         _export_wave(spark, wave, csv_dir, quarantine, keep_other_shards=bool(finished))
-        shards = [FinishedShard(file.file_path, file.shard, file.entry.size, run) for file in wave]
-        journal.append({"starts_over": False, "shards": [asdict(shard) for shard in shards]})
-        finished += shards
+        shards = [(file.file_path, file.shard, file.entry.size) for file in wave]
+        journal.append({"run": run, "starts_over": False, "shards": shards})
+        finished.extend(FinishedShard(*shard, run) for shard in shards)
     return finished
 
 
@@ -92,7 +93,7 @@ def finished_shards(spark: SparkSession, csv_dir: str) -> list[FinishedShard]:
     for entry in _journal(spark, csv_dir).entries():
         if entry["starts_over"]:
             finished.clear()
-        finished.extend(FinishedShard(**shard) for shard in entry["shards"])
+        finished.extend(FinishedShard(*shard, entry["run"]) for shard in entry["shards"])
     return finished
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_RECORDS_PER_TASK = 10_000
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of metadata, such as a file list, that needs no Python worker to be read."""
@@ -18,6 +20,17 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from; huge where Spark does not know it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+
+
+def compacted(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Stored or cached ``rows`` in fewer tasks if they are few, so they give fewer tiny files."""
+    return rows.coalesce(n_rows // _RECORDS_PER_TASK + 1)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -19,8 +19,10 @@ def run_all(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply ``action`` to every item; once all have ended, raise the first failure, if any."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    # Each worker thread takes over its own copy of the caller's job group, pool and tags.
+    adopters = [inheritable_thread_target(spark)(lambda: None) for _ in range(CONCURRENT_ACTIONS)]
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS, initializer=lambda: adopters.pop()()) as pool:
+        running = [pool.submit(action, item) for item in items]
     return [future.result() for future in running]
 
 

@@ -7,12 +7,10 @@ optimizer sees the true size of the result when it chooses a join.
 
 from __future__ import annotations
 
-import math
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +26,6 @@ CACHE_BYTES_PER_CORE = 16 << 20
 # Less compressed input than this is not worth a task, and an output file, of its own.
 _BYTES_PER_TASK = 4 << 20
 
-# Inputs of more files than this count as large without their sizes being looked up.
-_MEASURED_FILES = 64
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the process that submits them."""
@@ -79,10 +74,15 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def stage_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `stage`, and evaluate SQL aggregates over the rows while they are written."""
+    return _store_measured(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows", aggregates)
+
+
+def _store_measured(
+    rows: DataFrame, path: str, aggregates: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    staged = stage(rows.observe(observation, *measures))
-    return staged, observation.get
+    return store(rows.observe(observation, *measures), path), observation.get
 
 
 def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -91,6 +91,25 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return staged, measures["n_rows"]
 
 
+class StagedSeries:
+    """The results of the steps of a loop, which can be read together in a single scan."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark, "series")
+        self.n_steps = 0
+
+    def add(self, rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+        """Stage the next step, and evaluate a SQL aggregate over its rows."""
+        path = f"{self._folder}/step={self.n_steps}"
+        self._latest, measured = _store_measured(rows, path, {"value": aggregate})
+        self.n_steps += 1
+        return self._latest, measured["value"]
+
+    def all_steps(self) -> DataFrame:
+        """The rows of all steps so far, each with its ``step``, from 0."""
+        return read_parquet(self._latest.sparkSession, self._latest.schema, self._folder)
+
+
 @contextmanager
 def computed_once(rows: DataFrame, input_bytes: int, *read_by: str) -> Iterator[DataFrame]:
     """Share ``rows``, made from that much compressed input, among the actions of a ``with`` block.
@@ -111,11 +130,3 @@ def computed_once(rows: DataFrame, input_bytes: int, *read_by: str) -> Iterator[
         yield cached.coalesce(input_bytes // _BYTES_PER_TASK + 1)
     finally:
         cached.unpersist()
-
-
-def scanned_bytes(rows: DataFrame) -> float:
-    """The size of the files that ``rows`` come from; infinite if they are many or unknown."""
-    paths = [unquote(uri) for uri in rows.inputFiles()]
-    if not 0 < len(paths) <= _MEASURED_FILES:
-        return math.inf
-    return sum(Storage(rows.sparkSession, path).size(path) for path in paths)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bibliolake.functions.text import quoted_list
+from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import read_parquet
 from bibliolake.runtime.storage import Storage
 
@@ -57,4 +58,4 @@ def answer_lookups(spark: SparkSession, folder: str, requests: DataFrame) -> Dat
         buckets = ", ".join(sorted({str(row.bucket) for row in wanted}))
         values = quoted_list(row[key] for row in wanted)
         stored = stored.where(f"bucket IN ({buckets}) AND {key} IN ({values})")
-    return requests.join(stored.drop("bucket"), key)
+    return lookup(stored.drop("bucket"), requests, key)

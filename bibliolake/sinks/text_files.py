@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.storage import Storage
@@ -43,7 +43,9 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
                 .text(f"{drafts}/{codec}", compression=codec, lineSep="\n")
             )
 
-        run_all(spark, write_drafts, {file.codec for file in files})
-        for file in files:
+        def publish(file: Row) -> None:
             (draft,) = storage.entries(f"{drafts}/{file.codec}/file_key={file.file_key}")
             storage.publish(draft.path, f"{folder}/{file.file_path}")
+
+        run_all(spark, write_drafts, {file.codec for file in files})
+        run_all(spark, publish, files)

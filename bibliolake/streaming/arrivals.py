@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliolake.model.entities import Entity
-from bibliolake.runtime.frames import literal_rows, union_all
+from bibliolake.runtime.frames import compacted, literal_rows, union_all
 from bibliolake.runtime.scratch import CACHE_BYTES_PER_CORE
-from bibliolake.runtime.storage import Entry, literal_path
+from bibliolake.runtime.storage import Entry, Storage, literal_path
 from bibliolake.sinks.versioned import Change, VersionedTables
 from bibliolake.sources.archive import LINES_SCHEMA, Archive
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILES_PER_CORE = 32
-
-# A small batch is written by fewer tasks, so that frequent batches do not leave a litter of files.
-_ROWS_PER_FILE = 10_000
+_NEVER_TOO_OLD = "36500d"
 
 
 def arriving_lines(spark: SparkSession, archive_dir: str, entities: Iterable[Entity]) -> DataFrame:
@@ -27,7 +25,7 @@ def arriving_lines(spark: SparkSession, archive_dir: str, entities: Iterable[Ent
     reader = spark.readStream.schema(LINES_SCHEMA).options(
         recursiveFileLookup=True,
         maxBytesPerTrigger=CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
-        maxFileAge="36500d",
+        maxFileAge=_NEVER_TOO_OLD,
     )
     return union_all(
         reader.parquet(literal_path(archive.lines_path(entity))).selectExpr(
@@ -37,17 +35,22 @@ def arriving_lines(spark: SparkSession, archive_dir: str, entities: Iterable[Ent
     )
 
 
-def arriving_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The names of the files that appear in ``folder`` and match a glob; see `batch_files`.
+def arriving_files(spark: SparkSession, folder: str, depth: int) -> DataFrame:
+    """The names of the gzip files that appear ``depth`` folders below ``folder``.
 
     Files must appear whole. One that keeps an old modification time is picked up like any other.
+    Use `batch_files` to get at a batch.
     """
+    root = Storage(spark, folder).qualified(folder)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.options(
+        recursiveFileLookup=True,
+        pathGlobFilter="*.gz",
         maxFilesPerTrigger=_FILES_PER_CORE * spark.sparkContext.defaultParallelism,
-        maxFileAge="36500d",
-    ).load(f"{literal_path(folder)}/{pattern}")
-    return files.selectExpr("_metadata.file_path AS uri", "length")
+        maxFileAge=_NEVER_TOO_OLD,
+    ).load(literal_path(root))
+    at_depth = f"regexp_count(path, '/') = {root.count('/') + depth + 1}"
+    return files.where(at_depth).selectExpr("_metadata.file_path AS uri", "length")
 
 
 def batch_files(batch: DataFrame) -> list[Entry]:
@@ -90,8 +93,7 @@ def start_commits(
             # Also for a repeated batch: a stateful stream saves its state by being read in full.
             n_rows = batch.persist().count()
             if batch_id > tables.last_step:
-                compact = batch.coalesce(n_rows // _ROWS_PER_FILE + 1)
-                tables.commit(changes(tables, compact), batch_id)
+                tables.commit(changes(tables, compacted(batch, n_rows)), batch_id)
         finally:
             batch.unpersist()
 

@@ -42,7 +42,8 @@ def start_archiving(
 ) -> StreamingQuery:
     """Add an entity's arriving gzip files to an archive, which the other streams can follow.
 
-    Each batch becomes visible by one rename, so a reader never sees part of a file.
+    The entity's folder must exist. Each batch becomes visible by one rename, so a reader never sees
+    part of a file.
     """
     table = Archive(spark, archive_dir).lines_path(entity)
     storage = Storage(spark, table)
@@ -60,7 +61,7 @@ def start_archiving(
             storage.publish(f"{drafts}/lines", target)
 
     storage.make_folder(table)
-    files = arriving_files(spark, snapshot_dir, f"data/{entity.name}/*/*.gz")
+    files = arriving_files(spark, f"{snapshot_dir}/data/{entity.name}", depth=1)
     return start_batches(files, f"{archive_dir}/_progress/{entity.name}", add, interval)
 
 
@@ -140,4 +141,4 @@ def start_csv_load(
             ledger.load_batch(units)
 
     progress_dir = f"{Warehouse(spark, namespace).location}/_progress"
-    return start_batches(arriving_files(spark, csv_dir, "*.gz"), progress_dir, load, interval)
+    return start_batches(arriving_files(spark, csv_dir, depth=0), progress_dir, load, interval)

@@ -12,6 +12,7 @@ from bibliolake.operators.records import parse_records
 from bibliolake.operators.unnest import typed_rows
 from bibliolake.operators.versions import REVISION, current_records, identified
 from bibliolake.quality.inventory import with_child_counts
+from bibliolake.runtime.frames import compacted
 from bibliolake.runtime.scratch import scratch_folder, stage_counted
 from bibliolake.sinks.versioned import Change, VersionedTables
 from bibliolake.sources.archive import Archive
@@ -58,6 +59,7 @@ class WorksStore:
         winners, n_winners = stage_counted(self._newer_than_stored(lines))
         if not n_winners and not self._tables.is_new:
             return 0
+        winners = compacted(winners, n_winners)
         rewrite = rewrite and not self._tables.is_new
         replaced = winners.where("stored_step IS NOT NULL").select("id", "stored_step")
         revisions = winners.selectExpr("id", "revision", "stored_step IS NULL AS was_new")

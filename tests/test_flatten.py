@@ -164,6 +164,11 @@ def test_malformed_lines_get_a_reason(spark, tmp_path):
     assert_rows(malformed.select("line", "reason"), zip(lines[2:], reasons))
 
 
+def test_a_line_in_another_encoding_is_malformed(spark):
+    lines = spark.sql("""SELECT string(encode('{"id": "Zoë"}', 'ISO-8859-1')) AS line""")
+    assert rows_of(parse_lines(lines, WORKS), "is_record", "reason") == [(False, "not_json")]
+
+
 def test_strict_audits_name_what_they_found(spark, tmp_path):
     archive_dir = archive_of(tmp_path, authors=[{"id": "A1", "ids": {"new_key": None}}, "{bad"])
     with pytest.raises(MalformedLineError, match="data/authors/.*, line 2: not_json"):

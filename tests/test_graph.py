@@ -8,9 +8,9 @@ import pytest
 
 from bibliolake.analytics.citation_network import citation_communities
 from bibliolake.definitions import definition
-from bibliolake.graph import paths
 from bibliolake.graph.communities import modularity_communities
 from bibliolake.graph.components import connected_components
+from bibliolake.graph.labels import named_groups
 from bibliolake.graph.pagerank import pagerank
 from bibliolake.graph.paths import nearest_origins, transitive_closure
 from bibliolake.runtime.frames import literal_rows
@@ -58,8 +58,8 @@ def test_the_closure_has_the_shortest_paths_of_any_length(spark):
     assert_rows(transitive_closure(edge_table(spark, edges)), expected)
 
 
-def test_the_search_finds_the_nearest_and_then_smallest_origin(spark, monkeypatch):
-    monkeypatch.setattr(paths, "_MAX_LAYERS", 4)
+@pytest.mark.usefixtures("salted_joins")
+def test_the_search_finds_the_nearest_and_then_smallest_origin(spark):
     edges = [*random_edges(60, 110), *pairwise(range(100, 112)), (111, 100)]
     origins = [3, 9, 41, 100, 999]
     nearest = {}
@@ -84,13 +84,14 @@ def test_pagerank_equals_plain_power_iteration(spark, acyclic):
     assert_rows(pagerank(node_table, edge_table(spark, edges), 9, 0.85), enumerate(scores))
 
 
+@pytest.mark.usefixtures("salted_joins")
 def test_loosely_joined_cliques_are_the_communities(spark):
     cliques = [range(start, start + 8) for start in range(0, 48, 8)]
     edges = [pair for clique in cliques for pair in combinations(clique, 2)]
     edges += [(one[-1], other[0]) for one, other in pairwise(cliques)]
     edges += [(1, 0), (100, 101), (200, 200)]
     expected = [(node, group[0], len(group)) for group in [*cliques, (100, 101)] for node in group]
-    assert_rows(modularity_communities(edge_table(spark, edges)), expected)
+    assert_rows(named_groups(modularity_communities(edge_table(spark, edges))), expected)
 
 
 def test_communities_do_not_depend_on_the_order_of_edges(spark):

@@ -143,7 +143,7 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, namespace, run_in_three_b
 
 def test_arriving_snapshot_files_are_archived_once(spark, tmp_path):
     snapshot, archive_dir = tmp_path / "snapshot", str(tmp_path / "archive")
-    snapshot.mkdir()
+    (snapshot / "data" / "works").mkdir(parents=True)
     for day in (None, *DAYS[:2], None):
         if day:
             write_files(snapshot, {data_file("works", day): ["", day]})
