@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import os
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -21,6 +22,7 @@ from bibliolake.quality.csv_files import csv_folder_violations
 from bibliolake.quality.lines import count_snapshot_lines
 from bibliolake.reports import REPORTS
 from bibliolake.runtime.session import build_session
+from bibliolake.runtime.storage import Storage
 from bibliolake.sinks.database import DIALECTS, schema_statements
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources.archive import Archive
@@ -28,8 +30,8 @@ from bibliolake.streaming import ingest, live_tables
 from bibliolake.updates.releases import in_earlier_release
 from bibliolake.updates.works import WorksStore
 
-# The exit status of a load that ran to its end but rejected some files.
-SOME_REJECTED = 3
+# Exit statuses: the job refused its input; a load ran to its end but rejected some files.
+FAILED, SOME_REJECTED = 1, 3
 
 _SHOWN_ROWS = 50
 
@@ -258,11 +260,12 @@ def _merge_works(session, args):
 
 @_command("follow-snapshot", "snapshot_dir", "archive_dir", "--interval")
 def _follow_snapshot(session, args):
-    """Add the files that arrive in a snapshot to an archive."""
+    """Add the files that arrive in the entity folders of a snapshot to an archive."""
     spark = session()
     queries = [
         ingest.start_archiving(spark, args.snapshot_dir, args.archive_dir, entity, args.interval)
         for entity in ENTITIES.values()
+        if Storage(spark, args.snapshot_dir).exists(f"{args.snapshot_dir}/data/{entity.name}")
     ]
     while queries:
         queries = [query for query in queries if not query.awaitTermination(timeout=1)]
@@ -309,4 +312,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
     settings = dict(setting.partition("=")[::2] for setting in args.conf)
-    return args.handler(partial(build_session, args.master, settings), args) or 0
+    try:
+        return args.handler(partial(build_session, args.master, settings), args) or 0
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        print(f"bibliolake: {refusal}", file=sys.stderr)
+        return FAILED

@@ -22,9 +22,9 @@ from bibliolake.sources.snapshot import (
 
 def write_lines(spark: SparkSession, files: Sequence[SnapshotFile], path: str) -> None:
     """Write the lines of snapshot files, good and bad alike, as an archive table at ``path``."""
-    input_bytes = sum(file.entry.size for file in files)
+    input_bytes = sum(file.size for file in files)
     with computed_once(read_snapshot(spark, files), input_bytes) as lines:
-        numbered = numbered_from_one(lines, lines)
+        numbered = numbered_from_one(lines, lines, len(files))
         columns = numbered.select("file_path", "line_no", "folder_date", "line")
         columns.write.mode("overwrite").parquet(path, compression="zstd")
 

@@ -30,13 +30,11 @@ from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all, run_together
 from bibliolake.runtime.scratch import store
+from bibliolake.runtime.waves import in_waves
 from bibliolake.sinks.csv_tables import shard_writer, write_csv, write_csv_shards, write_empty_shard
 from bibliolake.sources.csv_folder import list_csv_units
 from bibliolake.sources.snapshot import SnapshotFile, list_snapshot
 
-# Files per core that are flattened between two entries of the journal.
-WAVE_FILES_PER_CORE = 8
-
 
 @dataclass(frozen=True)
 class FinishedShard:
@@ -56,11 +54,11 @@ def export_works(
     quarantine: bool = False,
     resume: bool = False,
     stop_after: int | None = None,
-    wave_size: int | None = None,
+    wave_bytes: int | None = None,
 ) -> list[FinishedShard]:
     """Flatten the works of a snapshot into twelve tables with one shard per input file.
 
-    Files are taken in waves of ``wave_size``, and each finished wave is put on record. By default
+    Files are taken in waves of ``wave_bytes``, and each finished wave is put on record. By default
     all earlier output is replaced. With ``resume``, finished shards are neither read nor written
     again and unfinished ones are replaced; files that were added at the end of the snapshot are
     picked up too. ``stop_after`` ends the run after that many files, to be resumed later.
@@ -77,11 +75,9 @@ def export_works(
     _refuse_changed_snapshot(finished, files)
 
     pending = files[len(finished) :][:stop_after]
-    wave_size = wave_size or WAVE_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    waves = [pending[at : at + wave_size] for at in range(0, len(pending), wave_size)]
-    for wave in waves if files else [[]]:
+    for wave in in_waves(spark, pending, wave_bytes) if files else [[]]:
         _export_wave(spark, wave, csv_dir, quarantine, keep_other_shards=bool(finished))
-        shards = [(file.file_path, file.shard, file.entry.size) for file in wave]
+        shards = [(file.file_path, file.shard, file.size) for file in wave]
         journal.append({"run": run, "starts_over": False, "shards": shards})
         finished.extend(FinishedShard(*shard, run) for shard in shards)
     return finished
@@ -153,7 +149,7 @@ def _journal(spark: SparkSession, csv_dir: str) -> Journal:
 def _refuse_changed_snapshot(
     finished: Sequence[FinishedShard], files: Sequence[SnapshotFile]
 ) -> None:
-    present = {(file.file_path, file.shard, file.entry.size) for file in files}
+    present = {(file.file_path, file.shard, file.size) for file in files}
     for shard in finished:
         if (shard.file_path, shard.shard, shard.size) not in present:
             raise ValueError(

@@ -32,11 +32,11 @@ def take_in(
     Unless ``quarantine`` is set, a malformed line raises `MalformedLineError` before the block is
     entered, and so before any of the entity's earlier output is replaced.
     """
-    input_bytes = sum(file.entry.size for file in files)
+    input_bytes = sum(file.size for file in files)
     with ExitStack() as held:
         lines = parse_lines(read_snapshot(spark, files), entity)
         parsed = held.enter_context(computed_once(lines, input_bytes))
-        malformed = numbered_from_one(malformed_of(parsed, "shard"), parsed)
+        malformed = numbered_from_one(malformed_of(parsed, "shard"), parsed, len(files))
         if not quarantine:
             refuse_malformed(malformed)
         records = kept_records(records_of(parsed), entity)

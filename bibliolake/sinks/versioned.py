@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bibliolake.operators.versions import greatest_per_key
+from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all
-from bibliolake.runtime.scratch import read_parquet
-from bibliolake.runtime.storage import Storage
+from bibliolake.runtime.storage import literal_path
 
 # An upserted table is rewritten as one step once it is spread over this many.
 MAX_UPSERT_STEPS = 16
@@ -51,11 +51,8 @@ class VersionedTables:
 
     def declare(self, changes: Mapping[str, Change]) -> None:
         """Let tables with the columns of ``changes`` be read, as empty, before the first step."""
-        if self._state["tables"]:
-            return
-        for name in changes:
-            Storage(self._spark, self._folder).make_folder(f"{self._folder}/{name}")
-        self._record(-1, changes)
+        if not self._state["tables"]:
+            self._record(-1, changes)
 
     def first_step(self, name: str) -> int:
         return self._state["tables"][name]["first_step"]
@@ -65,8 +62,12 @@ class VersionedTables:
         if name not in self._state["tables"]:
             raise LookupError(f"no table {name} has been committed to {self._folder}")
         schema = StructType.fromJson(self._state["tables"][name]["schema"]).add("step", "long")
-        stored = read_parquet(self._spark, schema, f"{self._folder}/{name}")
-        return stored.where(f"step BETWEEN {self.first_step(name)} AND {self.last_step}")
+        if self.is_new:
+            return literal_rows(self._spark, [], schema.toDDL())
+        table = f"{self._folder}/{name}"
+        steps = range(self.first_step(name), self.last_step + 1)
+        paths = (literal_path(f"{table}/step={step}") for step in steps)
+        return self._spark.read.schema(schema).option("basePath", table).parquet(*paths)
 
     def current(self, name: str, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         """The latest row of each key of an upserted table, or only of the keys ``among`` rows."""
@@ -87,11 +88,9 @@ class VersionedTables:
         both = self.rows(name).unionByName(rows.selectExpr("*", f"{self.last_step + 1}L AS step"))
         return Change(greatest_per_key(both, keys, "step").select(*rows.columns), True)
 
-    def commit(self, changes: Mapping[str, Change], step: int | None = None) -> None:
-        """Apply a change to every table of the folder, as the next step or as a later one."""
-        step = self.last_step + 1 if step is None else step
-        if step <= self.last_step:
-            raise ValueError(f"step {step} of {self._folder} is already on record")
+    def commit(self, changes: Mapping[str, Change]) -> None:
+        """Apply a change to every table of the folder, as the next step."""
+        step = self.last_step + 1
         if not self.is_new and set(changes) != set(self._state["tables"]):
             raise ValueError(f"a step must change exactly {sorted(self._state['tables'])}")
 

@@ -29,6 +29,10 @@ class CsvUnit:
     table: str | None
     files: tuple[Entry, ...]
 
+    @property
+    def size(self) -> int:
+        return sum(file.size for file in self.files)
+
 
 def file_unit(file: Entry) -> CsvUnit:
     """The unit of a single file, routed by its name."""

@@ -14,6 +14,9 @@ from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.storage import Entry, Storage
 from bibliolake.sources.text_files import read_text_files
 
+# The most files for which one short row each is broadcast.
+_MAX_BROADCAST = 1_000_000
+
 
 @dataclass(frozen=True)
 class SnapshotFile:
@@ -24,6 +27,10 @@ class SnapshotFile:
     shard: int
     entry: Entry
 
+    @property
+    def size(self) -> int:
+        return self.entry.size
+
     @property
     def folder_date(self) -> date | None:
         """The day in a folder name such as ``updated_date=2023-06-08``."""
@@ -75,10 +82,9 @@ def read_snapshot(spark: SparkSession, files: Sequence[SnapshotFile]) -> DataFra
     return read_text_files(spark, labels, "file_path string, shard int, folder_date date")
 
 
-def numbered_from_one(rows: DataFrame, all_lines: DataFrame) -> DataFrame:
-    """``rows``, taken from ``all_lines``, with the line numbers that an editor would show."""
+def numbered_from_one(rows: DataFrame, all_lines: DataFrame, n_files: int) -> DataFrame:
+    """``rows``, taken from ``all_lines`` of so many files, numbered as an editor shows them."""
     starts = all_lines.groupBy("file_path").agg(F.expr("min(line_no) AS first_line_no"))
-    renumbered = rows.join(starts, "file_path")
-    return renumbered.withColumn("line_no", F.expr("line_no - first_line_no + 1")).selectExpr(
-        *rows.columns
-    )
+    joined = rows.join(F.broadcast(starts) if n_files <= _MAX_BROADCAST else starts, "file_path")
+    renumbered = joined.withColumn("line_no", F.expr("line_no - first_line_no + 1"))
+    return renumbered.selectExpr(*rows.columns)

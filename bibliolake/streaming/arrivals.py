@@ -86,18 +86,20 @@ def start_commits(
     A batch is one step of the tables, so one that Spark repeats after a failure is recognised. The
     stream's progress lies in the same folder, so that the two cannot be parted.
     """
+    tables = VersionedTables(stream.sparkSession, folder)
+    if tables.is_new:
+        no_rows = literal_rows(stream.sparkSession, [], stream.schema.toDDL())
+        tables.declare(changes(tables, no_rows))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        tables = VersionedTables(batch.sparkSession, folder)
+        if batch_id not in (tables.last_step, tables.last_step + 1):
+            raise RuntimeError(f"the progress in {folder} does not belong to its tables")
         try:
             # Also for a repeated batch: a stateful stream saves its state by being read in full.
             n_rows = batch.persist().count()
             if batch_id > tables.last_step:
-                tables.commit(changes(tables, compacted(batch, n_rows)), batch_id)
+                tables.commit(changes(tables, compacted(batch, n_rows)))
         finally:
             batch.unpersist()
 
-    spark = stream.sparkSession
-    if (tables := VersionedTables(spark, folder)).is_new:
-        tables.declare(changes(tables, literal_rows(spark, [], stream.schema.toDDL())))
     return start_batches(stream, f"{folder}/_progress", commit, interval)

@@ -60,6 +60,8 @@ def start_archiving(
             write_lines(spark, files, f"{drafts}/lines")
             storage.publish(f"{drafts}/lines", target)
 
+    if storage.exists(f"{table}/_SUCCESS"):
+        raise ValueError(f"{table} was archived in one go; follow the snapshot into a new archive")
     storage.make_folder(table)
     files = arriving_files(spark, f"{snapshot_dir}/data/{entity.name}", depth=1)
     return start_batches(files, f"{archive_dir}/_progress/{entity.name}", add, interval)
@@ -132,7 +134,8 @@ def start_csv_load(
 ) -> StreamingQuery:
     """Load each gzip CSV file that lands in ``csv_dir``, whole or not at all, and only once.
 
-    Outcomes go to the namespace's `LoadLedger`, which a resumable batch load may share.
+    Outcomes go to the namespace's `LoadLedger`, so files that a resumable load has already
+    handled are skipped.
     """
     ledger = LoadLedger(spark, namespace)
 

@@ -9,9 +9,10 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
-from bibliolake.operators import skew
 from bibliolake.sinks.warehouse import Warehouse
+from tests.support.builders import write_archive
 from tests.support.catalogue import write_odd_archive
+from tests.support.scale import salt_small_joins
 
 # Each example is a whole batch of values and a Spark job.
 settings.register_profile("spark", max_examples=12, deadline=None, derandomize=True, database=None)
@@ -56,6 +57,11 @@ def odd_archive(tmp_path_factory) -> str:
     return write_odd_archive(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def new_namespace(spark, tmp_path) -> Callable[[], str]:
     def create() -> str:
@@ -73,7 +79,4 @@ def namespace(new_namespace) -> str:
 
 @pytest.fixture
 def salted_joins(monkeypatch) -> None:
-    """Treat every key with three rows as hot, so that small data takes the path of large data."""
-    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    salt_small_joins(monkeypatch)

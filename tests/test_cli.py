@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from bibliolake.cli import SOME_REJECTED, main
+from bibliolake.cli import FAILED, SOME_REJECTED, main
 from bibliolake.reports import REPORTS
 from bibliolake.runtime.session import RECOMMENDED_SETTINGS
 from tests.support.builders import authorship, data_file, write_files
@@ -57,6 +57,11 @@ def test_archive_report_merge_and_follow(spark, run, snapshot_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "live" / "authors")).count() == 1
 
 
+def test_a_refusal_is_a_message_and_not_a_traceback(run, tmp_path, capsys):
+    assert main(["scan", str(tmp_path / "mistyped")]) == FAILED
+    assert "bibliolake: no snapshot at" in capsys.readouterr().err
+
+
 def test_listings(run):
     assert len(run("list-reports").splitlines()) == len(REPORTS)
     assert run("schema", "postgresql").count(";\n") == 37

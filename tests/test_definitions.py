@@ -1,5 +1,9 @@
-"""Every job with a fixed result returns exactly what its SQL statement says."""
+"""Every job with a fixed result returns exactly what its SQL statement says.
 
+That is checked on ordinary data, on dirty data with all joins salted, and on no data at all.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,29 +11,38 @@ import pytest
 import bibliolake
 from bibliolake.definitions import definition
 from bibliolake.reports import REPORTS
-from tests.support.builders import write_archive
 from tests.support.compare import assert_matches_sql, run_sql
+from tests.support.scale import salt_small_joins
 
 STATED = {path.stem for path in Path(bibliolake.__file__).parent.glob("*/sql/*.sql")}
 EXACT = [name for name in REPORTS if name in STATED]
 
 
-def check(spark, archive_dir: str, name: str) -> None:
-    assert_matches_sql(REPORTS[name](spark, archive_dir), archive_dir, definition(name))
+@pytest.fixture(scope="module", params=["tiny_archive", "odd_archive", "empty_archive"])
+def comparisons(request, spark):
+    """The selected comparisons on one archive, side by side, as each leaves most cores idle."""
+    archive_dir = request.getfixturevalue(request.param)
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+        and test.callspec.params["comparisons"] == request.param
+    ]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(REPORTS[name](spark, archive_dir), archive_dir, definition(name))
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_ordinary_data(spark, tiny_archive, name):
-    check(spark, tiny_archive, name)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "odd_archive":
+            salt_small_joins(patch)
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@pytest.mark.usefixtures("salted_joins")
 @pytest.mark.parametrize("name", EXACT)
-def test_on_dirty_data_with_hot_keys(spark, odd_archive, name):
-    assert run_sql(odd_archive, definition(name))[1], "the data leaves this job nothing to find"
-    check(spark, odd_archive, name)
+def test_a_job_equals_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_no_data(spark, tmp_path, name):
-    check(spark, write_archive(tmp_path, {}), name)
+def test_the_dirty_data_gives_a_job_something_to_find(odd_archive, name):
+    assert run_sql(odd_archive, definition(name))[1]

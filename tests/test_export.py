@@ -1,8 +1,10 @@
 """Flattening snapshot files into CSV. The broken lines are made up."""
 
+from dataclasses import replace
+
 import pytest
 
-from bibliolake.model.entities import AUTHORS, SOURCES, WORKS
+from bibliolake.model.entities import AUTHORS, INSTITUTIONS, SOURCES, WORKS
 from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.records import MalformedLineError
 from bibliolake.plans import export
@@ -72,7 +74,7 @@ def test_a_restart_keeps_finished_shards_and_redoes_the_rest(spark, tmp_path, mo
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
         patch.setattr(export, "write_csv_shards", fail_one_table_in_the_second_wave)
-        export_works(spark, snapshot_dir, str(csv_dir), wave_size=1)
+        export_works(spark, snapshot_dir, str(csv_dir), wave_bytes=1)
     assert work_ids(csv_dir) == ["W0", "W1"]
     first_shard = set(csv_dir.glob("*/shard=0/*"))
     finished_input = tmp_path / "snapshot" / data_file("works", name="0")
@@ -105,6 +107,16 @@ def test_files_beyond_the_cap_are_not_read(spark, tmp_path):
     assert [row[0] for row in read_csv_rows(csv_dir / "sources")] == ["S0", "S1"]
 
 
+def test_another_spelling_of_a_key_can_be_accepted(spark, tmp_path):
+    files = {data_file("institutions"): [{"id": "I1", "display_name_acronyms": ["X"]}]}
+    snapshot_dir, csv_dir = write_files(tmp_path / "snapshot", files), tmp_path / "csv"
+    lenient = replace(INSTITUTIONS, former_keys={"display_name_acroynyms": "display_name_acronyms"})
+    place = LAYOUTS["institutions"].header.index("display_name_acroynyms")
+    for entity, expected in ((INSTITUTIONS, "null"), (lenient, '["X"]')):
+        export_entities(spark, snapshot_dir, str(csv_dir), entities=[entity])
+        assert read_csv_rows(csv_dir / "institutions")[0][place] == expected
+
+
 def test_unknown_keys_are_reported_or_fail_the_job(spark, tmp_path):
     files = {data_file("authors"): [{"id": "A1", "ids": {"orcid": "o", "new_key": 1}}]}
     snapshot_dir, csv_dir = write_files(tmp_path / "snapshot", files), tmp_path / "csv"

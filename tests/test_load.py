@@ -85,7 +85,7 @@ def test_a_second_run_appends_unless_it_replaces(spark, tmp_path, namespace):
     warehouse = Warehouse(spark, namespace)
     runs = [(csv_dir, False, 3), (csv_dir, False, 6), (csv_dir, True, 3), (empty_dir, True, 0)]
     for folder, replace, n_rows in runs:
-        load_csv(spark, folder, namespace, tables=[TAGS], replace=replace)
+        load_csv(spark, folder, namespace, tables=[TAGS], replace=replace, wave_bytes=60)
         assert warehouse.table(TAGS).count() == n_rows
     assert warehouse.table_names() == [TAGS]
 
@@ -107,7 +107,7 @@ def test_a_stop_between_rows_and_outcome_doubles_nothing(spark, tmp_path, namesp
 
     write_files(tmp_path / "csv", {"concepts_ancestors.csv.gz": ["h", "C1,C0"]})
     for _restart_and_rerun in range(2):
-        report = resume_load(spark, csv_dir, namespace, batch_size=1)
+        report = resume_load(spark, csv_dir, namespace, wave_bytes=1)
         assert stored_ids() == ["W0", "W0", "W1", "W1", "W2", "W2"]
         assert rows_of(report, "status") == [("loaded",)] * 4
 

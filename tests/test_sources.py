@@ -22,8 +22,9 @@ from tests.support.compare import assert_rows, rows_of
 
 
 def numbered_lines(spark, snapshot_dir):
-    lines = read_snapshot(spark, list_snapshot(spark, snapshot_dir, WORKS))
-    return numbered_from_one(lines, lines).select("file_path", "line_no", "line")
+    files = list_snapshot(spark, snapshot_dir, WORKS)
+    lines = read_snapshot(spark, files)
+    return numbered_from_one(lines, lines, len(files)).select("file_path", "line_no", "line")
 
 
 def expected_lines(files):
