@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from bibliolake.operators.skew import Salting
+from bibliolake.runtime.frames import shuffle_partitions
 from bibliolake.runtime.scratch import stage_counted
 
 _EDGES_PER_PARTITION = 50_000
@@ -36,7 +37,7 @@ def held_edges(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """
     written, n_edges = stage_counted(edges)
     salting = Salting(written, ["source"])
-    configured = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = shuffle_partitions(edges.sparkSession)
     held = (
         salting.spread(written)
         .repartition(min(configured, n_edges // _EDGES_PER_PARTITION + 1), *salting.join_keys)

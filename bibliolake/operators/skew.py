@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.runtime.frames import scanned_bytes
+from bibliolake.runtime.frames import broadcast_limit, scanned_bytes, shuffle_partitions
 
-# Rows read from fewer bytes than this cannot overload a task, however their keys are distributed.
-HARMLESS_BYTES = 128 << 20
+# Keys are counted in a sample that stands for about this much of the input, or this share of it.
+_SAMPLED_BYTES, _LEAST_SAMPLED_SHARE = 1 << 20, 0.0001
 
-# A key is hot from about this many rows, as estimated from a sample of the given share.
-HOT_KEY_ROWS = 1_000_000
-SAMPLE_SHARE = 0.001
+# A key is hot if it alone would fill this much of an average shuffle partition, and was sampled
+# often enough for that to be no accident.
+HOT_SHARE_OF_PARTITION, LEAST_SAMPLED_ROWS = 0.5, 50
 
 # Only the most frequent keys are salted; any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -33,10 +33,10 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._n_salts = shuffle_partitions(rows.sparkSession)
         key_hash = f"xxhash64({', '.join(f'CAST({key} AS STRING)' for key in keys)})"
-        hot = ", ".join(f"{value}L" for value in _hot_hashes(rows, key_hash))
+        hot = ", ".join(f"{value}L" for value in _hot_hashes(rows, key_hash, self._n_salts))
         self._is_hot = f"{key_hash} IN ({hot})" if hot else None
-        self._n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.join_keys = [*keys, "salt"] if hot else list(keys)
 
     def spread(self, rows: DataFrame) -> DataFrame:
@@ -71,15 +71,20 @@ def lookup(
     return salting.spread(rows).join(salting.copied(table), salting.join_keys, how).drop("salt")
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
-    if scanned_bytes(rows) < HARMLESS_BYTES:
+def _hot_hashes(rows: DataFrame, key_hash: str, n_partitions: int) -> list[int]:
+    """Rows so few that the session would broadcast them cannot overload a task."""
+    n_bytes = scanned_bytes(rows)
+    if n_bytes <= max(broadcast_limit(rows.sparkSession), 0):
         return []
     hottest = (
-        rows.sample(SAMPLE_SHARE, seed=0)
-        .groupBy(F.expr(f"{key_hash} AS key_hash"))
+        rows.sample(min(max(_SAMPLED_BYTES / n_bytes, _LEAST_SAMPLED_SHARE), 1.0), seed=0)
+        .selectExpr(f"{key_hash} AS key_hash")
+        .rollup("key_hash")
         .count()
-        .where(f"count >= {HOT_KEY_ROWS * SAMPLE_SHARE}")
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS + 1)
     )
-    return [row.key_hash for row in hottest.collect()]
+    counts = dict(hottest.collect())
+    n_sampled = counts.pop(None, 0)
+    least = max(HOT_SHARE_OF_PARTITION * n_sampled / n_partitions, LEAST_SAMPLED_ROWS)
+    return [value for value, count in counts.items() if count >= least]

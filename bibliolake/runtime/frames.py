@@ -1,4 +1,4 @@
-"""Small helpers for building DataFrames."""
+"""Small helpers for building and sizing DataFrames."""
 
 from __future__ import annotations
 
@@ -26,6 +26,15 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a side of a join; negative for never."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def compacted(rows: DataFrame, n_rows: int) -> DataFrame:
     """Stored or cached ``rows`` in fewer tasks if they are few, so they give fewer tiny files."""
     return rows.coalesce(n_rows // _RECORDS_PER_TASK + 1)

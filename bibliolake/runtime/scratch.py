@@ -95,19 +95,20 @@ class StagedSeries:
     """The results of the steps of a loop, which can be read together in a single scan."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = scratch_folder(spark, "series")
-        self.n_steps = 0
+        self._steps: list[DataFrame] = []
 
     def add(self, rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
         """Stage the next step, and evaluate a SQL aggregate over its rows."""
-        path = f"{self._folder}/step={self.n_steps}"
-        self._latest, measured = _store_measured(rows, path, {"value": aggregate})
-        self.n_steps += 1
-        return self._latest, measured["value"]
+        path = f"{self._folder}/step={len(self._steps)}"
+        staged, measured = _store_measured(rows, path, {"value": aggregate})
+        self._steps.append(staged)
+        return staged, measured["value"]
 
     def all_steps(self) -> DataFrame:
         """The rows of all steps so far, each with its ``step``, from 0."""
-        return read_parquet(self._latest.sparkSession, self._latest.schema, self._folder)
+        return read_parquet(self._spark, self._steps[0].schema, self._folder)
 
 
 @contextmanager

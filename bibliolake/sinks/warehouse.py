@@ -114,13 +114,22 @@ class Warehouse:
         rows.write.insertInto(self.full_name(name), overwrite=True)
 
     def replace_batch(self, name: str, rows: DataFrame, batch: int) -> None:
-        """Make ``rows`` the content of one batch of a batched table."""
-        target = f"{self.full_name(name)} PARTITION ({BATCH_COLUMN} = {batch})"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+        """Make ``rows`` the content of one batch of a batched table.
+
+        The partition's folder is written directly. An insert would share a work folder with all
+        other batches, and publish along with its own files whatever a killed run had left there.
+        """
+        folder = self._batch_folder(name, batch)
+        rows.write.mode("overwrite").parquet(folder)
+        partition = f"PARTITION ({BATCH_COLUMN} = {batch}) LOCATION {quoted(folder)}"
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} ADD IF NOT EXISTS {partition}")
 
     def has_batch(self, name: str, batch: int) -> bool:
         """Whether any files of a batch have been written, even if the catalog was never told."""
-        return self._storage.exists(f"{self.location}/{name}/{BATCH_COLUMN}={batch}")
+        return self._storage.exists(self._batch_folder(name, batch))
+
+    def _batch_folder(self, name: str, batch: int) -> str:
+        return f"{self.location}/{name}/{BATCH_COLUMN}={batch}"
 
     @cached_property
     def _storage(self) -> Storage:

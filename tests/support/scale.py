@@ -7,6 +7,6 @@ from bibliolake.operators import skew
 
 def salt_small_joins(patch: MonkeyPatch) -> None:
     """Treat every key with three rows as hot."""
-    patch.setattr(skew, "HARMLESS_BYTES", 0)
-    patch.setattr(skew, "HOT_KEY_ROWS", 3)
-    patch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    patch.setattr(skew, "broadcast_limit", lambda _spark: -1)
+    patch.setattr(skew, "HOT_SHARE_OF_PARTITION", 0)
+    patch.setattr(skew, "LEAST_SAMPLED_ROWS", 3)

@@ -112,6 +112,16 @@ def test_a_stop_between_rows_and_outcome_doubles_nothing(spark, tmp_path, namesp
         assert rows_of(report, "status") == [("loaded",)] * 4
 
 
+def test_the_work_files_of_a_killed_run_are_never_published(spark, tmp_path, namespace):
+    csv_dir = write_files(tmp_path / "csv", {f"{TAGS}.csv.gz": ["h", "W1,C1,1"]})
+    resume_load(spark, csv_dir, namespace, stop_after=0)
+    row = literal_rows(spark, [("W1", "C1", 1.0)], LAYOUTS[TAGS].schema)
+    for work_folder in ("_temporary/0/task_1/load_batch=0", "load_batch=0/_temporary/0/task_1"):
+        row.write.parquet(str(tmp_path / namespace / TAGS / work_folder))
+    resume_load(spark, csv_dir, namespace)
+    assert Warehouse(spark, namespace).table(TAGS).count() == 1
+
+
 def test_a_repaired_file_is_loaded_when_asked_for(spark, tmp_path, namespace):
     csv_dir = write_files(tmp_path / "csv", {f"{TAGS}.csv.gz": ["h", "W1,C1,high"]})
     resume_load(spark, csv_dir, namespace)
