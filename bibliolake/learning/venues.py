@@ -1,8 +1,8 @@
 """Suggesting where to publish next.
 
-An author's interests are the concepts of their works, and a concept's outlets are the sources that
-carry a noticeable share of its works. Sources are ranked by how much of an author's interests they
-are outlets for, and after those by their overall size.
+Each author has a main topic: the concept that most of their own writing falls under, favouring
+concepts with enough works to tell sources apart. Sources are suggested in order of their works on
+that topic, and after those in order of all their works.
 """
 
 from __future__ import annotations
@@ -13,70 +13,62 @@ from pyspark.sql import functions as F
 from bibliolake.analytics.corpus import Corpus
 from bibliolake.operators.ranking import top_per_group
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.frames import union_all
-from bibliolake.runtime.scratch import stage
+from bibliolake.runtime.scratch import stage, stage_measured
 
-# The share of a concept's works from which a source is its outlet; so it has at most fifty.
-_OUTLET_SHARE = 0.02
+# A concept with this many works counts half as much towards being someone's main topic.
+_PRIOR_WORKS = 200
 
-# Added to a concept's number of works, so that one or two works make no outlet.
-_PRIOR_WORKS = 50
+# Stands for all works together; no concept has a blank id.
+_ANY_TOPIC = "''"
 
-# Scores are added up as exact decimals, so that equal ones tie however the rows are partitioned.
-_SCORE = "decimal(18, 6)"
 
-
-def _by_interest(works: DataFrame) -> DataFrame:
-    tags = works.selectExpr("source_id", "author_ids", "explode(concept_ids) AS concept_id")
-    sizes = tags.groupBy("concept_id").agg(F.expr(f"count(*) + {_PRIOR_WORKS} AS n_works"))
-    outlets = (
-        tags.groupBy("concept_id", "source_id")
-        .count()
-        .join(sizes, "concept_id")
-        .selectExpr("concept_id", "source_id", "count / n_works AS share")
-        .where(f"share >= {_OUTLET_SHARE}")
-    )
+def _main_topics(works: DataFrame) -> DataFrame:
+    """Interest is summed in decimals, so that ties do not depend on the order of the rows."""
+    tags = works.selectExpr("author_ids", "explode(concept_ids) AS topic")
     interests = (
-        tags.selectExpr("*", "size(author_ids) AS team")
-        .selectExpr("concept_id", "team", "explode(author_ids) AS author_id")
-        .groupBy("author_id", "concept_id")
-        .agg(F.expr(f"sum(CAST(1 / team AS {_SCORE})) AS interest"))
+        tags.selectExpr("*", "CAST(1 / size(author_ids) AS decimal(7, 6)) AS part")
+        .selectExpr("topic", "part", "explode(author_ids) AS author_id")
+        .groupBy("author_id", "topic")
+        .agg(F.expr("sum(part) AS interest"))
     )
-    return lookup(interests, outlets, "concept_id", keys_like=tags).selectExpr(
-        "author_id", "source_id", f"CAST(interest * share AS {_SCORE}) AS score"
-    )
-
-
-def _by_size(works: DataFrame, uses: DataFrame, n_suggestions: int) -> DataFrame:
-    """For each author, just enough of the largest sources to leave ``n_suggestions`` unused."""
-    needs = uses.groupBy("author_id").agg(F.expr(f"int(count(*)) + {n_suggestions} AS n_needed"))
-    greatest_need = needs.agg(F.max("n_needed")).first()[0] or 0
-    largest = (
-        works.groupBy("source_id")
-        .count()
-        .orderBy(F.desc("count"), "source_id")
-        .limit(greatest_need)
-        .selectExpr("source_id", "row_number() OVER (ORDER BY count DESC, source_id) AS size_rank")
+    strength = f"double(interest) * count / (count + {_PRIOR_WORKS})"
+    return (
+        lookup(interests, tags.groupBy("topic").count(), "topic", keys_like=tags)
+        .groupBy("author_id")
+        .agg(F.expr(f"max_by(topic, ({strength}, topic)) AS main_topic"))
     )
-    ranks = needs.selectExpr("author_id", "explode(sequence(1, n_needed)) AS size_rank")
-    return lookup(ranks, largest, "size_rank")
 
 
 def suggest_sources(works: DataFrame, n_suggestions: int) -> DataFrame:
     """Per author, the best sources that they have not used, numbered in ``place``.
 
-    ``works`` has a ``source_id``, at least one of ``author_ids`` and any ``concept_ids``.
+    ``works`` has a ``source_id``, at least one of ``author_ids`` and any ``concept_ids``. An author
+    who has used n sources finds the best unused ones among the first n + ``n_suggestions`` of a
+    topic, so no author is ever compared with all sources.
     """
-    key = ["author_id", "source_id"]
-    uses = stage(works.selectExpr("explode(author_ids) AS author_id", "source_id").distinct())
+    uses = works.selectExpr("explode(author_ids) AS author_id", "source_id").distinct()
+    authors, measured = stage_measured(
+        uses.groupBy("author_id")
+        .agg(F.expr(f"int(count(*)) + {n_suggestions} AS depth"))
+        .join(_main_topics(works), "author_id", "left"),
+        depth="coalesce(max(depth), 0)",
+    )
+    counts = (
+        works.selectExpr("source_id", f"explode(array_append(concept_ids, {_ANY_TOPIC})) AS topic")
+        .groupBy("topic", "source_id")
+        .count()
+    )
+    charts = top_per_group(counts, ["topic"], "count DESC, source_id", measured["depth"])
+    wanted = authors.selectExpr(
+        "author_id", "depth", f"posexplode(array(main_topic, {_ANY_TOPIC})) AS (tier, topic)"
+    ).selectExpr("author_id", "tier", "topic", "explode(sequence(1, depth)) AS place")
     unused = (
-        union_all([_by_interest(works), _by_size(works, uses, n_suggestions)])
-        .groupBy(*key)
-        .agg(F.expr("sum(score) AS score"), F.expr("min(size_rank) AS size_rank"))
-        .join(uses, key, "left_anti")
+        lookup(wanted, charts, ["topic", "place"])
+        .groupBy(*uses.columns)
+        .agg(F.expr("min(struct(tier, place)) AS standing"))
+        .join(uses, uses.columns, "left_anti")
     )
-    order = "score DESC NULLS LAST, size_rank NULLS LAST, source_id"
-    best = top_per_group(unused, ["author_id"], order, n_suggestions)
+    best = top_per_group(unused, ["author_id"], "standing", n_suggestions)
     return best.select("author_id", "place", "source_id")
 
 

@@ -37,18 +37,22 @@ def _violation(problem: str, column_name: str = "NULL", field_text: str = "NULL"
     return struct_of({name: f"CAST({sql} AS STRING)" for name, sql in members.items()})
 
 
-def violations_in_record() -> str:
+def violations_in_record(allow_nul: bool = True) -> str:
     """SQL for the list of what is wrong with a row of `with_fields`; empty for a good record.
 
-    A record that is not UTF-8, or whose ``shape`` is wrong, has that one violation. Any other has
-    one for each field that is ``missing`` or a ``bad_value``.
+    A record whose ``shape`` or ``encoding`` is wrong has that one violation. Any other has one for
+    each field that is ``missing`` or a ``bad_value``. The encoding must be UTF-8, and free of NUL
+    characters unless they are allowed.
     """
+    is_miscoded = "NOT is_valid_utf8(csv_text)"
+    if not allow_nul:
+        is_miscoded += " OR contains(csv_text, chr(0))"
     text = non_blank("fields[rule.place]")
     by_kind = " ".join(f"WHEN {quoted(kind.value)} THEN {converts(text, kind)}" for kind in Kind)
     problem = cell_problem(text, "rule.required", f"(CASE rule.kind {by_kind} END)")
     by_field = f"transform({per_table(_checks)}, rule -> {_violation(problem, 'rule.name', text)})"
     return f"""
-        CASE WHEN NOT is_valid_utf8(csv_text) THEN array({_violation(quoted("encoding"))})
+        CASE WHEN {is_miscoded} THEN array({_violation(quoted("encoding"))})
              WHEN size(fields) = {per_table(lambda layout: len(layout.fields))}
              THEN filter({by_field}, found -> found.problem IS NOT NULL)
              ELSE array({_violation(quoted("shape"))}) END"""

@@ -2,19 +2,19 @@
 
 Each function unpacks the archive into scratch space, runs one job on the files and returns control
 totals that are read back from the job's output. That shows what a delivery would do to the tables
-without touching them. The output lasts until the application ends.
+without touching them. Nothing that a replay writes outlasts the application.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, WORKS, Entity
-from bibliolake.model.layouts import LAYOUTS
 from bibliolake.plans.archiving import unpack_csv, unpack_snapshot
 from bibliolake.plans.backup import dump_warehouse, restore_warehouse
 from bibliolake.plans.build import build_directly, build_through_csv
@@ -24,8 +24,8 @@ from bibliolake.plans.screening import REJECTED
 from bibliolake.quality.inventory import column_inventory, csv_table_inventory, table_inventory
 from bibliolake.quality.lines import count_snapshot_lines
 from bibliolake.runtime.frames import literal_rows
-from bibliolake.runtime.scratch import is_local, scratch_folder
-from bibliolake.sinks.database import Database
+from bibliolake.runtime.scratch import scratch_folder, stage
+from bibliolake.sinks.database import Database, embedded_database
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources.csv_folder import list_csv_units
 from bibliolake.sources.snapshot import list_snapshot
@@ -47,11 +47,19 @@ def scratch_csv(spark: SparkSession, archive_dir: str) -> str:
     return csv_dir
 
 
-def scratch_namespace(spark: SparkSession) -> str:
-    """A new, empty namespace whose files lie in scratch space."""
-    namespace = f"replay_{uuid.uuid4().hex}"
-    Warehouse(spark, namespace).create_namespace(scratch_folder(spark, "warehouse"))
-    return namespace
+@contextmanager
+def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A new, empty namespace in scratch space, dropped at the end of the ``with`` block."""
+    warehouse = Warehouse(spark, f"replay_{uuid.uuid4().hex}")
+    warehouse.create_namespace(scratch_folder(spark, "warehouse"))
+    try:
+        yield warehouse
+    finally:
+        spark.sql(f"DROP NAMESPACE {warehouse.namespace} CASCADE")
+
+
+def _totals(warehouse: Warehouse) -> DataFrame:
+    return table_inventory(warehouse.spark, warehouse.tables())
 
 
 def scan_snapshot_files(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -96,60 +104,61 @@ def flatten_entities_capped(spark: SparkSession, archive_dir: str, file_cap: int
 
 def flatten_snapshot_to_tables(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Build the typed tables with no CSV in between; their rows, parent ids, nulls and text."""
-    namespace = scratch_namespace(spark)
-    build_directly(spark, scratch_snapshot(spark, archive_dir), namespace, quarantine=True)
-    return table_inventory(spark, Warehouse(spark, namespace).tables()).drop("n_columns")
+    snapshot_dir = scratch_snapshot(spark, archive_dir)
+    with scratch_warehouse(spark) as warehouse:
+        build_directly(spark, snapshot_dir, warehouse.namespace, quarantine=True)
+        return stage(_totals(warehouse).drop("n_columns"))
 
 
 def snapshot_to_warehouse(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Export and load the whole snapshot; per table, the rows written, loaded and rejected."""
-    namespace = scratch_namespace(spark)
-    snapshot_dir = scratch_snapshot(spark, archive_dir)
-    report = build_through_csv(spark, snapshot_dir, scratch_folder(spark, "csv"), namespace)
-    offered = report.groupBy("table_name").agg(
-        F.expr("sum(n_loaded + n_rejected) AS n_flattened"),
-        F.expr(f"count_if(status = '{REJECTED}') AS n_units_rejected"),
-        F.expr("sum(n_rejected) AS n_rejected"),
-    )
-    return (
-        table_inventory(spark, Warehouse(spark, namespace).tables())
-        .join(offered, "table_name", "left")
-        .selectExpr(
-            "table_name", "n_flattened", "n_rows AS n_loaded", "n_units_rejected", "n_rejected"
+    snapshot_dir, csv_dir = scratch_snapshot(spark, archive_dir), scratch_folder(spark, "csv")
+    with scratch_warehouse(spark) as warehouse:
+        report = build_through_csv(spark, snapshot_dir, csv_dir, warehouse.namespace)
+        offered = report.groupBy("table_name").agg(
+            F.expr("sum(n_loaded + n_rejected) AS n_flattened"),
+            F.expr(f"count_if(status = '{REJECTED}') AS n_units_rejected"),
+            F.expr("sum(n_rejected) AS n_rejected"),
+        )
+        accounts = _totals(warehouse).join(offered, "table_name", "left").fillna(0)
+        return stage(
+            accounts.selectExpr(
+                "table_name", "n_flattened", "n_rows AS n_loaded", "n_units_rejected", "n_rejected"
+            )
         )
-        .fillna(0)
-    )
 
 
 def load_csv_folder(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load the CSV files; the table, status and loaded rows of each."""
-    report = load_csv(spark, scratch_csv(spark, archive_dir), scratch_namespace(spark))
+    with scratch_warehouse(spark) as warehouse:
+        report = load_csv(spark, scratch_csv(spark, archive_dir), warehouse.namespace)
     return report.selectExpr("file_name", "table_name", "status", "n_loaded")
 
 
 def load_works_shards(spark: SparkSession, archive_dir: str, table: str = "works") -> DataFrame:
     """Load one table from all its CSV shards; its stored rows."""
-    namespace = scratch_namespace(spark)
-    load_csv(spark, scratch_csv(spark, archive_dir), namespace, tables=[table])
-    return Warehouse(spark, namespace).table(table)
+    with scratch_warehouse(spark) as warehouse:
+        load_csv(spark, scratch_csv(spark, archive_dir), warehouse.namespace, tables=[table])
+        return stage(warehouse.table(table))
 
 
 def create_and_fill_catalog(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Create and load the tables; the definition and the filled and null cells of each column."""
-    namespace = scratch_namespace(spark)
-    warehouse = Warehouse(spark, namespace).create_tables(LAYOUTS)
-    load_csv(spark, scratch_csv(spark, archive_dir), namespace)
-    return column_inventory(spark, warehouse.tables())
+    with scratch_warehouse(spark) as warehouse:
+        warehouse.create_tables()
+        load_csv(spark, scratch_csv(spark, archive_dir), warehouse.namespace)
+        return stage(column_inventory(spark, warehouse.tables()))
 
 
 def dump_restore_warehouse(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load the tables, dump them and restore them elsewhere; the totals of the restored copy."""
-    original, copy = scratch_namespace(spark), scratch_namespace(spark)
     dump_dir = scratch_folder(spark, "dump")
-    load_csv(spark, scratch_csv(spark, archive_dir), original)
-    dump_warehouse(spark, original, dump_dir)
-    restore_warehouse(spark, dump_dir, copy)
-    return table_inventory(spark, Warehouse(spark, copy).tables()).drop("n_parents")
+    with scratch_warehouse(spark) as original:
+        load_csv(spark, scratch_csv(spark, archive_dir), original.namespace)
+        dump_warehouse(spark, original.namespace, dump_dir)
+    with scratch_warehouse(spark) as copy:
+        restore_warehouse(spark, dump_dir, copy.namespace)
+        return stage(_totals(copy).drop("n_parents"))
 
 
 def deliver_to_database(
@@ -160,12 +169,9 @@ def deliver_to_database(
 ) -> DataFrame:
     """Deliver the CSV files to an empty database; the totals of its tables as read back from it.
 
-    Without a ``url``, a Derby database inside this process stands in. Only the tasks of a local
-    session can reach that.
+    A database given by its ``url`` keeps the tables. Without one, an `embedded_database` stands in.
     """
-    if not url and not is_local(spark):
-        raise ValueError("on a cluster, give the JDBC url of a database that executors can reach")
-    url = url or f"jdbc:derby:memory:replay_{uuid.uuid4().hex};create=true"
-    deliver_csv(spark, scratch_csv(spark, archive_dir), url, properties)
-    delivered = table_inventory(spark, Database(spark, url, properties).tables())
-    return delivered.selectExpr("table_name", "n_rows", "n_nulls", "text_chars")
+    with nullcontext(url) if url else embedded_database(spark) as target:
+        deliver_csv(spark, scratch_csv(spark, archive_dir), target, properties)
+        delivered = table_inventory(spark, Database(spark, target, properties).tables())
+        return stage(delivered.selectExpr("table_name", "n_rows", "n_nulls", "text_chars"))

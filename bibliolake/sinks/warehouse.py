@@ -39,7 +39,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, namespace: str):
         self.spark = spark
-        self.namespace = ".".join(map(_identifier, namespace.split(".")))
+        self.namespace = namespace
+        self._sql_name = ".".join(map(_identifier, namespace.split(".")))
 
     def create_namespace(self, location: str | None = None) -> Warehouse:
         """Create the namespace if it is missing, at ``location`` or where the catalog likes.
@@ -47,9 +48,9 @@ class Warehouse:
         Tables that already have a folder there are registered, so a catalog that forgets them when
         its session ends, as Spark's default one does, finds them again.
         """
-        if self.spark.catalog.databaseExists(self.namespace):
+        if self.spark.catalog.databaseExists(self._sql_name):
             return self
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}"
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {self._sql_name}"
         if location:
             statement += f" LOCATION {quoted(Storage(self.spark, location).qualified(location))}"
         self.spark.sql(statement)
@@ -89,14 +90,14 @@ class Warehouse:
     @cached_property
     def location(self) -> str:
         """The namespace's folder. Jobs keep their journals and reports beside its tables."""
-        described = dict(self.spark.sql(f"DESCRIBE NAMESPACE {self.namespace}").collect())
+        described = dict(self.spark.sql(f"DESCRIBE NAMESPACE {self._sql_name}").collect())
         return described["Location"]
 
     def full_name(self, name: str) -> str:
-        return f"{self.namespace}.{_identifier(name)}"
+        return f"{self._sql_name}.{_identifier(name)}"
 
     def table_names(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {self._sql_name}").collect()
         return [table.tableName for table in listed if not table.isTemporary]
 
     def table(self, name: str) -> DataFrame:

@@ -16,19 +16,32 @@ from bibliolake.sources.archive import LINES_SCHEMA, Archive
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILES_PER_CORE = 32
-_NEVER_TOO_OLD = "36500d"
 
+# By default, Spark ignores a new file that was last modified a week before the newest one.
+_LISTING = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-def arriving_lines(spark: SparkSession, archive_dir: str, entities: Iterable[Entity]) -> DataFrame:
-    """The lines that are added to an archive, with their ``entity``, in batches that fit memory."""
+
+def _once_it_exists(path: str) -> str:
+    """A glob that matches only ``path``. Unlike a plain path, it may match nothing at first."""
+    parent, _, name = literal_path(path).rpartition("/")
+    return f"{parent}/{{{name}}}"
+
+
+def arriving_lines(
+    spark: SparkSession, archive_dir: str, entities: Iterable[Entity], in_order: bool = False
+) -> DataFrame:
+    """The lines that are added to an archive, with their ``entity``.
+
+    Batches are kept small enough to cache, which may cut through an addition. With ``in_order``,
+    each batch instead takes all that has arrived, so no line overtakes one that came before it.
+    """
     archive = Archive(spark, archive_dir)
-    reader = spark.readStream.schema(LINES_SCHEMA).options(
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
-        maxFileAge=_NEVER_TOO_OLD,
-    )
+    reader = spark.readStream.schema(LINES_SCHEMA).options(**_LISTING)
+    if not in_order:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", CACHE_BYTES_PER_CORE * cores)
     return union_all(
-        reader.parquet(literal_path(archive.lines_path(entity))).selectExpr(
+        reader.parquet(_once_it_exists(archive.lines_path(entity))).selectExpr(
             f"'{entity.name}' AS entity", "*"
         )
         for entity in entities
@@ -38,17 +51,16 @@ def arriving_lines(spark: SparkSession, archive_dir: str, entities: Iterable[Ent
 def arriving_files(spark: SparkSession, folder: str, depth: int) -> DataFrame:
     """The names of the gzip files that appear ``depth`` folders below ``folder``.
 
-    Files must appear whole. One that keeps an old modification time is picked up like any other.
-    Use `batch_files` to get at a batch.
+    Files must appear whole. Use `batch_files` to get at a batch.
     """
     root = Storage(spark, folder).qualified(folder)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.options(
-        recursiveFileLookup=True,
-        pathGlobFilter="*.gz",
-        maxFilesPerTrigger=_FILES_PER_CORE * spark.sparkContext.defaultParallelism,
-        maxFileAge=_NEVER_TOO_OLD,
-    ).load(literal_path(root))
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(_FILE_SCHEMA)
+        .options(**_LISTING)
+        .option("maxFilesPerTrigger", _FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+        .load(_once_it_exists(root))
+    )
     at_depth = f"regexp_count(path, '/') = {root.count('/') + depth + 1}"
     return files.where(at_depth).selectExpr("_metadata.file_path AS uri", "length")
 

@@ -42,8 +42,7 @@ def start_archiving(
 ) -> StreamingQuery:
     """Add an entity's arriving gzip files to an archive, which the other streams can follow.
 
-    The entity's folder must exist. Each batch becomes visible by one rename, so a reader never sees
-    part of a file.
+    Each batch becomes visible by one rename, so a reader never sees part of a file.
     """
     table = Archive(spark, archive_dir).lines_path(entity)
     storage = Storage(spark, table)
@@ -110,7 +109,7 @@ def start_first_seen(
             firsts = firsts.join(tables.rows("first_seen"), key, "left_anti")
         return {"first_seen": Change(firsts.withColumnRenamed("record", "line"))}
 
-    lines = arriving_lines(spark, archive_dir, FIRST_SEEN_ENTITIES)
+    lines = arriving_lines(spark, archive_dir, FIRST_SEEN_ENTITIES, in_order=True)
     records = identified(parse_records(lines.selectExpr("*", "line AS record"), MIXED))
     return start_commits(records, output_dir, appended, interval)
 

@@ -1,7 +1,6 @@
 """Loading CSV into the catalog and into a database. The damaged files are made up."""
 
 import gzip
-import uuid
 from datetime import datetime
 
 import pytest
@@ -9,11 +8,13 @@ from pyspark.sql import DataFrameWriter
 
 from bibliolake.model.layouts import LAYOUTS
 from bibliolake.plans.load import deliver_csv, load_csv, resume_load
+from bibliolake.plans.screening import screen
 from bibliolake.quality.csv_files import csv_folder_violations
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
-from bibliolake.sinks.database import DIALECTS, Database, schema_statements
+from bibliolake.sinks.database import DIALECTS, Database, embedded_database, schema_statements
 from bibliolake.sinks.warehouse import Warehouse
+from bibliolake.sources.csv_folder import list_csv_units
 from tests.support.builders import write_files
 from tests.support.compare import assert_rows, rows_of
 
@@ -31,9 +32,9 @@ MIXED_FILES = {
 
 
 @pytest.fixture
-def database_url() -> str:
-    """An empty database that lives inside the test's own process."""
-    return f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+def database_url(spark):
+    with embedded_database(spark) as url:
+        yield url
 
 
 def test_each_file_loads_whole_or_not_at_all(spark, tmp_path, namespace):
@@ -146,6 +147,14 @@ def test_values_reach_the_database_typed_and_uncut(spark, tmp_path, database_url
     ]
 
 
+def test_text_that_a_database_cannot_hold_rejects_only_its_file(spark, tmp_path):
+    files = {f"{TAGS}_0.csv.gz": ["h", "W1,C\x00,1"], f"{TAGS}_1.csv.gz": ["h", "W1,C,1"]}
+    units = list_csv_units(spark, write_files(tmp_path, files))
+    for dialect, status in (("derby", "loaded"), ("postgresql", "rejected")):
+        with screen(spark, units, DIALECTS[dialect].can_hold_nul) as screening:
+            assert [outcome.status for outcome in screening.outcomes] == [status, "loaded"]
+
+
 def test_a_delivery_is_neither_doubled_nor_left_half_done(spark, database_url, monkeypatch):
     database = Database(spark, database_url)
     database.create_tables()

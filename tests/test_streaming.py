@@ -11,7 +11,7 @@ from bibliolake.plans.load import LoadLedger
 from bibliolake.runtime.journal import Journal
 from bibliolake.sources.archive import Archive
 from bibliolake.streaming import ingest, live_tables
-from tests.support.builders import ENTITY_NAMES, data_file, write_files, write_lines
+from tests.support.builders import data_file, write_files, write_lines
 from tests.support.compare import assert_rows, rows_of
 
 DAYS = ("2023-01-10", "2023-02-10", "2023-03-10")
@@ -47,8 +47,6 @@ def follow(spark, tmp_path, run_in_three_batches):
 
     def run(start, entity: str, *batches) -> str:
         archive, output_dir = tmp_path / "archive", str(tmp_path / "tables")
-        for name in ENTITY_NAMES:
-            (archive / f"{name[:-1]}_lines.parquet").mkdir(parents=True)
 
         def deliver(number: int) -> None:
             path = archive / f"{entity[:-1]}_lines.parquet" / f"{number}.parquet"
@@ -125,6 +123,13 @@ def test_a_revised_work_takes_back_its_earlier_contribution(spark, follow):
     assert_rows(totals, [("joined", 2, 1, 7), (None, 1, 1, 2)])
 
 
+def test_a_stream_over_a_whole_archive_keeps_what_the_batch_job_keeps(spark, odd_archive, tmp_path):
+    ingest.start_first_seen(spark, odd_archive, str(tmp_path)).awaitTermination()
+    passed = ingest.first_seen_entities(spark, str(tmp_path)).where("entity = 'concepts'")
+    kept = rows_of(Archive(spark, odd_archive).table("concepts"), "id", "display_name")
+    assert rows_of(passed, "entity_id", "display_name") == kept
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path, namespace, run_in_three_batches):
     def deliver(number):
         files = {
@@ -143,7 +148,6 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, namespace, run_in_three_b
 
 def test_arriving_snapshot_files_are_archived_once(spark, tmp_path):
     snapshot, archive_dir = tmp_path / "snapshot", str(tmp_path / "archive")
-    (snapshot / "data" / "works").mkdir(parents=True)
     for day in (None, *DAYS[:2], None):
         if day:
             write_files(snapshot, {data_file("works", day): ["", day]})
