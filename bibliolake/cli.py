@@ -77,15 +77,16 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
 }
 
-Handler = Callable[[Callable[[], SparkSession], Namespace], "int | None"]
-_COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
+StartSpark = Callable[[], SparkSession]
+Handler = Callable[[StartSpark, Namespace], int | None]
+_COMMANDS: dict[str, tuple[Handler, list[str]]] = {}
 
 
-def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
+def _command(name: str, arguments: str = "") -> Callable[[Handler], Handler]:
     """Register a handler. It is given a function that starts Spark, and may return a status."""
 
     def register(handler: Handler) -> Handler:
-        _COMMANDS[name] = handler, arguments
+        _COMMANDS[name] = handler, arguments.split()
         return handler
 
     return register
@@ -103,18 +104,18 @@ def _emit_load_report(report: DataFrame, args: Namespace) -> int:
     return 0 if report.where(report.status == REJECTED).isEmpty() else SOME_REJECTED
 
 
-def _with_namespace(session: Callable[[], SparkSession], args: Namespace) -> SparkSession:
+def _with_namespace(session: StartSpark, args: Namespace) -> SparkSession:
     return Warehouse(session(), args.namespace).create_namespace(args.location).spark
 
 
-@_command("scan", "snapshot_dir", "--output")
-def _scan(session, args):
+@_command("scan", "snapshot_dir --output")
+def _scan(session: StartSpark, args: Namespace) -> None:
     """Count the records, blank lines and malformed lines of each data file."""
     _emit(count_snapshot_lines(session(), args.snapshot_dir).orderBy("file_path"), args)
 
 
-@_command("export-works", "snapshot_dir", "csv_dir", "--quarantine", "--resume", "--stop-after")
-def _export_works(session, args):
+@_command("export-works", "snapshot_dir csv_dir --quarantine --resume --stop-after")
+def _export_works(session: StartSpark, args: Namespace) -> None:
     """Flatten works into twelve tables of gzip CSV."""
     export.export_works(
         session(),
@@ -127,10 +128,9 @@ def _export_works(session, args):
 
 
 @_command(
-    "export-entities",
-    *("snapshot_dir", "csv_dir", "--entity", "--file-cap", "--quarantine", "--strict-fields"),
+    "export-entities", "snapshot_dir csv_dir --entity --file-cap --quarantine --strict-fields"
 )
-def _export_entities(session, args):
+def _export_entities(session: StartSpark, args: Namespace) -> None:
     """Flatten the other five entities into nineteen tables of gzip CSV."""
     export.export_entities(
         session(),
@@ -143,14 +143,14 @@ def _export_entities(session, args):
     )
 
 
-@_command("check-csv", "csv_dir", "--output")
-def _check_csv(session, args):
+@_command("check-csv", "csv_dir --output")
+def _check_csv(session: StartSpark, args: Namespace) -> None:
     """List every record and field for which a load would reject its file."""
     _emit(csv_folder_violations(session(), args.csv_dir), args)
 
 
-@_command("load", "csv_dir", "namespace", "--location", "--table", "--replace", "--output")
-def _load(session, args):
+@_command("load", "csv_dir namespace --location --table --replace --output")
+def _load(session: StartSpark, args: Namespace) -> int:
     """Load CSV into typed tables, each file whole or not at all."""
     spark = _with_namespace(session, args)
     report = load.load_csv(
@@ -159,11 +159,8 @@ def _load(session, args):
     return _emit_load_report(report, args)
 
 
-@_command(
-    "resume-load",
-    *("csv_dir", "namespace", "--location", "--stop-after", "--retry-rejected", "--output"),
-)
-def _resume_load(session, args):
+@_command("resume-load", "csv_dir namespace --location --stop-after --retry-rejected --output")
+def _resume_load(session: StartSpark, args: Namespace) -> int:
     """Load only the files that the namespace has not seen yet."""
     report = load.resume_load(
         _with_namespace(session, args),
@@ -175,10 +172,8 @@ def _resume_load(session, args):
     return _emit_load_report(report, args)
 
 
-@_command(
-    "build", *("snapshot_dir", "namespace", "--location", "--csv-dir", "--quarantine", "--output")
-)
-def _build(session, args):
+@_command("build", "snapshot_dir namespace --location --csv-dir --quarantine --output")
+def _build(session: StartSpark, args: Namespace) -> int:
     """Go from a snapshot to the 31 typed tables in one run."""
     spark = _with_namespace(session, args)
     if args.csv_dir:
@@ -187,24 +182,25 @@ def _build(session, args):
     problems = build.build_directly(
         spark, args.snapshot_dir, args.namespace, quarantine=args.quarantine
     )
-    return _emit(problems, args)
+    _emit(problems, args)
+    return 0
 
 
 @_command("schema", "dialect")
-def _schema(_session, args):
+def _schema(_session: StartSpark, args: Namespace) -> None:
     """Print the statements that create the tables in a relational database."""
     print(*schema_statements(DIALECTS[args.dialect]), sep=";\n", end=";\n")
 
 
-@_command("deliver", "csv_dir", "url", "--output")
-def _deliver(session, args):
+@_command("deliver", "csv_dir url --output")
+def _deliver(session: StartSpark, args: Namespace) -> int:
     """Load CSV into a relational database."""
     given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
     return _emit_load_report(load.deliver_csv(session(), args.csv_dir, args.url, given), args)
 
 
-@_command("sql", "namespace", "statement", "--location", "--output")
-def _sql(session, args):
+@_command("sql", "namespace statement --location --output")
+def _sql(session: StartSpark, args: Namespace) -> None:
     """Run a SQL statement on the tables of a namespace."""
     spark = _with_namespace(session, args)
     before = spark.catalog.currentDatabase()
@@ -215,40 +211,40 @@ def _sql(session, args):
         spark.catalog.setCurrentDatabase(before)
 
 
-@_command("dump", "namespace", "dump_dir", "--location")
-def _dump(session, args):
+@_command("dump", "namespace dump_dir --location")
+def _dump(session: StartSpark, args: Namespace) -> None:
     """Copy all tables of a namespace to a folder."""
     backup.dump_warehouse(_with_namespace(session, args), args.namespace, args.dump_dir)
 
 
-@_command("restore", "dump_dir", "namespace", "--location")
-def _restore(session, args):
+@_command("restore", "dump_dir namespace --location")
+def _restore(session: StartSpark, args: Namespace) -> None:
     """Recreate the tables of a dump in an empty namespace."""
     backup.restore_warehouse(_with_namespace(session, args), args.dump_dir, args.namespace)
 
 
-@_command("compare", "namespace", "other_namespace", "--location", "--other-location", "--output")
-def _compare(session, args):
+@_command("compare", "namespace other_namespace --location --other-location --output")
+def _compare(session: StartSpark, args: Namespace) -> None:
     """List the rows in which the tables of two namespaces differ."""
     spark = _with_namespace(session, args)
     Warehouse(spark, args.other_namespace).create_namespace(args.other_location)
     _emit(compare_warehouses(spark, args.namespace, args.other_namespace), args)
 
 
-@_command("archive", "snapshot_dir", "archive_dir")
-def _archive(session, args):
+@_command("archive", "snapshot_dir archive_dir")
+def _archive(session: StartSpark, args: Namespace) -> None:
     """Copy a snapshot's raw lines into an archive, for reports and merges."""
     archiving.archive_snapshot(session(), args.snapshot_dir, args.archive_dir)
 
 
-@_command("unpack", "archive_dir", "snapshot_dir")
-def _unpack(session, args):
+@_command("unpack", "archive_dir snapshot_dir")
+def _unpack(session: StartSpark, args: Namespace) -> None:
     """Write an archive's lines out as snapshot files again."""
     archiving.unpack_snapshot(session(), args.archive_dir, args.snapshot_dir)
 
 
-@_command("merge-works", "archive_dir", "tables_dir", "--since", "--no-rewrite")
-def _merge_works(session, args):
+@_command("merge-works", "archive_dir tables_dir --since --no-rewrite")
+def _merge_works(session: StartSpark, args: Namespace) -> None:
     """Merge works into tables that hold one version of each."""
     lines = Archive(session(), args.archive_dir).lines(WORKS)
     if args.since:
@@ -257,8 +253,8 @@ def _merge_works(session, args):
     print(f"{n_merged} works added or replaced")
 
 
-@_command("follow-snapshot", "snapshot_dir", "archive_dir", "--interval")
-def _follow_snapshot(session, args):
+@_command("follow-snapshot", "snapshot_dir archive_dir --interval")
+def _follow_snapshot(session: StartSpark, args: Namespace) -> None:
     """Add the files that arrive in a snapshot to an archive."""
     spark = session()
     queries = [
@@ -269,29 +265,29 @@ def _follow_snapshot(session, args):
         queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
 
-@_command("follow-archive", "stream", "archive_dir", "tables_dir", "--interval")
-def _follow_archive(session, args):
+@_command("follow-archive", "stream archive_dir tables_dir --interval")
+def _follow_archive(session: StartSpark, args: Namespace) -> None:
     """Keep tables current from the lines that arrive in an archive."""
     start = _STREAMS[args.stream]
     start(session(), args.archive_dir, args.tables_dir, args.interval).awaitTermination()
 
 
-@_command("follow-csv", "csv_dir", "namespace", "--location", "--interval")
-def _follow_csv(session, args):
+@_command("follow-csv", "csv_dir namespace --location --interval")
+def _follow_csv(session: StartSpark, args: Namespace) -> None:
     """Load CSV files as they land."""
     spark = _with_namespace(session, args)
     ingest.start_csv_load(spark, args.csv_dir, args.namespace, args.interval).awaitTermination()
 
 
 @_command("list-reports")
-def _list_reports(_session, _args):
+def _list_reports(_session: StartSpark, _args: Namespace) -> None:
     """Name the audits, analyses and models that run on an archive."""
     for name, report in REPORTS.items():
         print(f"{name:30} {inspect.getdoc(report).splitlines()[0].replace('`', '')}")
 
 
-@_command("report", "name", "archive_dir", "--parameters", "--output")
-def _report(session, args):
+@_command("report", "name archive_dir --parameters --output")
+def _report(session: StartSpark, args: Namespace) -> None:
     """Run an audit, an analysis or a model on an archive."""
     _emit(REPORTS[args.name](session(), args.archive_dir, **args.parameters), args)
 

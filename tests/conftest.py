@@ -32,10 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "4g")
-        .config(
-            "spark.driver.extraJavaOptions",
-            f"{java_options} -Dderby.stream.error.file={home / 'derby.log'}",
-        )
+        .config("spark.driver.extraJavaOptions", java_options)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

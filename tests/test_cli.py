@@ -7,6 +7,7 @@ import pytest
 from bibliolake.cli import FAILED, SOME_REJECTED, main
 from bibliolake.reports import REPORTS
 from bibliolake.runtime.session import RECOMMENDED_SETTINGS
+from bibliolake.sinks.database import Database, embedded_database
 from tests.support.builders import authorship, data_file, write_files
 from tests.support.compare import rows_of
 
@@ -57,6 +58,17 @@ def test_archive_report_merge_and_follow(spark, run, snapshot_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "live" / "authors")).count() == 1
 
 
+def test_resumed_followed_and_delivered_loads(spark, run, tmp_path):
+    csv_dir = write_files(tmp_path / "csv", {"works_related_works.csv.gz": ["h", "W1,W2"]})
+    resumed, followed = f"a{uuid.uuid4().hex}", f"b{uuid.uuid4().hex}"
+    assert "loaded" in run("resume-load", csv_dir, resumed, "--location", tmp_path / "a")
+    run("follow-csv", csv_dir, followed, "--location", tmp_path / "b")
+    assert "W1" not in run("compare", resumed, followed)
+    with embedded_database(spark) as url:
+        run("deliver", csv_dir, url)
+        assert rows_of(Database(spark, url).table("works_related_works")) == [("W1", "W2")]
+
+
 def test_a_refusal_is_a_message_and_not_a_traceback(run, tmp_path, capsys):
     assert main(["scan", str(tmp_path / "mistyped")]) == FAILED
     assert "bibliolake: no snapshot at" in capsys.readouterr().err

@@ -10,6 +10,7 @@ from bibliolake.model.layouts import LAYOUTS
 from bibliolake.plans.load import deliver_csv, load_csv, resume_load
 from bibliolake.plans.screening import screen
 from bibliolake.quality.csv_files import csv_folder_violations
+from bibliolake.runtime import scratch
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
 from bibliolake.sinks.database import DIALECTS, Database, embedded_database, schema_statements
@@ -31,12 +32,20 @@ MIXED_FILES = {
 }
 
 
+@pytest.fixture(params=["cached", "written"])
+def cached_and_written(request, monkeypatch):
+    """Checked records are cached if they are few, and written to scratch space otherwise."""
+    if request.param == "written":
+        monkeypatch.setattr(scratch, "CACHE_BYTES_PER_CORE", 0)
+
+
 @pytest.fixture
 def database_url(spark):
     with embedded_database(spark) as url:
         yield url
 
 
+@pytest.mark.usefixtures("cached_and_written")
 def test_each_file_loads_whole_or_not_at_all(spark, tmp_path, namespace):
     report = load_csv(spark, write_files(tmp_path / "csv", MIXED_FILES), namespace)
     assert_rows(
@@ -66,6 +75,7 @@ def test_all_violations_of_the_rejected_files_are_listed(spark, tmp_path):
     ]
 
 
+@pytest.mark.usefixtures("cached_and_written")
 def test_damaged_files_are_rejected_and_stop_no_other(spark, tmp_path, namespace):
     records = ["h", *(f"W{n},C{n * n},1" for n in range(20_000))]
     folder = tmp_path / "csv files"

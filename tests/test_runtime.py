@@ -9,6 +9,7 @@ import pytest
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.scratch import shared_root, stage_counted, temporary_folder
+from bibliolake.runtime.waves import in_waves
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -46,6 +47,13 @@ def test_a_journal_entry_cannot_be_written_twice(spark, tmp_path):
     assert journal.entries() == [{"name": "Zoë"}]
 
 
+def test_waves_keep_the_order_and_end_once_they_are_full(spark):
+    files = [SimpleNamespace(size=size) for size in (0, 4, 6, 25, 3)]
+    waves = in_waves(spark, files, wave_bytes=10)
+    assert [[file.size for file in wave] for wave in waves] == [[0, 4, 6], [25], [3]]
+    assert in_waves(spark, []) == []
+
+
 def test_one_failed_action_fails_the_job_after_the_others_have_run(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
