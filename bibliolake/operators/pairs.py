@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from bibliolake.operators.ranking import top_per_group
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.scratch import stage, stage_counted
+from bibliolake.runtime.scratch import stage, stage_measured
 
 # No task pairs more than this many items with this many others for one input row.
 TILE = 64
 
+# If all long groups together have no more pairs than this, avoiding them costs more than they do.
+FEW_PAIRS = 3_000_000
+
 
 def _tile_pairs(tiles: DataFrame) -> DataFrame:
     """Pair ``lefts`` with ``rights``, or with themselves where ``rights`` is null."""
@@ -54,8 +57,8 @@ def _pairs_by_tile(groups: DataFrame, tile: int) -> DataFrame:
 def every_pair(groups: DataFrame, tile: int = TILE) -> DataFrame:
     """A row with ``item_a`` before ``item_b`` for each pair of a group's ``items``.
 
-    Only for measures that are defined over all pairs; aggregate the result at once, so that the
-    pairs are never shuffled. A long list is shared among many tasks. Other columns are carried.
+    Only for pairs known to be few, or measures defined over all of them. Aggregate the result at
+    once, so that it is never shuffled. A long list is shared among tasks. Other columns stay.
     """
     long = groups.where(f"size(items) > {tile}")
     return _pairs_of_short(groups, tile).unionByName(_pairs_by_tile(long, tile))
@@ -72,11 +75,12 @@ def recurring_pairs(groups: DataFrame, min_shared: int, tile: int = TILE) -> Dat
     neither has set aside, and only pairs that do meet are looked up in the groups set aside.
     """
     long = groups.where(f"size(items) > {tile}")
-    members, n_members = stage_counted(
-        long.selectExpr("* EXCEPT (items)", "size(items) AS n_items", "explode(items) AS item")
+    members, measured = stage_measured(
+        long.selectExpr("* EXCEPT (items)", "size(items) AS n_items", "explode(items) AS item"),
+        n_pairs="coalesce(sum(n_items - 1), 0) DIV 2",
     )
-    if not n_members:
-        return _pairs_of_short(groups, tile)
+    if measured["n_pairs"] <= FEW_PAIRS:
+        return every_pair(groups, tile)
 
     set_aside = stage(
         top_per_group(members, ["item"], "n_items DESC, group_id", min_shared)

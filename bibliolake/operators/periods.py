@@ -41,18 +41,18 @@ def value_periods(observations: DataFrame, key: str, time: str, value: str) -> D
     A run lasts from ``valid_from`` until ``valid_to``, which is null for the last one, and covers
     ``n_versions`` observations. ``time`` must be unique within a key.
 
-    Runs are first found within each day. Only the first and last run of a day can reach into
-    another, so however many observations a key has, one task sees at most two rows for each day.
+    Runs are first found within each hour. Only the first and last run of an hour can reach into
+    another, so however many observations a key has, one task sees at most two for each hour.
     """
     instants = observations.selectExpr(
         key,
-        f"date({time}) AS day",
+        f"struct(date({time}) AS day, hour({time}) AS of_day) AS hour",
         f"{time} AS valid_from",
         f"if(false, {time}, NULL) AS valid_to",
         value,
         "1L AS n_versions",
     )
-    daily = stage(_merge_neighbours(instants, [key, "day"], value).drop("day"))
+    hourly = stage(_merge_neighbours(instants, [key, "hour"], value).drop("hour"))
     at_edge = "(is_first OR valid_to IS NULL)"
-    across_days = _merge_neighbours(daily.where(at_edge), [key], value)
-    return daily.where(f"NOT {at_edge}").unionByName(across_days).drop("is_first")
+    across_hours = _merge_neighbours(hourly.where(at_edge), [key], value)
+    return hourly.where(f"NOT {at_edge}").unionByName(across_hours).drop("is_first")

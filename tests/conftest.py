@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from bibliolake.sinks.warehouse import Warehouse
 from tests.support.builders import write_archive
 from tests.support.catalogue import write_odd_archive
-from tests.support.scale import salt_small_joins
+from tests.support.scale import treat_as_large
 
 # Each example is a whole batch of values and a Spark job.
 settings.register_profile("spark", max_examples=12, deadline=None, derandomize=True, database=None)
@@ -75,5 +75,5 @@ def namespace(new_namespace) -> str:
 
 
 @pytest.fixture
-def salted_joins(monkeypatch) -> None:
-    salt_small_joins(monkeypatch)
+def as_if_large(monkeypatch) -> None:
+    treat_as_large(monkeypatch)

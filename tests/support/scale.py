@@ -2,11 +2,12 @@
 
 from pytest import MonkeyPatch
 
-from bibliolake.operators import skew
+from bibliolake.operators import pairs, skew
 
 
-def salt_small_joins(patch: MonkeyPatch) -> None:
-    """Treat every key with three rows as hot."""
+def treat_as_large(patch: MonkeyPatch) -> None:
+    """Treat every key with three rows as hot, and any pairs in long groups as too many."""
+    patch.setattr(pairs, "FEW_PAIRS", 0)
     patch.setattr(skew, "broadcast_limit", lambda _spark: -1)
     patch.setattr(skew, "HOT_SHARE_OF_PARTITION", 0)
     patch.setattr(skew, "LEAST_SAMPLED_ROWS", 3)

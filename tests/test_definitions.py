@@ -1,6 +1,6 @@
 """Every job with a fixed result returns exactly what its SQL statement says.
 
-That is checked on ordinary data, on dirty data with all joins salted, and on no data at all.
+That is checked on ordinary data, on dirty data treated as if it were large, and on no data.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +12,7 @@ import bibliolake
 from bibliolake.definitions import definition
 from bibliolake.reports import REPORTS
 from tests.support.compare import assert_matches_sql, run_sql
-from tests.support.scale import salt_small_joins
+from tests.support.scale import treat_as_large
 
 STATED = {path.stem for path in Path(bibliolake.__file__).parent.glob("*/sql/*.sql")}
 EXACT = [name for name in REPORTS if name in STATED]
@@ -34,7 +34,7 @@ def comparisons(request, spark):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         if request.param == "odd_archive":
-            salt_small_joins(patch)
+            treat_as_large(patch)
         return {name: pool.submit(compare, name) for name in selected}
 
 

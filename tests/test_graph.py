@@ -58,7 +58,7 @@ def test_the_closure_has_the_shortest_paths_of_any_length(spark):
     assert_rows(transitive_closure(edge_table(spark, edges)), expected)
 
 
-@pytest.mark.usefixtures("salted_joins")
+@pytest.mark.usefixtures("as_if_large")
 def test_the_search_finds_the_nearest_and_then_smallest_origin(spark):
     edges = [*random_edges(60, 110), *pairwise(range(100, 112)), (111, 100)]
     origins = [3, 9, 41, 100, 999]
@@ -84,7 +84,7 @@ def test_pagerank_equals_plain_power_iteration(spark, acyclic):
     assert_rows(pagerank(node_table, edge_table(spark, edges), 9, 0.85), enumerate(scores))
 
 
-@pytest.mark.usefixtures("salted_joins")
+@pytest.mark.usefixtures("as_if_large")
 def test_loosely_joined_cliques_are_the_communities(spark):
     cliques = [range(start, start + 8) for start in range(0, 48, 8)]
     edges = [pair for clique in cliques for pair in combinations(clique, 2)]

@@ -36,7 +36,7 @@ def shuffled_joins(spark):
         spark.conf.unset(key)
 
 
-@pytest.mark.usefixtures("salted_joins")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_the_plain_one(spark, how):
     keys = ["hot"] * 30 + [None] * 30 + ["hot but unknown"] * 30 + ["rare", "unknown"]
@@ -45,7 +45,7 @@ def test_a_salted_join_gives_the_rows_of_the_plain_one(spark, how):
     assert_rows(lookup(rows, table, "key", how), rows.join(table, "key", how).collect())
 
 
-@pytest.mark.usefixtures("salted_joins", "shuffled_joins")
+@pytest.mark.usefixtures("as_if_large", "shuffled_joins")
 @pytest.mark.parametrize("payload", ["id", "'the same in all copies'"])
 def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, payload):
     rows = spark.range(0, 9000, 1, 32).selectExpr("if(id % 3 = 0, -1, id) AS key", payload)
@@ -61,6 +61,7 @@ def test_tiles_cover_every_pair_once(spark):
     assert_rows(every_pair(literal_rows(spark, groups, GROUPS), tile=4), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
 def test_recurring_pairs_come_with_all_their_groups(spark, min_shared):
     groups = random_groups(25, 30, 12)
@@ -93,12 +94,12 @@ def test_similar_sets_misses_no_pair(spark, monkeypatch, min_shared, min_jaccard
     assert_rows(similar_sets(frame, min_shared, min_jaccard), expected)
 
 
-def test_periods_are_merged_across_days_and_split_within_them(spark):
+def test_periods_are_merged_across_hours_and_split_within_them(spark):
     chance = random.Random(3)
     observations, expected = [], []
     for key in range(40):
-        hours = sorted(chance.sample(range(24 * 6), chance.randint(1, 40)))
-        times = [datetime(2023, 1, 1) + timedelta(hours=hour) for hour in hours]
+        minutes = sorted(chance.sample(range(60 * 6), chance.randint(1, 40)))
+        times = [datetime(2023, 1, 1, 21) + timedelta(minutes=minute) for minute in minutes]
         own = [(key, time, chance.choice(["a", "a", "a", "b", None])) for time in times]
         runs = [list(run) for _, run in groupby(own, key=lambda row: row[2])]
         ends = [run[0][1] for run in runs[1:]] + [None]
