@@ -77,11 +77,14 @@ class Storage:
             raise OSError(f"could not publish {draft} as {target}")
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, path)
