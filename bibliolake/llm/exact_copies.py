@@ -96,10 +96,11 @@ def drop_exact_copies(
     )
     combined = merged.where("salt IS NOT NULL").groupBy("digest", "text").agg(*best)
     winners = merged.where("salt IS NULL").drop("salt").unionByName(combined)
-    return winners.select(
-        F.expr(f"if(row.cell_{at}, NULL, text)" if is_text[at] else f"row.cell_{at}").alias(name)
-        for at, name in enumerate(docs.columns)
+    restored = (
+        f"if(row.cell_{at}, NULL, text)" if holds_text else f"row.cell_{at}"
+        for at, holds_text in enumerate(is_text)
     )
+    return winners.selectExpr(*restored).toDF(*docs.columns)
 
 
 def _salted(

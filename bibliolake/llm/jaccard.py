@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -293,17 +294,15 @@ def _itineraries(shared: DataFrame, classes: DataFrame, prefixes: _Prefixes) ->
 
 def _tiles(texts: DataFrame, itineraries: DataFrame, order: ShingleOrder) -> DataFrame:
     """The whole set of each candidate, once for every tile that its chunk of a block is in."""
-
-    def ordered_sets(some: pa.Array) -> pa.StructArray:
-        sets = shingle_sets(some, order.width)
-        tokens = as_lists(order.arrange(sets).values, sets.offsets)
-        return pa.StructArray.from_arrays([tokens, sets.digests()], ["tokens", "digest"])
-
-    fields = "struct<tokens: array<bigint>, digest: binary>"
+    ordered_set = arrow_function(
+        texts.sparkSession,
+        partial(_ordered_sets, order),
+        "struct<tokens: array<bigint>, digest: binary>",
+    )
     return (
         possible_matches(texts, itineraries, "doc_id")
         .join(itineraries.hint("shuffle_hash"), "doc_id")
-        .withColumn("set", arrow_function(texts.sparkSession, ordered_sets, fields)(F.col("text")))
+        .withColumn("set", ordered_set(F.col("text")))
         .where("set.digest = digest")
         .selectExpr("doc_id", "n_copies", "set.tokens", "inline(stops)")
         .withColumn("chunk", F.expr("pmod(xxhash64(doc_id), n_chunks)"))
@@ -313,6 +312,12 @@ def _tiles(texts: DataFrame, itineraries: DataFrame, order: ShingleOrder) -> Dat
     )
 
 
+def _ordered_sets(order: ShingleOrder, texts: pa.Array) -> pa.StructArray:
+    sets = shingle_sets(texts, order.width)
+    tokens = as_lists(order.arrange(sets).values, sets.offsets)
+    return pa.StructArray.from_arrays([tokens, sets.digests()], ["tokens", "digest"])
+
+
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Each linked set's number of links here, and the smallest id that they lead to."""
     chunks = np.asarray(tile["chunk"])
