@@ -25,7 +25,7 @@ from bibliolake.runtime.scratch import stage
 from bibliolake.runtime.storage import literal_path
 
 # The share of the training tokens that each kind of labelled text is to have.
-DOMAIN_WEIGHTS = {"clean": 0.9, "low_quality": 0.07, "toxic": 0.03}
+DOMAIN_WEIGHTS = {"clean": 0.85, "low_quality": 0.1, "toxic": 0.05}
 
 
 def read_table(spark: SparkSession, corpus_dir: str, table: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A naive Bayes classifier that gives each document a posterior over domains. Built-ins only.
 
-A document's features are its distinct words, the last character of each, and how varied its words
-are. They are hashed into a fixed number of buckets, which bounds the broadcast weights.
+A document's features are its distinct words, their distinct last characters, and how varied its
+words are. They are hashed into a fixed number of buckets, which bounds the broadcast weights.
 """
 
 from __future__ import annotations
@@ -14,20 +14,24 @@ from pyspark.sql import functions as F
 
 from bibliolake.llm.columns import column, lot
 from bibliolake.runtime.frames import literal_rows
-from bibliolake.runtime.scratch import stage, stage_measured
+from bibliolake.runtime.scratch import stage_measured
 
 _FEATURE_BUCKETS = 1 << 20
 
 # Counts are drawn this many standard deviations towards chance, so rare words carry no weight.
-_SHRINKAGE = 4.0
+_SHRINKAGE = 2
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``weights`` gives a ``feature`` an array of log ratios, in the order of ``domains``."""
+    """A domain's logit is its log prior plus, for each feature, its weight less the normaliser.
+
+    ``weights`` has a ``weight`` array, in the order of ``domains``, for each telling ``feature``.
+    """
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]
+    normalisers: tuple[float, ...]
     weights: DataFrame
 
     def memberships(
@@ -35,22 +39,25 @@ class DomainClassifier:
     ) -> DataFrame:
         """Each ``doc_id`` and ``text_hash`` with its ``n_rows``, ``n_tokens`` and ``posterior``.
 
-        Tokens are the words of the whole text between spaces, tabs and line ends. A text without
-        any, such as a null one, gets the priors. The posterior is an array in the order of
-        ``domains``. Words are summed in the task that reads them; one row per document is shuffled.
+        Tokens are the words of the whole text between spaces, tabs and line ends; a null text has
+        none. The posterior is an array in the order of ``domains``. Null is an id like any other,
+        and repeated rows are counted in ``n_rows``. Features are summed in the task that reads
+        them, so one row per document is shuffled.
         """
         keys = [column(id_col).alias("doc_id"), F.xxhash64(column(text_col)).alias("text_hash")]
-        n_rows = F.count_if("opens")
-        logits = [
-            F.coalesce(F.sum(F.col("weight")[at]), F.lit(0.0)) / n_rows + log_prior
-            for at, log_prior in enumerate(self.log_priors)
-        ]
+        n_rows = "count_if(place = 0)"
+        logits = ", ".join(
+            f"{prior}D + (coalesce(sum(weight[{at}]), 0) - {normaliser}D * count(*)) / {n_rows}"
+            for at, (prior, normaliser) in enumerate(zip(self.log_priors, self.normalisers))
+        )
         return (
             _features(docs, text_col, *keys)
             .join(F.broadcast(self.weights), "feature", "left")
-            .where("opens OR weight IS NOT NULL")
             .groupBy("doc_id", "text_hash", "n_tokens")
-            .agg(n_rows.alias("n_rows"), F.array(logits).cast("array<double>").alias("logits"))
+            .agg(
+                F.expr(f"{n_rows} AS n_rows"),
+                F.expr(f"CAST(array({logits}) AS array<double>) AS logits"),
+            )
             .withColumn("odds", F.expr("transform(logits, x -> exp(x - array_max(logits)))"))
             .withColumn("total", F.expr("aggregate(odds, 0D, (sum, x) -> sum + x)"))
             .withColumn("posterior", F.expr("transform(odds, x -> x / total)"))
@@ -75,53 +82,55 @@ def fit_domain_classifier(
     sizes = dict(sorted(examples.groupBy("domain").count().collect()))
     if not sizes:
         schema = "feature bigint, weight array<double>"
-        return DomainClassifier((), (), literal_rows(labelled.sparkSession, [], schema))
-    n_rows = sum(sizes.values())
+        return DomainClassifier((), (), (), literal_rows(labelled.sparkSession, [], schema))
+    n_rows, numbers = sum(sizes.values()), range(1, len(sizes) + 1)
     if max_rows is not None:
         examples = examples.where(lot(0, F.col("text")) < max_rows / n_rows)
 
-    names = [f"n_{at}" for at in range(len(sizes))]
-    place = F.array_position(F.lit(list(sizes)), F.col("domain")).alias("place")
+    number = F.array_position(F.lit(list(sizes)), F.col("domain")).alias("number")
     counts, totals = stage_measured(
-        _features(examples, "text", place)
-        .where("feature IS NOT NULL")
+        _features(examples, "text", number)
         .groupBy("feature")
-        .agg(*(F.expr(f"count_if(place = {at}) AS {name}") for at, name in enumerate(names, 1))),
-        **{name: f"coalesce(sum({name}), 0)" for name in names},
+        .agg(
+            F.expr("count(*) AS n"), *(F.expr(f"count_if(number = {d}) AS n_{d}") for d in numbers)
+        ),
+        **{f"n_{d}": f"greatest(sum(n_{d}), 1)" for d in numbers},
+    )
+    expected = {name: f"(n * {total / sum(totals.values())}D)" for name, total in totals.items()}
+    excesses = [f"{_beyond_chance(name, expected[name])} AS excess_{name}" for name in totals]
+    ratios = ", ".join(f"log1p(excess_{name} / ({expected[name]} + 1))" for name in totals)
+    weights, excess = stage_measured(
+        counts.selectExpr("feature", "n", *excesses)
+        .selectExpr("*", f"array({ratios}) AS weight")
+        .where(" OR ".join(f"excess_{name} != 0" for name in totals)),
+        **{name: f"coalesce(sum(excess_{name}), 0)" for name in totals},
     )
-    seen, n_seen = sum(map(F.col, names)), max(sum(totals.values()), 1)
-    ratios = [_log_ratio(F.col(name), seen * (totals[name] / n_seen)) for name in names]
-    weights = counts.select("feature", F.array(ratios).alias("weight"))
     return DomainClassifier(
         tuple(sizes),
         tuple(math.log(size / n_rows) for size in sizes.values()),
-        stage(weights.where("exists(weight, x -> x != 0)")),
+        tuple(math.log1p(excess[name] / total) for name, total in totals.items()),
+        weights.select("feature", "weight"),
     )
 
 
-def _log_ratio(observed: Column, expected: Column) -> Column:
-    excess = F.greatest(F.abs(observed - expected) - _SHRINKAGE * F.sqrt(expected + 1), F.lit(0.0))
-    return F.log1p(F.signum(observed - expected) * excess / (expected + 1))
+def _beyond_chance(observed: str, expected: str) -> str:
+    gap = f"({observed} - {expected})"
+    return f"signum({gap}) * greatest(abs({gap}) - {_SHRINKAGE} * sqrt({expected} + 1), 0)"
 
 
 def _features(docs: DataFrame, text_col: str, *keys: Column) -> DataFrame:
-    """A row for each ``feature`` of each row. The first one ``opens`` it, and may be null."""
+    """``keys`` and ``n_tokens`` with each ``feature``, of which every row has one at ``place`` 0."""
     spaced = F.coalesce(column(text_col), F.lit(""))
     for separator in "\t\r\n":
         spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
     words = docs.select(*keys, F.array_remove(F.split(spaced, " "), "").alias("words"))
     kept = words.columns[:-1]
-    variety = "concat(' ', string(ceil(try_divide(10 * size(words), n_tokens))))"
-    word, ending = (
-        f"nvl2(word, pmod(xxhash64({kind}, {text}), {_FEATURE_BUCKETS}), NULL)"
-        for kind, text in enumerate(["word", "right(word, 1)"])
-    )
+    features = """concat(
+        array(xxhash64('variety', ceil(try_divide(10 * size(words), n_tokens)))),
+        transform(words, word -> xxhash64(word)),
+        array_distinct(transform(words, word -> ~xxhash64(right(word, 1)))))"""
     return (
         words.selectExpr(*kept, "bigint(size(words)) AS n_tokens", "array_distinct(words) AS words")
-        .selectExpr(*kept, "n_tokens", f"posexplode(array_prepend(words, {variety})) AS (at, word)")
-        .selectExpr(
-            *kept,
-            "n_tokens",
-            f"stack(2, {word}, at = 0, if(at = 0, NULL, {ending}), false) AS (feature, opens)",
-        )
+        .selectExpr(*kept, "n_tokens", f"posexplode({features}) AS (place, feature)")
+        .withColumn("feature", F.expr(f"pmod(feature, {_FEATURE_BUCKETS})"))
     )

@@ -16,9 +16,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibliolake.functions.text import struct_of
 from bibliolake.llm.columns import column, free_name, lot
 from bibliolake.runtime.scratch import stage, stage_measured
 
@@ -81,8 +82,10 @@ def fit_mixture(
     total. Targets that cannot be met are approached as closely as possible; compare
     ``expected_tokens`` with ``target_tokens``.
     """
-    if max_rate <= 0 or min(weights.values(), default=0) < 0 or not sum(weights.values()):
-        raise ValueError("max_rate and some weight must be positive, and no weight negative")
+    if not 0 < max_rate < math.inf:
+        raise ValueError("max_rate must be positive and finite")
+    if min(weights.values(), default=0) < 0 or not sum(weights.values()):
+        raise ValueError("some weight must be positive, and none negative")
     sums = {f"mass_{at}": f"sum(tokens * posterior[{at}])" for at in range(len(domains))}
     rows, measured = stage_measured(
         memberships.withColumn("tokens", F.expr("double(n_tokens) * n_rows")),
@@ -98,7 +101,8 @@ def fit_mixture(
     expected = [even_rate * mass for mass in available]
     targets = [total_tokens * w / sum(wanted) for w in wanted] if any(wanted) else expected
 
-    descent = _Descent(rows.withColumn("rate", F.lit(float(even_rate))), available, targets, expected)
+    start = rows.withColumn("rate", F.lit(float(even_rate)))
+    descent = _Descent(start, available, targets, expected)
     n_steps, progress = 0, math.inf
     while n_steps < max_steps and min(progress, descent.shortfall()) > tolerance * total_tokens:
         progress = descent.step(max_rate)
@@ -135,13 +139,14 @@ class _Descent:
 
     def step(self, max_rate: float) -> float:
         """Try a few lengths in one pass, take the longest good one, and return the tokens moved."""
-        gradient = sum(
-            F.col("posterior")[at] * ((got - wanted) * scale)
-            for at, (got, wanted, scale) in enumerate(zip(self.expected, self._targets, self._scales))
+        gaps = zip(self.expected, self._targets, self._scales)
+        gradient = " + ".join(
+            f"posterior[{at}] * {(got - wanted) * scale}D"
+            for at, (got, wanted, scale) in enumerate(gaps)
         )
         lengths = sorted({self._length**power for power in (0, 0.5, 0.8, 1)}, reverse=True)
-        trials = [_clipped(F.col("rate") - length * gradient, max_rate) for length in lengths]
-        outcomes = self.rows.agg(*map(self._outcome, trials)).first()
+        trials = [f"least(greatest(rate - {n}D * ({gradient}), 0), {max_rate}D)" for n in lengths]
+        outcomes = self.rows.selectExpr(*map(self._outcome, trials)).first()
         bar = max(self._losses[-_REMEMBERED_LOSSES:])
         losses = [self._distance(outcome.expected, self._targets) for outcome in outcomes]
         chosen = next((at for at, loss in enumerate(losses) if loss < bar), -1)
@@ -151,18 +156,13 @@ class _Descent:
         moved = sum(abs(new - old) for new, old in zip(reached, self.expected))
         self._length = min(max(squared_move / curvature, 1.0), _LONGEST_STEP) if curvature else 1.0
         self._losses.append(losses[chosen])
-        self.rows, self.expected = self.rows.withColumn("rate", trials[chosen]), reached
+        self.rows, self.expected = self.rows.withColumn("rate", F.expr(trials[chosen])), reached
         return moved
 
-    def _outcome(self, rate: Column) -> Column:
-        tokens, posterior = F.col("tokens"), F.col("posterior")
-        expected = [F.sum(rate * tokens * posterior[at]) for at in range(len(self._targets))]
-        squared_move = F.sum(tokens * (rate - F.col("rate")) ** 2)
-        return F.struct(F.array(expected).alias("expected"), squared_move.alias("squared_move"))
+    def _outcome(self, rate: str) -> str:
+        sums = (f"sum({rate} * tokens * posterior[{at}])" for at in range(len(self._targets)))
+        move = f"sum(tokens * pow({rate} - rate, 2))"
+        return struct_of({"expected": f"array({', '.join(sums)})", "squared_move": move})
 
     def _distance(self, first: Sequence[float], second: Sequence[float]) -> float:
         return sum((a - b) ** 2 * scale for a, b, scale in zip(first, second, self._scales))
-
-
-def _clipped(rate: Column, max_rate: float) -> Column:
-    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(max_rate)))
