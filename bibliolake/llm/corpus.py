@@ -62,8 +62,12 @@ def domain_classifier(
     return fit_domain_classifier(texts.join(F.broadcast(labels), "doc_id"), max_rows=None)
 
 
-def domain_mixture(docs: DataFrame, corpus_dir: str, max_rate: float) -> Mixture:
+def domain_mixture(
+    docs: DataFrame, corpus_dir: str, max_rate: float, anchor: str | None = None
+) -> Mixture:
     """The rates that bring ``docs`` to `DOMAIN_WEIGHTS`, by the labels of a corpus folder."""
     classifier = domain_classifier(docs.sparkSession, corpus_dir)
     memberships = classifier.memberships(docs)
-    return fit_mixture(memberships, classifier.domains, DOMAIN_WEIGHTS, max_rate=max_rate)
+    return fit_mixture(
+        memberships, classifier.domains, DOMAIN_WEIGHTS, max_rate=max_rate, anchor=anchor
+    )

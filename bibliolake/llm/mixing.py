@@ -68,6 +68,7 @@ def fit_mixture(
     weights: Mapping[str, float],
     total_tokens: float | None = None,
     max_rate: float = 1.0,
+    anchor: str | None = None,
     tolerance: float = 1e-4,
     max_steps: int = 100,
 ) -> Mixture:
@@ -75,8 +76,10 @@ def fit_mixture(
 
     ``weights`` are relative, and a domain without one has the target 0. Weights of domains that
     have no tokens are shared out among the others; if no weighted domain has any, as in an empty
-    table, all rates are equal. ``total_tokens`` defaults to the most that ``max_rate`` allows, but
-    no more than the corpus has. Equal documents get equal rates, and so do empty texts.
+    table, all rates are equal. Documents with equal posteriors get equal rates, even empty ones.
+
+    ``total_tokens`` defaults to the total in which the domain ``anchor`` is used exactly once, and
+    without an anchor to the most that ``max_rate`` allows, but no more than the corpus has.
 
     Fitting ends when a step moves, or the targets are missed by, less than ``tolerance`` of the
     total. Targets that cannot be met are approached as closely as possible; compare
@@ -95,8 +98,9 @@ def fit_mixture(
     available = [measured[name] or 0.0 for name in sums]
     wanted = [weights.get(domain, 0) * (mass > 0) for domain, mass in zip(domains, available)]
     if total_tokens is None:
-        limits = (max_rate * mass * sum(wanted) / w for mass, w in zip(available, wanted) if w)
-        total_tokens = min([measured["tokens"], *limits])
+        one_use = {d: mass * sum(wanted) / w for d, mass, w in zip(domains, available, wanted) if w}
+        most = min([measured["tokens"], *(max_rate * total for total in one_use.values())])
+        total_tokens = one_use.get(anchor, most)
     even_rate = min(total_tokens / measured["tokens"] if measured["tokens"] else 1.0, max_rate)
     expected = [even_rate * mass for mass in available]
     targets = [total_tokens * w / sum(wanted) for w in wanted] if any(wanted) else expected
