@@ -8,6 +8,7 @@ hashes of node ids, so the division does not depend on how the data is partition
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +18,29 @@ from bibliolake.graph.labels import composed, relabelled
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage, stage_measured
 
-# The most sweeps over the original graph, and over each contracted one.
-_FIRST_SWEEPS, _LATER_SWEEPS = 6, 4
+# The percentage of nodes that may move in a sweep; the rest keep neighbours from swapping places
+# for ever. It is halved after each sweep that brings no progress.
+_MOVING_PERCENT = 80
 
-# One node in this many sits out each sweep, which keeps neighbours from swapping places for ever.
-_RESTING = 5
+# A level has converged when this many sweeps in a row have brought no progress.
+_PATIENCE = 3
 
 
-def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def modularity_communities(edges: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``leader`` that labels its community.
 
     Edges are undirected and count once. A node only joins a neighbour's community, so none spans
-    unconnected pieces of the graph. Sweeps and levels go on for as long as they promise to add
-    ``min_gain`` to the modularity.
+    unconnected pieces of the graph. Every gain is kept. Sweeps go on until one adds less than
+    ``tolerance`` times what its level has gained, and levels likewise. The measure is relative,
+    because the first moves in a dense graph gain very little and yet lead far.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     graph = stage(both_ways(simple(edges)).selectExpr("*", "1L AS weight"))
     nodes, total_weight, modularity = _measured(graph)
-    alone, levels, gain = nodes.selectExpr("node", "node AS leader"), [], min_gain
-    while total_weight and gain >= min_gain:
-        n_sweeps = _LATER_SWEEPS if levels else _FIRST_SWEEPS
-        level = _local_moves(graph, nodes, total_weight, n_sweeps, min_gain)
+    alone, levels, start = nodes.selectExpr("node", "node AS leader"), [], modularity
+    while total_weight:
+        level = _local_moves(graph, nodes, total_weight, tolerance)
         if level is None:
             break
         graph = stage(
@@ -48,6 +52,8 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFram
         gain, modularity = reached - modularity, reached
         if gain > 0:
             levels.append(level)
+        if gain <= 0 or gain < tolerance * (modularity - start):
+            break
     return composed(levels or [alone])
 
 
@@ -68,26 +74,39 @@ def _measured(graph: DataFrame) -> tuple[DataFrame, int, float]:
 
 
 def _local_moves(
-    graph: DataFrame, nodes: DataFrame, total_weight: int, n_sweeps: int, min_gain: float
+    graph: DataFrame, nodes: DataFrame, total_weight: int, tolerance: float
 ) -> DataFrame | None:
-    """Each ``node`` with the ``leader`` of its final community; None if moving is no use."""
+    """Each ``node`` with its ``leader`` in the best division found; None if no move gains."""
     degrees = nodes.selectExpr("node AS target", "degree")
     state = nodes.selectExpr("node", "degree", "node AS leader")
+    best, best_gain, n_stalled = None, 0.0, 0
     with held_edges(lookup(graph.where("source != target"), degrees, "target")) as leaving:
-        for sweep in range(n_sweeps):
-            moved = _sweep(leaving, state, total_weight, sweep)
-            state, measured = stage_measured(moved, promised="sum(promised)")
-            if 2 * measured["promised"] / total_weight < min_gain:
-                return state.select("node", "leader") if sweep else None
-    return state.select("node", "leader")
+        for sweep in count():
+            moved, measured = stage_measured(
+                _sweep(leaving, state, total_weight, sweep, _MOVING_PERCENT >> n_stalled),
+                gained="double(sum(gained))",
+                promised="double(2 * sum(promised))",
+            )
+            if sweep:
+                n_stalled = 0 if measured["gained"] > (1 + tolerance) * best_gain else n_stalled + 1
+            if measured["gained"] > best_gain:
+                best, best_gain = state.select("node", "leader"), measured["gained"]
+            if measured["promised"] <= tolerance * best_gain or n_stalled == _PATIENCE:
+                return best
+            state = moved
 
 
 def _sweep(
-    leaving: Callable[[DataFrame], DataFrame], state: DataFrame, total_weight: int, sweep: int
+    leaving: Callable[[DataFrame], DataFrame],
+    state: DataFrame,
+    total_weight: int,
+    sweep: int,
+    moving_percent: int,
 ) -> DataFrame:
     """Every node weighs its own community against those of its neighbours.
 
-    ``promised`` is what its best move would gain if no other node moved, in units of edge weight.
+    In units of edge weight, ``gained`` is what its place in ``state`` is worth compared with being
+    alone, and ``promised`` what its best move would add if no other node moved.
     """
     volumes = state.groupBy("leader").agg(F.expr("sum(degree) AS volume"))
     placed = lookup(state, volumes, "leader")
@@ -102,7 +121,7 @@ def _sweep(
     if not sweep:
         options = options.where("volume > degree OR volume = degree AND leader <= node")
     gain = f"(weight - double(degree) * (volume - own * degree) / {total_weight})"
-    rests = f"{sweep} > 0 AND pmod(xxhash64({sweep}, node), {_RESTING}) = 0"
+    rests = f"{sweep} > 0 AND pmod(xxhash64({sweep}, node), 100) >= {moving_percent}"
     return (
         options.groupBy("node")
         .agg(
@@ -113,6 +132,7 @@ def _sweep(
             "node",
             "present.degree",
             f"if({rests}, present.leader, best.leader) AS leader",
+            "CAST(present.gain AS decimal(18, 3)) AS gained",
             "CAST(best.gain - present.gain AS decimal(18, 3)) AS promised",
         )
     )

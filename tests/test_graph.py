@@ -94,11 +94,26 @@ def test_loosely_joined_cliques_are_the_communities(spark):
     assert_rows(named_groups(modularity_communities(edge_table(spark, edges))), expected)
 
 
+def test_large_cliques_are_found_although_the_first_moves_gain_little(spark):
+    cliques = [range(start, start + 220) for start in range(0, 1100, 220)]
+    edges = [pair for clique in cliques for pair in combinations(clique, 2)]
+    expected = [(node, clique[0], 220) for clique in cliques for node in clique]
+    assert_rows(named_groups(modularity_communities(edge_table(spark, edges))), expected)
+
+
+def test_a_planted_partition_of_mean_degree_300_is_found(spark):
+    chance = random.Random(0)
+    pairs = combinations(range(1200), 2)
+    edges = [(a, b) for a, b in pairs if chance.random() < (0.8 if a % 4 == b % 4 else 1 / 15)]
+    found = named_groups(modularity_communities(edge_table(spark, edges)))
+    assert_rows(found, [(node, node % 4, 300) for node in range(1200)])
+
+
 def test_communities_do_not_depend_on_the_order_of_edges(spark):
     edges = random_edges(60, 100)
-    one = rows_of(modularity_communities(edge_table(spark, edges), min_gain=1))
+    one = rows_of(modularity_communities(edge_table(spark, edges), tolerance=1))
     other = edge_table(spark, [edge[::-1] for edge in reversed(edges)]).repartition(3)
-    assert rows_of(modularity_communities(other, min_gain=1)) == one
+    assert rows_of(modularity_communities(other, tolerance=1)) == one
 
 
 def test_graphs_without_edges(spark):
