@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliolake.functions.conversion import to_bigint, to_boolean, to_double, to_int
-from bibliolake.functions.text import distinct_ids, non_blank, or_empty, quoted_list, struct_of
+from bibliolake.functions.text import distinct_ids, non_blank, or_empty, struct_of
 from bibliolake.model.entities import AUTHORS, CONCEPTS, WORKS, Entity
 from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.skew import lookup
@@ -20,11 +20,9 @@ from bibliolake.operators.versions import (
     greatest_per_key,
     identified,
 )
+from bibliolake.runtime.scratch import stage
 from bibliolake.sources.archive import Archive
 
-# Up to this many top-level concepts are looked up from within each row; more are joined.
-MAX_INLINE_FIELDS = 1000
-
 _AFFILIATIONS = rows_in_record(LAYOUTS["works_authorships"], ["author_id", "institution_id"])
 _MAJOR_MESH = f"filter(mesh, heading -> {to_boolean('heading.is_major_topic')})"
 _RANKED_TAG = struct_of({"rank": f"-{to_double('tag.score')}", "id": "tag.id"})
@@ -97,14 +95,9 @@ class Corpus(Archive):
 
     def works_with_field(self, *facts: str) -> DataFrame:
         """`works` and ``field_id``: the best-scoring top-level concept, or null without one."""
-        works = self.works(*facts, "ranked_concepts")
+        works = stage(self.works(*facts, "ranked_concepts"))
         levels = self.entities(CONCEPTS, ["level"], level=to_int("level"))
         fields = levels.where("level = 0").selectExpr("concept_id AS id")
-        field_ids = [field.id for field in fields.limit(MAX_INLINE_FIELDS + 1).collect()]
-        if len(field_ids) <= MAX_INLINE_FIELDS:
-            is_field = f"tag.id IN ({quoted_list(field_ids)})" if field_ids else "false"
-            best = f"array_min(filter(ranked_concepts, tag -> {is_field})).id"
-            return works.selectExpr("work_id", *facts, f"{best} AS field_id")
         tags = works.selectExpr("work_id", "inline(ranked_concepts)")
         best_tags = (
             lookup(tags, fields, "id", "left_semi")

@@ -49,13 +49,15 @@ def unpack_snapshot(
 ) -> None:
     """Write the archived lines of ``entities`` out as the snapshot files they came from."""
     archive = Archive(spark, archive_dir)
-    tables = [archive.stored_lines(entity).drop("folder_date") for entity in entities]
+    tables = [archive.lines(entity).drop("folder_date") for entity in entities]
     if with_stray_files:
         tables.append(archive.stray_lines())
     write_text_files(union_all(tables), snapshot_dir)
 
 
-def unpack_csv(spark: SparkSession, archive_dir: str, csv_dir: str) -> None:
+def unpack_csv(
+    spark: SparkSession, archive_dir: str, csv_dir: str, table: str = "csv_records"
+) -> None:
     """Write the archived CSV records out as the files they came from."""
-    records = Archive(spark, archive_dir).csv_records()
+    records = Archive(spark, archive_dir).csv_records(table)
     write_text_files(records.toDF("file_path", "line_no", "line"), csv_dir)

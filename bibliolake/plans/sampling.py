@@ -40,7 +40,7 @@ def sample_works_by_year(
         ).selectExpr("id", "year", "revision.file_path", "revision.line_no")
     )
     drawn = stage(stratified_sample(candidates, "id", "year", one_in, seed).join(candidates, "id"))
-    lines = archive.stored_lines(WORKS).join(drawn, ["file_path", "line_no"], "left_semi")
+    lines = archive.lines(WORKS).join(drawn, ["file_path", "line_no"], "left_semi")
     with computed_once(parse_records(lines, WORKS), archive.size(WORKS) // one_in) as records:
 
         def write(layout: Layout) -> tuple[str, DataFrame]:

@@ -35,6 +35,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def planned_tasks(spark: SparkSession) -> int:
+    """How many tasks to plan for. Under dynamic allocation, few cores may have arrived so far."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def compacted(rows: DataFrame, n_rows: int) -> DataFrame:
     """Stored or cached ``rows`` in fewer tasks if they are few, so they give fewer tiny files."""
     return rows.coalesce(n_rows // _RECORDS_PER_TASK + 1)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Applied where the deployment has not chosen a value. No job needs them to be correct.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A megabyte of these files unpacks to ten of JSON, which is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

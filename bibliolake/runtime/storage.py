@@ -38,6 +38,7 @@ class Storage:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -76,6 +77,18 @@ class Storage:
         if not self._system.rename(self._path(draft), self._path(target)):
             raise OSError(f"could not publish {draft} as {target}")
 
+    def copy_in(self, source: str, target: str) -> None:
+        """Copy a file from any file system to ``target`` on this one."""
+        settings, original = self._system.getConf(), self._path(source)
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            original.getFileSystem(settings),
+            original,
+            self._system,
+            self._path(target),
+            False,
+            settings,
+        )
+
     def write_text(self, path: str, text: str) -> None:
         self.write_bytes(path, text.encode())
 
@@ -116,8 +129,11 @@ class OwnFolder:
         self._system.deleteOnExit(self._handle)
         return self.path
 
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+
     def __enter__(self) -> str:
         return self.path
 
     def __exit__(self, *_exception) -> None:
-        self._system.delete(self._handle, True)
+        self.remove()

@@ -7,7 +7,9 @@ from typing import Protocol, TypeVar
 
 from pyspark.sql import SparkSession
 
-WAVE_BYTES_PER_CORE = 2 << 30
+from bibliolake.runtime.frames import planned_tasks
+
+WAVE_BYTES_PER_TASK = 1 << 30
 
 
 class HasSize(Protocol):
@@ -22,7 +24,7 @@ def in_waves(
     spark: SparkSession, items: Iterable[Item], wave_bytes: int | None = None
 ) -> list[list[Item]]:
     """``items`` in order, cut wherever a wave has reached ``wave_bytes``."""
-    limit = wave_bytes or WAVE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = wave_bytes or WAVE_BYTES_PER_TASK * planned_tasks(spark)
     waves, filled = [], limit
     for item in items:
         if filled >= limit:

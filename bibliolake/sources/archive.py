@@ -9,8 +9,12 @@ better served by a copy of its lines in Parquet. An archive is a folder of these
     The lines of the snapshot's other files, such as manifests.
 ``csv_records.parquet``
     One row per record of a CSV export, headers included.
+``migrated_records.parquet``
+    The same for a second export, taken after the tables were migrated.
 ``lookup_keys.parquet``
     The ids that users have asked for.
+``merged_ids.parquet``
+    A later release's notices of ids that were merged into others, or deleted.
 
 A job needs only the tables that it reads.
 """
@@ -32,9 +36,6 @@ from bibliolake.runtime.storage import Storage
 
 LINES_SCHEMA = "file_path string, line_no bigint, folder_date date, line string"
 
-# Spark gives a task at least this many bytes of Parquet, which unpack to ten times as much JSON.
-_SMALLEST_SPLIT = 4 << 20
-
 
 class Archive:
     """The tables of one archive folder."""
@@ -53,19 +54,8 @@ class Archive:
         """The bytes that an entity's lines take up."""
         return Storage(self.spark, self.folder).size(self.lines_path(entity))
 
-    def stored_lines(self, entity: Entity) -> DataFrame:
-        return read_parquet(self.spark, LINES_SCHEMA, self.lines_path(entity)).drop("batch")
-
     def lines(self, entity: Entity) -> DataFrame:
-        """An entity's lines, ready to be parsed.
-
-        Only a table of a few megabytes is shuffled: its scan would leave most cores idle.
-        """
-        lines = self.stored_lines(entity)
-        cores = self.spark.sparkContext.defaultParallelism
-        if _SMALLEST_SPLIT / 2 < self.size(entity) < _SMALLEST_SPLIT * cores / 2:
-            return lines.repartition(cores, "file_path", "line_no")
-        return lines
+        return read_parquet(self.spark, LINES_SCHEMA, self.lines_path(entity)).drop("batch")
 
     def mixed_lines(self, entities: Iterable[Entity]) -> DataFrame:
         """The lines of several entities together, told apart by ``entity``."""
@@ -88,10 +78,14 @@ class Archive:
         schema = "file_path string, line_no bigint, line string"
         return read_parquet(self.spark, schema, self.path("stray_lines"))
 
-    def csv_records(self) -> DataFrame:
+    def csv_records(self, table: str = "csv_records") -> DataFrame:
         schema = "file_name string, record_no bigint, csv_text string"
-        return read_parquet(self.spark, schema, self.path("csv_records"))
+        return read_parquet(self.spark, schema, self.path(table))
 
     def lookup_keys(self) -> DataFrame:
         schema = "request_id bigint, entity_id string"
         return read_parquet(self.spark, schema, self.path("lookup_keys"))
+
+    def merged_ids(self) -> DataFrame:
+        schema = "entity string, id string, merged_into_id string, merge_date date"
+        return read_parquet(self.spark, schema, self.path("merged_ids"))

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.functions.text import quoted_list
-from bibliolake.runtime.frames import literal_rows, union_all
+from bibliolake.runtime.frames import literal_rows, planned_tasks, union_all
 from bibliolake.runtime.storage import Entry, literal_path
 
 # The labels of one scan's files are broadcast; a longer list is divided among several scans.
 FILES_PER_SCAN = 20_000
 
-# A file is oversized if it exceeds both this size and twice a core's even share of the input.
+# A file is oversized if it exceeds both this size and twice a task's even share of the input.
 OVERSIZED_BYTES = 8 << 20
 
 
@@ -46,13 +46,13 @@ def read_text_files(
             for group in groups
         )
 
-    cores = spark.sparkContext.defaultParallelism
-    limit = max(OVERSIZED_BYTES, 2 * sum(file.size for file in labels) // cores)
+    n_tasks = planned_tasks(spark)
+    limit = max(OVERSIZED_BYTES, 2 * sum(file.size for file in labels) // n_tasks)
     ordinary = [file for file in labels if file.size <= limit]
     oversized = [file for file in labels if file.size > limit]
     scans = [scan(ordinary)] if ordinary else []
     if oversized:
-        scans.append(scan(oversized).repartition(2 * cores, "line_no"))
+        scans.append(scan(oversized).repartition(2 * n_tasks, "line_no"))
     return union_all(scans)
 
 

@@ -39,14 +39,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def given_archive(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name}")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +83,13 @@ def namespace(new_namespace) -> str:
 @pytest.fixture
 def as_if_large(monkeypatch) -> None:
     treat_as_large(monkeypatch)
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

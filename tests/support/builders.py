@@ -52,7 +52,7 @@ def read_csv_rows(folder: Path) -> list[list[str]]:
 
 
 def _write_table(path: Path, names: str, rows: Iterable[tuple]) -> None:
-    types = {**_TYPES, "folder_date": pa.date32()}
+    types = {**_TYPES, "folder_date": pa.date32(), "merge_date": pa.date32()}
     schema = pa.schema([(name, types.get(name, pa.string())) for name in names.split()])
     path.parent.mkdir(parents=True, exist_ok=True)
     named = [dict(zip(schema.names, row)) for row in rows]
@@ -81,7 +81,9 @@ def write_archive(
         for name, texts in (csv_files or {}).items()
         for record_no, text in enumerate(texts)
     ]
-    _write_table(folder / "csv_records.parquet", "file_name record_no csv_text", reversed(records))
+    for table in ("csv_records", "migrated_records"):
+        _write_table(folder / f"{table}.parquet", "file_name record_no csv_text", reversed(records))
+    _write_table(folder / "merged_ids.parquet", "entity id merged_into_id merge_date", [])
     _write_table(folder / "lookup_keys.parquet", "request_id entity_id", requests)
     stray = [("data/works/manifest", 1, "{}"), ("data/works/shallow.gz", 1, '{"id": "W0"}')]
     _write_table(folder / "stray_lines.parquet", "file_path line_no line", stray)

@@ -1,13 +1,34 @@
-"""Making small data take the paths of large data."""
+"""Making small data take the paths of large data, and measuring the work that it causes."""
 
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pytest import MonkeyPatch
 
-from bibliolake.operators import pairs, skew
+from bibliolake.operators import skew
 
 
 def treat_as_large(patch: MonkeyPatch) -> None:
-    """Treat every key with three rows as hot, and any pairs in long groups as too many."""
-    patch.setattr(pairs, "FEW_PAIRS", 0)
+    """Treat every key with three rows as hot."""
     patch.setattr(skew, "broadcast_limit", lambda _spark: -1)
     patch.setattr(skew, "HOT_SHARE_OF_PARTITION", 0)
     patch.setattr(skew, "LEAST_SAMPLED_ROWS", 3)
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs ``action`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that their busiest task yields."""
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return tasks.selectExpr("max(count) / sum(count)").first()[0]
