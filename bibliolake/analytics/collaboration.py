@@ -20,24 +20,28 @@ def coauthor_pairs(spark: SparkSession, archive_dir: str, min_works: int = 2) ->
     """The network of authors with at least ``min_works`` joint works, however large the teams.
 
     A work of k authors adds 1 / (k - 1) to the ``weight`` of each of its pairs (Newman, 2001).
+    The works of one and the same team are added up first, so that it is paired only once.
     """
     works = Corpus(spark, archive_dir).works("publication_year", "author_ids")
     teams = stage(
-        works.where("size(author_ids) > 1").selectExpr(
-            "work_id AS group_id",
-            "author_ids AS items",
-            "publication_year",
-            "1D / (size(author_ids) - 1) AS weight",
+        works.where("size(author_ids) > 1")
+        .groupBy(F.expr("sort_array(author_ids) AS items"))
+        .agg(
+            F.expr("min(work_id) AS group_id"),
+            F.expr("count(*) AS n_works"),
+            F.expr("min(publication_year) AS first_year"),
+            F.expr("max(publication_year) AS last_year"),
         )
+        .selectExpr("*", "n_works / (size(items) - 1) AS weight")
     )
     return (
-        recurring_pairs(teams, min_works)
+        recurring_pairs(teams, min_works, copies="n_works")
         .groupBy(F.expr("item_a AS author_a"), F.expr("item_b AS author_b"))
         .agg(
-            F.expr("count(*) AS n_works"),
+            F.expr("sum(n_works) AS n_works"),
             F.expr("sum(weight) AS weight"),
-            F.expr("min(publication_year) AS first_year"),
-            F.expr("max(publication_year) AS last_year"),
+            F.expr("min(first_year) AS first_year"),
+            F.expr("max(last_year) AS last_year"),
         )
         .where(f"n_works >= {min_works}")
     )

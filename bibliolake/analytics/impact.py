@@ -10,6 +10,9 @@ from bibliolake.operators.ranking import with_standing
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage
 
+# An author list up to this long travels with each of its work's references.
+SHORT_BYLINE = 32
+
 
 def reconcile_citation_counts(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each work's stated citation count beside the one that the reference lists add up to."""
@@ -49,14 +52,7 @@ def author_citation_metrics(spark: SparkSession, archive_dir: str) -> DataFrame:
             F.expr("sum(if(n_citations >= 10, count, 0)) AS i10_index"),
         )
     )
-    cited = works.selectExpr("work_id AS cited_id", "author_ids AS cited_author_ids")
-    self_citations = (
-        lookup(references(works, "author_ids"), cited, "cited_id")
-        .selectExpr("explode(array_intersect(author_ids, cited_author_ids)) AS author_id")
-        .groupBy("author_id")
-        .count()
-    )
-    return metrics.join(self_citations, "author_id", "left").selectExpr(
+    return metrics.join(_self_citations(works), "author_id", "left").selectExpr(
         "author_id",
         "n_works",
         "n_citations",
@@ -66,6 +62,30 @@ def author_citation_metrics(spark: SparkSession, archive_dir: str) -> DataFrame:
     )
 
 
+def _self_citations(works: DataFrame) -> DataFrame:
+    """Per author, the ``count`` of citations that have them at both ends.
+
+    A long byline is shuffled once, and the distinct bylines that it cites come to it.
+    """
+    cited = works.selectExpr("work_id AS cited_id", "author_ids AS cited_author_ids")
+    is_short = f"size(author_ids) <= {SHORT_BYLINE}"
+    large_teams = works.where(f"NOT {is_short}")
+    by_small_teams = lookup(references(works.where(is_short), "author_ids"), cited, "cited_id")
+    by_large_teams = (
+        lookup(references(large_teams), cited, "cited_id")
+        .groupBy("citing_id", "cited_author_ids")
+        .count()
+        .join(large_teams.selectExpr("work_id AS citing_id", "author_ids"), "citing_id")
+    )
+    at_both_ends = "explode(array_intersect(author_ids, cited_author_ids)) AS author_id"
+    return (
+        by_large_teams.selectExpr(at_both_ends, "count")
+        .union(by_small_teams.selectExpr(at_both_ends, "1L"))
+        .groupBy("author_id")
+        .agg(F.expr("sum(count) AS count"))
+    )
+
+
 def source_two_year_citedness(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Per source and year: that year's citations to its works of the two years before, per work."""
     works = Corpus(spark, archive_dir).works("source_id", "publication_year", "reference_ids")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.analytics.corpus import Corpus
-from bibliolake.operators.ranking import top_per_group
+from bibliolake.operators.ranking import top_by_count, top_per_group
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage, stage_measured
 
@@ -53,12 +53,12 @@ def suggest_sources(works: DataFrame, n_suggestions: int) -> DataFrame:
         .join(_main_topics(works), "author_id", "left"),
         depth="coalesce(max(depth), 0)",
     )
-    counts = (
+    counts = stage(
         works.selectExpr("source_id", f"explode(array_append(concept_ids, {_ANY_TOPIC})) AS topic")
         .groupBy("topic", "source_id")
         .count()
     )
-    charts = top_per_group(counts, ["topic"], "count DESC, source_id", measured["depth"])
+    charts = top_by_count(counts, "topic", "source_id", measured["depth"])
     wanted = authors.selectExpr(
         "author_id", "depth", f"posexplode(array(main_topic, {_ANY_TOPIC})) AS (tier, topic)"
     ).selectExpr("author_id", "tier", "topic", "explode(sequence(1, depth)) AS place")

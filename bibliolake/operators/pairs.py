@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from bibliolake.operators.ranking import top_per_group
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.scratch import stage, stage_measured
+from bibliolake.runtime.frames import planned_tasks
+from bibliolake.runtime.scratch import stage
 
 # No task pairs more than this many items with this many others for one input row.
 TILE = 64
 
-# If all long groups together have no more pairs than this, avoiding them costs more than they do.
-FEW_PAIRS = 3_000_000
-
 
 def _tile_pairs(tiles: DataFrame) -> DataFrame:
     """Pair ``lefts`` with ``rights``, or with themselves where ``rights`` is null."""
@@ -50,8 +48,7 @@ def _pairs_by_tile(groups: DataFrame, tile: int) -> DataFrame:
             " AS rights",
         )
     )
-    n_tasks = groups.sparkSession.sparkContext.defaultParallelism
-    return _tile_pairs(tiles.repartition(n_tasks, *tiles.columns))
+    return _tile_pairs(tiles.repartition(planned_tasks(groups.sparkSession), *tiles.columns))
 
 
 def every_pair(groups: DataFrame, tile: int = TILE) -> DataFrame:
@@ -64,24 +61,24 @@ def every_pair(groups: DataFrame, tile: int = TILE) -> DataFrame:
     return _pairs_of_short(groups, tile).unionByName(_pairs_by_tile(long, tile))
 
 
-def recurring_pairs(groups: DataFrame, min_shared: int, tile: int = TILE) -> DataFrame:
+def recurring_pairs(
+    groups: DataFrame, min_shared: int, tile: int = TILE, copies: str = "1"
+) -> DataFrame:
     """A row per pair and shared group, complete for all pairs that share ``min_shared`` groups.
 
     ``groups`` has a unique ``group_id``, distinct ``items`` and any columns to carry, and is read
-    several times. Rarer pairs may appear too, so count the rows of each pair and filter.
+    several times. Rarer pairs may appear too, so count the rows of each pair and filter. If equal
+    groups have been folded into one, the SQL ``copies`` says for how many each row stands.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each item sets aside its
     ``min_shared - 1`` largest long groups. A qualifying pair must still meet in a group that
     neither has set aside, and only pairs that do meet are looked up in the groups set aside.
     """
-    long = groups.where(f"size(items) > {tile}")
-    members, measured = stage_measured(
-        long.selectExpr("* EXCEPT (items)", "size(items) AS n_items", "explode(items) AS item"),
-        n_pairs="coalesce(sum(n_items - 1), 0) DIV 2",
+    is_long = f"size(items) > {tile} AND {copies} = 1"
+    long = groups.where(is_long)
+    members = long.selectExpr(
+        "* EXCEPT (items)", "size(items) AS n_items", "explode(items) AS item"
     )
-    if measured["n_pairs"] <= FEW_PAIRS:
-        return every_pair(groups, tile)
-
     set_aside = stage(
         top_per_group(members, ["item"], "n_items DESC, group_id", min_shared)
         .groupBy("item")
@@ -96,7 +93,7 @@ def recurring_pairs(groups: DataFrame, min_shared: int, tile: int = TILE) -> Dat
         .groupBy(*long.drop("items").columns)
         .agg(F.expr("collect_list(item) AS items"))
     )
-    meetings = groups.where(f"size(items) <= {tile}").unionByName(remaining)
+    meetings = groups.where(f"NOT ({is_long})").unionByName(remaining)
     return every_pair(meetings, tile).unionByName(_pairs_aside(meetings, members, set_aside, tile))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bibliolake.operators.skew import lookup
 
@@ -21,6 +22,26 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int)
     return rows.selectExpr("*", place).where(f"place <= {limit}")
 
 
+def top_by_count(rows: DataFrame, key: str, tie_break: str, limit: int) -> DataFrame:
+    """The ``limit`` rows of each group with the greatest ``count``, numbered in ``place``.
+
+    This suits any limit. A histogram tells how many rows stand above each count, so only the rows
+    that can place are sorted, and each only among its ties. ``rows`` are read twice.
+    """
+    at_or_above = f"sum(n_rows) OVER (PARTITION BY {key} ORDER BY count DESC)"
+    reachable = (
+        rows.groupBy(key, "count")
+        .agg(F.expr("count(*) AS n_rows"))
+        .selectExpr(key, "count", f"{at_or_above} - n_rows AS n_above")
+        .where(f"n_above < {limit}")
+    )
+    among_ties = top_per_group(
+        lookup(rows, reachable, [key, "count"]), [key, "count"], tie_break, limit
+    )
+    placed = among_ties.selectExpr(*rows.columns, "int(n_above + place) AS place")
+    return placed.where(f"place <= {limit}")
+
+
 def with_standing(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add the ``group_size`` and ``group_mean`` of a row's group, and its ``n_below`` in it.
 

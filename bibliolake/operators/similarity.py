@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage
 
-# Rows with one and the same set are paired in blocks of about this many.
-_COPIES_PER_BLOCK = 256
+# Rows with the same set, and sets with the same item, are paired in blocks of about this many.
+_BLOCK = 256
 
 
 def similar_sets(sets: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
@@ -30,7 +30,7 @@ def similar_sets(sets: DataFrame, min_shared: int, min_jaccard: float) -> DataFr
     distinct_sets = stage(
         keyed.groupBy("set_key").agg(
             F.expr("any_value(items) AS items"),
-            F.expr(f"int(ceil(count(*) / {_COPIES_PER_BLOCK})) AS n_blocks"),
+            F.expr(f"int(ceil(count(*) / {_BLOCK})) AS n_blocks"),
         )
     )
     threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
@@ -79,15 +79,24 @@ def _candidates(sets: DataFrame, min_shared: int, threshold: Fraction) -> DataFr
         )
         .where(f"n_from_here >= greatest({min_shared}, {_share_of('n_items', threshold)})")
     )
-    smaller = prefixes.where(f"n_from_here >= {_needed('2 * n_items', min_shared, threshold)}")
+    return _meetings(prefixes, min_shared, threshold).distinct()
+
+
+def _meetings(prefixes: DataFrame, min_shared: int, threshold: Fraction) -> DataFrame:
+    """The sets that share an item early enough. An item in many prefixes is joined in tiles."""
+    blocks = prefixes.groupBy("item").agg(F.expr(f"int(ceil(count(*) / {_BLOCK})) AS n_blocks"))
+    own, every = "pmod(hash(set_key), n_blocks)", "explode(sequence(0, n_blocks - 1))"
+    blocked = lookup(prefixes, blocks, "item")
+    smaller = blocked.where(f"n_from_here >= {_needed('2 * n_items', min_shared, threshold)}")
+    rows = smaller.selectExpr("*", f"{own} AS tile_row", f"{every} AS tile_column")
+    columns = blocked.selectExpr("*", f"{every} AS tile_row", f"{own} AS tile_column")
     needed = _needed("a.n_items + b.n_items", min_shared, threshold)
     return (
-        smaller.alias("a")
-        .join(prefixes.alias("b"), "item")
+        rows.alias("a")
+        .join(columns.alias("b"), ["item", "tile_row", "tile_column"])
         .where("(a.n_items, a.set_key) < (b.n_items, b.set_key)")
         .where(f"least(a.n_from_here, b.n_from_here) >= {needed}")
         .selectExpr("a.set_key AS set_a", "b.set_key AS set_b")
-        .distinct()
     )
 
 

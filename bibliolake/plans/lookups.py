@@ -11,7 +11,9 @@ from bibliolake.sinks.keyed_lookup import answer_lookups, store_for_lookup
 from bibliolake.sources.archive import Archive
 
 _MIN_BUCKETS = 4
-_ARCHIVE_BYTES_PER_BUCKET = 2 << 30
+
+# The looked-up columns of this much archive take a few megabytes, which is what one key costs.
+_ARCHIVE_BYTES_PER_BUCKET = 64 << 20
 
 
 def _n_buckets(archive: Archive, entity: Entity) -> int:

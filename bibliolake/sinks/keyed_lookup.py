@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from bibliolake.functions.text import quoted_list
 from bibliolake.operators.skew import lookup
+from bibliolake.runtime.parallel import run_together
 from bibliolake.runtime.scratch import read_parquet
 from bibliolake.runtime.storage import Storage
 
-# Up to this many keys are pushed down to the scan. More touch every folder, and are only joined.
+# Only the requested folders are ever read. Up to this many keys also skip pages within them.
 MAX_PUSHED_KEYS = 1000
 
 
@@ -48,14 +49,20 @@ def store_for_lookup(
 
 
 def answer_lookups(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
-    """Each row of ``requests``, which has the folder's key column, with its stored rows."""
+    """Each row of ``requests``, which has the folder's key column, with its stored rows.
+
+    A key that is requested very often is answered by several tasks.
+    """
     layout = json.loads(Storage(spark, folder).read_text(f"{folder}/_layout.json"))
     key = layout["key"]
     stored = read_parquet(spark, StructType.fromJson(layout["schema"]), folder)
-    keys = requests.selectExpr(key, _bucket(key, layout["n_buckets"])).dropna().distinct()
-    wanted = keys.limit(MAX_PUSHED_KEYS + 1).collect()
-    if 0 < len(wanted) <= MAX_PUSHED_KEYS:
-        buckets = ", ".join(sorted({str(row.bucket) for row in wanted}))
-        values = quoted_list(row[key] for row in wanted)
-        stored = stored.where(f"bucket IN ({buckets}) AND {key} IN ({values})")
-    return lookup(stored.drop("bucket"), requests, key)
+    keys = requests.select(key).dropna().distinct()
+    buckets, first_keys = run_together(
+        spark,
+        keys.selectExpr(_bucket(key, layout["n_buckets"])).distinct().collect,
+        keys.limit(MAX_PUSHED_KEYS + 1).collect,
+    )
+    stored = stored.where(f"bucket IN ({', '.join(str(row.bucket) for row in buckets) or 'NULL'})")
+    if 0 < len(first_keys) <= MAX_PUSHED_KEYS:
+        stored = stored.where(f"{key} IN ({quoted_list(row[key] for row in first_keys)})")
+    return lookup(requests, stored.drop("bucket"), key)

@@ -6,6 +6,7 @@ from bibliolake.runtime.frames import literal_rows
 from bibliolake.sinks import keyed_lookup
 from bibliolake.sinks.keyed_lookup import answer_lookups, store_for_lookup
 from tests.support.compare import rows_of
+from tests.support.scale import largest_task_share
 
 
 @pytest.fixture
@@ -27,9 +28,19 @@ def test_keys_match_exactly(answer, monkeypatch, max_pushed_keys):
     assert rows_of(answer()) == []
 
 
-def test_other_buckets_are_not_read(spark, tmp_path, answer):
+@pytest.mark.parametrize("n_other_keys", [0, 1500])
+def test_other_buckets_are_not_read(spark, tmp_path, answer, n_other_keys):
     bucket = spark.read.parquet(str(tmp_path)).where("key = 'K3'").first().bucket
     for path in tmp_path.glob("bucket=*/*.parquet"):
         if path.parent.name != f"bucket={bucket}":
             path.write_bytes(b"unreadable on purpose")
-    assert answer("K3").count() == 2
+    unknown = spark.range(20_000).selectExpr("concat('X', id) AS key")
+    others = unknown.where(f"pmod(hash(key), 8) = {bucket}").take(n_other_keys)
+    assert answer("K3", *(row.key for row in others)).count() == 2
+
+
+@pytest.mark.usefixtures("as_if_large", "shuffled_joins")
+def test_a_key_in_most_requests_is_answered_by_many_tasks(spark, tmp_path, answer):
+    key = "concat('K', if(id % 3 = 0, id % 200, 7)) AS key"
+    answers = answer_lookups(spark, str(tmp_path), spark.range(6000).selectExpr("id AS asker", key))
+    assert answers.count() == 12_000 and largest_task_share(answers) < 0.4

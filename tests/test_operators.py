@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from fractions import Fraction
 from itertools import combinations, groupby
 
 import pytest
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from bibliolake.operators import similarity
 from bibliolake.operators.pairs import every_pair, recurring_pairs
 from bibliolake.operators.periods import value_periods
-from bibliolake.operators.ranking import stratified_sample, top_per_group
+from bibliolake.operators.ranking import stratified_sample, top_by_count, top_per_group
 from bibliolake.operators.similarity import similar_sets
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.frames import literal_rows
 from tests.support.compare import assert_rows, rows_of
+from tests.support.scale import largest_task_share
 
 GROUPS = "group_id int, items array<int>"
 
@@ -26,16 +28,6 @@ def random_groups(n_groups: int, n_items: int, most: int) -> list[tuple[int, lis
     return [(n, chance.sample(range(n_items), chance.randint(0, most))) for n in range(n_groups)]
 
 
-@pytest.fixture
-def shuffled_joins(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_the_plain_one(spark, how):
@@ -81,7 +73,7 @@ def test_a_huge_group_that_never_recurs_is_not_paired(spark):
 
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(5, 0.5), (1, 0.7), (2, 1 / 3), (1, 1.0)])
 def test_similar_sets_misses_no_pair(spark, monkeypatch, min_shared, min_jaccard):
-    monkeypatch.setattr(similarity, "_COPIES_PER_BLOCK", 2)
+    monkeypatch.setattr(similarity, "_BLOCK", 2)
     sets = [(n, [*items, 100 + n][: n % 13]) for n, items in random_groups(120, 14, 12)]
     sets += [(200 + n, random.Random(n).sample(range(7), 7)) for n in range(7)]
     expected = [
@@ -94,6 +86,24 @@ def test_similar_sets_misses_no_pair(spark, monkeypatch, min_shared, min_jaccard
     assert_rows(similar_sets(frame, min_shared, min_jaccard), expected)
 
 
+@pytest.mark.usefixtures("shuffled_joins")
+def test_an_item_in_very_many_prefixes_is_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_BLOCK", 40)
+    prefixes = spark.range(400).selectExpr(
+        "id AS set_key", "5 AS n_items", "'hot' AS item", "5 AS n_from_here"
+    )
+    meetings = similarity._meetings(prefixes, 1, Fraction(1, 2))
+    assert meetings.count() == 400 * 399 // 2 and largest_task_share(meetings) < 0.25
+
+
+def test_top_rows_by_count_need_no_small_limit(spark):
+    rows = [(n % 2, n, n % 17 * (n % 5)) for n in range(3000)]
+    ranked = [sorted(rows[key::2], key=lambda row: (-row[2], row[1])) for key in range(2)]
+    expected = [(*row, place) for own in ranked for place, row in enumerate(own[:1300], 1)]
+    frame = literal_rows(spark, rows, "key int, id int, count bigint")
+    assert_rows(top_by_count(frame, "key", "id", 1300), expected)
+
+
 def test_periods_are_merged_across_hours_and_split_within_them(spark):
     chance = random.Random(3)
     observations, expected = [], []
