@@ -19,11 +19,6 @@ from bibliolake.model.entities import INSTITUTIONS
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage
 
-_MIN_SHARE = 0.1
-
-# Below this total weight, a string is left unlinked.
-_MIN_WEIGHT = 0.3
-
 
 def _clues(texts: DataFrame, *carried: str) -> DataFrame:
     return texts.selectExpr(*carried, f"explode(array({words('text')})) AS words").selectExpr(
@@ -47,7 +42,7 @@ def registered_names(corpus: Corpus) -> DataFrame:
     )
 
 
-def learn_clues(examples: DataFrame) -> DataFrame:
+def learn_clues(examples: DataFrame, min_share: float) -> DataFrame:
     """``clue``, ``institution_id`` and ``weight``, from rows of ``text`` and ``institution_id``.
 
     Uses count on a log scale, or a large institution would own every word that it shares.
@@ -60,31 +55,36 @@ def learn_clues(examples: DataFrame) -> DataFrame:
     totals = uses.groupBy("clue").agg(F.expr("sum(uses) AS all_uses"))
     return (
         lookup(uses, totals, "clue")
-        .where(f"uses >= {_MIN_SHARE} * all_uses")
+        .where(f"uses >= {min_share} * all_uses")
         .selectExpr(
             "clue", "institution_id", "CAST(pow(uses / all_uses, 2) AS decimal(7, 6)) AS weight"
         )
     )
 
 
-def match_texts(texts: DataFrame, clues: DataFrame) -> DataFrame:
+def match_texts(texts: DataFrame, clues: DataFrame, min_weight: float) -> DataFrame:
     """Each distinct ``text`` that the clues settle, with its ``predicted_institution_id``."""
     return (
-        lookup(_clues(texts.select("text").distinct(), "text"), clues, "clue")
+        lookup(stage(_clues(texts.select("text").distinct(), "text")), clues, "clue")
         .groupBy("text", "institution_id")
         .agg(F.expr("sum(weight) AS weight"))
-        .where(f"weight >= {_MIN_WEIGHT}")
+        .where(f"weight >= {min_weight}")
         .groupBy("text")
         .agg(F.expr("min_by(institution_id, (-weight, institution_id))"))
         .toDF("text", "predicted_institution_id")
     )
 
 
-def match_affiliations(spark: SparkSession, archive_dir: str) -> DataFrame:
+def match_affiliations(
+    spark: SparkSession, archive_dir: str, min_share: float = 0.1, min_weight: float = 0.3
+) -> DataFrame:
     """Predict an institution for each unlinked affiliation string of each work.
 
     The model learns from the institutions' records and from strings that are linked to exactly one
     known institution. Such strings of held-out works are predicted too, beside their true link.
+
+    A clue counts for the institutions that have ``min_share`` of its uses, by the square of their
+    share. A string whose best institution has less than ``min_weight`` in all stays unlinked.
     """
     corpus = Corpus(spark, archive_dir)
     registered = stage(registered_names(corpus))
@@ -105,8 +105,9 @@ def match_affiliations(spark: SparkSession, archive_dir: str) -> DataFrame:
     known = registered.select("institution_id").distinct()
     linked = lookup(cases, known, "institution_id", "left_semi")
     examples = linked.where(f"NOT {IS_HELD_OUT}").drop("work_id").unionByName(registered)
-    asked = cases.where("institution_id IS NULL").unionByName(linked.where(IS_HELD_OUT))
-    return lookup(asked, match_texts(asked, learn_clues(examples)), "text", "left").selectExpr(
+    asked = stage(cases.where("institution_id IS NULL").unionByName(linked.where(IS_HELD_OUT)))
+    matches = match_texts(asked, learn_clues(examples, min_share), min_weight)
+    return lookup(asked, matches, "text", "left").selectExpr(
         "work_id",
         "text AS raw_affiliation_string",
         "institution_id AS true_institution_id",

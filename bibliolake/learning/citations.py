@@ -17,8 +17,6 @@ from bibliolake.learning.holdout import IS_HELD_OUT
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import read_parquet, scratch_folder, stage_measured, store
 
-# A source's effect is shrunk as if it had this many more works of average citedness.
-_PRIOR_WORKS = 5
 _OLDEST_AGE = 100
 
 _NUMBERS = {
@@ -35,12 +33,13 @@ _CATEGORIES = ["type", "oa_status", "is_oa"]
 def _features(works: DataFrame, model_dir: str, are_examples: bool) -> DataFrame:
     """A training example is left out of its own source's effect, as a new work would be."""
     spark = works.sparkSession
-    scale = read_parquet(spark, "mean double, this_year int", f"{model_dir}/scale").first()
+    settings = "mean double, this_year int, prior_works int"
+    scale = read_parquet(spark, settings, f"{model_dir}/scale").first()
     sources = read_parquet(
         spark, "source_id string, total double, n_works bigint", f"{model_dir}/sources"
     )
     total, n_works = ("total - actual_log", "n_works - 1") if are_examples else ("total", "n_works")
-    effect = f"({total} - ({n_works}) * {scale.mean!r}D) / ({n_works} + {_PRIOR_WORKS})"
+    effect = f"({total} - ({n_works}) * {scale.mean!r}D) / ({n_works} + {scale.prior_works})"
     age = f"least(greatest({scale.this_year}D - publication_year, 0), {_OLDEST_AGE})"
     return (
         lookup(works, sources, "source_id", "left")
@@ -49,11 +48,12 @@ def _features(works: DataFrame, model_dir: str, are_examples: bool) -> DataFrame
     )
 
 
-def train_citation_model(works: DataFrame, model_dir: str) -> None:
+def train_citation_model(works: DataFrame, model_dir: str, prior_works: int) -> None:
     """Fit the model to rows of `cited_works`, and save it."""
     # Not the greatest year: a few works are dated far into the future.
     this_year = "coalesce(int(percentile(publication_year, 0.98)), 0) AS this_year"
-    store(works.selectExpr("avg(actual_log) AS mean", this_year), f"{model_dir}/scale")
+    scale = works.selectExpr("avg(actual_log) AS mean", this_year, f"{prior_works} AS prior_works")
+    store(scale, f"{model_dir}/scale")
     sources = works.groupBy("source_id").agg(
         F.expr("sum(actual_log) AS total"), F.expr("count(*) AS n_works")
     )
@@ -92,18 +92,19 @@ def cited_works(corpus: Corpus) -> DataFrame:
 
 
 def predict_citation_counts(
-    spark: SparkSession, archive_dir: str, *, model_dir: str | None = None
+    spark: SparkSession, archive_dir: str, prior_works: int = 5, *, model_dir: str | None = None
 ) -> DataFrame:
     """Train on most works; the actual and predicted ``ln(1 + citations)`` of the held-out ones.
 
-    If there is nothing to learn from, no citations are expected.
+    A source's effect is shrunk as if it had ``prior_works`` more works of average citedness. If
+    there is nothing to learn from, no citations are expected.
     """
     model_dir = model_dir or scratch_folder(spark, "model")
     works, measured = stage_measured(
         cited_works(Corpus(spark, archive_dir)), n_examples=f"count_if(NOT {IS_HELD_OUT})"
     )
     if measured["n_examples"]:
-        train_citation_model(works.where(f"NOT {IS_HELD_OUT}"), model_dir)
+        train_citation_model(works.where(f"NOT {IS_HELD_OUT}"), model_dir, prior_works)
         predicted = predict_citations(works.where(IS_HELD_OUT), model_dir)
     else:
         predicted = works.selectExpr("*", "0D AS predicted_log")

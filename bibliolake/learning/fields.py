@@ -1,43 +1,75 @@
-"""Assigning a top-level concept to a work from its title alone."""
+"""Assigning a top-level concept to a work from its title alone.
+
+The model is multinomial naive Bayes, kept as a table with a row for every word of every training
+title. It is joined rather than gathered, so the vocabulary may be of any size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bibliolake.analytics.corpus import Corpus
 from bibliolake.functions.names import words
 from bibliolake.learning.holdout import IS_HELD_OUT
-from bibliolake.runtime.scratch import scratch_folder, stage_measured
+from bibliolake.operators.skew import lookup
+from bibliolake.runtime.scratch import scratch_folder, stage, stage_measured, store
+from bibliolake.runtime.storage import literal_path
 
-_VOCABULARY_SIZE = 1 << 18
 _SMOOTHING = 0.3
 
 
-def _with_words(works: DataFrame) -> DataFrame:
-    return works.selectExpr("*", f"{words('title')} AS words")
+def _log(value: str) -> str:
+    """A logarithm as a decimal, so that sums do not depend on the order of the rows."""
+    return f"CAST(ln({value}) AS decimal(9, 6))"
 
 
 def train_field_model(works: DataFrame, model_dir: str) -> None:
-    """Fit naive Bayes to the ``title`` and ``field_id`` of works, and save it."""
-    stages = [
-        StringIndexer(inputCol="field_id", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol=""),
-    ]
-    Pipeline(stages=stages).fit(_with_words(works)).write().overwrite().save(f"{model_dir}/fields")
+    """Count the words of each ``title`` by ``field_id``, and save the model."""
+    counts = stage(
+        works.selectExpr("field_id", f"explode({words('title')}) AS word")
+        .groupBy("word", "field_id")
+        .count()
+    )
+    n_words = counts.select("word").distinct().count()
+    sizes = store(works.groupBy("field_id").count(), f"{model_dir}/fields")
+    unseen = _log(f"{_SMOOTHING}D / (sum(count) + {_SMOOTHING}D * {n_words})")
+    fields = (
+        counts.groupBy("field_id")
+        .agg(F.expr(f"{unseen} AS unseen"))
+        .join(sizes.selectExpr("field_id", f"{_log('count')} AS prior"), "field_id")
+    )
+    seen = f"{_log(f'1 + count / {_SMOOTHING}D')} AS seen"
+    by_word = (
+        lookup(counts, fields, "field_id")
+        .groupBy("word")
+        .agg(F.expr(f"collect_list(struct(field_id, prior, unseen, {seen})) AS uses"))
+    )
+    store(by_word, f"{model_dir}/words")
 
 
 def predict_fields(works: DataFrame, model_dir: str) -> DataFrame:
-    """Add the ``predicted_field_id`` of the saved model to rows with a ``title``."""
-    fields, vocabulary, classifier = PipelineModel.load(f"{model_dir}/fields").stages
-    naming = IndexToString(
-        inputCol="prediction", outputCol="predicted_field_id", labels=fields.labels
+    """Add the saved model's ``predicted_field_id`` to rows with a ``title``.
+
+    It is the likeliest of the fields that have used any of its words, or else the commonest field.
+    """
+    read = works.sparkSession.read.parquet
+    fields, by_word = (read(literal_path(f"{model_dir}/{name}")) for name in ("fields", "words"))
+    commonest = fields.orderBy(F.desc("count"), "field_id").first().field_id
+    titles = stage(works.select("title").distinct())
+    predictions = (
+        lookup(titles.selectExpr("title", f"explode({words('title')}) AS word"), by_word, "word")
+        .selectExpr("title", "posexplode(uses) AS (place, use)")
+        .groupBy("title", "use.field_id", "use.prior", "use.unseen")
+        .agg(F.expr("sum(use.seen) AS seen"), F.expr("count_if(place = 0) AS n_known"))
+        .selectExpr("*", "prior + seen + unseen * sum(n_known) OVER (PARTITION BY title) AS score")
+        .groupBy("title")
+        .agg(F.expr("min_by(field_id, (-score, field_id)) AS predicted_field_id"))
+    )
+    predicted = lookup(works, predictions, "title", "left")
+    return predicted.fillna(commonest, "predicted_field_id").select(
+        *works.columns, "predicted_field_id"
     )
-    predicted = naming.transform(classifier.transform(vocabulary.transform(_with_words(works))))
-    return predicted.select(*works.columns, "predicted_field_id")
 
 
 def classify_work_field(

@@ -1,12 +1,14 @@
 """Deciding which author ids, and so which forms of a name, belong to one person.
 
-Ids are certainly one person if they have the same ORCID, or the same name and an id that differs
-only in case or padding. Otherwise they must have compatible names and more in common than chance
-would give namesakes: coauthors, institutions and topics, each counting the more the rarer it is.
-Ids with different ORCIDs, or that sign one work together, are never matched with each other.
+Ids are one person if they have the same ORCID, or the same name and an id that differs only in case
+or padding. Otherwise some forms of their names must be compatible, and they must have more in
+common than chance would give namesakes: coauthors, institutions and topics, each counting the more
+the rarer it is. Ids with different ORCIDs, or that sign one work together, are never one person,
+not even through a chain of other ids. The order of a byline plays no part.
 
-Namesakes are not compared in all pairs. Among those who share a coauthor or an institution, each is
-compared with the most prolific one, so the work stays linear even for the commonest name.
+Namesakes are compared in all pairs within a *circle*: those who share a coauthor, or an institution
+and a topic that are rare enough together. A large team enters circles by its MinHash sketch, which
+keeps the work linear in the authorships; the pairs found are scored on all of their coauthors.
 """
 
 from __future__ import annotations
@@ -19,37 +21,33 @@ from bibliolake.functions.names import name_words
 from bibliolake.functions.text import distinct_ids, non_blank
 from bibliolake.graph.components import connected_components
 from bibliolake.model.entities import AUTHORS
+from bibliolake.operators.pairs import every_pair
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.frames import union_all
 from bibliolake.runtime.scratch import stage, stage_counted
 
-# How far each kind of trait is trusted. Colleagues share topics far more readily than coauthors.
-_TRAIT_WEIGHTS = "map('coauthor', 1D, 'institution', 1D, 'topic', 0.5D)"
+# Colleagues share topics far more readily than coauthors, so a topic is trusted only this much.
+_TOPIC_WEIGHT = 0.5
 
 # The evidence needed beyond the log of the number of namesakes, as a natural log of odds; and how
 # much more is needed where one of the two names gives only an initial.
 _MARGIN, _INITIAL_MARGIN = 3.0, 2.0
 
-_STANDING = "struct(n_works, author_id)"
+# A team's sketch is this many of its members, those with the smallest hashes.
+_SKETCH_SIZE = 32
 
+_STANDING = "struct(n_works, author_id)"
 
-def _mentions(corpus: Corpus) -> DataFrame:
-    """A row for each authorship and each author record, with what it tells about the author.
 
-    The coauthors of an authorship are the first and last author and its neighbours in the byline,
-    which keeps a team of thousands from giving millions of traits.
-    """
-    near = ", ".join(f"get(byline, {at})" for at in ("0", "at - 1", "at + 1", "size(byline) - 1"))
+def _mentions(corpus: Corpus, works: DataFrame) -> DataFrame:
+    """A row for each authorship and each author record, with what it tells about the author."""
     signed = (
-        corpus.works("authorships", "concept_ids")
-        .selectExpr("*", "authorships.author.id AS byline")
-        .selectExpr("* EXCEPT (authorships)", "posexplode(authorships) AS (at, entry)")
+        works.selectExpr("work_id", "concept_ids", "explode(authorships) AS entry")
         .where("entry.author.id != ''")
         .selectExpr(
             "entry.author.id AS author_id",
             f"{non_blank('entry.author.display_name')} AS name",
             "work_id",
-            f"array_remove({distinct_ids(f'array({near})')}, entry.author.id) AS coauthors",
             f"{distinct_ids('entry.institutions.id')} AS institutions",
             "concept_ids AS topics",
         )
@@ -66,11 +64,20 @@ def _mentions(corpus: Corpus) -> DataFrame:
     return union_all([signed, registered])
 
 
-def _profiles(mentions: DataFrame) -> DataFrame:
-    """Per id: its usual name, works and ORCID, and its ``block`` of initial and family name."""
+def _with_block(rows: DataFrame, name: str) -> DataFrame:
+    """Add the ``block`` of initial and family name, and the ``given`` name if it is written out."""
     has_two_words = "size(parts) > 1"
     block = "left(parts[0], 1) || ' ' || element_at(parts, -1)"
-    return (
+    return rows.selectExpr("*", f"{name_words(name)} AS parts").selectExpr(
+        *rows.columns,
+        f"if({has_two_words}, {block}, NULL) AS block",
+        f"if({has_two_words} AND length(get(parts, 0)) > 1, parts[0], NULL) AS given",
+    )
+
+
+def _profiles(mentions: DataFrame) -> DataFrame:
+    """Per id: its usual name, works and ORCID, and a ``spelling`` that its variants share."""
+    usual = (
         mentions.groupBy("author_id", "name")
         .agg(F.expr("count(work_id) AS n_works"), F.expr("max(orcid) AS orcid"))
         .groupBy("author_id")
@@ -79,96 +86,148 @@ def _profiles(mentions: DataFrame) -> DataFrame:
             F.expr("sum(n_works) AS n_works"),
             F.expr("max(orcid) AS orcid"),
         )
-        .selectExpr("*", f"{name_words('name')} AS parts")
-        .selectExpr(
-            "* EXCEPT (parts)",
-            f"if({has_two_words}, {block}, NULL) AS block",
-            f"if({has_two_words} AND length(get(parts, 0)) > 1, parts[0], NULL) AS given",
-        )
     )
+    spelling = "lower(trim(author_id)) || block AS spelling"
+    return _with_block(usual, "name").selectExpr(*usual.columns, spelling)
 
 
 def _certain_links(profiles: DataFrame) -> DataFrame:
     marks = profiles.selectExpr(
-        "author_id AS source", "explode(array(orcid, lower(trim(author_id)) || block)) AS mark"
-    ).where("mark IS NOT NULL")
+        "author_id AS source", "explode(array_compact(array(orcid, spelling))) AS mark"
+    )
     holders = marks.groupBy("mark").agg(F.expr("min(source) AS target"))
     return lookup(marks, holders, "mark").drop("mark")
 
 
-def _traits(mentions: DataFrame, profiles: DataFrame, n_ids: int) -> DataFrame:
-    """The traits of the ids that have namesakes, each with its ``surprise`` if it is shared."""
-    lists = "'coauthor', coauthors, 'institution', institutions, 'topic', topics"
+def _namesakes(forms: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each id in the block of each form of its name, where the block holds other ids too."""
+    members = stage(
+        _with_block(forms, "name_form")
+        .where("block IS NOT NULL")
+        .groupBy("author_id", "block")
+        .agg(F.expr("sort_array(collect_set(given)) AS givens"))
+        .join(profiles, "author_id")
+        .selectExpr("author_id", "block", "struct(n_works, author_id, givens, orcid) AS member")
+    )
+    blocks = members.groupBy("block").count().where("count > 1")
+    return lookup(members, blocks.selectExpr("block", f"ln(count) + {_MARGIN} AS needed"), "block")
+
+
+def _places_and_topics(mentions: DataFrame, n_ids: int) -> DataFrame:
+    """Each id's institutions and topics, with the ``evidence`` that sharing one would give."""
+    lists = "stack(2, 'institution', institutions, 'topic', topics) AS (kind, ids)"
     traits = stage(
-        mentions.selectExpr("*", f"stack(4, {lists}, 'work', array(work_id)) AS (kind, ids)")
-        .selectExpr("author_id", "kind", "explode(array_compact(ids)) AS trait")
+        mentions.selectExpr("author_id", lists)
+        .selectExpr("author_id", "kind", "explode(ids) AS trait")
         .distinct()
     )
-    surprises = traits.groupBy("kind", "trait").agg(F.expr(f"ln({n_ids} / count(*)) AS surprise"))
-    blocks = profiles.groupBy("block").agg(F.expr("count(*) AS n_namesakes"))
-    namesakes = lookup(profiles.drop("name"), blocks.where("n_namesakes > 1"), "block")
-    of_namesakes = lookup(traits, namesakes, "author_id")
-    return lookup(of_namesakes, surprises, ["kind", "trait"], keys_like=traits)
+    evidence = f"ln({n_ids} / count(*)) * if(kind = 'topic', {_TOPIC_WEIGHT}, 1) AS evidence"
+    return lookup(traits, traits.groupBy("kind", "trait").agg(F.expr(evidence)), ["kind", "trait"])
 
 
-def _candidates(traits: DataFrame) -> DataFrame:
-    """Pairs of an id and a more prolific namesake with a coauthor or an institution in common.
+def _coauthors(teams: DataFrame, ids: DataFrame, members: str) -> DataFrame:
+    """For each ``author_id`` of ``ids``, the others among the ``members`` of its teams."""
+    seats = teams.selectExpr("team_id", "explode(author_ids) AS author_id")
+    own_seats = lookup(seats, ids.select("author_id").distinct(), "author_id", "left_semi")
+    return (
+        own_seats.join(teams.select("team_id", members), "team_id")
+        .selectExpr("author_id", f"explode({members}) AS trait")
+        .where("trait != author_id")
+        .distinct()
+    )
 
-    Each id is offered the leader among all such namesakes, and among those of its given name.
-    """
-    circle = ["block", "kind", "trait", "scope"]
-    members = traits.where("kind IN ('coauthor', 'institution')").selectExpr(
-        "*", "explode(array_compact(array('', given))) AS scope"
+
+def _candidates(namesakes: DataFrame, traits: DataFrame, teams: DataFrame) -> DataFrame:
+    """Pairs of an id and a more prolific namesake in one circle, and the evidence ``needed``."""
+
+    def listed(kind: str) -> str:
+        return f"collect_list(struct(trait, evidence)) FILTER (WHERE kind = '{kind}') AS {kind}s"
+
+    by_coauthor = _coauthors(teams, namesakes, "sketch").join(namesakes, "author_id")
+    by_place_and_topic = (
+        traits.groupBy("author_id")
+        .agg(F.expr(listed("institution")), F.expr(listed("topic")))
+        .join(namesakes, "author_id")
+        .selectExpr(*namesakes.columns, "topics", "explode(institutions) AS place")
+        .selectExpr(*namesakes.columns, "place", "explode(topics) AS topic")
+        .where("place.evidence + topic.evidence >= needed")
+        .selectExpr(*namesakes.columns, "place.trait AS trait", "topic.trait AS topic")
     )
-    leaders = members.groupBy(*circle).agg(
-        F.expr(f"max_by(struct(author_id, given, orcid), {_STANDING}) AS leader")
+    circles = stage(
+        union_all([by_coauthor, by_place_and_topic])
+        .groupBy("block", "needed", "trait", "topic")
+        .agg(F.expr("collect_list(member) AS items"))
+        .where("size(items) > 1")
+        .select("needed", "items")
     )
-    margin = f"{_MARGIN} + if(given = leader.given, 0, {_INITIAL_MARGIN})"
+    agree = "arrays_overlap(item_a.givens, item_b.givens)"
     return (
-        lookup(members, leaders, circle)
-        .where("author_id != leader.author_id")
-        .where("(given = leader.given AND orcid = leader.orcid) IS NOT false")
-        .selectExpr(
-            "author_id AS source",
-            "leader.author_id AS target",
-            f"ln(n_namesakes) + {margin} AS needed",
-        )
-        .distinct()
+        every_pair(circles)
+        .where(f"{agree} OR size(item_a.givens) = 0 OR size(item_b.givens) = 0")
+        .where("(item_a.orcid = item_b.orcid) IS NOT false")
+        .groupBy(F.expr("item_a.author_id AS source"), F.expr("item_b.author_id AS target"))
+        .agg(F.expr(f"min(needed + if({agree}, 0, {_INITIAL_MARGIN})) AS needed"))
     )
 
 
-def _likely_links(traits: DataFrame) -> DataFrame:
+def _likely_links(
+    candidates: DataFrame, traits: DataFrame, teams: DataFrame, n_ids: int
+) -> DataFrame:
     """Each id's best candidate, if the rarest shared traits of at least two kinds suffice."""
-    own = traits.selectExpr("author_id AS source", "kind", "trait", "surprise")
-    others = traits.selectExpr("author_id AS target", "kind", "trait")
-    pair = ["source", "target", "needed"]
-    evidence = f"sum(CAST(surprise * {_TRAIT_WEIGHTS}[kind] AS decimal(9, 6))) AS evidence"
+    compared = candidates.selectExpr("explode(array(source, target)) AS author_id")
+    coauthors = stage(_coauthors(teams, compared, "author_ids"))
+    reach = (
+        teams.selectExpr("size(author_ids) - 1 AS n_others", "explode(author_ids) AS trait")
+        .groupBy("trait")
+        .agg(F.expr(f"greatest(ln({n_ids} / sum(n_others)), 0) AS evidence"))
+    )
+    held = stage(
+        lookup(coauthors, reach, "trait")
+        .selectExpr("*", "'coauthor' AS kind")
+        .unionByName(lookup(traits, compared.distinct(), "author_id", "left_semi"))
+    )
+    others = held.selectExpr("author_id AS target", "kind", "trait")
+    strangers = candidates.join(coauthors.toDF("source", "target"), ["source", "target"], "anti")
     return (
-        lookup(own, stage(_candidates(traits)), "source")
+        lookup(held.withColumnRenamed("author_id", "source"), strangers, "source")
         .join(others, others.columns, "left_semi")
-        .groupBy(*pair, "kind")
-        .agg(F.expr("max(surprise) AS surprise"))
-        .groupBy(*pair)
-        .agg(F.expr(evidence), F.expr("count(*) > 1 AND every(kind != 'work') AS is_possible"))
-        .where("is_possible AND evidence >= needed")
+        .groupBy(*candidates.columns, "kind")
+        .agg(F.expr("CAST(max(evidence) AS decimal(9, 6)) AS evidence"))
+        .groupBy(*candidates.columns)
+        .agg(F.expr("sum(evidence) AS evidence"), F.expr("count(*) AS n_kinds"))
+        .where("n_kinds > 1 AND evidence >= needed")
         .groupBy("source")
         .agg(F.expr("max_by(target, (evidence, target)) AS target"))
     )
 
 
-def _persons(profiles: DataFrame, links: DataFrame) -> DataFrame:
-    """Per id: its person. Where a chain of links joins two ORCIDs, only the ORCIDs are trusted."""
-    grouped = profiles.join(
-        connected_components(links).withColumnRenamed("node", "author_id"), "author_id", "left"
+def _persons(profiles: DataFrame, mentions: DataFrame, links: DataFrame) -> DataFrame:
+    """Per id: its person, the widest of its groups that holds no contradiction.
+
+    The groups are all ids that links connect, those with its ORCID or spelling, and itself.
+    """
+    components = connected_components(links).withColumnRenamed("node", "author_id")
+    groups = "array('linked ' || component, coalesce('orcid ' || orcid, 'spelt ' || spelling))"
+    options = stage(
+        profiles.join(components, "author_id")
+        .selectExpr("author_id", "orcid", f"posexplode({groups}) AS (preference, label)")
+        .where("label IS NOT NULL")
+    )
+    two_orcids = options.groupBy("label").agg(F.expr("min(orcid) != max(orcid) AS contradicts"))
+    joint_works = (
+        lookup(mentions.where("work_id IS NOT NULL").drop("orcid"), options, "author_id")
+        .groupBy("label", "work_id")
+        .agg(F.expr("min(author_id) != max(author_id) AS contradicts"))
+    )
+    refuted = union_all([two_orcids, joint_works]).where("contradicts").select("label").distinct()
+    chosen = (
+        lookup(options, refuted, "label", "left_anti")
+        .groupBy("author_id")
+        .agg(F.expr("min_by(label, preference) AS label"))
     )
-    conflicts = grouped.groupBy("component").agg(F.expr("min(orcid) != max(orcid) AS is_mixed"))
     labelled = stage(
-        lookup(grouped, conflicts, "component", "left").selectExpr(
-            "author_id",
-            "name",
-            "n_works",
-            "coalesce(if(is_mixed, 'orcid ' || orcid, 'id ' || component), 'id ' || author_id)"
-            " AS label",
+        profiles.join(chosen, "author_id", "left").selectExpr(
+            "author_id", "name", "n_works", "coalesce(label, 'id ' || author_id) AS label"
         )
     )
     persons = labelled.groupBy("label").agg(
@@ -179,16 +238,30 @@ def _persons(profiles: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(labelled.select("author_id", "label"), persons, "label").drop("label")
 
 
+def _teams(works: DataFrame) -> DataFrame:
+    """Each distinct set of two or more ``author_ids``, with a ``team_id`` and its ``sketch``."""
+    hashed = "transform(author_ids, id -> struct(xxhash64(id) AS lot, id))"
+    return (
+        works.where("size(author_ids) > 1")
+        .groupBy(F.expr("sort_array(author_ids) AS author_ids"))
+        .agg(F.expr("min(work_id) AS team_id"))
+        .selectExpr("*", f"slice(sort_array({hashed}).id, 1, {_SKETCH_SIZE}) AS sketch")
+    )
+
+
 def disambiguate_authors(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One row per author id and ``name_form``, with the person that it stands for.
 
     A person has the smallest of their ids as ``person_id``, the usual name of their most prolific
     id as ``person_name``, and ``n_author_ids``. A nameless id has one row with a null form.
     """
-    mentions = stage(_mentions(Corpus(spark, archive_dir)))
-    profiles, n_ids = stage_counted(_profiles(mentions))
-    traits = stage(_traits(mentions, profiles, n_ids))
-    persons = _persons(profiles, _certain_links(profiles).unionByName(_likely_links(traits)))
+    corpus = Corpus(spark, archive_dir)
+    works = stage(corpus.works("authorships", "author_ids", "concept_ids"))
+    mentions, teams = stage(_mentions(corpus, works)), stage(_teams(works))
     written = distinct_ids("array_append(coalesce(other_names, array()), name)")
     forms = mentions.selectExpr("author_id", f"explode({written}) AS name_form").distinct()
-    return forms.join(persons, "author_id", "right")
+    profiles, n_ids = stage_counted(_profiles(mentions))
+    traits = stage(_places_and_topics(mentions, n_ids))
+    candidates = stage(_candidates(_namesakes(forms, profiles), traits, teams))
+    links = _certain_links(profiles).unionByName(_likely_links(candidates, traits, teams, n_ids))
+    return forms.join(_persons(profiles, mentions, links), "author_id", "right")

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bibliolake.analytics.corpus import MAX_INLINE_FIELDS, Corpus
-from bibliolake.functions.text import quoted_list
+from bibliolake.analytics.corpus import Corpus
+from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage, stage_counted
 
 
 def field_profiles(corpus: Corpus, min_works: int) -> DataFrame:
-    """Per institution with enough works in any field: ``n_works`` and their ``shares`` by field."""
+    """Per institution with enough works in any field: ``n_works`` and their ``shares`` by field.
+
+    Only its own fields are listed, by number; ``features`` holds the same as a sparse vector.
+    """
     counts = stage(
         corpus.works_with_field("institution_ids")
         .where("field_id IS NOT NULL")
@@ -21,23 +25,31 @@ def field_profiles(corpus: Corpus, min_works: int) -> DataFrame:
         .groupBy("institution_id", "field_id")
         .count()
     )
-    fields = counts.select("field_id").distinct().limit(MAX_INLINE_FIELDS + 1).collect()
-    if len(fields) > MAX_INLINE_FIELDS:
-        raise ValueError(f"more than {MAX_INLINE_FIELDS} top-level concepts: check their levels")
-    field_ids = quoted_list(sorted(row.field_id for row in fields))
-    in_order = f"CAST(array({field_ids}) AS array<string>)"
+    fields, n_fields = stage_counted(
+        counts.select("field_id")
+        .distinct()
+        .selectExpr("*", "row_number() OVER (ORDER BY field_id) - 1 AS field_no")
+    )
+    # No built-in makes a sparse vector, but Spark reads one from the JSON of its parts.
+    parts = f"0 AS type, {n_fields} AS size, shares.field_no AS indices, shares.share AS `values`"
+    sparse = F.from_json(
+        F.expr(f"to_json(struct(struct({parts}) AS vector))"),
+        StructType().add("vector", VectorUDT()),
+    )
     return (
-        counts.groupBy("institution_id")
+        lookup(counts, fields, "field_id")
+        .groupBy("institution_id")
         .agg(
             F.expr("sum(count) AS n_works"),
-            F.expr("map_from_entries(collect_list(struct(field_id, count))) AS by_field"),
+            F.expr("sort_array(collect_list(struct(field_no, count))) AS counts"),
         )
         .where(f"n_works >= {min_works}")
         .selectExpr(
             "institution_id",
             "n_works",
-            f"transform({in_order}, field -> coalesce(by_field[field], 0) / n_works) AS shares",
+            "transform(counts, it -> struct(it.field_no, it.count / n_works AS share)) AS shares",
         )
+        .withColumn("features", sparse["vector"])
     )
 
 
@@ -47,19 +59,29 @@ def cluster_institutions(
     """Each institution's k-means cluster, and the squared distance to that cluster's mean mix."""
     profiles, n_profiles = stage_counted(field_profiles(Corpus(spark, archive_dir), min_works))
     if n_profiles:
-        vectors = profiles.withColumn("features", array_to_vector("shares"))
         # The block solver fails when there are fewer distinct profiles than clusters.
         k_means = KMeans(k=n_clusters, seed=seed, solver="row", predictionCol="cluster_no")
-        clustered = k_means.fit(vectors).transform(vectors).drop("features")
+        clustered = k_means.fit(profiles).transform(profiles)
     else:
         clustered = profiles.selectExpr("*", "0 AS cluster_no")
 
     # The model's centres lag one iteration behind its assignments unless it has fully converged.
-    shares = clustered.selectExpr("* EXCEPT (shares)", "posexplode(shares) AS (field_no, share)")
-    means = shares.groupBy("cluster_no", "field_no").agg(F.expr("avg(share) AS mean"))
-    # There are at most n_clusters * MAX_INLINE_FIELDS means to broadcast.
+    member = ["institution_id", "n_works", "cluster_no"]
+    shares = stage(
+        clustered.selectExpr(*member, "posexplode(shares) AS (place, it)").selectExpr(
+            *member, "place = 0 AS is_first", "it.*"
+        )
+    )
+    in_cluster = "OVER (PARTITION BY cluster_no)"
+    means = (
+        shares.groupBy("cluster_no", "field_no")
+        .agg(F.expr("sum(share) AS total"), F.expr("count_if(is_first) AS n_members"))
+        .selectExpr("cluster_no", "field_no", f"total / sum(n_members) {in_cluster} AS mean")
+        .selectExpr("*", f"sum(mean * mean) {in_cluster} AS squared_length")
+    )
+    in_other_fields = "greatest(max(squared_length) - sum(mean * mean), 0)"
     return (
-        shares.join(F.broadcast(means), ["cluster_no", "field_no"])
-        .groupBy("institution_id", "n_works", "cluster_no")
-        .agg(F.expr("sum(pow(share - mean, 2)) AS squared_distance"))
+        lookup(shares, means, ["cluster_no", "field_no"])
+        .groupBy(*member)
+        .agg(F.expr(f"sum(pow(share - mean, 2)) + {in_other_fields} AS squared_distance"))
     )
