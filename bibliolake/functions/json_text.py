@@ -2,12 +2,48 @@
 
 from __future__ import annotations
 
-_ENVELOPE = "_bibliolake_envelope"
+import secrets
+from collections.abc import Collection
+
+from bibliolake.functions.text import quoted
+
+# New in every process, so that no text can hold it.
+_ENVELOPE = f"envelope_{secrets.token_hex(12)}"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'unreadable')"
 )
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=[\s,}\]])"
+
+# The numbers that read the same after a trip through a Java integer or double.
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))(?=[\s,}\]])"
+
+
+def with_numbers_as_written(text: str, keys: Collection[str], list_keys: Collection[str]) -> str:
+    """``text`` with quotes around numbers that would be read in another spelling, as 1.10 is.
+
+    That is done for the values of ``keys`` and the elements of ``list_keys``, at any depth. Valid
+    JSON stays valid and invalid JSON invalid. Few texts have such a number, and the others are only
+    searched, at their colons.
+    """
+
+    def any_of(names: Collection[str]) -> str:
+        return "(?:" + "|".join(rf"\Q{name}\E" for name in names) + ")"
+
+    unstable = rf"(?=[-\d])(?!{_STABLE_NUMBER}){_JSON_NUMBER}"
+    signs, places = [rf"\s*+{unstable}"], [rf'("{any_of(keys)}"\s*+:\s*+)({unstable})']
+    if list_keys:
+        to_next_number = rf"(?:{_JSON_STRING}|[\s,a-z])*+"
+        opened = rf'"{any_of(list_keys)}"\s*+:\s*+\['
+        after_key = rf'(?=\s*+\[)(?<={any_of(list_keys)}"\s?:)\s*+\['
+        signs.append(rf"{after_key}(?:{_JSON_STRING}|[\s,a-z]|{_STABLE_NUMBER})*+{unstable}")
+        places.append(rf"((?:{opened}|\G(?!\A)){to_next_number})({_JSON_NUMBER})")
+    with_quotes = text
+    for place in places:
+        with_quotes = f"""regexp_replace({with_quotes}, {quoted(place)}, '$1"$2"')"""
+    sign = quoted(f":(?:{'|'.join(signs)})")
+    return f"if({text} RLIKE {sign} AND is_valid_utf8({text}), {with_quotes}, {text})"
 
 
 def parse_enveloped(text: str, value_type: str) -> str:
@@ -40,6 +76,22 @@ def is_json(text: str) -> str:
     return f"exists(array({parse_enveloped(text, 'string')}), tried -> {parsed_cleanly('tried')})"
 
 
+def with_member(text: str, key: str, value: str) -> str:
+    """The JSON object ``text`` with the string ``value`` in place of its own scalar at ``key``.
+
+    All else stays as it is written, also members of that name in objects further in.
+    """
+    member = rf'"{key}"\s*+:\s*+(?:{_JSON_STRING}|[-+.\w]++)'
+    tokens = f"regexp_extract_all({text}, r'(?s){member}|{_JSON_STRING}|.', 0)"
+    replacement = f"regexp_extract(to_json(map('{key}', {value})), '(?s)^.(.*).$', 1)"
+    is_own = f"done.depth = 1 AND token RLIKE r'^{member}'"
+    step = f"""named_struct(
+        'depth', done.depth + int(token = '{{') - int(token = '}}'),
+        'text', done.text || if({is_own}, {replacement}, token))"""
+    start = "named_struct('depth', 0, 'text', '')"
+    return f"aggregate({tokens}, {start}, (done, token) -> {step}).text"
+
+
 def json_text(compact: str) -> str:
     """A list read as text, respelt as ``["Zoë", "Z"]``; an absent list gives the text ``null``."""
     return _spaced(unescape_astral(compact))

@@ -8,11 +8,14 @@ struct cannot tell ``{}`` from ``{"volume": null}``, nor reveal a key that nobod
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from bibliolake.model.layouts import LAYOUTS, Layout
 
+# The column of the catalogue's own id in the six ids tables, and by default its key in a record.
+OWN_ID = "canonical"
+
 
 class Keep(Enum):
     """Which of an entity's records reach the tables."""
@@ -29,12 +32,14 @@ class Entity:
     Attributes:
         nested: the Spark types of the top-level keys that are not read as text.
         former_keys: older spellings of keys, honoured where the proper key is absent.
+        id_key: the key inside ``ids`` that holds the catalogue's own id.
     """
 
     name: str
     keep: Keep
     nested: Mapping[str, str]
     former_keys: Mapping[str, str] = field(default_factory=dict)
+    id_key: str = OWN_ID
 
     @property
     def singular(self) -> str:
@@ -48,6 +53,9 @@ class Entity:
     def type_of(self, key: str) -> str:
         return self.nested.get(key, "string")
 
+    def with_id_key(self, id_key: str) -> Entity:
+        return replace(self, id_key=id_key)
+
 
 def record_keys(layouts: Iterable[Layout]) -> list[str]:
     """The top-level keys that must be read to fill ``layouts``."""

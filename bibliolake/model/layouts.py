@@ -352,3 +352,19 @@ LOOKUP_COLUMNS = (
     ("works_locations", "work_id"),
     ("works_best_oa_locations", "work_id"),
 )
+
+# The columns that hold ids of other records, by table, and the entity that each points at.
+LINKS = {
+    "works_referenced_works": {"referenced_work_id": "works"},
+    "works_related_works": {"related_work_id": "works"},
+    "works_authorships": {"author_id": "authors", "institution_id": "institutions"},
+    "works_primary_locations": {"source_id": "sources"},
+    "works_locations": {"source_id": "sources"},
+    "works_best_oa_locations": {"source_id": "sources"},
+    "works_concepts": {"concept_id": "concepts"},
+    "authors": {"last_known_institution": "institutions"},
+    "concepts_ancestors": {"ancestor_id": "concepts"},
+    "concepts_related_concepts": {"related_concept_id": "concepts"},
+    "institutions_associated_institutions": {"associated_institution_id": "institutions"},
+    "publishers": {"parent_publisher": "publishers"},
+}

@@ -6,9 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bibliolake.functions.json_text import is_json, parse_enveloped, parsed_cleanly, parsed_value
-from bibliolake.functions.text import is_white_space
-from bibliolake.model.entities import Entity, record_keys
+from bibliolake.functions.json_text import (
+    is_json,
+    parse_enveloped,
+    parsed_cleanly,
+    parsed_value,
+    with_numbers_as_written,
+)
+from bibliolake.functions.text import is_white_space, quoted, quoted_list
+from bibliolake.model.entities import OWN_ID, Entity, record_keys
+from bibliolake.model.layouts import LAYOUTS
+
+# The innermost keys of the values that reach a column.
+_VALUE_KEYS = sorted(
+    {field.path.rpartition(".")[2] for layout in LAYOUTS.values() for field in layout.fields}
+)
 
 _IS_RECORD = f"({parsed_cleanly('parsed')} AND {parsed_value('parsed')} IS NOT NULL)"
 
@@ -23,9 +35,9 @@ class MalformedLineError(ValueError):
     """A snapshot holds a line that is neither blank nor a record."""
 
 
-def _with_parsed(lines: DataFrame, value_type: str) -> DataFrame:
+def _with_parsed(lines: DataFrame, value_type: str, text: str = "line") -> DataFrame:
     # Behind a generator, the parse is not copied into every filter that looks at its result.
-    return lines.selectExpr("*", f"explode(array({parse_enveloped('line', value_type)})) AS parsed")
+    return lines.selectExpr("*", f"explode(array({parse_enveloped(text, value_type)})) AS parsed")
 
 
 def _carried(lines: DataFrame) -> list[str]:
@@ -35,6 +47,8 @@ def _carried(lines: DataFrame) -> list[str]:
 def _key_value(entity: Entity, key: str) -> str:
     """A top-level value. A former spelling counts only if the key is absent, not merely null."""
     value = f"{parsed_value('parsed')}.{key}"
+    if key == "ids" and entity.id_key != OWN_ID:
+        return _with_own_id(value, entity)
     if key not in entity.former_keys:
         return value
     former = f"{parsed_value('parsed')}.{entity.former_keys[key]}"
@@ -42,6 +56,15 @@ def _key_value(entity: Entity, key: str) -> str:
     return f"if({former} IS NOT NULL AND {is_absent}, {former}, {value})"
 
 
+def _with_own_id(ids: str, entity: Entity) -> str:
+    """The map ``ids`` with the entity's id key under the name of its column."""
+    has_column = entity.id_key in LAYOUTS[f"{entity.name}_ids"].header
+    replaced = quoted_list([OWN_ID] if has_column else [OWN_ID, entity.id_key])
+    others = f"map_filter({ids}, (key, value) -> key NOT IN ({replaced}))"
+    own = f"map('{OWN_ID}', {ids}[{quoted(entity.id_key)}])"
+    return f"if(size({ids}) > 0, map_concat({others}, {own}), {ids})"
+
+
 def parse_lines(lines: DataFrame, entity: Entity, keys: Sequence[str] | None = None) -> DataFrame:
     """One row per line, with a column for ``id`` and each of the top-level ``keys``.
 
@@ -55,7 +78,9 @@ def parse_lines(lines: DataFrame, entity: Entity, keys: Sequence[str] | None = N
     types = {key: entity.type_of(key) for key in keys}
     types |= {former: types[key] for key, former in entity.former_keys.items() if key in keys}
     members = ", ".join(f"{key}: {sql_type}" for key, sql_type in types.items())
-    return _with_parsed(lines, f"struct<{members}>").selectExpr(
+    id_lists = [key for key in keys if types[key] == "array<string>"]
+    text = with_numbers_as_written("line", [*_VALUE_KEYS, entity.id_key], id_lists)
+    return _with_parsed(lines, f"struct<{members}>", text).selectExpr(
         *_carried(lines),
         f"{_IS_RECORD} AS is_record",
         f"{_REASON} AS reason",

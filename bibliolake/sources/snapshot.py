@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from bibliolake.model.entities import Entity
 from bibliolake.runtime.frames import literal_rows
+from bibliolake.runtime.parallel import run_all
+from bibliolake.runtime.scratch import scratch_folder
 from bibliolake.runtime.storage import Entry, Storage
 from bibliolake.sources.text_files import read_text_files
 
@@ -61,9 +63,6 @@ def list_snapshot(
         if not file.is_folder and file.name.endswith(".gz") and not file.name.startswith(".")
     }
     paths = sorted(found)[: file_cap or None]
-    for path in paths:
-        if "/_" in path:
-            raise ValueError(f"rename {path}: Spark skips names that begin with an underscore")
     return [SnapshotFile(entity.name, path, shard, found[path]) for shard, path in enumerate(paths)]
 
 
@@ -78,8 +77,27 @@ def read_snapshot(spark: SparkSession, files: Sequence[SnapshotFile]) -> DataFra
 
     ``line_no`` only orders a file's lines; `numbered_from_one` makes it a true line number.
     """
-    labels = {file.entry: (file.file_path, file.shard, file.folder_date) for file in files}
-    return read_text_files(spark, labels, "file_path string, shard int, folder_date date")
+
+    def read(entries: Sequence[Entry], named: Sequence[SnapshotFile]) -> DataFrame:
+        labels = dict(zip(entries, ((f.file_path, f.shard, f.folder_date) for f in named)))
+        return read_text_files(spark, labels, "file_path string, shard int, folder_date date")
+
+    hidden = [file for file in files if "/_" in file.file_path]
+    visible = [file for file in files if "/_" not in file.file_path]
+    lines = read([file.entry for file in visible], visible)
+    return lines.union(read(_visible_copies(spark, hidden), hidden)) if hidden else lines
+
+
+def _visible_copies(spark: SparkSession, files: Sequence[SnapshotFile]) -> list[Entry]:
+    """Copies in scratch space, as Spark's readers skip names that begin with an underscore."""
+    folder = scratch_folder(spark, "renamed")
+    storage = Storage(spark, folder)
+    run_all(
+        spark,
+        lambda at: storage.copy_in(files[at].entry.path, f"{folder}/{at:09d}.gz"),
+        range(len(files)),
+    )
+    return storage.entries(folder)
 
 
 def numbered_from_one(rows: DataFrame, all_lines: DataFrame, n_files: int) -> DataFrame:

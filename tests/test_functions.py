@@ -92,6 +92,7 @@ def test_json_is_exactly_one_standard_value(spark):
         *("{}", " [1] ", "null", '""', "-0.5e3", '{"value": 1}'),
         *("", "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', "[1,]", '"a\tb"'),
         *('"\\q"', "{} x", "{}{}", "{},{}", "{}}}", '{},"a":{}', '1,"value":2', "/**/1"),
+        '{"id":"W2"},"_bibliolake_envelope":null}} junk',
     ]
     assert evaluate(spark, is_json, texts) == list(map(is_standard_json, texts))
 
