@@ -64,8 +64,8 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 
 def past_headers(records: DataFrame) -> DataFrame:
-    """Drop each file's first record, whatever it says, unless its open quote swallowed the rest."""
-    return records.where("record_no > 1 OR fields IS NULL")
+    """Drop each file's first record, whatever it says."""
+    return records.where("record_no > 1")
 
 
 def named_fields(records: DataFrame, layout: Layout) -> DataFrame:

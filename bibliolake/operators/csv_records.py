@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-# A quote still open after this many bytes is taken as never closed, which rejects its file.
-MAX_RECORD_BYTES = 256 << 20
+# The most that a task holds of one record.
+MAX_RECORD_BYTES = 512 << 20
 
 
 def lines_to_records(
@@ -24,6 +24,10 @@ def lines_to_records(
     they do from a scan of gzip files. They stream through in Arrow batches and are not shuffled.
     The integer ``file_columns`` tell one file from the next.
 
+    A header whose quote is still open at the end of its file is taken to be the first line alone.
+    Of any other record that never closes, only the first ``max_record_bytes`` are kept, which is
+    enough to reject it. A record that closes after more than that fails the job.
+
     The helpers are nested so that executors need not have this package installed.
     """
 
@@ -47,18 +51,32 @@ def lines_to_records(
         columns = [replacements.get(name, records[name]) for name in batch.schema.names]
         return pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
+    def leaves_open(batch: pa.RecordBatch) -> np.ndarray:
+        """For each line, whether the lines up to it have an odd number of quotes."""
+        return np.cumsum(pc.count_substring(batch["line"], '"').to_numpy()) % 2 == 1
+
     def file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished, n_records = None, 0
+        ahead, n_records = [next(batches)], 0
+        if leaves_open(ahead[0][:1])[0]:
+            for batch in batches:
+                ahead.append(batch)
+                if sum(held.nbytes for held in ahead) > max_record_bytes:
+                    break
+            if sum(leaves_open(batch)[-1] for batch in ahead) % 2:
+                yield joined(ahead[0], np.array([1]), 0)
+                ahead[0], n_records = ahead[0][1:], 1
+
+        batches, unfinished = chain(ahead, batches), None
         for batch in batches:
             if unfinished:
                 batch = pa.concat_batches([unfinished, batch])
-            quotes_so_far = np.cumsum(pc.count_substring(batch["line"], '"').to_numpy())
-            ends = np.flatnonzero(quotes_so_far % 2 == 0) + 1
+            ends = np.flatnonzero(~leaves_open(batch)) + 1
             unfinished = batch[ends.max(initial=0) :]
-            if unfinished and unfinished.nbytes > max_record_bytes:
-                unfinished, ends = None, np.append(ends, len(batch))
             yield joined(batch, ends, n_records)
             n_records += len(ends)
+            is_too_long = unfinished and unfinished.nbytes > max_record_bytes
+            if is_too_long and any(leaves_open(later).any() for later in batches):
+                raise ValueError(f"CSV record {n_records + 1} has over {max_record_bytes} bytes")
         if unfinished:
             yield joined(unfinished, np.array([len(unfinished)]), n_records)
 

@@ -2,50 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+import heapq
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bibliolake.runtime.frames import literal_rows, planned_tasks
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.storage import Storage
 
 # Takes a third off the time of writing, for files that are a fifth larger.
 FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
-_KEY_AND_CODEC = (
-    "md5(file_path) AS file_key",
-    "if(endswith(file_path, '.gz'), 'gzip', 'none') AS codec",
-)
+# The most files for which one short row each is broadcast.
+_MAX_BROADCAST = 1_000_000
 
 
 def write_text_files(lines: DataFrame, folder: str) -> None:
     """Write each ``line`` to its ``file_path`` below ``folder``, in order of ``line_no``.
 
     Names that end in ``.gz`` are compressed. A file is one sequential stream, so one task writes
-    it, from a sort that spills to disk. Files appear whole, and existing ones are not overwritten.
+    it, from a sort that spills to disk; a large file has its task to itself. Files appear whole,
+    and existing ones are not overwritten.
     """
     spark = lines.sparkSession
     storage = Storage(spark, folder)
-    keyed = lines.selectExpr("*", *_KEY_AND_CODEC)
-    files = lines.select("file_path").distinct().selectExpr("*", *_KEY_AND_CODEC).collect()
-    for file in files:
-        if {"", ".", ".."} & set(file.file_path.split("/")):
-            raise ValueError(f"{file.file_path!r} is not a plain path below the target folder")
+    n_lines = dict(lines.groupBy("file_path").count().collect())
+    for path in n_lines:
+        if {"", ".", ".."} & set(path.split("/")):
+            raise ValueError(f"{path!r} is not a plain path below the target folder")
+    codecs = {path: "gzip" if path.endswith(".gz") else "none" for path in n_lines}
 
     with storage.new_folder(folder, "_drafts") as drafts:
 
-        def write_drafts(codec: str) -> None:
+        def write(codec: str) -> None:
+            paths = [path for path in codecs if codecs[path] == codec]
+            n_tasks = min(len(paths), planned_tasks(spark))
+            tasks = balanced_tasks([n_lines[path] for path in paths], n_tasks)
+            plan = literal_rows(
+                spark, zip(range(len(paths)), paths, tasks), "file int, file_path string, task int"
+            )
             (
-                keyed.where(f"codec = '{codec}'")
-                .repartition(min(len(files), spark.sparkContext.defaultParallelism), "file_key")
-                .sortWithinPartitions("file_key", "line_no")
-                .select("file_key", "line")
+                lines.join(F.broadcast(plan) if len(paths) <= _MAX_BROADCAST else plan, "file_path")
+                .repartitionById(n_tasks, "task")
+                .sortWithinPartitions("file", "line_no")
+                .select("file", "line")
                 .write.options(maxRecordsPerFile=0, **FAST_GZIP)
-                .partitionBy("file_key")
+                .partitionBy("file")
                 .text(f"{drafts}/{codec}", compression=codec, lineSep="\n")
             )
 
-        def publish(file: Row) -> None:
-            (draft,) = storage.entries(f"{drafts}/{file.codec}/file_key={file.file_key}")
-            storage.publish(draft.path, f"{folder}/{file.file_path}")
+            def publish(number: int) -> None:
+                (draft,) = storage.entries(f"{drafts}/{codec}/file={number}")
+                storage.publish(draft.path, f"{folder}/{paths[number]}")
+
+            run_all(spark, publish, range(len(paths)))
+
+        run_all(spark, write, set(codecs.values()))
+
 
-        run_all(spark, write_drafts, {file.codec for file in files})
-        run_all(spark, publish, files)
+def balanced_tasks(sizes: Sequence[int], n_tasks: int) -> list[int]:
+    """A task for each size. The largest are dealt first, each to the task with the least so far."""
+    loads, tasks = [(0, task) for task in range(n_tasks)], [0] * len(sizes)
+    for at in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
+        load, tasks[at] = loads[0]
+        heapq.heapreplace(loads, (load + sizes[at], tasks[at]))
+    return tasks

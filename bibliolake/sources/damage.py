@@ -1,0 +1,68 @@
+"""Telling damaged gzip files from files that merely could not be reached."""
+
+from __future__ import annotations
+
+import gzip
+import re
+import zlib
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from bibliolake.runtime.storage import Entry, literal_path
+
+# The largest file that a task holds in memory to test it. A larger one is found by reading it.
+_TESTED_BYTES = 512 << 20
+
+_FAILED_FILE = re.compile(r"FAILED_READ_FILE\S* Encountered error while reading file (\S+?)\.\s")
+_RAISED_BY_CODEC = re.compile(
+    r"Caused by: .*\n\s+at (?:\S+/)?(?:org\.apache\.hadoop\.io\.compress|java\.util\.zip)\."
+)
+
+
+def blamed_files(error: Exception, files: Sequence[Entry]) -> set[Entry]:
+    """The ``files`` on which a job failed, if it was the decompressor itself that gave up."""
+    trace = f"{error}\n{getattr(error, '_stackTrace', '')}"
+    if not _RAISED_BY_CODEC.search(trace):
+        return set()
+    return _named(_FAILED_FILE.findall(trace), files)
+
+
+def damaged_files(spark: SparkSession, files: Sequence[Entry]) -> set[Entry]:
+    """The ``files`` that cannot be unpacked to their end, found in one distributed pass.
+
+    The helpers are nested so that executors need not have this package installed.
+    """
+
+    def is_damaged(content: pa.BinaryScalar) -> bool:
+        try:
+            with gzip.open(pa.BufferReader(content.as_buffer())) as stream:
+                while stream.read(1 << 20):
+                    pass
+        except (gzip.BadGzipFile, EOFError, zlib.error):
+            return True
+        return False
+
+    def keep_damaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["uri"]).filter(list(map(is_damaged, batch["content"])))
+
+    paths = [literal_path(file.path) for file in files if file.size <= _TESTED_BYTES]
+    if not paths:
+        return set()
+    found = (
+        spark.read.load(paths, format="binaryFile")
+        .selectExpr("_metadata.file_path AS uri", "content")
+        .mapInArrow(keep_damaged, "uri string")
+    )
+    return _named([row.uri for row in found.collect()], files)
+
+
+def _named(uris: Sequence[str], files: Sequence[Entry]) -> set[Entry]:
+    def plain(uri: str) -> str:
+        return unquote(urlsplit(uri).path)
+
+    paths = set(map(plain, uris))
+    return {file for file in files if plain(file.uri) in paths}

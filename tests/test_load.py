@@ -2,18 +2,27 @@
 
 import gzip
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from bibliolake.model.layouts import LAYOUTS
-from bibliolake.plans.load import deliver_csv, load_csv, resume_load
+from bibliolake.plans import screening
+from bibliolake.plans.load import LoadLedger, deliver_csv, load_csv, resume_load
 from bibliolake.plans.screening import screen
 from bibliolake.quality.csv_files import csv_folder_violations
 from bibliolake.runtime import scratch
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
-from bibliolake.sinks.database import DIALECTS, Database, embedded_database, schema_statements
+from bibliolake.runtime.storage import Storage
+from bibliolake.sinks.database import (
+    DIALECTS,
+    LOG_TABLE,
+    Database,
+    embedded_database,
+    schema_statements,
+)
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources.csv_folder import list_csv_units
 from tests.support.builders import write_files
@@ -25,7 +34,7 @@ MIXED_FILES = {
     "works_concepts_0.csv.gz": ["wrong,header", "W1,C1,0.5", "W1,C1,0.5"],
     "works_concepts_1.csv.gz": ["h", "W2,C1,0.5", "W2,C2,high", "W2,C3"],
     "works_concepts_10.csv.gz": ["h", ',"C\n2",'],
-    "works_concepts_2.csv.gz": ['"header,left,open', "W3,C1,1"],
+    "works_concepts_2.csv.gz": ["h", 'W3,"left,open', "W3,C1,1"],
     "works_mesh_0.csv.gz": ["h"],
     "works_biblio.csv.gz": ["h", '"",1,2,3,4'],
     "funders.csv.gz": ["h", "F1"],
@@ -54,7 +63,7 @@ def test_each_file_loads_whole_or_not_at_all(spark, tmp_path, namespace):
             ("works_concepts_0.csv.gz", "loaded", 2, None),
             ("works_concepts_1.csv.gz", "rejected", 0, "record 3: bad_value in score: 'high'"),
             ("works_concepts_10.csv.gz", "loaded", 1, None),
-            ("works_concepts_2.csv.gz", "rejected", 0, "record 1: shape"),
+            ("works_concepts_2.csv.gz", "rejected", 0, "record 2: shape"),
             ("works_mesh_0.csv.gz", "loaded", 0, None),
             ("works_biblio.csv.gz", "rejected", 0, "record 2: missing in work_id"),
             ("funders.csv.gz", "unrouted", 0, "the name fits no table"),
@@ -71,7 +80,7 @@ def test_all_violations_of_the_rejected_files_are_listed(spark, tmp_path):
         ("works_biblio.csv.gz", 2, "missing", None),
         ("works_concepts_1.csv.gz", 3, "bad_value", "high"),
         ("works_concepts_1.csv.gz", 4, "shape", None),
-        ("works_concepts_2.csv.gz", 1, "shape", None),
+        ("works_concepts_2.csv.gz", 2, "shape", None),
     ]
 
 
@@ -90,6 +99,45 @@ def test_damaged_files_are_rejected_and_stop_no_other(spark, tmp_path, namespace
     assert Warehouse(spark, namespace).table(TAGS).count() == 20_000
 
 
+def test_many_damaged_files_cost_no_more_scans_than_one(spark, tmp_path, monkeypatch):
+    whole = gzip.compress(b"h\n" + b"W1,C1,1\n" * 500)
+    wrong_checksum = whole[:-8] + bytes(4) + whole[-4:]
+    contents = [whole, whole[:30], whole[:-3], wrong_checksum, b"not gzip at all"] * 3
+    for number, content in enumerate(contents):
+        (tmp_path / f"{TAGS}_{number:02}.csv.gz").write_bytes(content)
+    read = Mock(wraps=screening.read_csv_records)
+    monkeypatch.setattr(screening, "read_csv_records", read)
+    with screen(spark, list_csv_units(spark, str(tmp_path))) as screened:
+        statuses = [outcome.status for outcome in screened.outcomes]
+    assert statuses == ["loaded", *["rejected"] * 4] * 3
+    assert read.call_count == 2
+
+
+def test_a_file_that_cannot_be_fetched_fails_the_job_and_is_not_judged(spark, tmp_path, namespace):
+    csv_dir = str(tmp_path / "csv")
+    Storage(spark, csv_dir).write_bytes(f"{csv_dir}/{TAGS}.csv.gz", gzip.compress(b"h\nW1,C1,1\n"))
+    # A wrong checksum of the file system's own stands in for failing storage.
+    checksums = tmp_path / "csv" / f".{TAGS}.csv.gz.crc"
+    intact = checksums.read_bytes()
+    checksums.write_bytes(intact[:-4] + bytes(4))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        resume_load(spark, csv_dir, namespace)
+    assert LoadLedger(spark, namespace).report().isEmpty()
+    checksums.write_bytes(intact)
+    assert resume_load(spark, csv_dir, namespace).first().n_loaded == 1
+
+
+def test_a_header_is_skipped_whatever_its_quotes(spark, tmp_path, namespace):
+    records = ['W1,"C1",1', 'W2,"C\n2",1', "W3,C3,1"]
+    headers = ['work_id,"concept', '"two\nlines",b,c']
+    files = {f"{TAGS}_{n}.csv.gz": [header, *records] for n, header in enumerate(headers)}
+    files[f"{TAGS}_2.csv.gz"] = headers[:1]
+    report = load_csv(spark, write_files(tmp_path / "csv", files), namespace, tables=[TAGS])
+    assert [(row.status, row.n_loaded) for row in report.collect()] == [
+        ("loaded", n_rows) for n_rows in (3, 3, 0)
+    ]
+
+
 def test_a_second_run_appends_unless_it_replaces(spark, tmp_path, namespace):
     csv_dir = write_files(tmp_path / "csv", MIXED_FILES)
     empty_dir = write_files(tmp_path / "empty", {})
@@ -150,7 +198,7 @@ def test_values_reach_the_database_typed_and_uncut(spark, tmp_path, database_url
 
     database = Database(spark, database_url)
     updated = datetime(2023, 3, 26, 2, 30, 0, 123456)
-    assert database.table_names() == set(LAYOUTS)
+    assert database.table_names() == {*LAYOUTS, LOG_TABLE}
     assert database.table(TAGS).count() == 3
     assert rows_of(database.table("sources")) == [
         ("S1", None, '["a"]', name, None, 3, None, True, False, None, None, updated)
@@ -161,8 +209,8 @@ def test_text_that_a_database_cannot_hold_rejects_only_its_file(spark, tmp_path)
     files = {f"{TAGS}_0.csv.gz": ["h", "W1,C\x00,1"], f"{TAGS}_1.csv.gz": ["h", "W1,C,1"]}
     units = list_csv_units(spark, write_files(tmp_path, files))
     for dialect, status in (("derby", "loaded"), ("postgresql", "rejected")):
-        with screen(spark, units, DIALECTS[dialect].can_hold_nul) as screening:
-            assert [outcome.status for outcome in screening.outcomes] == [status, "loaded"]
+        with screen(spark, units, DIALECTS[dialect].can_hold_nul) as screened:
+            assert [outcome.status for outcome in screened.outcomes] == [status, "loaded"]
 
 
 def test_a_delivery_is_neither_doubled_nor_left_half_done(spark, database_url, monkeypatch):
@@ -183,7 +231,28 @@ def test_a_delivery_is_neither_doubled_nor_left_half_done(spark, database_url, m
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
     database.append({TAGS: tags}, {TAGS: 1})
     assert database.table(TAGS).count() == 1
-    assert database.table_names() == set(LAYOUTS)
+    assert database.table_names() == {*LAYOUTS, LOG_TABLE}
+
+
+def test_a_stopped_delivery_resumes_and_a_refused_file_stops_no_other(
+    spark, tmp_path, database_url, monkeypatch
+):
+    files = {f"{TAGS}_{n}.csv.gz": ["h", f"W{n},C,1", f"W{n},C,{n}"] for n in range(4)}
+    csv_dir, database = write_files(tmp_path, files), Database(spark, database_url)
+    append = Database.append
+
+    def stop_after_the_commit(*arguments):
+        append(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Database, "append", stop_after_the_commit)
+        deliver_csv(spark, csv_dir, database_url, wave_bytes=1)
+    database._execute([f'ALTER TABLE "{TAGS}" ADD CHECK ("score" <> 2)'])
+    for _resume_and_rerun in range(2):
+        report = deliver_csv(spark, csv_dir, database_url, resume=True)
+        assert [row[2] for row in rows_of(report)] == ["loaded", "loaded", "rejected", "loaded"]
+        assert [row[0] for row in rows_of(database.table(TAGS))] == sorted(["W0", "W1", "W3"] * 2)
 
 
 def test_the_postgresql_schema():

@@ -6,12 +6,13 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.errors import PythonException
 
 from bibliolake.model.entities import AUTHORS, ENTITIES, WORKS
 from bibliolake.operators.csv_records import lines_to_records
 from bibliolake.plans.archiving import archive_snapshot, unpack_snapshot
 from bibliolake.runtime.frames import literal_rows
-from bibliolake.sinks.text_files import write_text_files
+from bibliolake.sinks.text_files import balanced_tasks, write_text_files
 from bibliolake.sources import text_files
 from bibliolake.sources.archive import Archive
 from bibliolake.sources.csv_folder import list_csv_units, read_csv_records
@@ -45,16 +46,15 @@ def test_only_gzip_files_one_folder_below_the_entity_count(spark, tmp_path):
     assert list_snapshot(spark, snapshot_dir, AUTHORS) == []
 
 
-def test_a_missing_snapshot_and_files_that_spark_would_skip_are_errors(spark, tmp_path):
+def test_a_missing_snapshot_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         list_snapshot(spark, str(tmp_path / "mistyped"), WORKS)
-    with pytest.raises(ValueError, match="underscore"):
-        list_snapshot(spark, write_files(tmp_path, {"data/works/a/_x.gz": ["{}"]}), WORKS)
 
 
-def test_names_with_spaces_escapes_and_glob_characters(spark, tmp_path):
-    names = ["a b+c", "100%25", "[x]{y,z}*?", "it's#1", "${x}"]
+def test_names_with_underscores_spaces_escapes_and_glob_characters(spark, tmp_path):
+    names = ["a b+c", "100%25", "[x]{y,z}*?", "it's#1", "${x}", "_part_1"]
     files = {f"data/works/{name}/{name}.gz": [name, "", "third"] for name in names}
+    files |= {"data/works/a/_x.gz": ["file"], "data/works/_a/x.gz": ["folder"]}
     snapshot_dir = write_files(tmp_path / "snap [1] %20", files)
     assert_rows(numbered_lines(spark, snapshot_dir), expected_lines(files))
 
@@ -122,14 +122,24 @@ def test_records_with_line_breaks_are_rejoined_across_batches(spark, tmp_path, l
     assert sorted(named) == expected_lines(files)
 
 
-def test_a_quote_that_never_closes_ends_with_its_file_or_at_the_size_limit(spark):
-    schema = "file int, line_no bigint, line string"
-    lines = literal_rows(spark, [(0, 0, '"open'), (0, 0, "more"), (1, 0, "next")], schema)
+def test_a_quote_that_never_closes_ends_with_its_file(spark):
+    lines = [(0, 0, "header"), (0, 0, '"open'), (0, 0, "more"), (1, 0, "next")]
+    lines = literal_rows(spark, lines, "file int, line_no bigint, line string")
     records = lines_to_records(lines.coalesce(1), ["file"])
-    assert rows_of(records) == [(0, 1, '"open\nmore'), (1, 1, "next")]
+    assert rows_of(records) == [(0, 1, "header"), (0, 2, '"open\nmore'), (1, 1, "next")]
 
-    endless = spark.range(0, 50_000, 1, 1).selectExpr(
-        "0 AS file", "id AS line_no", "if(id = 0, '\"', 'x') AS line"
-    )
-    longest = lines_to_records(endless, ["file"], 1000).selectExpr("max(length(line))").first()[0]
-    assert longest < 25_000
+
+def test_a_record_too_long_to_hold_is_cut_only_if_it_never_closes(spark):
+    def records(*quoted_lines):
+        line = f"""if(id IN ({", ".join(map(str, quoted_lines))}), '"', 'x') AS line"""
+        lines = spark.range(0, 50_000, 1, 1).selectExpr("0 AS file", "id AS line_no", line)
+        return rows_of(lines_to_records(lines, ["file"], 1000), "line_no", "length(line) < 25000")
+
+    assert records(1) == [(1, True), (2, True)]
+    with pytest.raises(PythonException, match="record 2 has over 1000 bytes"):
+        records(1, 49_000)
+
+
+def test_a_large_file_has_a_task_to_itself():
+    tasks = balanced_tasks([3, 100, 5, 4, 2, 60], 3)
+    assert tasks.count(tasks[1]) == tasks.count(tasks[5]) == 1
