@@ -2,67 +2,103 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bibliolake.model.entities import ENTITIES, Entity
+from bibliolake.model.entities import ENTITIES, OWN_ID, Entity
 from bibliolake.model.layouts import Layout
 from bibliolake.operators.unnest import typed_rows
 from bibliolake.plans.export import export_entities, export_works
 from bibliolake.plans.intake import take_in
 from bibliolake.plans.load import load_csv
+from bibliolake.plans.resumable import write_in_waves
 from bibliolake.quality.records import value_problems
-from bibliolake.runtime.frames import union_all
 from bibliolake.runtime.parallel import run_all, run_together
-from bibliolake.runtime.scratch import store
+from bibliolake.runtime.scratch import read_parquet, store
 from bibliolake.sinks.warehouse import Warehouse
-from bibliolake.sources.snapshot import list_snapshot
+from bibliolake.sources.snapshot import SnapshotFile, list_snapshot
+
+_PROBLEMS_SCHEMA = (
+    "table_name string, column_name string, problem string, n_rows bigint, n_files bigint,"
+    " first_file string"
+)
 
 
 def build_through_csv(
-    spark: SparkSession, snapshot_dir: str, csv_dir: str, namespace: str
+    spark: SparkSession,
+    snapshot_dir: str,
+    csv_dir: str,
+    namespace: str,
+    *,
+    resume: bool = False,
+    id_key: str = OWN_ID,
 ) -> DataFrame:
     """Export the snapshot as CSV and replace the namespace's tables by loading that CSV.
 
     Malformed lines are quarantined in the CSV folder. A bad value rejects one input file's rows of
     a works table, or the whole of any other table. Returns the report of the load.
     """
+    options = {"quarantine": True, "resume": resume, "id_key": id_key}
     run_together(
         spark,
-        partial(export_works, spark, snapshot_dir, csv_dir, quarantine=True),
-        partial(export_entities, spark, snapshot_dir, csv_dir, quarantine=True),
+        partial(export_works, spark, snapshot_dir, csv_dir, **options),
+        partial(export_entities, spark, snapshot_dir, csv_dir, **options),
     )
     return load_csv(spark, csv_dir, namespace, replace=True)
 
 
 def build_directly(
-    spark: SparkSession, snapshot_dir: str, namespace: str, *, quarantine: bool = False
+    spark: SparkSession,
+    snapshot_dir: str,
+    namespace: str,
+    *,
+    quarantine: bool = False,
+    resume: bool = False,
+    wave_bytes: int | None = None,
+    id_key: str = OWN_ID,
 ) -> DataFrame:
     """Replace the namespace's tables by the snapshot's rows, with no CSV in between.
 
     No row is dropped for a bad or missing value: the cell is null, and the returned report counts
     such cells by column. The report and the malformed lines are kept beside the tables, in
     ``_value_problems`` and ``_quarantine``. A malformed line fails the job unless ``quarantine``
-    is set.
+    is set. Works and authors are taken in waves of ``wave_bytes``; with ``resume``, the waves that
+    a stopped build has finished are kept.
     """
     warehouse = Warehouse(spark, namespace).create_tables()
     location = warehouse.location
 
-    def build(entity: Entity) -> DataFrame:
-        files = list_snapshot(spark, snapshot_dir, entity)
-        with take_in(spark, entity, files, quarantine) as intake:
+    def write_wave(entity: Entity, files: Sequence[SnapshotFile], folder: str) -> None:
+        with take_in(spark, entity.with_id_key(id_key), files, quarantine) as intake:
 
             def write_table(layout: Layout) -> None:
-                warehouse.replace(layout.name, typed_rows(intake.records, layout))
+                rows = typed_rows(intake.records, layout)
+                rows.write.mode("overwrite").parquet(f"{folder}/{layout.name}")
 
             problems = value_problems(intake.records, entity)
-            stored_problems, *_ = run_together(
+            run_together(
                 spark,
-                partial(store, problems, f"{location}/_value_problems/{entity.name}"),
-                partial(store, intake.malformed, f"{location}/_quarantine/{entity.name}"),
+                partial(store, problems, f"{folder}/_value_problems/{entity.name}"),
+                partial(store, intake.malformed, f"{folder}/_quarantine/{entity.name}"),
                 *(partial(write_table, layout) for layout in entity.layouts),
             )
-            return stored_problems
 
-    return union_all(run_all(spark, build, ENTITIES.values()))
+    def build(entity: Entity) -> None:
+        files, write = list_snapshot(spark, snapshot_dir, entity), partial(write_wave, entity)
+        write_in_waves(spark, entity, files, location, write, resume, wave_bytes)
+        run_all(spark, warehouse.refresh, (layout.name for layout in entity.layouts))
+
+    run_all(spark, build, ENTITIES.values())
+    reports = (f"{location}/_value_problems/{name}" for name in ENTITIES)
+    return (
+        read_parquet(spark, _PROBLEMS_SCHEMA, *reports)
+        .groupBy("table_name", "column_name", "problem")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(n_files) AS n_files"),
+            F.expr("min(first_file) AS first_file"),
+        )
+    )

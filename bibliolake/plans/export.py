@@ -6,32 +6,42 @@ A CSV folder ends up holding::
     <other table>/part-*.csv.gz
     _quarantine/<entity>/                    malformed lines, as Parquet
     _unknown_fields/<entity>/                keys that no column takes, as Parquet
-    _journal/                                the works shards that are finished
+    _journal/, _waves/                       the input files that are finished
+
+`export_flat_csv` writes named files side by side instead, for loaders that expect those.
 
 Values are written as the snapshot has them. Whether they convert is for the load to decide.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.model.entities import OTHER_ENTITIES, WORKS, Entity
+from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, OWN_ID, WORKS, Entity
 from bibliolake.model.layouts import Layout
-from bibliolake.operators.unnest import row_count_in_record, text_rows
+from bibliolake.operators.unnest import text_rows
 from bibliolake.plans.intake import take_in
+from bibliolake.plans.resumable import entity_waves, write_in_waves
 from bibliolake.quality.inventory import csv_unit_inventory
 from bibliolake.quality.records import refuse_unknown_fields, unknown_fields
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all, run_together
-from bibliolake.runtime.scratch import store
+from bibliolake.runtime.scratch import store, temporary_folder
 from bibliolake.runtime.waves import in_waves
-from bibliolake.sinks.csv_tables import shard_writer, write_csv, write_csv_shards, write_empty_shard
+from bibliolake.sinks.csv_tables import (
+    shard_writer,
+    write_csv,
+    write_csv_shards,
+    write_empty_shards,
+)
+from bibliolake.sinks.flat_csv import FlatCsvFolder
 from bibliolake.sources.csv_folder import list_csv_units
 from bibliolake.sources.snapshot import SnapshotFile, list_snapshot
 
@@ -55,6 +65,7 @@ def export_works(
     resume: bool = False,
     stop_after: int | None = None,
     wave_bytes: int | None = None,
+    id_key: str = OWN_ID,
 ) -> list[FinishedShard]:
     """Flatten the works of a snapshot into twelve tables with one shard per input file.
 
@@ -63,7 +74,8 @@ def export_works(
     again and unfinished ones are replaced; files that were added at the end of the snapshot are
     picked up too. ``stop_after`` ends the run after that many files, to be resumed later.
 
-    A malformed line fails the job unless ``quarantine`` is set. Returns all finished shards.
+    ``id_key`` is the key inside ``ids`` that holds the catalogue's own id. A malformed line fails
+    the job unless ``quarantine`` is set. Returns all finished shards.
     """
     files = list_snapshot(spark, snapshot_dir, WORKS)
     journal = _journal(spark, csv_dir)
@@ -76,7 +88,7 @@ def export_works(
 
     pending = files[len(finished) :][:stop_after]
     for wave in in_waves(spark, pending, wave_bytes) if files else [[]]:
-        _export_wave(spark, wave, csv_dir, quarantine, keep_other_shards=bool(finished))
+        _export_wave(spark, wave, csv_dir, quarantine, id_key, keep_other_shards=bool(finished))
         shards = [(file.file_path, file.shard, file.size) for file in wave]
         journal.append({"run": run, "starts_over": False, "shards": shards})
         finished.extend(FinishedShard(*shard, run) for shard in shards)
@@ -114,34 +126,78 @@ def export_entities(
     quarantine: bool = False,
     strict_fields: bool = False,
     entities: Sequence[Entity] = OTHER_ENTITIES,
+    resume: bool = False,
+    wave_bytes: int | None = None,
+    id_key: str = OWN_ID,
 ) -> None:
     """Flatten authors, concepts, institutions, publishers and sources into nineteen tables.
 
     A positive ``file_cap`` makes a trial export from that many files of each entity. A malformed
-    line fails the job unless ``quarantine`` is set. Keys that no column takes are reported, and
-    fail the job if ``strict_fields`` is set. Earlier output is replaced.
+    line fails the job unless ``quarantine`` is set. Keys that no column takes are reported for each
+    wave, and fail the job if ``strict_fields`` is set. Earlier output is replaced; ``resume``,
+    ``wave_bytes`` and ``id_key`` are as for `export_works`.
     """
 
-    def export(entity: Entity) -> None:
-        files = list_snapshot(spark, snapshot_dir, entity, file_cap)
-        with take_in(spark, entity, files, quarantine) as intake:
+    def write_wave(entity: Entity, files: Sequence[SnapshotFile], folder: str) -> None:
+        with take_in(spark, entity.with_id_key(id_key), files, quarantine) as intake:
             unknown = unknown_fields(intake.records, entity)
             if strict_fields:
                 refuse_unknown_fields(unknown)
 
             def write_table(layout: Layout) -> None:
-                write_csv(text_rows(intake.records, layout), f"{csv_dir}/{layout.name}")
+                write_csv(text_rows(intake.records, layout), f"{folder}/{layout.name}")
 
             run_together(
                 spark,
                 *(partial(write_table, layout) for layout in entity.layouts),
-                partial(store, intake.malformed, f"{csv_dir}/_quarantine/{entity.name}"),
-                partial(store, unknown, f"{csv_dir}/_unknown_fields/{entity.name}"),
+                partial(store, intake.malformed, f"{folder}/_quarantine/{entity.name}"),
+                partial(store, unknown, f"{folder}/_unknown_fields/{entity.name}"),
             )
 
+    def export(entity: Entity) -> None:
+        files = list_snapshot(spark, snapshot_dir, entity, file_cap)
+        write = partial(write_wave, entity)
+        write_in_waves(spark, entity, files, csv_dir, write, resume, wave_bytes)
+
     run_all(spark, export, entities)
 
 
+def export_flat_csv(
+    spark: SparkSession,
+    snapshot_dir: str,
+    csv_dir: str,
+    id_key: str = OWN_ID,
+    *,
+    quarantine: bool = False,
+    wave_bytes: int | None = None,
+) -> None:
+    """Flatten a whole snapshot into files with one header each, directly in ``csv_dir``.
+
+    The n-th works file gives ``<table>_<n>.csv.gz`` for each works table, and every other table is
+    one ``<table>.csv.gz``. ``id_key`` is the key inside ``ids`` that holds the catalogue's own id.
+    Files of an earlier export are overwritten, and its surplus shards are left as a header alone.
+    A malformed line fails the job unless ``quarantine`` is set.
+    """
+
+    def export(entity: Entity) -> None:
+        files = list_snapshot(spark, snapshot_dir, entity)
+        shard = "shard" if entity is WORKS else "0 AS shard"
+        for number, wave in enumerate(entity_waves(spark, entity, files, wave_bytes) or [[]]):
+            with take_in(spark, entity.with_id_key(id_key), wave, quarantine) as intake:
+                rows = ((t, text_rows(intake.records, t, shard)) for t in entity.layouts)
+                malformed = intake.malformed.write.mode("append" if number else "overwrite")
+                run_together(
+                    spark,
+                    *(partial(output.add, *table) for table in rows),
+                    partial(malformed.parquet, f"{csv_dir}/_quarantine/{entity.name}"),
+                )
+
+    with temporary_folder(spark, "csv-parts") as parts_dir:
+        output = FlatCsvFolder(spark, csv_dir, parts_dir)
+        run_all(spark, export, ENTITIES.values())
+        output.finish(n_works_files=len(list_snapshot(spark, snapshot_dir, WORKS)))
+
+
 def _journal(spark: SparkSession, csv_dir: str) -> Journal:
     return Journal(spark, f"{csv_dir}/_journal")
 
@@ -162,16 +218,18 @@ def _export_wave(
     files: Sequence[SnapshotFile],
     csv_dir: str,
     quarantine: bool,
+    id_key: str,
     keep_other_shards: bool,
 ) -> None:
-    with take_in(spark, WORKS, files, quarantine) as intake:
-        filled = _filled_shards(intake.records)
+    with take_in(spark, WORKS.with_id_key(id_key), files, quarantine) as intake:
 
         def write_table(layout: Layout) -> None:
-            folder = f"{csv_dir}/{layout.name}"
-            write_csv_shards(text_rows(intake.records, layout, "shard"), folder, keep_other_shards)
-            empty = [file.shard for file in files if (layout.name, file.shard) not in filled]
-            run_all(spark, partial(write_empty_shard, spark, layout, folder), empty)
+            folder, written = f"{csv_dir}/{layout.name}", Observation()
+            rows = text_rows(intake.records, layout, "shard")
+            rows = rows.observe(written, F.expr("to_json(collect_set(shard)) AS shards"))
+            write_csv_shards(rows, folder, keep_other_shards)
+            empty = {file.shard for file in files}.difference(json.loads(written.get["shards"]))
+            write_empty_shards(spark, layout, folder, empty)
 
         def write_quarantine() -> None:
             writer = shard_writer(intake.malformed, keep_other_shards)
@@ -180,10 +238,3 @@ def _export_wave(
         run_together(
             spark, *(partial(write_table, layout) for layout in WORKS.layouts), write_quarantine
         )
-
-
-def _filled_shards(records: DataFrame) -> set[tuple[str, int]]:
-    """The pairs of table and shard that have rows."""
-    has_rows = [F.expr(f"any({row_count_in_record(t)} > 0) AS {t.name}") for t in WORKS.layouts]
-    shards = records.groupBy("shard").agg(*has_rows).collect()
-    return {(t.name, shard.shard) for shard in shards for t in WORKS.layouts if shard[t.name]}

@@ -7,50 +7,61 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.functions.text import non_blank
-from bibliolake.model.entities import WORKS
+from bibliolake.functions.text import non_blank, quoted_list
+from bibliolake.model.entities import OWN_ID, WORKS
 from bibliolake.model.layouts import LAYOUTS, Kind, Layout
 from bibliolake.operators.csv_checks import per_table, with_fields
 from bibliolake.runtime.frames import literal_rows, union_all
 from bibliolake.sinks.warehouse import is_required
 from bibliolake.sources.csv_folder import CsvUnit, read_csv_records
 
+_MEASURES = ("n_nulls", "text_chars", "n_canonical")
+
 
 def _text_places(layout: Layout) -> list[int]:
     return [place for place, field in enumerate(layout.fields) if field.kind is Kind.TEXT]
 
 
-def _totals(measured: DataFrame, groups: DataFrame, on: str) -> DataFrame:
+def _totals(measured: DataFrame, groups: DataFrame, *on: str) -> DataFrame:
     """Add up per-row measures; each row of ``groups`` gets totals, zero if it has no rows."""
-    totals = measured.groupBy(on).agg(
+    totals = measured.groupBy(*on).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT parent) AS n_parents"),
-        F.expr("sum(n_nulls) AS n_nulls"),
-        F.expr("sum(text_chars) AS text_chars"),
+        *(F.sum(name).alias(name) for name in _MEASURES if name in measured.columns),
     )
-    return groups.join(totals, on, "left").fillna(0, totals.columns[1:])
+    return groups.join(totals, list(on), "left").fillna(0, totals.columns[len(on) :])
 
 
-def table_inventory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per typed table: its columns, rows, distinct parent ids, null cells and characters of text.
-
-    Totals that the caller does not select are not computed.
-    """
-
+def _measured_rows(tables: Mapping[str, DataFrame], *carried: str) -> DataFrame:
     def measured(name: str) -> DataFrame:
         layout = LAYOUTS[name]
         nulls = (f"int({field.name} IS NULL)" for field in layout.columns)
         lengths = (f"coalesce(length({layout.header[at]}), 0L)" for at in _text_places(layout))
         return tables[name].selectExpr(
+            *carried,
             f"'{name}' AS table_name",
             f"{layout.parent_column} AS parent",
             f"{' + '.join(nulls)} AS n_nulls",
             f"{' + '.join(lengths)} AS text_chars",
         )
 
+    return union_all(map(measured, tables))
+
+
+def table_inventory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per typed table: its columns, rows, distinct parent ids, null cells and characters of text.
+
+    Totals that the caller does not select are not computed.
+    """
     widths = [(name, len(rows.columns)) for name, rows in tables.items()]
     names = literal_rows(spark, widths, "table_name string, n_columns int")
-    return _totals(union_all(map(measured, tables)), names, "table_name")
+    return _totals(_measured_rows(tables), names, "table_name")
+
+
+def part_inventory(tables: Mapping[str, DataFrame], parts: DataFrame) -> DataFrame:
+    """As `table_inventory`, for each of the ``parts`` that the tables are divided into."""
+    groups = parts.selectExpr("*", f"explode(array({quoted_list(tables)})) AS table_name")
+    return _totals(_measured_rows(tables, *parts.columns), groups, *groups.columns)
 
 
 def column_inventory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,15 +92,17 @@ def column_inventory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Da
     )
 
 
-def _measured_records(spark: SparkSession, units: Sequence[CsvUnit]) -> DataFrame:
+def _measured_records(records: DataFrame) -> DataFrame:
     places = per_table(lambda layout: f"array({', '.join(map(str, _text_places(layout)))})")
+    has_own_id = per_table(lambda layout: OWN_ID in layout.header)
     add_length = "(total, place) -> total + coalesce(length(get(fields, place)), 0)"
-    return with_fields(read_csv_records(spark, units).where("record_no > 1")).selectExpr(
+    return with_fields(records.where("record_no > 1")).selectExpr(
         "unit_no",
         "table_name",
         f"{non_blank('fields[0]')} AS parent",
         "size(fields) - size(array_remove(fields, '')) AS n_nulls",
         f"aggregate({places}, 0L, {add_length}) AS text_chars",
+        f"if({has_own_id} AND get(fields, 1) != '', 1, 0) AS n_canonical",
     )
 
 
@@ -97,15 +110,23 @@ def csv_table_inventory(spark: SparkSession, units: Sequence[CsvUnit]) -> DataFr
     """Per table of a CSV folder: its rows, distinct parent ids, empty fields and text."""
     names = sorted({(unit.table,) for unit in units if unit.table})
     tables = literal_rows(spark, names, "table_name string")
-    totals = _totals(_measured_records(spark, units), tables, "table_name")
-    return totals.withColumnRenamed("n_nulls", "n_empty")
+    totals = _totals(_measured_records(read_csv_records(spark, units)), tables, "table_name")
+    return totals.withColumnRenamed("n_nulls", "n_empty").drop("n_canonical")
 
 
 def csv_unit_inventory(spark: SparkSession, units: Sequence[CsvUnit]) -> DataFrame:
-    """As `csv_table_inventory`, for each file or shard, which is named in ``unit``."""
+    """As `csv_table_inventory`, for each file or shard, which is named in ``unit``.
+
+    ``header`` is as read from its files, and ``n_canonical`` counts the rows that have the
+    catalogue's own id.
+    """
     names = [(unit_no, unit.name, unit.table) for unit_no, unit in enumerate(units) if unit.table]
     routed = literal_rows(spark, names, "unit_no int, unit string, table_name string")
-    totals = _totals(_measured_records(spark, units), routed, "unit_no")
+    records = read_csv_records(spark, units)
+    first_records = records.where("record_no = 1").groupBy("unit_no")
+    headers = first_records.agg(F.expr("min(csv_text) AS header"))
+    described = routed.join(headers, "unit_no", "left")
+    totals = _totals(_measured_records(records), described, "unit_no")
     return totals.withColumnRenamed("n_nulls", "n_empty").drop("unit_no")
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from bibliolake.model.layouts import Layout
-from bibliolake.runtime.frames import literal_rows
+from bibliolake.runtime.frames import compacted, literal_rows
 from bibliolake.sinks.text_files import FAST_GZIP
 
 # Spark's defaults would trim values and escape quotes with a backslash.
@@ -36,7 +38,16 @@ def write_csv_shards(rows: DataFrame, folder: str, keep_other_shards: bool) -> N
     shard_writer(rows, keep_other_shards).options(**_OPTIONS).csv(folder)
 
 
-def write_empty_shard(spark: SparkSession, layout: Layout, folder: str, shard: int) -> None:
-    """Replace one shard by a header alone, so that an empty shard differs from a missing one."""
-    no_rows = literal_rows(spark, [], ", ".join(f"{name} string" for name in layout.header))
-    write_csv(no_rows, f"{folder}/shard={shard}")
+def write_empty_shards(
+    spark: SparkSession, layout: Layout, folder: str, shards: Iterable[int]
+) -> None:
+    """Replace ``shards`` by a header each, so that an empty shard differs from a missing one."""
+    schema = ", ".join(f"{name} string" for name in layout.header) + ", shard int"
+    if headers := [(*layout.header, shard) for shard in shards]:
+        rows = compacted(literal_rows(spark, headers, schema), len(headers))
+        shard_writer(rows, keep_other_shards=True).options(**_OPTIONS).csv(folder, header=False)
+
+
+def write_csv_bodies(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` by ``shard`` with no headers, as parts that can be laid end to end."""
+    rows.write.partitionBy("shard").options(**_OPTIONS).csv(folder, header=False)

@@ -114,6 +114,10 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         rows.write.insertInto(self.full_name(name), overwrite=True)
 
+    def refresh(self, name: str) -> None:
+        """Let the session see files that were written straight to a table's folder."""
+        self.spark.catalog.refreshTable(self.full_name(name))
+
     def replace_batch(self, name: str, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the content of one batch of a batched table.
 
