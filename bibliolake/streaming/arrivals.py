@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliolake.model.entities import Entity
-from bibliolake.runtime.frames import compacted, literal_rows, union_all
+from bibliolake.runtime.frames import compacted, literal_rows, planned_tasks, union_all
 from bibliolake.runtime.scratch import CACHE_BYTES_PER_CORE
 from bibliolake.runtime.storage import Entry, Storage, literal_path
 from bibliolake.sinks.versioned import Change, VersionedTables
@@ -38,8 +38,7 @@ def arriving_lines(
     archive = Archive(spark, archive_dir)
     reader = spark.readStream.schema(LINES_SCHEMA).options(**_LISTING)
     if not in_order:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", CACHE_BYTES_PER_CORE * cores)
+        reader = reader.option("maxBytesPerTrigger", CACHE_BYTES_PER_CORE * planned_tasks(spark))
     return union_all(
         reader.parquet(_once_it_exists(archive.lines_path(entity))).selectExpr(
             f"'{entity.name}' AS entity", "*"
@@ -51,18 +50,19 @@ def arriving_lines(
 def arriving_files(spark: SparkSession, folder: str, depth: int) -> DataFrame:
     """The names of the gzip files that appear ``depth`` folders below ``folder``.
 
-    Files must appear whole. Use `batch_files` to get at a batch.
+    Files must appear whole, and Spark does not see names that begin with an underscore. Use
+    `batch_files` to get at a batch.
     """
     root = Storage(spark, folder).qualified(folder)
     files = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(**_LISTING)
-        .option("maxFilesPerTrigger", _FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+        .option("maxFilesPerTrigger", _FILES_PER_CORE * planned_tasks(spark))
         .load(_once_it_exists(root))
     )
-    at_depth = f"regexp_count(path, '/') = {root.count('/') + depth + 1}"
-    return files.where(at_depth).selectExpr("_metadata.file_path AS uri", "length")
+    counts = f"endswith(path, '.gz') AND regexp_count(path, '/') = {root.count('/') + depth + 1}"
+    return files.where(counts).selectExpr("_metadata.file_path AS uri", "length")
 
 
 def batch_files(batch: DataFrame) -> list[Entry]:
@@ -92,11 +92,13 @@ def start_commits(
     folder: str,
     changes: Callable[[VersionedTables, DataFrame], Mapping[str, Change]],
     interval: str | None,
+    reads_once: bool = False,
 ) -> StreamingQuery:
     """Commit the ``changes`` that each batch makes to the tables of ``folder``, exactly once.
 
     A batch is one step of the tables, so one that Spark repeats after a failure is recognised. The
-    stream's progress lies in the same folder, so that the two cannot be parted.
+    stream's progress lies in the same folder, so that the two cannot be parted. The batch is
+    cached, unless ``reads_once`` promises that the changes read it once and in full.
     """
     tables = VersionedTables(stream.sparkSession, folder)
     if tables.is_new:
@@ -106,6 +108,9 @@ def start_commits(
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id not in (tables.last_step, tables.last_step + 1):
             raise RuntimeError(f"the progress in {folder} does not belong to its tables")
+        if reads_once and batch_id > tables.last_step:
+            tables.commit(changes(tables, batch))
+            return
         try:
             # Also for a repeated batch: a stateful stream saves its state by being read in full.
             n_rows = batch.persist().count()

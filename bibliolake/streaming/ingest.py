@@ -99,19 +99,21 @@ def start_first_seen(
     """Append the first record of each concept, institution, publisher and source to ``first_seen``.
 
     If files arrive whole and in path order, these are the records that a batch export keeps. They
-    are stored as raw lines. The table is its own memory of the ids seen, so none is forgotten.
+    are stored as raw lines. The stream's state remembers every id and when its first record came,
+    so a batch never reads the table.
     """
-    key = ["entity", "id"]
-
-    def appended(tables: VersionedTables, records: DataFrame) -> dict[str, Change]:
-        firsts = least_per_key(records, key, FILE_ORDER)
-        if not tables.is_new:
-            firsts = firsts.join(tables.rows("first_seen"), key, "left_anti")
-        return {"first_seen": Change(firsts.withColumnRenamed("record", "line"))}
-
     lines = arriving_lines(spark, archive_dir, FIRST_SEEN_ENTITIES, in_order=True)
     records = identified(parse_records(lines.selectExpr("*", "line AS record"), MIXED))
-    return start_commits(records, output_dir, appended, interval)
+    # In a stream, this is the time of the batch, and it is the same if the batch is repeated.
+    stamped = records.selectExpr("*", "current_timestamp() AS arrival")
+    firsts = (
+        least_per_key(stamped, ["entity", "id"], FILE_ORDER)
+        .where("arrival = current_timestamp()")
+        .selectExpr("* EXCEPT (arrival, record)", "record AS line")
+    )
+    return start_commits(
+        firsts, output_dir, lambda _, new: {"first_seen": Change(new)}, interval, reads_once=True
+    )
 
 
 def first_seen_entities(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -6,18 +6,20 @@ for being late. How the lines are batched or ordered does not change the result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bibliolake.analytics.corpus import work_keys, work_versions
 from bibliolake.functions.conversion import to_int, to_timestamp
 from bibliolake.functions.text import non_blank, struct_of
 from bibliolake.model.entities import AUTHORS, MIXED, WORKS
 from bibliolake.operators.records import parse_records
-from bibliolake.operators.versions import REVISION, greatest_per_key, identified
+from bibliolake.operators.versions import REVISION, REVISION_AS_TEXT, identified
 from bibliolake.sinks.versioned import Change, VersionedTables
 from bibliolake.streaming.arrivals import arriving_lines, start_commits
 
@@ -32,7 +34,7 @@ def _start_upserts(
     def upserted(tables: VersionedTables, changed: DataFrame) -> dict[str, Change]:
         return {name: tables.upsert(name, keys, changed)}
 
-    return start_commits(updates, output_dir, upserted, interval)
+    return start_commits(updates, output_dir, upserted, interval, reads_once=True)
 
 
 def start_author_upserts(
@@ -94,32 +96,59 @@ def start_source_totals(
 ) -> StreamingQuery:
     """Keep works, open works and citations per primary source; see `source_totals`.
 
-    The stream's state holds each work's current record. What a work last contributed is stored, so
-    that a batch can take it back before adding the new one; totals are never recounted.
+    The stream's state holds what each work now contributes. A revision takes that back and adds
+    its own, so a batch reads the totals and the state of its works, and never earlier works.
     """
     facts = ("source_id", "is_oa", "cited_by_count")
     records = parse_records(arriving_lines(spark, archive_dir, [WORKS]), WORKS, work_keys(facts))
-    works = greatest_per_key(work_versions(records, facts), ["work_id"], "revision").selectExpr(
+    versions = work_versions(records, facts).selectExpr(
         "work_id",
-        "source_id",
-        "1L AS n_works",
-        "if(is_oa, 1L, 0L) AS n_open",
-        "coalesce(cited_by_count, 0L) AS n_citations",
+        f"{REVISION_AS_TEXT} AS revision",
+        f"to_json(struct({', '.join(facts)})) AS value",
+    )
+    terms = (
+        _replacements(versions)
+        .selectExpr(
+            "sign", "from_json(value, 'source_id string, is_oa boolean, cited_by_count int') AS it"
+        )
+        .selectExpr(
+            "it.source_id",
+            "sign AS n_works",
+            "if(it.is_oa, sign, 0) AS n_open",
+            "sign * coalesce(it.cited_by_count, 0) AS n_citations",
+        )
     )
 
-    def adjusted(tables: VersionedTables, changed: DataFrame) -> dict[str, Change]:
-        terms = changed.drop("work_id")
+    def adjusted(tables: VersionedTables, terms: DataFrame) -> dict[str, Change]:
         if not tables.is_new:
-            earlier = tables.current("contributions", ["work_id"], among=changed)
-            taken_back = earlier.selectExpr("source_id", *(f"-{name}" for name in _SOURCE_TOTALS))
-            terms = terms.union(taken_back).union(tables.rows("totals").drop("step"))
+            terms = terms.union(tables.rows("totals").drop("step"))
         sums = (F.expr(f"sum({name}) AS {name}") for name in _SOURCE_TOTALS)
-        return {
-            "contributions": tables.upsert("contributions", ["work_id"], changed),
-            "totals": Change(terms.groupBy("source_id").agg(*sums).where("n_works > 0"), True),
-        }
+        return {"totals": Change(terms.groupBy("source_id").agg(*sums).where("n_works > 0"), True)}
+
+    return start_commits(terms, output_dir, adjusted, interval, reads_once=True)
+
 
-    return start_commits(works, output_dir, adjusted, interval)
+def _replacements(versions: DataFrame) -> DataFrame:
+    """When a work gets a later ``revision``: its ``value`` with ``sign`` 1, the old one with -1.
+
+    The function is nested so that executors need not have this package installed.
+    """
+
+    def replace(_key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        newest = max(max(zip(rows["revision"], rows["value"])) for rows in arrived)
+        held = state.getOption
+        if held is None or newest[0] > held[0]:
+            state.update(newest)
+            terms = [(1, newest[1]), (-1, held[1])] if held else [(1, newest[1])]
+            yield pd.DataFrame(terms, columns=["sign", "value"])
+
+    return versions.groupBy("work_id").applyInPandasWithState(
+        replace,
+        "sign bigint, value string",
+        "revision string, value string",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
 
 
 def source_totals(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -13,11 +13,14 @@ from bibliolake.operators.unnest import typed_rows
 from bibliolake.operators.versions import REVISION, current_records, identified
 from bibliolake.quality.inventory import with_child_counts
 from bibliolake.runtime.frames import compacted
-from bibliolake.runtime.scratch import scratch_folder, stage_counted
+from bibliolake.runtime.scratch import scratch_folder, stage_measured
 from bibliolake.sinks.versioned import Change, VersionedTables
 from bibliolake.sources.archive import Archive
 from bibliolake.updates.releases import DEFAULT_CUTOFF, in_earlier_release
 
+# The tables are rewritten once this share of their works is superseded, or they have so many steps.
+MAX_WITHDRAWN_SHARE, MAX_STEPS = 0.25, 256
+
 
 class WorksStore:
     """The current record of every work, flattened into twelve tables below one folder.
@@ -46,21 +49,27 @@ class WorksStore:
         """Per work ``id``: its ``revision``, the merge ``step`` that stored it, and ``was_new``."""
         return self._tables.current("revisions", ["id"])
 
-    def merge(self, lines: DataFrame, rewrite: bool = True) -> int:
+    def merge(self, lines: DataFrame, rewrite: bool | None = None) -> int:
         """Take in raw lines, and return the number of works that they add or replace.
 
         A work is replaced, with all its child rows, only by a record with a later revision, so
         merging the same lines again changes nothing. All tables change at once or not at all.
 
-        With ``rewrite``, the tables are written anew without the rows of replaced works. Without
-        it, only the new rows are written and `table` leaves the old ones out until the next merge
-        that rewrites; that suits frequent small merges into large tables.
+        As a rule only the new rows are written, and `table` leaves the superseded ones out. When
+        those have become many, the tables are written anew without them. ``rewrite`` forces or
+        forbids that.
         """
-        winners, n_winners = stage_counted(self._newer_than_stored(lines))
+        winners, counts = stage_measured(
+            self._newer_than_stored(lines), n_winners="count(*)", n_replaced="count(stored_step)"
+        )
+        n_winners = counts["n_winners"]
         if not n_winners and not self._tables.is_new:
             return 0
         winners = compacted(winners, n_winners)
-        rewrite = rewrite and not self._tables.is_new
+        if self._tables.is_new:
+            rewrite = False
+        elif rewrite is None:
+            rewrite = self._is_due_for_rewrite(counts["n_replaced"])
         replaced = winners.where("stored_step IS NOT NULL").select("id", "stored_step")
         revisions = winners.selectExpr("id", "revision", "stored_step IS NULL AS was_new")
         changes = {
@@ -76,6 +85,12 @@ class WorksStore:
         self._tables.commit(changes)
         return n_winners
 
+    def _is_due_for_rewrite(self, n_replaced: int) -> bool:
+        """The rows are counted from Parquet's footers, without reading them."""
+        n_withdrawn = self._tables.rows("withdrawn").count() + n_replaced
+        is_stale = n_withdrawn > MAX_WITHDRAWN_SHARE * self._tables.rows("works").count()
+        return is_stale or self.last_merge - self._tables.first_step("works") >= MAX_STEPS
+
     def _newer_than_stored(self, lines: DataFrame) -> DataFrame:
         keys = [key for key in record_keys(WORKS.layouts) if key != "id"]
         incoming = current_records(parse_records(lines, WORKS, [*keys, "updated_date"]), *keys)

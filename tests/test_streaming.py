@@ -123,6 +123,27 @@ def test_a_revised_work_takes_back_its_earlier_contribution(spark, follow):
     assert_rows(totals, [("joined", 2, 1, 7), (None, 1, 1, 2)])
 
 
+@pytest.mark.parametrize(
+    ("start", "entity", "table", "expected"),
+    [
+        (ingest.start_first_seen, "sources", "first_seen", [("sources", "X2")]),
+        (live_tables.start_source_totals, "works", "totals", [("S1", 1), ("S2", 2)]),
+    ],
+)
+def test_a_batch_reads_no_stored_history(spark, tmp_path, start, entity, table, expected):
+    archive, tables = tmp_path / "archive", tmp_path / "tables"
+    for n, day in enumerate(DAYS):
+        stored = set(tables.glob("*/step=*/*.parquet"))
+        for path in stored - set(tables.glob(f"totals/step={n - 1}/*")):
+            path.write_bytes(b"unreadable on purpose")
+        records = [{"id": f"X{k}", "primary_location": {"source": {"id": f"S{n}"}}} for k in (0, n)]
+        path = archive / f"{entity[:-1]}_lines.parquet" / f"{n}.parquet"
+        write_lines(path, {data_file(entity, day): records})
+        start(spark, str(archive), str(tables)).awaitTermination()
+    written = spark.read.parquet(str(tables / table / "step=2"))
+    assert [row[:2] for row in rows_of(written)] == expected
+
+
 def test_a_stream_over_a_whole_archive_keeps_what_the_batch_job_keeps(spark, odd_archive, tmp_path):
     ingest.start_first_seen(spark, odd_archive, str(tmp_path)).awaitTermination()
     passed = ingest.first_seen_entities(spark, str(tmp_path)).where("entity = 'concepts'")
@@ -138,6 +159,7 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, namespace, run_in_three_b
             f"works_concepts_2{number}.csv.gz.tmp": ["h", "W1,C1,1"],
         }
         write_files(tmp_path / "csv", files)
+        (tmp_path / "csv" / f"works_concepts_3{number}").write_text("h\nW1,C1,1\n")
 
     run_in_three_batches(
         lambda: ingest.start_csv_load(spark, str(tmp_path / "csv"), namespace), deliver
@@ -151,7 +173,8 @@ def test_arriving_snapshot_files_are_archived_once(spark, tmp_path):
     for day in (None, *DAYS[:2], None):
         if day:
             write_files(snapshot, {data_file("works", day): ["", day]})
-            write_files(snapshot, {f"data/works/updated_date={day}/deep/x.gz": ["stray"]})
+            for stray in ("deep/x.gz", "x.gz.part", "manifest"):
+                write_files(snapshot, {f"data/works/updated_date={day}/{stray}": ["stray"]})
         ingest.start_archiving(spark, str(snapshot), archive_dir, WORKS).awaitTermination()
     lines = Archive(spark, archive_dir).lines(WORKS)
     assert_rows(

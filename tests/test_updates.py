@@ -52,6 +52,18 @@ def test_a_revised_work_replaces_all_its_rows(spark, tmp_path, folder_of, rewrit
     assert cited == [("stale", "old"), ("twice", "y"), ("twice", "y")]
 
 
+def test_tables_are_rewritten_only_when_many_works_are_superseded(spark, tmp_path, folder_of):
+    def rows_written(day, n_works):
+        store.merge(folder_of(WORKS, day, *(work(f"W{n}", day, day) for n in range(n_works))))
+        step = tmp_path / "store" / "works_referenced_works" / f"step={store.last_merge}"
+        assert store.table("works_referenced_works").count() == 20
+        return spark.read.parquet(str(step)).count()
+
+    store = WorksStore(spark, str(tmp_path / "store"))
+    merges = {"2023-01-09": 20, "2023-02-09": 1, "2023-03-09": 6}
+    assert [rows_written(*merge) for merge in merges.items()] == [20, 1, 20]
+
+
 def test_years_that_newer_records_omit_are_kept(spark, tmp_path, folder_of):
     def author(updated: str, *counts):
         listed = [{"year": year, "works_count": count} for year, count in counts]
