@@ -13,11 +13,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, WORKS
+from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, OWN_ID, WORKS
 from bibliolake.model.layouts import LAYOUTS
-from bibliolake.plans import archiving, backup, build, export, load
+from bibliolake.plans import archiving, backup, build, export, extracts, load
 from bibliolake.plans.screening import REJECTED
-from bibliolake.quality.consistency import compare_warehouses
+from bibliolake.quality.comparison import compare_namespaces
 from bibliolake.quality.csv_files import csv_folder_violations
 from bibliolake.quality.lines import count_snapshot_lines
 from bibliolake.reports import REPORTS
@@ -26,6 +26,7 @@ from bibliolake.sinks.database import DIALECTS, schema_statements
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources.archive import Archive
 from bibliolake.streaming import ingest, live_tables
+from bibliolake.updates.merges import apply_merges
 from bibliolake.updates.releases import in_earlier_release
 from bibliolake.updates.works import WorksStore
 
@@ -51,6 +52,8 @@ _ARGUMENTS = {
     "archive_dir": {"help": "folder of raw lines as Parquet"},
     "dump_dir": {"help": "folder of a dump"},
     "tables_dir": {"help": "folder of the tables to keep current"},
+    "extracts_dir": {"help": "folder for the extracts"},
+    "notices": {"help": "Parquet table of entity, id, merged_into_id and merge_date"},
     "namespace": {"help": "namespace in Spark's catalog"},
     "other_namespace": {"help": "namespace to compare with"},
     "url": {"help": f"JDBC URL; credentials come from {' and '.join(_CREDENTIALS.values())}"},
@@ -64,14 +67,15 @@ _ARGUMENTS = {
     "--strict-fields": {"action": "store_true", "help": "fail on keys that no column takes"},
     "--file-cap": {"type": int, "default": 0, "help": "files to read per entity; 0 means all"},
     "--entity": {"action": "append", "choices": [entity.name for entity in OTHER_ENTITIES]},
-    "--resume": {"action": "store_true", "help": "keep the shards that are finished"},
+    "--resume": {"action": "store_true", "help": "keep what a stopped run has finished"},
+    "--id-key": {"default": OWN_ID, "help": "key inside ids that holds the catalogue's own id"},
     "--stop-after": {"type": int, "help": "end this run after so many files"},
     "--table": {"action": "append", "choices": list(LAYOUTS), "metavar": "TABLE"},
     "--replace": {"action": "store_true", "help": "replace the tables' rows instead of adding"},
     "--retry-rejected": {"action": "store_true", "help": "offer rejected files again"},
     "--csv-dir": {"help": "go by way of CSV in this folder, rejecting units with bad values"},
     "--since": {"help": "merge only the folders from this day on, as YYYY-MM-DD"},
-    "--no-rewrite": {"action": "store_true", "help": "write only the new rows"},
+    "--rewrite": {"action": argparse.BooleanOptionalAction, "help": "compact the tables now"},
     "--interval": {"help": "keep running and look this often, such as '5 minutes'"},
     "--parameters": {"type": json.loads, "default": {}, "help": "keyword arguments, as JSON"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
@@ -114,7 +118,7 @@ def _scan(session: StartSpark, args: Namespace) -> None:
     _emit(count_snapshot_lines(session(), args.snapshot_dir).orderBy("file_path"), args)
 
 
-@_command("export-works", "snapshot_dir csv_dir --quarantine --resume --stop-after")
+@_command("export-works", "snapshot_dir csv_dir --quarantine --resume --stop-after --id-key")
 def _export_works(session: StartSpark, args: Namespace) -> None:
     """Flatten works into twelve tables of gzip CSV."""
     export.export_works(
@@ -124,11 +128,13 @@ def _export_works(session: StartSpark, args: Namespace) -> None:
         quarantine=args.quarantine,
         resume=args.resume,
         stop_after=args.stop_after,
+        id_key=args.id_key,
     )
 
 
 @_command(
-    "export-entities", "snapshot_dir csv_dir --entity --file-cap --quarantine --strict-fields"
+    "export-entities",
+    "snapshot_dir csv_dir --entity --file-cap --quarantine --strict-fields --resume --id-key",
 )
 def _export_entities(session: StartSpark, args: Namespace) -> None:
     """Flatten the other five entities into nineteen tables of gzip CSV."""
@@ -140,6 +146,16 @@ def _export_entities(session: StartSpark, args: Namespace) -> None:
         quarantine=args.quarantine,
         strict_fields=args.strict_fields,
         entities=[e for e in OTHER_ENTITIES if not args.entity or e.name in args.entity],
+        resume=args.resume,
+        id_key=args.id_key,
+    )
+
+
+@_command("export-flat", "snapshot_dir csv_dir --quarantine --id-key")
+def _export_flat(session: StartSpark, args: Namespace) -> None:
+    """Flatten everything into one flat folder of named gzip CSV files."""
+    export.export_flat_csv(
+        session(), args.snapshot_dir, args.csv_dir, args.id_key, quarantine=args.quarantine
     )
 
 
@@ -172,15 +188,20 @@ def _resume_load(session: StartSpark, args: Namespace) -> int:
     return _emit_load_report(report, args)
 
 
-@_command("build", "snapshot_dir namespace --location --csv-dir --quarantine --output")
+@_command(
+    "build", "snapshot_dir namespace --location --csv-dir --quarantine --resume --id-key --output"
+)
 def _build(session: StartSpark, args: Namespace) -> int:
     """Go from a snapshot to the 31 typed tables in one run."""
     spark = _with_namespace(session, args)
+    options = {"resume": args.resume, "id_key": args.id_key}
     if args.csv_dir:
-        report = build.build_through_csv(spark, args.snapshot_dir, args.csv_dir, args.namespace)
+        report = build.build_through_csv(
+            spark, args.snapshot_dir, args.csv_dir, args.namespace, **options
+        )
         return _emit_load_report(report, args)
     problems = build.build_directly(
-        spark, args.snapshot_dir, args.namespace, quarantine=args.quarantine
+        spark, args.snapshot_dir, args.namespace, quarantine=args.quarantine, **options
     )
     _emit(problems, args)
     return 0
@@ -192,11 +213,12 @@ def _schema(_session: StartSpark, args: Namespace) -> None:
     print(*schema_statements(DIALECTS[args.dialect]), sep=";\n", end=";\n")
 
 
-@_command("deliver", "csv_dir url --output")
+@_command("deliver", "csv_dir url --resume --output")
 def _deliver(session: StartSpark, args: Namespace) -> int:
     """Load CSV into a relational database."""
     given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    return _emit_load_report(load.deliver_csv(session(), args.csv_dir, args.url, given), args)
+    report = load.deliver_csv(session(), args.csv_dir, args.url, given, resume=args.resume)
+    return _emit_load_report(report, args)
 
 
 @_command("sql", "namespace statement --location --output")
@@ -228,7 +250,23 @@ def _compare(session: StartSpark, args: Namespace) -> None:
     """List the rows in which the tables of two namespaces differ."""
     spark = _with_namespace(session, args)
     Warehouse(spark, args.other_namespace).create_namespace(args.other_location)
-    _emit(compare_warehouses(spark, args.namespace, args.other_namespace), args)
+    _emit(compare_namespaces(spark, args.namespace, args.other_namespace), args)
+
+
+@_command("apply-merges", "namespace notices --location --output")
+def _apply_merges(session: StartSpark, args: Namespace) -> None:
+    """Remove the rows of merged and deleted ids, and redirect the links to merged ones."""
+    spark = _with_namespace(session, args)
+    report = apply_merges(spark, args.namespace, spark.read.parquet(args.notices))
+    _emit(report.changes, args)
+    print(f"{report.unmerged.count()} ids stay unmerged because their merges lead into a cycle")
+
+
+@_command("extract-countries", "namespace extracts_dir --location")
+def _extract_countries(session: StartSpark, args: Namespace) -> None:
+    """Cut the tables into one extract for each country."""
+    spark = _with_namespace(session, args)
+    extracts.write_country_extracts(spark, args.namespace, args.extracts_dir)
 
 
 @_command("archive", "snapshot_dir archive_dir")
@@ -243,13 +281,13 @@ def _unpack(session: StartSpark, args: Namespace) -> None:
     archiving.unpack_snapshot(session(), args.archive_dir, args.snapshot_dir)
 
 
-@_command("merge-works", "archive_dir tables_dir --since --no-rewrite")
+@_command("merge-works", "archive_dir tables_dir --since --rewrite")
 def _merge_works(session: StartSpark, args: Namespace) -> None:
     """Merge works into tables that hold one version of each."""
     lines = Archive(session(), args.archive_dir).lines(WORKS)
     if args.since:
         lines = lines.where(f"NOT {in_earlier_release(args.since)}")
-    n_merged = WorksStore(session(), args.tables_dir).merge(lines, rewrite=not args.no_rewrite)
+    n_merged = WorksStore(session(), args.tables_dir).merge(lines, args.rewrite)
     print(f"{n_merged} works added or replaced")
 
 

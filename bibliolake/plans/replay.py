@@ -14,21 +14,31 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, WORKS, Entity
+from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, OWN_ID, WORKS, Entity
 from bibliolake.plans.archiving import unpack_csv, unpack_snapshot
 from bibliolake.plans.backup import dump_warehouse, restore_warehouse
 from bibliolake.plans.build import build_directly, build_through_csv
-from bibliolake.plans.export import export_entities, export_works, shard_inventory
+from bibliolake.plans.export import export_entities, export_flat_csv, export_works, shard_inventory
+from bibliolake.plans.extracts import EXTRACTED_ENTITIES, extract_inventory, write_country_extracts
 from bibliolake.plans.load import deliver_csv, load_csv
 from bibliolake.plans.screening import REJECTED
-from bibliolake.quality.inventory import column_inventory, csv_table_inventory, table_inventory
+from bibliolake.quality.comparison import compare_namespaces
+from bibliolake.quality.inventory import (
+    column_inventory,
+    csv_table_inventory,
+    csv_unit_inventory,
+    table_inventory,
+)
 from bibliolake.quality.lines import count_snapshot_lines
 from bibliolake.runtime.frames import literal_rows
+from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.scratch import scratch_folder, stage
 from bibliolake.sinks.database import Database, embedded_database
 from bibliolake.sinks.warehouse import Warehouse
+from bibliolake.sources.archive import Archive
 from bibliolake.sources.csv_folder import list_csv_units
 from bibliolake.sources.snapshot import list_snapshot
+from bibliolake.updates.merges import apply_merges
 
 
 def scratch_snapshot(
@@ -40,10 +50,10 @@ def scratch_snapshot(
     return snapshot_dir
 
 
-def scratch_csv(spark: SparkSession, archive_dir: str) -> str:
+def scratch_csv(spark: SparkSession, archive_dir: str, table: str = "csv_records") -> str:
     """A scratch folder with the archive's CSV files."""
     csv_dir = scratch_folder(spark, "csv")
-    unpack_csv(spark, archive_dir, csv_dir)
+    unpack_csv(spark, archive_dir, csv_dir, table)
     return csv_dir
 
 
@@ -102,6 +112,16 @@ def flatten_entities_capped(spark: SparkSession, archive_dir: str, file_cap: int
     return files_read.join(written.selectExpr("table_name", "n_rows", "n_parents"), "table_name")
 
 
+def export_flat_csv_folder(
+    spark: SparkSession, archive_dir: str, id_key: str = OWN_ID
+) -> DataFrame:
+    """Export everything as named files in one folder; the header and totals of every file."""
+    snapshot_dir, csv_dir = scratch_snapshot(spark, archive_dir), scratch_folder(spark, "csv")
+    export_flat_csv(spark, snapshot_dir, csv_dir, id_key, quarantine=True)
+    written = csv_unit_inventory(spark, list_csv_units(spark, csv_dir))
+    return written.withColumnRenamed("unit", "file_name").drop("n_parents")
+
+
 def flatten_snapshot_to_tables(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Build the typed tables with no CSV in between; their rows, parent ids, nulls and text."""
     snapshot_dir = scratch_snapshot(spark, archive_dir)
@@ -110,6 +130,25 @@ def flatten_snapshot_to_tables(spark: SparkSession, archive_dir: str) -> DataFra
         return stage(_totals(warehouse).drop("n_columns"))
 
 
+def apply_merged_ids(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Build the tables and apply the merged and deleted ids; the rows removed and redirected."""
+    snapshot_dir = scratch_snapshot(spark, archive_dir)
+    with scratch_warehouse(spark) as warehouse:
+        build_directly(spark, snapshot_dir, warehouse.namespace, quarantine=True)
+        notices = Archive(spark, archive_dir).merged_ids()
+        return apply_merges(spark, warehouse.namespace, notices).changes
+
+
+def split_warehouse_by_country(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Build the tables and cut an extract for each country; the totals of its tables."""
+    snapshot_dir = scratch_snapshot(spark, archive_dir, EXTRACTED_ENTITIES)
+    output_dir = scratch_folder(spark, "extracts")
+    with scratch_warehouse(spark) as warehouse:
+        build_directly(spark, snapshot_dir, warehouse.namespace, quarantine=True)
+        write_country_extracts(spark, warehouse.namespace, output_dir)
+    return extract_inventory(spark, output_dir)
+
+
 def snapshot_to_warehouse(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Export and load the whole snapshot; per table, the rows written, loaded and rejected."""
     snapshot_dir, csv_dir = scratch_snapshot(spark, archive_dir), scratch_folder(spark, "csv")
@@ -161,6 +200,18 @@ def dump_restore_warehouse(spark: SparkSession, archive_dir: str) -> DataFrame:
         return stage(_totals(copy).drop("n_parents"))
 
 
+def compare_warehouses(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Load the original and the migrated CSV; the rows that they do not hold equally often."""
+    with scratch_warehouse(spark) as original, scratch_warehouse(spark) as migrated:
+        copies = {"csv_records": original.namespace, "migrated_records": migrated.namespace}
+
+        def load(table: str) -> None:
+            load_csv(spark, scratch_csv(spark, archive_dir, table), copies[table])
+
+        run_all(spark, load, copies)
+        return stage(compare_namespaces(spark, original.namespace, migrated.namespace))
+
+
 def deliver_to_database(
     spark: SparkSession,
     archive_dir: str,

@@ -1,4 +1,4 @@
-"""Where a snapshot contradicts itself, and where two copies of the tables differ."""
+"""Where a snapshot contradicts itself."""
 
 from __future__ import annotations
 
@@ -9,13 +9,11 @@ from bibliolake.analytics.corpus import Corpus
 from bibliolake.functions.conversion import to_int
 from bibliolake.functions.text import struct_of
 from bibliolake.model.entities import AUTHORS, CONCEPTS, ENTITIES, INSTITUTIONS, MIXED, SOURCES
-from bibliolake.model.layouts import LAYOUTS, Layout
 from bibliolake.operators.records import parse_records
 from bibliolake.operators.skew import lookup
 from bibliolake.operators.versions import identified
 from bibliolake.runtime.frames import union_all
 from bibliolake.runtime.scratch import stage
-from bibliolake.sinks.warehouse import Warehouse
 
 # The ids of each entity that a work counts towards.
 _CREDITED = {
@@ -96,28 +94,3 @@ def audit_one_way_links(spark: SparkSession, archive_dir: str) -> DataFrame:
     )
     between_known = lookup(links, known, "associated_institution_id", "left_semi")
     return between_known.join(returned, returned.columns, "left_anti").select(*links.columns)
-
-
-def compare_warehouses(spark: SparkSession, namespace: str, other_namespace: str) -> DataFrame:
-    """The rows, as JSON, that the tables of two namespaces do not hold equally often.
-
-    ``surplus`` is how many more copies the first has. No rows means that the two are the same.
-    """
-
-    def signed(holder: str, layout: Layout, sign: int) -> DataFrame:
-        cells = struct_of({field.name: f"string({field.name})" for field in layout.columns})
-        rows = Warehouse(spark, holder).table(layout.name)
-        return rows.selectExpr(
-            f"'{layout.name}' AS table_name", f"to_json({cells}) AS row", f"{sign} AS sign"
-        )
-
-    return (
-        union_all(
-            signed(holder, layout, sign)
-            for holder, sign in ((namespace, 1), (other_namespace, -1))
-            for layout in LAYOUTS.values()
-        )
-        .groupBy("table_name", "row")
-        .agg(F.expr("sum(sign) AS surplus"))
-        .where("surplus != 0")
-    )

@@ -1,18 +1,23 @@
 """Flattening snapshot files into CSV. The broken lines are made up."""
 
+import gzip
 from dataclasses import replace
 
 import pytest
 
-from bibliolake.model.entities import AUTHORS, INSTITUTIONS, SOURCES, WORKS
+from bibliolake.definitions import definition
+from bibliolake.model.entities import AUTHORS, ENTITIES, INSTITUTIONS, SOURCES, WORKS
 from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.records import MalformedLineError
-from bibliolake.plans import export
-from bibliolake.plans.export import export_entities, export_works, finished_shards
+from bibliolake.plans import export, replay
+from bibliolake.plans.export import export_entities, export_flat_csv, export_works, finished_shards
 from bibliolake.quality.records import UnknownFieldError
+from bibliolake.runtime.storage import Storage
+from bibliolake.sources.csv_folder import list_csv_units
 from tests.support.builders import data_file, read_csv_parts, read_csv_rows, write_files
 from tests.support.catalogue import AWKWARD_TEXTS
-from tests.support.compare import rows_of
+from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.scale import count_jobs
 
 
 def works_snapshot(folder, n_files: int) -> str:
@@ -127,3 +132,87 @@ def test_unknown_keys_are_reported_or_fail_the_job(spark, tmp_path):
 
     with pytest.raises(UnknownFieldError, match="new_key"):
         export_entities(spark, snapshot_dir, str(csv_dir), strict_fields=True)
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_empty_shards(spark, tmp_path):
+    def n_jobs(n_files):
+        snapshot_dir = works_snapshot(tmp_path / str(n_files), n_files)
+        return count_jobs(spark, lambda: export_works(spark, snapshot_dir, f"{snapshot_dir}/csv"))
+
+    assert 12 < n_jobs(5) == n_jobs(50)
+
+
+def test_numbers_are_written_as_the_snapshot_spells_them(spark, tmp_path):
+    numbers = ["1.10", "1e3", "12345678.5", "0.0001", "-0", "2.5", "12", "1.0E+2"]
+    lines = [
+        f'{{"id": {n}, "title": "a \\"id\\": {n}, b", "biblio": {{"volume" : {n} }},'
+        f' "concepts": [{{"id": "C", "score":{n}}}], "related_works": ["x", null, 7, {n}]}}'
+        for n in numbers
+    ]
+    export_works(spark, write_files(tmp_path / "in", {data_file("works"): lines}), str(tmp_path))
+    numbers.sort()
+    assert [row[2] for row in read_csv_rows(tmp_path / "works")] == [
+        f'a "id": {n}, b' for n in numbers
+    ]
+    assert read_csv_rows(tmp_path / "works_biblio") == [[n, n, "", "", ""] for n in numbers]
+    assert read_csv_rows(tmp_path / "works_concepts") == [[n, "C", n] for n in numbers]
+    related = sorted([n, other] for n in numbers for other in ("x", "7", n))
+    assert read_csv_rows(tmp_path / "works_related_works") == related
+
+
+def test_authors_go_in_waves_and_a_half_published_wave_is_finished(spark, tmp_path, monkeypatch):
+    files = {data_file("authors", name=str(n)): [{"id": n, "ids": {"mag": n}}] for n in range(3)}
+    snapshot_dir, csv_dir = write_files(tmp_path / "snapshot", files), tmp_path / "csv"
+    options, publish = {"entities": [AUTHORS], "wave_bytes": 1}, Storage.publish
+
+    def fail_for_one_table(storage, draft, target):
+        if "/authors_ids/" in target:
+            raise OSError("lost")
+        publish(storage, draft, target)
+
+    def ids(table):
+        return "".join(row[0] for row in read_csv_rows(csv_dir / table))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Storage, "publish", fail_for_one_table)
+        export_entities(spark, snapshot_dir, str(csv_dir), **options)
+    assert (ids("authors"), ids("authors_ids")) == ("01", "0")
+    for finished in list(files)[:2]:
+        path = tmp_path / "snapshot" / finished
+        path.write_bytes(b"?" * path.stat().st_size)
+    for _resume_and_rerun in range(2):
+        export_entities(spark, snapshot_dir, str(csv_dir), resume=True, **options)
+        assert ids("authors") == ids("authors_ids") == "012"
+
+
+def test_a_flat_export_has_named_files_with_one_header_and_any_id_key(spark, tmp_path):
+    def export(id_key, n_files):
+        records = [[{"id": f"X{n}", "ids": {id_key: f"own{n}"}}] for n in range(n_files)]
+        files = {data_file(e, name=str(n)): own for e in ENTITIES for n, own in enumerate(records)}
+        snapshot_dir = write_files(tmp_path / id_key, files)
+        export_flat_csv(spark, snapshot_dir, str(csv_dir), id_key, wave_bytes=1)
+        return {
+            str(path.relative_to(csv_dir)): gzip.decompress(path.read_bytes()).decode().splitlines()
+            for path in csv_dir.rglob("*.gz")
+        }
+
+    csv_dir = tmp_path / "flat csv"
+    first = export("house_id", 2)
+    units = list_csv_units(spark, str(csv_dir))
+    assert len(first) == len(units) == 2 * 12 + 19
+    assert all(first[unit.name][0] == ",".join(LAYOUTS[unit.table].header) for unit in units)
+    assert first["works_ids_1.csv.gz"][1:] == ["X1,own1,,,,"]
+    for entity in set(ENTITIES) - {"works"}:
+        rows = sorted(first[f"{entity}_ids.csv.gz"][1:])
+        assert [row.split(",")[:2] for row in rows] == [["X0", "own0"], ["X1", "own1"]]
+    rerun = {name: [row for row in rows if "X1" not in row] for name, rows in first.items()}
+    assert export("canonical", 1) == rerun
+
+
+def test_a_flat_export_holds_what_the_two_other_exports_hold(spark, odd_archive):
+    shards = run_sql(odd_archive, definition("flatten_works_to_csv"))[1]
+    tables = run_sql(odd_archive, definition("flatten_entities_to_csv"))[1]
+    expected = [(f"{row[0]}_{row[1]}.csv.gz", *row[3:]) for row in shards]
+    expected += [(f"{row[0]}.csv.gz", row[1], *row[3:]) for row in tables]
+    files = replay.export_flat_csv_folder(spark, odd_archive)
+    assert_rows(files.select("file_name", "n_rows", "n_empty", "text_chars"), expected)

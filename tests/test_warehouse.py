@@ -1,15 +1,18 @@
 """Building, dumping, restoring and comparing whole warehouses. The broken line is made up."""
 
 import shutil
+from decimal import ROUND_HALF_UP, Context, Decimal
 
+import numpy as np
 import pytest
 
 from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.records import MalformedLineError
+from bibliolake.plans import replay
 from bibliolake.plans.backup import dump_warehouse, restore_warehouse
 from bibliolake.plans.build import build_directly, build_through_csv
 from bibliolake.plans.load import load_csv, resume_load
-from bibliolake.quality.consistency import compare_warehouses
+from bibliolake.quality.comparison import compare_namespaces
 from bibliolake.runtime import scratch
 from bibliolake.sinks.warehouse import Warehouse
 from tests.support.builders import ENTITY_NAMES, authorship, data_file, write_files
@@ -45,11 +48,11 @@ def test_both_routes_give_the_same_tables(spark, tmp_path, new_namespace, monkey
 
     monkeypatch.setattr(scratch, "CACHE_BYTES_PER_CORE", 0)
     assert build_directly(spark, snapshot_dir, direct).isEmpty()
-    assert compare_warehouses(spark, by_csv, direct).isEmpty()
+    assert compare_namespaces(spark, by_csv, direct).isEmpty()
 
     load_csv(spark, write_files(tmp_path / "more", LINKS), direct)
-    assert rows_of(compare_warehouses(spark, by_csv, direct)) == [
-        ("works_related_works", '{"work_id":"W1","related_work_id":"W2"}', -2)
+    assert rows_of(compare_namespaces(spark, by_csv, direct)) == [
+        ("works_related_works", "W1", "W1,W2", 0, 2)
     ]
 
 
@@ -70,6 +73,55 @@ def test_a_direct_build_reports_bad_cells_and_replaces_the_tables(spark, tmp_pat
     assert warehouse.table("works_related_works").isEmpty()
 
 
+def test_a_direct_build_resumes_after_the_wave_that_failed(spark, tmp_path, namespace):
+    paths = [data_file("works", name=str(n)) for n in range(3)]
+    files = {path: [{"id": f"W{n}", "publication_year": "n.d."}] for n, path in enumerate(paths)}
+    snapshot_dir = write_files(tmp_path / "in", {**files, paths[2]: ["{bad"]})
+    with pytest.raises(MalformedLineError):
+        build_directly(spark, snapshot_dir, namespace, wave_bytes=1)
+    finished = set((tmp_path / namespace / "works").iterdir())
+
+    write_files(tmp_path / "in", files)
+    problems = build_directly(spark, snapshot_dir, namespace, resume=True)
+    assert finished < set((tmp_path / namespace / "works").iterdir())
+    assert rows_of(Warehouse(spark, namespace).table("works"), "id") == [("W0",), ("W1",), ("W2",)]
+    assert rows_of(problems) == [("works", "publication_year", "bad_value", 3, 3, paths[0])]
+
+
+def test_copies_are_compared_by_exact_typed_values(spark, tmp_path, new_namespace):
+    def loaded(tags, author):
+        files = {"works_concepts.csv.gz": ["h", *tags], "authors.csv.gz": ["h", author]}
+        load_csv(spark, write_files(tmp_path / "csv", files), namespace := new_namespace())
+        return namespace
+
+    def rounded(score):
+        return Decimal(float(np.float32(score))).quantize(
+            Decimal("0.000001"), ROUND_HALF_UP, Context(prec=50)
+        )
+
+    scores = ["0.0078125", "-0.0078125", "0.1", "123456.7", "9e14", "1.1e15", "1e22", "-3.4e38"]
+    original = loaded(
+        ["W,same,0.5", "W,zero,0", ",close,0.5", *(f"W,lost,{score}" for score in scores)],
+        'A,,"a ""b"",\nc",,+7,,,,2023-03-26T02:30:00.5',
+    )
+    migrated = loaded(['"W",same,0.50', "W,zero,-0", ",close,0.5000001"], "A,,,,,,,,")
+    differences = rows_of(compare_namespaces(spark, original, migrated).drop("table_name"))
+    assert sorted(differences, key=str) == sorted(
+        [
+            (None, ",close,0.500000", 1, 0),
+            (None, ",close,0.500000", 0, 1),
+            *(("W", f"W,lost,{rounded(score)}", 1, 0) for score in scores),
+            ("A", 'A,,"a ""b"",\nc",,7,,,,2023-03-26 02:30:00.500000', 1, 0),
+            ("A", "A,,,,,,,,", 0, 1),
+        ],
+        key=str,
+    )
+
+
+def test_two_loads_of_the_same_dirty_files_do_not_differ(spark, odd_archive):
+    assert replay.compare_warehouses(spark, odd_archive).isEmpty()
+
+
 @pytest.mark.parametrize("load", [load_csv, resume_load])
 def test_a_dump_restores_schemas_and_rows(spark, tmp_path, new_namespace, load):
     original, copy, dump_dir = new_namespace(), new_namespace(), str(tmp_path / "dump")
@@ -84,7 +136,7 @@ def test_a_dump_restores_schemas_and_rows(spark, tmp_path, new_namespace, load):
         return {name: rows.schema for name, rows in Warehouse(spark, namespace).tables().items()}
 
     assert schemas(copy) == schemas(original)
-    assert compare_warehouses(spark, original, copy).isEmpty()
+    assert compare_namespaces(spark, original, copy).isEmpty()
     with pytest.raises(FileExistsError):
         dump_warehouse(spark, original, dump_dir)
     with pytest.raises(ValueError, match="already holds tables"):
