@@ -119,7 +119,7 @@ def _beyond_chance(observed: str, expected: str) -> str:
 
 
 def _features(docs: DataFrame, text_col: str, *keys: Column) -> DataFrame:
-    """``keys`` and ``n_tokens`` with each ``feature``, of which every row has one at ``place`` 0."""
+    """``keys`` and ``n_tokens`` with each ``feature``, the first of a row at ``place`` 0."""
     spaced = F.coalesce(column(text_col), F.lit(""))
     for separator in "\t\r\n":
         spaced = F.replace(spaced, F.lit(separator), F.lit(" "))

@@ -1,6 +1,6 @@
 """Mixing a corpus to target weights when documents belong to domains only in part. Built-ins only.
 
-A document with t tokens, posterior p and rate r is expected to give r * t * p[d] tokens to domain d.
+A document with t tokens, posterior p and rate r gives domain d an expected r * t * p[d] tokens.
 The rates minimise the squared gaps between those totals and the targets, each gap divided by the
 tokens that its domain has, subject to 0 <= r <= max_rate.
 
@@ -72,7 +72,7 @@ def fit_mixture(
     tolerance: float = 1e-4,
     max_steps: int = 100,
 ) -> Mixture:
-    """Fit a rate to each row of `DomainClassifier.memberships`, whose posterior is over ``domains``.
+    """Fit a rate to each row of `DomainClassifier.memberships` in ``domains``.
 
     ``weights`` are relative, and a domain without one has the target 0. Weights of domains that
     have no tokens are shared out among the others; if no weighted domain has any, as in an empty

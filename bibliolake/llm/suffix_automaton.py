@@ -55,7 +55,7 @@ class SuffixAutomaton:
         return added
 
     def _solid_move(self, state: int, symbol: int) -> int:
-        """The state whose longest stretch is that of ``state`` and ``symbol``; split off if need be."""
+        """The state whose longest stretch is that of ``state`` and ``symbol``, maybe a new one."""
         target = self._moves[state][symbol]
         if self._longest[target] == self._longest[state] + 1:
             return target

@@ -1,8 +1,8 @@
 """Token counts with a cache, so that no text is encoded twice by the same tokenizer.
 
-The cache is a Parquet table of ``content_digest`` and ``n_tokens``, partitioned by the digest of the
-tokenizer's version. Only digests are joined with it. One copy of each missing text is encoded, and
-its count appended. Runs that overlap in time may append a digest twice, which does no harm.
+The cache is a Parquet table of ``content_digest`` and ``n_tokens``, partitioned by the digest of
+the tokenizer's version. Only digests are joined with it. One copy of each missing text is encoded,
+and its count appended. Runs that overlap in time may append a digest twice, which does no harm.
 """
 
 from __future__ import annotations

@@ -143,7 +143,7 @@ def read_index(spark: SparkSession, folder: str, shuffle_seed: int | None = None
 
 
 def read_token_records(index: DataFrame, folder: str, packed: bool = False) -> DataFrame:
-    """The ``doc_id``, ``start`` and ``token_ids`` of the records that ``index`` lists, in its order.
+    """The ``doc_id``, ``start`` and ``token_ids`` of the records in ``index``, in its order.
 
     ``index`` may be any selection of `read_index`. With ``packed`` the ids are bytes, four to a
     token, rather than a list. A damaged record fails the job with `CorruptRecord`.

@@ -27,7 +27,7 @@ def folding(separators: Iterable[int] = ()) -> bytes:
 
 
 def split_words(texts: pa.Array, table: bytes) -> tuple[pa.Array, np.ndarray]:
-    """The words between ASCII white space after translation by ``table``, and each text's offset."""
+    """The words between ASCII white space once ``table`` is applied, and each text's offset."""
     data, offsets = flat_bytes(texts)
     folded = as_binary(np.frombuffer(data.tobytes().translate(table), np.uint8), offsets)
     pieces = pc.ascii_split_whitespace(folded.view(pa.large_string()))

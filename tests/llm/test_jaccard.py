@@ -45,7 +45,7 @@ def brute_force(texts: dict[int, str | None], percent: int = 80, width: int = 5)
         if 100 * overlap >= percent * (len(one) + len(other) - overlap):
             n_links[a], n_links[b] = n_links[a] + 1, n_links[b] + 1
             if (old := max(component[a], component[b])) != (new := min(component[a], component[b])):
-                component = {key: new if value == old else value for key, value in component.items()}
+                component = {key: new if root == old else root for key, root in component.items()}
     return [(doc_id, len(sets[doc_id]), component[doc_id], n_links[doc_id]) for doc_id in sets]
 
 

@@ -82,7 +82,8 @@ def test_matches_are_chained_across_edits_but_not_across_long_gaps_or_backwards(
 
 
 def test_odd_repeated_and_long_texts(spark):
-    texts = [*ODD_TEXTS, "cc", "by", "CC-BY cc_by", "mit licenseé", "the " * 300_000 + "MIT License"]
+    texts = [*ODD_TEXTS, "cc", "by", "CC-BY cc_by", "mit licenseé"]
+    texts.append("the " * 300_000 + "MIT License")
     docs = with_clashing_columns(documents(spark, texts * 2)).selectExpr("*", "0 AS labels")
     scanned = scan_licenses(docs)
     assert scanned.columns == [*docs.columns, "n_words", "mentions", "spans", "score"]

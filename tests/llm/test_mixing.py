@@ -11,7 +11,7 @@ from bibliolake.runtime.frames import literal_rows
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns, with_ids
 from tests.support.compare import assert_rows, rows_of
 
-MEMBERSHIPS = "doc_id bigint, text_hash bigint, n_rows bigint, n_tokens bigint, posterior array<double>"
+MEMBERSHIPS = "doc_id long, text_hash long, n_rows long, n_tokens long, posterior array<double>"
 
 
 def memberships(spark, tokens, posteriors):
@@ -56,7 +56,8 @@ def test_soft_memberships_meet_their_targets_or_come_as_close_as_possible(spark,
 
 
 def test_odd_and_repeated_rows_have_a_posterior(spark, classifier):
-    rows = [*enumerate(ODD_TEXTS), (None, "wave\ttide\n" * 99_999), (20, "hill"), *[(21, "hill")] * 2]
+    rows = [*enumerate(ODD_TEXTS), (None, "wave\ttide\n" * 99_999)]
+    rows += [(20, "hill"), (21, "hill"), (21, "hill")]
     members = classifier.memberships(with_clashing_columns(with_ids(spark, rows)))
     found = {row.doc_id: row for row in members.collect()}
     assert classifier.domains == ("land", "sea")
