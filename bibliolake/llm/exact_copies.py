@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliolake.llm.columns import column
-from bibliolake.runtime.scratch import stage
+from bibliolake.runtime.scratch import stage, stage_measured
 
-# Bounds the broadcast list of salted digests. Any other digest has under 1/20,000 of the rows.
+# A digest with less than one in this many rows is not salted, which bounds the broadcast list.
 MAX_SALTED_DIGESTS = 20_000
 
 _SALTED_GROUP = ["digest", "salt", "text"]
@@ -43,7 +43,7 @@ def group_exact_copies(
     Texts of any length are equal only if their bytes are; null counts as empty. Of equal texts the
     row with the largest id is kept, null being the smallest. Repeated rows count as copies, and
     exactly one of them is ``kept``. Other columns are ignored, and an empty table gives an empty
-    result. Digests with ``salt_from`` copies are salted, which has no bearing on the result.
+    result. No digest with under ``salt_from`` copies is salted; that never changes the result.
     """
     merged = stage(
         _salted(docs, id_col, text_col, salt_from, digest)
@@ -83,23 +83,20 @@ def drop_exact_copies(
     The winning row travels through the stages, which saves joining the texts again. Of rows with
     the same id and text, any one stays.
     """
-    is_text = [name.lower() == text_col.lower() for name in docs.columns]
-    cells = (
-        (column(name).isNull() if is_text[at] else column(name)).alias(f"cell_{at}")
-        for at, name in enumerate(docs.columns)
-    )
+    cells = [f"cell_{at}" for at in range(len(docs.columns))]
+    names = [name.lower() for name in docs.columns]
+    doc_id, text = (cells[names.index(name.lower())] for name in (id_col, text_col))
+    # The text is a grouping key already, so the row only notes whether it was null.
+    row = F.struct(*(F.isnull(cell).alias(cell) if cell == text else cell for cell in cells))
     best = [F.expr("max_by(row, struct(doc_id)) AS row"), F.expr("max(doc_id) AS doc_id")]
     merged = (
-        _salted(docs, id_col, text_col, salt_from, digest, F.struct(*cells).alias("row"))
+        _salted(docs.toDF(*cells), doc_id, text, salt_from, digest, row.alias("row"))
         .groupBy(*_SALTED_GROUP)
         .agg(*best)
     )
     combined = merged.where("salt IS NOT NULL").groupBy("digest", "text").agg(*best)
     winners = merged.where("salt IS NULL").drop("salt").unionByName(combined)
-    restored = (
-        f"if(row.cell_{at}, NULL, text)" if holds_text else f"row.cell_{at}"
-        for at, holds_text in enumerate(is_text)
-    )
+    restored = (f"if(row.{cell}, NULL, text)" if cell == text else f"row.{cell}" for cell in cells)
     return winners.selectExpr(*restored).toDF(*docs.columns)
 
 
@@ -117,13 +114,12 @@ def _salted(
         F.coalesce(column(text_col), F.lit("")).alias("text"),
         *carried,
     ).withColumn("digest", digest(F.col("text")))
-    common = stage(
-        keyed.groupBy("digest")
-        .count()
-        .where(F.col("count") >= salt_from)
-        .orderBy(F.desc("count"), "digest")
-        .limit(MAX_SALTED_DIGESTS)
-        .selectExpr("digest", "ceil(sqrt(count)) AS n_salts")
+    repeated, measured = stage_measured(
+        keyed.groupBy("digest").count().where(F.col("count") >= salt_from),
+        n_rows="coalesce(sum(count), 0)",
+    )
+    common = repeated.where(F.col("count") * MAX_SALTED_DIGESTS >= measured["n_rows"]).selectExpr(
+        "digest", "ceil(sqrt(count)) AS n_salts"
     )
     return (
         keyed.withColumn("origin", F.spark_partition_id())

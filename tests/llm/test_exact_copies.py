@@ -44,9 +44,18 @@ def test_neither_salts_nor_colliding_digests_change_the_groups(spark, salt_from,
 
 
 def test_common_texts_beyond_the_salted_ones_are_still_merged(spark, monkeypatch):
-    monkeypatch.setattr(exact_copies, "MAX_SALTED_DIGESTS", 1)
-    docs = spark.range(0, 3000, 1, 12).selectExpr("id AS key", "string(id % 3) AS body")
-    assert_rows(drop_exact_copies(docs, "key", "body"), [(2997, "0"), (2998, "1"), (2999, "2")])
+    monkeypatch.setattr(exact_copies, "MAX_SALTED_DIGESTS", 2)
+    docs = spark.range(0, 3000, 1, 12).selectExpr(
+        "id AS key", "string(id % 3 = 0) AS body", "-id AS twin", "map(id, 1) AS twin"
+    )
+    expected = [(2997, "true", -2997, {2997: 1}), (2999, "false", -2999, {2999: 1})]
+    assert_rows(drop_exact_copies(docs, "key", "body"), expected)
+
+
+def test_a_text_in_a_third_of_the_rows_is_spread_over_salts(spark):
+    docs = spark.range(0, 9000, 1, 24).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS text")
+    salted = exact_copies._salted(docs, "id", "text", 32, sha256)
+    assert salted.groupBy("digest", "salt").count().agg(F.max("count")).first()[0] <= 500
 
 
 def test_an_empty_table_has_no_copies(spark):
