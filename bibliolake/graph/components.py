@@ -16,6 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node merges into a pseudo-randomly chosen neighbour (Bögeholz, Brand and
     Todor, 2020). A constant share of the nodes disappears each time, so the steps get cheaper and
     their number grows with the logarithm of the size of a component, even if it is one long chain.
+    The first step picks the smallest neighbour instead, which at once collapses the stars around a
+    smallest member that callers use to link a group.
     """
     edges, n_edges = stage_counted(simple(edges))
     levels = []
@@ -28,13 +30,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node follows its neighbour with the lowest hash, or itself, and then that one's pick."""
-    lowest = f"min(struct(xxhash64({seed}, target) AS lot, target AS node))"
-    itself = f"struct(xxhash64({seed}, source) AS lot, source AS node)"
+    """Each node follows its neighbour with the lowest lot, or itself, and then that one's pick."""
+
+    def drawn(node: str) -> str:
+        return f"struct({f'xxhash64({seed}, {node})' if seed else 0} AS lot, {node} AS node)"
+
     picks = stage(
         both_ways(edges)
         .groupBy("source")
-        .agg(F.expr(f"least({lowest}, {itself}).node AS leader"))
+        .agg(F.expr(f"least(min({drawn('target')}), {drawn('source')}).node AS leader"))
         .toDF("node", "leader")
     )
     return relabelled(picks, picks, "leader")
