@@ -27,6 +27,11 @@ class Entry:
         return self.path.rpartition("/")[2]
 
 
+def short_uri(uri: str) -> str:
+    """``uri`` as `Entry` spells it, with no slashes for an empty authority."""
+    return uri.replace(":///", ":/", 1)
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -57,7 +62,7 @@ class Storage:
             return []
         found = [
             Entry(
-                uri=status.getPath().toUri().toString().replace(":///", ":/", 1),
+                uri=short_uri(status.getPath().toUri().toString()),
                 size=status.getLen(),
                 is_folder=status.isDirectory(),
             )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bibliolake.functions.text import quoted_list
 from bibliolake.runtime.frames import literal_rows, planned_tasks, union_all
-from bibliolake.runtime.storage import Entry, literal_path
+from bibliolake.runtime.storage import Entry, literal_path, short_uri
 
 # The labels of one scan's files are broadcast; a longer list is divided among several scans.
 FILES_PER_SCAN = 20_000
@@ -60,13 +60,25 @@ def _scan(spark: SparkSession, labels: Mapping[Entry, tuple], label_schema: str)
     files = literal_rows(
         spark, [(file.uri, *label) for file, label in labels.items()], f"uri string, {label_schema}"
     )
-    # Given the files one by one, Spark would look each of them up. Given their folder, it lists
-    # that and prunes the listing by the filter, so files that are not wanted are never opened.
-    folder = commonprefix([file.path for file in labels]).rpartition("/")[0]
-    lines = (
-        spark.read.text(f"{literal_path(folder)}/", lineSep="\n", recursiveFileLookup=True)
-        .where(f"_metadata.file_path IN ({quoted_list(file.uri for file in labels)})")
-        .selectExpr("*", "_metadata.file_path AS uri", "monotonically_increasing_id() AS line_no")
+    lines = _lines_of(spark, list(labels)).selectExpr(
+        "*", "_metadata.file_path AS uri", "monotonically_increasing_id() AS line_no"
     )
     labelled = lines.join(F.broadcast(files), "uri")
     return labelled.selectExpr(*files.columns[1:], "line_no", "value AS line")
+
+
+def _lines_of(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """Given the files one by one, Spark would look each up. It is given their folders instead.
+
+    Only the branches that hold wanted files are listed, and other files there are never opened.
+    """
+    top = commonprefix([file.path for file in files]).rpartition("/")[0]
+    below_top = (file.path.removeprefix(f"{top}/").partition("/") for file in files)
+    branches = {f"{top}/{name}" if slash else top for name, slash, _ in below_top}
+    folders = [f"{literal_path(folder)}/" for folder in ([top] if top in branches else branches)]
+    lines = spark.read.text(sorted(folders), lineSep="\n", recursiveFileLookup=True)
+    wanted = {file.uri for file in files}
+    others = set(map(short_uri, lines.inputFiles())) - wanted
+    if len(others) > len(wanted):
+        return lines.where(f"_metadata.file_path IN ({quoted_list(wanted)})")
+    return lines.where(f"_metadata.file_path NOT IN ({quoted_list(['', *others])})")
