@@ -1,9 +1,12 @@
 """Shards of bounded size by extendible hashing (Fagin et al., 1979). Built-ins only.
 
-A bucket holds the documents whose key's hash begins with the bucket's bits. Starting from a single
+A bucket holds the documents whose hash begins with the bucket's bits. Starting from a single
 bucket, each one that exceeds the byte limit is split on one more bit, and no other is. A shard is
-named by its bits, such as ``b0110``, so a key can be found without an index of documents, and when
-the corpus grows a document stays in its shard unless that very shard must split.
+named by its bits, such as ``b0110``, and when the corpus grows a document stays in its shard unless
+that very shard must split.
+
+The first bits of the hash come from a document's key and the last from its text. The rows of a key
+therefore stay together while they fit, and a key with very many rows is split like any bucket.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 from bibliolake.llm.columns import column, free_name
 from bibliolake.runtime.scratch import StagedSeries, read_parquet, stage_counted, stage_measured
 
-_HASH_BITS = 62
+_KEY_BITS, _TEXT_BITS = 36, 26
+_HASH_BITS = _KEY_BITS + _TEXT_BITS
 
 # One pass over the keys settles at most this many levels of splits.
 MAX_BITS_PER_PASS = 16
@@ -30,12 +34,13 @@ class Directory:
     """``shards`` has a row for each bucket that is not empty.
 
     Its columns are ``shard``, the ``depth`` and ``prefix`` of its bits, ``n_docs``, ``n_bytes``,
-    and ``oversized``, which is true only where a single key exceeds the limit.
+    and ``oversized``, which is true only where one document and its repeats exceed the limit.
     """
 
     shards: DataFrame
     n_shards: int
     key_col: str
+    text_col: str
 
     def assign(self, docs: DataFrame, shard_col: str = "shard") -> DataFrame:
         """Add or replace ``shard_col``. It is null for a new key that falls in an empty bucket.
@@ -47,7 +52,7 @@ class Directory:
         slot, buckets = free_name(docs, f"{shard_col}_slot"), free_name(docs, f"{shard_col}_list")
         first = F.expr(f"shiftleft(prefix, {_HASH_BITS} - depth)")
         last = F.expr(f"shiftleft(prefix + 1, {_HASH_BITS} - depth) - 1")
-        hashed = _hash(self.key_col)
+        hashed = _hash(self.key_col, self.text_col)
         slots = (
             self.shards.select("shard", first.alias("first"), last.alias("last"))
             .withColumn("slot", F.explode(F.sequence(_top("first", bits), _top("last", bits))))
@@ -70,22 +75,23 @@ def build_directory(
 ) -> Directory:
     """Split buckets until each holds at most ``max_bytes`` of UTF-8 text; an exact fit stays whole.
 
-    A null text has no bytes, and null is a key like any other. Rows that share a key stay
-    together; if they, or one long text, exceed the limit, they get an ``oversized`` shard to
-    themselves. Other columns are ignored, and an empty table has no shards. The texts are read
+    A null text has no bytes, and null is a key like any other. Rows with the same key and
+    text stay together; if they, or one long text, exceed the limit, they get an ``oversized`` shard
+    to themselves. Other columns are ignored, and an empty table has no shards. The texts are read
     once, and only sizes are shuffled.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     size = F.coalesce(F.octet_length(column(text_col)), F.lit(0)).cast("long")
     keys, measured = stage_measured(
-        docs.select(_hash(key_col).alias("hash"), size.alias("size")), total="sum(size)"
+        docs.select(_hash(key_col, text_col).alias("hash"), size.alias("size")), total="sum(size)"
     )
     passes = StagedSeries(docs.sparkSession)
     unsettled, largest, depth = keys, measured["total"] or 0, -1
     while largest is not None:
-        n_levels = min((largest // max_bytes).bit_length() + 4, MAX_BITS_PER_PASS)
-        shallowest, depth = depth + 1, min(depth + n_levels, _HASH_BITS)
+        # What is left after the first pass is little, but may need many more bits.
+        n_levels = (largest // max_bytes).bit_length() + 4 if depth < 0 else _HASH_BITS
+        shallowest, depth = depth + 1, min(depth + min(n_levels, MAX_BITS_PER_PASS), _HASH_BITS)
         buckets, largest = passes.add(
             _buckets(unsettled, shallowest, depth, max_bytes), "max(if(splits, n_bytes, NULL))"
         )
@@ -100,7 +106,7 @@ def build_directory(
             f"n_bytes > {max_bytes} AS oversized",
         )
     )
-    return Directory(shards, n_shards, key_col)
+    return Directory(shards, n_shards, key_col, text_col)
 
 
 def write_shards(
@@ -121,8 +127,10 @@ def write_shards(
     return read_parquet(docs.sparkSession, assigned.schema, f"{folder}/documents")
 
 
-def _hash(key_col: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(column(key_col).cast("string")), 64 - _HASH_BITS)
+def _hash(key_col: str, text_col: str) -> Column:
+    of_key = F.shiftrightunsigned(F.xxhash64(column(key_col).cast("string")), 64 - _KEY_BITS)
+    of_text = F.shiftrightunsigned(F.xxhash64(column(text_col)), 64 - _TEXT_BITS)
+    return F.shiftleft(of_key, _TEXT_BITS).bitwiseOR(of_text)
 
 
 def _top(hashed: Column | str, n_bits: int) -> Column:

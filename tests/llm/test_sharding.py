@@ -17,8 +17,11 @@ def split_one_at_a_time(docs, max_bytes: int) -> list[tuple]:
         halves = {bit: [row for row in rows if row[1][len(name) - 1] == bit] for bit in "01"}
         return [placed for bit, half in halves.items() for placed in split(name + bit, half)]
 
-    bits, size = "lpad(bin(xxhash64(string(doc_id))), 64, '0')", "coalesce(octet_length(text), 0)"
-    return split("b", rows_of(docs, "doc_id", bits, size))
+    def bits(value, n_bits):
+        return f"left(lpad(bin(xxhash64({value})), 64, '0'), {n_bits})"
+
+    hashed = f"{bits('string(doc_id)', 36)} || {bits('text', 26)}"
+    return split("b", rows_of(docs, "doc_id", hashed, "coalesce(octet_length(text), 0)"))
 
 
 @pytest.mark.parametrize(("bits_per_pass", "broadcast_shards"), [(16, 1000), (5, 0)])
@@ -44,6 +47,14 @@ def test_odd_rows_are_all_written_and_what_cannot_fit_stands_alone(spark, tmp_pa
     assert len(list(tmp_path.glob("documents/*/*.parquet"))) == directory.n_shards
 
 
+def test_a_key_with_a_third_of_the_rows_is_split_and_small_keys_are_not(spark):
+    docs = with_ids(spark, [(n // 3 if n % 3 else None, f"text {n}") for n in range(900)])
+    placed = (directory := build_directory(docs, 500)).assign(docs)
+    assert_rows(placed.drop("text"), split_one_at_a_time(docs, 500))
+    assert directory.shards.where("n_bytes > 500").isEmpty()
+    assert placed.select("doc_id", "shard").dropna().distinct().count() == 300
+
+
 def test_growth_moves_documents_only_into_halves_of_their_own_shards(spark):
     def shards(n_docs):
         docs = documents(spark, ["ten bytes."] * n_docs)
