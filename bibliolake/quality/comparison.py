@@ -53,7 +53,8 @@ def _shown(field: Field) -> str:
     if field.kind is Kind.FLOAT:
         text = _six_decimals(cell)
     elif field.kind is Kind.TIMESTAMP:
-        text = f"date_format({cell}, 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+        # Not date_format, which would move the times that the session's zone skips in spring.
+        text = f"left(string({cell}), 19) || '.' || rpad(substr(string({cell}), 21), 6, '0')"
     elif field.kind.spark_type == "string":
         in_quotes = f"""concat('"', replace({cell}, '"', '""'), '"')"""
         text = rf"""if({cell} RLIKE '[,"\r\n]', {in_quotes}, {cell})"""
