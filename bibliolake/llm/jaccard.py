@@ -8,8 +8,9 @@ tiles of bounded size, the few sets that can be similar. `prefix_tree` then join
 2. *Prefixes.* Similar sets must agree on several tokens of their prefixes. A second scan shuffles
    only those, a quarter of the tokens, and most documents turn out to share too few.
 3. *Blocks.* Every shared token belongs to the block of the smallest id that has it. Near copies
-   share hundreds of tokens but only a few blocks, so each whole set is sent only a few times. A
-   pair counts in the block of its first common token. Large blocks are cut into tiles.
+   share hundreds of tokens but only a few blocks, and a set skips the blocks that only a few chance
+   tokens lead to, so it is sent whole only once or twice. A pair counts in the block of the first
+   common token that neither has skipped. Large blocks are cut into tiles.
 4. *Groups.* A tile reports no pairs, only each set's number of links and its local group.
 
 Shingles are compared by 59-bit hashes. Two texts of 20,000 words have one chance in a billion that
@@ -57,17 +58,16 @@ class _Prefixes:
     threshold: Fraction
     evidence: Fraction
 
-    def least_common(self, sizes: np.ndarray) -> np.ndarray:
-        share = self.threshold * self.evidence
-        return -(-sizes * share.numerator // share.denominator)
-
-    def least_common_sql(self, size: str) -> str:
-        share = self.threshold * self.evidence
-        return f"({size} * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
-
     def lengths(self, sizes: np.ndarray) -> np.ndarray:
         least_overlap = -(-sizes * self.threshold.numerator // self.threshold.denominator)
-        return sizes - least_overlap + self.least_common(sizes)
+        least_common = -(-least_overlap * self.evidence.numerator // self.evidence.denominator)
+        return sizes - least_overlap + least_common
+
+    def least_common(self, size: str) -> str:
+        """SQL for m."""
+        for part, whole in (self.threshold.as_integer_ratio(), self.evidence.as_integer_ratio()):
+            size = f"(({size} * {part} + {whole - 1}) DIV {whole})"
+        return size
 
 
 def jaccard_groups(
@@ -268,15 +268,25 @@ def _shared_prefix_tokens(
 def _itineraries(shared: DataFrame, classes: DataFrame, prefixes: _Prefixes) -> DataFrame:
     """For each class that may have a partner, its ``stops``: a block, and its tokens in that.
 
-    If m prefix tokens must be common, none of the last m - 1 shared ones can be the first.
+    If m prefix tokens must be common, each side may skip blocks with m / 4 tokens in all. The first
+    common token that neither has ``skipped`` is then still m / 2 from the end of the shared ones.
     """
-    from_last = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("token")))
+    least = F.expr(prefixes.least_common("n_shingles"))
+    in_set = Window.partitionBy("doc_id")
+    lightest_first = in_set.orderBy(F.size("owned"), F.desc("block"))
+    light_tokens = F.collect_list(F.when(F.col("is_light"), F.col("owned")))
     routes = stage(
         shared.join(classes.drop("digest").hint("shuffle_hash"), "doc_id")
-        .withColumn("from_last", from_last)
-        .where(f"from_last >= {prefixes.least_common_sql('n_shingles')}")
+        .withColumn("from_last", F.dense_rank().over(in_set.orderBy(F.desc("token"))))
+        .where(2 * F.col("from_last") >= least)
         .groupBy("doc_id", "block", "n_shingles")
-        .agg(F.collect_set("token").alias("owned"))
+        .agg(F.collect_set("token").alias("owned"), F.max("from_last").alias("from_last"))
+        .withColumn("n_shared", F.max("from_last").over(in_set))
+        .where(F.col("n_shared") >= least)
+        .withColumn("is_light", 4 * F.sum(F.size("owned")).over(lightest_first) <= least)
+        .withColumn("skipped", F.flatten(light_tokens.over(in_set)))
+        .where("NOT is_light")
+        .select("doc_id", "block", "n_shingles", "owned", "skipped")
     )
     n_chunks = f"ceil(greatest(count(*) / {CHUNK_SETS}, sum(n_shingles) / {CHUNK_SHINGLES}))"
     blocks = (
@@ -287,7 +297,7 @@ def _itineraries(shared: DataFrame, classes: DataFrame, prefixes: _Prefixes) ->
     return stage(
         lookup(routes, blocks, "block")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("block", "n_chunks", "owned")).alias("stops"))
+        .agg(F.collect_list(F.struct("block", "n_chunks", "owned", "skipped")).alias("stops"))
         .join(classes.drop("n_shingles"), "doc_id")
     )
 
@@ -327,9 +337,11 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         np.asarray(tile[name]) for name in ("doc_id", "n_copies", "chunk", "low", "high")
     )
     stored, probes = np.flatnonzero(chunks == high), np.flatnonzero(chunks == low)
-    sets, owned = Sets(*flat_values(tile["tokens"])), flat_values(tile["owned"])[0]
+    sets, owned, skipped = (
+        Sets(*flat_values(tile[name])) for name in ("tokens", "owned", "skipped")
+    )
     roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
-    for member, partners in similar_sets(sets, stored, probes, owned, threshold):
+    for member, partners in similar_sets(sets, stored, probes, owned.values, skipped, threshold):
         n_links[partners] += n_copies[member]
         n_links[member] += n_copies[partners].sum()
         met = np.append(roots[partners], roots[member])

@@ -39,12 +39,17 @@ class _Node:
 
 
 def similar_sets(
-    sets: Sets, stored: np.ndarray, probes: np.ndarray, owned: np.ndarray, threshold: Fraction
+    sets: Sets,
+    stored: np.ndarray,
+    probes: np.ndarray,
+    owned: np.ndarray,
+    skipped: Sets,
+    threshold: Fraction,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For sets among ``stored``, the earlier sets among ``probes`` that are similar to them.
 
-    Sets are named by their position. A pair is reported only if the first token that it has in
-    common is one of ``owned``, so that it is found in only one of the tiles in which it meets.
+    Sets are named by their position. A pair is reported only if its first common token that neither
+    side has ``skipped`` is one of ``owned``, so that it counts in only one of the tiles it is in.
     """
     ordered = np.sort(sets.values)
     starts, counts = runs(ordered)
@@ -55,12 +60,29 @@ def similar_sets(
     paths = Sets(codes, sets.offsets).where(vocabulary[codes] == sets.values).each()
     n_words = len(vocabulary) // 64 + 1
     owned_bits = _bit_sets([np.flatnonzero(np.isin(vocabulary, owned))], n_words)[:, 0]
+    eligible = [
+        path[~np.isin(vocabulary[path], tokens)] if len(tokens) else path
+        for path, tokens in zip(paths, skipped.each())
+    ]
     roots = _build_trie(paths, sets.sizes, stored)
     batch_size = _BATCH_WORDS // n_words + 1
     for start in range(0, len(probes), batch_size):
         batch = probes[start : start + batch_size]
-        bits = _bit_sets([paths[probe] for probe in batch], n_words)
-        yield from _descend(roots, batch, bits, owned_bits, sets.sizes, threshold)
+        bits, eligible_bits = (
+            _bit_sets([lists[probe] for probe in batch], n_words) for lists in (paths, eligible)
+        )
+        for member, found in _descend(roots, batch, bits, sets.sizes, threshold):
+            counts_here = _first_is_owned(eligible[member], eligible_bits[:, found], owned_bits)
+            if counts_here.any():
+                yield member, batch[found[counts_here]]
+
+
+def _first_is_owned(path: np.ndarray, others: np.ndarray, owned_bits: np.ndarray) -> np.ndarray:
+    """For each of the bit sets ``others``, whether its first token on ``path`` is an owned one."""
+    common = others & _bit_sets([path], len(others))
+    first_word = (common != 0).argmax(axis=0)
+    word = common[first_word, np.arange(len(first_word))]
+    return word & -word & owned_bits[first_word] != 0
 
 
 def _packed(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,14 +138,12 @@ def _build_trie(paths: Sequence[np.ndarray], sizes: np.ndarray, stored: np.ndarr
 
 
 def _descend(
-    roots: list[_Node],
-    probes: np.ndarray,
-    bits: np.ndarray,
-    owned_bits: np.ndarray,
-    sizes: np.ndarray,
-    threshold: Fraction,
+    roots: list[_Node], probes: np.ndarray, bits: np.ndarray, sizes: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Walk the trie depth first, carrying the probes that can still match and their overlaps."""
+    """Walk the trie depth first, carrying the probes that can still match and their overlaps.
+
+    Yields each stored set with the places in ``probes`` of the earlier sets that are similar to it.
+    """
     share, whole = threshold.numerator, threshold.numerator + threshold.denominator
     probe_sizes = sizes[probes]
     n_bits = np.bitwise_count(bits)
@@ -142,18 +162,12 @@ def _descend(
         alive = at_best * whole >= share * (probe_sizes[active] + node.smallest_size)
         alive &= probes[active] < node.last_member
 
-        just_met = np.flatnonzero(alive & (before == 0) & (overlap > 0))
-        if len(just_met):
-            first_word = (hits[:, just_met] != 0).argmax(axis=0)
-            common = hits[first_word, just_met]
-            alive[just_met] = common & -common & owned_bits[node.words[first_word]] != 0
-
         active, overlap = active[alive], overlap[alive]
         if not len(active):
             continue
         for member in node.ending:
             is_similar = overlap * whole >= share * (probe_sizes[active] + sizes[member])
-            partners = probes[active[is_similar & (probes[active] < member)]]
-            if len(partners):
-                yield member, partners
+            found = active[is_similar & (probes[active] < member)]
+            if len(found):
+                yield member, found
         pending.extend((child, active, overlap) for child in node.children)

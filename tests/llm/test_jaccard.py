@@ -69,16 +69,20 @@ def test_the_trie_finds_the_similar_pairs_whose_first_token_it_owns(seeds, owner
     def stretched(members):
         return [stretch * member + step for member in sorted(members) for step in range(stretch)]
 
-    members, owned = list(map(stretched, seeds)), stretched(owners)
-    sets = Sets(np.concatenate(members), offsets_of(list(map(len, members))))
-    everyone = np.arange(len(members))
+    def as_sets(lists):
+        values = np.array([token for members in lists for token in stretched(members)], int)
+        return Sets(values, offsets_of([stretch * len(members) for members in lists]))
+
+    skips = [members & {at % 5} for at, members in enumerate(seeds)]
+    everyone, owned = np.arange(len(seeds)), as_sets([owners]).values
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(prefix_tree, "_BATCH_WORDS", 8)
-        found = list(similar_sets(sets, everyone, everyone, np.array(owned, int), share))
+        found = list(similar_sets(as_sets(seeds), everyone, everyone, owned, as_sets(skips), share))
     assert sorted((probe, member) for member, probes in found for probe in probes) == [
         (a, b)
         for (a, one), (b, other) in combinations(enumerate(seeds), 2)
-        if len(one & other) >= share * len(one | other) and min(one & other) in owners
+        if len(one & other) >= share * len(one | other)
+        and min((one & other) - skips[a] - skips[b], default=None) in owners
     ]
 
 
