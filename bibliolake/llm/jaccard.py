@@ -19,6 +19,7 @@ their overlap is counted one too high.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -42,9 +43,12 @@ from bibliolake.runtime.scratch import stage, stage_measured
 # Bounds the broadcast table of common shingles, which takes 24 bytes for each.
 MAX_COMMON_SHINGLES = 1 << 20
 
-# A chunk of a block has about this many sets or this many shingles; a tile pairs two chunks.
+# A tile pairs two chunks of a block. A chunk has at most about this many sets and shingles.
 CHUNK_SETS, CHUNK_SHINGLES = 2048, 1 << 20
 
+# Chunks are made smaller, down to this many sets, where that gives idle tasks a share of the work.
+_LEAST_CHUNK_SETS = 64
+
 # A task counts shingles in batches of this size, and passes on those that so many documents have.
 _BATCH_SHINGLES, _LEAST_RECURRENCE = 1 << 21, 3
 
@@ -288,20 +292,28 @@ def _itineraries(shared: DataFrame, classes: DataFrame, prefixes: _Prefixes) ->
         .where("NOT is_light")
         .select("doc_id", "block", "n_shingles", "owned", "skipped")
     )
-    n_chunks = f"ceil(greatest(count(*) / {CHUNK_SETS}, sum(n_shingles) / {CHUNK_SHINGLES}))"
-    blocks = (
-        routes.groupBy("block")
-        .agg(F.expr(f"least({n_chunks}, count(*)) AS n_chunks"), F.expr("count(*) AS n_sets"))
-        .where("n_sets > 1")
-    )
     return stage(
-        lookup(routes, blocks, "block")
+        lookup(routes, _chunked_blocks(routes), "block")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("block", "n_chunks", "owned", "skipped")).alias("stops"))
         .join(classes.drop("n_shingles"), "doc_id")
     )
 
 
+def _chunked_blocks(routes: DataFrame) -> DataFrame:
+    """Each ``block`` of several sets with ``n_chunks``, for about two even tiles in every task."""
+    blocks, measured = stage_measured(
+        routes.groupBy("block")
+        .agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_shingles"))
+        .where("n_sets > 1"),
+        n_pairs="coalesce(sum(pow(n_sets, 2) / 2), 0)",
+    )
+    n_tiles = 2 * shuffle_partitions(routes.sparkSession)
+    size = min(max(math.isqrt(int(measured["n_pairs"]) // n_tiles), _LEAST_CHUNK_SETS), CHUNK_SETS)
+    n_chunks = f"ceil(greatest(n_sets / {size}, n_shingles / {CHUNK_SHINGLES}))"
+    return blocks.selectExpr("block", f"least({n_chunks}, n_sets) AS n_chunks")
+
+
 def _tiles(texts: DataFrame, itineraries: DataFrame, order: ShingleOrder) -> DataFrame:
     """The whole set of each candidate, once for every tile that its chunk of a block is in."""
     ordered_set = arrow_function(
