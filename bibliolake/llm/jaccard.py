@@ -3,7 +3,7 @@
 Each document is a set of shingles in one global order, and Spark's part is to bring together, in
 tiles of bounded size, the few sets that can be similar. `prefix_tree` then joins each tile.
 
-1. *Survey.* One scan sizes and digests every set and counts recurring shingles. Equal sets become
+1. *Census.* One scan sizes and digests every set and counts recurring shingles. Equal sets become
    one class, for which its smallest id stands from here on.
 2. *Prefixes.* Similar sets must agree on several tokens of their prefixes. A second scan shuffles
    only those, a quarter of the tokens, and most documents turn out to share too few.
@@ -104,15 +104,15 @@ def jaccard_groups(
         column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text")
     ).where("doc_id IS NOT NULL")
 
-    survey, measured = stage_measured(
+    census, measured = stage_measured(
         texts.mapInArrow(
-            lambda batches: _survey(batches, width),
+            lambda batches: _census(batches, width),
             "doc_id bigint, n bigint, digest binary, shingle bigint",
         ),
         n_shingles="coalesce(sum(if(shingle IS NULL, n, 0)), 0)",
     )
-    surveyed = survey.where("shingle IS NULL")
-    documents = surveyed.groupBy("doc_id").agg(
+    sized = census.where("shingle IS NULL")
+    documents = sized.groupBy("doc_id").agg(
         F.max("digest").alias("digest"), F.max_by("n", "digest").alias("n_shingles")
     )
     classes = stage(
@@ -120,7 +120,7 @@ def jaccard_groups(
         .groupBy("digest", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
     )
-    order = _global_order(survey.where("shingle IS NOT NULL"), width)
+    order = _global_order(census.where("shingle IS NOT NULL"), width)
     shared = _shared_prefix_tokens(texts, order, prefixes, measured["n_shingles"])
     tiles = _tiles(texts, _itineraries(shared, classes, prefixes), order)
     linked = tiles.groupBy("block", "low", "high").applyInArrow(
@@ -136,7 +136,7 @@ def jaccard_groups(
             "n_copies - 1 + coalesce(n_links, 0) AS n_links",
         )
     )
-    return lookup(documents, linked_classes, "digest", "left", surveyed).selectExpr(
+    return lookup(documents, linked_classes, "digest", "left", sized).selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component, doc_id) AS component_id",
@@ -186,7 +186,7 @@ def _batches_of_sets(
         yield flush()
 
 
-def _survey(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Rows for each set's size and digest, and for each recurring shingle's count and least id."""
     for ids, sets in _batches_of_sets(batches, width):
         no_shingle = pa.nulls(len(ids), pa.int64())
