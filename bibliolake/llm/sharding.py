@@ -42,13 +42,17 @@ class Directory:
     key_col: str
     text_col: str
 
+    @property
+    def global_depth(self) -> int:
+        """The directory is indexed by just enough bits to have a slot for every shard."""
+        return max(self.n_shards - 1, 0).bit_length()
+
     def assign(self, docs: DataFrame, shard_col: str = "shard") -> DataFrame:
         """Add or replace ``shard_col``. It is null for a new key that falls in an empty bucket.
 
-        The directory is indexed by just enough bits to have a slot for every shard. A shallower
-        bucket fills several slots, and the few deeper ones share a slot.
+        A bucket shallower than the directory fills several slots, and deeper ones share a slot.
         """
-        bits = max(self.n_shards - 1, 0).bit_length()
+        bits = self.global_depth
         slot, buckets = free_name(docs, f"{shard_col}_slot"), free_name(docs, f"{shard_col}_list")
         first = F.expr(f"shiftleft(prefix, {_HASH_BITS} - depth)")
         last = F.expr(f"shiftleft(prefix + 1, {_HASH_BITS} - depth) - 1")
@@ -114,12 +118,13 @@ def write_shards(
 ) -> DataFrame:
     """Write ``documents/<shard_col>=<name>/``, one Parquet file each, and then ``directory``.
 
-    Every row is written with all its columns, after one shuffle whose groups are no larger than a
-    shard. Neither table may exist yet. Returns the documents as written.
+    Every row is written with all its columns, after one shuffle that gives each slot of the
+    directory a task. Neither table may exist yet. Returns the documents as written.
     """
     assigned = directory.assign(docs, shard_col)
+    first_slot = F.rpad(F.substr(column(shard_col), F.lit(2)), directory.global_depth, "0")
     (
-        assigned.repartition(max(directory.n_shards, 1), column(shard_col))
+        assigned.repartitionById(1 << directory.global_depth, F.conv(first_slot, 2, 10).cast("int"))
         .write.partitionBy(shard_col)
         .parquet(f"{folder}/documents")
     )
