@@ -104,6 +104,12 @@ def test_top_rows_by_count_need_no_small_limit(spark):
     assert_rows(top_by_count(frame, "key", "id", 1300), expected)
 
 
+@pytest.mark.usefixtures("shuffled_joins")
+def test_one_huge_group_is_ranked_by_count_in_many_tasks(spark):
+    rows = spark.range(30_000).selectExpr("0 AS key", "id", "id DIV 10 AS count")
+    assert largest_task_share(top_by_count(rows, "key", "id", 1500)) < 0.25
+
+
 def test_periods_are_merged_across_hours_and_split_within_them(spark):
     chance = random.Random(3)
     observations, expected = [], []
