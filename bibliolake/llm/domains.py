@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from bibliolake.llm.columns import column, lot
 from bibliolake.runtime.frames import literal_rows
-from bibliolake.runtime.scratch import stage_measured
+from bibliolake.runtime.scratch import stage, stage_measured
 
 _FEATURE_BUCKETS = 1 << 20
 
 # Counts are drawn this many standard deviations towards chance, so rare words carry no weight.
 _SHRINKAGE = 2
 
+# Training texts whose words have the same smallest hashes, this many of them, count as one.
+_SKETCH_SIZE = 4
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -74,19 +77,22 @@ def fit_domain_classifier(
     """Learn the domains that occur in ``labelled``; rows whose domain is null teach nothing.
 
     Of more than ``max_rows`` rows, a hash of the text picks about that many; None learns from all.
-    Without labelled rows there are no domains, and every posterior is empty.
+    Exact copies count once, and most near copies too, or a large group of them would define its
+    domain. Without labelled rows there are no domains, and every posterior is empty.
     """
     examples = labelled.select(
         column(domain_col).cast("string").alias("domain"), column(text_col).alias("text")
     ).where("domain IS NOT NULL")
+    if max_rows is not None:
+        examples = examples.where(lot(0, F.col("text")) * examples.count() < max_rows)
+    hashes = F.array_distinct(F.transform(_words("text"), lambda word: F.xxhash64(word)))
+    sketch = F.slice(F.sort_array(hashes), 1, _SKETCH_SIZE).alias("sketch")
+    examples = stage(examples.groupBy("domain", sketch).agg(F.min("text").alias("text")))
     sizes = dict(sorted(examples.groupBy("domain").count().collect()))
     if not sizes:
         schema = "feature bigint, weight array<double>"
         return DomainClassifier((), (), (), literal_rows(labelled.sparkSession, [], schema))
     n_rows, numbers = sum(sizes.values()), range(1, len(sizes) + 1)
-    if max_rows is not None:
-        examples = examples.where(lot(0, F.col("text")) < max_rows / n_rows)
-
     number = F.array_position(F.lit(list(sizes)), F.col("domain")).alias("number")
     counts, totals = stage_measured(
         _features(examples, "text", number)
@@ -118,12 +124,16 @@ def _beyond_chance(observed: str, expected: str) -> str:
     return f"signum({gap}) * greatest(abs({gap}) - {_SHRINKAGE} * sqrt({expected} + 1), 0)"
 
 
-def _features(docs: DataFrame, text_col: str, *keys: Column) -> DataFrame:
-    """``keys`` and ``n_tokens`` with each ``feature``, the first of a row at ``place`` 0."""
+def _words(text_col: str) -> Column:
     spaced = F.coalesce(column(text_col), F.lit(""))
     for separator in "\t\r\n":
         spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
-    words = docs.select(*keys, F.array_remove(F.split(spaced, " "), "").alias("words"))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _features(docs: DataFrame, text_col: str, *keys: Column) -> DataFrame:
+    """``keys`` and ``n_tokens`` with each ``feature``, the first of a row at ``place`` 0."""
+    words = docs.select(*keys, _words(text_col).alias("words"))
     kept = words.columns[:-1]
     features = """concat(
         array(xxhash64('variety', ceil(try_divide(10 * size(words), n_tokens)))),

@@ -12,6 +12,11 @@ from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns, with_
 from tests.support.compare import assert_rows, rows_of
 
 MEMBERSHIPS = "doc_id long, text_hash long, n_rows long, n_tokens long, posterior array<double>"
+EXAMPLES = [
+    (domain, f"{text} {n}")
+    for n in range(200)
+    for domain, text in (("sea", "wave surf"), ("land", "hill rock"), (None, "x"))
+]
 
 
 def memberships(spark, tokens, posteriors):
@@ -29,7 +34,7 @@ def classifier_of(spark, rows):
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    return classifier_of(spark, [("sea", "wave tide"), ("land", "hill rock"), (None, "x")] * 200)
+    return classifier_of(spark, EXAMPLES)
 
 
 def test_with_hard_memberships_one_step_gives_each_domain_its_rate(spark):
@@ -56,26 +61,32 @@ def test_soft_memberships_meet_their_targets_or_come_as_close_as_possible(spark,
 
 
 def test_odd_and_repeated_rows_have_a_posterior(spark, classifier):
-    rows = [*enumerate(ODD_TEXTS), (None, "wave\ttide\n" * 99_999)]
+    rows = [*enumerate(ODD_TEXTS), (None, "wave\tsurf\n" * 99_999)]
     rows += [(20, "hill"), (21, "hill"), (21, "hill")]
     members = classifier.memberships(with_clashing_columns(with_ids(spark, rows)))
     found = {row.doc_id: row for row in members.collect()}
     assert classifier.domains == ("land", "sea")
     assert all(sum(row.posterior) == pytest.approx(1) for row in found.values())
-    assert (found[0].n_tokens, found[0].posterior) == (0, pytest.approx([0.5, 0.5], abs=0.01))
+    assert (found[0].n_tokens, found[0].posterior) == (0, pytest.approx([0.5, 0.5]))
     assert found[None].n_tokens == 2 * 99_999 and found[None].posterior[1] > 0.99
     assert found[21].n_rows == 2 and found[21].posterior == pytest.approx(found[20].posterior)
 
 
+def test_a_large_group_of_copies_teaches_no_more_than_one(spark, classifier):
+    flooded = classifier_of(spark, EXAMPLES + EXAMPLES[:1] * 999)
+    assert flooded.log_priors == classifier.log_priors
+    assert rows_of(flooded.weights) == rows_of(classifier.weights)
+
+
 def test_resampling_follows_the_rates_and_does_not_depend_on_partitions(spark, classifier):
-    rows = [*enumerate(["wave tide"] * 900 + ["hill rock"] * 97), *[(None, "hill rock")] * 3]
+    rows = [*enumerate(["wave surf"] * 900 + ["hill rock"] * 97), *[(None, "hill rock")] * 3]
     docs = with_clashing_columns(with_ids(spark, rows))
     weights = {"sea": 1, "land": 1}
     mixture = fit_mixture(classifier.memberships(docs), classifier.domains, weights, max_rate=3)
     mixed = mixture.resample(docs)
     counts = dict(mixed.groupBy("text").count().collect())
     assert mixed.columns == docs.columns and mixed.where("doc_id IS NULL").count() == 9
-    assert counts == pytest.approx({"wave tide": 300, "hill rock": 300}, rel=0.15)
+    assert counts == pytest.approx({"wave surf": 300, "hill rock": 300}, rel=0.15)
     assert rows_of(mixture.resample(docs.repartition(5))) == rows_of(mixed)
     assert rows_of(mixture.resample(docs, seed=1)) != rows_of(mixed)
 
