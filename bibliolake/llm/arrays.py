@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_SIZE = 4 << 20
+SLICE_SIZE = 2 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import string
 from collections.abc import Callable, Iterable, Sequence
 
@@ -58,6 +59,8 @@ class WordwiseEncoder:
         encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
         marks: str = string.punctuation,
     ):
+        # A reused worker may still hold the encoder of an earlier job, in a cycle of references.
+        gc.collect()
         self._encode_words = encode_words
         self._is_space = _byte_set(string.whitespace.encode())
         self._is_letter = _byte_set(string.ascii_letters.encode())

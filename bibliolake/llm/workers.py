@@ -57,5 +57,7 @@ def arrow_function(
         for batch in batches:
             for rows in bounded_slices(batch):
                 yield shared.value(batch[rows])
+                # Arrow's pool would otherwise keep its peak, also while the worker is idle.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type).asNondeterministic()
