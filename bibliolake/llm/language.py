@@ -114,22 +114,24 @@ def fit_profiles(
 ) -> LanguageProfiles:
     """Learn a profile of ``size`` n-grams for every language; ties go to the smaller n-gram.
 
-    Of a language with more than ``rows_per_language`` rows, a hash of the text picks about that
-    many; None learns from all. Whole texts are read. Rows without a language or a letter teach
-    nothing, and an empty table gives no profiles.
+    Copies of a text count once, or a large group of them would define its language. Of a language
+    with more than ``rows_per_language`` distinct texts, a hash picks about that many, and only
+    those are shuffled; None learns from all. Whole texts are read. Rows without a language or a
+    letter teach nothing, and an empty table gives no profiles.
     """
     ship_library(labelled.sparkSession)
     examples = labelled.select(
         column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
     ).where("lang IS NOT NULL")
     if rows_per_language is not None:
-        large = examples.groupBy("lang").count().where(F.col("count") > rows_per_language)
+        sizes = examples.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts"))
         share = F.when(F.lit(False), 1.0)
-        for language, n_rows in large.collect():
-            share = share.when(F.col("lang") == language, rows_per_language / n_rows)
+        for language, n_texts in sizes.where(F.col("n_texts") > rows_per_language).collect():
+            share = share.when(F.col("lang") == language, rows_per_language / n_texts)
         examples = examples.where(lot(0, F.col("text")) < share.otherwise(1.0))
     totals = (
-        examples.mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
+        examples.distinct()
+        .mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )

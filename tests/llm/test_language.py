@@ -69,6 +69,15 @@ def test_a_large_language_is_sampled_and_a_small_one_is_not(spark):
     assert fit_profiles(labelled(spark, rows), rows_per_language=10).languages == ["de", "en"]
 
 
+@pytest.mark.parametrize("rows_per_language", [None, 10])
+def test_a_much_repeated_text_does_not_define_its_language(spark, rows_per_language):
+    # The repeated text is made-up junk.
+    rows = [("en", ENGLISH), ("de", GERMAN), *[("en", "zqx vkj wpf qzv jxk fwq")] * 500]
+    fitted = fit_profiles(labelled(spark, rows), size=50, rows_per_language=rows_per_language)
+    kept = keep_identified(documents(spark, [ENGLISH, GERMAN]), fitted, languages=["en"])
+    assert rows_of(kept, "doc_id") == [(0,)]
+
+
 def test_nothing_to_learn_from_and_nothing_to_predict(spark, profiles):
     untaught = identify_languages(documents(spark, [ENGLISH]), fit_profiles(labelled(spark, [])))
     assert rows_of(untaught, "lang_pred", "score") == [("und", 0.0)]
