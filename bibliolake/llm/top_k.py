@@ -10,8 +10,9 @@ The dimensions are cut into a few slices. For one query, each slice of each tile
 3. Only candidates whose bound reaches the cutoff are scored exactly, in integers, and ranked.
 
 The third phase runs in the task that holds the candidate, so no vector is ever shuffled and a task
-sends on at most k rows per query, however many candidates tie. Queries are taken in blocks of
-bounded size, and each block scans the candidates twice.
+sends on at most k rows per query, however many candidates tie. Of the copies of a vector in a tile,
+only those whose ids can still win the tie enter the lists. Queries are taken in blocks of bounded
+size, and each block scans the candidates twice.
 """
 
 from __future__ import annotations
@@ -132,6 +133,15 @@ class _Vectors:
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
         return cls(np.asarray(rows["vec_id"]), matrix)
 
+    def without_beaten_copies(self, k: int) -> _Vectors:
+        """Leave out the rows that lose to ``k`` equal vectors, whichever id a query has itself."""
+        first_seen: dict[bytes, int] = {}
+        kinds = [first_seen.setdefault(row.tobytes(), at) for at, row in enumerate(self.matrix)]
+        entries, of_row = np.unique(np.column_stack([kinds, self.ids]), axis=0, return_inverse=True)
+        n_smaller_ids = np.arange(len(entries)) - np.repeat(*runs(entries[:, 0]))
+        may_place = n_smaller_ids[of_row.ravel()] <= k
+        return _Vectors(self.ids[may_place], self.matrix[may_place])
+
 
 class _Tile:
     """Some queries and some candidates. A pair is a query's row and a candidate's row in it."""
@@ -190,7 +200,7 @@ def _best_in_task(
     best = [np.empty((3, 0), np.int64) for _ in bands]
     for batch in batches:
         for start in range(0, len(batch), _TILE_CANDIDATES):
-            candidates = _Vectors.of(batch.slice(start, _TILE_CANDIDATES))
+            candidates = _Vectors.of(batch.slice(start, _TILE_CANDIDATES)).without_beaten_copies(k)
             for at, band in enumerate(bands):
                 tile = _Tile(queries[at], candidates, n_slices)
                 pairs = choose(tile, band)

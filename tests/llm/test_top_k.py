@@ -3,10 +3,12 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from bibliolake.definitions import definition
+from bibliolake.llm import top_k
 from bibliolake.llm.queries import nearest_embeddings
 from bibliolake.llm.top_k import quantised, top_k_inner_products
 from bibliolake.runtime.frames import literal_rows
@@ -43,6 +45,17 @@ def test_many_ties_and_one_vector_in_a_third_of_the_rows(spark, n_slices, block_
     assert_rows(found, brute_force(queries, rows, 6))
 
 
+def test_only_the_copies_that_can_win_a_tie_are_scored():
+    rows = pa.table({"vec_id": [*range(900, 0, -1), 1, 999], "vector": [[3, 3]] * 901 + [[3, 4]]})
+    assert sorted(top_k._Vectors.of(rows).without_beaten_copies(2).ids) == [1, 1, 2, 3, 999]
+
+
+def test_a_query_with_the_smallest_id_among_its_copies_still_finds_k_others(spark):
+    rows = [(0, [3, 3])] * 9 + [(n, [3, 3]) for n in range(1, 40)]
+    found = top_k_inner_products(vectors(spark, rows[8:11]), vectors(spark, rows).coalesce(1), 3)
+    assert_rows(found, brute_force(rows[8:11], rows, 3))
+
+
 def test_more_queries_than_a_tile_and_only_negative_scores(spark):
     queries = [(1000 + n, [-1 - n % 13, -1 - n % 7]) for n in range(600)]
     rows = [(n, [1 + n % 9, 1 + n % 11]) for n in range(60)]
