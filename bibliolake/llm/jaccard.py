@@ -13,6 +13,10 @@ tiles of bounded size, the few sets that can be similar. `prefix_tree` then join
    common token that neither has skipped. Large blocks are cut into tiles.
 4. *Groups.* A tile reports no pairs, only each set's number of links and its local group.
 
+Counting links takes every tile of a block. The groups alone need no tile whose sets are connected
+already, so for them neighbouring chunks are joined first, and then only the sets outside a block's
+largest group are compared with the others. One huge group of near copies then takes linear work.
+
 Shingles are compared by 59-bit hashes. Two texts of 20,000 words have one chance in a billion that
 their overlap is counted one too high.
 """
@@ -20,7 +24,7 @@ their overlap is counted one too high.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -38,7 +42,7 @@ from bibliolake.llm.shingles import HASH_MASK, Sets, ShingleIndex, ShingleOrder,
 from bibliolake.llm.workers import arrow_function, ship_library
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.frames import shuffle_partitions
-from bibliolake.runtime.scratch import stage, stage_measured
+from bibliolake.runtime.scratch import stage, stage_counted, stage_measured
 
 # Bounds the broadcast table of common shingles, which takes 24 bytes for each.
 MAX_COMMON_SHINGLES = 1 << 20
@@ -81,6 +85,7 @@ def jaccard_groups(
     evidence: float = 1 / 16,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per integer id: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -92,7 +97,8 @@ def jaccard_groups(
     an empty table gives an empty result.
 
     ``evidence`` is the share of the necessary overlap that prefixes must show. It does not affect
-    the result; raise it where unrelated documents share many shingles.
+    the result; raise it where unrelated documents share many shingles. Without ``count_links`` the
+    groups are the same and far cheaper where they are huge, but there is no ``n_links``.
     """
     if not (0 < threshold <= 1 and 0.001 <= evidence <= 1 and width > 0):
         raise ValueError("threshold and evidence must be positive shares, and width positive")
@@ -122,13 +128,21 @@ def jaccard_groups(
     )
     order = _global_order(census.where("shingle IS NOT NULL"), width)
     shared = _shared_prefix_tokens(texts, order, prefixes, measured["n_shingles"])
-    tiles = _tiles(texts, _itineraries(shared, classes, prefixes), order)
-    linked = tiles.groupBy("block", "low", "high").applyInArrow(
-        lambda tile: _join_tile(tile, prefixes.threshold),
-        "doc_id bigint, root bigint, n_links bigint",
-    )
+    routes = _routes(shared, classes, prefixes)
+
+    def join(stops: DataFrame) -> DataFrame:
+        tiles = _tiles(texts, _itineraries(stops, classes), order)
+        return tiles.groupBy("block", "low", "high").applyInArrow(
+            lambda tile: _join_tile(tile, prefixes.threshold),
+            "doc_id bigint, root bigint, n_links bigint",
+        )
+
+    if count_links:
+        components = _components(join(_stops(routes, "0", "n_chunks - 1")))
+    else:
+        components = _components_by_few_links(routes, join)
     linked_classes = (
-        classes.join(_components(linked), "doc_id", "left")
+        classes.join(components, "doc_id", "left")
         .where("n_copies > 1 OR n_links > 0")
         .selectExpr(
             "digest",
@@ -136,12 +150,13 @@ def jaccard_groups(
             "n_copies - 1 + coalesce(n_links, 0) AS n_links",
         )
     )
-    return lookup(documents, linked_classes, "digest", "left", sized).selectExpr(
+    groups = lookup(documents, linked_classes, "digest", "left", sized).selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component, doc_id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_copies(
@@ -157,7 +172,7 @@ def drop_near_copies(
     """
     name = free_name(docs, "dropped")
     dropped = stage(
-        jaccard_groups(docs, threshold, width, id_col=id_col, text_col=text_col)
+        jaccard_groups(docs, threshold, width, id_col=id_col, text_col=text_col, count_links=False)
         .where("doc_id != component_id")
         .select(F.col("doc_id").alias(name))
     )
@@ -269,8 +284,8 @@ def _shared_prefix_tokens(
     )
 
 
-def _itineraries(shared: DataFrame, classes: DataFrame, prefixes: _Prefixes) -> DataFrame:
-    """For each class that may have a partner, its ``stops``: a block, and its tokens in that.
+def _routes(shared: DataFrame, classes: DataFrame, prefixes: _Prefixes) -> DataFrame:
+    """Each ``block`` in which a class may have a partner, with its ``chunk`` and tokens in that.
 
     If m prefix tokens must be common, each side may skip blocks with m / 4 tokens in all. The first
     common token that neither has ``skipped`` is then still m / 2 from the end of the shared ones.
@@ -292,10 +307,21 @@ def _itineraries(shared: DataFrame, classes: DataFrame, prefixes: _Prefixes) ->
         .where("NOT is_light")
         .select("doc_id", "block", "n_shingles", "owned", "skipped")
     )
+    chunk = F.expr("pmod(xxhash64(doc_id), n_chunks)")
+    return lookup(routes, _chunked_blocks(routes), "block").withColumn("chunk", chunk)
+
+
+def _stops(routes: DataFrame, first: str, last: str) -> DataFrame:
+    """Have each route meet the chunks of its block from the SQL ``first`` to ``last``."""
+    span = f"bigint({first}) AS first, bigint({last}) AS last"
+    return routes.selectExpr("doc_id", f"struct(block, chunk, {span}, owned, skipped) AS stop")
+
+
+def _itineraries(stops: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each class with all its ``stops``, so that its text is fetched and shingled only once."""
     return stage(
-        lookup(routes, _chunked_blocks(routes), "block")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("block", "n_chunks", "owned", "skipped")).alias("stops"))
+        stops.groupBy("doc_id")
+        .agg(F.collect_list("stop").alias("stops"))
         .join(classes.drop("n_shingles"), "doc_id")
     )
 
@@ -327,10 +353,9 @@ def _tiles(texts: DataFrame, itineraries: DataFrame, order: ShingleOrder) -> Dat
         .withColumn("set", ordered_set(F.col("text")))
         .where("set.digest = digest")
         .selectExpr("doc_id", "n_copies", "set.tokens", "inline(stops)")
-        .withColumn("chunk", F.expr("pmod(xxhash64(doc_id), n_chunks)"))
-        .withColumn("other", F.expr("explode(sequence(0, n_chunks - 1))"))
+        .withColumn("other", F.explode(F.sequence("first", "last")))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-        .drop("other", "n_chunks")
+        .drop("other", "first", "last")
     )
 
 
@@ -379,3 +404,48 @@ def _components(linked: DataFrame) -> DataFrame:
     return lookup(merged.drop("roots"), connected_components(bridges), "node", "left").selectExpr(
         "doc_id", "n_links", "coalesce(component, node) AS component"
     )
+
+
+def _components_by_few_links(
+    routes: DataFrame, join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The `_components` that all tiles would give; ``n_links`` only tells that there are some."""
+    neighbours = _stops(routes, "greatest(chunk - 1, 0)", "least(chunk + 1, n_chunks - 1)")
+    found = stage(_components(join(neighbours)))
+    unsettled, n_unsettled = stage_counted(_stops_across_groups(routes, found))
+    if not n_unsettled:
+        return found
+    return _components(join(unsettled).unionByName(found.withColumnRenamed("component", "root")))
+
+
+def _stops_across_groups(routes: DataFrame, found: DataFrame) -> DataFrame:
+    """Stops at which all sets of a block meet, except two of the largest group ``found`` in it.
+
+    The sets outside that group fill the first ``n_outer`` chunks. In a block of one or two chunks,
+    all have met as neighbours.
+    """
+    members = stage(
+        routes.where("n_chunks > 2")
+        .join(found.drop("n_links"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    )
+    outer_share = "1 - least(largest.n_sets / n_sets, largest.n_shingles / n_shingles)"
+    divided = (
+        members.groupBy("block", "component")
+        .agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_shingles"))
+        .groupBy("block")
+        .agg(
+            F.max(F.struct("n_sets", "n_shingles", "component")).alias("largest"),
+            F.sum("n_sets").alias("n_sets"),
+            F.sum("n_shingles").alias("n_shingles"),
+        )
+        .where("largest.n_sets < n_sets")
+        .selectExpr("block", "largest.component AS largest", f"{outer_share} AS outer_share")
+    )
+    chunk = "if(component = largest, n_outer + chunk, pmod(xxhash64(doc_id), n_outer))"
+    dealt = (
+        lookup(members, divided, "block")
+        .withColumn("n_outer", F.expr("ceil(n_chunks * outer_share)"))
+        .withColumn("chunk", F.expr(chunk))
+    )
+    return _stops(dealt, "0", "n_outer - 1 + if(component = largest, 0, n_chunks)")

@@ -114,6 +114,40 @@ def test_a_large_family_is_tiled_and_every_link_counted_once(
     assert_rows(groups, brute_force(dict(enumerate(texts)), percent, width))
 
 
+@pytest.fixture
+def n_placed(monkeypatch) -> list[int]:
+    """For each pass over tiles, how many sets were sent to them."""
+    tiles, counts = jaccard._tiles, []
+
+    def counting(*arguments):
+        placed = tiles(*arguments)
+        counts.append(placed.count())
+        return placed
+
+    monkeypatch.setattr(jaccard, "_tiles", counting)
+    return counts
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_groups_without_counts_lose_no_link_between_distant_chunks(spark, monkeypatch, n_placed):
+    monkeypatch.setattr(jaccard, "CHUNK_SETS", 8)
+    family, boilerplate = random_words(0, 70), " ".join(random_words(1, 50))
+    texts = [edited(family, 1 + seed % 3, seed) for seed in range(150)]
+    texts += [f"{boilerplate} {' '.join(random_words(n, 7 + n % 6))}" for n in range(2, 90)]
+    texts += [boilerplate, *ODD_TEXTS, *ODD_TEXTS]
+    groups = jaccard_groups(documents(spark, texts), count_links=False)
+    assert_rows(groups, [row[:3] for row in brute_force(dict(enumerate(texts)))])
+    assert len(n_placed) == 2
+
+
+def test_a_huge_group_is_dropped_with_a_few_tiles_for_each_member(spark, monkeypatch, n_placed):
+    monkeypatch.setattr(jaccard, "CHUNK_SETS", 20)
+    text = " ".join(random_words(0, 100))
+    kept = drop_near_copies(documents(spark, [f"{text} copy{n}" for n in range(2000)]))
+    assert rows_of(kept, "doc_id") == [(0,)]
+    assert sum(n_placed) <= 3 * 2000
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(random_words(0, 100))
     rows = [(-4, text), (-4, text), (7, f"{text} more"), (None, text), (8, None), (9, None)]
@@ -125,6 +159,7 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(jaccard_groups(documents(spark, []))) == []
+    assert rows_of(drop_near_copies(documents(spark, []))) == []
 
 
 def test_the_groups_of_a_whole_corpus(spark, small_archive):
