@@ -26,7 +26,7 @@ def comparisons(request, spark):
         test.callspec.params["name"]
         for test in request.session.items
         if "comparisons" in test.fixturenames
-        and test.callspec.params["comparisons"] == request.param
+        and test.callspec.params.get("comparisons") == request.param
     ]
 
     def compare(name: str) -> None:
