@@ -7,8 +7,8 @@ the rarer it is. Ids with different ORCIDs, or that sign one work together, are
 not even through a chain of other ids. The order of a byline plays no part.
 
 Namesakes are compared in all pairs within a *circle*: those who share a coauthor, or an institution
-and a topic that are rare enough together. A large team enters circles by its MinHash sketch, which
-keeps the work linear in the authorships; the pairs found are scored on all of their coauthors.
+and a topic that are rare enough together. A single shared coauthor can decide a match, so every
+member of a team counts, however large the team is.
 """
 
 from __future__ import annotations
@@ -33,9 +33,6 @@ _TOPIC_WEIGHT = 0.5
 # much more is needed where one of the two names gives only an initial.
 _MARGIN, _INITIAL_MARGIN = 3.0, 2.0
 
-# A team's sketch is this many of its members, those with the smallest hashes.
-_SKETCH_SIZE = 32
-
 _STANDING = "struct(n_works, author_id)"
 
 
@@ -125,13 +122,13 @@ def _places_and_topics(mentions: DataFrame, n_ids: int) -> DataFrame:
     return lookup(traits, traits.groupBy("kind", "trait").agg(F.expr(evidence)), ["kind", "trait"])
 
 
-def _coauthors(teams: DataFrame, ids: DataFrame, members: str) -> DataFrame:
-    """For each ``author_id`` of ``ids``, the others among the ``members`` of its teams."""
+def _coauthors(teams: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each ``author_id`` of ``ids``, all other members of its teams."""
     seats = teams.selectExpr("team_id", "explode(author_ids) AS author_id")
     own_seats = lookup(seats, ids.select("author_id").distinct(), "author_id", "left_semi")
     return (
-        own_seats.join(teams.select("team_id", members), "team_id")
-        .selectExpr("author_id", f"explode({members}) AS trait")
+        own_seats.join(teams, "team_id")
+        .selectExpr("author_id", "explode(author_ids) AS trait")
         .where("trait != author_id")
         .distinct()
     )
@@ -143,7 +140,7 @@ def _candidates(namesakes: DataFrame, traits: DataFrame, teams: DataFrame) -> Da
     def listed(kind: str) -> str:
         return f"collect_list(struct(trait, evidence)) FILTER (WHERE kind = '{kind}') AS {kind}s"
 
-    by_coauthor = _coauthors(teams, namesakes, "sketch").join(namesakes, "author_id")
+    by_coauthor = _coauthors(teams, namesakes).join(namesakes, "author_id")
     by_place_and_topic = (
         traits.groupBy("author_id")
         .agg(F.expr(listed("institution")), F.expr(listed("topic")))
@@ -175,7 +172,7 @@ def _likely_links(
 ) -> DataFrame:
     """Each id's best candidate, if the rarest shared traits of at least two kinds suffice."""
     compared = candidates.selectExpr("explode(array(source, target)) AS author_id")
-    coauthors = stage(_coauthors(teams, compared, "author_ids"))
+    coauthors = stage(_coauthors(teams, compared))
     reach = (
         teams.selectExpr("size(author_ids) - 1 AS n_others", "explode(author_ids) AS trait")
         .groupBy("trait")
@@ -239,13 +236,11 @@ def _persons(profiles: DataFrame, mentions: DataFrame, links: DataFrame) -> Data
 
 
 def _teams(works: DataFrame) -> DataFrame:
-    """Each distinct set of two or more ``author_ids``, with a ``team_id`` and its ``sketch``."""
-    hashed = "transform(author_ids, id -> struct(xxhash64(id) AS lot, id))"
+    """Each distinct set of two or more ``author_ids``, with a ``team_id``."""
     return (
         works.where("size(author_ids) > 1")
         .groupBy(F.expr("sort_array(author_ids) AS author_ids"))
         .agg(F.expr("min(work_id) AS team_id"))
-        .selectExpr("*", f"slice(sort_array({hashed}).id, 1, {_SKETCH_SIZE}) AS sketch")
     )
 
 
