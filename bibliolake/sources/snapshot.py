@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import shutil
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.model.entities import Entity
-from bibliolake.runtime.frames import literal_rows
+from bibliolake.runtime.frames import literal_rows, planned_tasks
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.scratch import scratch_folder
 from bibliolake.runtime.storage import Entry, Storage
+from bibliolake.sinks.text_files import balanced_tasks
 from bibliolake.sources.text_files import read_text_files
 
 # The most files for which one short row each is broadcast.
 _MAX_BROADCAST = 1_000_000
 
+# Creating a file takes about as long as copying this many bytes.
+_BYTES_PER_FILE = 1 << 20
+
 
 @dataclass(frozen=True)
 class SnapshotFile:
@@ -89,15 +98,54 @@ def read_snapshot(spark: SparkSession, files: Sequence[SnapshotFile]) -> DataFra
 
 
 def _visible_copies(spark: SparkSession, files: Sequence[SnapshotFile]) -> list[Entry]:
-    """Copies in scratch space, as Spark's readers skip names that begin with an underscore."""
+    """Copies in scratch space, as Spark's readers skip names that begin with an underscore.
+
+    Tasks make them. Only where a store needs Hadoop's own settings or classes, which Python workers
+    lack, does the session's process copy instead.
+    """
     folder = scratch_folder(spark, "renamed")
     storage = Storage(spark, folder)
-    run_all(
-        spark,
-        lambda at: storage.copy_in(files[at].entry.path, f"{folder}/{at:09d}.gz"),
-        range(len(files)),
-    )
-    return storage.entries(folder)
+    n_tasks = min(len(files), planned_tasks(spark))
+    tasks = balanced_tasks([_BYTES_PER_FILE + file.size for file in files], n_tasks)
+    copies = [(tasks[at], f.entry.path, f"{folder}/{at:09d}.gz") for at, f in enumerate(files)]
+    plan = literal_rows(spark, copies, "task int, source string, target string")
+    left_over = _copy_in_tasks(plan.repartitionById(n_tasks, "task").drop("task"))
+    run_all(spark, lambda paths: storage.copy_in(*paths), left_over)
+    made = {entry.name: entry for entry in storage.entries(folder)}
+    return [made[target.rpartition("/")[2]] for _, _, target in copies]
+
+
+def _copy_in_tasks(plan: DataFrame) -> list[tuple[str, str]]:
+    """Copy each ``source`` to its ``target``, and return the pairs that Arrow could not copy.
+
+    Each file is written under a private name and then renamed, so a task can be repeated. The
+    helpers are nested so that executors need not have this package installed.
+    """
+
+    def located(path: str) -> tuple[fs.FileSystem, str]:
+        scheme, _, rest = path.partition(":")
+        scheme = "s3" if scheme == "s3a" else scheme
+        return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+
+    def copy(source: str, target: str) -> None:
+        (origin, original), (system, path) = located(source), located(target)
+        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        with (
+            origin.open_input_stream(original, compression=None) as content,
+            system.open_output_stream(draft, compression=None) as output,
+        ):
+            shutil.copyfileobj(content, output, 1 << 22)
+        system.move(draft, path)
+
+    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, paths in enumerate(batch.to_pylist()):
+                try:
+                    copy(**paths)
+                except (OSError, pa.ArrowException):
+                    yield batch.slice(at, 1)
+
+    return plan.mapInArrow(copy_all, plan.schema).collect()
 
 
 def numbered_from_one(rows: DataFrame, all_lines: DataFrame, n_files: int) -> DataFrame:

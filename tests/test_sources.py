@@ -12,6 +12,7 @@ from bibliolake.model.entities import AUTHORS, ENTITIES, WORKS
 from bibliolake.operators.csv_records import lines_to_records
 from bibliolake.plans.archiving import archive_snapshot, unpack_snapshot
 from bibliolake.runtime.frames import literal_rows
+from bibliolake.runtime.storage import Storage
 from bibliolake.sinks.text_files import balanced_tasks, write_text_files
 from bibliolake.sources import text_files
 from bibliolake.sources.archive import Archive
@@ -59,6 +60,27 @@ def test_names_with_underscores_spaces_escapes_and_glob_characters(spark, tmp_pa
     assert_rows(numbered_lines(spark, snapshot_dir), expected_lines(files))
 
 
+def test_names_with_underscores_are_copied_by_tasks(spark, tmp_path, monkeypatch):
+    def refuse(_storage, source, _target):
+        raise AssertionError(f"{source} was copied outside of a task")
+
+    monkeypatch.setattr(Storage, "copy_in", refuse)
+    files = {f"data/works/a/_{n} 100%25#?.gz": [str(n), "", "third"] for n in range(20)}
+    files |= {"data/works/_a/x.gz": ["folder"], "data/works/a/x.gz": ["plain"]}
+    assert_rows(numbered_lines(spark, write_files(tmp_path, files)), expected_lines(files))
+
+
+def test_names_with_underscores_are_read_from_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    files = {"data/works/a/_x.gz": ["file"], "data/works/_a/x.gz": ["folder"]}
+    write_files(tmp_path, files)
+    settings, link = spark._jsc.hadoopConfiguration(), "fs.viewfs.mounttable.lake.link./snapshot"
+    settings.set(link, tmp_path.as_uri())
+    try:
+        assert_rows(numbered_lines(spark, "viewfs://lake/snapshot"), expected_lines(files))
+    finally:
+        settings.unset(link)
+
+
 def test_an_oversized_file_is_spread_over_tasks_and_keeps_its_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_files, "OVERSIZED_BYTES", 100)
     monkeypatch.setattr(text_files, "FILES_PER_SCAN", 2)
