@@ -59,3 +59,9 @@ def bounded_slices(values: pa.Array, size: int = SLICE_SIZE) -> list[slice]:
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     starts = offsets_of(np.asarray(measure(values).fill_null(0)))[:-1]
     return [slice(*ends) for ends in pairwise([*run_starts(starts // size).tolist(), len(values)])]
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ``lengths[i]`` positions from each ``starts[i]`` on, end to end."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
