@@ -8,6 +8,8 @@ The folder holds these Parquet tables, of which a job needs only those that it r
     For some documents, whether they are of good ``quality`` and whether ``toxic``, as 0 or 1.
 ``embeddings.parquet``
     ``vec_id`` and ``embedding``.
+``pages.parquet``
+    ``page_id``, ``url`` and ``html``.
 """
 
 from __future__ import annotations

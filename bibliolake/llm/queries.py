@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bibliolake.llm import corpus
 from bibliolake.llm.bpe import encode_and_decode
+from bibliolake.llm.collocations import mine_collocations, strongest_collocations
 from bibliolake.llm.corpus import read_table
 from bibliolake.llm.exact_copies import group_exact_copies
 from bibliolake.llm.jaccard import jaccard_groups
@@ -18,10 +19,12 @@ from bibliolake.llm.token_counts import count_tokens
 from bibliolake.llm.token_records import read_token_records, write_token_records
 from bibliolake.llm.top_k import quantised, top_k_inner_products
 from bibliolake.llm.vocabularies import FileTokenizer, tokenizer_path
-from bibliolake.runtime.scratch import scratch_folder
+from bibliolake.llm.warc import fetch_records, resolve_revisits, write_warc
+from bibliolake.runtime.scratch import scratch_folder, stage
 
 CONTEXT_TOKENS = 512
 END_ID = 2
+PHRASES_PER_LANGUAGE = 2000
 SHARD_BYTES = 16 << 20
 
 # Repeating text helps training for about four epochs (Muennighoff et al., 2023).
@@ -148,3 +151,21 @@ def document_mixing_rates(spark: SparkSession, corpus_dir: str) -> DataFrame:
         for name in corpus.DOMAIN_WEIGHTS
     )
     return mixture.draws().select("doc_id", "n_tokens", *posteriors, "rate", "n_draws")
+
+
+def language_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur 100 times."""
+    collocations = mine_collocations(read_table(spark, corpus_dir, "documents"))
+    return strongest_collocations(collocations, PHRASES_PER_LANGUAGE)
+
+
+def archived_pages(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all pages as WARC bundles, and describe each record as it is read back."""
+    folder = output_dir or scratch_folder(spark, "warc")
+    index = write_warc(read_table(spark, corpus_dir, "pages"), folder)
+    records = stage(fetch_records(index, folder).drop("payload", "url", "date"))
+    return resolve_revisits(records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
