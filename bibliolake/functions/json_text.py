@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from bibliolake.functions.text import quoted
+from bibliolake.functions.text import quoted, quoted_list
 
 # New in every process, so that no text can hold it.
 _ENVELOPE = f"envelope_{secrets.token_hex(12)}"
@@ -16,6 +16,9 @@ _STRICT_OPTIONS = (
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=[\s,}\]])"
 
+# A key with its colon, a string, a number or a literal, or a punctuation mark.
+_JSON_TOKEN = rf"{_JSON_STRING}(?:\s*+:)?|[-+.\w]++|\S"
+
 # The numbers that read the same after a trip through a Java integer or double.
 _STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))(?=[\s,}\]])"
 
@@ -92,9 +95,49 @@ def with_member(text: str, key: str, value: str) -> str:
     return f"aggregate({tokens}, {start}, (done, token) -> {step}).text"
 
 
+def object_as_written(value: str, line: str, path: Sequence[str]) -> str:
+    """``value``, read as text from ``path`` in ``line``; an object with every token as written.
+
+    Only the white space between its tokens is gone. Any other value is left as it is.
+    """
+    without_space = r"regexp_replace(written, r'\s+:$', ':')"
+    return f"if(startswith({value}, '{{'), {_from_span(value, line, path, without_space)}, {value})"
+
+
+def list_as_written(value: str, line: str, path: Sequence[str]) -> str:
+    """As `object_as_written` for a list, except that its strings have no needless escapes."""
+    number = r"-?(?:Infinity|\d++(?:\.\d++)?(?:[eE][-+]?\d++)?)"
+    has_number = rf"""{value} RLIKE r'[\[,:]"?{number}"?[,\]}}]'"""
+    token = r"if(written RLIKE r'^[-\d]', written, read)"
+    return f"if({has_number}, {_from_span(value, line, path, token)}, {value})"
+
+
+def _from_span(value: str, line: str, path: Sequence[str], token: str) -> str:
+    """Respell ``value`` by the SQL ``token``, from each token as ``read`` and as ``written``.
+
+    Spark's parser respells what it reads as text, but keeps the number of tokens. So the value's
+    raw span is that many tokens of the line, from the last key that lies at ``path``.
+    """
+    keys = f"array({quoted_list(path)})"
+    is_key = f"endswith(token, ':') AND done.depth <= least(done.matched + 1, {len(path)})"
+    is_wanted = f"json_object_keys('{{' || token || '0}}')[0] = {keys}[done.depth - 1]"
+    step = f"""named_struct(
+        'place', done.place + 1,
+        'depth', done.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+        'matched', if({is_key}, done.depth - 1 + int({is_wanted}), done.matched),
+        'start', if(
+            {is_key} AND done.depth = {len(path)} AND {is_wanted}, done.place + 1, done.start))"""
+    begun = "named_struct('place', 1, 'depth', 0, 'matched', 0, 'start', int(NULL))"
+    start = f"aggregate(tokens, {begun}, (done, token) -> {step}).start"
+    read, written = (f"regexp_extract_all({text}, r'{_JSON_TOKEN}', 0)" for text in (value, line))
+    span = f"transform(array({written}), tokens -> slice(tokens, {start}, size({read})))"
+    respelt = f"array_join(zip_with({read}, span, (read, written) -> {token}), '')"
+    return f"transform({span}, span -> if(get(span, 0) IN ('{{', '['), {respelt}, {value}))[0]"
+
+
 def json_text(compact: str) -> str:
     """A list read as text, respelt as ``["Zoë", "Z"]``; an absent list gives the text ``null``."""
-    return _spaced(unescape_astral(compact))
+    return _spaced(_unescape_astral(compact))
 
 
 def ascii_json_text(compact: str) -> str:
@@ -112,7 +155,7 @@ def ascii_json_text(compact: str) -> str:
     return _spaced(rf"if({compact} RLIKE r'[^ -~]|\\u', {escaped}, {compact})")
 
 
-def unescape_astral(compact: str) -> str:
+def _unescape_astral(compact: str) -> str:
     """Undo the escapes that Spark gives to astral characters when it reads JSON as text.
 
     The escapes that have to remain, those of control characters, are put in lower case.

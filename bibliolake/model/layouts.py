@@ -97,6 +97,14 @@ class Layout:
         """All columns of the typed table."""
         return self.fields + self.unfilled
 
+    @property
+    def text_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.kind is Kind.TEXT]
+
+    @property
+    def json_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.kind.is_json]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.kind.spark_type}" for field in self.columns)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from bibliolake.functions.json_text import (
     is_json,
+    list_as_written,
+    object_as_written,
     parse_enveloped,
     parsed_cleanly,
     parsed_value,
@@ -44,14 +46,33 @@ def _carried(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name != "line"]
 
 
+def _as_written(entity: Entity, key: str, spelling: str) -> str:
+    """The value read at ``spelling``; objects and lists that a column takes whole are restored."""
+    value = f"{parsed_value('parsed')}.{spelling}"
+    for root in entity.layouts[:1]:
+        if key == root.maybe_object:
+            return object_as_written(value, "line", [spelling])
+        if key in root.json_columns:
+            return list_as_written(value, "line", [spelling])
+    cases = " ".join(
+        f"WHEN '{name}' THEN {list_as_written('member', 'line', [spelling, name])}"
+        for layout in entity.layouts
+        if layout.source == key
+        for name in layout.json_columns
+    )
+    if not cases:
+        return value
+    return f"transform_values({value}, (name, member) -> CASE name {cases} ELSE member END)"
+
+
 def _key_value(entity: Entity, key: str) -> str:
     """A top-level value. A former spelling counts only if the key is absent, not merely null."""
-    value = f"{parsed_value('parsed')}.{key}"
+    value = _as_written(entity, key, key)
     if key == "ids" and entity.id_key != OWN_ID:
         return _with_own_id(value, entity)
     if key not in entity.former_keys:
         return value
-    former = f"{parsed_value('parsed')}.{entity.former_keys[key]}"
+    former = _as_written(entity, key, entity.former_keys[key])
     is_absent = f"NOT array_contains(json_object_keys(line), '{key}')"
     return f"if({former} IS NOT NULL AND {is_absent}, {former}, {value})"
 
