@@ -1,28 +1,33 @@
 """Exact top-k inner product search by the three-phase uniform threshold (Cao and Wang, 2004).
 
-The dimensions are cut into a few slices. For one query, each slice of each tile of candidates is a
-*list* of partial scores, and a candidate's score is the sum of its entries in all slices.
-
-1. Every list gives its k best entries. Their candidates' scores are gathered, and the k-th best is
-   the query's *cutoff*: no candidate that scores less can be in the result.
-2. The cutoffs are broadcast. Every list of a query gives its entries from one uniform threshold
-   upwards. Any other entry lies below it, which bounds each candidate's score from above.
-3. Only candidates whose bound reaches the cutoff are scored exactly, in integers, and ranked.
-
-The third phase runs in the task that holds the candidate, so no vector is ever shuffled and a task
-sends on at most k rows per query, however many candidates tie. Of the copies of a vector in a tile,
-only those whose ids can still win the tie enter the lists. Queries are taken in blocks of bounded
-size, and each block scans the candidates twice.
+The candidates are cut into tiles and the dimensions into a few slices. For one query, each slice of
+each tile is a *list* of partial scores, and a candidate's score is the sum of its entries.
+
+1. Every list gives its k best entries, whose candidates are scored. The k-th best of all is the
+   query's *cutoff*. The last entries that a tile's lists gave add up to a bound on its other scores.
+2. The cutoffs are broadcast to those bounds. Only a tile whose bound beats a query's cutoff is asked
+   again. Its lists then give all entries from one uniform threshold upwards, which bounds each
+   candidate's score from above.
+3. Only candidates whose own bound reaches the cutoff are scored exactly, in integers, and ranked.
+
+The more tiles there are, the higher the cutoff and the fewer are asked again. In the first phase a
+task holds a section of its candidates and streams the queries past it from shared storage, so the
+candidates are scanned twice however many queries there are, and no vector passes the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +35,20 @@ from bibliolake.llm.arrays import flat_values, runs
 from bibliolake.llm.columns import column
 from bibliolake.llm.workers import ship_library
 from bibliolake.operators.ranking import top_per_group
-from bibliolake.runtime.frames import literal_rows
-from bibliolake.runtime.scratch import StagedSeries, stage_measured
+from bibliolake.runtime.frames import planned_tasks, union_all
+from bibliolake.runtime.scratch import scratch_folder, stage, stage_counted, store
+from bibliolake.runtime.task_files import located
 
-_TILE_QUERIES, _TILE_CANDIDATES = 512, 2048
+_BAND_QUERIES, _TILE_CANDIDATES = 512, 2048
+_SECTION_BYTES = 32 << 20
 _RESOLVED_COMPONENTS = 1 << 21
+
+# The most cutoffs, of 24 bytes each, that are broadcast rather than shuffled.
+_BROADCAST_CUTOFFS = 1 << 21
+
 _LONG = np.iinfo(np.int64)
-_ORDER = "score DESC, vec_id"
+_ORDER = "score DESC, vec_id, row"
+_SCORES = "query bigint, row bigint, vec_id bigint, score bigint"
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -52,7 +64,6 @@ def top_k_inner_products(
     candidates: DataFrame,
     k: int = 10,
     n_slices: int = 2,
-    block_bytes: int = 32 << 20,
     id_col: str = "vec_id",
     vector_col: str = "vector",
 ) -> DataFrame:
@@ -68,20 +79,31 @@ def top_k_inner_products(
         raise ValueError("k and n_slices must be positive")
     spark = candidates.sparkSession
     ship_library(spark)
-    asked, measured = stage_measured(
-        _usable(queries, id_col, vector_col), n_rows="count(*)", width="max(size(vector))"
+    number, queries_dir = F.monotonically_increasing_id(), f"{scratch_folder(spark, 'asked')}/rows"
+    distinct = _usable(queries, id_col, vector_col).groupBy("vec_id", "vector").count()
+    asked = store(distinct.withColumn("row", number), queries_dir)
+    stored = stage(_usable(candidates, id_col, vector_col).withColumn("row", number))
+
+    gather = partial(_gather_heads, queries_dir, k, n_slices)
+    gathered = stage(stored.mapInArrow(gather, f"{_SCORES}, is_bound boolean"))
+    heads = gathered.where("NOT is_bound").drop("is_bound")
+    best, n_best = stage_counted(top_per_group(heads, ["query"], _ORDER, k))
+    cutoffs = best.where(f"place = {k}").selectExpr("query", "score AS cutoff", "vec_id AS last_id")
+    if n_best <= k * _BROADCAST_CUTOFFS:
+        cutoffs = F.broadcast(cutoffs)
+    requests = stage(
+        gathered.where("is_bound")
+        .join(cutoffs, "query")
+        .where("score > cutoff OR score = cutoff AND vec_id <= last_id")
+        .selectExpr(f"row DIV {_TILE_CANDIDATES} AS tile", "query AS row", "cutoff")
+        .distinct()
+    )
+    found = _ask_again(requests, asked.drop("count"), stored, k, n_slices)
+    ranked = top_per_group(found.union(best.drop("place")).distinct(), ["query"], _ORDER, k)
+    askers = asked.selectExpr("row AS query", "vec_id AS query_id", "int(count) AS n_asked")
+    return ranked.join(askers, "query").selectExpr(
+        "explode(array_repeat(query_id, n_asked)) AS query_id", "place AS rank", "vec_id", "score"
     )
-    if not measured["n_rows"]:
-        return literal_rows(spark, [], "query_id bigint, rank int, vec_id bigint, score bigint")
-    stored = _usable(candidates, id_col, vector_col)
-    n_blocks = math.ceil(8 * measured["n_rows"] * (measured["width"] + 3 * k) / block_bytes)
-    answers = StagedSeries(spark)
-    for number in range(n_blocks):
-        block = asked.where(f"pmod(xxhash64(vec_id, vector), {n_blocks}) = {number}")
-        distinct = block.groupBy("vec_id", "vector").count().toArrow()
-        if len(distinct):
-            _answer(distinct, stored, k, n_slices, answers)
-    return answers.all_steps().drop("step")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -91,47 +113,33 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     ).where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
-def _answer(
-    block: pa.Table, candidates: DataFrame, k: int, n_slices: int, answers: StagedSeries
-) -> None:
-    """Run the three phases for one block of distinct queries, and add their results."""
-    context = candidates.sparkSession.sparkContext
-    asked = context.broadcast(block)
-
-    def best_of(choose: Callable[[_Tile, slice], Pairs]) -> DataFrame:
-        scored = candidates.mapInArrow(
-            lambda batches: _best_in_task(batches, asked.value, choose, k, n_slices),
-            "query bigint, query_id bigint, n_asked bigint, vec_id bigint, score bigint",
-        )
-        return top_per_group(scored, ["query"], _ORDER, k)
-
-    gathered = best_of(lambda tile, _: tile.heads(k)).where(f"place = {k}").toArrow()
-    cutoffs = np.full(len(block), _LONG.min)
-    cutoffs[np.asarray(gathered["query"])] = gathered["score"]
-    safe = context.broadcast(np.where(cutoffs == _LONG.min, -np.inf, cutoffs))
-    ranked = best_of(lambda tile, rows: tile.contenders(safe.value[rows])).selectExpr(
-        "explode(array_repeat(query_id, int(n_asked))) AS query_id",
-        "place AS rank",
-        "vec_id",
-        "score",
+def _ask_again(
+    requests: DataFrame, asked: DataFrame, stored: DataFrame, k: int, n_slices: int
+) -> DataFrame:
+    """The last two phases. Each requested tile goes to one task, followed by its queries."""
+    tiles = stored.withColumn("tile", F.expr(f"row DIV {_TILE_CANDIDATES}"))
+    wanted = tiles.join(stage(requests.select("tile").distinct()), "tile", "left_semi")
+    return (
+        union_all([wanted, requests.join(asked, "row")])
+        .repartition(planned_tasks(stored.sparkSession), "tile")
+        .sortWithinPartitions("tile", F.col("cutoff").isNotNull())
+        .mapInArrow(partial(_collect_contenders, k, n_slices), _SCORES)
     )
-    answers.add(ranked, "count(*)")
-    asked.destroy()
-    safe.destroy()
 
 
 @dataclass(frozen=True)
 class _Vectors:
+    rows: np.ndarray
     ids: np.ndarray
     matrix: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table | pa.RecordBatch) -> _Vectors:
-        values, offsets = flat_values(rows["vector"])
+    def of(cls, batch: pa.RecordBatch) -> _Vectors:
+        values, offsets = flat_values(batch["vector"])
         lengths = np.diff(offsets)
-        matrix = np.zeros((len(rows), lengths.max()), np.int64)
+        matrix = np.zeros((len(batch), lengths.max()), np.int64)
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-        return cls(np.asarray(rows["vec_id"]), matrix)
+        return cls(np.asarray(batch["row"]), np.asarray(batch["vec_id"]), matrix)
 
     def without_beaten_copies(self, k: int) -> _Vectors:
         """Leave out the rows that lose to ``k`` equal vectors, whichever id a query has itself."""
@@ -140,43 +148,59 @@ class _Vectors:
         entries, of_row = np.unique(np.column_stack([kinds, self.ids]), axis=0, return_inverse=True)
         n_smaller_ids = np.arange(len(entries)) - np.repeat(*runs(entries[:, 0]))
         may_place = n_smaller_ids[of_row.ravel()] <= k
-        return _Vectors(self.ids[may_place], self.matrix[may_place])
+        return _Vectors(self.rows[may_place], self.ids[may_place], self.matrix[may_place])
 
 
-class _Tile:
-    """Some queries and some candidates. A pair is a query's row and a candidate's row in it."""
+class _Lists:
+    """The lists of some queries in one tile. A pair is a query's and a candidate's position.
 
-    def __init__(self, queries: _Vectors, candidates: _Vectors, n_slices: int):
-        self._width = min(queries.matrix.shape[1], candidates.matrix.shape[1])
-        self._exact = queries.matrix[:, : self._width], candidates.matrix[:, : self._width]
+    Findings are arrays whose four rows are the columns of `_SCORES`.
+    """
+
+    def __init__(self, queries: _Vectors, tile: _Vectors, n_slices: int):
+        self._queries, self._tile = queries, tile
+        self._width = min(queries.matrix.shape[1], tile.matrix.shape[1])
+        self._exact = queries.matrix[:, : self._width], tile.matrix[:, : self._width]
         left, right = (matrix.astype(np.float64) for matrix in self._exact)
         self._slices = list(zip(*(np.array_split(side, n_slices, 1) for side in (left, right))))
-        self._is_own = queries.ids[:, None] == candidates.ids
+        self._is_own = queries.ids[:, None] == tile.ids
         self._reach = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
+        # More than floating point can be off. It is not off at all for small integers.
+        self._rounding = self._reach * (self._width + 4) * 2.0**-51 * (self._reach >= 2.0**44)
+
+    def heads(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates among the ``k`` best of any list, and a stand-in for all the others.
 
-    def heads(self, k: int) -> Pairs:
-        """The pairs that are among the ``k`` best entries of any list."""
-        chosen = np.zeros_like(self._is_own)
+        A query's stand-in has the highest score and the smallest id that any of them could have.
+        """
+        chosen, bounds = np.zeros_like(self._is_own), self._rounding.copy()
         first = max(chosen.shape[1] - k, 0)
         for left, right in self._slices:
             entries = left @ right.T
             entries[self._is_own] = -np.inf
-            np.put_along_axis(chosen, entries.argpartition(first)[:, first:], True, axis=1)
-        return np.nonzero(chosen & ~self._is_own)
-
-    def contenders(self, cutoffs: np.ndarray) -> Pairs:
-        """The pairs whose score may reach their query's cutoff.
+            best = entries.argpartition(first)[:, first:]
+            np.put_along_axis(chosen, best, True, axis=1)
+            bounds += entries[np.arange(len(entries)), best[:, 0]]
+        has_others = ~(chosen | self._is_own).all(axis=1)
+        bounds = np.clip(np.ceil(bounds[has_others]), -(2.0**62), 2.0**62).astype(np.int64)
+        bounds[bounds == 2**62] = _LONG.max
+        stand_ins = self._queries.rows[has_others], self._tile.rows[0], self._tile.ids.min(), bounds
+        found = self._resolved(np.nonzero(chosen & ~self._is_own))
+        return found, np.array(np.broadcast_arrays(*stand_ins))
+
+    def contenders(self, cutoffs: np.ndarray) -> np.ndarray:
+        """The candidates whose score may reach their query's cutoff.
 
         The threshold is half of an even share of the cutoff, as the authors advise: the lower it
-        is, the tighter the bounds. The cutoff is eased by more than floating point can be off.
+        is, the tighter the bounds.
         """
-        threshold = np.minimum(cutoffs, cutoffs / 2)[:, None] / len(self._slices)
+        cutoffs = np.where(cutoffs == _LONG.min, -np.inf, cutoffs)
+        threshold = np.floor(np.minimum(cutoffs, cutoffs / 2) / len(self._slices))[:, None]
         bound = sum(np.maximum(left @ right.T, threshold) for left, right in self._slices)
-        rounding = self._reach * (self._width + 4) * 2.0**-51
-        return np.nonzero((bound >= (cutoffs - rounding)[:, None]) & ~self._is_own)
+        may_reach = bound >= (cutoffs - self._rounding)[:, None]
+        return self._resolved(np.nonzero(may_reach & ~self._is_own))
 
-    def resolve(self, pairs: Pairs) -> np.ndarray:
-        """The exact scores of ``pairs``."""
+    def _resolved(self, pairs: Pairs) -> np.ndarray:
         kind = np.int64 if self._reach.max() < 2.0**62 else object
         scores = np.empty(len(pairs[0]), np.int64)
         step = _RESOLVED_COMPONENTS // (self._width + 1) + 1
@@ -184,42 +208,76 @@ class _Tile:
             some = slice(start, start + step)
             left, right = (side[rows[some]].astype(kind) for side, rows in zip(self._exact, pairs))
             scores[some] = np.clip((left * right).sum(axis=1), _LONG.min, _LONG.max)
-        return scores
+        query, other = pairs
+        places = self._queries.rows[query], self._tile.rows[other], self._tile.ids[other]
+        return np.array([*places, scores])
 
 
-def _best_in_task(
-    batches: Iterator[pa.RecordBatch],
-    block: pa.Table,
-    choose: Callable[[_Tile, slice], Pairs],
-    k: int,
-    n_slices: int,
+def _gather_heads(
+    queries_dir: str, k: int, n_slices: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` best among the pairs that ``choose`` takes from this task's tiles."""
-    bands = [slice(at, at + _TILE_QUERIES) for at in range(0, len(block), _TILE_QUERIES)]
-    queries = [_Vectors.of(block[band]) for band in bands]
-    best = [np.empty((3, 0), np.int64) for _ in bands]
+    """Each query's best heads in each section, and the stand-ins that those do not rule out."""
+    for tiles in _sections(batches, k):
+        for queries in _bands(queries_dir):
+            best, stand_ins = np.empty((4, 0), np.int64), []
+            for tile in tiles:
+                heads, others = _Lists(queries, tile, n_slices).heads(k)
+                best = _first_of_each_query(np.hstack([best, heads]), k)
+                stand_ins.append(others)
+            # A query has a stand-in only if it also has k heads, the last of which is the bar.
+            stand_ins = np.hstack(stand_ins)
+            bars = best[3, np.searchsorted(best[0], stand_ins[0], "right") - 1]
+            for found, is_bound in ((best, False), (stand_ins[:, stand_ins[3] >= bars], True)):
+                yield _as_batch(found).append_column("is_bound", pa.repeat(is_bound, len(found[0])))
+
+
+def _sections(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[list[_Vectors]]:
+    tiles, n_bytes = [], 0
     for batch in batches:
-        for start in range(0, len(batch), _TILE_CANDIDATES):
-            candidates = _Vectors.of(batch.slice(start, _TILE_CANDIDATES)).without_beaten_copies(k)
-            for at, band in enumerate(bands):
-                tile = _Tile(queries[at], candidates, n_slices)
-                pairs = choose(tile, band)
-                found = [band.start + pairs[0], candidates.ids[pairs[1]], tile.resolve(pairs)]
-                best[at] = _first_of_each_query(np.hstack([best[at], found]), k)
-    query, vec_id, score = np.hstack(best)
-    yield pa.record_batch(
-        {
-            "query": query,
-            "query_id": np.asarray(block["vec_id"])[query],
-            "n_asked": np.asarray(block["count"])[query],
-            "vec_id": vec_id,
-            "score": score,
-        }
-    )
+        for start, size in zip(*runs(np.asarray(batch["row"]) // _TILE_CANDIDATES)):
+            tiles.append(_Vectors.of(batch.slice(start, size)).without_beaten_copies(k))
+            n_bytes += tiles[-1].matrix.nbytes + 16 * _TILE_CANDIDATES
+            if n_bytes >= _SECTION_BYTES:
+                yield tiles
+                tiles, n_bytes = [], 0
+    if tiles:
+        yield tiles
+
+
+def _bands(queries_dir: str) -> Iterator[_Vectors]:
+    system, folder = located(queries_dir)
+    for file in system.get_file_info(fs.FileSelector(folder)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=system) as table:
+                yield from map(_Vectors.of, table.iter_batches(_BAND_QUERIES, use_threads=False))
+
+
+def _collect_contenders(
+    k: int, n_slices: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            kinds = 2 * np.asarray(batch["tile"]) + np.asarray(batch["cutoff"].is_valid())
+            yield from ((kinds[at], batch.slice(at, size)) for at, size in zip(*runs(kinds)))
+
+    for kind, own in groupby(pieces(), itemgetter(0)):
+        if kind % 2 == 0:
+            tile = _Vectors.of(pa.concat_batches([rows for _, rows in own])).without_beaten_copies(k)
+            continue
+        for _, requests in own:
+            for start in range(0, len(requests), _BAND_QUERIES):
+                band = requests.slice(start, _BAND_QUERIES)
+                lists = _Lists(_Vectors.of(band), tile, n_slices)
+                found = lists.contenders(np.asarray(band["cutoff"]))
+                yield _as_batch(_first_of_each_query(found, k))
 
 
 def _first_of_each_query(found: np.ndarray, k: int) -> np.ndarray:
-    query, vec_id, score = found
-    order = np.lexsort((vec_id, ~score, query))
+    query, row, vec_id, score = found
+    order = np.lexsort((row, vec_id, ~score, query))
     place = np.arange(len(order)) - np.repeat(*runs(query[order]))
     return found[:, order[place < k]]
+
+
+def _as_batch(found: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(found), ["query", "row", "vec_id", "score"])

@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from bibliolake.llm.top_k import quantised, top_k_inner_products
 from bibliolake.runtime.frames import literal_rows
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.scale import count_jobs
 
 
 def vectors(spark, rows):
@@ -34,19 +36,41 @@ def brute_force(queries, candidates, k):
             yield query_id, rank, vec_id, -negated
 
 
-@pytest.mark.parametrize(("n_slices", "block_bytes"), [(2, 1 << 20), (3, 3000), (9, 1 << 20)])
-def test_many_ties_and_one_vector_in_a_third_of_the_rows(spark, n_slices, block_bytes):
+@pytest.mark.parametrize("n_slices", [2, 3, 9])
+def test_many_ties_and_one_vector_in_a_third_of_the_rows(spark, n_slices):
     chance = random.Random(n_slices)
     rows = [(n, chance.choices(range(-4, 5), k=7) if n % 3 else [3] * 7) for n in range(5000)]
     queries = rows[::200]
-    found = top_k_inner_products(
-        vectors(spark, queries), vectors(spark, rows), 6, n_slices, block_bytes
-    )
+    found = top_k_inner_products(vectors(spark, queries), vectors(spark, rows), 6, n_slices)
     assert_rows(found, brute_force(queries, rows, 6))
 
 
+def test_the_second_phase_skips_most_products_on_clustered_vectors(spark, monkeypatch):
+    chance, ask_again = random.Random(0), Mock(wraps=top_k._ask_again)
+    centres = [[1000 * (axis == n) for axis in range(10)] for n in range(10)]
+    rows = [(n, [x + chance.randint(-60, 60) for x in centres[n // 2048]]) for n in range(20_480)]
+    queries = [*rows[::1000], (-1, [0] * 10)]
+    in_order = literal_rows(spark, rows, "vec_id bigint, vector array<bigint>").coalesce(1)
+    monkeypatch.setattr(top_k, "_ask_again", ask_again)
+    found = top_k_inner_products(vectors(spark, queries), in_order)
+    assert_rows(found, brute_force(queries, rows, 10))
+    n_products = ask_again.call_args.args[0].count() * top_k._TILE_CANDIDATES
+    assert 0 < n_products <= len(queries) * len(rows) / 10
+
+
+def test_more_queries_take_no_more_scans(spark):
+    rows = vectors(spark, [(n, [n % 17, n % 29]) for n in range(3000)])
+
+    def n_jobs(n_queries):
+        queries = rows.where(f"vec_id < {n_queries}")
+        return count_jobs(spark, lambda: top_k_inner_products(queries, rows, 2))
+
+    assert n_jobs(3000) == n_jobs(100)
+
+
 def test_only_the_copies_that_can_win_a_tie_are_scored():
-    rows = pa.table({"vec_id": [*range(900, 0, -1), 1, 999], "vector": [[3, 3]] * 901 + [[3, 4]]})
+    ids = [*range(900, 0, -1), 1, 999]
+    rows = pa.table({"row": range(902), "vec_id": ids, "vector": [[3, 3]] * 901 + [[3, 4]]})
     assert sorted(top_k._Vectors.of(rows).without_beaten_copies(2).ids) == [1, 1, 2, 3, 999]
 
 
