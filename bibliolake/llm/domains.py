@@ -21,9 +21,6 @@ _FEATURE_BUCKETS = 1 << 20
 # Counts are drawn this many standard deviations towards chance, so rare words carry no weight.
 _SHRINKAGE = 2
 
-# Training texts whose words have the same smallest hashes, this many of them, count as one.
-_SKETCH_SIZE = 4
-
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -44,8 +41,9 @@ class DomainClassifier:
 
         Tokens are the words of the whole text between spaces, tabs and line ends; a null text has
         none. The posterior is an array in the order of ``domains``. Null is an id like any other,
-        and repeated rows are counted in ``n_rows``. Features are summed in the task that reads
-        them, so one row per document is shuffled.
+        and repeated rows are counted in ``n_rows``. Other columns are ignored, whatever their
+        names, and an empty table gives no rows. Features are summed in the task that reads them,
+        so one row per document is shuffled.
         """
         keys = [column(id_col).alias("doc_id"), F.xxhash64(column(text_col)).alias("text_hash")]
         n_rows = "count_if(place = 0)"
@@ -77,17 +75,15 @@ def fit_domain_classifier(
     """Learn the domains that occur in ``labelled``; rows whose domain is null teach nothing.
 
     Of more than ``max_rows`` rows, a hash of the text picks about that many; None learns from all.
-    Exact copies count once, and most near copies too, or a large group of them would define its
-    domain. Without labelled rows there are no domains, and every posterior is empty.
+    Identical texts count once, or a large group of copies would define its domain; all others count
+    in full. Without labelled rows there are no domains, and every posterior is empty.
     """
     examples = labelled.select(
         column(domain_col).cast("string").alias("domain"), column(text_col).alias("text")
     ).where("domain IS NOT NULL")
     if max_rows is not None:
         examples = examples.where(lot(0, F.col("text")) * examples.count() < max_rows)
-    hashes = F.array_distinct(F.transform(_words("text"), lambda word: F.xxhash64(word)))
-    sketch = F.slice(F.sort_array(hashes), 1, _SKETCH_SIZE).alias("sketch")
-    examples = stage(examples.groupBy("domain", sketch).agg(F.min("text").alias("text")))
+    examples = stage(examples.distinct())
     sizes = dict(sorted(examples.groupBy("domain").count().collect()))
     if not sizes:
         schema = "feature bigint, weight array<double>"

@@ -32,6 +32,10 @@ _REMEMBERED_LOSSES = 5
 _LONGEST_STEP = 1e6
 
 
+class NotConverged(RuntimeError):
+    """The rates were still moving when the allowed steps had been taken."""
+
+
 @dataclass(frozen=True)
 class Mixture:
     """The memberships with each document's ``rate``, and the tokens per domain that they give."""
@@ -42,14 +46,21 @@ class Mixture:
     n_steps: int
 
     def draws(self, seed: int = 0) -> DataFrame:
-        """Add ``n_draws``: the rate rounded up or down by a hash, so that its mean is the rate."""
+        """Add ``n_draws``: the rate rounded up or down by a hash, so that its mean is the rate.
+
+        Repeated rows are drawn together, and a mixture without rows has no draws.
+        """
         chance = lot(seed, F.col("doc_id"), F.col("text_hash"))
         return self.rates.withColumn("n_draws", F.floor(F.col("rate") + chance).cast("int"))
 
     def resample(
         self, docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
-        """Each row of the ``docs`` that were fitted, unchanged, as often as it is drawn."""
+        """Each row of the ``docs`` that were fitted, unchanged, as often as it is drawn.
+
+        Null ids and texts are drawn like others, and all columns are kept, whatever their names.
+        Rows that were not fitted are left out, and an empty table stays empty.
+        """
         name = free_name(docs, "drawn")
         drawn = self.draws(seed).select(F.struct("doc_id", "text_hash", "n_draws").alias(name))
         is_same = column(id_col).eqNullSafe(F.col(name)["doc_id"]) & (
@@ -70,7 +81,7 @@ def fit_mixture(
     max_rate: float = 1.0,
     anchor: str | None = None,
     tolerance: float = 1e-4,
-    max_steps: int = 100,
+    max_steps: int = 1000,
 ) -> Mixture:
     """Fit a rate to each row of `DomainClassifier.memberships` in ``domains``.
 
@@ -83,7 +94,8 @@ def fit_mixture(
 
     Fitting ends when a step moves, or the targets are missed by, less than ``tolerance`` of the
     total. Targets that cannot be met are approached as closely as possible; compare
-    ``expected_tokens`` with ``target_tokens``.
+    ``expected_tokens`` with ``target_tokens``. If it has not ended after ``max_steps``, no rates
+    are returned, and `NotConverged` tells the remaining gap.
     """
     if not 0 < max_rate < math.inf:
         raise ValueError("max_rate must be positive and finite")
@@ -108,7 +120,12 @@ def fit_mixture(
     start = rows.withColumn("rate", F.lit(float(even_rate)))
     descent = _Descent(start, available, targets, expected)
     n_steps, progress = 0, math.inf
-    while n_steps < max_steps and min(progress, descent.shortfall()) > tolerance * total_tokens:
+    while min(progress, descent.shortfall()) > tolerance * total_tokens:
+        if n_steps >= max_steps:
+            raise NotConverged(
+                f"after {n_steps} steps the targets are missed by {descent.shortfall():,.0f}"
+                f" of {total_tokens:,.0f} tokens; raise max_steps or the tolerance"
+            )
         progress = descent.step(max_rate)
         n_steps += 1
         if n_steps % _STEPS_PER_STAGE == 0:

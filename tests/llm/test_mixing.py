@@ -1,11 +1,14 @@
 """Domain posteriors on held-out labels, and mixing rates against the conditions of optimality."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from bibliolake.llm.corpus import DOMAIN_WEIGHTS, read_table
 from bibliolake.llm.domains import fit_domain_classifier
-from bibliolake.llm.mixing import fit_mixture
+from bibliolake.llm.mixing import NotConverged, fit_mixture
 from bibliolake.llm.queries import document_mixing_rates
 from bibliolake.runtime.frames import literal_rows
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns, with_ids
@@ -60,6 +63,66 @@ def test_soft_memberships_meet_their_targets_or_come_as_close_as_possible(spark,
     assert np.clip(rates - gradient, 0, 4) == pytest.approx(rates, abs=0.005)
 
 
+@pytest.mark.parametrize("shares", [[5, 3, 2], [98, 1, 1]])
+def test_the_totals_are_those_of_bounded_least_squares_by_coordinates(spark, shares):
+    chance = np.random.default_rng(1)
+    tokens, posteriors = chance.integers(1, 900, 60), chance.dirichlet([1, 2, 2], 60)
+    total, masses = float(tokens.sum() / 2), tokens[:, None] * posteriors
+    targets, scales = total * np.divide(shares, sum(shares)), 1 / masses.sum(axis=0)
+    rates = np.zeros(len(tokens))
+    for at in [*range(len(tokens))] * 500:
+        slope = (rates @ masses - targets) * scales @ masses[at]
+        rates[at] = np.clip(rates[at] - slope / (masses[at] ** 2 @ scales), 0, 2)
+    weights = dict(zip("abc", shares))
+    mixture = fit_mixture(memberships(spark, tokens, posteriors), "abc", weights, total, max_rate=2)
+    assert list(mixture.expected_tokens.values()) == pytest.approx(rates @ masses, abs=total / 200)
+
+
+def test_a_fit_that_has_not_converged_is_reported(spark):
+    members = memberships(spark, [10, 10, 10], [[0.9, 0.1], [0.5, 0.5], [0.2, 0.8]])
+    with pytest.raises(NotConverged, match="after 1 steps the targets are missed by"):
+        fit_mixture(members, "ab", {"a": 4, "b": 1}, max_steps=1)
+
+
+def test_unrelated_long_texts_count_as_much_as_short_ones(spark):
+    chance, zipf = np.random.default_rng(0), 1 / np.arange(1, 5001)
+    rows = [
+        (domain, " ".join(map(str, chance.choice(5000, n_words, p=zipf / zipf.sum()).tolist())))
+        for domain, n_words in (("long", 20_000), ("short", 30))
+        for _ in range(200)
+    ]
+    assert np.exp(classifier_of(spark, rows).log_priors) == pytest.approx([0.5, 0.5])
+
+
+def test_posteriors_are_those_of_plain_naive_bayes(spark):
+    def features(text):
+        words = set(text.split())
+        return [math.ceil(10 * len(words) / len(text.split())), *words, *{(w[-1],) for w in words}]
+
+    def likelihoods(own):
+        share, ratios, gained = own.total() / everywhere.total(), {}, 0
+        for feature, n in everywhere.items():
+            gap = own[feature] - n * share
+            excess = math.copysign(max(abs(gap) - 2 * math.sqrt(n * share + 1), 0), gap)
+            ratios[feature], gained = 1 + excess / (n * share + 1), gained + excess
+        return {feature: ratio / (1 + gained / own.total()) for feature, ratio in ratios.items()}
+
+    chance, words = np.random.default_rng(2), "wave surf salt hill rock moss sun rain".split()
+    mixes = {"land": [1, 1, 2, 5, 5, 4, 3, 3], "sea": [6, 5, 4, 1, 1, 1, 3, 3]}
+    rows = [
+        (domain, " ".join(chance.choice(words, 6, p=np.divide(mixes[domain], 24))))
+        for domain in ["land", "sea", "sea"] * 300
+    ]
+    texts = [{text for own, text in rows if own == domain} for domain in mixes]
+    counts = [Counter(feature for text in own for feature in features(text)) for own in texts]
+    everywhere, asked = sum(counts, Counter()), [text for _, text in rows[:30]]
+    models = list(zip(map(len, texts), map(likelihoods, counts)))
+    odds = [[n * math.prod(map(of.get, features(text))) for n, of in models] for text in asked]
+    found = classifier_of(spark, rows).memberships(documents(spark, asked)).orderBy("doc_id")
+    posteriors = np.array([row.posterior for row in found.collect()])
+    assert posteriors == pytest.approx(odds / np.sum(odds, axis=1, keepdims=True))
+
+
 def test_odd_and_repeated_rows_have_a_posterior(spark, classifier):
     rows = [*enumerate(ODD_TEXTS), (None, "wave\tsurf\n" * 99_999)]
     rows += [(20, "hill"), (21, "hill"), (21, "hill")]
