@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 from bibliolake.llm.bpe import BytePairCodec
 from bibliolake.llm.columns import lot
 from bibliolake.llm.domains import DomainClassifier, fit_domain_classifier
-from bibliolake.llm.language import LanguageProfiles, fit_profiles
+from bibliolake.llm.language import (
+    LanguageProfiles,
+    calibrate_scores,
+    fit_profiles,
+    keep_identified,
+)
 from bibliolake.llm.mixing import Mixture, fit_mixture
 from bibliolake.llm.vocabularies import tokenizer_path
 from bibliolake.runtime.scratch import stage
@@ -40,9 +45,17 @@ def is_held_out() -> Column:
 
 
 def language_profiles(docs: DataFrame) -> LanguageProfiles:
+    """Profiles learnt from the documents that are not held out, those without an id included."""
     return fit_profiles(docs.where(~is_held_out()))
 
 
+def in_known_languages(docs: DataFrame) -> DataFrame:
+    """The documents that score about as well as a learnt language's own texts of their length."""
+    profiles = language_profiles(docs)
+    usual_scores = calibrate_scores(docs.where(~is_held_out()), profiles)
+    return keep_identified(docs, profiles, usual_scores=usual_scores)
+
+
 def byte_pair_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec.from_rank_file(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
 

@@ -33,6 +33,8 @@ _CHARACTER_MASK = (1 << _CHARACTER_BITS) - 1
 _BOUNDARY = ord(" ")
 _LETTER = regex.compile(r"\p{L}")
 
+_TEXTS_PER_MEDIAN = 10
+
 
 class LanguageProfiles:
     """For each language its ``size`` most frequent n-grams, commonest first."""
@@ -120,17 +122,8 @@ def fit_profiles(
     letter teach nothing, and an empty table gives no profiles.
     """
     ship_library(labelled.sparkSession)
-    examples = labelled.select(
-        column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
-    ).where("lang IS NOT NULL")
-    if rows_per_language is not None:
-        sizes = examples.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts"))
-        share = F.when(F.lit(False), 1.0)
-        for language, n_texts in sizes.where(F.col("n_texts") > rows_per_language).collect():
-            share = share.when(F.col("lang") == language, rows_per_language / n_texts)
-        examples = examples.where(lot(0, F.col("text")) < share.otherwise(1.0))
     totals = (
-        examples.distinct()
+        _examples(labelled, rows_per_language, text_col, lang_col)
         .mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
@@ -143,6 +136,54 @@ def fit_profiles(
     return LanguageProfiles(dict(ranked.collect()), size)
 
 
+def calibrate_scores(
+    labelled: DataFrame,
+    profiles: LanguageProfiles,
+    rows_per_language: int | None = 5_000,
+    text_col: str = "text",
+    lang_col: str = "lang",
+) -> dict[str, list[float]]:
+    """For each language, the median score of its own texts of 1, 2, 4, 8 and so on bytes.
+
+    Lengths for which it has few texts or none take their scores from the lengths around them. The
+    texts are chosen as in `fit_profiles`. A language is missing if none is recognised as its own.
+    """
+    examples = _examples(labelled, rows_per_language, text_col, lang_col)
+    medians = (
+        identify_languages(examples, profiles)
+        .where("lang = lang_pred")
+        .groupBy("lang", _length_class("text").alias("length"))
+        .agg(F.expr("approx_percentile(score, 0.5) AS score"), F.expr("count(*) AS n"))
+        .groupBy("lang")
+        .agg(F.expr("sort_array(collect_list(struct(length, score, n)))"))
+    )
+    usual = {}
+    for language, classes in medians.collect():
+        lengths, scores, sizes = np.array(classes).T
+        is_sure = sizes >= min(_TEXTS_PER_MEDIAN, sizes.max())
+        usual[language] = np.interp(range(32), lengths[is_sure], scores[is_sure]).tolist()
+    return usual
+
+
+def _examples(
+    labelled: DataFrame, rows_per_language: int | None, text_col: str, lang_col: str
+) -> DataFrame:
+    examples = labelled.select(
+        column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
+    ).where("lang IS NOT NULL")
+    if rows_per_language is not None:
+        sizes = examples.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts"))
+        share = F.when(F.lit(False), 1.0)
+        for language, n_texts in sizes.where(F.col("n_texts") > rows_per_language).collect():
+            share = share.when(F.col("lang") == language, rows_per_language / n_texts)
+        examples = examples.where(lot(0, F.col("text")) < share.otherwise(1.0))
+    return examples.distinct()
+
+
+def _length_class(text_col: str) -> Column:
+    return F.log2(F.greatest(F.octet_length(text_of(text_col)), F.lit(1))).cast("int")
+
+
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
@@ -171,16 +212,25 @@ def keep_identified(
     min_score: float = 0.25,
     languages: Collection[str] | None = None,
     text_col: str = "text",
+    usual_scores: Mapping[str, Sequence[float]] | None = None,
+    min_share: float = 0.65,
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default any learnt.
 
-    Texts in an unknown language or script score low, and those without a letter are in none.
+    That rejects unknown scripts and texts without a letter. An unknown language in a known script
+    scores more, how much depends on its length. With the ``usual_scores`` of `calibrate_scores`, a
+    text must also reach ``min_share`` of what its language usually scores at that length.
     """
     name = free_name(docs, "prediction")
+    needed = F.lit(min_score)
+    if usual_scores:
+        by_language = F.create_map(*(F.lit(part) for item in usual_scores.items() for part in item))
+        usual = by_language[F.col(name)["lang_pred"]][_length_class(text_col)]
+        needed = F.greatest(needed, min_share * usual)
     wanted = list(profiles.languages if languages is None else languages)
     return (
         docs.withColumn(name, _prediction(docs, profiles, text_col))
-        .where(F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= min_score))
+        .where(F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= needed))
         .drop(name)
     )
 

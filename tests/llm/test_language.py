@@ -1,15 +1,18 @@
 """Language identification on held-out documents, and on sentences made up for the tests."""
 
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
 import pytest
+import regex
 
-from bibliolake.llm.corpus import read_table
+from bibliolake.llm.corpus import in_known_languages, read_table
 from bibliolake.llm.language import count_ngrams, fit_profiles, identify_languages, keep_identified
 from bibliolake.llm.queries import document_languages
-from bibliolake.runtime.frames import literal_rows
+from bibliolake.runtime.frames import literal_rows, union_all
+from tests.llm.foreign import FOREIGN_PROSE
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
-from tests.support.compare import rows_of
+from tests.support.compare import assert_rows, rows_of
 
 ENGLISH = "The weather in the north is often wet, and the people there think nothing of it."
 GERMAN = "Das Wetter im Norden ist häufig schlecht, und die Leute dort stören sich nicht daran."
@@ -65,8 +68,45 @@ def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, profiles):
 
 
 def test_a_large_language_is_sampled_and_a_small_one_is_not(spark):
-    rows = [("en", f"{ENGLISH} {n}") for n in range(300)] + [("de", GERMAN)]
-    assert fit_profiles(labelled(spark, rows), rows_per_language=10).languages == ["de", "en"]
+    letters = [chr(0x4E00 + n) for n in range(308)]
+    rows = [("small" if n < 8 else "large", letter) for n, letter in enumerate(letters)]
+    fitted = fit_profiles(labelled(spark, rows), size=5000, rows_per_language=30)
+    learnt = identify_languages(documents(spark, letters), fitted).where("score > 0")
+    counts = dict(learnt.groupBy("lang_pred").count().collect())
+    assert counts["small"] == 8 and 15 <= counts["large"] <= 50
+
+
+def test_a_corpus_gets_the_languages_and_scores_of_a_plain_classifier(spark, tiny_archive):
+    def profile(texts):
+        words = [f" {w} " for text in texts for w in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
+        grams = (w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+        counts = Counter(grams)
+        ranked = sorted(set(counts) - {" "}, key=lambda gram: (-counts[gram], len(gram), gram))
+        return {gram: rank for rank, gram in enumerate(ranked[:400])}
+
+    def nearest(own):
+        distance, lang = min(
+            (sum(min(abs(known.get(gram, 800) - rank), 400) for gram, rank in own.items()), lang)
+            for lang, known in learnt.items()
+        )
+        return (lang, 1 - distance / (400 * len(own))) if own else ("und", 0.0)
+
+    docs = rows_of(read_table(spark, tiny_archive, "documents"), "doc_id", "lang", "text")
+    examples = defaultdict(set)
+    for doc_id, lang, text in docs:
+        if zlib.crc32(str(doc_id).encode()) % 3 != 1:
+            examples[lang].add(text)
+    learnt = {lang: profile(texts) for lang, texts in examples.items()}
+    expected = [(doc_id, *nearest(profile([text]))) for doc_id, _, text in docs]
+    assert_rows(document_languages(spark, tiny_archive).drop("held_out"), expected)
+
+
+def test_unlearnt_languages_in_a_learnt_script_go_and_the_corpus_stays(spark, small_archive):
+    given = read_table(spark, small_archive, "documents")
+    texts = [prose[:length] for prose in FOREIGN_PROSE for length in (60, 120, 250, None)]
+    foreign = documents(spark, texts).selectExpr("-1 - doc_id AS doc_id", "text")
+    kept = [row[0] for row in rows_of(in_known_languages(union_all([given, foreign])), "doc_id")]
+    assert min(kept) >= 0 and len(kept) >= 0.99 * given.count()
 
 
 @pytest.mark.parametrize("rows_per_language", [None, 10])
