@@ -24,6 +24,13 @@ NAMES = {
     "all rights reserved": "all-rights-reserved",
 }
 
+# The GNU licences share one notice and differ only in their names.
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
+    terms of the {name} as published by the Free Software Foundation, either version 3 of the
+    License, or (at your option) any later version. This program is distributed in the hope that it
+    will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY
+    or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
+
 # A notice counts where enough of it is found, even with words added, changed or left out.
 NOTICES = {
     """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
@@ -32,12 +39,17 @@ NOTICES = {
     writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
     WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
     specific language governing permissions and limitations under the License.""": "apache",
-    """This program is free software: you can redistribute it and/or modify it under the terms of
-    the GNU General Public License as published by the Free Software Foundation, either version 3
-    of the License, or (at your option) any later version. This program is distributed in the hope
-    that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
-    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for
-    more details.""": "gpl",
+    _GNU_NOTICE.format(name="GNU General Public License"): "gpl",
+    _GNU_NOTICE.format(name="GNU Lesser General Public License"): "lgpl",
+    _GNU_NOTICE.format(name="GNU Library General Public License"): "lgpl",
+    _GNU_NOTICE.format(name="GNU Affero General Public License"): "agpl",
+    """Permission is granted to copy, distribute and/or modify this document under the terms of the
+    GNU Free Documentation License, Version 1.3 or any later version published by the Free Software
+    Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts. A copy of
+    the license is included in the section entitled "GNU Free Documentation License".""": "gfdl",
+    """This program and the accompanying materials are made available under the terms of the
+    Eclipse Public License 2.0 which is available at
+    https://www.eclipse.org/legal/epl-2.0/""": "epl",
     """Permission is hereby granted, free of charge, to any person obtaining a copy of this
     software and associated documentation files (the "Software"), to deal in the Software without
     restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -62,3 +74,45 @@ NOTICES = {
     form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
     means.""": "unlicense",
 }
+
+# What follows the notice in the licences that are short enough to be quoted in full.
+_REMAINDERS = {
+    "mit": """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+    INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
+    AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "bsd": """Neither the name of the copyright holder nor the names of its contributors may be used
+    to endorse or promote products derived from this software without specific prior written
+    permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+    EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+    COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE.""",
+    "isc": """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD
+    TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+    SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+    DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+    CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+    PERFORMANCE OF THIS SOFTWARE.""",
+}
+FULL_TEXTS = {
+    f"{notice} {_REMAINDERS[label]}": label
+    for notice, label in NOTICES.items()
+    if label in _REMAINDERS
+} | {
+    """This software is provided 'as-is', without any express or implied warranty. In no event will
+    the authors be held liable for any damages arising from the use of this software. Permission is
+    granted to anyone to use this software for any purpose, including commercial applications, and
+    to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of
+    this software must not be misrepresented; you must not claim that you wrote the original
+    software. If you use this software in a product, an acknowledgment in the product documentation
+    would be appreciated but is not required. 2. Altered source versions must be plainly marked as
+    such, and must not be misrepresented as being the original software. 3. This notice may not be
+    removed or altered from any source distribution.""": "zlib",
+}
+TEMPLATES = NOTICES | FULL_TEXTS

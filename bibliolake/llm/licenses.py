@@ -3,6 +3,7 @@
 A text is streamed through the automaton, which gives the longest stretch of any template that ends
 at each word. Names are read off those matching statistics directly. Long matches are anchors in the
 notices, and anchors that follow each other closely in both text and notice are chained into spans.
+Where notices that resemble each other claim the same words, the one that fits best keeps them.
 The automaton is linear in the size of the templates and is broadcast; nothing is shuffled.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from bibliolake.llm.columns import text_of, with_fields
-from bibliolake.llm.license_texts import NAMES, NOTICES
+from bibliolake.llm.license_texts import NAMES, TEMPLATES
 from bibliolake.llm.suffix_automaton import SuffixAutomaton
 from bibliolake.llm.words import folding, split_words
 from bibliolake.llm.workers import arrow_function
@@ -67,7 +69,7 @@ class LicenseScanner:
     def __init__(
         self,
         names: Mapping[str, str] = NAMES,
-        notices: Mapping[str, str] = NOTICES,
+        notices: Mapping[str, str] = TEMPLATES,
         min_match: int = 5,
         max_gap: int = 25,
         min_coverage: float = 0.6,
@@ -81,6 +83,7 @@ class LicenseScanner:
         self._vocabulary = coded.dictionary
         templates = [part.tolist() for part in np.split(np.asarray(coded.indices), offsets[1:-1])]
         self._automaton = SuffixAutomaton(templates)
+        self._notice_words = templates[len(names) :]
         self._notices = list(zip(notices.values(), lengths[len(names) :].tolist()))
 
         # For each word, the length of the shortest finding that it can be part of.
@@ -103,6 +106,12 @@ class LicenseScanner:
                     if longest >= min_match:
                         self._notice_places[suffix].append((notice, end))
 
+    @classmethod
+    def with_texts_in(cls, folder: str | Path) -> LicenseScanner:
+        """A scanner that also knows each ``<label>.txt`` of a local folder, such as long licences."""
+        paths = sorted(Path(folder).glob("*.txt"))
+        return cls(notices=TEMPLATES | {path.read_text("utf-8"): path.stem for path in paths})
+
     def scan(self, texts: pa.Array) -> pa.StructArray:
         """The findings in each of ``texts``."""
         words, offsets = split_words(texts, _FOLDING)
@@ -133,16 +142,17 @@ class LicenseScanner:
     def _findings(self, n_words: int, passages: list[tuple[int, list[int]]]) -> dict:
         mentions, anchors = [], defaultdict(list)
         for first_word, symbols in passages:
-            statistics = [*self._automaton.matching_statistics(symbols), (0, 0)]
-            for at, (state, length) in enumerate(statistics[:-1]):
+            for at, (state, length) in enumerate(self._automaton.matching_statistics(symbols)):
                 end = first_word + at + 1
                 for name, label, size in self._names_ending[state]:
                     if size <= length:
                         mentions.append({"name": name, "label": label, "start": end - size})
-                if length >= self._min_match and statistics[at + 1][1] <= length:
-                    for notice, place in self._notice_places[state]:
-                        anchor = _Span(end - length, end, place - length, place, length)
-                        anchors[notice].append(anchor)
+                if length >= self._min_match:
+                    for (notice, place), size in self._matches(state, length).items():
+                        following = self._notice_words[notice][place : place + 1]
+                        if not following or following != symbols[at + 1 : at + 2]:
+                            anchor = _Span(end - size, end, place - size, place, size)
+                            anchors[notice].append(anchor)
 
         chains = [
             {"label": label, **asdict(span), "coverage": span.n_matched / size}
@@ -150,7 +160,7 @@ class LicenseScanner:
             for label, size in [self._notices[notice]]
             for span in _chained(found, self._max_gap)
         ]
-        spans = [span for span in chains if span["coverage"] >= self._min_coverage]
+        spans = _best_fits([span for span in chains if span["coverage"] >= self._min_coverage])
         return {
             "n_words": n_words,
             "mentions": sorted(mentions, key=lambda mention: mention["start"]),
@@ -159,6 +169,24 @@ class LicenseScanner:
             "score": max([float(bool(mentions)), *(span["coverage"] for span in chains)]),
         }
 
+    def _matches(self, state: int, length: int) -> dict[tuple[int, int], int]:
+        """Each notice and place at which a match ends here, and how long it is there."""
+        sizes: dict[tuple[int, int], int] = {}
+        for suffix, longest in self._automaton.suffixes(state):
+            for place in self._notice_places.get(suffix, ()):
+                sizes.setdefault(place, min(length, longest))
+        return sizes
+
+
+def _best_fits(spans: list[dict]) -> list[dict]:
+    """Drop each span of which a better one claims more than half: more words, or fewer missed."""
+    kept: list[dict] = []
+    for span in sorted(spans, key=lambda it: (-it["n_matched"], -it["coverage"], it["label"])):
+        shared = (min(span["end"], it["end"]) - max(span["start"], it["start"]) for it in kept)
+        if 2 * max(shared, default=0) <= span["end"] - span["start"]:
+            kept.append(span)
+    return kept
+
 
 def _chained(anchors: list[_Span], max_gap: int) -> list[_Span]:
     """The best chain from each beginning, for one notice's anchors in order of their ends."""
@@ -187,7 +215,7 @@ def scan_licenses(
     """Add what the whole of each text says about licences. Words count from 0; case is A-Z only.
 
     ``n_words`` is the number of words, ``mentions`` lists every place of a name, overlapping ones
-    too, and ``spans`` every notice that is covered well enough. ``labels`` are their distinct
+    too, and ``spans`` the best notice for each stretch that covers one. ``labels`` are their distinct
     labels in order. ``score`` is the greatest share of any name or notice that is covered, so it is
     1 with a mention and may be positive without a label. A null or empty text has no words and no
     findings. All rows and other columns are kept; those of these names are replaced.
