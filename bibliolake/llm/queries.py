@@ -33,7 +33,7 @@ MAX_EPOCHS = 4.0
 
 def near_copy_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's group of near copies, by a Jaccard similarity of 0.8 on five-word runs."""
-    return jaccard_groups(read_table(spark, corpus_dir, "documents"))
+    return jaccard_groups(read_table(spark, corpus_dir, "documents"), count_links=False)
 
 
 def byte_pair_round_trip(
@@ -109,7 +109,10 @@ def exact_copy_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's licences, with the places of the four commonest names."""
+    """Each document's licences, with the places of the four commonest names.
+
+    ``spans`` is a JSON list of the stretches of words that are a licence's notice or text.
+    """
     base = F.filter("mentions", lambda mention: mention["name"].isin(list(BASE_NAMES)))
     return (
         scan_licenses(read_table(spark, corpus_dir, "documents"))
@@ -123,17 +126,21 @@ def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
             "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
             "array_join(labels, ',') AS labels",
             "score",
+            "to_json(spans) AS spans",
         )
     )
 
 
 def document_shards(
-    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    corpus_dir: str,
+    output_dir: str | None = None,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Write all documents in shards of at most 16 MiB of text, and list where each was found."""
+    """Write all documents in shards of at most ``shard_bytes`` of text, and list where each is."""
     docs = read_table(spark, corpus_dir, "documents")
     folder = output_dir or scratch_folder(spark, "shards")
-    return write_shards(docs, build_directory(docs, SHARD_BYTES), folder).selectExpr(
+    return write_shards(docs, build_directory(docs, shard_bytes), folder).selectExpr(
         "doc_id",
         "shard",
         "length(shard) - 1 AS depth",

@@ -164,4 +164,18 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_groups_of_a_whole_corpus(spark, small_archive):
     texts = dict(rows_of(read_table(spark, small_archive, "documents"), "doc_id", "text"))
-    assert_rows(near_copy_groups(spark, small_archive), brute_force(texts))
+    assert_rows(near_copy_groups(spark, small_archive), [row[:3] for row in brute_force(texts)])
+
+
+def test_doubling_a_group_of_the_corpus_about_doubles_its_tiles(
+    spark, tmp_path, monkeypatch, n_placed
+):
+    monkeypatch.setattr(jaccard, "CHUNK_SETS", 20)
+    text, totals = " ".join(random_words(0, 100)), []
+    for size in (500, 1000):
+        copies = documents(spark, [f"{text} copy{n}" for n in range(size)])
+        copies.write.parquet(f"{tmp_path}/{size}/documents.parquet")
+        groups = near_copy_groups(spark, f"{tmp_path}/{size}")
+        assert groups.where("component_id = 0").count() == size
+        totals.append(sum(n_placed) - sum(totals))
+    assert totals[1] <= 2.3 * totals[0]

@@ -1,5 +1,6 @@
 """Licence scans against looking at every place. The altered notices are made up."""
 
+import json
 import re
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bibliolake.llm.corpus import read_table
-from bibliolake.llm.license_texts import BASE_NAMES, NAMES, NOTICES
+from bibliolake.llm.license_texts import BASE_NAMES, FULL_TEXTS, NAMES, NOTICES
 from bibliolake.llm.licenses import LicenseScanner, scan_licenses
 from bibliolake.llm.queries import document_licenses
 from bibliolake.llm.suffix_automaton import SuffixAutomaton
@@ -81,6 +82,38 @@ def test_matches_are_chained_across_edits_but_not_across_long_gaps_or_backwards(
         assert found["labels"] == [] and found["score"] == pytest.approx(0.5, abs=0.02)
 
 
+@pytest.mark.parametrize("label", ["gpl", "lgpl", "agpl"])
+def test_a_gnu_notice_gets_only_its_own_label_even_in_another_version(label):
+    notice = NOTICE_OF[label]
+    for text in (notice, notice.replace("program", "library").replace("3", "2.1")):
+        assert scan(text)["labels"] == [label]
+    assert scan(f"{notice} {NOTICE_OF['gpl']}")["labels"] == sorted({label, "gpl"})
+
+
+def test_a_notice_is_found_where_the_full_text_breaks_off():
+    (span,) = scan(f"{NOTICE_OF['bsd']} Neither the name of the")["spans"]
+    assert (span["label"], span["coverage"]) == ("bsd", 1.0)
+
+
+def test_edited_full_texts_without_their_names_are_found_in_a_corpus(spark, tmp_path):
+    def altered(text):
+        return " ".join("acme" if at % 20 == 19 else w for at, w in enumerate(words_of(text)))
+
+    texts = [f"some words before {altered(text)} and after" for text in FULL_TEXTS]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(document_licenses(spark, str(tmp_path)), "doc_id", "n_base", "labels", "spans")
+    for (text, label), (_, n_base, labels, spans) in zip(FULL_TEXTS.items(), found, strict=True):
+        (span,) = json.loads(spans)
+        assert (n_base, labels, span["start"]) == (0, label, 3)
+        assert span["n_matched"] > 0.9 * len(words_of(text))
+
+
+def test_further_licences_are_read_from_a_folder(tmp_path):
+    (tmp_path / "house.txt").write_text("You may read this on weekdays, but never aloud.")
+    texts = pa.array(["you may read this on weekdays but never"])
+    assert LicenseScanner.with_texts_in(tmp_path).scan(texts).to_pylist()[0]["labels"] == ["house"]
+
+
 def test_odd_repeated_and_long_texts(spark):
     texts = [*ODD_TEXTS, "cc", "by", "CC-BY cc_by", "mit licenseé"]
     texts.append("the " * 300_000 + "MIT License")
@@ -109,4 +142,4 @@ def test_the_licences_of_a_whole_corpus(spark, tiny_archive):
         listed = labels(text, BASE_NAMES), labels(text, NAMES)
         expected.append((doc_id, len(words_of(text)), len(starts), *ends, *listed))
     assert any(row[2] for row in expected)
-    assert_rows(document_licenses(spark, tiny_archive).drop("score"), expected)
+    assert_rows(document_licenses(spark, tiny_archive).drop("score", "spans"), expected)

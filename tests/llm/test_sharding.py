@@ -72,5 +72,8 @@ def test_an_empty_table_has_no_shards(spark, tmp_path):
 
 
 def test_a_whole_corpus_is_found_in_its_shards(spark, tiny_archive):
-    docs = rows_of(read_table(spark, tiny_archive, "documents"), "doc_id", "octet_length(text)")
-    assert_rows(document_shards(spark, tiny_archive).select("doc_id", "n_bytes"), docs)
+    docs = read_table(spark, tiny_archive, "documents")
+    found = document_shards(spark, tiny_archive, shard_bytes=50_000)
+    assert found.select("shard").distinct().count() > 5
+    assert_rows(found.select("doc_id", "shard"), split_one_at_a_time(docs, 50_000))
+    assert_rows(found.select("doc_id", "n_bytes"), rows_of(docs, "doc_id", "octet_length(text)"))
