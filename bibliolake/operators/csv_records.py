@@ -3,85 +3,69 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-# The most that a task holds of one record.
-MAX_RECORD_BYTES = 512 << 20
+from bibliolake.runtime.task_files import send_with_tasks
 
 
-def lines_to_records(
-    lines: DataFrame, file_columns: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
-) -> DataFrame:
+def lines_to_records(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     """Make each ``line`` a whole record, and ``line_no`` its number in its file, from 1.
 
     A record ends with the first line that leaves no quote open, or with its file. Whether a quote
     is open depends on all lines before, so a file's lines must arrive together and in order, as
-    they do from a scan of gzip files. They stream through in Arrow batches and are not shuffled.
-    The integer ``file_columns`` tell one file from the next.
-
-    A header whose quote is still open at the end of its file is taken to be the first line alone.
-    Of any other record that never closes, only the first ``max_record_bytes`` are kept, which is
-    enough to reject it. A record that closes after more than that fails the job.
-
-    The helpers are nested so that executors need not have this package installed.
+    they do from a scan of gzip files. They stream through in Arrow batches and are not shuffled;
+    only the record that is open at the end of a batch is held. The integer ``file_columns`` tell
+    one file from the next, and ``header_is_open`` is the file's verdict from `csv_framing`.
     """
 
-    def by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-        for batch in batches:
-            keys = np.column_stack([batch[name].to_numpy() for name in file_columns])
-            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            for start, end in pairwise([0, *changes, len(batch)]):
-                yield tuple(keys[start]), batch[start:end]
-
-    def joined(batch: pa.RecordBatch, ends: np.ndarray, n_before: int) -> pa.RecordBatch:
-        offsets = np.concatenate([[0], ends]).astype(np.int32)
-        texts = batch["line"]
-        records = batch.take(offsets[:-1])
-        replacements = {
-            "line_no": pa.array(np.arange(1, len(ends) + 1, dtype=np.int64) + n_before),
-            "line": pc.binary_join(
-                pa.ListArray.from_arrays(offsets, texts), pa.scalar("\n", texts.type)
-            ),
-        }
-        columns = [replacements.get(name, records[name]) for name in batch.schema.names]
-        return pa.RecordBatch.from_arrays(columns, schema=batch.schema)
-
-    def leaves_open(batch: pa.RecordBatch) -> np.ndarray:
-        """For each line, whether the lines up to it have an odd number of quotes."""
-        return np.cumsum(pc.count_substring(batch["line"], '"').to_numpy()) % 2 == 1
-
-    def file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ahead, n_records = [next(batches)], 0
-        if leaves_open(ahead[0][:1])[0]:
-            for batch in batches:
-                ahead.append(batch)
-                if sum(held.nbytes for held in ahead) > max_record_bytes:
-                    break
-            if sum(leaves_open(batch)[-1] for batch in ahead) % 2:
-                yield joined(ahead[0], np.array([1]), 0)
-                ahead[0], n_records = ahead[0][1:], 1
-
-        batches, unfinished = chain(ahead, batches), None
-        for batch in batches:
-            if unfinished:
-                batch = pa.concat_batches([unfinished, batch])
-            ends = np.flatnonzero(~leaves_open(batch)) + 1
-            unfinished = batch[ends.max(initial=0) :]
-            yield joined(batch, ends, n_records)
-            n_records += len(ends)
-            is_too_long = unfinished and unfinished.nbytes > max_record_bytes
-            if is_too_long and any(leaves_open(later).any() for later in batches):
-                raise ValueError(f"CSV record {n_records + 1} has over {max_record_bytes} bytes")
-        if unfinished:
-            yield joined(unfinished, np.array([len(unfinished)]), n_records)
-
     def partition_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pieces in groupby(by_file(batches), key=lambda piece: piece[0]):
-            yield from file_records(batch for _, batch in pieces)
+        for _, pieces in groupby(_by_file(batches, file_columns), itemgetter(0)):
+            yield from _file_records(batch for _, batch in pieces)
 
     return lines.mapInArrow(partition_records, lines.schema)
+
+
+def _by_file(
+    batches: Iterator[pa.RecordBatch], file_columns: Sequence[str]
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    for batch in batches:
+        keys = np.column_stack([batch[name].to_numpy() for name in file_columns])
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield tuple(keys[start]), batch[start:end]
+
+
+def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_quotes, n_records = [], 0, 0
+    for batch in batches:
+        counted = n_quotes + np.cumsum(pc.count_substring(batch["line"], '"').to_numpy())
+        n_quotes = counted[-1]
+        ends = np.flatnonzero(counted % 2 == batch["header_is_open"][0].as_py()) + 1
+        if len(ends):
+            yield _joined([*held, batch[: ends[-1]]], sum(map(len, held)) + ends, n_records)
+            held, batch, n_records = [], batch[ends[-1] :], n_records + len(ends)
+        if len(batch):
+            held.append(batch)
+    if held:
+        yield _joined(held, np.array([sum(map(len, held))]), n_records)
+
+
+def _joined(pieces: list[pa.RecordBatch], ends: np.ndarray, n_before: int) -> pa.RecordBatch:
+    lines = pa.concat_batches(pieces) if len(pieces) > 1 else pieces[0]
+    offsets, texts = np.append(0, ends).astype(np.int32), lines["line"]
+    records = lines.take(offsets[:-1])
+    replacements = {
+        "line_no": pa.array(np.arange(1, len(ends) + 1, dtype=np.int64) + n_before),
+        "line": pc.binary_join(pa.ListArray.from_arrays(offsets, texts), pa.scalar("\n", texts.type)),
+    }
+    columns = [replacements.get(name, records[name]) for name in lines.schema.names]
+    return pa.RecordBatch.from_arrays(columns, schema=lines.schema)
+
+
+send_with_tasks(__name__)

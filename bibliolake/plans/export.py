@@ -175,8 +175,11 @@ def export_flat_csv(
 
     The n-th works file gives ``<table>_<n>.csv.gz`` for each works table, and every other table is
     one ``<table>.csv.gz``. ``id_key`` is the key inside ``ids`` that holds the catalogue's own id.
-    Files of an earlier export are overwritten, and its surplus shards are left as a header alone.
     A malformed line fails the job unless ``quarantine`` is set.
+
+    The files of an earlier export are replaced, and the new ones entered in the folder's manifest.
+    If the folder holds gzip files that would not be replaced, as after an export of more works
+    files, the job names them and refuses before it writes anything.
     """
 
     def export(entity: Entity) -> None:
@@ -192,10 +195,11 @@ def export_flat_csv(
                     partial(malformed.parquet, f"{csv_dir}/_quarantine/{entity.name}"),
                 )
 
+    n_works_files = len(list_snapshot(spark, snapshot_dir, WORKS))
     with temporary_folder(spark, "csv-parts") as parts_dir:
-        output = FlatCsvFolder(spark, csv_dir, parts_dir)
+        output = FlatCsvFolder(spark, csv_dir, parts_dir, n_works_files)
         run_all(spark, export, ENTITIES.values())
-        output.finish(n_works_files=len(list_snapshot(spark, snapshot_dir, WORKS)))
+        output.finish()
 
 
 def _journal(spark: SparkSession, csv_dir: str) -> Journal:

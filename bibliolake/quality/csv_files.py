@@ -10,9 +10,9 @@ from bibliolake.functions.text import quoted_list
 from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.csv_checks import past_headers, violations_in_record, with_fields
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.frames import literal_rows
+from bibliolake.runtime.frames import literal_rows, union_all
 from bibliolake.sources.archive import Archive
-from bibliolake.sources.csv_folder import list_csv_units, read_csv_records
+from bibliolake.sources.csv_folder import list_csv_units, read_csv_records, surveyed
 
 _COLUMNS = ("file_name", "record_no", "column_name", "table_name", "problem", "field_text")
 
@@ -22,8 +22,16 @@ def _violations(records: DataFrame) -> DataFrame:
 
 
 def csv_folder_violations(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """One row per misshapen record and per faulty field in the routed files of a CSV folder."""
-    units = list_csv_units(spark, csv_dir)
+    """One row per misshapen record and per faulty field in the routed files of a CSV folder.
+
+    A file that cannot be cut into records has one row, ``unreadable``, that says why.
+    """
+    units = surveyed(spark, list_csv_units(spark, csv_dir))
+    unreadable = literal_rows(
+        spark,
+        [(unit.name, unit.table, "unreadable", unit.fault) for unit in units if unit.fault],
+        "file_name string, table_name string, problem string, field_text string",
+    )
     names = literal_rows(
         spark,
         [
@@ -34,7 +42,7 @@ def csv_folder_violations(spark: SparkSession, csv_dir: str) -> DataFrame:
         "unit_no int, part_no int, file_name string",
     )
     violations = _violations(past_headers(with_fields(read_csv_records(spark, units))))
-    return violations.join(names, ["unit_no", "part_no"]).selectExpr(*_COLUMNS)
+    return union_all([violations.join(names, ["unit_no", "part_no"]), unreadable]).select(*_COLUMNS)
 
 
 def list_csv_violations(spark: SparkSession, archive_dir: str) -> DataFrame:

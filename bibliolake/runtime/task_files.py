@@ -6,11 +6,19 @@ S3 or GCS.
 
 from __future__ import annotations
 
+import heapq
 import sys
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+from bibliolake.runtime.frames import literal_rows, planned_tasks
+
+# Opening or creating a file takes about as long as copying this many bytes.
+_BYTES_PER_FILE = 1 << 20
 
 
 def send_with_tasks(module_name: str) -> None:
@@ -25,4 +33,23 @@ def located(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
+def balanced_tasks(sizes: Sequence[int], n_tasks: int) -> list[int]:
+    """A task for each size. The largest are dealt first, each to the task with the least so far."""
+    loads, tasks = [(0, task) for task in range(n_tasks)], [0] * len(sizes)
+    for at in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
+        load, tasks[at] = loads[0]
+        heapq.heapreplace(loads, (load + sizes[at], tasks[at]))
+    return tasks
+
+
+def dealt_out(
+    spark: SparkSession, files: Sequence[tuple], schema: str, sizes: Sequence[int]
+) -> DataFrame:
+    """A row for each of some ``files``, in tasks with about equal totals of their ``sizes``."""
+    n_tasks = min(len(files), planned_tasks(spark))
+    tasks = balanced_tasks([_BYTES_PER_FILE + size for size in sizes], n_tasks)
+    plan = literal_rows(spark, ((t, *file) for t, file in zip(tasks, files)), f"task int, {schema}")
+    return plan.repartitionById(n_tasks, "task").drop("task")
+
+
 send_with_tasks(__name__)

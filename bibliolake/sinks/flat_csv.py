@@ -8,40 +8,60 @@ task that does so only copies compressed bytes, and no row is shuffled.
 from __future__ import annotations
 
 import gzip
-import shutil
 import uuid
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from urllib.parse import quote
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliolake.model.entities import WORKS
 from bibliolake.model.layouts import LAYOUTS, Layout
-from bibliolake.runtime.frames import literal_rows, planned_tasks
 from bibliolake.runtime.storage import Entry, Storage
+from bibliolake.runtime.task_files import dealt_out, located, send_with_tasks
 from bibliolake.sinks.csv_tables import write_csv_bodies
-from bibliolake.sinks.text_files import balanced_tasks
-from bibliolake.sources.csv_folder import list_csv_units
+from bibliolake.sources.manifest import ExportManifest
 
-# Creating a file takes about as long as copying this many bytes.
-_BYTES_PER_FILE = 1 << 20
+_NAMES_SHOWN = 5
+
+
+class SurplusFilesError(FileExistsError):
+    """A folder holds gzip files, listed in ``names``, that an export would leave in place."""
+
+    def __init__(self, csv_dir: str, names: list[str], n_published: int):
+        self.names = names
+        super().__init__(
+            f"{csv_dir} holds {len(names)} gzip files that this export would not replace,"
+            f" {n_published} of them from an earlier one, such as {', '.join(names[:_NAMES_SHOWN])};"
+            " remove them or export to another folder"
+        )
 
 
 class FlatCsvFolder:
-    """Collects the parts of ``csv_dir``'s files in ``parts_dir``, until `finish` joins them."""
+    """Collects the parts of ``csv_dir``'s files in ``parts_dir``, until `finish` joins them.
+
+    A loader would read any other gzip file in the folder along with these. Such files are not ours
+    to delete, so the folder is refused at once.
+    """
 
-    def __init__(self, spark: SparkSession, csv_dir: str, parts_dir: str):
+    def __init__(self, spark: SparkSession, csv_dir: str, parts_dir: str, n_works_files: int):
         storage = Storage(spark, csv_dir)
-        storage.make_folder(csv_dir)
         self._spark, self._csv_dir, self._parts_dir = spark, storage.qualified(csv_dir), parts_dir
+        self._manifest = ExportManifest(spark, csv_dir)
         self._parts: dict[str, list[Entry]] = defaultdict(list)
-        units = list_csv_units(spark, csv_dir)
-        self._earlier = {unit.name: LAYOUTS[unit.table] for unit in units if unit.table}
-        if not all(name.endswith(".gz") for name in self._earlier):
+        self._layouts = {
+            _file_name(layout, shard): layout
+            for layout in LAYOUTS.values()
+            for shard in range(n_works_files if layout.entity == WORKS.name else 1)
+        }
+        present = [entry.name for entry in storage.entries(csv_dir)]
+        if LAYOUTS.keys() & present:
             raise FileExistsError(f"{csv_dir} holds an export with a folder for each table")
+        if surplus := [name for name in present if name.endswith(".gz") and name not in self._layouts]:
+            raise SurplusFilesError(csv_dir, surplus, len(self._manifest.files().keys() & surplus))
+        storage.make_folder(csv_dir)
 
     def add(self, layout: Layout, rows: DataFrame) -> None:
         """Write more of a table's text rows, each with the ``shard`` that it belongs to."""
@@ -53,53 +73,45 @@ class FlatCsvFolder:
                 name = _file_name(layout, int(shard.name.partition("=")[2]))
                 self._parts[name] += storage.entries(shard.path)
 
-    def finish(self, n_works_files: int) -> None:
+    def finish(self) -> None:
         """Write every file, with its header even if it has no rows, over any of the same name."""
-        layouts = self._earlier | {
-            _file_name(layout, shard): layout
-            for layout in LAYOUTS.values()
-            for shard in range(n_works_files if layout.entity == WORKS.name else 1)
-        }
-        n_tasks = min(len(layouts), planned_tasks(self._spark))
-        costs = [_BYTES_PER_FILE + sum(part.size for part in self._parts[name]) for name in layouts]
         files = [
-            (task, name, ",".join(layout.header), [part.path for part in self._parts[name]])
-            for task, (name, layout) in zip(balanced_tasks(costs, n_tasks), layouts.items())
+            (name, ",".join(layout.header), [part.path for part in self._parts[name]])
+            for name, layout in self._layouts.items()
         ]
-        schema = "task int, name string, header string, parts array<string>"
-        plan = literal_rows(self._spark, files, schema).repartitionById(n_tasks, "task")
-        _join_parts(plan, self._csv_dir)
+        sizes = [sum(part.size for part in self._parts[name]) for name in self._layouts]
+        plan = dealt_out(self._spark, files, "name string, header string, parts array<string>", sizes)
+        self._manifest.announce(self._layouts)
+        joined = plan.mapInArrow(
+            partial(_join_files, self._csv_dir), "name string, size bigint, crc32 bigint"
+        )
+        self._manifest.confirm(
+            {name: {"size": size, "crc32": crc32} for name, size, crc32 in sorted(joined.collect())}
+        )
 
 
 def _file_name(layout: Layout, shard: int) -> str:
     return f"{layout.name}{f'_{shard}' if layout.entity == WORKS.name else ''}.csv.gz"
 
 
-def _join_parts(plan: DataFrame, csv_dir: str) -> None:
-    """Each file is written under a private name and then renamed, so a task can be repeated.
+def _join_files(csv_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file is written under a private name and then renamed, so a task can be repeated."""
+    system, folder = located(csv_dir)
+    for batch in batches:
+        for name, header, parts in zip(*batch.to_pydict().values()):
+            draft, size, crc32 = f"{folder}/.draft-{uuid.uuid4().hex}", 0, 0
+            with system.open_output_stream(draft) as output:
+                for chunk in _content(header, parts):
+                    size, crc32 = size + output.write(chunk), zlib.crc32(chunk, crc32)
+            system.move(draft, f"{folder}/{name}")
+            yield pa.record_batch({"name": [name], "size": [size], "crc32": [crc32]})
+
+
+def _content(header: str, parts: list[str]) -> Iterator[bytes]:
+    yield gzip.compress(f"{header}\n".encode(), mtime=0)
+    for system, path in map(located, parts):
+        with system.open_input_stream(path, compression=None) as part:
+            yield from iter(partial(part.read, 1 << 22), b"")
 
-    The helpers are nested so that executors need not have this package installed.
-    """
 
-    def located(path: str) -> tuple[fs.FileSystem, str]:
-        scheme, _, rest = path.partition(":")
-        scheme = "s3" if scheme == "s3a" else scheme
-        return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
-
-    def join(name: str, header: str, parts: list[str]) -> None:
-        system, folder = located(csv_dir)
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as output:
-            output.write(gzip.compress(f"{header}\n".encode(), mtime=0))
-            for source, path in map(located, parts):
-                with source.open_input_stream(path, compression=None) as part:
-                    shutil.copyfileobj(part, output, 1 << 22)
-        system.move(draft, f"{folder}/{name}")
-
-    def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                join(**file)
-            yield batch.select(["name"])
-
-    plan.drop("task").mapInArrow(join_all, "name string").count()
+send_with_tasks(__name__)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliolake.runtime.frames import literal_rows, planned_tasks
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.storage import Storage
+from bibliolake.runtime.task_files import balanced_tasks
 
 # Takes a third off the time of writing, for files that are a fifth larger.
 FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
@@ -60,12 +58,3 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
             run_all(spark, publish, range(len(paths)))
 
         run_all(spark, write, set(codecs.values()))
-
-
-def balanced_tasks(sizes: Sequence[int], n_tasks: int) -> list[int]:
-    """A task for each size. The largest are dealt first, each to the task with the least so far."""
-    loads, tasks = [(0, task) for task in range(n_tasks)], [0] * len(sizes)
-    for at in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
-        load, tasks[at] = loads[0]
-        heapq.heapreplace(loads, (load + sizes[at], tasks[at]))
-    return tasks

@@ -10,24 +10,35 @@ Two layouts are understood, and may be mixed:
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliolake.functions.csv_text import table_key_of, without_carriage_return
 from bibliolake.model.layouts import LAYOUTS
+from bibliolake.operators.csv_framing import Framing, framing_of
 from bibliolake.operators.csv_records import lines_to_records
 from bibliolake.runtime.storage import Entry, Storage
+from bibliolake.sources.byte_streams import BUFFER_BYTES, DamagedGzip, digest_files, unpacked
+from bibliolake.sources.manifest import ExportManifest
 from bibliolake.sources.text_files import read_text_files
 
+# The most that a task can hold of one record.
+MAX_RECORD_BYTES = 512 << 20
+
 
 @dataclass(frozen=True)
 class CsvUnit:
-    """Files that stand or fall together. ``table`` is None if their name fits no table."""
+    """Files that stand or fall together. ``table`` is None if their name fits no table.
+
+    `surveyed` finds the ``fault`` for which they cannot be read, and those with ``open_headers``.
+    """
 
     name: str
     table: str | None
     files: tuple[Entry, ...]
+    fault: str | None = None
+    open_headers: frozenset[Entry] = frozenset()
 
     @property
     def size(self) -> int:
@@ -41,10 +52,14 @@ def file_unit(file: Entry) -> CsvUnit:
 
 
 def list_csv_units(spark: SparkSession, csv_dir: str) -> list[CsvUnit]:
-    """The units of a folder in order of name. Only files that end in ``.gz`` count."""
+    """The units of a folder in order of name. Only files that end in ``.gz`` count.
+
+    A folder in which a flat export stopped while it was replacing the files is refused.
+    """
     storage = Storage(spark, csv_dir)
     if not storage.exists(csv_dir):
         raise FileNotFoundError(f"no CSV folder at {csv_dir}")
+    ExportManifest(spark, csv_dir).refuse_unfinished()
     entries = storage.entries(csv_dir)
     units = [file_unit(file) for file in _gzip_files(entries)]
     for entry in entries:
@@ -67,26 +82,55 @@ def _folder_units(storage: Storage, table: Entry) -> Iterator[CsvUnit]:
             yield CsvUnit(f"{table.name}/{shard.name}", table.name, parts)
 
 
+def surveyed(
+    spark: SparkSession, units: Sequence[CsvUnit], buffer_bytes: int = BUFFER_BYTES
+) -> list[CsvUnit]:
+    """``units`` with what must be known before files of unknown origin are cut into records.
+
+    One pass unpacks every routed file to its end and follows its quotes. It holds a buffer and no
+    rows, so neither the size of the files nor the number of damaged ones makes a difference.
+    """
+
+    def survey(packed: Iterator[bytes]) -> Framing | None:
+        try:
+            return framing_of(unpacked(packed, buffer_bytes))
+        except DamagedGzip:
+            return None
+
+    def judged(unit: CsvUnit) -> CsvUnit:
+        if not all(found[file] for file in unit.files):
+            return replace(unit, fault="cannot be read to its end as gzip")
+        framings = {file: Framing(*found[file]) for file in unit.files}
+        if any(framing.longest_record > MAX_RECORD_BYTES for framing in framings.values()):
+            return replace(unit, fault=f"a record or open quote runs over {MAX_RECORD_BYTES} bytes")
+        open_headers = (file for file, framing in framings.items() if framing.header_is_open)
+        return replace(unit, open_headers=frozenset(open_headers))
+
+    files = [file for unit in units if unit.table for file in unit.files]
+    found = digest_files(spark, files, survey, buffer_bytes)
+    return [judged(unit) if unit.table else unit for unit in units]
+
+
 def read_csv_records(spark: SparkSession, units: Sequence[CsvUnit]) -> DataFrame:
-    """The records of the routed ``units``, headers included.
+    """The records, headers included, of the routed ``units`` in which no fault has been found.
 
     The columns are ``unit_no`` (the position in ``units``), ``part_no`` (that of the file in its
     unit), ``table_name``, ``record_no`` (1 for a file's header) and ``csv_text``.
     """
     labels = {
-        file: (unit_no, part_no, unit.table)
+        file: (unit_no, part_no, unit.table, file in unit.open_headers)
         for unit_no, unit in enumerate(units)
         for part_no, file in enumerate(unit.files)
-        if unit.table
+        if unit.table and not unit.fault
     }
     records = read_text_files(
         spark,
         labels,
-        "unit_no int, part_no int, table_name string",
+        "unit_no int, part_no int, table_name string, header_is_open boolean",
         in_file_order=lambda lines: lines_to_records(lines, ["unit_no", "part_no"]),
     )
     return records.selectExpr(
-        "* EXCEPT (line_no, line)",
+        "* EXCEPT (header_is_open, line_no, line)",
         "line_no AS record_no",
         f"{without_carriage_return('line')} AS csv_text",
     )

@@ -7,27 +7,22 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.model.entities import Entity
-from bibliolake.runtime.frames import literal_rows, planned_tasks
+from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.scratch import scratch_folder
 from bibliolake.runtime.storage import Entry, Storage
-from bibliolake.sinks.text_files import balanced_tasks
+from bibliolake.runtime.task_files import dealt_out, located
 from bibliolake.sources.text_files import read_text_files
 
 # The most files for which one short row each is broadcast.
 _MAX_BROADCAST = 1_000_000
 
-# Creating a file takes about as long as copying this many bytes.
-_BYTES_PER_FILE = 1 << 20
-
 
 @dataclass(frozen=True)
 class SnapshotFile:
@@ -105,14 +100,12 @@ def _visible_copies(spark: SparkSession, files: Sequence[SnapshotFile]) -> list[
     """
     folder = scratch_folder(spark, "renamed")
     storage = Storage(spark, folder)
-    n_tasks = min(len(files), planned_tasks(spark))
-    tasks = balanced_tasks([_BYTES_PER_FILE + file.size for file in files], n_tasks)
-    copies = [(tasks[at], f.entry.path, f"{folder}/{at:09d}.gz") for at, f in enumerate(files)]
-    plan = literal_rows(spark, copies, "task int, source string, target string")
-    left_over = _copy_in_tasks(plan.repartitionById(n_tasks, "task").drop("task"))
+    copies = [(file.entry.path, f"{folder}/{at:09d}.gz") for at, file in enumerate(files)]
+    sizes = [file.size for file in files]
+    left_over = _copy_in_tasks(dealt_out(spark, copies, "source string, target string", sizes))
     run_all(spark, lambda paths: storage.copy_in(*paths), left_over)
     made = {entry.name: entry for entry in storage.entries(folder)}
-    return [made[target.rpartition("/")[2]] for _, _, target in copies]
+    return [made[target.rpartition("/")[2]] for _, target in copies]
 
 
 def _copy_in_tasks(plan: DataFrame) -> list[tuple[str, str]]:
@@ -122,11 +115,6 @@ def _copy_in_tasks(plan: DataFrame) -> list[tuple[str, str]]:
     helpers are nested so that executors need not have this package installed.
     """
 
-    def located(path: str) -> tuple[fs.FileSystem, str]:
-        scheme, _, rest = path.partition(":")
-        scheme = "s3" if scheme == "s3a" else scheme
-        return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
-
     def copy(source: str, target: str) -> None:
         (origin, original), (system, path) = located(source), located(target)
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"

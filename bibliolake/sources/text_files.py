@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.functions.text import quoted_list
@@ -40,11 +40,8 @@ def read_text_files(
         )
 
     def scan(files: list[Entry]) -> DataFrame:
-        groups = (files[at : at + FILES_PER_SCAN] for at in range(0, len(files), FILES_PER_SCAN))
-        return union_all(
-            in_file_order(_scan(spark, {file: labels[file] for file in group}, label_schema))
-            for group in groups
-        )
+        scans = labelled_scans(spark, {file: labels[file] for file in files}, label_schema, {})
+        return union_all(map(in_file_order, scans))
 
     n_tasks = planned_tasks(spark)
     limit = max(OVERSIZED_BYTES, 2 * sum(file.size for file in labels) // n_tasks)
@@ -56,18 +53,24 @@ def read_text_files(
     return union_all(scans)
 
 
-def _scan(spark: SparkSession, labels: Mapping[Entry, tuple], label_schema: str) -> DataFrame:
-    files = literal_rows(
-        spark, [(file.uri, *label) for file, label in labels.items()], f"uri string, {label_schema}"
-    )
-    lines = _lines_of(spark, list(labels)).selectExpr(
-        "*", "_metadata.file_path AS uri", "monotonically_increasing_id() AS line_no"
-    )
-    labelled = lines.join(F.broadcast(files), "uri")
-    return labelled.selectExpr(*files.columns[1:], "line_no", "value AS line")
+def labelled_scans(
+    spark: SparkSession, labels: Mapping[Entry, tuple], label_schema: str, options: Mapping
+) -> Iterator[DataFrame]:
+    """As `read_text_files`, with a reader's ``options``; a file's lines stay together, in order."""
+    files = list(labels)
+    for start in range(0, len(files), FILES_PER_SCAN):
+        group = files[start : start + FILES_PER_SCAN]
+        named = literal_rows(
+            spark, [(file.uri, *labels[file]) for file in group], f"uri string, {label_schema}"
+        )
+        lines = _lines_of(spark.read.options(**options), group).selectExpr(
+            "*", "_metadata.file_path AS uri", "monotonically_increasing_id() AS line_no"
+        )
+        labelled = lines.join(F.broadcast(named), "uri")
+        yield labelled.selectExpr(*named.columns[1:], "line_no", "value AS line")
 
 
-def _lines_of(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+def _lines_of(reader: DataFrameReader, files: Sequence[Entry]) -> DataFrame:
     """Given the files one by one, Spark would look each up. It is given their folders instead.
 
     Only the branches that hold wanted files are listed, and other files there are never opened.
@@ -76,7 +79,7 @@ def _lines_of(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
     below_top = (file.path.removeprefix(f"{top}/").partition("/") for file in files)
     branches = {f"{top}/{name}" if slash else top for name, slash, _ in below_top}
     folders = [f"{literal_path(folder)}/" for folder in ([top] if top in branches else branches)]
-    lines = spark.read.text(sorted(folders), lineSep="\n", recursiveFileLookup=True)
+    lines = reader.text(sorted(folders), lineSep="\n", recursiveFileLookup=True)
     wanted = {file.uri for file in files}
     others = set(map(short_uri, lines.inputFiles())) - wanted
     if len(others) > len(wanted):

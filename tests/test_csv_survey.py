@@ -1,0 +1,136 @@
+"""The survey of gzip CSV files, at every buffer size. The damaged files are made up."""
+
+import gzip
+import random
+import tracemalloc
+from unittest.mock import Mock
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from bibliolake.operators.csv_framing import framing_of
+from bibliolake.plans import screening
+from bibliolake.plans.load import load_csv
+from bibliolake.plans.screening import screen
+from bibliolake.quality.csv_files import csv_folder_violations
+from bibliolake.sinks.warehouse import Warehouse
+from bibliolake.sources import csv_folder, text_files
+from bibliolake.sources.byte_streams import DamagedGzip, unpacked
+from bibliolake.sources.csv_folder import list_csv_units, surveyed
+from tests.support.builders import write_files
+from tests.support.compare import rows_of
+from tests.support.scale import count_jobs
+
+TAGS = "works_concepts"
+
+
+def cut(content: bytes, size: int) -> list[bytes]:
+    return [content[at : at + size] for at in range(0, len(content), size)]
+
+
+def plain_framing(text: str) -> tuple[bool, int]:
+    header, *lines = text.split("\n")
+    header_is_open = header.count('"') % 2 == text.count('"') % 2 == 1
+    records, is_open = [header], header.count('"') % 2 and not header_is_open
+    for line in lines:
+        records.append(f"{records.pop()}\n{line}" if is_open else line)
+        is_open = records[-1].count('"') % 2
+    return header_is_open, max(map(len, records))
+
+
+def damaged_forms(whole: bytes) -> list[bytes]:
+    wrong_checksum, wrong_size = whole[:-8] + bytes(4) + whole[-4:], whole[:-4] + bytes(4)
+    return [whole[:-3], wrong_checksum, wrong_size, whole + bytes(20), whole + whole[:30], whole[2:]]
+
+
+@settings(max_examples=500)
+@given(st.text('a"\n', max_size=30))
+def test_the_framing_is_the_same_wherever_the_chunks_are_cut(text):
+    framings = {framing_of(cut(text.encode(), size)) for size in (1, 2, 3, 7, 100)}
+    assert framings == {plain_framing(text)}
+
+
+@pytest.mark.parametrize("size", [1, 7, 280, 1 << 20])
+def test_members_are_unpacked_in_bounded_pieces_and_all_damage_is_found(size):
+    content = b"W1,C1,1\n" * 500
+    pieces = list(unpacked(cut(gzip.compress(content) * 2 + gzip.compress(b""), size), size))
+    assert b"".join(pieces) == content * 2 and max(map(len, pieces)) <= size
+    for damaged in damaged_forms(gzip.compress(content)):
+        with pytest.raises(DamagedGzip):
+            list(unpacked(cut(damaged, size), size))
+
+
+def test_a_huge_open_record_is_measured_without_being_held():
+    packed = gzip.compress(b'h\n"') + gzip.compress((b"x" * 1023 + b"\n") * 8192) * 80
+    tracemalloc.start()
+    try:
+        assert framing_of(unpacked([packed])) == (False, (640 << 20) + 1)
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_verdict_on_a_file_is_the_same_at_every_buffer_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folder, "MAX_RECORD_BYTES", 20)
+    records = ['W1,"C\n\n1",1'] * 30
+    bodies = [['a,"b', *records], ['"a\nb",c', *records], ["h", "x" * 20]]
+    bodies += [["h", '"never closed', "W1,C1,1", "W1,C1,1"]]
+    files = {f"{TAGS}_{n}.csv.gz": body for n, body in enumerate(bodies)}
+    units = list_csv_units(spark, write_files(tmp_path, files))
+    for size in (1, 13, 280, 1 << 20):
+        found = [(bool(u.open_headers), bool(u.fault)) for u in surveyed(spark, units, size)]
+        assert found == [(True, False), (False, False), (False, False), (False, True)]
+
+
+def test_an_open_header_swallows_no_record_however_far_the_file_goes_on(
+    spark, tmp_path, namespace, monkeypatch
+):
+    monkeypatch.setattr(csv_folder, "MAX_RECORD_BYTES", 280)
+    files = {
+        f"{TAGS}_0.csv.gz": ['work_id,"concept', *(f'W{n},"C\n\n{n}",1' for n in range(20_000))],
+        f"{TAGS}_1.csv.gz": ["h", 'W1,"' + "long\n" * 100 + '",1'],
+    }
+    report = load_csv(spark, write_files(tmp_path / "csv", files), namespace, tables=[TAGS])
+    assert rows_of(report, "status", "reason") == [
+        ("loaded", None),
+        ("rejected", "a record or open quote runs over 280 bytes"),
+    ]
+    loaded = Warehouse(spark, namespace).table(TAGS)
+    assert loaded.where("concept_id = 'C\n\n' || substr(work_id, 2)").distinct().count() == 20_000
+
+
+def test_oversized_damaged_files_cost_no_more_passes_than_sound_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "OVERSIZED_BYTES", 100)
+    read = Mock(wraps=screening.read_csv_records)
+    monkeypatch.setattr(screening, "read_csv_records", read)
+    write_files(tmp_path, {f"{TAGS}_{n}.csv.gz": ["h", "W1,C1,1"] for n in range(7)})
+    statuses = []
+
+    def judge():
+        with screen(spark, list_csv_units(spark, str(tmp_path))) as screened:
+            statuses[:] = [outcome.status for outcome in screened.outcomes]
+
+    n_jobs = count_jobs(spark, judge)
+    several_buffers = gzip.compress(random.Random(0).randbytes(3 << 20), 1)
+    for n, content in enumerate(damaged_forms(several_buffers), 70):
+        (tmp_path / f"{TAGS}_{n}.csv.gz").write_bytes(content)
+    assert count_jobs(spark, judge) == n_jobs and read.call_count == 2
+    assert statuses == ["loaded"] * 7 + ["rejected"] * 6
+    assert rows_of(csv_folder_violations(spark, str(tmp_path)), "problem") == [("unreadable",)] * 6
+
+
+def test_a_store_that_only_hadoop_reaches_gets_the_same_verdicts(spark, tmp_path):
+    chance = random.Random(0)
+    whole = gzip.compress(b'a,"b\n' + b"".join(b"%r,C,1\n" % chance.random() for _ in range(9000)))
+    for n, content in enumerate([whole, b"", whole + b"\n", *damaged_forms(whole)]):
+        (tmp_path / f"{TAGS}_{n}.csv.gz").write_bytes(content)
+    hadoop, link = spark._jsc.hadoopConfiguration(), "fs.viewfs.mounttable.export.link./csv"
+    hadoop.set(link, tmp_path.as_uri())
+    try:
+        for folder in (str(tmp_path), "viewfs://export/csv"):
+            units = surveyed(spark, list_csv_units(spark, folder))
+            found = [(bool(unit.open_headers), bool(unit.fault)) for unit in units]
+            assert found == [(True, False), (False, False), *[(False, True)] * 7]
+    finally:
+        hadoop.unset(link)

@@ -1,7 +1,9 @@
 """Flattening snapshot files into CSV. The broken lines are made up."""
 
 import gzip
+import shutil
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
@@ -13,7 +15,9 @@ from bibliolake.plans import export, replay
 from bibliolake.plans.export import export_entities, export_flat_csv, export_works, finished_shards
 from bibliolake.quality.records import UnknownFieldError
 from bibliolake.runtime.storage import Storage
+from bibliolake.sinks.flat_csv import SurplusFilesError
 from bibliolake.sources.csv_folder import list_csv_units
+from bibliolake.sources.manifest import ExportManifest, verify_export
 from tests.support.builders import data_file, read_csv_parts, read_csv_rows, write_files
 from tests.support.catalogue import AWKWARD_TEXTS
 from tests.support.compare import assert_rows, rows_of, run_sql
@@ -205,8 +209,38 @@ def test_a_flat_export_has_named_files_with_one_header_and_any_id_key(spark, tmp
     for entity in set(ENTITIES) - {"works"}:
         rows = sorted(first[f"{entity}_ids.csv.gz"][1:])
         assert [row.split(",")[:2] for row in rows] == [["X0", "own0"], ["X1", "own1"]]
-    rerun = {name: [row for row in rows if "X1" not in row] for name, rows in first.items()}
-    assert export("canonical", 1) == rerun
+    assert export("canonical", 2) == first
+
+
+def test_a_flat_export_keeps_a_manifest_and_leaves_no_surplus_shard(spark, tmp_path, monkeypatch):
+    def content():
+        return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+    folder = tmp_path / "flat"
+    csv_dir, smaller, larger = str(folder), *(works_snapshot(tmp_path / str(n), n) for n in (1, 3))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(ExportManifest, "confirm", Mock(side_effect=OSError("stopped")))
+        export_flat_csv(spark, smaller, csv_dir)
+    with pytest.raises(ValueError, match="did not finish"):
+        list_csv_units(spark, csv_dir)
+
+    export_flat_csv(spark, larger, csv_dir)
+    assert len(list_csv_units(spark, csv_dir)) == 55 and verify_export(spark, csv_dir).isEmpty()
+    before = content()
+    with pytest.raises(SurplusFilesError, match="24 of them from an earlier one") as refusal:
+        export_flat_csv(spark, smaller, csv_dir)
+    surplus = {f"{layout.name}_{n}.csv.gz" for layout in WORKS.layouts for n in (1, 2)}
+    assert set(refusal.value.names) == surplus and content() == before
+
+    copy = shutil.copytree(folder, tmp_path / "copy", ignore=shutil.ignore_patterns("works_1.*"))
+    (copy / "works_2.csv.gz").write_bytes(before[folder / "works_0.csv.gz"])
+    write_files(copy, {"works_9.csv.gz": ["h"], "authors.csv.gz": ["h"]})
+    assert rows_of(verify_export(spark, str(copy))) == [
+        ("authors.csv.gz", "altered"),
+        ("works_1.csv.gz", "missing"),
+        ("works_2.csv.gz", "altered"),
+        ("works_9.csv.gz", "unlisted"),
+    ]
 
 
 def test_a_flat_export_holds_what_the_two_other_exports_hold(spark, odd_archive):

@@ -99,7 +99,7 @@ def test_damaged_files_are_rejected_and_stop_no_other(spark, tmp_path, namespace
     assert Warehouse(spark, namespace).table(TAGS).count() == 20_000
 
 
-def test_many_damaged_files_cost_no_more_scans_than_one(spark, tmp_path, monkeypatch):
+def test_damaged_files_never_restart_the_scan(spark, tmp_path, monkeypatch):
     whole = gzip.compress(b"h\n" + b"W1,C1,1\n" * 500)
     wrong_checksum = whole[:-8] + bytes(4) + whole[-4:]
     contents = [whole, whole[:30], whole[:-3], wrong_checksum, b"not gzip at all"] * 3
@@ -110,7 +110,7 @@ def test_many_damaged_files_cost_no_more_scans_than_one(spark, tmp_path, monkeyp
     with screen(spark, list_csv_units(spark, str(tmp_path))) as screened:
         statuses = [outcome.status for outcome in screened.outcomes]
     assert statuses == ["loaded", *["rejected"] * 4] * 3
-    assert read.call_count == 2
+    assert read.call_count == 1
 
 
 def test_a_file_that_cannot_be_fetched_fails_the_job_and_is_not_judged(spark, tmp_path, namespace):

@@ -6,14 +6,14 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.errors import PythonException
 
 from bibliolake.model.entities import AUTHORS, ENTITIES, WORKS
 from bibliolake.operators.csv_records import lines_to_records
 from bibliolake.plans.archiving import archive_snapshot, unpack_snapshot
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.storage import Storage
-from bibliolake.sinks.text_files import balanced_tasks, write_text_files
+from bibliolake.runtime.task_files import balanced_tasks
+from bibliolake.sinks.text_files import write_text_files
 from bibliolake.sources import text_files
 from bibliolake.sources.archive import Archive
 from bibliolake.sources.csv_folder import list_csv_units, read_csv_records
@@ -147,19 +147,20 @@ def test_records_with_line_breaks_are_rejoined_across_batches(spark, tmp_path, l
 def test_a_quote_that_never_closes_ends_with_its_file(spark):
     lines = [(0, 0, "header"), (0, 0, '"open'), (0, 0, "more"), (1, 0, "next")]
     lines = literal_rows(spark, lines, "file int, line_no bigint, line string")
-    records = lines_to_records(lines.coalesce(1), ["file"])
+    lines = lines.selectExpr("*", "false AS header_is_open").coalesce(1)
+    records = lines_to_records(lines, ["file"]).drop("header_is_open")
     assert rows_of(records) == [(0, 1, "header"), (0, 2, '"open\nmore'), (1, 1, "next")]
 
 
-def test_a_record_too_long_to_hold_is_cut_only_if_it_never_closes(spark):
+def test_a_record_that_spans_many_batches_is_kept_whole(spark):
     def records(*quoted_lines):
         line = f"""if(id IN ({", ".join(map(str, quoted_lines))}), '"', 'x') AS line"""
-        lines = spark.range(0, 50_000, 1, 1).selectExpr("0 AS file", "id AS line_no", line)
-        return rows_of(lines_to_records(lines, ["file"], 1000), "line_no", "length(line) < 25000")
+        file = "0 AS file", "false AS header_is_open"
+        lines = spark.range(0, 50_000, 1, 1).selectExpr(*file, "id AS line_no", line)
+        return rows_of(lines_to_records(lines, ["file"]), "line_no", "length(line)")
 
-    assert records(1) == [(1, True), (2, True)]
-    with pytest.raises(PythonException, match="record 2 has over 1000 bytes"):
-        records(1, 49_000)
+    assert records(1) == [(1, 1), (2, 99_997)]
+    assert records(1, 49_998) == [(1, 1), (2, 99_995), (3, 1)]
 
 
 def test_a_large_file_has_a_task_to_itself():
