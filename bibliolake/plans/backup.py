@@ -8,6 +8,8 @@ holds the journal of a resumable load, so that the load can go on in the restore
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,41 +26,51 @@ def dump_warehouse(spark: SparkSession, namespace: str, dump_dir: str) -> None:
     storage = Storage(spark, dump_dir)
     if storage.exists(_manifest(dump_dir)):
         raise FileExistsError(f"{dump_dir} already holds a dump")
-    warehouse = Warehouse(spark, namespace)
-    if not (names := warehouse.table_names()):
-        raise ValueError(f"{namespace} has no tables to dump")
-    batches = warehouse.journal.entries() if warehouse.is_batched else None
+    tables, settings = finished_state(Warehouse(spark, namespace))
 
     def dump(name: str) -> dict:
-        table = warehouse.table(name)
-        if batches is not None and BATCH_COLUMN in table.columns:
-            table = table.where(f"{BATCH_COLUMN} < {len(batches)}")
-        rows, counted = _counting(table)
+        rows, counted = _counting(tables[name])
         rows.write.mode("overwrite").parquet(f"{dump_dir}/tables/{name}", compression="zstd")
         return {"name": name, "schema": rows.schema.jsonValue(), "n_rows": counted.get["n_rows"]}
 
-    manifest = {"tables": run_all(spark, dump, names), "batches": batches}
+    manifest = {"tables": run_all(spark, dump, tables), **settings}
     storage.write_text(_manifest(dump_dir), json.dumps(manifest, indent=1))
 
 
 def restore_warehouse(spark: SparkSession, dump_dir: str, namespace: str) -> None:
     """Recreate a dump's tables in a new or empty namespace, and fail if any rows are missing."""
     manifest = json.loads(Storage(spark, dump_dir).read_text(_manifest(dump_dir)))
-    warehouse = Warehouse(spark, namespace).create_namespace()
-    if warehouse.table_names():
-        raise ValueError(f"cannot restore into {namespace}: it already holds tables")
 
     def restore(table: dict) -> None:
         name, schema = table["name"], StructType.fromJson(table["schema"])
         rows, counted = _counting(read_parquet(spark, schema, f"{dump_dir}/tables/{name}"))
-        partitioning = [BATCH_COLUMN] if BATCH_COLUMN in schema.names else None
-        rows.write.saveAsTable(warehouse.full_name(name), "parquet", partitionBy=partitioning)
+        warehouse.create_as(name, rows)
         if (n_rows := counted.get["n_rows"]) != table["n_rows"]:
             raise OSError(f"damaged dump: {name} has {n_rows} rows instead of {table['n_rows']}")
 
-    warehouse.create_tables([], batched=manifest["batches"] is not None)
-    run_all(spark, restore, manifest["tables"])
-    for number, entry in enumerate(manifest["batches"] or []):
+    with restoring(spark, namespace, manifest) as warehouse:
+        run_all(spark, restore, manifest["tables"])
+
+
+def finished_state(warehouse: Warehouse) -> tuple[dict[str, DataFrame], dict]:
+    """All tables without any unfinished batch, and the settings that `restoring` needs."""
+    if not (tables := warehouse.tables()):
+        raise ValueError(f"{warehouse.namespace} has no tables to copy")
+    batches = warehouse.journal.entries() if warehouse.is_batched else None
+    for name, table in tables.items():
+        if batches is not None and BATCH_COLUMN in table.columns:
+            tables[name] = table.where(f"{BATCH_COLUMN} < {len(batches)}")
+    return tables, {"batches": batches, "n_buckets": warehouse.n_buckets}
+
+
+@contextmanager
+def restoring(spark: SparkSession, namespace: str, settings: Mapping) -> Iterator[Warehouse]:
+    """An empty namespace, batched and bucketed like the original, to fill in a ``with`` block."""
+    warehouse = Warehouse(spark, namespace).create_namespace()
+    if warehouse.table_names():
+        raise ValueError(f"cannot restore into {namespace}: it already holds tables")
+    yield warehouse.create_tables([], settings["batches"] is not None, settings.get("n_buckets"))
+    for number, entry in enumerate(settings["batches"] or []):
         warehouse.journal.record(number, entry)
 
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField
 
 from bibliolake.functions.text import quoted
 from bibliolake.model.layouts import LAYOUTS, Field
+from bibliolake.runtime.drafts import Drafts
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.storage import Storage
 
 BATCH_COLUMN = "load_batch"
 
+_PASSING_TABLE = "writing_buckets_"
+
 # Parquet tables ignore NOT NULL. The loader enforces the rule, and this comment documents it.
 _REQUIRED = "required"
 
@@ -30,7 +34,8 @@ def _definition(field: Field) -> str:
     return f"{field.name} {field.kind.spark_type}{comment}"
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """Any name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -40,7 +45,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str):
         self.spark = spark
         self.namespace = namespace
-        self._sql_name = ".".join(map(_identifier, namespace.split(".")))
+        self._sql_name = ".".join(map(identifier, namespace.split(".")))
 
     def create_namespace(self, location: str | None = None) -> Warehouse:
         """Create the namespace if it is missing, at ``location`` or where the catalog likes.
@@ -61,17 +66,27 @@ class Warehouse:
                     self.spark.catalog.recoverPartitions(self.full_name(folder.name))
         return self
 
-    def create_tables(self, names: Iterable[str] = LAYOUTS, batched: bool = False) -> Warehouse:
+    def create_tables(
+        self, names: Iterable[str] = LAYOUTS, batched: bool = False, n_buckets: int | None = None
+    ) -> Warehouse:
         """Create the namespace and the tables that are missing from it, empty.
 
         ``batched`` tables are partitioned by one more column, `BATCH_COLUMN`, which lets
         `replace_batch` repeat an interrupted write without doubling it. The tables of a namespace
         are all batched or all plain.
+
+        With ``n_buckets``, all tables are bucketed and sorted by their first column, so a root table
+        joins its children without a shuffle. That is chosen once, with the namespace's first tables,
+        and every later job keeps to it. Each write adds about one file to a bucket.
         """
         existing = set(self.create_namespace().table_names()) & set(LAYOUTS)
         if existing and batched != self.is_batched:
             kind = "batched" if self.is_batched else "not batched"
             raise ValueError(f"the tables of {self.namespace} are {kind}; use another namespace")
+        if n_buckets and n_buckets != self.n_buckets:
+            if existing or self.n_buckets:
+                raise ValueError(f"{self.namespace} was not created with {n_buckets} buckets")
+            self._storage.write_text(self._buckets_file, str(n_buckets))
         if batched:
             self._storage.make_folder(self._journal_folder)
         missing = [name for name in names if name not in existing]
@@ -82,6 +97,23 @@ class Warehouse:
     def is_batched(self) -> bool:
         return self._storage.exists(self._journal_folder)
 
+    @property
+    def n_buckets(self) -> int | None:
+        """The number of buckets of each table; None if they are not bucketed."""
+        path = self._buckets_file
+        return int(self._storage.read_text(path)) if self._storage.exists(path) else None
+
+    @property
+    def salvages(self) -> Drafts:
+        """The additions of rows from rejected files."""
+        return Drafts(self.spark, self.location, f"{self.location}/_salvages")
+
+    def forget_salvages(self, names: Iterable[str]) -> None:
+        """Put on record that tables are being replaced, so their files may be salvaged again."""
+        if (journal := self.salvages.journal).numbers():
+            self.salvages.recover()
+            journal.append({"replaced_tables": list(names)})
+
     @property
     def journal(self) -> Journal:
         """The record of the batches that are complete."""
@@ -94,11 +126,12 @@ class Warehouse:
         return described["Location"]
 
     def full_name(self, name: str) -> str:
-        return f"{self._sql_name}.{_identifier(name)}"
+        return f"{self._sql_name}.{identifier(name)}"
 
     def table_names(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {self._sql_name}").collect()
-        return [table.tableName for table in listed if not table.isTemporary]
+        names = (table.tableName for table in listed if not table.isTemporary)
+        return [name for name in names if not name.startswith(_PASSING_TABLE)]
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.full_name(name))
@@ -109,10 +142,27 @@ class Warehouse:
         return dict(zip(names, run_all(self.spark, self.table, names)))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.insertInto(self.full_name(name))
+        self._by_bucket(rows).write.insertInto(self.full_name(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.insertInto(self.full_name(name), overwrite=True)
+        self._by_bucket(rows).write.insertInto(self.full_name(name), overwrite=True)
+
+    def create_as(self, name: str, rows: DataFrame) -> None:
+        """Create a table with the schema and content of ``rows``, laid out like the others."""
+        partitioning = [BATCH_COLUMN] if BATCH_COLUMN in rows.columns else None
+        self._writer(name, rows).saveAsTable(self.full_name(name), "parquet", None, partitioning)
+
+    def write_files(self, name: str, rows: DataFrame, folder: str) -> None:
+        """Overwrite ``folder`` with files of ``rows`` that are fit to become part of a table."""
+        if not self.n_buckets:
+            rows.write.mode("overwrite").parquet(folder)
+            return
+        # Spark writes buckets only to a table. Dropping an external one leaves its files.
+        passing = self.full_name(f"{_PASSING_TABLE}{uuid.uuid4().hex}")
+        try:
+            self._writer(name, rows).saveAsTable(passing, "parquet", "overwrite", path=folder)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {passing}")
 
     def refresh(self, name: str) -> None:
         """Let the session see files that were written straight to a table's folder."""
@@ -125,7 +175,7 @@ class Warehouse:
         other batches, and publish along with its own files whatever a killed run had left there.
         """
         folder = self._batch_folder(name, batch)
-        rows.write.mode("overwrite").parquet(folder)
+        self.write_files(name, rows, folder)
         partition = f"PARTITION ({BATCH_COLUMN} = {batch}) LOCATION {quoted(folder)}"
         self.spark.sql(f"ALTER TABLE {self.full_name(name)} ADD IF NOT EXISTS {partition}")
 
@@ -133,6 +183,23 @@ class Warehouse:
         """Whether any files of a batch have been written, even if the catalog was never told."""
         return self._storage.exists(self._batch_folder(name, batch))
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Bring each bucket's rows together. Those of a hot id are still written by many tasks."""
+        if not (n_buckets := self.n_buckets):
+            return rows
+        placed = rows.selectExpr("*", f"pmod(hash({rows.columns[0]}), {n_buckets}) AS _bucket")
+        return placed.hint("rebalance", "_bucket").drop("_bucket")
+
+    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        if name not in LAYOUTS or not (n_buckets := self.n_buckets):
+            return rows.write
+        key = LAYOUTS[name].parent_column
+        return self._by_bucket(rows).write.bucketBy(n_buckets, key).sortBy(key)
+
+    @property
+    def _buckets_file(self) -> str:
+        return f"{self.location}/_n_buckets"
+
     def _batch_folder(self, name: str, batch: int) -> str:
         return f"{self.location}/{name}/{BATCH_COLUMN}={batch}"
 
@@ -147,5 +214,7 @@ class Warehouse:
     def _create_table(self, name: str, batched: bool, placement: str = "") -> None:
         columns = ", ".join(map(_definition, LAYOUTS[name].columns))
         partitioning = f"PARTITIONED BY ({BATCH_COLUMN} bigint)" if batched else ""
-        clauses = f"USING parquet {partitioning} {placement}"
+        key, n_buckets = LAYOUTS[name].parent_column, self.n_buckets
+        buckets = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_buckets} BUCKETS"
+        clauses = f"USING parquet {partitioning} {buckets if n_buckets else ''} {placement}"
         self.spark.sql(f"CREATE TABLE {self.full_name(name)} ({columns}) {clauses}")
