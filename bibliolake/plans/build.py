@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.model.entities import ENTITIES, OWN_ID, Entity
-from bibliolake.model.layouts import Layout
 from bibliolake.operators.unnest import typed_rows
 from bibliolake.plans.export import export_entities, export_works
-from bibliolake.plans.intake import take_in
+from bibliolake.plans.intake import Intake
 from bibliolake.plans.load import load_csv
-from bibliolake.plans.resumable import write_in_waves
+from bibliolake.plans.resumable import Waves, Writers
 from bibliolake.quality.records import value_problems
 from bibliolake.runtime.parallel import run_all, run_together
 from bibliolake.runtime.scratch import read_parquet, store
 from bibliolake.sinks.warehouse import Warehouse
-from bibliolake.sources.snapshot import SnapshotFile, list_snapshot
+from bibliolake.sources.snapshot import list_snapshot
 
 _PROBLEMS_SCHEMA = (
     "table_name string, column_name string, problem string, n_rows bigint, n_files bigint,"
@@ -65,30 +63,30 @@ def build_directly(
     No row is dropped for a bad or missing value: the cell is null, and the returned report counts
     such cells by column. The report and the malformed lines are kept beside the tables, in
     ``_value_problems`` and ``_quarantine``. A malformed line fails the job unless ``quarantine``
-    is set. Works and authors are taken in waves of ``wave_bytes``; with ``resume``, the waves that
-    a stopped build has finished are kept.
+    is set. Files are taken in waves of ``wave_bytes``; with ``resume``, the waves that a
+    stopped build has finished are kept.
     """
     warehouse = Warehouse(spark, namespace).create_tables()
     location = warehouse.location
+    if not resume:
+        warehouse.forget_salvages(LAYOUTS)
 
-    def write_wave(entity: Entity, files: Sequence[SnapshotFile], folder: str) -> None:
-        with take_in(spark, entity.with_id_key(id_key), files, quarantine) as intake:
-
-            def write_table(layout: Layout) -> None:
-                rows = typed_rows(intake.records, layout)
-                rows.write.mode("overwrite").parquet(f"{folder}/{layout.name}")
-
-            problems = value_problems(intake.records, entity)
-            run_together(
-                spark,
-                partial(store, problems, f"{folder}/_value_problems/{entity.name}"),
-                partial(store, intake.malformed, f"{folder}/_quarantine/{entity.name}"),
-                *(partial(write_table, layout) for layout in entity.layouts),
-            )
+    def writers(entity: Entity, intake: Intake) -> Writers:
+        tables = {layout.name: typed_rows(intake.records, layout) for layout in entity.layouts}
+        return {
+            f"_value_problems/{entity.name}": partial(store, value_problems(intake.records, entity)),
+            f"_quarantine/{entity.name}": partial(store, intake.malformed),
+            **{name: partial(warehouse.write_files, name, rows) for name, rows in tables.items()},
+        }
 
     def build(entity: Entity) -> None:
-        files, write = list_snapshot(spark, snapshot_dir, entity), partial(write_wave, entity)
-        write_in_waves(spark, entity, files, location, write, resume, wave_bytes)
+        Waves(spark, entity.with_id_key(id_key), location).fill(
+            list_snapshot(spark, snapshot_dir, entity),
+            partial(writers, entity),
+            quarantine=quarantine,
+            resume=resume,
+            wave_bytes=wave_bytes,
+        )
         run_all(spark, warehouse.refresh, (layout.name for layout in entity.layouts))
 
     run_all(spark, build, ENTITIES.values())

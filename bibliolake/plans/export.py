@@ -6,6 +6,7 @@ A CSV folder ends up holding::
     <other table>/part-*.csv.gz
     _quarantine/<entity>/                    malformed lines, as Parquet
     _unknown_fields/<entity>/                keys that no column takes, as Parquet
+    _first_ids/<entity>/                     the ids whose first record has been written
     _journal/, _waves/                       the input files that are finished
 
 `export_flat_csv` writes named files side by side instead, for loaders that expect those.
@@ -23,17 +24,17 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, OWN_ID, WORKS, Entity
+from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, OWN_ID, WORKS, Entity, Keep
 from bibliolake.model.layouts import Layout
 from bibliolake.operators.unnest import text_rows
-from bibliolake.plans.intake import take_in
-from bibliolake.plans.resumable import entity_waves, write_in_waves
+from bibliolake.plans.intake import Intake, entity_waves, take_in
+from bibliolake.plans.resumable import Waves, Writers
 from bibliolake.quality.inventory import csv_unit_inventory
 from bibliolake.quality.records import refuse_unknown_fields, unknown_fields
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all, run_together
-from bibliolake.runtime.scratch import store, temporary_folder
+from bibliolake.runtime.scratch import StagedSeries, store, temporary_folder
 from bibliolake.runtime.waves import in_waves
 from bibliolake.sinks.csv_tables import (
     shard_writer,
@@ -127,6 +128,7 @@ def export_entities(
     strict_fields: bool = False,
     entities: Sequence[Entity] = OTHER_ENTITIES,
     resume: bool = False,
+    stop_after: int | None = None,
     wave_bytes: int | None = None,
     id_key: str = OWN_ID,
 ) -> None:
@@ -135,29 +137,29 @@ def export_entities(
     A positive ``file_cap`` makes a trial export from that many files of each entity. A malformed
     line fails the job unless ``quarantine`` is set. Keys that no column takes are reported for each
     wave, and fail the job if ``strict_fields`` is set. Earlier output is replaced; ``resume``,
-    ``wave_bytes`` and ``id_key`` are as for `export_works`.
+    ``stop_after``, ``wave_bytes`` and ``id_key`` are as for `export_works`, entity by entity. An
+    id's first record wins also across waves and restarts.
     """
 
-    def write_wave(entity: Entity, files: Sequence[SnapshotFile], folder: str) -> None:
-        with take_in(spark, entity.with_id_key(id_key), files, quarantine) as intake:
-            unknown = unknown_fields(intake.records, entity)
-            if strict_fields:
-                refuse_unknown_fields(unknown)
-
-            def write_table(layout: Layout) -> None:
-                write_csv(text_rows(intake.records, layout), f"{folder}/{layout.name}")
-
-            run_together(
-                spark,
-                *(partial(write_table, layout) for layout in entity.layouts),
-                partial(store, intake.malformed, f"{folder}/_quarantine/{entity.name}"),
-                partial(store, unknown, f"{folder}/_unknown_fields/{entity.name}"),
-            )
+    def writers(entity: Entity, intake: Intake) -> Writers:
+        unknown = unknown_fields(intake.records, entity)
+        if strict_fields:
+            refuse_unknown_fields(unknown)
+        return {
+            **{t.name: partial(write_csv, text_rows(intake.records, t)) for t in entity.layouts},
+            f"_quarantine/{entity.name}": partial(store, intake.malformed),
+            f"_unknown_fields/{entity.name}": partial(store, unknown),
+        }
 
     def export(entity: Entity) -> None:
-        files = list_snapshot(spark, snapshot_dir, entity, file_cap)
-        write = partial(write_wave, entity)
-        write_in_waves(spark, entity, files, csv_dir, write, resume, wave_bytes)
+        Waves(spark, entity.with_id_key(id_key), csv_dir).fill(
+            list_snapshot(spark, snapshot_dir, entity, file_cap),
+            partial(writers, entity),
+            quarantine=quarantine,
+            resume=resume,
+            wave_bytes=wave_bytes,
+            stop_after=stop_after,
+        )
 
     run_all(spark, export, entities)
 
@@ -185,8 +187,13 @@ def export_flat_csv(
     def export(entity: Entity) -> None:
         files = list_snapshot(spark, snapshot_dir, entity)
         shard = "shard" if entity is WORKS else "0 AS shard"
-        for number, wave in enumerate(entity_waves(spark, entity, files, wave_bytes) or [[]]):
-            with take_in(spark, entity.with_id_key(id_key), wave, quarantine) as intake:
+        waves = entity_waves(spark, entity, files, wave_bytes) or [[]]
+        ids, seen_ids = StagedSeries(spark), None
+        for number, wave in enumerate(waves):
+            with take_in(spark, entity.with_id_key(id_key), wave, quarantine, seen_ids) as intake:
+                if entity.keep is Keep.FIRST and wave is not waves[-1]:
+                    ids.add(intake.records.select("id"), "count(*)")
+                    seen_ids = ids.all_steps()
                 rows = ((t, text_rows(intake.records, t, shard)) for t in entity.layouts)
                 malformed = intake.malformed.write.mode("append" if number else "overwrite")
                 run_together(

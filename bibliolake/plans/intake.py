@@ -9,11 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliolake.model.entities import Entity, Keep
+from bibliolake.operators.first_places import first_unseen_records
 from bibliolake.operators.records import malformed_of, parse_lines, records_of, refuse_malformed
 from bibliolake.operators.versions import kept_records
 from bibliolake.runtime.scratch import computed_once
+from bibliolake.runtime.waves import in_waves
 from bibliolake.sources.snapshot import SnapshotFile, numbered_from_one, read_snapshot
 
+# So much input has few enough lines for the marks of its first records to be broadcast.
+_DEDUPLICATED_WAVE_BYTES = 16 << 30
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -23,14 +28,27 @@ class Intake:
     malformed: DataFrame
 
 
+def entity_waves(
+    spark: SparkSession, entity: Entity, files: Sequence[SnapshotFile], wave_bytes: int | None
+) -> list[list[SnapshotFile]]:
+    """``files`` in the portions in which to `take_in` them."""
+    usual = _DEDUPLICATED_WAVE_BYTES if entity.keep is Keep.FIRST else None
+    return in_waves(spark, files, wave_bytes or usual)
+
+
 @contextmanager
 def take_in(
-    spark: SparkSession, entity: Entity, files: Sequence[SnapshotFile], quarantine: bool
+    spark: SparkSession,
+    entity: Entity,
+    files: Sequence[SnapshotFile],
+    quarantine: bool,
+    seen_ids: DataFrame | None = None,
 ) -> Iterator[Intake]:
     """Read and parse ``files`` once for all actions of a ``with`` block.
 
     Unless ``quarantine`` is set, a malformed line raises `MalformedLineError` before the block is
-    entered, and so before any of the entity's earlier output is replaced.
+    entered, and so before any of the entity's earlier output is replaced. An entity that keeps only
+    first records keeps none of the ``seen_ids``, which are those of its earlier files.
     """
     input_bytes = sum(file.size for file in files)
     with ExitStack() as held:
@@ -39,7 +57,9 @@ def take_in(
         malformed = numbered_from_one(malformed_of(parsed, "shard"), parsed, len(files))
         if not quarantine:
             refuse_malformed(malformed)
-        records = kept_records(records_of(parsed), entity)
         if entity.keep is Keep.FIRST:
-            records = held.enter_context(computed_once(records, input_bytes))
+            firsts = first_unseen_records(records_of(parsed), seen_ids)
+            records = held.enter_context(computed_once(firsts, input_bytes))
+        else:
+            records = kept_records(records_of(parsed), entity)
         yield Intake(records, malformed)

@@ -1,81 +1,80 @@
 """Filling an entity's tables wave by wave, so that a stopped job loses only its current wave.
 
-The first wave overwrites the tables. Each later one is written to a draft folder and entered in a
-journal, and only then are its files moved into the tables. A restart ignores drafts that have no
-entry and finishes moving those that have, so no row is lost or doubled.
+The first wave overwrites the tables, and each later one is added through `Drafts`. An entity that
+keeps only first records also stores the ids of each wave beside its tables. Later waves, in the
+same run or another, need only those ids and never the files that are finished.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from bibliolake.model.entities import Entity, Keep
-from bibliolake.runtime.journal import Journal
-from bibliolake.runtime.storage import Storage
-from bibliolake.runtime.waves import in_waves
+from bibliolake.plans.intake import Intake, entity_waves, take_in
+from bibliolake.runtime.drafts import Drafts
+from bibliolake.runtime.parallel import run_all
+from bibliolake.runtime.scratch import read_parquet, store
 from bibliolake.sources.snapshot import SnapshotFile
 
+# For each table, by its path below the output folder, what overwrites a given folder with its rows.
+Writers = Mapping[str, Callable[[str], object]]
 
-def entity_waves(
-    spark: SparkSession, entity: Entity, files: Sequence[SnapshotFile], wave_bytes: int | None
-) -> list[list[SnapshotFile]]:
-    """``files`` in waves. An entity that is deduplicated needs all of them in one."""
-    if entity.keep is Keep.FIRST:
-        return [list(files)] if files else []
-    return in_waves(spark, files, wave_bytes)
 
+class Waves:
+    """The progress of one entity's tables below ``folder``."""
 
-def write_in_waves(
-    spark: SparkSession,
-    entity: Entity,
-    files: Sequence[SnapshotFile],
-    folder: str,
-    write: Callable[[Sequence[SnapshotFile], str], None],
-    resume: bool,
-    wave_bytes: int | None,
-) -> None:
-    """Fill the tables below ``folder``; ``write`` overwrites those below a folder with one wave."""
-    storage, own_folder = Storage(spark, folder), f"{folder}/_waves/{entity.name}"
-    journal = Journal(spark, own_folder)
-    entries = journal.entries() if resume else []
-    finished = []
-    for entry in entries:
-        finished = [*finished, *entry["files"]] if entry["draft"] else entry["files"]
-    if finished != _described(files[: len(finished)]):
-        raise ValueError(f"cannot resume: the finished files of {entity.name} have changed")
-    if entity.keep is Keep.FIRST and len(finished) < len(files):
-        finished = []
+    def __init__(self, spark: SparkSession, entity: Entity, folder: str):
+        self._spark, self._entity, self._folder = spark, entity, folder
+        self._drafts = Drafts(spark, folder, f"{folder}/_waves/{entity.name}")
+        self._ids_table = f"_first_ids/{entity.name}"
+        self._finished: list[list] = []
+        for entry in self._drafts.journal.entries():
+            self._finished = [*self._finished, entry["files"]] if "files" in entry else []
 
-    waves = entity_waves(spark, entity, files[len(finished) :], wave_bytes)
-    if not finished:
-        first = waves.pop(0) if waves else []
-        if journal.numbers():
-            journal.append({"files": [], "draft": None})
-        write(first, folder)
-        journal.append({"files": _described(first), "draft": None})
-    elif entries[-1]["draft"]:
-        _move_files(storage, entries[-1]["draft"], folder)
+    def next_folder(self) -> str:
+        """Where the next wave is written, and where a wave that was stopped has left its files."""
+        return self._drafts.next_folder() if self._finished else self._folder
 
-    for wave in waves:
-        draft = storage.new_folder(own_folder, "draft")
-        with ExitStack() as on_failure:
-            write(wave, on_failure.enter_context(draft))
-            on_failure.pop_all()
-        journal.append({"files": _described(wave), "draft": storage.qualified(draft.path)})
-        _move_files(storage, draft.path, folder)
-        draft.remove()
+    def fill(
+        self,
+        files: Sequence[SnapshotFile],
+        writers: Callable[[Intake], Writers],
+        *,
+        quarantine: bool,
+        resume: bool,
+        wave_bytes: int | None,
+        stop_after: int | None = None,
+    ) -> None:
+        """Write all ``files``, or with ``resume`` those not finished; at most ``stop_after``."""
+        if self._finished and not resume:
+            self._drafts.journal.append({"starts_over": True})
+            self._finished = []
+        finished = [file for wave in self._finished for file in wave]
+        if finished != _described(files[: len(finished)]):
+            raise ValueError(f"cannot resume: finished files of {self._entity.name} have changed")
+        self._drafts.recover()
+        pending = files[len(finished) :][:stop_after]
+        waves = entity_waves(self._spark, self._entity, pending, wave_bytes)
+        for wave in waves if waves or self._finished else [[]]:
+            self._write(wave, writers, quarantine)
+
+    def _write(
+        self, files: Sequence[SnapshotFile], writers: Callable[[Intake], Writers], quarantine: bool
+    ) -> None:
+        keeps_ids, seen_ids, target = self._entity.keep is Keep.FIRST, None, self.next_folder()
+        if keeps_ids and self._finished:
+            seen_ids = read_parquet(self._spark, "id string", f"{self._folder}/{self._ids_table}")
+        with take_in(self._spark, self._entity, files, quarantine, seen_ids) as intake:
+            tables = dict(writers(intake))
+            if keeps_ids:
+                tables[self._ids_table] = partial(store, intake.records.select("id"))
+            run_all(self._spark, lambda table: tables[table](f"{target}/{table}"), tables)
+        self._drafts.commit({"files": _described(files)}, list(tables) if self._finished else [])
+        self._finished.append(_described(files))
 
 
 def _described(files: Sequence[SnapshotFile]) -> list[list]:
     return [[file.file_path, file.size] for file in files]
-
-
-def _move_files(storage: Storage, draft: str, folder: str) -> None:
-    for entry in storage.entries(draft):
-        if entry.is_folder:
-            _move_files(storage, entry.path, f"{folder}/{entry.name}")
-        elif entry.name.startswith("part-"):
-            storage.publish(entry.path, f"{folder}/{entry.name}")
