@@ -49,6 +49,12 @@ def with_numbers_as_written(text: str, keys: Collection[str], list_keys: Collect
     return f"if({text} RLIKE {sign} AND is_valid_utf8({text}), {with_quotes}, {text})"
 
 
+def with_short_integers(text: str) -> str:
+    """``text`` with 1 for each run of digits, outside strings, that a 64-bit integer may not hold."""
+    up_to_run = rf'\G((?:{_JSON_STRING}|[^"\d]++|\d{{1,18}}+(?!\d))*+)\d{{19,}}+'
+    return rf"if({text} RLIKE r'\d{{19}}', regexp_replace({text}, r'{up_to_run}', r'$1\1'), {text})"
+
+
 def parse_enveloped(text: str, value_type: str) -> str:
     """Parse ``text`` as one value; ask `parsed_cleanly` and `parsed_value` about the result.
 

@@ -19,12 +19,12 @@ from bibliolake.analytics import (
 )
 from bibliolake.learning import affiliations, citations, fields, identities, peers, venues
 from bibliolake.plans import abstracts, lookups, replay, sampling, table_rows
-from bibliolake.quality import consistency, csv_files, integrity, lines, records
+from bibliolake.quality import consistency, csv_files, drift, integrity, keys, lines, records
 from bibliolake.updates import authors, works
 
 _MODULES = (
     *(table_rows, abstracts, lookups, sampling, replay),
-    *(lines, records, integrity, consistency, csv_files),
+    *(lines, records, integrity, consistency, csv_files, keys, drift),
     *(works, authors),
     *(output, collaboration, impact, citation_network, hierarchies, duplicates, estimates),
     *(fields, citations, affiliations, peers, venues, identities),
