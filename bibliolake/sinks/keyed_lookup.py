@@ -1,25 +1,34 @@
 """Tables laid out so that the rows of a few keys can be fetched without reading the rest.
 
 This stands in for the indexes of a database. A hash of the key picks a folder; inside it, rows are
-sorted by key, so Parquet's statistics lead to the right pages.
+sorted by key and cut into small row groups, each with a Bloom filter of its keys.
+
+A scan tests every key that is pushed down to it against every row group that it opens. So the
+requested buckets are divided among several scans, and each is given only its own buckets' keys.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bibliolake.functions.text import quoted_list
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.parallel import run_together
+from bibliolake.runtime.frames import union_all
 from bibliolake.runtime.scratch import read_parquet
 from bibliolake.runtime.storage import Storage
 
-# Only the requested folders are ever read. Up to this many keys also skip pages within them.
-MAX_PUSHED_KEYS = 1000
+# The most keys that one scan is given, and that all scans together are. The buckets with the most
+# requested keys are read whole instead, which gives the same answers.
+MAX_PUSHED_KEYS, MAX_KEYS_IN_PLAN = 1000, 100_000
+
+# Even with a scan's greatest number of keys, only one row group in a hundred is read in vain.
+_FALSE_POSITIVE_RATE = 1e-5
 
 
 def _bucket(key: str, n_buckets: int) -> str:
@@ -27,20 +36,33 @@ def _bucket(key: str, n_buckets: int) -> str:
 
 
 def store_for_lookup(
-    rows: DataFrame, key: str, folder: str, n_buckets: int, split_by: Sequence[str] = ()
+    rows: DataFrame,
+    key: str,
+    folder: str,
+    n_buckets: int,
+    split_by: Sequence[str] = (),
+    rows_per_group: int = 5000,
 ) -> None:
     """Replace ``folder`` by ``rows``, laid out by their text column ``key``.
 
     Each value of ``split_by`` gets a table of its own below the folder. The bucket of a hot key is
-    written by several tasks.
+    written by several tasks. Fetching a key costs about ``rows_per_group`` rows.
     """
     folders = [*split_by, "bucket"]
     bucketed = rows.selectExpr("*", _bucket(key, n_buckets))
+    options = {
+        "parquet.block.row.count.limit": rows_per_group,
+        # Parquet leaves the filter out wherever a column has a dictionary.
+        f"parquet.enable.dictionary#{key}": False,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.expected.ndv#{key}": rows_per_group,
+        f"parquet.bloom.filter.fpp#{key}": _FALSE_POSITIVE_RATE,
+    }
     (
         bucketed.hint("rebalance", *folders)
         .sortWithinPartitions(*folders, key)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", **options)
         .partitionBy(*folders)
         .parquet(folder)
     )
@@ -57,12 +79,30 @@ def answer_lookups(spark: SparkSession, folder: str, requests: DataFrame) -> Dat
     key = layout["key"]
     stored = read_parquet(spark, StructType.fromJson(layout["schema"]), folder)
     keys = requests.select(key).dropna().distinct()
-    buckets, first_keys = run_together(
-        spark,
-        keys.selectExpr(_bucket(key, layout["n_buckets"])).distinct().collect,
-        keys.limit(MAX_PUSHED_KEYS + 1).collect,
-    )
-    stored = stored.where(f"bucket IN ({', '.join(str(row.bucket) for row in buckets) or 'NULL'})")
-    if 0 < len(first_keys) <= MAX_PUSHED_KEYS:
-        stored = stored.where(f"{key} IN ({quoted_list(row[key] for row in first_keys)})")
-    return lookup(requests, stored.drop("bucket"), key)
+    keys = keys.selectExpr(f"{key} AS key", _bucket(key, layout["n_buckets"]))
+    n_keys = dict(keys.groupBy("bucket").count().collect())
+    sparse = sorted((b for b in n_keys if n_keys[b] <= MAX_PUSHED_KEYS), key=n_keys.get)
+    totals = accumulate(map(n_keys.get, sparse))
+    pushed = [bucket for bucket, total in zip(sparse, totals) if total <= MAX_KEYS_IN_PLAN]
+    scans = [stored.where(_in_buckets(n_keys.keys() - pushed))]
+    for buckets, own_keys in _keys_by_scan(keys.where(_in_buckets(pushed))):
+        scans.append(stored.where(f"{_in_buckets(buckets)} AND {key} IN ({quoted_list(own_keys)})"))
+    return lookup(requests, union_all(scans).drop("bucket"), key)
+
+
+def _in_buckets(buckets: Iterable[int]) -> str:
+    listed = ", ".join(map(str, buckets))
+    return f"bucket IN ({listed})" if listed else "false"
+
+
+def _keys_by_scan(keys: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
+    """Runs of buckets that have `MAX_PUSHED_KEYS` at most between them, with those keys."""
+    buckets, held = [], []
+    for bucket, own in sorted(keys.groupBy("bucket").agg(F.collect_list("key")).collect()):
+        if len(held) + len(own) > MAX_PUSHED_KEYS:
+            yield buckets, held
+            buckets, held = [], []
+        buckets.append(bucket)
+        held.extend(own)
+    if buckets:
+        yield buckets, held
