@@ -14,15 +14,20 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, OWN_ID, WORKS, Entity
+from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, OWN_ID, WORKS, Entity, record_keys
+from bibliolake.operators.versions import current_records
 from bibliolake.plans.archiving import unpack_csv, unpack_snapshot
 from bibliolake.plans.backup import dump_warehouse, restore_warehouse
 from bibliolake.plans.build import build_directly, build_through_csv
 from bibliolake.plans.export import export_entities, export_flat_csv, export_works, shard_inventory
 from bibliolake.plans.extracts import EXTRACTED_ENTITIES, extract_inventory, write_country_extracts
 from bibliolake.plans.load import deliver_csv, load_csv
+from bibliolake.plans.nesting import WORKS_TABLES, append_works, document_inventory, nest_works
+from bibliolake.plans.salvage import salvage_records, salvage_report
 from bibliolake.plans.screening import REJECTED
+from bibliolake.plans.versioned_backup import back_up_warehouse, list_versions, restore_version
 from bibliolake.quality.comparison import compare_namespaces
+from bibliolake.quality.csv_files import routed_records, without_headers
 from bibliolake.quality.inventory import (
     column_inventory,
     csv_table_inventory,
@@ -30,15 +35,21 @@ from bibliolake.quality.inventory import (
     table_inventory,
 )
 from bibliolake.quality.lines import count_snapshot_lines
-from bibliolake.runtime.frames import literal_rows
+from bibliolake.runtime.frames import literal_rows, union_all
 from bibliolake.runtime.parallel import run_all
-from bibliolake.runtime.scratch import scratch_folder, stage
+from bibliolake.runtime.scratch import computed_once, scratch_folder, stage
 from bibliolake.sinks.database import Database, embedded_database
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources.archive import Archive
 from bibliolake.sources.csv_folder import list_csv_units
 from bibliolake.sources.snapshot import list_snapshot
 from bibliolake.updates.merges import apply_merges
+from bibliolake.updates.releases import DEFAULT_CUTOFF, in_earlier_release
+from bibliolake.updates.repair import repair_warehouse
+
+_EXPORTS = ("csv_records", "migrated_records")
+
+_ARCHIVE_BYTES_PER_BUCKET = 256 << 20
 
 
 def scratch_snapshot(
@@ -212,6 +223,71 @@ def compare_warehouses(spark: SparkSession, archive_dir: str) -> DataFrame:
         return stage(compare_namespaces(spark, original.namespace, migrated.namespace))
 
 
+def enforce_warehouse_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Load both CSV exports into the same tables and repair those; the rows that are removed."""
+    csv_dirs = run_all(spark, lambda table: scratch_csv(spark, archive_dir, table), _EXPORTS)
+    with scratch_warehouse(spark) as loaded, scratch_warehouse(spark) as repaired:
+        for csv_dir in csv_dirs:
+            load_csv(spark, csv_dir, loaded.namespace)
+        return stage(repair_warehouse(spark, loaded.namespace, repaired.namespace))
+
+
+def salvage_rejected_files(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Load the CSV files and salvage the rejected ones; their records, and their tables' totals.
+
+    The archive knows where each record ends, so one that leaves a quote open takes no other along.
+    """
+    records = Archive(spark, archive_dir).csv_records()
+    with scratch_warehouse(spark) as warehouse:
+        report = load_csv(spark, scratch_csv(spark, archive_dir), warehouse.namespace)
+        rejected = report.where(report.status == REJECTED).select("file_name", "table_name")
+        bodies = without_headers(routed_records(records), records)
+        salvage_records(bodies, dict(rejected.collect()), warehouse.namespace)
+        salvaged = salvage_report(spark, warehouse.namespace)
+        with_totals = salvaged.join(_totals(warehouse), "table_name")
+        return stage(with_totals.select(*salvaged.columns, "n_rows", "n_nulls", "text_chars"))
+
+
+def backup_warehouse_versions(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Back up the tables of both CSV exports as two versions; the totals of each as restored."""
+    backup_dir = scratch_folder(spark, "backup")
+    csv_dirs = run_all(spark, lambda table: scratch_csv(spark, archive_dir, table), _EXPORTS)
+
+    def backed_up(csv_dir: str) -> int:
+        with scratch_warehouse(spark) as state:
+            load_csv(spark, csv_dir, state.namespace)
+            return back_up_warehouse(spark, state.namespace, backup_dir)
+
+    def restored(version: int) -> DataFrame:
+        with scratch_warehouse(spark) as copy:
+            restore_version(spark, backup_dir, version, copy.namespace)
+            totals = "table_name", "n_rows", "n_nulls", "text_chars"
+            return stage(_totals(copy).select(F.lit(version).alias("version"), *totals))
+
+    copies = union_all(run_all(spark, restored, list(map(backed_up, csv_dirs))))
+    return copies.join(list_versions(spark, backup_dir).drop("n_rows"), ["version", "table_name"])
+
+
+def nest_works_from_tables(
+    spark: SparkSession, archive_dir: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Store current works in bucketed tables and nest them again; each document as read back.
+
+    The works of the folders from ``cutoff`` on are appended to those of the earlier ones.
+    """
+    archive, snapshot_dir = Archive(spark, archive_dir), scratch_folder(spark, "snapshot")
+    keys, size = record_keys(WORKS.layouts), archive.size(WORKS)
+    records = archive.records(WORKS, [*keys, "updated_date"])
+    n_buckets = max(spark.sparkContext.defaultParallelism, size // _ARCHIVE_BYTES_PER_BUCKET)
+    with scratch_warehouse(spark) as warehouse:
+        warehouse.create_tables(WORKS_TABLES, n_buckets=n_buckets)
+        with computed_once(current_records(records, "folder_date", *keys[1:]), size) as current:
+            append_works(warehouse, current.where(in_earlier_release(cutoff)))
+            append_works(warehouse, current.where(f"NOT {in_earlier_release(cutoff)}"))
+        nest_works(spark, warehouse.namespace, snapshot_dir)
+    return document_inventory(spark, snapshot_dir)
+
+
 def deliver_to_database(
     spark: SparkSession,
     archive_dir: str,

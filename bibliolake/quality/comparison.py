@@ -31,7 +31,7 @@ def compare_namespaces(spark: SparkSession, original: str, migrated: str) -> Dat
         return rows.selectExpr(
             f"'{layout.name}' AS table_name",
             f"{layout.parent_column} AS entity_id",
-            f"concat_ws(',', {', '.join(map(_shown, layout.columns))}) AS row_text",
+            f"{row_text(layout)} AS row_text",
             f"concat_ws(',', {', '.join(map(_not_shown, layout.columns))}) AS unshown",
             "is_original",
         )
@@ -48,6 +48,11 @@ def compare_namespaces(spark: SparkSession, original: str, migrated: str) -> Dat
     )
 
 
+def row_text(layout: Layout) -> str:
+    """SQL that shows a typed row in the manner of CSV, with floats at six decimals."""
+    return f"concat_ws(',', {', '.join(map(_shown, layout.columns))})"
+
+
 def _shown(field: Field) -> str:
     cell = field.name
     if field.kind is Kind.FLOAT:

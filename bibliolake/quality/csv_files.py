@@ -45,13 +45,23 @@ def csv_folder_violations(spark: SparkSession, csv_dir: str) -> DataFrame:
     return union_all([violations.join(names, ["unit_no", "part_no"]), unreadable]).select(*_COLUMNS)
 
 
-def list_csv_violations(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """As `csv_folder_violations`, for archived records. A file's lowest record is its header."""
-    records = Archive(spark, archive_dir).csv_records()
-    routed = records.selectExpr("*", f"{table_key('file_name')} AS table_name").where(
+def routed_records(records: DataFrame) -> DataFrame:
+    """The archived records of the files that a load would read, each with its ``table_name``."""
+    return records.selectExpr("*", f"{table_key('file_name')} AS table_name").where(
         f"endswith(file_name, '.gz') AND table_name IN ({quoted_list(LAYOUTS)})"
     )
+
+
+def without_headers(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """``rows`` but for those made from the lowest of a file's archived ``records``."""
     headers = records.groupBy("file_name").agg(F.expr("min(record_no) AS header_no"))
-    split = with_fields(routed.withColumn("csv_text", F.expr(without_carriage_return("csv_text"))))
-    violations = lookup(_violations(split), headers, "file_name", keys_like=records)
-    return violations.where("record_no > header_no").selectExpr(*_COLUMNS)
+    numbered = lookup(rows, headers, "file_name", keys_like=records)
+    return numbered.where("record_no > header_no").drop("header_no")
+
+
+def list_csv_violations(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """As `csv_folder_violations`, for archived records. A file's lowest record is its header."""
+    records = Archive(spark, archive_dir).csv_records()
+    text = F.expr(without_carriage_return("csv_text"))
+    split = with_fields(routed_records(records).withColumn("csv_text", text))
+    return without_headers(_violations(split), records).selectExpr(*_COLUMNS)
