@@ -17,8 +17,6 @@ from bibliolake.learning.holdout import IS_HELD_OUT
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import read_parquet, scratch_folder, stage_measured, store
 
-_OLDEST_AGE = 100
-
 _NUMBERS = {
     "age": "age",
     "log_age": "ln(1 + age)",
@@ -40,7 +38,7 @@ def _features(works: DataFrame, model_dir: str, are_examples: bool) -> DataFrame
     )
     total, n_works = ("total - actual_log", "n_works - 1") if are_examples else ("total", "n_works")
     effect = f"({total} - ({n_works}) * {scale.mean!r}D) / ({n_works} + {scale.prior_works})"
-    age = f"least(greatest({scale.this_year}D - publication_year, 0), {_OLDEST_AGE})"
+    age = f"greatest({scale.this_year}D - publication_year, 0)"
     return (
         lookup(works, sources, "source_id", "left")
         .selectExpr(*works.columns, f"{effect} AS source_effect", f"{age} AS age")
