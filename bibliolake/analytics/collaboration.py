@@ -11,6 +11,7 @@ from bibliolake.functions.conversion import to_double
 from bibliolake.functions.geo import great_circle_km
 from bibliolake.graph.components import connected_components
 from bibliolake.model.entities import INSTITUTIONS
+from bibliolake.operators.pair_totals import pair_totals
 from bibliolake.operators.pairs import every_pair, recurring_pairs, with_item_totals
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.scratch import stage, stage_counted
@@ -34,17 +35,9 @@ def coauthor_pairs(spark: SparkSession, archive_dir: str, min_works: int = 2) ->
         )
         .selectExpr("*", "n_works / (size(items) - 1) AS weight")
     )
-    return (
-        recurring_pairs(teams, min_works, copies="n_works")
-        .groupBy(F.expr("item_a AS author_a"), F.expr("item_b AS author_b"))
-        .agg(
-            F.expr("sum(n_works) AS n_works"),
-            F.expr("sum(weight) AS weight"),
-            F.expr("min(first_year) AS first_year"),
-            F.expr("max(last_year) AS last_year"),
-        )
-        .where(f"n_works >= {min_works}")
-    )
+    measures = {"n_works": "sum", "weight": "sum", "first_year": "min", "last_year": "max"}
+    pairs = pair_totals(teams, measures, f"n_works >= {min_works}")
+    return pairs.toDF("author_a", "author_b", *measures)
 
 
 def coauthor_components(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ from bibliolake.functions.names import name_words
 from bibliolake.functions.text import distinct_ids, non_blank
 from bibliolake.graph.components import connected_components
 from bibliolake.model.entities import AUTHORS
-from bibliolake.operators.pairs import every_pair
+from bibliolake.operators.pairs import in_tiles, pairs_of_members
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.frames import union_all
+from bibliolake.runtime.frames import planned_tasks, union_all
 from bibliolake.runtime.scratch import stage, stage_counted
 
 # Colleagues share topics far more readily than coauthors, so a topic is trusted only this much.
@@ -123,12 +123,18 @@ def _places_and_topics(mentions: DataFrame, n_ids: int) -> DataFrame:
 
 
 def _coauthors(teams: DataFrame, ids: DataFrame) -> DataFrame:
-    """For each ``author_id`` of ``ids``, all other members of its teams."""
-    seats = teams.selectExpr("team_id", "explode(author_ids) AS author_id")
+    """For each ``author_id`` of ``ids``, all other members of its teams, a tile at a time."""
+    tiled = teams.selectExpr("team_id", "author_ids", f"{in_tiles('author_ids')} AS tiles")
+    seats = tiled.selectExpr("team_id", "size(tiles) AS n_tiles", "author_ids").selectExpr(
+        "team_id", "n_tiles", "explode(author_ids) AS author_id"
+    )
     own_seats = lookup(seats, ids.select("author_id").distinct(), "author_id", "left_semi")
+    place = ["team_id", "tile"]
     return (
-        own_seats.join(teams, "team_id")
-        .selectExpr("author_id", "explode(author_ids) AS trait")
+        own_seats.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile")
+        .repartition(planned_tasks(teams.sparkSession), *place)
+        .join(tiled.selectExpr("team_id", "posexplode(tiles) AS (tile, members)"), place)
+        .selectExpr("author_id", "explode(members) AS trait")
         .where("trait != author_id")
         .distinct()
     )
@@ -150,20 +156,16 @@ def _candidates(namesakes: DataFrame, traits: DataFrame, teams: DataFrame) -> Da
         .where("place.evidence + topic.evidence >= needed")
         .selectExpr(*namesakes.columns, "place.trait AS trait", "topic.trait AS topic")
     )
-    circles = stage(
-        union_all([by_coauthor, by_place_and_topic])
-        .groupBy("block", "needed", "trait", "topic")
-        .agg(F.expr("collect_list(member) AS items"))
-        .where("size(items) > 1")
-        .select("needed", "items")
+    members = union_all([by_coauthor, by_place_and_topic]).selectExpr(
+        "struct(block, needed, trait, topic) AS group", "member AS item"
     )
     agree = "arrays_overlap(item_a.givens, item_b.givens)"
     return (
-        every_pair(circles)
+        pairs_of_members(stage(members))
         .where(f"{agree} OR size(item_a.givens) = 0 OR size(item_b.givens) = 0")
         .where("(item_a.orcid = item_b.orcid) IS NOT false")
         .groupBy(F.expr("item_a.author_id AS source"), F.expr("item_b.author_id AS target"))
-        .agg(F.expr(f"min(needed + if({agree}, 0, {_INITIAL_MARGIN})) AS needed"))
+        .agg(F.expr(f"min(group.needed + if({agree}, 0, {_INITIAL_MARGIN})) AS needed"))
     )
 
 

@@ -26,7 +26,14 @@ def _tile_pairs(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_of_short(groups: DataFrame, tile: int) -> DataFrame:
+def in_tiles(items: str, tile: int = TILE) -> str:
+    """SQL that cuts a list into lists of at most ``tile`` items."""
+    starts = f"sequence(1, greatest(size({items}), 1), {tile})"
+    return f"transform({starts}, at -> slice({items}, at, {tile}))"
+
+
+def pairs_of_short(groups: DataFrame, tile: int) -> DataFrame:
+    """`every_pair` of the groups that fit in one tile, without a shuffle."""
     short = groups.where(f"size(items) BETWEEN 2 AND {tile}")
     return _tile_pairs(
         short.selectExpr("* EXCEPT (items)", "sort_array(items) AS lefts", "NULL AS rights")
@@ -58,23 +65,44 @@ def every_pair(groups: DataFrame, tile: int = TILE) -> DataFrame:
     once, so that it is never shuffled. A long list is shared among tasks. Other columns stay.
     """
     long = groups.where(f"size(items) > {tile}")
-    return _pairs_of_short(groups, tile).unionByName(_pairs_by_tile(long, tile))
+    return pairs_of_short(groups, tile).unionByName(_pairs_by_tile(long, tile))
 
 
-def recurring_pairs(
-    groups: DataFrame, min_shared: int, tile: int = TILE, copies: str = "1"
-) -> DataFrame:
+def pairs_of_members(members: DataFrame, tile: int = TILE) -> DataFrame:
+    """As `every_pair`, for a stored table of each ``group``'s distinct ``item`` values.
+
+    A hash deals a group's items into pieces of about one tile, so no row ever holds all of them.
+    """
+    sizes = members.groupBy("group").count().where("count > 1")
+    pieces = stage(
+        lookup(members, sizes.selectExpr("group", f"int(ceil(count / {tile})) AS n"), "group")
+        .groupBy("group", "n", F.expr("pmod(hash(item), n) AS piece"))
+        .agg(F.expr("collect_list(item) AS items"))
+    )
+    lefts = pieces.selectExpr(
+        "group", "items AS lefts", "piece AS low", "explode(sequence(piece, n - 1)) AS high"
+    )
+    rights = pieces.where("piece > 0").selectExpr(
+        "group", "items AS rights", "piece AS high", "explode(sequence(0, piece - 1)) AS low"
+    )
+    place, n_tasks = ["group", "low", "high"], planned_tasks(members.sparkSession)
+    tiles = lefts.repartition(n_tasks, *place).join(rights, place, "left")
+    return _tile_pairs(tiles).selectExpr(
+        "group", "least(item_a, item_b) AS item_a", "greatest(item_a, item_b) AS item_b"
+    )
+
+
+def recurring_pairs(groups: DataFrame, min_shared: int, tile: int = TILE) -> DataFrame:
     """A row per pair and shared group, complete for all pairs that share ``min_shared`` groups.
 
     ``groups`` has a unique ``group_id``, distinct ``items`` and any columns to carry, and is read
-    several times. Rarer pairs may appear too, so count the rows of each pair and filter. If equal
-    groups have been folded into one, the SQL ``copies`` says for how many each row stands.
+    several times. Rarer pairs may appear too, so count the rows of each pair and filter.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each item sets aside its
     ``min_shared - 1`` largest long groups. A qualifying pair must still meet in a group that
     neither has set aside, and only pairs that do meet are looked up in the groups set aside.
     """
-    is_long = f"size(items) > {tile} AND {copies} = 1"
+    is_long = f"size(items) > {tile}"
     long = groups.where(is_long)
     members = long.selectExpr(
         "* EXCEPT (items)", "size(items) AS n_items", "explode(items) AS item"
