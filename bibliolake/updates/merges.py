@@ -1,8 +1,9 @@
 """Applying a release's merged and deleted ids to the stored tables.
 
-Every table is joined with the fates of the ids in it and written to a draft beside the tables. The
-drafts are put on record before the first table is overwritten from them, so a job that is stopped
-midway loses nothing: the next one finishes its work first.
+The id columns alone are first joined with the fates of their ids, which tells the tables that
+change. Only those are written to drafts beside the tables. The drafts are put on record before the
+first table is overwritten from them, so a job that is stopped midway loses nothing: the next one
+finishes its work first.
 """
 
 from __future__ import annotations
@@ -90,15 +91,16 @@ def apply_merges(spark: SparkSession, namespace: str, notices: DataFrame) -> Mer
 
     fates = resolve_notices(notices)
     unmerged = store(fates.where("NOT is_settled").select("entity", "id"), f"{folder}/unmerged")
-    drafts = Storage(spark, folder).new_folder(folder, "drafts")
 
-    def draft(name: str) -> DataFrame:
-        rows = _with_fates(warehouse.table(name), LAYOUTS[name], fates.where("is_settled"))
-        return store(rows, f"{drafts.path}/{name}")
+    def with_fates(name: str) -> DataFrame:
+        return _with_fates(warehouse.table(name), LAYOUTS[name], fates.where("is_settled"))
 
     names = [name for name in warehouse.table_names() if name in LAYOUTS]
-    changes = stage(_changes(dict(zip(names, run_all(spark, draft, names)))))
+    tables = dict(zip(names, run_all(spark, with_fates, names)))
+    changes = stage(_changes(tables))
     changed = [row.table_name for row in changes.select("table_name").distinct().collect()]
+    drafts = Storage(spark, folder).new_folder(folder, "drafts")
+    run_all(spark, lambda name: store(tables[name], f"{drafts.path}/{name}"), changed)
     journal.append({"drafts": drafts.path, "names": changed})
     _overwrite_tables(warehouse, journal, drafts.path, changed)
     drafts.remove()
@@ -151,7 +153,7 @@ def _overwrite_tables(
     journal.append({})
 
 
-def _changes(drafts: Mapping[str, DataFrame]) -> DataFrame:
+def _changes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count every id cell by what became of it; the unchanged ones count towards ``n_after``."""
 
     def cells(name: str) -> DataFrame:
@@ -165,13 +167,13 @@ def _changes(drafts: Mapping[str, DataFrame]) -> DataFrame:
             return struct_of({**members, "action": action, "new_id": survivor})
 
         listed = f"array({', '.join(map(cell, [first, *LINKS.get(name, {})]))})"
-        return drafts[name].selectExpr(
+        return tables[name].selectExpr(
             f"'{name}' AS table_name", f"inline(if({is_removed}, array({cell(first)}), {listed}))"
         )
 
     column = ["table_name", "column_name"]
     counts = stage(
-        union_all(map(cells, drafts))
+        union_all(map(cells, tables))
         .where("old_id IS NOT NULL")
         .groupBy(*column, "old_id", "action", "new_id")
         .agg(F.expr("count(*) AS n_rows"))

@@ -3,6 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -14,6 +15,7 @@ from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.parallel import run_all
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources.archive import Archive
+from bibliolake.updates import merges
 from bibliolake.updates.merges import apply_merges, resolve_notices
 from tests.support.builders import write_files
 from tests.support.compare import assert_rows, rows_of
@@ -71,6 +73,17 @@ def test_a_stopped_rewrite_loses_nothing_and_objects_keep_their_other_keys(
     ]
 
 
+def test_only_the_tables_that_change_are_drafted(spark, tmp_path, namespace, monkeypatch):
+    files = {"works_related_works.csv.gz": ["h", "W1,W2"], "works_mesh.csv.gz": ["h", "W1,,,,,"]}
+    names = ["works_related_works", "works_mesh"]
+    load_csv(spark, write_files(tmp_path / "csv", files), namespace, tables=names)
+    monkeypatch.setattr(merges, "store", store := Mock(wraps=merges.store))
+    apply_merges(spark, namespace, notices_of(spark, "works", [("W2", "W3", LATE)]))
+    written = [call.args[1].rpartition("/")[2] for call in store.call_args_list]
+    assert written == ["unmerged", "works_related_works"]
+    assert rows_of(Warehouse(spark, namespace).table(names[0])) == [("W1", "W3")]
+
+
 def test_the_changes_of_a_whole_release(spark, tiny_archive, tiny_tables):
     def in_order(notice):
         return notice.merge_date or date.min, notice.merged_into_id or ""
