@@ -22,13 +22,6 @@ REVISION = struct_of(
     {"updated_date": to_timestamp("updated_date"), "file_path": "file_path", "line_no": "line_no"}
 )
 
-# A column ``revision`` as text that sorts in the same order, even for negative line numbers.
-REVISION_AS_TEXT = f"""concat_ws(
-    chr(0),
-    coalesce(string(revision.updated_date), ''),
-    revision.file_path,
-    lpad(string(revision.line_no + {2**63}BD), 20, '0'))"""
-
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: str, order: str) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name not in keys)

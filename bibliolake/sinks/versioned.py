@@ -22,6 +22,9 @@ from bibliolake.runtime.storage import literal_path
 # An upserted table is rewritten as one step once it is spread over this many.
 MAX_UPSERT_STEPS = 16
 
+# A table with this column has a folder for each of its values, which a filter on it can skip.
+BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class Change:
@@ -70,8 +73,14 @@ class VersionedTables:
         return self._spark.read.schema(schema).option("basePath", table).parquet(*paths)
 
     def current(self, name: str, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-        """The latest row of each key of an upserted table, or only of the keys ``among`` rows."""
+        """The latest row of each key of an upserted table, or only of the keys ``among`` rows.
+
+        If `BUCKET` is one of the keys, only the buckets of those rows are read.
+        """
         rows = self.rows(name)
+        if among is not None and BUCKET in keys:
+            touched = [row[BUCKET] for row in among.select(BUCKET).distinct().collect()]
+            rows = rows.where(rows[BUCKET].isin(touched))
         if among is not None:
             rows = rows.join(among.select(*keys), list(keys), "left_semi")
         if self.first_step(name) == self.last_step:
@@ -95,7 +104,11 @@ class VersionedTables:
             raise ValueError(f"a step must change exactly {sorted(self._state['tables'])}")
 
         def write(name: str) -> None:
-            changes[name].rows.write.mode("overwrite").parquet(f"{self._folder}/{name}/step={step}")
+            rows, folder = changes[name].rows, f"{self._folder}/{name}/step={step}"
+            writer = rows.write
+            if BUCKET in rows.columns:
+                writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
         run_all(self._spark, write, changes)
         self._record(step, changes)

@@ -21,7 +21,7 @@ from bibliolake.sinks.versioned import Change, VersionedTables
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources.archive import Archive
 from bibliolake.sources.csv_folder import file_unit
-from bibliolake.sources.snapshot import SnapshotFile
+from bibliolake.sources.snapshot import SnapshotFile, list_snapshot
 from bibliolake.streaming.arrivals import (
     arriving_files,
     arriving_lines,
@@ -42,12 +42,20 @@ def start_archiving(
 ) -> StreamingQuery:
     """Add an entity's arriving gzip files to an archive, which the other streams can follow.
 
-    Each batch becomes visible by one rename, so a reader never sees part of a file.
+    Each batch becomes visible by one rename, so a reader never sees part of a file. Spark's streams
+    cannot see names that begin with an underscore, so such a file is refused rather than missed.
     """
     table = Archive(spark, archive_dir).lines_path(entity)
     storage = Storage(spark, table)
 
+    def refuse_hidden_files() -> None:
+        if Storage(spark, snapshot_dir).exists(snapshot_dir):
+            for file in list_snapshot(spark, snapshot_dir, entity):
+                if "/_" in file.file_path:
+                    raise ValueError(f"a stream cannot read {file.file_path}; give it another name")
+
     def add(batch: DataFrame, batch_id: int) -> None:
+        refuse_hidden_files()
         target = f"{table}/batch={batch_id}"
         if storage.exists(target):
             return
@@ -61,6 +69,7 @@ def start_archiving(
 
     if storage.exists(f"{table}/_SUCCESS"):
         raise ValueError(f"{table} was archived in one go; follow the snapshot into a new archive")
+    refuse_hidden_files()
     storage.make_folder(table)
     files = arriving_files(spark, f"{snapshot_dir}/data/{entity.name}", depth=1)
     return start_batches(files, f"{archive_dir}/_progress/{entity.name}", add, interval)

@@ -6,23 +6,25 @@ for being late. How the lines are batched or ordered does not change the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bibliolake.analytics.corpus import work_keys, work_versions
 from bibliolake.functions.conversion import to_int, to_timestamp
 from bibliolake.functions.text import non_blank, struct_of
 from bibliolake.model.entities import AUTHORS, MIXED, WORKS
 from bibliolake.operators.records import parse_records
-from bibliolake.operators.versions import REVISION, REVISION_AS_TEXT, identified
-from bibliolake.sinks.versioned import Change, VersionedTables
+from bibliolake.operators.versions import REVISION, greatest_per_key, identified
+from bibliolake.runtime.frames import union_all
+from bibliolake.sinks.versioned import BUCKET, Change, VersionedTables
 from bibliolake.streaming.arrivals import arriving_lines, start_commits
 
+# Part of the layout of stored tables, so it cannot change while a stream lives.
+CONTRIBUTION_BUCKETS = 64
+
 _SOURCE_TOTALS = ("n_works", "n_open", "n_citations")
 
 
@@ -96,59 +98,42 @@ def start_source_totals(
 ) -> StreamingQuery:
     """Keep works, open works and citations per primary source; see `source_totals`.
 
-    The stream's state holds what each work now contributes. A revision takes that back and adds
-    its own, so a batch reads the totals and the state of its works, and never earlier works.
+    A second table holds what each work now contributes, in buckets by its id. A revision takes that
+    back and adds its own, so a batch reads the totals and the buckets that its works lie in.
     """
     facts = ("source_id", "is_oa", "cited_by_count")
     records = parse_records(arriving_lines(spark, archive_dir, [WORKS]), WORKS, work_keys(facts))
     versions = work_versions(records, facts).selectExpr(
         "work_id",
-        f"{REVISION_AS_TEXT} AS revision",
-        f"to_json(struct({', '.join(facts)})) AS value",
-    )
-    terms = (
-        _replacements(versions)
-        .selectExpr(
-            "sign", "from_json(value, 'source_id string, is_oa boolean, cited_by_count int') AS it"
-        )
-        .selectExpr(
-            "it.source_id",
-            "sign AS n_works",
-            "if(it.is_oa, sign, 0) AS n_open",
-            "sign * coalesce(it.cited_by_count, 0) AS n_citations",
-        )
+        "revision",
+        f"struct({', '.join(facts)}) AS facts",
+        f"pmod(hash(work_id), {CONTRIBUTION_BUCKETS}) AS {BUCKET}",
     )
-
-    def adjusted(tables: VersionedTables, terms: DataFrame) -> dict[str, Change]:
-        if not tables.is_new:
-            terms = terms.union(tables.rows("totals").drop("step"))
-        sums = (F.expr(f"sum({name}) AS {name}") for name in _SOURCE_TOTALS)
-        return {"totals": Change(terms.groupBy("source_id").agg(*sums).where("n_works > 0"), True)}
-
-    return start_commits(terms, output_dir, adjusted, interval, reads_once=True)
+    return start_commits(versions, output_dir, _adjusted_totals, interval)
 
 
-def _replacements(versions: DataFrame) -> DataFrame:
-    """When a work gets a later ``revision``: its ``value`` with ``sign`` 1, the old one with -1.
-
-    The function is nested so that executors need not have this package installed.
-    """
+def _adjusted_totals(tables: VersionedTables, versions: DataFrame) -> dict[str, Change]:
+    def terms(rows: DataFrame, facts: str, sign: int) -> DataFrame:
+        return rows.where(f"{facts} IS NOT NULL").selectExpr(
+            f"{facts}.source_id",
+            f"{sign}L AS n_works",
+            f"if({facts}.is_oa, {sign}L, 0) AS n_open",
+            f"{sign}L * coalesce({facts}.cited_by_count, 0) AS n_citations",
+        )
 
-    def replace(_key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        newest = max(max(zip(rows["revision"], rows["value"])) for rows in arrived)
-        held = state.getOption
-        if held is None or newest[0] > held[0]:
-            state.update(newest)
-            terms = [(1, newest[1]), (-1, held[1])] if held else [(1, newest[1])]
-            yield pd.DataFrame(terms, columns=["sign", "value"])
-
-    return versions.groupBy("work_id").applyInPandasWithState(
-        replace,
-        "sign bigint, value string",
-        "revision string, value string",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+    keys, earlier = ["work_id", BUCKET], []
+    revised = greatest_per_key(versions, keys, "revision")
+    if not tables.is_new:
+        held = tables.current("contributions", keys, among=versions)
+        held = held.selectExpr(*keys, "struct(revision, facts) AS old")
+        revised = revised.join(held, keys, "left").where("old IS NULL OR revision > old.revision")
+        earlier = [terms(revised, "old.facts", -1), tables.rows("totals").drop("step")]
+    sums = (F.expr(f"sum({name}) AS {name}") for name in _SOURCE_TOTALS)
+    totals = union_all([terms(revised, "facts", 1), *earlier]).groupBy("source_id").agg(*sums)
+    return {
+        "contributions": tables.upsert("contributions", keys, revised.select(*versions.columns)),
+        "totals": Change(totals.where("n_works > 0"), replaces_all=True),
+    }
 
 
 def source_totals(spark: SparkSession, output_dir: str) -> DataFrame:

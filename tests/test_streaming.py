@@ -130,10 +130,11 @@ def test_a_revised_work_takes_back_its_earlier_contribution(spark, follow):
         (live_tables.start_source_totals, "works", "totals", [("S1", 1), ("S2", 2)]),
     ],
 )
-def test_a_batch_reads_no_stored_history(spark, tmp_path, start, entity, table, expected):
+def test_a_batch_reads_no_history_of_other_ids(spark, tmp_path, start, entity, table, expected):
+    revised = spark.sql(f"SELECT pmod(hash('X0'), {live_tables.CONTRIBUTION_BUCKETS})").first()[0]
     archive, tables = tmp_path / "archive", tmp_path / "tables"
     for n, day in enumerate(DAYS):
-        stored = set(tables.glob("*/step=*/*.parquet"))
+        stored = set(tables.rglob("*.parquet")) - set(tables.glob(f"*/*/bucket={revised}/*"))
         for path in stored - set(tables.glob(f"totals/step={n - 1}/*")):
             path.write_bytes(b"unreadable on purpose")
         records = [{"id": f"X{k}", "primary_location": {"source": {"id": f"S{n}"}}} for k in (0, n)]
@@ -144,6 +145,20 @@ def test_a_batch_reads_no_stored_history(spark, tmp_path, start, entity, table,
     assert [row[:2] for row in rows_of(written)] == expected
 
 
+def test_source_totals_call_no_python_for_their_works(spark, odd_archive, tmp_path, capsys):
+    query = live_tables.start_source_totals(spark, odd_archive, str(tmp_path))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_a_file_that_a_stream_cannot_see_is_refused(spark, tmp_path):
+    snapshot_dir = write_files(tmp_path / "snapshot", {data_file("works", name="_x"): ["{}"]})
+    with pytest.raises(ValueError, match="cannot read .*/_x.gz"):
+        ingest.start_archiving(spark, snapshot_dir, str(tmp_path / "archive"), WORKS)
+
+
 def test_a_stream_over_a_whole_archive_keeps_what_the_batch_job_keeps(spark, odd_archive, tmp_path):
     ingest.start_first_seen(spark, odd_archive, str(tmp_path)).awaitTermination()
     passed = ingest.first_seen_entities(spark, str(tmp_path)).where("entity = 'concepts'")
