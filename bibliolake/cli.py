@@ -15,19 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, OWN_ID, WORKS
 from bibliolake.model.layouts import LAYOUTS
-from bibliolake.plans import archiving, backup, build, export, extracts, load
+from bibliolake.plans import (
+    archiving,
+    backup,
+    build,
+    export,
+    extracts,
+    load,
+    nesting,
+    salvage,
+    versioned_backup,
+)
 from bibliolake.plans.screening import REJECTED
 from bibliolake.quality.comparison import compare_namespaces
 from bibliolake.quality.csv_files import csv_folder_violations
+from bibliolake.quality.keys import UNKEYED_TABLES, possible_keys
 from bibliolake.quality.lines import count_snapshot_lines
 from bibliolake.reports import REPORTS
 from bibliolake.runtime.session import build_session
 from bibliolake.sinks.database import DIALECTS, schema_statements
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources.archive import Archive
+from bibliolake.sources.manifest import verify_export
 from bibliolake.streaming import ingest, live_tables
 from bibliolake.updates.merges import apply_merges
 from bibliolake.updates.releases import in_earlier_release
+from bibliolake.updates.repair import repair_warehouse
 from bibliolake.updates.works import WorksStore
 
 # Exit statuses: the job refused its input; a load ran to its end but rejected some files.
@@ -51,11 +64,13 @@ _ARGUMENTS = {
     "csv_dir": {"help": "folder of gzip CSV"},
     "archive_dir": {"help": "folder of raw lines as Parquet"},
     "dump_dir": {"help": "folder of a dump"},
+    "backup_dir": {"help": "folder of the versions of a backup"},
+    "version": {"type": int, "help": "see list-versions"},
     "tables_dir": {"help": "folder of the tables to keep current"},
     "extracts_dir": {"help": "folder for the extracts"},
     "notices": {"help": "Parquet table of entity, id, merged_into_id and merge_date"},
     "namespace": {"help": "namespace in Spark's catalog"},
-    "other_namespace": {"help": "namespace to compare with"},
+    "other_namespace": {"help": "a second namespace"},
     "url": {"help": f"JDBC URL; credentials come from {' and '.join(_CREDENTIALS.values())}"},
     "statement": {"help": "Spark SQL"},
     "dialect": {"choices": list(DIALECTS)},
@@ -63,6 +78,8 @@ _ARGUMENTS = {
     "name": {"choices": list(REPORTS), "metavar": "name", "help": "see list-reports"},
     "--location": {"help": "folder for the namespace's files, if the catalog does not know it yet"},
     "--other-location": {"help": "the same for the other namespace"},
+    "--buckets": {"type": int, "help": "bucket new tables by parent id into so many parts"},
+    "--full": {"action": "store_true", "help": "store all rows, not only the changed parts"},
     "--quarantine": {"action": "store_true", "help": "set malformed lines aside and go on"},
     "--strict-fields": {"action": "store_true", "help": "fail on keys that no column takes"},
     "--file-cap": {"type": int, "default": 0, "help": "files to read per entity; 0 means all"},
@@ -109,7 +126,10 @@ def _emit_load_report(report: DataFrame, args: Namespace) -> int:
 
 
 def _with_namespace(session: StartSpark, args: Namespace) -> SparkSession:
-    return Warehouse(session(), args.namespace).create_namespace(args.location).spark
+    warehouse = Warehouse(session(), args.namespace).create_namespace(args.location)
+    if getattr(args, "buckets", None):
+        warehouse.create_tables([], warehouse.is_batched, args.buckets)
+    return warehouse.spark
 
 
 @_command("scan", "snapshot_dir --output")
@@ -134,7 +154,8 @@ def _export_works(session: StartSpark, args: Namespace) -> None:
 
 @_command(
     "export-entities",
-    "snapshot_dir csv_dir --entity --file-cap --quarantine --strict-fields --resume --id-key",
+    "snapshot_dir csv_dir --entity --file-cap --quarantine --strict-fields --resume --stop-after"
+    " --id-key",
 )
 def _export_entities(session: StartSpark, args: Namespace) -> None:
     """Flatten the other five entities into nineteen tables of gzip CSV."""
@@ -147,6 +168,7 @@ def _export_entities(session: StartSpark, args: Namespace) -> None:
         strict_fields=args.strict_fields,
         entities=[e for e in OTHER_ENTITIES if not args.entity or e.name in args.entity],
         resume=args.resume,
+        stop_after=args.stop_after,
         id_key=args.id_key,
     )
 
@@ -159,13 +181,20 @@ def _export_flat(session: StartSpark, args: Namespace) -> None:
     )
 
 
+@_command("verify-flat", "csv_dir --output")
+def _verify_flat(session: StartSpark, args: Namespace) -> int:
+    """List the files in which a flat export departs from its manifest."""
+    _emit(problems := verify_export(session(), args.csv_dir), args)
+    return 0 if problems.isEmpty() else FAILED
+
+
 @_command("check-csv", "csv_dir --output")
 def _check_csv(session: StartSpark, args: Namespace) -> None:
     """List every record and field for which a load would reject its file."""
     _emit(csv_folder_violations(session(), args.csv_dir), args)
 
 
-@_command("load", "csv_dir namespace --location --table --replace --output")
+@_command("load", "csv_dir namespace --location --buckets --table --replace --output")
 def _load(session: StartSpark, args: Namespace) -> int:
     """Load CSV into typed tables, each file whole or not at all."""
     spark = _with_namespace(session, args)
@@ -175,7 +204,9 @@ def _load(session: StartSpark, args: Namespace) -> int:
     return _emit_load_report(report, args)
 
 
-@_command("resume-load", "csv_dir namespace --location --stop-after --retry-rejected --output")
+@_command(
+    "resume-load", "csv_dir namespace --location --buckets --stop-after --retry-rejected --output"
+)
 def _resume_load(session: StartSpark, args: Namespace) -> int:
     """Load only the files that the namespace has not seen yet."""
     report = load.resume_load(
@@ -189,7 +220,8 @@ def _resume_load(session: StartSpark, args: Namespace) -> int:
 
 
 @_command(
-    "build", "snapshot_dir namespace --location --csv-dir --quarantine --resume --id-key --output"
+    "build",
+    "snapshot_dir namespace --location --buckets --csv-dir --quarantine --resume --id-key --output",
 )
 def _build(session: StartSpark, args: Namespace) -> int:
     """Go from a snapshot to the 31 typed tables in one run."""
@@ -245,6 +277,55 @@ def _restore(session: StartSpark, args: Namespace) -> None:
     backup.restore_warehouse(_with_namespace(session, args), args.dump_dir, args.namespace)
 
 
+@_command("backup", "namespace backup_dir --location --full")
+def _backup(session: StartSpark, args: Namespace) -> None:
+    """Add the tables to a backup as its next version, storing only what has changed."""
+    spark = _with_namespace(session, args)
+    back_up = partial(versioned_backup.back_up_warehouse, full=args.full)
+    print(f"version {back_up(spark, args.namespace, args.backup_dir)}")
+
+
+@_command("list-versions", "backup_dir --output")
+def _list_versions(session: StartSpark, args: Namespace) -> None:
+    """Show what each version of a backup holds and has stored."""
+    _emit(versioned_backup.list_versions(session(), args.backup_dir), args)
+
+
+@_command("restore-version", "backup_dir version namespace --location")
+def _restore_version(session: StartSpark, args: Namespace) -> None:
+    """Recreate one version of a backup in an empty namespace."""
+    spark = _with_namespace(session, args)
+    versioned_backup.restore_version(spark, args.backup_dir, args.version, args.namespace)
+
+
+@_command("salvage", "csv_dir namespace --location --output")
+def _salvage(session: StartSpark, args: Namespace) -> None:
+    """Add the good and the mendable records of the files that a load has rejected."""
+    _emit(salvage.salvage_csv(_with_namespace(session, args), args.csv_dir, args.namespace), args)
+
+
+@_command("repair", "namespace other_namespace --location --other-location --output")
+def _repair(session: StartSpark, args: Namespace) -> None:
+    """Copy the tables to an empty namespace without orphans, key conflicts and repeated rows."""
+    spark = _with_namespace(session, args)
+    Warehouse(spark, args.other_namespace).create_namespace(args.other_location)
+    _emit(repair_warehouse(spark, args.namespace, args.other_namespace), args)
+
+
+@_command("find-keys", "namespace --location --table --output")
+def _find_keys(session: StartSpark, args: Namespace) -> None:
+    """List the minimal sets of columns that identify the rows of tables without a declared key."""
+    warehouse = Warehouse(_with_namespace(session, args), args.namespace)
+    tables = {name: warehouse.table(name) for name in args.table or UNKEYED_TABLES}
+    _emit(possible_keys(warehouse.spark, tables), args)
+
+
+@_command("nest", "namespace snapshot_dir --location")
+def _nest(session: StartSpark, args: Namespace) -> None:
+    """Write the works tables as a snapshot with one JSON document for each work."""
+    nesting.nest_works(_with_namespace(session, args), args.namespace, args.snapshot_dir)
+
+
 @_command("compare", "namespace other_namespace --location --other-location --output")
 def _compare(session: StartSpark, args: Namespace) -> None:
     """List the rows in which the tables of two namespaces differ."""

@@ -69,6 +69,23 @@ def test_resumed_followed_and_delivered_loads(spark, run, tmp_path):
         assert rows_of(Database(spark, url).table("works_related_works")) == [("W1", "W2")]
 
 
+def test_salvage_repair_back_up_and_nest_bucketed_tables(spark, run, tmp_path):
+    files = {"works.csv.gz": ["h", "W1,,,,2020.0,,,,,,"], "works_mesh.csv.gz": ["h", "W9,,,,,"]}
+    csv_dir = write_files(tmp_path / "csv", files)
+    loaded, repaired, restored = (f"n{uuid.uuid4().hex}" for _ in range(3))
+    run("load", csv_dir, loaded, "--location", tmp_path / "a", "--buckets", 2, status=SOME_REJECTED)
+    assert "works.csv.gz" in run("salvage", csv_dir, loaded)
+    assert "descriptor_ui" in run("find-keys", loaded, "--table", "works_mesh")
+    assert "orphan" in run("repair", loaded, repaired, "--other-location", tmp_path / "b")
+    assert run("backup", repaired, tmp_path / "backup") == "version 1\n"
+    assert "works_mesh" in run("list-versions", tmp_path / "backup")
+    run("restore-version", tmp_path / "backup", 1, restored, "--location", tmp_path / "c")
+    assert "INTO 2 BUCKETS" in spark.sql(f"SHOW CREATE TABLE {restored}.works").first()[0]
+    run("nest", restored, tmp_path / "nested")
+    documents = spark.read.json(f"{tmp_path}/nested/data/works/*")
+    assert rows_of(documents, "id", "publication_year") == [("W1", 2020)]
+
+
 def test_a_refusal_is_a_message_and_not_a_traceback(run, tmp_path, capsys):
     assert main(["scan", str(tmp_path / "mistyped")]) == FAILED
     assert "bibliolake: no snapshot at" in capsys.readouterr().err
