@@ -50,7 +50,7 @@ def with_numbers_as_written(text: str, keys: Collection[str], list_keys: Collect
 
 
 def with_short_integers(text: str) -> str:
-    """``text`` with 1 for each run of digits, outside strings, that a 64-bit integer may not hold."""
+    """``text`` with 1 for each run of digits, outside strings, that may not fit in 64 bits."""
     up_to_run = rf'\G((?:{_JSON_STRING}|[^"\d]++|\d{{1,18}}+(?!\d))*+)\d{{19,}}+'
     return rf"if({text} RLIKE r'\d{{19}}', regexp_replace({text}, r'{up_to_run}', r'$1\1'), {text})"
 

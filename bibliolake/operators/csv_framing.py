@@ -1,9 +1,9 @@
 """Where a CSV file's records end, as far as that must be known before they are cut.
 
 A line feed ends a record if an even number of quotes precede it, so the meaning of a chunk of bytes
-depends on all chunks before it. Each chunk is therefore summarised for both cases. Summaries combine
-associatively, and a scan along them picks each chunk's case from the parity of those before. The
-result is the same wherever the chunks were cut, and no record is ever held.
+depends on all chunks before it. Each chunk is therefore summarised for both cases. Summaries
+combine associatively, and a scan along them picks each chunk's case from the parity of those
+before. The result is the same wherever the chunks were cut, and no record is ever held.
 """
 
 from __future__ import annotations

@@ -59,10 +59,10 @@ def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _joined(pieces: list[pa.RecordBatch], ends: np.ndarray, n_before: int) -> pa.RecordBatch:
     lines = pa.concat_batches(pieces) if len(pieces) > 1 else pieces[0]
     offsets, texts = np.append(0, ends).astype(np.int32), lines["line"]
-    records = lines.take(offsets[:-1])
+    records, by_record = lines.take(offsets[:-1]), pa.ListArray.from_arrays(offsets, texts)
     replacements = {
         "line_no": pa.array(np.arange(1, len(ends) + 1, dtype=np.int64) + n_before),
-        "line": pc.binary_join(pa.ListArray.from_arrays(offsets, texts), pa.scalar("\n", texts.type)),
+        "line": pc.binary_join(by_record, pa.scalar("\n", texts.type)),
     }
     columns = [replacements.get(name, records[name]) for name in lines.schema.names]
     return pa.RecordBatch.from_arrays(columns, schema=lines.schema)

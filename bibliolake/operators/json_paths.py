@@ -48,7 +48,8 @@ def count_json_paths(lines: DataFrame, is_dictionary: str = "false") -> DataFram
     while True:
         for _ in range(LEVELS_PER_SCAN):
             records = _one_level_deeper(records, groups, is_dictionary)
-        counts, measured = stage_measured(_counts(records, groups), n_deeper="count_if(path IS NULL)")
+        counts = _counts(records, groups)
+        counts, measured = stage_measured(counts, n_deeper="count_if(path IS NULL)")
         scans.append(counts.where("path IS NOT NULL"))
         if not measured["n_deeper"]:
             break

@@ -1,9 +1,10 @@
 """All minimal sets of columns that identify a table's rows, by a level-wise search.
 
-Sets are tried in order of size, and only if all their subsets have failed. A set fails when two rows
-agree in it. Those rows usually agree in further columns too, and so refute every subset of all the
-columns that they agree in (Papenbrock and Naumann, 2017). Most sets are settled by such witnesses
-without a look at the data. The others of a level are tested together, exactly, on all rows.
+Sets are tried in order of size, and only if all their subsets have failed. A set fails when two
+rows agree in it. Those rows usually agree in further columns too, and so refute every subset of all
+the columns that they agree in (Papenbrock and Naumann, 2017). Most sets are settled by such
+witnesses without a look at the data. The others of a level are tested together, exactly, on all
+rows.
 
 A set of columns is a bit mask here.
 """

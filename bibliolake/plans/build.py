@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.model.entities import ENTITIES, OWN_ID, Entity
+from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.unnest import typed_rows
 from bibliolake.plans.export import export_entities, export_works
 from bibliolake.plans.intake import Intake
@@ -73,8 +74,9 @@ def build_directly(
 
     def writers(entity: Entity, intake: Intake) -> Writers:
         tables = {layout.name: typed_rows(intake.records, layout) for layout in entity.layouts}
+        problems = value_problems(intake.records, entity)
         return {
-            f"_value_problems/{entity.name}": partial(store, value_problems(intake.records, entity)),
+            f"_value_problems/{entity.name}": partial(store, problems),
             f"_quarantine/{entity.name}": partial(store, intake.malformed),
             **{name: partial(warehouse.write_files, name, rows) for name, rows in tables.items()},
         }

@@ -90,7 +90,8 @@ def salvage_records(records: DataFrame, rejected: Mapping[str, str], namespace:
 
         run_all(spark, write, tables)
         bad = judged.where("violation IS NOT NULL")
-        store(bad.select("file_name", "record_no", "record", "violation.*"), f"{draft}/{_QUARANTINE}")
+        explained = bad.select("file_name", "record_no", "record", "violation.*")
+        store(explained, f"{draft}/{_QUARANTINE}")
     files = {
         name: [table, *(counts.get((name, fate), 0) for fate in _FATES)]
         for name, table in pending.items()
@@ -131,7 +132,8 @@ def _integer_places(layout: Layout) -> str:
 def _judged(records: DataFrame) -> DataFrame:
     """Each record's mended ``fields``, its first remaining ``violation``, and its ``fate``."""
     whole = r"regexp_replace(field, r'\A( *[+-]?\d+)\.0+ *\z', '$1')"
-    mended = f"transform(fields, (field, at) -> if(get({per_table(_integer_places)}, at), {whole}, field))"
+    is_integer = f"get({per_table(_integer_places)}, place)"
+    mended = f"transform(fields, (field, place) -> if({is_integer}, {whole}, field))"
     texts = records.selectExpr(
         "file_name",
         "table_name",

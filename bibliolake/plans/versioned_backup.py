@@ -95,7 +95,8 @@ def back_up_warehouse(
         if len(tables[name].stored) > 1:
             changed = _in_buckets(changed, tables[name], _stored_in(buckets, name, version))
         changed, digest = _digesting(changed)
-        changed.write.parquet(_rows_folder(backup_dir, version, name), "overwrite", compression="zstd")
+        folder = _rows_folder(backup_dir, version, name)
+        changed.write.mode("overwrite").parquet(folder, compression="zstd")
         if [digest.get[part] for part in _DIGEST] != new_digests[name]:
             raise RuntimeError(f"{name} has changed while it was being backed up")
 
@@ -135,7 +136,7 @@ def restore_version(spark: SparkSession, backup_dir: str, version: int, namespac
 
 
 def list_versions(spark: SparkSession, backup_dir: str) -> DataFrame:
-    """Per ``version`` and ``table_name``: its rows, whether they changed, and how many it stored."""
+    """Per version and table: its rows, whether they changed, and how many were stored."""
     journal = _journal(spark, backup_dir)
     rows = [
         (version, name, table.digest[0], table.is_changed, table.stored.get(str(version), 0))
@@ -167,7 +168,7 @@ def _store_buckets(
     version: int,
     comparable: list[str],
 ) -> DataFrame:
-    """Digest all tables in one job. An unchanged bucket of a ``comparable`` one stays where it is."""
+    """Digest all tables in one job. Unchanged buckets of ``comparable`` ones stay in place."""
     hashes = union_all(
         table.selectExpr(
             f"{quoted(name)} AS table_name",
@@ -188,7 +189,7 @@ def _store_buckets(
 
 
 def _hash(rows: DataFrame, seed: int) -> str:
-    """Spark's hash skips a null, so a flag after each cell keeps a value from passing for the next."""
+    """Spark's hash skips a null, so each cell gets a flag that keeps it in its place."""
     cells = (f"{name}, {name} IS NULL" for name in map(identifier, rows.columns))
     return f"xxhash64({seed}, {', '.join(cells)})"
 

@@ -26,7 +26,7 @@ class Drafts:
         return f"{self._own_folder}/draft-{self.journal.next_number()}"
 
     def commit(self, entry: dict[str, Any], tables: list[str]) -> None:
-        """Add the draft's ``tables``, given as paths below it. Whatever else it holds is ignored."""
+        """Add the draft's ``tables``, given as paths below it, and nothing else that it holds."""
         self.journal.append({**entry, "drafted": tables})
         self.recover()
 

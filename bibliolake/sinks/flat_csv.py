@@ -34,8 +34,8 @@ class SurplusFilesError(FileExistsError):
         self.names = names
         super().__init__(
             f"{csv_dir} holds {len(names)} gzip files that this export would not replace,"
-            f" {n_published} of them from an earlier one, such as {', '.join(names[:_NAMES_SHOWN])};"
-            " remove them or export to another folder"
+            f" {n_published} of them from an earlier one, such as"
+            f" {', '.join(names[:_NAMES_SHOWN])}; remove them or export to another folder"
         )
 
 
@@ -59,7 +59,8 @@ class FlatCsvFolder:
         present = [entry.name for entry in storage.entries(csv_dir)]
         if LAYOUTS.keys() & present:
             raise FileExistsError(f"{csv_dir} holds an export with a folder for each table")
-        if surplus := [name for name in present if name.endswith(".gz") and name not in self._layouts]:
+        surplus = [name for name in present if name.endswith(".gz") and name not in self._layouts]
+        if surplus:
             raise SurplusFilesError(csv_dir, surplus, len(self._manifest.files().keys() & surplus))
         storage.make_folder(csv_dir)
 
@@ -80,7 +81,8 @@ class FlatCsvFolder:
             for name, layout in self._layouts.items()
         ]
         sizes = [sum(part.size for part in self._parts[name]) for name in self._layouts]
-        plan = dealt_out(self._spark, files, "name string, header string, parts array<string>", sizes)
+        schema = "name string, header string, parts array<string>"
+        plan = dealt_out(self._spark, files, schema, sizes)
         self._manifest.announce(self._layouts)
         joined = plan.mapInArrow(
             partial(_join_files, self._csv_dir), "name string, size bigint, crc32 bigint"

@@ -75,9 +75,9 @@ class Warehouse:
         `replace_batch` repeat an interrupted write without doubling it. The tables of a namespace
         are all batched or all plain.
 
-        With ``n_buckets``, all tables are bucketed and sorted by their first column, so a root table
-        joins its children without a shuffle. That is chosen once, with the namespace's first tables,
-        and every later job keeps to it. Each write adds about one file to a bucket.
+        With ``n_buckets``, all tables are bucketed and sorted by their first column, so a root
+        table joins its children without a shuffle. That is chosen once, with the namespace's first
+        tables, and every later job keeps to it. Each write adds about one file to a bucket.
         """
         existing = set(self.create_namespace().table_names()) & set(LAYOUTS)
         if existing and batched != self.is_batched:

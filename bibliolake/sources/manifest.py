@@ -47,8 +47,8 @@ class ExportManifest:
 def verify_export(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Each ``file_name`` in which a flat export's folder departs from its manifest.
 
-    The ``problem`` is ``missing``, ``unlisted`` or ``altered``. Tasks read every file that still has
-    its size, so this can sign off a copy of the folder on another store.
+    The ``problem`` is ``missing``, ``unlisted`` or ``altered``. Tasks read every file that still
+    has its size, so this can sign off a copy of the folder on another store.
     """
     manifest = ExportManifest(spark, csv_dir)
     manifest.refuse_unfinished()
@@ -61,8 +61,9 @@ def verify_export(spark: SparkSession, csv_dir: str) -> DataFrame:
     entries = Storage(spark, csv_dir).entries(csv_dir)
     present = {entry.name: entry for entry in entries if entry.name.endswith(".gz")}
     problems = dict.fromkeys(listed, "missing") | dict.fromkeys(present, "unlisted")
-    problems |= dict.fromkeys(present.keys() & listed.keys(), "altered")
-    plausible = [file for name, file in present.items() if file.size == listed.get(name, {}).get("size")]
+    both = sorted(present.keys() & listed.keys())
+    problems |= dict.fromkeys(both, "altered")
+    plausible = [present[name] for name in both if present[name].size == listed[name]["size"]]
     for file, crc32 in digest_files(spark, plausible, checksum).items():
         if crc32 == listed[file.name]["crc32"]:
             del problems[file.name]

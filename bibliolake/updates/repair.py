@@ -87,7 +87,8 @@ def _judged(table: DataFrame, layout: Layout, roots: DataFrame) -> DataFrame:
         reasons["orphan"] = "has_parent IS NULL"
     if layout.key:
         key = F.struct(*layout.key).alias("key")
-        merit = f"struct({'updated_date AS age, ' * ('updated_date' in columns)}{', '.join(columns)})"
+        recency = ["updated_date AS recency"] if "updated_date" in columns else []
+        merit = f"struct({', '.join([*recency, *columns])})"
         contested = (
             distinct.groupBy(key)
             .agg(F.expr(f"max({merit}) AS greatest"), F.expr("count(*) AS n_rivals"))

@@ -1,7 +1,7 @@
 """Making small data take the paths of large data, and measuring the work that it causes."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pytest import MonkeyPatch
@@ -28,6 +28,29 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def executed_nodes(rows: DataFrame) -> Iterator:
+    """The nodes of the physical plan of ``rows``, as it ran if they have been collected."""
+    pending = [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        yield (node := pending.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+
+
+def exchanges(rows: DataFrame) -> list[str]:
+    """The names of the shuffles, ``Exchange``, and the broadcasts in the plan of ``rows``."""
+    return [node.nodeName() for node in executed_nodes(rows) if "Exchange" in node.nodeName()]
+
+
+def rows_out_of(rows: DataFrame, node_name: str) -> int:
+    """How many rows the nodes of that name gave when ``rows`` were collected."""
+    nodes = (node for node in executed_nodes(rows) if node.nodeName().startswith(node_name))
+    return sum(node.metrics().apply("numOutputRows").value() for node in nodes)
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of ``rows`` that their busiest task yields."""
     tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()

@@ -41,7 +41,8 @@ def plain_framing(text: str) -> tuple[bool, int]:
 
 def damaged_forms(whole: bytes) -> list[bytes]:
     wrong_checksum, wrong_size = whole[:-8] + bytes(4) + whole[-4:], whole[:-4] + bytes(4)
-    return [whole[:-3], wrong_checksum, wrong_size, whole + bytes(20), whole + whole[:30], whole[2:]]
+    padded, second_cut = whole + bytes(20), whole + whole[:30]
+    return [whole[:-3], whole[2:], wrong_checksum, wrong_size, padded, second_cut]
 
 
 @settings(max_examples=500)

@@ -6,7 +6,7 @@ from bibliolake.runtime.frames import literal_rows
 from bibliolake.sinks import keyed_lookup
 from bibliolake.sinks.keyed_lookup import answer_lookups, store_for_lookup
 from tests.support.compare import rows_of
-from tests.support.scale import largest_task_share
+from tests.support.scale import largest_task_share, rows_out_of
 
 
 @pytest.fixture
@@ -21,9 +21,10 @@ def answer(spark, tmp_path):
     return ask
 
 
-@pytest.mark.parametrize("max_pushed_keys", [1000, 1])
-def test_keys_match_exactly(answer, monkeypatch, max_pushed_keys):
-    monkeypatch.setattr(keyed_lookup, "MAX_PUSHED_KEYS", max_pushed_keys)
+@pytest.mark.parametrize(("per_scan", "in_all"), [(1000, 1000), (1, 1000), (1000, 2), (0, 0)])
+def test_keys_match_exactly(answer, monkeypatch, per_scan, in_all):
+    monkeypatch.setattr(keyed_lookup, "MAX_PUSHED_KEYS", per_scan)
+    monkeypatch.setattr(keyed_lookup, "MAX_KEYS_IN_PLAN", in_all)
     assert rows_of(answer("K3", "k4", "K5 ", "", None, "it's")) == [("K3", 6), ("K3", 7)]
     assert rows_of(answer()) == []
 
@@ -39,6 +40,18 @@ def test_other_buckets_are_not_read(spark, tmp_path, answer, n_other_keys):
     assert answer("K3", *(row.key for row in others)).count() == 2
 
 
+def test_thousands_of_keys_still_skip_the_row_groups_that_lack_them(spark, tmp_path):
+    def keys(numbers):
+        return numbers.selectExpr("concat('K', id) AS key", "id")
+
+    store_for_lookup(keys(spark.range(0, 200_000, 2)), "key", str(tmp_path), 8, rows_per_group=500)
+    # The unknown keys lie between stored ones in every row group, so their ranges rule none out.
+    known, unknown = spark.range(0, 200_000, 10_000), spark.range(1, 200_000, 50)
+    answers = answer_lookups(spark, str(tmp_path), keys(known.union(unknown)).select("key"))
+    assert sorted(row.id for row in answers.collect()) == list(range(0, 200_000, 10_000))
+    assert 20 <= rows_out_of(answers, "Scan parquet") <= 25 * 500
+
+
 @pytest.mark.usefixtures("as_if_large", "shuffled_joins")
 def test_a_key_in_most_requests_is_answered_by_many_tasks(spark, tmp_path, answer):
     key = "concat('K', if(id % 3 = 0, id % 200, 7)) AS key"

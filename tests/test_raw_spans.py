@@ -53,7 +53,7 @@ def test_a_number_in_a_parent_object_stays_a_number(spark):
 @given(st.lists(objects_of(tokens_of(NUMBERS + STRINGS + ESCAPED)), min_size=8, max_size=12))
 def test_any_object_loses_only_the_white_space_between_its_tokens(spark, objects):
     spaced = map(" ".join, objects)
-    lines = [f'{{"before": {text}, "parent_publisher": {text}, "after": [{text}]}}' for text in spaced]
+    lines = [f'{{"a": {text}, "parent_publisher": {text}, "z": [{text}]}}' for text in spaced]
     assert cells(spark, "publishers", "parent_publisher", lines) == list(map("".join, objects))
 
 
