@@ -9,8 +9,8 @@ The transducer copies symbols, replaces or deletes one, and copies on::
     unedited --x:x--> unedited      unedited --x:y, x < y--> edited
     edited   --x:x--> edited        unedited --x:nothing---> edited, if no x follows
 
-Insertions, and replacements by smaller symbols, are the same pairs read backwards. Of a run of equal
-symbols only the last is deleted. So each pair of near words has exactly one accepting path.
+Insertions, and replacements by smaller symbols, are the same pairs read backwards. Of a run of
+equal symbols only the last is deleted. So each pair of near words has exactly one accepting path.
 
 The composition is never stored: its paths are followed from the initial states, many at a time.
 """
@@ -147,7 +147,7 @@ class OneEditComposition:
         pending = [start]
         while pending:
             paths = pending.pop()
-            portions = [paths.take(some) for some in _portions(self._acceptor.fan_outs[paths.upper])]
+            portions = list(map(paths.take, _portions(self._acceptor.fan_outs[paths.upper])))
             if portions:
                 yield portions[0]
                 pending += [*portions[1:], self._copied(portions[0])]

@@ -108,7 +108,7 @@ class LicenseScanner:
 
     @classmethod
     def with_texts_in(cls, folder: str | Path) -> LicenseScanner:
-        """A scanner that also knows each ``<label>.txt`` of a local folder, such as long licences."""
+        """A scanner that also knows each ``<label>.txt`` in a local folder of licences."""
         paths = sorted(Path(folder).glob("*.txt"))
         return cls(notices=TEMPLATES | {path.read_text("utf-8"): path.stem for path in paths})
 
@@ -215,10 +215,10 @@ def scan_licenses(
     """Add what the whole of each text says about licences. Words count from 0; case is A-Z only.
 
     ``n_words`` is the number of words, ``mentions`` lists every place of a name, overlapping ones
-    too, and ``spans`` the best notice for each stretch that covers one. ``labels`` are their distinct
-    labels in order. ``score`` is the greatest share of any name or notice that is covered, so it is
-    1 with a mention and may be positive without a label. A null or empty text has no words and no
-    findings. All rows and other columns are kept; those of these names are replaced.
+    too, and ``spans`` the best notice for each stretch that covers one. ``labels`` are their
+    distinct labels in order. ``score`` is the greatest share of any name or notice that is covered,
+    so it is 1 with a mention and may be positive without a label. A null or empty text has no words
+    and no findings. All rows and other columns are kept; those of these names are replaced.
     """
     scanner = scanner or LicenseScanner()
     scan = arrow_function(docs.sparkSession, scanner.scan, from_arrow_type(_FINDINGS))

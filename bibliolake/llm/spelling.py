@@ -1,9 +1,9 @@
 """Grouping rare spellings under the common words that they are one edit away from.
 
 The vocabulary is never held in one place. One edit leaves the first or the second half of a word
-intact, so words are partitioned by an intact ``head`` and ``tail`` and by the ``span`` between them.
-Each partition is an initial state of the `acceptor`, which reads only the differing middles. A
-partition that is too large, or whose middles are too long, is halved again in the same way.
+intact, so words are partitioned by an intact ``head`` and ``tail`` and by the ``span`` between
+them. Each partition is an initial state of the `acceptor`, which reads only the differing middles.
+A partition that is too large, or whose middles are too long, is halved again in the same way.
 
 Every near pair is accepted in exactly one partition. Pairs are reduced to a count and a best
 neighbour for each word in the task that enumerates them, and are never shuffled.

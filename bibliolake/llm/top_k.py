@@ -4,10 +4,11 @@ The candidates are cut into tiles and the dimensions into a few slices. For one
 each tile is a *list* of partial scores, and a candidate's score is the sum of its entries.
 
 1. Every list gives its k best entries, whose candidates are scored. The k-th best of all is the
-   query's *cutoff*. The last entries that a tile's lists gave add up to a bound on its other scores.
-2. The cutoffs are broadcast to those bounds. Only a tile whose bound beats a query's cutoff is asked
-   again. Its lists then give all entries from one uniform threshold upwards, which bounds each
-   candidate's score from above.
+   query's *cutoff*. The last entries that a tile's lists gave add up to a bound on its other
+   scores.
+2. The cutoffs are broadcast to those bounds. Only a tile whose bound beats a query's cutoff is
+   asked again. Its lists then give all entries from one uniform threshold upwards, which bounds
+   each candidate's score from above.
 3. Only candidates whose own bound reaches the cutoff are scored exactly, in integers, and ranked.
 
 The more tiles there are, the higher the cutoff and the fewer are asked again. In the first phase a
@@ -262,7 +263,8 @@ def _collect_contenders(
 
     for kind, own in groupby(pieces(), itemgetter(0)):
         if kind % 2 == 0:
-            tile = _Vectors.of(pa.concat_batches([rows for _, rows in own])).without_beaten_copies(k)
+            candidates = pa.concat_batches([rows for _, rows in own])
+            tile = _Vectors.of(candidates).without_beaten_copies(k)
             continue
         for _, requests in own:
             for start in range(0, len(requests), _BAND_QUERIES):
