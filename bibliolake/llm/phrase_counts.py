@@ -9,15 +9,16 @@
 A hot phrase would overfill its bucket. Its suffixes are therefore routed by one more word, as often
 as needed, and its own count is added up from the counts of the slices.
 
-Only two tables of fixed size are broadcast: a bit set of the frequent words, and the hashes of the
-hottest phrases. Hashes decide where a suffix goes, never whether two are equal.
+Only tables of bounded size are broadcast: a bit set of the frequent words, a `shorthand` for the
+commonest, and the hashes of the hottest phrases. Hashes decide where a suffix goes, never whether
+two are equal.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,8 @@ from bibliolake.llm.arrays import (
     spans,
 )
 from bibliolake.llm.multikey_sort import frequent_beginnings
-from bibliolake.llm.words import folding, split_words
+from bibliolake.llm.shorthand import Shorthand, split_short_forms
+from bibliolake.llm.words import folding
 from bibliolake.llm.workers import ship_library
 from bibliolake.runtime.frames import planned_tasks
 from bibliolake.runtime.scratch import stage, stage_measured
@@ -59,13 +61,16 @@ _MAX_HOT_PHRASES = 1 << 22
 # 8 MB. A fuller bit set lets more rare words through, which costs time but changes no count.
 _WORD_BITS = 1 << 26
 
+# Words beyond either bound are spelt out in the shuffle.
+_SHORTENED_WORDS, _SHORTENED_BYTES = 1 << 18, 32
+
 _SPARK_HASH_SEED = 42
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _CENSUS = "lang string, phrase string, sampled bigint, count bigint"
 _BUCKET = ["lang", "n_leading", "is_hot", "bucket"]
 _BLOCKS = (
-    "lang string, n_leading bigint, is_hot boolean, bucket bigint,"
+    "lang string, n_leading bigint, is_hot boolean, bucket int,"
     " words binary, lengths binary, weights binary"
 )
 _COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "count": pa.int64()})
@@ -99,14 +104,21 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int) -> PhraseCou
         words.groupBy("lang").agg(F.sum("count").alias("n")), n="coalesce(max(n), 0)"
     )
     words = words.where(F.col("count") >= min_count)
-    n_buckets = max(planned_tasks(spark), math.ceil(largest["n"] / WORDS_PER_BUCKET))
+    n_tasks = planned_tasks(spark)
+    n_buckets = n_tasks * (largest["n"] // (n_tasks * WORDS_PER_BUCKET) + 1)
     hot = _hot_phrases(census, _HOT_SHARE * largest["n"] / n_buckets)
-    router = spark.sparkContext.broadcast(SuffixRouter(_bit_set(words), hot, n_buckets, max_words))
+    router = spark.sparkContext.broadcast(
+        SuffixRouter(_bit_set(words), _shorthand(words), hot, n_buckets, max_words)
+    )
+
+    def count_bucket(blocks):
+        return _count_bucket(blocks, router.value.shorthand, min_count)
 
     phrases = (
         texts.mapInArrow(lambda batches: router.value.route(batches), _BLOCKS)
+        .repartitionById(n_tasks, "bucket")
         .groupBy(*_BUCKET)
-        .applyInArrow(lambda blocks: _count_bucket(blocks, min_count), words.schema)
+        .applyInArrow(count_bucket, words.schema)
         .groupBy("lang", "phrase")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_count)
@@ -124,6 +136,19 @@ def _hot_phrases(census: DataFrame, least_count: float) -> np.ndarray:
     return np.sort(hashes["sampled"].to_numpy().view(np.uint64))
 
 
+def _shorthand(words: DataFrame) -> Shorthand:
+    commonest = (
+        words.where(F.octet_length("phrase") <= _SHORTENED_BYTES)
+        .groupBy("phrase")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"))
+        .limit(_SHORTENED_WORDS)
+        .select("phrase", F.xxhash64("phrase").alias("hash"))
+        .toArrow()
+    )
+    return Shorthand(commonest["phrase"], commonest["hash"].to_numpy().view(np.uint64))
+
+
 def _bit_set(words: DataFrame) -> np.ndarray:
     filled = (
         words.selectExpr(f"pmod(xxhash64(phrase), {_WORD_BITS}) AS bit")
@@ -209,6 +234,7 @@ class SuffixRouter:
     """Turns texts into blocks: the weighted suffixes of one slice that go to one bucket."""
 
     word_bits: np.ndarray
+    shorthand: Shorthand
     hot_phrases: np.ndarray
     n_buckets: int
     max_words: int
@@ -219,6 +245,8 @@ class SuffixRouter:
             bit = text.hashes % _WORD_BITS
             may_be_frequent = (self.word_bits[bit // 64] >> bit % 64 & 1).astype(bool)
             reach = np.minimum(text.reach(may_be_frequent), self.max_words)
+            short_forms = self.shorthand.shortened(text.spellings, text.hashes)
+            blocks = partial(self._blocks, text, short_forms)
             places = np.arange(len(reach))
             routes = text.begun(places)
             for n_leading in range(2, self.max_words + 1):
@@ -227,11 +255,11 @@ class SuffixRouter:
                 routes = text.extended(routes[is_long], places + n_leading - 1)
                 is_hot = self._is_hot(routes)
                 if len(cold := places[~is_hot]):
-                    yield self._blocks(text, n_leading, False, cold, reach[cold], routes[~is_hot])
+                    yield blocks(n_leading, False, cold, reach[cold], routes[~is_hot])
                 places, routes = places[is_hot], routes[is_hot]
                 if len(places):
                     lengths = np.full(len(places), n_leading)
-                    yield self._blocks(text, n_leading, True, places, lengths, routes + salt)
+                    yield blocks(n_leading, True, places, lengths, routes + salt)
 
     def _is_hot(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hot_phrases):
@@ -242,6 +270,7 @@ class SuffixRouter:
     def _blocks(
         self,
         text: _Slice,
+        short_forms: pa.Array,
         n_leading: int,
         is_hot: bool,
         places: np.ndarray,
@@ -249,19 +278,19 @@ class SuffixRouter:
         routes: np.ndarray,
     ) -> pa.RecordBatch:
         distinct, weights = _distinct_suffixes(text.codes, places, lengths)
-        buckets = (routes[distinct] % self.n_buckets).astype(np.int64)
+        buckets = (routes[distinct] % self.n_buckets).astype(np.int32)
         order = np.argsort(buckets)
         distinct, weights, buckets = distinct[order], weights[order], buckets[order]
         places, lengths = places[distinct], lengths[distinct]
         bounds = np.append(run_starts(buckets), len(buckets))
-        words = text.spellings.take(text.codes[spans(places, lengths)])
+        words, offsets = flat_bytes(short_forms.take(text.codes[spans(places, lengths)]))
         return pa.record_batch(
             {
                 "lang": pa.repeat(text.lang, len(bounds) - 1),
                 "n_leading": pa.repeat(n_leading, len(bounds) - 1),
                 "is_hot": pa.repeat(is_hot, len(bounds) - 1),
                 "bucket": buckets[bounds[:-1]],
-                "words": _joined(words, offsets_of(lengths)[bounds]).cast(pa.binary()),
+                "words": _packed(words, offsets[offsets_of(lengths)[bounds]]),
                 "lengths": _packed(lengths.astype(np.uint8), bounds),
                 "weights": _packed(weights.astype("<u4"), bounds),
             }
@@ -284,25 +313,22 @@ def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return as_binary(numbers, bounds * numbers.itemsize).cast(pa.binary())
 
 
-def _joined(words: pa.Array, bounds: np.ndarray) -> pa.Array:
-    return pc.binary_join(as_lists(words, bounds), pa.scalar(" ", words.type))
-
-
-def _count_bucket(blocks: pa.Table, min_count: int) -> pa.Table:
+def _count_bucket(blocks: pa.Table, shorthand: Shorthand, min_count: int) -> pa.Table:
     """The phrases that have all their occurrences in one bucket, or its share of hot ones."""
     lang, n_leading, is_hot, _ = (blocks[name][0].as_py() for name in _BUCKET)
     lengths, weights = (
         flat_bytes(blocks[name].combine_chunks())[0].view(kind)
         for name, kind in (("lengths", np.uint8), ("weights", "<u4"))
     )
-    words, _ = split_words(blocks["words"].combine_chunks(), folding())
+    words = split_short_forms(blocks["words"].combine_chunks())
     symbols, starts = np.asarray(words.dictionary_encode().indices), offsets_of(lengths)[:-1]
     found = []
     least = 1 if is_hot else min_count
     for n_words, firsts, counts in frequent_beginnings(symbols, starts, lengths, weights, least):
         if n_words >= n_leading:
             sizes = np.full(len(firsts), n_words)
-            phrases = _joined(words.take(spans(firsts, sizes)), offsets_of(sizes))
+            spelt = shorthand.spelt(words.take(spans(firsts, sizes))).cast(pa.string())
+            phrases = pc.binary_join(as_lists(spelt, offsets_of(sizes)), " ")
             columns = [pa.repeat(lang, len(counts)), phrases, counts]
             found.append(pa.record_batch(columns, schema=_COUNTS))
     return pa.Table.from_batches(found, _COUNTS)

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,7 @@ from bibliolake.llm.collocations import mine_collocations, strongest_collocation
 from bibliolake.llm.multikey_sort import frequent_beginnings
 from bibliolake.llm.phrase_counts import PhraseCounts
 from bibliolake.llm.queries import language_collocations
+from bibliolake.llm.shorthand import Shorthand, split_short_forms
 from bibliolake.runtime.frames import literal_rows
 from tests.llm.support import ODD_TEXTS, random_words, with_clashing_columns
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -66,7 +68,8 @@ def test_the_sort_counts_every_frequent_beginning_once(suffixes, min_count):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("max_words", "percent"), [(5, 100), (3, 40)])
-def test_overlapping_and_nested_phrases_in_several_languages(spark, max_words, percent):
+def test_nested_phrases_in_several_languages(spark, monkeypatch, max_words, percent):
+    monkeypatch.setattr(phrase_counts, "_SHORTENED_WORDS", 5)
     chance = random.Random(max_words)
     parts = ["a ", "A ", "b\t", "é ", "É  ", "c", ". ", ",", "\r\n", "x y z ", "p q r s t u "]
     rows = [
@@ -77,6 +80,15 @@ def test_overlapping_and_nested_phrases_in_several_languages(spark, max_words, p
     assert_rows(found, brute_force(rows, 6, max_words, percent))
 
 
+def test_short_forms_are_lossless_even_where_hashes_collide():
+    words = pa.array([f"é{n}" for n in range(12_000)] + [chr(0), "x" * 99]).cast(pa.large_binary())
+    hashes = np.arange(len(words), dtype=np.uint64) % 11_000 + 1
+    shorthand = Shorthand(words[:11_000].cast(pa.string()), hashes[:11_000])
+    short_forms = shorthand.shortened(words, hashes).to_pylist()
+    assert [len(short_forms[at]) for at in (0, 100, 10_999, 11_000)] == [1, 2, 3, 8]
+    assert shorthand.spelt(split_short_forms(pa.array([b"".join(short_forms)]))) == words
+
+
 def test_odd_long_and_repeated_texts(spark):
     rows = [(None, text) for text in ODD_TEXTS * 2] + [("en", "so " * 900_000 + "it ends")] * 2
     found = mine_collocations(with_clashing_columns(texts(spark, rows)), min_count=2)
