@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from bibliolake.llm.columns import column, text_of
 from bibliolake.llm.language import UNDETERMINED
 from bibliolake.llm.phrase_counts import PhraseCounts, count_phrases
-from bibliolake.operators.ranking import top_per_group
+from bibliolake.operators.ranking import top_by_count
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.frames import shuffle_partitions
 from bibliolake.runtime.scratch import stage
 
 _ORDER = "score DESC, a DESC, phrase"
@@ -66,12 +65,11 @@ def mine_collocations(
 def strongest_collocations(collocations: DataFrame, n_per_language: int) -> DataFrame:
     """Each language's first rows by score, count and phrase, with their ``rank`` from 1.
 
-    A language's rows are first narrowed down by all tasks, so none has to sort them all.
+    Scores are first counted in narrow bands, so only the rows that can place are sorted, each
+    within its band.
     """
-    n_heats = shuffle_partitions(collocations.sparkSession)
-    heats = collocations.withColumn("heat", F.pmod(F.hash("phrase"), F.lit(n_heats)))
-    finalists = top_per_group(heats, ["lang", "heat"], _ORDER, n_per_language).drop("place")
-    return top_per_group(finalists, ["lang"], _ORDER, n_per_language).selectExpr(
+    banded = stage(collocations.withColumn("count", F.floor(8 * F.log2(F.col("score") + 1))))
+    return top_by_count(banded, "lang", _ORDER, n_per_language).selectExpr(
         "lang", "bigint(place) AS rank", *collocations.columns[1:]
     )
 
