@@ -20,12 +20,14 @@ from bibliolake.llm.token_records import read_token_records, write_token_records
 from bibliolake.llm.top_k import quantised, top_k_inner_products
 from bibliolake.llm.vocabularies import FileTokenizer, tokenizer_path
 from bibliolake.llm.warc import fetch_records, resolve_revisits, write_warc
+from bibliolake.runtime.frames import scanned_bytes, shuffle_partitions
 from bibliolake.runtime.scratch import scratch_folder, stage
 
 CONTEXT_TOKENS = 512
 END_ID = 2
 PHRASES_PER_LANGUAGE = 2000
 SHARD_BYTES = 16 << 20
+TOKEN_FILE_BYTES = 256 << 20
 
 # Repeating text helps training for about four epochs (Muennighoff et al., 2023).
 MAX_EPOCHS = 4.0
@@ -83,12 +85,17 @@ def token_record_checksums(
     corpus_dir: str,
     output_dir: str | None = None,
     tokenizer_dir: str | None = None,
+    file_bytes: int = TOKEN_FILE_BYTES,
 ) -> DataFrame:
-    """Write all documents as token records, and describe each as it is read back."""
+    """Write all documents as token records, and describe each as it is read back.
+
+    A file holds about ``file_bytes`` of the stored table, or less if that keeps all tasks busy.
+    """
     folder = output_dir or scratch_folder(spark, "token-records")
     tokenizer = FileTokenizer(tokenizer_path("word_bpe_49k.json", tokenizer_dir))
     docs = read_table(spark, corpus_dir, "documents")
-    index = write_token_records(docs, tokenizer, folder, END_ID)
+    n_files = max(scanned_bytes(docs) // file_bytes + 1, shuffle_partitions(spark))
+    index = write_token_records(docs, tokenizer, folder, END_ID, n_files)
     return read_token_records(index, folder, packed=True).selectExpr(
         "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
