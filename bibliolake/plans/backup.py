@@ -43,9 +43,9 @@ def restore_warehouse(spark: SparkSession, dump_dir: str, namespace: str) -> Non
 
     def restore(table: dict) -> None:
         name, schema = table["name"], StructType.fromJson(table["schema"])
-        rows, counted = _counting(read_parquet(spark, schema, f"{dump_dir}/tables/{name}"))
-        warehouse.create_as(name, rows)
-        if (n_rows := counted.get["n_rows"]) != table["n_rows"]:
+        rows = read_parquet(spark, schema, f"{dump_dir}/tables/{name}")
+        n_rows = warehouse.create_as(name, rows, F.expr("count(*) AS n_rows"))["n_rows"]
+        if n_rows != table["n_rows"]:
             raise OSError(f"damaged dump: {name} has {n_rows} rows instead of {table['n_rows']}")
 
     with restoring(spark, namespace, manifest) as warehouse:

@@ -126,9 +126,9 @@ def restore_version(spark: SparkSession, backup_dir: str, version: int, namespac
     def restore(name: str) -> None:
         parts = [rows_from(source, name) for source in tables[name].stored]
         schema = StructType.fromJson(tables[name].schema)
-        rows, digest = _digesting(union_all(parts or [literal_rows(spark, [], schema.toDDL())]))
-        warehouse.create_as(name, rows)
-        if [digest.get[part] for part in _DIGEST] != tables[name].digest:
+        rows = union_all(parts or [literal_rows(spark, [], schema.toDDL())])
+        digest = warehouse.create_as(name, rows, *_digest(_hash(rows, 0), _hash(rows, 1)))
+        if [digest[part] for part in _DIGEST] != tables[name].digest:
             raise OSError(f"damaged backup: {name} is not as it was in version {version}")
 
     with restoring(spark, namespace, entry) as warehouse:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructField
 
 from bibliolake.functions.text import quoted
@@ -147,10 +148,13 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         self._by_bucket(rows).write.insertInto(self.full_name(name), overwrite=True)
 
-    def create_as(self, name: str, rows: DataFrame) -> None:
-        """Create a table with the schema and content of ``rows``, laid out like the others."""
+    def create_as(self, name: str, rows: DataFrame, *measures: Column) -> dict[str, Any]:
+        """Create a table of ``rows``, laid out like the others, and aggregate what is written."""
         partitioning = [BATCH_COLUMN] if BATCH_COLUMN in rows.columns else None
-        self._writer(name, rows).saveAsTable(self.full_name(name), "parquet", None, partitioning)
+        written = Observation()
+        writer = self._writer(name, self._by_bucket(rows).observe(written, *measures))
+        writer.saveAsTable(self.full_name(name), "parquet", partitionBy=partitioning)
+        return written.get
 
     def write_files(self, name: str, rows: DataFrame, folder: str) -> None:
         """Overwrite ``folder`` with files of ``rows`` that are fit to become part of a table."""
@@ -160,7 +164,8 @@ class Warehouse:
         # Spark writes buckets only to a table. Dropping an external one leaves its files.
         passing = self.full_name(f"{_PASSING_TABLE}{uuid.uuid4().hex}")
         try:
-            self._writer(name, rows).saveAsTable(passing, "parquet", "overwrite", path=folder)
+            writer = self._writer(name, self._by_bucket(rows))
+            writer.saveAsTable(passing, "parquet", "overwrite", path=folder)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {passing}")
 
@@ -194,7 +199,7 @@ class Warehouse:
         if name not in LAYOUTS or not (n_buckets := self.n_buckets):
             return rows.write
         key = LAYOUTS[name].parent_column
-        return self._by_bucket(rows).write.bucketBy(n_buckets, key).sortBy(key)
+        return rows.write.bucketBy(n_buckets, key).sortBy(key)
 
     @property
     def _buckets_file(self) -> str:
