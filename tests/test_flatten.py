@@ -1,5 +1,6 @@
 """Hand-written records and the rows that they give. The malformed lines are made up."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -143,10 +144,13 @@ def test_an_object_gives_a_row_if_it_has_any_key(flattened):
 
 def test_a_parent_publisher_object_is_kept_as_compact_json(flattened):
     parents = ["P0 \\uD83D", {"id": "P0", "name": "é 𝛼"}]
-    records = ({"id": f"P{n}", "parent_publisher": parent} for n, parent in enumerate(parents, 1))
-    assert rows_of(flattened("publishers", *records), "id", "parent_publisher") == [
+    records = [{"id": f"P{n}", "parent_publisher": parent} for n, parent in enumerate(parents, 1)]
+    lines = [json.dumps(record, ensure_ascii=False) for record in records]
+    escaped = {**records[1], "id": "P3"}
+    assert rows_of(flattened("publishers", *lines, escaped), "id", "parent_publisher") == [
         ("P1", "P0 \\uD83D"),
         ("P2", '{"id":"P0","name":"é 𝛼"}'),
+        ("P3", json.dumps(parents[1], separators=(",", ":"))),
     ]
 
 
