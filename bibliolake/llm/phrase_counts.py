@@ -55,14 +55,14 @@ WORDS_PER_BUCKET = 1 << 20
 # The sample has no bearing on any count. A phrase is hot if it would fill a quarter of a bucket.
 _SAMPLED_SHARE, _LEAST_SAMPLED, _HOT_SHARE = 1 / 512, 4, 0.25
 
-# 32 MB of hashes at most. With this many hot phrases, no other starts a millionth of the suffixes.
+# A hot phrase must also be one in this many of the sample, which limits their hashes to 32 MB.
 _MAX_HOT_PHRASES = 1 << 22
 
 # 8 MB. A fuller bit set lets more rare words through, which costs time but changes no count.
 _WORD_BITS = 1 << 26
 
-# Words beyond either bound are spelt out in the shuffle.
-_SHORTENED_WORDS, _SHORTENED_BYTES = 1 << 18, 32
+# A word is shortened if it is one in so many, and has at most so many bytes: 32 MB of them at most.
+_SHORTENED_WORDS, _SHORTENED_BYTES = 1 << 20, 32
 
 _SPARK_HASH_SEED = 42
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -94,21 +94,23 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int) -> PhraseCou
         raise ValueError("min_count must be positive, and max_words from 2 to 255")
     spark = texts.sparkSession
     ship_library(spark)
-    census = stage(
+    census, sampled = stage_measured(
         texts.mapInArrow(lambda batches: _take_census(batches, max_words), _CENSUS)
         .groupBy("lang", "phrase", "sampled")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count")),
+        n="coalesce(sum(nvl2(sampled, count, 0)), 0)",
     )
     words = census.where("phrase IS NOT NULL").drop("sampled")
-    totals, largest = stage_measured(
-        words.groupBy("lang").agg(F.sum("count").alias("n")), n="coalesce(max(n), 0)"
+    totals, sizes = stage_measured(
+        words.groupBy("lang").agg(F.sum("count").alias("n")),
+        largest="coalesce(max(n), 0)",
+        total="coalesce(sum(n), 0)",
     )
-    words = words.where(F.col("count") >= min_count)
-    n_tasks = planned_tasks(spark)
-    n_buckets = n_tasks * (largest["n"] // (n_tasks * WORDS_PER_BUCKET) + 1)
-    hot = _hot_phrases(census, _HOT_SHARE * largest["n"] / n_buckets)
+    words, n_tasks = words.where(F.col("count") >= min_count), planned_tasks(spark)
+    n_buckets = n_tasks * (sizes["largest"] // (n_tasks * WORDS_PER_BUCKET) + 1)
+    hot = _hot_phrases(census, sampled["n"], _HOT_SHARE * sizes["largest"] / n_buckets)
     router = spark.sparkContext.broadcast(
-        SuffixRouter(_bit_set(words), _shorthand(words), hot, n_buckets, max_words)
+        SuffixRouter(_bit_set(words), _shorthand(words, sizes["total"]), hot, n_buckets, max_words)
     )
 
     def count_bucket(blocks):
@@ -126,25 +128,20 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int) -> PhraseCou
     return PhraseCounts(words, stage(phrases), totals)
 
 
-def _hot_phrases(census: DataFrame, least_count: float) -> np.ndarray:
-    hottest = (
-        census.where("sampled IS NOT NULL")
-        .where(F.col("count") >= max(least_count * _SAMPLED_SHARE, _LEAST_SAMPLED))
-        .orderBy(F.desc("count"))
-    )
-    hashes = hottest.limit(min(hottest.count(), _MAX_HOT_PHRASES)).select("sampled").toArrow()
+def _hot_phrases(census: DataFrame, n_sampled: int, least_count: float) -> np.ndarray:
+    least = max(least_count * _SAMPLED_SHARE, _LEAST_SAMPLED, n_sampled / _MAX_HOT_PHRASES)
+    hashes = census.where(f"sampled IS NOT NULL AND count >= {least}").select("sampled").toArrow()
     return np.sort(hashes["sampled"].to_numpy().view(np.uint64))
 
 
-def _shorthand(words: DataFrame) -> Shorthand:
+def _shorthand(words: DataFrame, n_words: int) -> Shorthand:
     commonest = (
-        words.where(F.octet_length("phrase") <= _SHORTENED_BYTES)
-        .groupBy("phrase")
+        words.where(F.col("count") >= n_words / _SHORTENED_WORDS)
+        .where(F.octet_length("phrase") <= _SHORTENED_BYTES)
+        .groupBy("phrase", F.xxhash64("phrase").alias("hash"))
         .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"))
-        .limit(_SHORTENED_WORDS)
-        .select("phrase", F.xxhash64("phrase").alias("hash"))
         .toArrow()
+        .sort_by([("count", "descending")])
     )
     return Shorthand(commonest["phrase"], commonest["hash"].to_numpy().view(np.uint64))
 

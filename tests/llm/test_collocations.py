@@ -69,7 +69,7 @@ def test_the_sort_counts_every_frequent_beginning_once(suffixes, min_count):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("max_words", "percent"), [(5, 100), (3, 40)])
 def test_nested_phrases_in_several_languages(spark, monkeypatch, max_words, percent):
-    monkeypatch.setattr(phrase_counts, "_SHORTENED_WORDS", 5)
+    monkeypatch.setattr(phrase_counts, "_SHORTENED_WORDS", 30)
     chance = random.Random(max_words)
     parts = ["a ", "A ", "b\t", "é ", "É  ", "c", ". ", ",", "\r\n", "x y z ", "p q r s t u "]
     rows = [
