@@ -2,7 +2,8 @@
 
 A dump is one Parquet folder per table and a manifest with their schemas and row counts. The
 manifest is written last, so a dump that was interrupted cannot be restored by mistake. It also
-holds the journal of a resumable load, so that the load can go on in the restored namespace.
+holds the journals of resumable loads and salvages, so that they can go on in the restored
+namespace.
 """
 
 from __future__ import annotations
@@ -54,13 +55,15 @@ def restore_warehouse(spark: SparkSession, dump_dir: str, namespace: str) -> Non
 
 def finished_state(warehouse: Warehouse) -> tuple[dict[str, DataFrame], dict]:
     """All tables without any unfinished batch, and the settings that `restoring` needs."""
+    warehouse.finish_salvage()
     if not (tables := warehouse.tables()):
         raise ValueError(f"{warehouse.namespace} has no tables to copy")
     batches = warehouse.journal.entries() if warehouse.is_batched else None
     for name, table in tables.items():
         if batches is not None and BATCH_COLUMN in table.columns:
             tables[name] = table.where(f"{BATCH_COLUMN} < {len(batches)}")
-    return tables, {"batches": batches, "n_buckets": warehouse.n_buckets}
+    salvages = warehouse.salvages.journal.entries()
+    return tables, {"batches": batches, "salvages": salvages, "n_buckets": warehouse.n_buckets}
 
 
 @contextmanager
@@ -72,6 +75,8 @@ def restoring(spark: SparkSession, namespace: str, settings: Mapping) -> Iterato
     yield warehouse.create_tables([], settings["batches"] is not None, settings.get("n_buckets"))
     for number, entry in enumerate(settings["batches"] or []):
         warehouse.journal.record(number, entry)
+    for number, entry in enumerate(settings.get("salvages", [])):
+        warehouse.salvages.journal.record(number, entry)
 
 
 def _manifest(dump_dir: str) -> str:

@@ -29,6 +29,7 @@ from bibliolake.plans.screening import REJECTED, screen
 from bibliolake.runtime.frames import literal_rows, scanned_bytes
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.scratch import computed_once, read_parquet, store
+from bibliolake.runtime.storage import Storage
 from bibliolake.runtime.waves import in_waves
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources.csv_folder import list_csv_units, read_csv_records, surveyed
@@ -110,14 +111,17 @@ def salvage_report(spark: SparkSession, namespace: str) -> DataFrame:
 def quarantined_records(spark: SparkSession, namespace: str) -> DataFrame:
     """Each ``record`` that could not be salvaged, with its place and what is wrong with it."""
     folder = f"{Warehouse(spark, namespace).location}/{_QUARANTINE}"
-    return read_parquet(spark, _QUARANTINE_SCHEMA, folder)
+    if not Storage(spark, folder).exists(folder):
+        return literal_rows(spark, [], _QUARANTINE_SCHEMA)
+    # A file is salvaged anew once its table has been replaced.
+    return read_parquet(spark, _QUARANTINE_SCHEMA, folder).distinct()
 
 
 def _salvaged_files(warehouse: Warehouse) -> dict[str, list]:
     """The files whose rows are in the tables, once a salvage that was stopped has been finished."""
-    drafts, files = warehouse.salvages, {}
-    run_all(warehouse.spark, warehouse.refresh, LAYOUTS.keys() & drafts.recover())
-    for entry in drafts.journal.entries():
+    warehouse.finish_salvage()
+    files = {}
+    for entry in warehouse.salvages.journal.entries():
         emptied = entry.get("replaced_tables", [])
         files = {name: outcome for name, outcome in files.items() if outcome[0] not in emptied}
         files |= entry.get("files", {})

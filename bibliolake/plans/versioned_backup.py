@@ -8,7 +8,7 @@ are divided among files. A version stores only the buckets whose digest is new::
     version=<n>/buckets/          every bucket's digest, and the version that stores its rows
     version=<n>/tables/<table>/   the rows of the buckets that have changed
 
-No row is shuffled, either to back up or to restore, and no earlier version is ever touched. The
+A backup shuffles only digests and a restore nothing, and no earlier version is ever touched. The
 hashes guard against accidents, not against someone who crafts rows to collide.
 """
 

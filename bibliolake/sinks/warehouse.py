@@ -109,10 +109,15 @@ class Warehouse:
         """The additions of rows from rejected files."""
         return Drafts(self.spark, self.location, f"{self.location}/_salvages")
 
+    def finish_salvage(self) -> None:
+        """Add the rest of the rows of a salvage that was stopped after it was put on record."""
+        for name in LAYOUTS.keys() & self.salvages.recover():
+            self.refresh(name)
+
     def forget_salvages(self, names: Iterable[str]) -> None:
         """Put on record that tables are being replaced, so their files may be salvaged again."""
         if (journal := self.salvages.journal).numbers():
-            self.salvages.recover()
+            self.finish_salvage()
             journal.append({"replaced_tables": list(names)})
 
     @property

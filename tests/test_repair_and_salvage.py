@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from bibliolake.plans.backup import dump_warehouse, restore_warehouse
 from bibliolake.plans.load import load_csv
 from bibliolake.plans.salvage import quarantined_records, salvage_csv
 from bibliolake.runtime.drafts import Drafts
@@ -45,6 +46,15 @@ def test_good_and_mendable_records_are_added_once(spark, csv_dir, namespace):
     load_csv(spark, csv_dir, namespace, tables=[YEARS], replace=True)
     salvage_csv(spark, csv_dir, namespace)
     assert stored(spark, namespace) == ALL_ROWS
+    assert quarantined_records(spark, namespace).count() == len(BAD)
+
+
+def test_a_restored_copy_is_not_salvaged_again(spark, tmp_path, csv_dir, namespace, new_namespace):
+    salvage_csv(spark, csv_dir, namespace)
+    dump_warehouse(spark, namespace, str(tmp_path / "dump"))
+    restore_warehouse(spark, str(tmp_path / "dump"), copy := new_namespace())
+    salvage_csv(spark, csv_dir, copy)
+    assert stored(spark, copy) == ALL_ROWS and quarantined_records(spark, copy).isEmpty()
 
 
 def test_a_salvage_stopped_before_or_after_its_entry_doubles_nothing(
