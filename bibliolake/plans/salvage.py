@@ -32,7 +32,7 @@ from bibliolake.runtime.scratch import computed_once, read_parquet, store
 from bibliolake.runtime.storage import Storage
 from bibliolake.runtime.waves import in_waves
 from bibliolake.sinks.warehouse import Warehouse
-from bibliolake.sources.csv_folder import list_csv_units, read_csv_records, surveyed
+from bibliolake.sources.csv_folder import inspected, list_csv_units, read_csv_records
 
 _FATES = ("intact", "mended", "quarantined")
 _QUARANTINE = "_quarantine/csv"
@@ -56,7 +56,7 @@ def salvage_csv(
         with screen(spark, wave) as screening:
             verdicts = zip(wave, screening.outcomes)
             rejected = [unit for unit, outcome in verdicts if outcome.status == REJECTED]
-        records = past_headers(read_csv_records(spark, surveyed(spark, rejected)))
+        records = past_headers(read_csv_records(spark, inspected(spark, rejected)))
         names = F.lit([unit.name for unit in rejected]).cast("array<string>")
         records = records.withColumn("file_name", names[F.col("unit_no")])
         salvage_records(records, {unit.name: unit.table for unit in rejected}, namespace)

@@ -12,7 +12,7 @@ from bibliolake.operators.csv_checks import past_headers, violations_in_record,
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.frames import literal_rows, union_all
 from bibliolake.sources.archive import Archive
-from bibliolake.sources.csv_folder import list_csv_units, read_csv_records, surveyed
+from bibliolake.sources.csv_folder import inspected, list_csv_units, read_csv_records
 
 _COLUMNS = ("file_name", "record_no", "column_name", "table_name", "problem", "field_text")
 
@@ -26,7 +26,7 @@ def csv_folder_violations(spark: SparkSession, csv_dir: str) -> DataFrame:
 
     A file that cannot be cut into records has one row, ``unreadable``, that says why.
     """
-    units = surveyed(spark, list_csv_units(spark, csv_dir))
+    units = inspected(spark, list_csv_units(spark, csv_dir))
     unreadable = literal_rows(
         spark,
         [(unit.name, unit.table, "unreadable", unit.fault) for unit in units if unit.fault],

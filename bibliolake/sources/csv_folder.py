@@ -31,7 +31,7 @@ MAX_RECORD_BYTES = 512 << 20
 class CsvUnit:
     """Files that stand or fall together. ``table`` is None if their name fits no table.
 
-    `surveyed` finds the ``fault`` for which they cannot be read, and those with ``open_headers``.
+    `inspected` finds the ``fault`` for which they cannot be read, and those with ``open_headers``.
     """
 
     name: str
@@ -82,7 +82,7 @@ def _folder_units(storage: Storage, table: Entry) -> Iterator[CsvUnit]:
             yield CsvUnit(f"{table.name}/{shard.name}", table.name, parts)
 
 
-def surveyed(
+def inspected(
     spark: SparkSession, units: Sequence[CsvUnit], buffer_bytes: int = BUFFER_BYTES
 ) -> list[CsvUnit]:
     """``units`` with what must be known before files of unknown origin are cut into records.
@@ -91,7 +91,7 @@ def surveyed(
     rows, so neither the size of the files nor the number of damaged ones makes a difference.
     """
 
-    def survey(packed: Iterator[bytes]) -> Framing | None:
+    def inspect(packed: Iterator[bytes]) -> Framing | None:
         try:
             return framing_of(unpacked(packed, buffer_bytes))
         except DamagedGzip:
@@ -107,7 +107,7 @@ def surveyed(
         return replace(unit, open_headers=frozenset(open_headers))
 
     files = [file for unit in units if unit.table for file in unit.files]
-    found = digest_files(spark, files, survey, buffer_bytes)
+    found = digest_files(spark, files, inspect, buffer_bytes)
     return [judged(unit) if unit.table else unit for unit in units]
 
 

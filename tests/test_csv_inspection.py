@@ -1,4 +1,4 @@
-"""The survey of gzip CSV files, at every buffer size. The damaged files are made up."""
+"""The inspection of gzip CSV files, at every buffer size. The damaged files are made up."""
 
 import gzip
 import random
@@ -17,7 +17,7 @@ from bibliolake.quality.csv_files import csv_folder_violations
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources import csv_folder, text_files
 from bibliolake.sources.byte_streams import DamagedGzip, unpacked
-from bibliolake.sources.csv_folder import list_csv_units, surveyed
+from bibliolake.sources.csv_folder import inspected, list_csv_units
 from tests.support.builders import write_files
 from tests.support.compare import rows_of
 from tests.support.scale import count_jobs
@@ -80,7 +80,7 @@ def test_the_verdict_on_a_file_is_the_same_at_every_buffer_size(spark, tmp_path,
     files = {f"{TAGS}_{n}.csv.gz": body for n, body in enumerate(bodies)}
     units = list_csv_units(spark, write_files(tmp_path, files))
     for size in (1, 13, 280, 1 << 20):
-        found = [(bool(u.open_headers), bool(u.fault)) for u in surveyed(spark, units, size)]
+        found = [(bool(u.open_headers), bool(u.fault)) for u in inspected(spark, units, size)]
         assert found == [(True, False), (False, False), (False, False), (False, True)]
 
 
@@ -130,7 +130,7 @@ def test_a_store_that_only_hadoop_reaches_gets_the_same_verdicts(spark, tmp_path
     hadoop.set(link, tmp_path.as_uri())
     try:
         for folder in (str(tmp_path), "viewfs://export/csv"):
-            units = surveyed(spark, list_csv_units(spark, folder))
+            units = inspected(spark, list_csv_units(spark, folder))
             found = [(bool(unit.open_headers), bool(unit.fault)) for unit in units]
             assert found == [(True, False), (False, False), *[(False, True)] * 7]
     finally:

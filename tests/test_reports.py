@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from bibliolake.analytics import collaboration, impact
+from bibliolake.operators import pair_totals
 from bibliolake.reports import REPORTS
 from tests.support.builders import archive_of, authorship, data_file, write_archive
 from tests.support.compare import assert_rows, rows_of
@@ -243,13 +244,13 @@ def test_a_key_is_profiled_as_present_null_or_absent(spark, catalogue):
 def test_a_team_on_many_works_is_paired_once(spark, tmp_path, monkeypatch):
     team = [authorship(f"A{n}") for n in range(100)]
     works = [{"id": f"W{n}", "publication_year": 2000 + n, "authorships": team} for n in range(33)]
-    pair, n_paired = collaboration.recurring_pairs, []
+    pair, n_paired = pair_totals._expanded, []
 
     def counting(*arguments, **options):
         n_paired.append((pairs := pair(*arguments, **options)).count())
         return pairs
 
-    monkeypatch.setattr(collaboration, "recurring_pairs", counting)
+    monkeypatch.setattr(pair_totals, "_expanded", counting)
     pairs = collaboration.coauthor_pairs(spark, archive_of(tmp_path, works=works))
     assert_rows(pairs.drop("author_a", "author_b"), [(33, 1 / 3, 2000, 2032)] * 4950)
     assert n_paired == [4950]
