@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -13,6 +15,13 @@ from pyspark.sql import DataFrame
 
 from bibliolake.runtime.task_files import send_with_tasks
 
+_FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^",\n]*)'
+_WELL_QUOTED = re.compile(rf"{_FIELD}(?:,{_FIELD})*\r?".encode())
+
+_RECORDS_PER_BATCH = 4096
+
+_Batches = Iterator[pa.RecordBatch]
+
 
 def lines_to_records(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     """Make each ``line`` a whole record, and ``line_no`` its number in its file, from 1.
@@ -23,10 +32,55 @@ def lines_to_records(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame
     only the record that is open at the end of a batch is held. The integer ``file_columns`` tell
     one file from the next, and ``header_is_open`` is the file's verdict from `csv_framing`.
     """
+    return _file_by_file(lines, file_columns, _file_records)
+
 
-    def partition_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def lines_to_likely_records(
+    lines: DataFrame, file_columns: Sequence[str], max_record_bytes: int
+) -> DataFrame:
+    """As `lines_to_records`, for files in which a stray quote must not spoil the records after it.
+
+    A line that leaves a quote open is joined with those up to the next such line only if that gives
+    a record whose quotes enclose whole fields, within ``max_record_bytes``. Otherwise each of them
+    is a record by itself, and the last may open another. This looks at every line in Python.
+    """
+    return _file_by_file(lines, file_columns, partial(_likely_records, max_record_bytes))
+
+
+def likely_texts(lines: Iterable[bytes], max_record_bytes: int) -> Iterator[bytes]:
+    """The records of `lines_to_likely_records` for the lines of one file."""
+    held, n_bytes = [], 0
+    for line in lines:
+        is_odd, n_bytes = line.count(b'"') % 2, n_bytes + 1 + len(line)
+        fits = held and n_bytes <= max_record_bytes
+        if fits and not is_odd:
+            held.append(line)
+        elif fits and _WELL_QUOTED.fullmatch(record := b"\n".join([*held, line])):
+            yield record
+            held = []
+        else:
+            yield from held if is_odd else [*held, line]
+            held, n_bytes = [line] * is_odd, len(line)
+    yield from held
+
+
+def _likely_records(max_record_bytes: int, batches: _Batches) -> _Batches:
+    first = next(batches)
+    raw = (batch["line"].cast(pa.large_binary()).to_pylist() for batch in chain([first], batches))
+    texts, n_records = likely_texts(chain.from_iterable(raw), max_record_bytes), 0
+    while some := list(islice(texts, _RECORDS_PER_BATCH)):
+        # A view, unlike a cast, lets bytes that are not UTF-8 through to be judged.
+        lines = pa.array(some, pa.large_binary()).view(pa.large_string()).cast(first["line"].type)
+        yield _as_records(first, lines, n_records)
+        n_records += len(some)
+
+
+def _file_by_file(
+    lines: DataFrame, file_columns: Sequence[str], cut: Callable[[_Batches], _Batches]
+) -> DataFrame:
+    def partition_records(batches: _Batches) -> _Batches:
         for _, pieces in groupby(_by_file(batches, file_columns), itemgetter(0)):
-            yield from _file_records(batch for _, batch in pieces)
+            yield from cut(batch for _, batch in pieces)
 
     return lines.mapInArrow(partition_records, lines.schema)
 
@@ -41,7 +95,7 @@ def _by_file(
             yield tuple(keys[start]), batch[start:end]
 
 
-def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file_records(batches: _Batches) -> _Batches:
     held, n_quotes, n_records = [], 0, 0
     for batch in batches:
         counted = n_quotes + np.cumsum(pc.count_substring(batch["line"], '"').to_numpy())
@@ -59,13 +113,16 @@ def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _joined(pieces: list[pa.RecordBatch], ends: np.ndarray, n_before: int) -> pa.RecordBatch:
     lines = pa.concat_batches(pieces) if len(pieces) > 1 else pieces[0]
     offsets, texts = np.append(0, ends).astype(np.int32), lines["line"]
-    records, by_record = lines.take(offsets[:-1]), pa.ListArray.from_arrays(offsets, texts)
-    replacements = {
-        "line_no": pa.array(np.arange(1, len(ends) + 1, dtype=np.int64) + n_before),
-        "line": pc.binary_join(by_record, pa.scalar("\n", texts.type)),
-    }
-    columns = [replacements.get(name, records[name]) for name in lines.schema.names]
-    return pa.RecordBatch.from_arrays(columns, schema=lines.schema)
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, texts), pa.scalar("\n", texts.type))
+    return _as_records(lines, joined, n_before)
+
+
+def _as_records(lines: pa.RecordBatch, texts: pa.Array, n_before: int) -> pa.RecordBatch:
+    """``texts``, numbered, with the columns that all ``lines`` of their file have in common."""
+    own = {"line_no": np.arange(1, len(texts) + 1) + n_before, "line": texts}
+    labels = (name for name in lines.schema.names if name not in own)
+    columns = own | {name: pa.repeat(lines[name][0], len(texts)) for name in labels}
+    return pa.record_batch(columns, schema=lines.schema)
 
 
 send_with_tasks(__name__)

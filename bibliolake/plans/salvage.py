@@ -47,8 +47,8 @@ def salvage_csv(
 ) -> DataFrame:
     """Salvage the files of a folder that `load_csv` has rejected, and return `salvage_report`.
 
-    In a file, a record that leaves a quote open runs on to the next line that closes one, and is
-    quarantined with those lines. Nothing is taken from a file that is damaged as gzip.
+    A line with a stray quote is quarantined by itself, unless a later line closes that quote just
+    where a field could end. Nothing is taken from a file that is damaged as gzip.
     """
     salvaged = _salvaged_files(Warehouse(spark, namespace))
     units = [unit for unit in list_csv_units(spark, csv_dir) if unit.name not in salvaged]
@@ -56,9 +56,9 @@ def salvage_csv(
         with screen(spark, wave) as screening:
             verdicts = zip(wave, screening.outcomes)
             rejected = [unit for unit, outcome in verdicts if outcome.status == REJECTED]
-        records = past_headers(read_csv_records(spark, inspected(spark, rejected)))
+        records = read_csv_records(spark, inspected(spark, rejected), despite_stray_quotes=True)
         names = F.lit([unit.name for unit in rejected]).cast("array<string>")
-        records = records.withColumn("file_name", names[F.col("unit_no")])
+        records = past_headers(records).withColumn("file_name", names[F.col("unit_no")])
         salvage_records(records, {unit.name: unit.table for unit in rejected}, namespace)
     return salvage_report(spark, namespace)
 

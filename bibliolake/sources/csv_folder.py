@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bibliolake.functions.csv_text import table_key_of, without_carriage_return
 from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.csv_framing import Framing, framing_of
-from bibliolake.operators.csv_records import lines_to_records
+from bibliolake.operators.csv_records import lines_to_likely_records, lines_to_records
 from bibliolake.runtime.storage import Entry, Storage
 from bibliolake.sources.byte_streams import BUFFER_BYTES, DamagedGzip, digest_files, unpacked
 from bibliolake.sources.manifest import ExportManifest
@@ -26,6 +26,8 @@ from bibliolake.sources.text_files import read_text_files
 # The most that a task can hold of one record.
 MAX_RECORD_BYTES = 512 << 20
 
+_DAMAGED = "cannot be read to its end as gzip"
+
 
 @dataclass(frozen=True)
 class CsvUnit:
@@ -99,7 +101,7 @@ def inspected(
 
     def judged(unit: CsvUnit) -> CsvUnit:
         if not all(found[file] for file in unit.files):
-            return replace(unit, fault="cannot be read to its end as gzip")
+            return replace(unit, fault=_DAMAGED)
         framings = {file: Framing(*found[file]) for file in unit.files}
         if any(framing.longest_record > MAX_RECORD_BYTES for framing in framings.values()):
             return replace(unit, fault=f"a record or open quote runs over {MAX_RECORD_BYTES} bytes")
@@ -111,24 +113,30 @@ def inspected(
     return [judged(unit) if unit.table else unit for unit in units]
 
 
-def read_csv_records(spark: SparkSession, units: Sequence[CsvUnit]) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession, units: Sequence[CsvUnit], despite_stray_quotes: bool = False
+) -> DataFrame:
     """The records, headers included, of the routed ``units`` in which no fault has been found.
 
     The columns are ``unit_no`` (the position in ``units``), ``part_no`` (that of the file in its
     unit), ``table_name``, ``record_no`` (1 for a file's header) and ``csv_text``.
+
+    ``despite_stray_quotes`` cuts them by `lines_to_likely_records`, so that only damage is a fault.
     """
+
+    def cut(lines: DataFrame) -> DataFrame:
+        if despite_stray_quotes:
+            return lines_to_likely_records(lines, ["unit_no", "part_no"], MAX_RECORD_BYTES)
+        return lines_to_records(lines, ["unit_no", "part_no"])
+
     labels = {
         file: (unit_no, part_no, unit.table, file in unit.open_headers)
         for unit_no, unit in enumerate(units)
         for part_no, file in enumerate(unit.files)
-        if unit.table and not unit.fault
+        if unit.table and (unit.fault != _DAMAGED if despite_stray_quotes else not unit.fault)
     }
-    records = read_text_files(
-        spark,
-        labels,
-        "unit_no int, part_no int, table_name string, header_is_open boolean",
-        in_file_order=lambda lines: lines_to_records(lines, ["unit_no", "part_no"]),
-    )
+    schema = "unit_no int, part_no int, table_name string, header_is_open boolean"
+    records = read_text_files(spark, labels, schema, in_file_order=cut)
     return records.selectExpr(
         "* EXCEPT (header_is_open, line_no, line)",
         "line_no AS record_no",

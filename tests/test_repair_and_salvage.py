@@ -1,15 +1,22 @@
 """Repairing loaded tables and salvaging rejected files. The faulty records are made up."""
 
+import csv
+import gzip
+import io
 from unittest.mock import Mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from bibliolake.operators.csv_records import likely_texts
 from bibliolake.plans.backup import dump_warehouse, restore_warehouse
 from bibliolake.plans.load import load_csv
 from bibliolake.plans.salvage import quarantined_records, salvage_csv
 from bibliolake.runtime.drafts import Drafts
 from bibliolake.runtime.storage import Storage
 from bibliolake.sinks.warehouse import Warehouse
+from bibliolake.sources import csv_folder
 from bibliolake.updates.repair import repair_warehouse
 from tests.support.builders import write_files
 from tests.support.compare import assert_rows, rows_of
@@ -49,6 +56,29 @@ def test_good_and_mendable_records_are_added_once(spark, csv_dir, namespace):
     assert quarantined_records(spark, namespace).count() == len(BAD)
 
 
+@settings(max_examples=300)
+@given(st.lists(st.lists(st.text('a,"\r\n', max_size=5), min_size=2, max_size=3), max_size=5))
+def test_sound_records_are_cut_the_same_when_stray_quotes_are_expected(rows):
+    def record(row):
+        csv.writer(text := io.StringIO()).writerow(row)
+        return text.getvalue().removesuffix("\n").encode()
+
+    records = list(map(record, rows))
+    assert list(likely_texts((line for r in records for line in r.split(b"\n")), 99)) == records
+
+
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path, namespace, monkeypatch):
+    monkeypatch.setattr(csv_folder, "MAX_RECORD_BYTES", 100)
+    lines = [b'"h', b'W1,"stray', b"W2,plain", b'W3,"two\nlines"', b"W4,\xff", b'W5,"stray']
+    content = b"\n".join([*lines, *[b"W6,far"] * 20_000])
+    (tmp_path / "works_related_works.csv.gz").write_bytes(gzip.compress(content))
+    assert rows_of(salvage_csv(spark, str(tmp_path), namespace))[0][2:] == (20_002, 0, 3)
+    kept = Warehouse(spark, namespace).table("works_related_works").distinct()
+    assert rows_of(kept) == [("W2", "plain"), ("W3", "two\nlines"), ("W6", "far")]
+    problems = rows_of(quarantined_records(spark, namespace), "record_no", "problem")
+    assert problems == [(2, "shape"), (5, "encoding"), (6, "shape")]
+
+
 def test_a_restored_copy_is_not_salvaged_again(spark, tmp_path, csv_dir, namespace, new_namespace):
     salvage_csv(spark, csv_dir, namespace)
     dump_warehouse(spark, namespace, str(tmp_path / "dump"))
