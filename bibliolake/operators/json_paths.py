@@ -36,11 +36,9 @@ def count_json_paths(lines: DataFrame, is_dictionary: str = "false") -> DataFram
     records = lines.where(rf"line RLIKE r'\A\s*\{{' AND {is_json('line')}").selectExpr(
         *groups, f"explode(array(try_parse_json({with_short_integers('line')}))) AS root"
     )
-    unreadable = f"named_struct('path', '{ROOT}.*', 'type', 'unreadable')"
     records = records.selectExpr(
         *groups,
-        f"""concat(array(named_struct('path', '{ROOT}', 'type', 'object')),
-                   if(root IS NULL, array({unreadable}), array())) AS found""",
+        f"array_compact(array('object {ROOT}', nvl2(root, NULL, 'unreadable {ROOT}.*'))) AS found",
         f"""array(named_struct('path', '{ROOT}', 'members', CAST(root AS {_MEMBERS}),
                                'elements', CAST(NULL AS {_ELEMENTS}))) AS unopened""",
     )
@@ -49,20 +47,25 @@ def count_json_paths(lines: DataFrame, is_dictionary: str = "false") -> DataFram
         for _ in range(LEVELS_PER_SCAN):
             records = _one_level_deeper(records, groups, is_dictionary)
         counts = _counts(records, groups)
-        counts, measured = stage_measured(counts, n_deeper="count_if(path IS NULL)")
-        scans.append(counts.where("path IS NOT NULL"))
+        counts, measured = stage_measured(counts, n_deeper="count_if(value IS NULL)")
+        scans.append(counts.where("value IS NOT NULL"))
         if not measured["n_deeper"]:
             break
         records = stage(records.where("size(unopened) > 0"))
     return (
         union_all(scans)
-        .groupBy(*groups, F.col("path").alias("json_path"), F.col("type").alias("json_type"))
+        .withColumn("json_path", F.expr("substr(value, instr(value, ' ') + 1)"))
+        .groupBy(*groups, "json_path", F.expr("substring_index(value, ' ', 1) AS json_type"))
         .agg(*(F.sum(name).alias(name) for name in ("n_values", "n_records")))
     )
 
 
 def _one_level_deeper(records: DataFrame, groups: list[str], is_dictionary: str) -> DataFrame:
-    """Open each record's ``unopened`` containers, and add what they hold to those ``found``."""
+    """Open each record's ``unopened`` containers, and add what they hold to those ``found``.
+
+    A value is found as its type, a space and its path. Spark tells strings apart by hashing, but
+    would compare every struct of a list with every other.
+    """
     key = f"if({is_dictionary}, '*', member.key)"
     children = f"""flatten(transform(unopened, node -> coalesce(
         transform(map_entries(node.members),
@@ -76,25 +79,26 @@ def _one_level_deeper(records: DataFrame, groups: list[str], is_dictionary: str)
         'value', child.value))"""
     kind = """CASE WHEN node.members IS NOT NULL THEN 'object'
                    WHEN node.elements IS NOT NULL THEN 'list'
-                   ELSE decode(coalesce(schema_of_variant(node.value), 'VOID'), 'STRING', 'string',
-                       'BIGINT', 'integer', 'BOOLEAN', 'boolean', 'VOID', 'null', 'decimal') END"""
+                   ELSE coalesce(map('STRING', 'string', 'BIGINT', 'integer', 'BOOLEAN', 'boolean',
+                       'VOID', 'null')[nvl(schema_of_variant(node.value), 'VOID')], 'decimal')
+              END"""
     # Behind a generator, a level is worked out once and not copied into all that refers to it.
     return records.selectExpr(*groups, "found", f"explode(array({nodes})) AS nodes").selectExpr(
         *groups,
-        f"concat(found, transform(nodes, node -> struct(node.path, {kind} AS type))) AS found",
+        f"concat(found, transform(nodes, node -> {kind} || ' ' || node.path)) AS found",
         """transform(filter(nodes, node -> node.members IS NOT NULL OR node.elements IS NOT NULL),
                      node -> struct(node.path, node.members, node.elements)) AS unopened""",
     )
 
 
 def _counts(records: DataFrame, groups: list[str]) -> DataFrame:
-    """Count the records that are fully opened. Each of the others counts under a null path."""
+    """Count the records that are fully opened. Each of the others counts under a null value."""
     distinct = records.selectExpr("*", "array_distinct(found) AS kinds")
     listed = "if(size(unopened) = 0, concat(kinds, found), NULL)"
     return (
         distinct.selectExpr(*groups, "size(kinds) AS n_kinds", f"{listed} AS listed")
         .selectExpr(*groups, "n_kinds", "posexplode_outer(listed) AS (place, value)")
-        .groupBy(*groups, "value.path", "value.type")
+        .groupBy(*groups, "value")
         .agg(
             F.expr("count_if(place >= n_kinds) AS n_values"),
             F.expr("count_if(place < n_kinds) AS n_records"),
