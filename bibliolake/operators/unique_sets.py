@@ -3,8 +3,10 @@
 Sets are tried in order of size, and only if all their subsets have failed. A set fails when two
 rows agree in it. Those rows usually agree in further columns too, and so refute every subset of all
 the columns that they agree in (Papenbrock and Naumann, 2017). Most sets are settled by such
-witnesses without a look at the data. The others of a level are tested together, exactly, on all
-rows.
+witnesses without a look at the data. The others of a level are tested together, on all rows.
+
+A test shuffles one hash for each row and set. Where no hash repeats, the set is certainly unique.
+Where some do, only the rows behind a few of them are compared, so the answer is exact either way.
 
 A set of columns is a bit mask here.
 """
@@ -19,26 +21,27 @@ from pyspark.sql import functions as F
 # The search, and the witnesses that reach the driver, grow with two to the power of the columns.
 MAX_COLUMNS = 20
 
+# The repeated hashes that a test broadcasts to fetch their rows, though at least one for each set.
+_SUSPECTS_PER_TEST = 1 << 14
+
 
 def minimal_unique_sets(rows: DataFrame) -> list[list[str]]:
     """Every non-empty set of columns in which no two different rows agree, and no smaller one.
 
-    Null equals null. ``rows`` is read once for each level that has a set to test.
+    Null equals null. ``rows`` is read twice for each level that has a set to test, so it should be
+    a stored table. Repeated rows count once, but can make a test shuffle whole rows.
     """
     if len(rows.columns) > MAX_COLUMNS:
         raise ValueError(f"select at most {MAX_COLUMNS} columns to search for keys")
     bits = [1 << at for at in range(len(rows.columns))]
 
-    def unrefuted(sets: Collection[int]) -> set[int]:
-        return {one for one in sets if not any(one & agreed == one for agreed in witnesses)}
-
     # The first column is a parent's id, and rows of one parent are the likeliest to be alike.
     witnesses, tested = agreements(rows, bits[:1]), {bits[0], sum(bits)}
     level, keys = set(bits), []
     while level:
-        if untested := unrefuted(level) - tested:
+        if untested := _unrefuted(level, witnesses) - tested:
             witnesses |= agreements(rows, untested)
-        unique = unrefuted(level)
+        unique = _unrefuted(level, witnesses)
         keys += sorted(unique)
         failed = level - unique
         larger = {one | bit for one in failed for bit in bits if not one & bit}
@@ -47,19 +50,55 @@ def minimal_unique_sets(rows: DataFrame) -> list[list[str]]:
 
 
 def agreements(rows: DataFrame, sets: Collection[int]) -> set[int]:
-    """For every group of different rows that agree in one of ``sets``: all that two of them share.
+    """All that two different rows share, for enough pairs to refute whichever ``sets`` fail."""
+    rows = rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
+    hashed = _hashed(rows, sets)
+    suspects = (
+        hashed.groupBy("mask", "hash")
+        .count()
+        .where("count > 1")
+        .groupBy("mask", F.pmod("hash", F.lit(max(_SUSPECTS_PER_TEST // len(sets), 1))))
+        .agg(F.min("hash").alias("hash"))
+    )
+    suspected, witnesses = _compared(hashed.join(F.broadcast(suspects), ["mask", "hash"], "semi"))
+    # A hash also repeats by chance, or for copies of one row. That settles nothing about its set.
+    if doubtful := _unrefuted(suspected, witnesses):
+        witnesses |= _compared(_hashed(rows, doubtful))[1]
+    return witnesses
+
+
+def _unrefuted(sets: Collection[int], witnesses: Collection[int]) -> set[int]:
+    return {one for one in sets if not any(one & agreed == one for agreed in witnesses)}
+
+
+def _cell_hash(name: str) -> str:
+    return f"xxhash64({name})"
+
+
+def _hashed(rows: DataFrame, sets: Collection[int]) -> DataFrame:
+    """Each ``row`` once for each set's ``mask``, with a ``hash`` of its cells in that set."""
+    cells = (f"{_cell_hash(name)} AS {name}" for name in rows.columns)
+    in_set = (f"if(bit_get(mask, {at}) = 1, {name}, 0)" for at, name in enumerate(rows.columns))
+    return (
+        rows.selectExpr("struct(*) AS row", *cells)
+        .withColumn("mask", F.explode(F.lit(list(sets))))
+        .selectExpr("row", "mask", f"xxhash64({', '.join(in_set)}) AS hash")
+    )
+
+
+def _compared(hashed: DataFrame) -> tuple[set[int], set[int]]:
+    """The sets that have rows, and for each group that agrees in one, all that two rows share.
 
     The two are the group's least and greatest row, so a huge group is reduced before the shuffle.
     """
-    names = [f"c{at}" for at in range(len(rows.columns))]
+    names = hashed.schema["row"].dataType.names
     masked = (F.expr(f"if(bit_get(mask, {at}) = 1, row.{c}, NULL)") for at, c in enumerate(names))
     agreed = " + ".join(f"if(low.{c} <=> high.{c}, {1 << at}, 0)" for at, c in enumerate(names))
     found = (
-        rows.toDF(*names)
-        .selectExpr("struct(*) AS row", f"explode(array({', '.join(map(str, sets))})) AS mask")
-        .groupBy("mask", *masked)
+        hashed.groupBy("mask", *masked)
         .agg(F.min("row").alias("low"), F.max("row").alias("high"))
-        .selectExpr(f"{agreed} AS agreed")
-        .distinct()
+        .selectExpr("mask", f"{agreed} AS agreed")
+        .agg(F.collect_set("mask"), F.collect_set("agreed"))
     )
-    return {row.agreed for row in found.collect()} - {(1 << len(names)) - 1}
+    sets, witnesses = map(set, found.first())
+    return sets, witnesses - {(1 << len(names)) - 1}

@@ -53,6 +53,22 @@ def test_one_pair_among_many_rows_spoils_a_key_and_witnesses_spare_most_tests(sp
     assert sum(len(call.args[1]) for call in tested.call_args_list) < 100
 
 
+def test_colliding_hashes_change_no_key(spark, monkeypatch):
+    monkeypatch.setattr(unique_sets, "_cell_hash", lambda name: f"pmod(xxhash64({name}), 7)")
+    monkeypatch.setattr(unique_sets, "_SUSPECTS_PER_TEST", 1)
+    rows = [(n % 59, n % 6, n // 6, n % 58 // 2) for n in range(60)]
+    table = literal_rows(spark, rows, "a int, b int, c int, d int")
+    assert sorted(minimal_unique_sets(table)) == plain_unique_sets(rows, "abcd")
+
+
+def test_only_the_rows_behind_a_few_repeated_hashes_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(unique_sets, "_SUSPECTS_PER_TEST", 10)
+    monkeypatch.setattr(unique_sets, "_compared", compared := Mock(wraps=unique_sets._compared))
+    table = spark.range(40_000).selectExpr("id DIV 2 AS pair", "id % 20000 AS other", "id")
+    assert minimal_unique_sets(table) == [["id"], ["pair", "other"]]
+    assert max(call.args[0].count() for call in compared.call_args_list) <= 20
+
+
 def test_all_paths_and_types_at_any_depth(spark):
     records = [
         '{"a": {"b": 1}, "a.b": 2, "": [[], [null, {"c": "1"}]], "A": true}',
