@@ -124,11 +124,30 @@ def fetch_records(index: DataFrame, folder: str) -> DataFrame:
     """The records at any selection of `read_warc_index`. Only their frames are read.
 
     ``payload_bytes`` and ``payload_digest``, the SHA-1 in hex, describe the full payload, although
-    the ``payload`` of a revisit is null; see `resolve_revisits`. Damage fails the job.
+    the ``payload`` of a revisit is null; see `fetch_pages`. Damage fails the job.
     """
     return _read(index.select("bundle", "frame", "offset"), folder)
 
 
+def fetch_pages(index: DataFrame, folder: str) -> DataFrame:
+    """The records at any selection of `read_warc_index`, each with its full ``payload``.
+
+    The responses that selected revisits refer to are found through the index and read once each,
+    whether or not they were selected. However the selection is ordered or partitioned, the records
+    of a frame are read together. A repeated entry gives its record again, and none gives no rows.
+    """
+    spark = index.sparkSession
+
+    def by_frame(places: DataFrame) -> DataFrame:
+        together = places.repartition(planned_tasks(spark), "bundle", "frame")
+        return stage(fetch_records(together.sortWithinPartitions("bundle", "frame"), folder))
+
+    records = by_frame(index)
+    revisited = records.selectExpr("original_id AS record_id").dropna().distinct()
+    originals = read_warc_index(spark, folder).join(revisited, "record_id", "left_semi")
+    return resolve_revisits(records, by_frame(originals.dropDuplicates(["record_id"])))
+
+
 def scan_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """All records, as from `fetch_records`, found by the seek tables alone, without the index."""
     listed = Storage(spark, folder).entries(f"{folder}/bundles")
@@ -145,17 +164,19 @@ def scan_bundles(spark: SparkSession, folder: str) -> DataFrame:
     return _read(frames, folder)
 
 
-def resolve_revisits(records: DataFrame) -> DataFrame:
+def resolve_revisits(records: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Give each revisit its response's ``page_id`` as ``refers_to``, and its payload columns.
 
     ``records`` is read more than once and may lack ``payload``. All of these are null for a revisit
-    whose response is not among them. Much revisited responses are joined in several tasks.
+    whose response is not ``among`` the given ones, by default those of ``records``. Much revisited
+    responses are joined in several tasks.
     """
     copied = [name for name in records.columns if name.startswith("payload")]
     is_response = F.col("record_type") == RESPONSE
     responses, revisits = records.where(is_response), records.where(~is_response).drop(*copied)
     originals = (
-        responses.selectExpr("record_id AS original_id", "page_id AS refers_to", *copied)
+        (responses if among is None else among)
+        .selectExpr("record_id AS original_id", "page_id AS refers_to", *copied)
         .join(revisits.select("original_id").distinct(), "original_id", "left_semi")
         .distinct()
     )

@@ -14,7 +14,13 @@ from bibliolake.definitions import definition
 from bibliolake.llm import warc
 from bibliolake.llm.queries import archived_pages
 from bibliolake.llm.seekable_zstd import CorruptBundle, SeekableReader, SeekableWriter
-from bibliolake.llm.warc import fetch_records, resolve_revisits, scan_bundles, write_warc
+from bibliolake.llm.warc import (
+    fetch_pages,
+    fetch_records,
+    resolve_revisits,
+    scan_bundles,
+    write_warc,
+)
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.scratch import stage
 from tests.llm.support import ODD_TEXTS, random_words, with_clashing_columns
@@ -114,6 +120,16 @@ def test_one_record_costs_one_frame(spark, tmp_path):
         fetch_records(index, str(tmp_path)).collect()
 
 
+def test_a_selected_revisit_gets_its_payload_from_a_response_that_was_not(spark, tmp_path):
+    texts, folder = ["a" * 1000, "b" * 1000, None, "small", "a" * 1000, "b" * 1000], str(tmp_path)
+    given = numbered(spark, texts)
+    index = write_warc(given.union(given.where("page_id IN (0, 4)")), folder, frame_bytes=100)
+    fetched = fetch_pages(index.where("page_id != 4").repartition(5), folder)
+    expected = [(n, texts[n] or "", {0: 4, 1: 5}.get(n)) for n in (0, 0, 1, 2, 3, 5)]
+    assert_rows(fetched.selectExpr("page_id", "string(payload)", "refers_to"), expected)
+    assert fetch_pages(index.where("false"), folder).isEmpty()
+
+
 def test_the_bundles_of_a_repeated_task_are_not_published(spark, tmp_path, monkeypatch):
     store = warc.store
     monkeypatch.setattr(warc, "store", lambda rows, path: rows.count() and store(rows, path))
