@@ -21,6 +21,7 @@ from bibliolake.plans import (
     build,
     export,
     extracts,
+    indexes,
     load,
     nesting,
     salvage,
@@ -32,6 +33,7 @@ from bibliolake.quality.csv_files import csv_folder_violations
 from bibliolake.quality.keys import UNKEYED_TABLES, possible_keys
 from bibliolake.quality.lines import count_snapshot_lines
 from bibliolake.reports import REPORTS
+from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.session import build_session
 from bibliolake.sinks.database import DIALECTS, schema_statements
 from bibliolake.sinks.warehouse import Warehouse
@@ -66,6 +68,10 @@ _ARGUMENTS = {
     "dump_dir": {"help": "folder of a dump"},
     "backup_dir": {"help": "folder of the versions of a backup"},
     "version": {"type": int, "help": "see list-versions"},
+    "later_version": {"type": int, "help": "the version to compare it with"},
+    "table": {"choices": list(LAYOUTS), "metavar": "table", "help": "one of the 31 tables"},
+    "column": {"help": "a text column of that table"},
+    "keys": {"nargs": "+", "help": "the values to look for"},
     "tables_dir": {"help": "folder of the tables to keep current"},
     "extracts_dir": {"help": "folder for the extracts"},
     "notices": {"help": "Parquet table of entity, id, merged_into_id and merge_date"},
@@ -298,6 +304,28 @@ def _restore_version(session: StartSpark, args: Namespace) -> None:
     versioned_backup.restore_version(spark, args.backup_dir, args.version, args.namespace)
 
 
+@_command("diff-versions", "backup_dir version later_version --output")
+def _diff_versions(session: StartSpark, args: Namespace) -> None:
+    """List the rows that were added and removed between two versions of a backup."""
+    versions = args.version, args.later_version
+    _emit(versioned_backup.version_changes(session(), args.backup_dir, *versions), args)
+
+
+@_command("index", "namespace --location --output")
+def _index(session: StartSpark, args: Namespace) -> None:
+    """Bring the six indexes up to date with the rows that were loaded since the last time."""
+    _emit(indexes.refresh_indexes(_with_namespace(session, args), args.namespace), args)
+
+
+@_command("find", "namespace table column keys --location --output")
+def _find(session: StartSpark, args: Namespace) -> None:
+    """Fetch the rows of some keys, through the column's index as far as it has one."""
+    warehouse = Warehouse(_with_namespace(session, args), args.namespace)
+    index = indexes.Index(warehouse, args.table, args.column)
+    requests = literal_rows(warehouse.spark, zip(set(args.keys)), f"{args.column} string")
+    _emit(index.find(requests), args)
+
+
 @_command("salvage", "csv_dir namespace --location --output")
 def _salvage(session: StartSpark, args: Namespace) -> None:
     """Add the good and the mendable records of the files that a load has rejected."""

@@ -15,17 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, OWN_ID, WORKS, Entity, record_keys
+from bibliolake.model.layouts import LAYOUTS, LOOKUP_COLUMNS
+from bibliolake.operators.unnest import typed_rows
 from bibliolake.operators.versions import current_records
 from bibliolake.plans.archiving import unpack_csv, unpack_snapshot
 from bibliolake.plans.backup import dump_warehouse, restore_warehouse
 from bibliolake.plans.build import build_directly, build_through_csv
 from bibliolake.plans.export import export_entities, export_flat_csv, export_works, shard_inventory
 from bibliolake.plans.extracts import EXTRACTED_ENTITIES, extract_inventory, write_country_extracts
+from bibliolake.plans.indexes import Index, refresh_indexes
 from bibliolake.plans.load import deliver_csv, load_csv
 from bibliolake.plans.nesting import WORKS_TABLES, append_works, document_inventory, nest_works
 from bibliolake.plans.salvage import salvage_records, salvage_report
 from bibliolake.plans.screening import REJECTED
-from bibliolake.plans.versioned_backup import back_up_warehouse, list_versions, restore_version
+from bibliolake.plans.versioned_backup import (
+    back_up_warehouse,
+    list_versions,
+    restore_version,
+    version_changes,
+)
 from bibliolake.quality.comparison import compare_namespaces
 from bibliolake.quality.csv_files import routed_records, without_headers
 from bibliolake.quality.inventory import (
@@ -248,9 +256,8 @@ def salvage_rejected_files(spark: SparkSession, archive_dir: str) -> DataFrame:
         return stage(with_totals.select(*salvaged.columns, "n_rows", "n_nulls", "text_chars"))
 
 
-def backup_warehouse_versions(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Back up the tables of both CSV exports as two versions; the totals of each as restored."""
-    backup_dir = scratch_folder(spark, "backup")
+def _back_up_exports(spark: SparkSession, archive_dir: str, backup_dir: str) -> list[int]:
+    """Load each CSV export by itself and back it up; the numbers of those versions."""
     csv_dirs = run_all(spark, lambda table: scratch_csv(spark, archive_dir, table), _EXPORTS)
 
     def backed_up(csv_dir: str) -> int:
@@ -258,16 +265,62 @@ def backup_warehouse_versions(spark: SparkSession, archive_dir: str) -> DataFram
             load_csv(spark, csv_dir, state.namespace)
             return back_up_warehouse(spark, state.namespace, backup_dir)
 
+    return list(map(backed_up, csv_dirs))
+
+
+def backup_warehouse_versions(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Back up the tables of both CSV exports as two versions; the totals of each as restored."""
+    backup_dir = scratch_folder(spark, "backup")
+
     def restored(version: int) -> DataFrame:
         with scratch_warehouse(spark) as copy:
             restore_version(spark, backup_dir, version, copy.namespace)
             totals = "table_name", "n_rows", "n_nulls", "text_chars"
             return stage(_totals(copy).select(F.lit(version).alias("version"), *totals))
 
-    copies = union_all(run_all(spark, restored, list(map(backed_up, csv_dirs))))
+    copies = union_all(run_all(spark, restored, _back_up_exports(spark, archive_dir, backup_dir)))
     return copies.join(list_versions(spark, backup_dir).drop("n_rows"), ["version", "table_name"])
 
 
+def backup_version_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Back up the tables of both CSV exports; the rows that the second version gains and loses."""
+    backup_dir = scratch_folder(spark, "backup")
+    return version_changes(spark, backup_dir, *_back_up_exports(spark, archive_dir, backup_dir))
+
+
+def lookup_across_releases(
+    spark: SparkSession, archive_dir: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Append two releases, indexing after each; the rows that each index finds for a requested id.
+
+    The second release is the folders from ``cutoff`` on.
+    """
+    archive = Archive(spark, archive_dir)
+    layouts = {table: LAYOUTS[table] for table, _ in LOOKUP_COLUMNS}
+    records = {}
+    for entity in {layout.entity for layout in layouts.values()}:
+        keys = record_keys([layout for layout in layouts.values() if layout.entity == entity])
+        records[entity] = stage(archive.kept_records(ENTITIES[entity], keys))
+    requests = stage(archive.lookup_keys().distinct())
+
+    def append(release: str) -> None:
+        rows = {n: typed_rows(records[of.entity].where(release), of) for n, of in layouts.items()}
+        run_all(spark, lambda name: warehouse.append(name, rows[name]), rows)
+
+    def found(table: str, column: str) -> DataFrame:
+        answers = Index(warehouse, table, column).find(requests.toDF("request_id", column))
+        labels = f"'{table}' AS table_name", f"'{column}' AS key_column"
+        return answers.selectExpr("request_id", f"{column} AS entity_id", *labels)
+
+    with scratch_warehouse(spark) as warehouse:
+        warehouse.create_tables(layouts)
+        for release in (in_earlier_release(cutoff), f"NOT {in_earlier_release(cutoff)}"):
+            append(release)
+            refresh_indexes(spark, warehouse.namespace)
+        hits = union_all(run_all(spark, lambda names: found(*names), LOOKUP_COLUMNS))
+        return stage(hits.groupBy(*hits.columns).agg(F.expr("count(*) AS n_rows")))
+
+
 def nest_works_from_tables(
     spark: SparkSession, archive_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:

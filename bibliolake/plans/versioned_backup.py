@@ -15,7 +15,7 @@ hashes guard against accidents, not against someone who crafts rows to collide.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bibliolake.functions.text import quoted, quoted_list
+from bibliolake.model.layouts import LAYOUTS
 from bibliolake.plans.backup import finished_state, restoring
+from bibliolake.quality.comparison import compare_tables
 from bibliolake.runtime.frames import literal_rows, union_all
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all
-from bibliolake.runtime.scratch import read_parquet, store
+from bibliolake.runtime.scratch import read_parquet, stage_measured, store
 from bibliolake.sinks.warehouse import Warehouse, identifier
 
 # A table's bucket numbers are broadcast, which this limits to 32 MB.
@@ -41,6 +43,7 @@ _BUCKETS_SCHEMA = (
     "table_name string, bucket bigint, n_rows bigint, sum_0 decimal(30), sum_1 decimal(30),"
     " stored_in int"
 )
+_CHANGES_SCHEMA = "table_name string, entity_id string, row_text string, n_added bigint"
 
 
 @dataclass
@@ -109,9 +112,7 @@ def back_up_warehouse(
 def restore_version(spark: SparkSession, backup_dir: str, version: int, namespace: str) -> None:
     """Recreate one version's tables in a new or empty namespace, and fail unless they are exact."""
     journal = _journal(spark, backup_dir)
-    if version not in journal.numbers():
-        raise ValueError(f"{backup_dir} has no version {version}, only {journal.numbers()}")
-    entry, buckets = journal.entry(version), _buckets(spark, backup_dir, version)
+    entry, buckets = _entry(journal, backup_dir, version), _buckets(spark, backup_dir, version)
     tables = _tables_of(entry)
     sources = {source for table in tables.values() for source in table.stored}
     originals = {source: _tables_of(journal.entry(int(source))) for source in sources}
@@ -147,6 +148,43 @@ def list_versions(spark: SparkSession, backup_dir: str) -> DataFrame:
     return literal_rows(spark, rows, schema)
 
 
+def version_changes(spark: SparkSession, backup_dir: str, earlier: int, later: int) -> DataFrame:
+    """The distinct rows of the 31 tables that two versions do not hold equally often.
+
+    Rows are compared and shown as by `compare_namespaces`. ``n_added`` is how many more copies the
+    ``later`` version has, and negative for rows that it has lost. Neither version is restored or
+    verified: unchanged tables are not read, and only the buckets whose digests differ are shuffled.
+    """
+    journal = _journal(spark, backup_dir)
+    tables = {v: _tables_of(_entry(journal, backup_dir, v)) for v in (earlier, later)}
+
+    def unshared(version: int, other: int) -> tuple[set[str], Callable[[str], DataFrame]]:
+        """The tables with buckets that the other version lacks, and a reader of their rows."""
+        own, others = (_buckets(spark, backup_dir, v) for v in (version, other))
+        buckets, measured = stage_measured(
+            own.join(others, ["table_name", "bucket", *_DIGEST], "left_anti"),
+            places="collect_set(struct(table_name, stored_in))",
+        )
+
+        def rows_of(name: str) -> DataFrame:
+            table = tables[version].get(name) or tables[other][name]
+            schema = StructType.fromJson(table.schema)
+            parts = [literal_rows(spark, [], schema.toDDL())]
+            for source in (source for held, source in measured["places"] if held == name):
+                rows = read_parquet(spark, schema, _rows_folder(backup_dir, source, name))
+                parts.append(_in_buckets(rows, table, _stored_in(buckets, name, source)))
+            return union_all(parts)
+
+        return {name for name, _ in measured["places"]}, rows_of
+
+    (shrunk, lost), (grown, gained) = unshared(earlier, later), unshared(later, earlier)
+    if not (changed := [layout for name, layout in LAYOUTS.items() if name in shrunk | grown]):
+        return literal_rows(spark, [], _CHANGES_SCHEMA)
+    return compare_tables(spark, changed, lost, gained).selectExpr(
+        "table_name", "entity_id", "row_text", "n_migrated - n_original AS n_added"
+    )
+
+
 def _divided(
     rows: Mapping[str, DataFrame], earlier: Mapping[str, _Table], rows_per_bucket: int
 ) -> dict[str, _Table]:
@@ -217,6 +255,12 @@ def _in_buckets(rows: DataFrame, table: _Table, buckets: DataFrame) -> DataFrame
     return rows.join(wanted, F.expr(f"{_bucket(rows, table)} = _wanted_bucket"), "left_semi")
 
 
+def _entry(journal: Journal, backup_dir: str, version: int) -> dict:
+    if version not in journal.numbers():
+        raise ValueError(f"{backup_dir} has no version {version}, only {journal.numbers()}")
+    return journal.entry(version)
+
+
 def _tables_of(entry: Mapping) -> dict[str, _Table]:
     return {name: _Table(**table) for name, table in entry["tables"].items()}
 

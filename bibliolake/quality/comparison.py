@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,22 @@ def compare_namespaces(spark: SparkSession, original: str, migrated: str) -> Dat
     floats at six decimals, and its counts ``n_original`` and ``n_migrated``. Both copies meet in
     one aggregation, so a row that is repeated very often is counted before it is shuffled.
     """
+    copies = (Warehouse(spark, namespace).table for namespace in (original, migrated))
+    return compare_tables(spark, LAYOUTS.values(), *copies)
+
+
+def compare_tables(
+    spark: SparkSession,
+    layouts: Iterable[Layout],
+    original: Callable[[str], DataFrame],
+    migrated: Callable[[str], DataFrame],
+) -> DataFrame:
+    """`compare_namespaces` for one or more tables, whose rows two functions give by name."""
 
     def spelt(layout: Layout) -> DataFrame:
         rows = union_all(
-            Warehouse(spark, namespace).table(layout.name).selectExpr("*", f"{side} AS is_original")
-            for namespace, side in ((original, True), (migrated, False))
+            table(layout.name).selectExpr("*", f"{side} AS is_original")
+            for table, side in ((original, True), (migrated, False))
         )
         return rows.selectExpr(
             f"'{layout.name}' AS table_name",
@@ -37,7 +50,7 @@ def compare_namespaces(spark: SparkSession, original: str, migrated: str) -> Dat
         )
 
     return (
-        union_all(run_all(spark, spelt, LAYOUTS.values()))
+        union_all(run_all(spark, spelt, layouts))
         .groupBy("table_name", "entity_id", "row_text", "unshown")
         .agg(
             F.expr("count_if(is_original) AS n_original"),

@@ -70,18 +70,22 @@ def write_lines(path: Path, files: Files) -> None:
 
 
 def write_archive(
-    folder: Path, files: Files, csv_files: Files | None = None, requests: Iterable[tuple] = ()
+    folder: Path,
+    files: Files,
+    csv_files: Files | None = None,
+    requests: Iterable[tuple] = (),
+    migrated: Files | None = None,
 ) -> str:
     """An archive with all its tables, from snapshot files, CSV files and lookup requests."""
     for entity in ENTITY_NAMES:
         own = {name: lines for name, lines in files.items() if name.split("/")[1] == entity}
         write_lines(folder / f"{entity[:-1]}_lines.parquet", own)
-    records = [
-        (name, 3 * record_no + 2, text)
-        for name, texts in (csv_files or {}).items()
-        for record_no, text in enumerate(texts)
-    ]
-    for table in ("csv_records", "migrated_records"):
+    for table, export in (("csv_records", csv_files), ("migrated_records", migrated or csv_files)):
+        records = [
+            (name, 3 * record_no + 2, text)
+            for name, texts in (export or {}).items()
+            for record_no, text in enumerate(texts)
+        ]
         _write_table(folder / f"{table}.parquet", "file_name record_no csv_text", reversed(records))
     _write_table(folder / "merged_ids.parquet", "entity id merged_into_id merge_date", [])
     _write_table(folder / "lookup_keys.parquet", "request_id entity_id", requests)

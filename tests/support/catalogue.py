@@ -231,9 +231,18 @@ class _Catalogue:
         unrouted = ("Works.csv.gz", "works_0_2.csv.gz", "works_0.gz", "works_0.csv.gz.tmp")
         return files | dict.fromkeys(unrouted, ["id", "W1"])
 
+    def migrated(self, files: dict[str, list[str]]) -> dict[str, list[str]]:
+        """Each file as it is, with a record lost or repeated, or with other records altogether."""
+        others = self.csv_files()
+        return {
+            name: self.pick(own, own[:1] + own[2:], own + own[1:2], others[name])
+            for name, own in files.items()
+        }
+
 
 def write_odd_archive(folder: Path, seed: int = 1) -> str:
     catalogue = _Catalogue(seed)
     wanted = [None, "", " ", "w1", "W1", "W1", "W2", "W30", "C0", "C3", "Cx", "it's ${x}"]
     requests = [(request_id, entity_id) for request_id in (1, 2) for entity_id in wanted]
-    return write_archive(folder, catalogue.snapshot(), catalogue.csv_files(), requests)
+    files, csv_files = catalogue.snapshot(), catalogue.csv_files()
+    return write_archive(folder, files, csv_files, requests, catalogue.migrated(csv_files))

@@ -79,6 +79,7 @@ def test_salvage_repair_back_up_and_nest_bucketed_tables(spark, run, tmp_path):
     assert "orphan" in run("repair", loaded, repaired, "--other-location", tmp_path / "b")
     assert run("backup", repaired, tmp_path / "backup") == "version 1\n"
     assert "works_mesh" in run("list-versions", tmp_path / "backup")
+    assert "W1" not in run("diff-versions", tmp_path / "backup", 1, 1)
     run("restore-version", tmp_path / "backup", 1, restored, "--location", tmp_path / "c")
     assert "INTO 2 BUCKETS" in spark.sql(f"SHOW CREATE TABLE {restored}.works").first()[0]
     run("nest", restored, tmp_path / "nested")
@@ -86,6 +87,16 @@ def test_salvage_repair_back_up_and_nest_bucketed_tables(spark, run, tmp_path):
     assert rows_of(documents, "id", "publication_year") == [("W1", 2020)]
 
 
+def test_index_and_find(run, tmp_path):
+    csv_dir = write_files(tmp_path / "csv", {"concepts_ancestors.csv.gz": ["h", "C1,C8", "C2,C9"]})
+    namespace = f"n{uuid.uuid4().hex}"
+    run("load", csv_dir, namespace, "--location", tmp_path / "a", "--table", "concepts_ancestors")
+    assert "concept_id" in run("index", namespace)
+    found = run("find", namespace, "concepts_ancestors", "concept_id", "C1", "C1", "C3")
+    assert found.count("C8") == 1 and "C9" not in found
+    run("find", namespace, "concepts_ancestors", "mistyped", "C1", status=FAILED)
+
+
 def test_a_refusal_is_a_message_and_not_a_traceback(run, tmp_path, capsys):
     assert main(["scan", str(tmp_path / "mistyped")]) == FAILED
     assert "bibliolake: no snapshot at" in capsys.readouterr().err

@@ -1,17 +1,24 @@
 """Backups of successive states. The lost and damaged files are made up."""
 
 import shutil
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
 
 from bibliolake.definitions import definition
 from bibliolake.plans import replay
-from bibliolake.plans.versioned_backup import back_up_warehouse, list_versions, restore_version
+from bibliolake.plans.versioned_backup import (
+    back_up_warehouse,
+    list_versions,
+    restore_version,
+    version_changes,
+)
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
 from bibliolake.sinks.warehouse import Warehouse
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.scale import rows_out_of
 
 LINKS = "works_related_works"
 MANY = [(f"W{n}", f"W{n * n}") for n in range(20_000)]
@@ -85,6 +92,27 @@ def test_a_stopped_backup_harms_no_version_and_lost_files_are_noticed(
     assert len(restored(3, "lossy")) == 499
 
 
+def test_the_changes_between_any_two_versions(spark, tmp_path, back_up):
+    states = [MANY[:5], MANY[2:900], [*MANY[3:900], MANY[7], MANY[7], ("new", None)], []]
+    for rows in states:
+        back_up(rows)
+    for earlier, later in [(1, 2), (2, 3), (3, 2), (3, 1), (3, 4), (3, 3), (4, 4)]:
+        added = Counter(states[later - 1])
+        added.subtract(states[earlier - 1])
+        expected = [(LINKS, a, f"{a},{b or ''}", n) for (a, b), n in added.items() if n]
+        assert_rows(version_changes(spark, str(tmp_path / "backup"), earlier, later), expected)
+    with pytest.raises(ValueError, match="no version 5"):
+        version_changes(spark, str(tmp_path / "backup"), 4, 5)
+
+
+def test_only_the_rows_of_changed_buckets_are_compared(spark, tmp_path, back_up):
+    back_up(MANY)
+    back_up(MANY[1:], full=True)
+    changes = version_changes(spark, str(tmp_path / "backup"), 1, 2)
+    assert rows_of(changes) == [(LINKS, "W0", "W0,W0", -1)]
+    assert 0 < rows_out_of(changes, "BroadcastHashJoin") < len(MANY) / 100
+
+
 def test_two_whole_exports_are_restored(spark, tiny_archive):
     versions = replay.backup_warehouse_versions(spark, tiny_archive)
     assert_matches_sql(versions.drop("n_written"), tiny_archive, definition("restored_versions"))
