@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import numpy as np
 import pytest
 
+from bibliolake.definitions import definition
 from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.records import MalformedLineError
 from bibliolake.plans import replay
@@ -17,7 +18,7 @@ from bibliolake.runtime import scratch
 from bibliolake.sinks.warehouse import Warehouse
 from tests.support.builders import ENTITY_NAMES, authorship, data_file, write_files
 from tests.support.catalogue import AWKWARD_TEXTS
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_sql, rows_of
 
 LINKS = {"works_related_works.csv.gz": ["h", "W1,W2", "W1,W2"]}
 
@@ -118,8 +119,17 @@ def test_copies_are_compared_by_exact_typed_values(spark, tmp_path, new_namespac
     )
 
 
-def test_two_loads_of_the_same_dirty_files_do_not_differ(spark, odd_archive):
-    assert replay.compare_warehouses(spark, odd_archive).isEmpty()
+def test_two_loads_of_the_same_dirty_files_do_not_differ(spark, odd_archive, tmp_path):
+    archive = shutil.copytree(odd_archive, tmp_path / "archive")
+    shutil.copy(archive / "csv_records.parquet", archive / "migrated_records.parquet")
+    assert replay.compare_warehouses(spark, str(archive)).isEmpty()
+
+
+def test_a_dirty_migration_differs_by_the_rows_that_it_gained_and_lost(spark, odd_archive):
+    changes = replay.compare_warehouses(spark, odd_archive).selectExpr(
+        "table_name", "entity_id", "row_text", "n_migrated - n_original AS n_added"
+    )
+    assert_matches_sql(changes, odd_archive, definition("backup_version_changes"))
 
 
 @pytest.mark.parametrize("load", [load_csv, resume_load])
