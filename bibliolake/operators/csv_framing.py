@@ -4,13 +4,15 @@ A line feed ends a record if an even number of quotes precede it, so the meaning
 depends on all chunks before it. Each chunk is therefore summarised for both cases. Summaries
 combine associatively, and a scan along them picks each chunk's case from the parity of those
 before. The result is the same wherever the chunks were cut, and no record is ever held.
+
+So different tasks can summarise the sections of one file, and after that scan cut them as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,54 +31,93 @@ class Framing(NamedTuple):
     longest_record: int
 
 
+class Bearings(NamedTuple):
+    """Whether a section begins inside quotes, and the records that it begins and ends in.
+
+    Records are numbered from 1, and the next begins as soon as a line feed has ended one.
+    """
+
+    in_quotes: bool
+    first_record: int
+    last_record: int
+
+
 class _Ends(NamedTuple):
-    """Of some line feeds: where the first and the last are, and the most bytes between two."""
+    """Of ``n`` line feeds: where the first and the last are, and the most bytes between two."""
 
+    n: int
     first: int
     last: int
     longest: int
 
 
-class _Summary(NamedTuple):
+class Summary(NamedTuple):
     """Some bytes, and their line feeds after an even and after an odd number of their quotes."""
 
-    size: int
-    parity: int
-    ends: tuple[_Ends | None, _Ends | None]
+    size: int = 0
+    parity: int = 0
+    ends: tuple[_Ends | None, _Ends | None] = (None, None)
+
+    @classmethod
+    def from_json(cls, values: Sequence) -> Summary:
+        size, parity, ends = values
+        return cls(size, parity, tuple(own and _Ends(*own) for own in ends))
+
 
+def summary_of(chunks: Iterable[bytes]) -> Summary:
+    """The summary of ``chunks``, end to end."""
+    return reduce(_followed_by, map(_summary, chunks), Summary())
 
-def framing_of(chunks: Iterable[bytes]) -> Framing:
-    """The framing of the file whose content is ``chunks``, end to end."""
-    whole = reduce(_followed_by, map(_summary, chain(chunks, [b"\n"])))
+
+def framing_of(sections: Iterable[Summary]) -> Framing:
+    """The framing of the file that consists of ``sections``."""
+    whole = reduce(_followed_by, [*sections, _summary(b"\n")])
     even, odd = whole.ends
     header_is_open = bool(whole.parity) and (even is None or odd.first < even.first)
     ends = odd if header_is_open else even
     return Framing(header_is_open, max(ends.first, ends.longest, whole.size - ends.last - 2))
 
 
-def _summary(chunk: bytes) -> _Summary:
+def bearings_of(sections: Iterable[Summary], header_is_open: bool) -> Iterator[Bearings]:
+    """What a task must know to cut each of a file's ``sections`` without those before it."""
+
+    def record_after(prefix: Summary) -> int:
+        ends = prefix.ends[header_is_open]
+        return ends.n + 1 if ends else 1
+
+    for before, through in pairwise(accumulate(sections, _followed_by, initial=Summary())):
+        yield Bearings(before.parity != header_is_open, record_after(before), record_after(through))
+
+
+def feeds_by_parity(chunk: bytes) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    """A chunk's line feeds after an even and after an odd number of quotes, and its parity."""
     data = np.frombuffer(chunk, np.uint8)
     quotes, feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
     is_odd = np.searchsorted(quotes, feeds) % 2 == 1
-    ends = (
-        _Ends(int(at[0]), int(at[-1]), int(np.diff(at).max(initial=1)) - 1) if len(at) else None
-        for at in (feeds[~is_odd], feeds[is_odd])
-    )
-    return _Summary(len(chunk), len(quotes) % 2, tuple(ends))
+    return (feeds[~is_odd], feeds[is_odd]), len(quotes) % 2
+
+
+def _summary(chunk: bytes) -> Summary:
+    def ends(at: np.ndarray) -> _Ends:
+        return _Ends(len(at), int(at[0]), int(at[-1]), int(np.diff(at).max(initial=1)) - 1)
+
+    feeds, parity = feeds_by_parity(chunk)
+    return Summary(len(chunk), parity, tuple(ends(at) if len(at) else None for at in feeds))
 
 
-def _followed_by(before: _Summary, after: _Summary) -> _Summary:
+def _followed_by(before: Summary, after: Summary) -> Summary:
     def joined(early: _Ends | None, late: _Ends | None) -> _Ends | None:
         if late is None:
             return early
         first, last = before.size + late.first, before.size + late.last
         if early is None:
-            return _Ends(first, last, late.longest)
-        return _Ends(early.first, last, max(early.longest, first - early.last - 1, late.longest))
+            return _Ends(late.n, first, last, late.longest)
+        longest = max(early.longest, first - early.last - 1, late.longest)
+        return _Ends(early.n + late.n, early.first, last, longest)
 
     later = after.ends[::-1] if before.parity else after.ends
     ends = tuple(map(joined, before.ends, later))
-    return _Summary(before.size + after.size, before.parity ^ after.parity, ends)
+    return Summary(before.size + after.size, before.parity ^ after.parity, ends)
 
 
 send_with_tasks(__name__)

@@ -1,4 +1,4 @@
-"""Streaming whole files through a function in tasks, a buffer at a time, whatever their size."""
+"""Streaming files through a function in tasks, a buffer at a time, whatever their size."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,9 @@ from bibliolake.sources.text_files import labelled_scans
 BUFFER_BYTES = 1 << 20
 
 Digest = Callable[[Iterator[bytes]], Any]
+Examination = Callable[[pa.NativeFile, int, int], Any]
 
-_RESULTS = "file int, result string"
+_RESULTS = "number int, result string"
 
 # Makes Spark's text reader hand over the bytes of a gzip file as they are. In Hadoop's shaded
 # client, which Spark ships, the codec's setting has been renamed along with the classes.
@@ -37,71 +38,106 @@ class DamagedGzip(ValueError):
     """Bytes that are not one or more whole gzip members with the right checksums."""
 
 
+class Stretch(NamedTuple):
+    """The bytes of a file from ``start`` up to ``end``."""
+
+    file: Entry
+    start: int
+    end: int
+
+
+def buffers(file: pa.NativeFile, start: int, buffer_bytes: int = BUFFER_BYTES) -> Iterator[bytes]:
+    """The bytes of an open file from ``start`` on. Each buffer is read when it is asked for."""
+    return (file.read_at(buffer_bytes, at) for at in range(start, file.size(), buffer_bytes))
+
+
 def unpacked(packed: Iterable[bytes], buffer_bytes: int = BUFFER_BYTES) -> Iterator[bytes]:
     """The content of a gzip stream, in pieces of at most ``buffer_bytes`` however well it packs."""
-    member = None
+    return map(itemgetter(0), unpacked_with_progress(packed, buffer_bytes))
+
+
+def unpacked_with_progress(
+    packed: Iterable[bytes], buffer_bytes: int
+) -> Iterator[tuple[bytes, int]]:
+    """Each piece of `unpacked`, with the packed size of the members that are complete by then."""
+    member, n_read, n_complete = None, 0, 0
     for data in packed:
+        n_read += len(data)
         while data:
             member = member or zlib.decompressobj(16 + zlib.MAX_WBITS)
             try:
-                yield member.decompress(data, buffer_bytes)
+                piece = member.decompress(data, buffer_bytes)
             except zlib.error as error:
                 raise DamagedGzip(str(error)) from error
             data = member.unconsumed_tail
             if member.eof:
                 data, member = member.unused_data, None
+                n_complete = n_read - len(data)
+            yield piece, n_complete
     if member:
         raise DamagedGzip("the stream is cut off")
 
 
-def digest_files(
-    spark: SparkSession, files: Sequence[Entry], digest: Digest, buffer_bytes: int = BUFFER_BYTES
-) -> dict[Entry, Any]:
-    """What ``digest`` makes of the raw bytes of each gzip file, in one distributed pass.
+def digest_files(spark: SparkSession, files: Sequence[Entry], digest: Digest) -> dict[Entry, Any]:
+    """What ``digest`` makes of the raw bytes of each gzip file, in one distributed pass."""
+    whole = [Stretch(file, 0, file.size) for file in files]
+    found = examine_stretches(spark, whole, lambda file, start, _end: digest(buffers(file, start)))
+    results = {stretch.file: result for stretch, result in found.items()}
+    unreached = [file for file in files if file not in results]
+    return results | digest_through_spark(spark, unreached, digest)
 
-    Its results must be small and fit for JSON. Tasks are given paths and open the files themselves.
-    The files that they cannot open, or read to their end, are fed to them by Spark's own reader,
-    which reaches every store and raises if one is really out of order.
+
+def examine_stretches(
+    spark: SparkSession, stretches: Sequence[Stretch], examine: Examination
+) -> dict[Stretch, Any]:
+    """What ``examine`` makes of each stretch, given its open file, its start and its end.
+
+    The results must be small and fit for JSON. Tasks are given paths and open the files themselves.
+    Stretches that they cannot open or read are left out; see `digest_through_spark`.
     """
-    if not files:
+    if not stretches:
         return {}
-    paths = [(number, file.path) for number, file in enumerate(files)]
-    plan = dealt_out(spark, paths, "file int, path string", [file.size for file in files])
-    results = dict(plan.mapInArrow(partial(_by_path, digest, buffer_bytes), _RESULTS).collect())
-    if unreached := {n: file for n, file in enumerate(files) if n not in results and file.size}:
-        results |= dict(_through_spark(spark, unreached, digest).collect())
+    rows = [(number, file.path, start, end) for number, (file, start, end) in enumerate(stretches)]
+    sizes = [end - start for _, start, end in stretches]
+    plan = dealt_out(spark, rows, "number int, path string, start bigint, end bigint", sizes)
+    results = plan.mapInArrow(partial(_by_path, examine), _RESULTS).collect()
+    return {stretches[number]: json.loads(result) for number, result in results}
+
+
+def digest_through_spark(
+    spark: SparkSession, files: Sequence[Entry], digest: Digest
+) -> dict[Entry, Any]:
+    """As `digest_files`, fed by Spark's own reader, which reaches every store or else raises.
+
+    The raw bytes arrive cut wherever one of them happens to be a line feed.
+    """
+
+    def digested(lines: DataFrame) -> DataFrame:
+        raw = lines.selectExpr("file", "size", "binary(line) AS line")
+        return raw.mapInArrow(partial(_by_lines, digest), _RESULTS)
+
+    labels = {file: (number, file.size) for number, file in enumerate(files) if file.size}
+    scans = labelled_scans(spark, labels, "file int, size bigint", _UNDECODED)
+    results = dict(union_all(map(digested, scans)).collect()) if labels else {}
     of_nothing = json.dumps(digest(iter([])))
     return {file: json.loads(results.get(n, of_nothing)) for n, file in enumerate(files)}
 
 
-def _result(file: int, result: Any) -> pa.RecordBatch:
-    return pa.record_batch({"file": pa.array([file], pa.int32()), "result": [json.dumps(result)]})
+def _result(number: int, result: Any) -> pa.RecordBatch:
+    numbers = pa.array([number], pa.int32())
+    return pa.record_batch({"number": numbers, "result": [json.dumps(result)]})
 
 
-def _by_path(
-    digest: Digest, buffer_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _by_path(examine: Examination, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file, path in zip(*batch.to_pydict().values()):
+        for number, path, start, end in zip(*batch.to_pydict().values()):
             try:
                 system, path = located(path)
-                with system.open_input_stream(path, compression=None) as stream:
-                    result = digest(iter(partial(stream.read, buffer_bytes), b""))
+                with system.open_input_file(path) as file:
+                    result = examine(file, start, end)
             except (OSError, pa.ArrowException):
                 continue
-            yield _result(file, result)
-
-
-def _through_spark(spark: SparkSession, files: dict[int, Entry], digest: Digest) -> DataFrame:
-    """Digest raw bytes that arrive cut wherever one of them happens to be a line feed."""
-
-    def digested(lines: DataFrame) -> DataFrame:
-        raw = lines.selectExpr("file", "size", "binary(line) AS line")
-        return raw.mapInArrow(partial(_by_lines, digest), _RESULTS)
-
-    labels = {file: (number, file.size) for number, file in files.items()}
-    scans = labelled_scans(spark, labels, "file int, size bigint", _UNDECODED)
-    return union_all(map(digested, scans))
+            yield _result(number, result)
 
 
 def _by_lines(digest: Digest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,17 +9,19 @@ Two layouts are understood, and may be mixed:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliolake.functions.csv_text import table_key_of, without_carriage_return
 from bibliolake.model.layouts import LAYOUTS
-from bibliolake.operators.csv_framing import Framing, framing_of
+from bibliolake.operators.csv_framing import Summary, bearings_of, framing_of, summary_of
 from bibliolake.operators.csv_records import lines_to_likely_records, lines_to_records
 from bibliolake.runtime.storage import Entry, Storage
-from bibliolake.sources.byte_streams import BUFFER_BYTES, DamagedGzip, digest_files, unpacked
+from bibliolake.sources.byte_streams import BUFFER_BYTES
+from bibliolake.sources.csv_sections import CsvSection, read_csv_sections
+from bibliolake.sources.gzip_sections import Section, digest_sections
 from bibliolake.sources.manifest import ExportManifest
 from bibliolake.sources.text_files import read_text_files
 
@@ -33,7 +35,8 @@ _DAMAGED = "cannot be read to its end as gzip"
 class CsvUnit:
     """Files that stand or fall together. ``table`` is None if their name fits no table.
 
-    `inspected` finds the ``fault`` for which they cannot be read, and those with ``open_headers``.
+    `inspected` finds the ``fault`` for which they cannot be read, those with ``open_headers``, and
+    the ``sections`` of those that several tasks can share.
     """
 
     name: str
@@ -41,6 +44,7 @@ class CsvUnit:
     files: tuple[Entry, ...]
     fault: str | None = None
     open_headers: frozenset[Entry] = frozenset()
+    sections: Mapping[Entry, Sequence[CsvSection]] = field(default_factory=dict, hash=False)
 
     @property
     def size(self) -> int:
@@ -85,32 +89,37 @@ def _folder_units(storage: Storage, table: Entry) -> Iterator[CsvUnit]:
 
 
 def inspected(
-    spark: SparkSession, units: Sequence[CsvUnit], buffer_bytes: int = BUFFER_BYTES
+    spark: SparkSession,
+    units: Sequence[CsvUnit],
+    buffer_bytes: int = BUFFER_BYTES,
+    section_bytes: int | None = None,
 ) -> list[CsvUnit]:
     """``units`` with what must be known before files of unknown origin are cut into records.
 
     One pass unpacks every routed file to its end and follows its quotes. It holds a buffer and no
     rows, so neither the size of the files nor the number of damaged ones makes a difference.
+    Several tasks share an oversized file if it has several gzip members; see `digest_sections`.
     """
-
-    def inspect(packed: Iterator[bytes]) -> Framing | None:
-        try:
-            return framing_of(unpacked(packed, buffer_bytes))
-        except DamagedGzip:
-            return None
-
-    def judged(unit: CsvUnit) -> CsvUnit:
-        if not all(found[file] for file in unit.files):
-            return replace(unit, fault=_DAMAGED)
-        framings = {file: Framing(*found[file]) for file in unit.files}
-        if any(framing.longest_record > MAX_RECORD_BYTES for framing in framings.values()):
-            return replace(unit, fault=f"a record or open quote runs over {MAX_RECORD_BYTES} bytes")
-        open_headers = (file for file, framing in framings.items() if framing.header_is_open)
-        return replace(unit, open_headers=frozenset(open_headers))
-
     files = [file for unit in units if unit.table for file in unit.files]
-    found = digest_files(spark, files, inspect, buffer_bytes)
-    return [judged(unit) if unit.table else unit for unit in units]
+    found = digest_sections(spark, files, summary_of, buffer_bytes, section_bytes)
+    return [_judged(unit, found) if unit.table else unit for unit in units]
+
+
+def _judged(unit: CsvUnit, found: Mapping[Entry, list[Section] | None]) -> CsvUnit:
+    if any(found[file] is None for file in unit.files):
+        return replace(unit, fault=_DAMAGED)
+    open_headers, sections = set(), {}
+    for file in unit.files:
+        summaries = [Summary.from_json(section.digest) for section in found[file]]
+        framing = framing_of(summaries)
+        if framing.longest_record > MAX_RECORD_BYTES:
+            return replace(unit, fault=f"a record or open quote runs over {MAX_RECORD_BYTES} bytes")
+        if framing.header_is_open:
+            open_headers.add(file)
+        if len(summaries) > 1:
+            placed = zip(found[file], bearings_of(summaries, framing.header_is_open))
+            sections[file] = [CsvSection(file.path, at.start, at.end, *own) for at, own in placed]
+    return replace(unit, open_headers=frozenset(open_headers), sections=sections)
 
 
 def read_csv_records(
@@ -136,7 +145,13 @@ def read_csv_records(
         if unit.table and (unit.fault != _DAMAGED if despite_stray_quotes else not unit.fault)
     }
     schema = "unit_no int, part_no int, table_name string, header_is_open boolean"
-    records = read_text_files(spark, labels, schema, in_file_order=cut)
+    # Where the records after a stray quote end can be guessed only in one go through the file.
+    shared = [] if despite_stray_quotes else units
+    divided = {file: sections for unit in shared for file, sections in unit.sections.items()}
+    whole = {file: own for file, own in labels.items() if file not in divided}
+    records = read_text_files(spark, whole, schema, in_file_order=cut)
+    if sections := {section: labels[file] for file in divided for section in divided[file]}:
+        records = records.unionByName(read_csv_sections(spark, sections, schema))
     return records.selectExpr(
         "* EXCEPT (header_is_open, line_no, line)",
         "line_no AS record_no",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -19,6 +19,11 @@ FILES_PER_SCAN = 20_000
 OVERSIZED_BYTES = 8 << 20
 
 
+def oversize_limit(spark: SparkSession, files: Iterable[Entry]) -> int:
+    """The size above which one of ``files`` would hold up a job that gave each to one task."""
+    return max(OVERSIZED_BYTES, 2 * sum(file.size for file in files) // planned_tasks(spark))
+
+
 def read_text_files(
     spark: SparkSession,
     labels: Mapping[Entry, tuple],
@@ -43,13 +48,12 @@ def read_text_files(
         scans = labelled_scans(spark, {file: labels[file] for file in files}, label_schema, {})
         return union_all(map(in_file_order, scans))
 
-    n_tasks = planned_tasks(spark)
-    limit = max(OVERSIZED_BYTES, 2 * sum(file.size for file in labels) // n_tasks)
+    limit = oversize_limit(spark, labels)
     ordinary = [file for file in labels if file.size <= limit]
     oversized = [file for file in labels if file.size > limit]
     scans = [scan(ordinary)] if ordinary else []
     if oversized:
-        scans.append(scan(oversized).repartition(2 * n_tasks, "line_no"))
+        scans.append(scan(oversized).repartition(2 * planned_tasks(spark), "line_no"))
     return union_all(scans)
 
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bibliolake.operators.csv_framing import framing_of
+from bibliolake.operators.csv_framing import framing_of, summary_of
 from bibliolake.plans import screening
 from bibliolake.plans.load import load_csv
 from bibliolake.plans.screening import screen
@@ -48,7 +48,7 @@ def damaged_forms(whole: bytes) -> list[bytes]:
 @settings(max_examples=500)
 @given(st.text('a"\n', max_size=30))
 def test_the_framing_is_the_same_wherever_the_chunks_are_cut(text):
-    framings = {framing_of(cut(text.encode(), size)) for size in (1, 2, 3, 7, 100)}
+    framings = {framing_of([summary_of(cut(text.encode(), size))]) for size in (1, 2, 3, 7, 100)}
     assert framings == {plain_framing(text)}
 
 
@@ -66,7 +66,7 @@ def test_a_huge_open_record_is_measured_without_being_held():
     packed = gzip.compress(b'h\n"') + gzip.compress((b"x" * 1023 + b"\n") * 8192) * 80
     tracemalloc.start()
     try:
-        assert framing_of(unpacked([packed])) == (False, (640 << 20) + 1)
+        assert framing_of([summary_of(unpacked([packed]))]) == (False, (640 << 20) + 1)
         assert tracemalloc.get_traced_memory()[1] < 16 << 20
     finally:
         tracemalloc.stop()
