@@ -4,7 +4,8 @@ This stands in for the indexes of a database. A hash of the key picks a folder;
 sorted by key and cut into small row groups, each with a Bloom filter of its keys.
 
 A scan tests every key that is pushed down to it against every row group that it opens. So the
-requested buckets are divided among several scans, and each is given only its own buckets' keys.
+requested buckets are divided among several scans, and each is given only its own buckets' keys. A
+bucket with very many keys has a scan for each range of them, which skips the rows of other ranges.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from bibliolake.functions.text import quoted_list
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.frames import union_all
+from bibliolake.runtime.frames import scanned_bytes, union_all
 from bibliolake.runtime.scratch import read_parquet
 from bibliolake.runtime.storage import Storage
 
@@ -30,6 +31,8 @@ MAX_PUSHED_KEYS, MAX_KEYS_IN_PLAN = 1000, 100_000
 # Even with a scan's greatest number of keys, only one row group in a hundred is read in vain.
 _FALSE_POSITIVE_RATE = 1e-5
 
+ROWS_PER_GROUP = 5000
+
 
 def _bucket(key: str, n_buckets: int) -> str:
     return f"pmod(hash({key}), {n_buckets}) AS bucket"
@@ -41,15 +44,28 @@ def store_for_lookup(
     folder: str,
     n_buckets: int,
     split_by: Sequence[str] = (),
-    rows_per_group: int = 5000,
+    rows_per_group: int = ROWS_PER_GROUP,
 ) -> None:
     """Replace ``folder`` by ``rows``, laid out by their text column ``key``.
 
     Each value of ``split_by`` gets a table of its own below the folder. The bucket of a hot key is
     written by several tasks. Fetching a key costs about ``rows_per_group`` rows.
     """
-    folders = [*split_by, "bucket"]
     bucketed = rows.selectExpr("*", _bucket(key, n_buckets))
+    write_buckets(bucketed, key, folder, split_by, rows_per_group)
+    layout = {"key": key, "n_buckets": n_buckets, "schema": bucketed.schema.jsonValue()}
+    Storage(rows.sparkSession, folder).write_text(f"{folder}/_layout.json", json.dumps(layout))
+
+
+def write_buckets(
+    bucketed: DataFrame,
+    key: str,
+    folder: str,
+    split_by: Sequence[str] = (),
+    rows_per_group: int = ROWS_PER_GROUP,
+) -> None:
+    """Write the files of `store_for_lookup` for rows that have their ``bucket`` already."""
+    folders = [*split_by, "bucket"]
     options = {
         "parquet.block.row.count.limit": rows_per_group,
         # Parquet leaves the filter out wherever a column has a dictionary.
@@ -66,8 +82,6 @@ def store_for_lookup(
         .partitionBy(*folders)
         .parquet(folder)
     )
-    layout = {"key": key, "n_buckets": n_buckets, "schema": bucketed.schema.jsonValue()}
-    Storage(rows.sparkSession, folder).write_text(f"{folder}/_layout.json", json.dumps(layout))
 
 
 def answer_lookups(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
@@ -78,16 +92,26 @@ def answer_lookups(spark: SparkSession, folder: str, requests: DataFrame) -> Dat
     layout = json.loads(Storage(spark, folder).read_text(f"{folder}/_layout.json"))
     key = layout["key"]
     stored = read_parquet(spark, StructType.fromJson(layout["schema"]), folder)
-    keys = requests.select(key).dropna().distinct()
-    keys = keys.selectExpr(f"{key} AS key", _bucket(key, layout["n_buckets"]))
+    wanted = requests.selectExpr(key, _bucket(key, layout["n_buckets"]))
+    return lookup(requests, narrowed_to(stored, wanted, key).drop("bucket"), key)
+
+
+def narrowed_to(stored: DataFrame, wanted: DataFrame, key: str, key_bytes: int = 0) -> DataFrame:
+    """The ``stored`` rows of each ``key`` and ``bucket`` that is ``wanted``, and perhaps others.
+
+    No key is pushed down if, at a cost of ``key_bytes`` each, they would cost more than the table.
+    """
+    keys = wanted.selectExpr(f"{key} AS key", "bucket").dropna().distinct()
     n_keys = dict(keys.groupBy("bucket").count().collect())
-    sparse = sorted((b for b in n_keys if n_keys[b] <= MAX_PUSHED_KEYS), key=n_keys.get)
-    totals = accumulate(map(n_keys.get, sparse))
-    pushed = [bucket for bucket, total in zip(sparse, totals) if total <= MAX_KEYS_IN_PLAN]
+    if key_bytes * sum(n_keys.values()) > scanned_bytes(stored):
+        return stored.where(_in_buckets(n_keys))
+    sparse_first = sorted(n_keys, key=n_keys.get)
+    totals = accumulate(map(n_keys.get, sparse_first))
+    pushed = [bucket for bucket, total in zip(sparse_first, totals) if total <= MAX_KEYS_IN_PLAN]
     scans = [stored.where(_in_buckets(n_keys.keys() - pushed))]
     for buckets, own_keys in _keys_by_scan(keys.where(_in_buckets(pushed))):
         scans.append(stored.where(f"{_in_buckets(buckets)} AND {key} IN ({quoted_list(own_keys)})"))
-    return lookup(requests, union_all(scans).drop("bucket"), key)
+    return union_all(scans)
 
 
 def _in_buckets(buckets: Iterable[int]) -> str:
@@ -96,9 +120,15 @@ def _in_buckets(buckets: Iterable[int]) -> str:
 
 
 def _keys_by_scan(keys: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
-    """Runs of buckets that have `MAX_PUSHED_KEYS` at most between them, with those keys."""
+    """Runs of `MAX_PUSHED_KEYS` at most, with their buckets. Only a larger bucket is divided."""
+    by_bucket = keys.groupBy("bucket").agg(F.sort_array(F.collect_list("key")))
+    ranges = (
+        (bucket, own[start : start + MAX_PUSHED_KEYS])
+        for bucket, own in sorted(by_bucket.collect())
+        for start in range(0, len(own), MAX_PUSHED_KEYS)
+    )
     buckets, held = [], []
-    for bucket, own in sorted(keys.groupBy("bucket").agg(F.collect_list("key")).collect()):
+    for bucket, own in ranges:
         if len(held) + len(own) > MAX_PUSHED_KEYS:
             yield buckets, held
             buckets, held = [], []

@@ -18,20 +18,28 @@ from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.storage import literal_path
+from bibliolake.sinks.keyed_lookup import narrowed_to, write_buckets
 
 # An upserted table is rewritten as one step once it is spread over this many.
 MAX_UPSERT_STEPS = 16
 
-# A table with this column has a folder for each of its values, which a filter on it can skip.
+# A table that is upserted by a text key and this column is laid out for lookups by that key.
 BUCKET = "bucket"
 
+# About the size of the row group that is read to find one key.
+_KEY_BYTES = 64 << 10
+
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table or, with ``replaces_all``, to stand in place of all it holds."""
+    """Rows to add to a table or, with ``replaces_all``, to stand in place of all it holds.
+
+    Rows that have a `BUCKET` name the ``lookup_key`` from which it follows.
+    """
 
     rows: DataFrame
     replaces_all: bool = False
+    lookup_key: str | None = None
 
 
 class VersionedTables:
@@ -75,12 +83,12 @@ class VersionedTables:
     def current(self, name: str, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         """The latest row of each key of an upserted table, or only of the keys ``among`` rows.
 
-        If `BUCKET` is one of the keys, only the buckets of those rows are read.
+        If `BUCKET` is the second key, only the buckets of those rows are read, and where they are
+        few for the size of the table, only the row groups that hold their keys.
         """
         rows = self.rows(name)
         if among is not None and BUCKET in keys:
-            touched = [row[BUCKET] for row in among.select(BUCKET).distinct().collect()]
-            rows = rows.where(rows[BUCKET].isin(touched))
+            rows = narrowed_to(rows, among, keys[0], _KEY_BYTES)
         if among is not None:
             rows = rows.join(among.select(*keys), list(keys), "left_semi")
         if self.first_step(name) == self.last_step:
@@ -92,10 +100,11 @@ class VersionedTables:
 
         Usually only these rows are written, so the cost follows the change and not the table.
         """
+        lookup_key = keys[0] if BUCKET in keys else None
         if self.is_new or self.last_step - self.first_step(name) + 1 < MAX_UPSERT_STEPS:
-            return Change(rows)
+            return Change(rows, False, lookup_key)
         both = self.rows(name).unionByName(rows.selectExpr("*", f"{self.last_step + 1}L AS step"))
-        return Change(greatest_per_key(both, keys, "step").select(*rows.columns), True)
+        return Change(greatest_per_key(both, keys, "step").select(*rows.columns), True, lookup_key)
 
     def commit(self, changes: Mapping[str, Change]) -> None:
         """Apply a change to every table of the folder, as the next step."""
@@ -105,10 +114,10 @@ class VersionedTables:
 
         def write(name: str) -> None:
             rows, folder = changes[name].rows, f"{self._folder}/{name}/step={step}"
-            writer = rows.write
-            if BUCKET in rows.columns:
-                writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+            if key := changes[name].lookup_key:
+                write_buckets(rows, key, folder)
+            else:
+                rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
 
         run_all(self._spark, write, changes)
         self._record(step, changes)

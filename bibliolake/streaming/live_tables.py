@@ -99,7 +99,7 @@ def start_source_totals(
     """Keep works, open works and citations per primary source; see `source_totals`.
 
     A second table holds what each work now contributes, in buckets by its id. A revision takes that
-    back and adds its own, so a batch reads the totals and the buckets that its works lie in.
+    back and adds its own, so a batch reads the totals and the row groups that its works lie in.
     """
     facts = ("source_id", "is_oa", "cited_by_count")
     records = parse_records(arriving_lines(spark, archive_dir, [WORKS]), WORKS, work_keys(facts))

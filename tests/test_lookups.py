@@ -4,7 +4,8 @@ import pytest
 
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.sinks import keyed_lookup
-from bibliolake.sinks.keyed_lookup import answer_lookups, store_for_lookup
+from bibliolake.sinks.keyed_lookup import ROWS_PER_GROUP, answer_lookups, store_for_lookup
+from bibliolake.sinks.versioned import BUCKET, VersionedTables
 from tests.support.compare import rows_of
 from tests.support.scale import largest_task_share, rows_out_of
 
@@ -40,11 +41,13 @@ def test_other_buckets_are_not_read(spark, tmp_path, answer, n_other_keys):
     assert answer("K3", *(row.key for row in others)).count() == 2
 
 
-def test_thousands_of_keys_still_skip_the_row_groups_that_lack_them(spark, tmp_path):
+@pytest.mark.parametrize("n_buckets", [1, 8])
+def test_thousands_of_keys_still_skip_the_row_groups_that_lack_them(spark, tmp_path, n_buckets):
     def keys(numbers):
         return numbers.selectExpr("concat('K', id) AS key", "id")
 
-    store_for_lookup(keys(spark.range(0, 200_000, 2)), "key", str(tmp_path), 8, rows_per_group=500)
+    stored = keys(spark.range(0, 200_000, 2))
+    store_for_lookup(stored, "key", str(tmp_path), n_buckets, rows_per_group=500)
     # The unknown keys lie between stored ones in every row group, so their ranges rule none out.
     known, unknown = spark.range(0, 200_000, 10_000), spark.range(1, 200_000, 50)
     answers = answer_lookups(spark, str(tmp_path), keys(known.union(unknown)).select("key"))
@@ -57,3 +60,20 @@ def test_a_key_in_most_requests_is_answered_by_many_tasks(spark, tmp_path, answe
     key = "concat('K', if(id % 3 = 0, id % 200, 7)) AS key"
     answers = answer_lookups(spark, str(tmp_path), spark.range(6000).selectExpr("id AS asker", key))
     assert answers.count() == 12_000 and largest_task_share(answers) < 0.4
+
+
+def test_an_upserted_table_reads_few_row_groups_for_keys_in_all_its_buckets(spark, tmp_path):
+    def rows(step, value):
+        keyed = spark.range(0, 600_000, step).selectExpr("concat('K', id) AS key", f"{value} AS v")
+        return keyed.selectExpr("*", f"pmod(hash(key), 2) AS {BUCKET}")
+
+    tables, keys = VersionedTables(spark, str(tmp_path)), ["key", BUCKET]
+    for change in (rows(1, 0), rows(150_000, 1)):
+        tables.commit({"held": tables.upsert("held", keys, change)})
+    few = tables.current("held", keys, among=rows(50_000, 2))
+    found = few.collect()
+    assert {row.key: row.v for row in found} == {f"K{n * 50_000}": n % 3 == 0 for n in range(12)}
+    assert {row[BUCKET] for row in found} == {0, 1}
+    assert 12 <= rows_out_of(few, "Scan parquet") <= 13 * ROWS_PER_GROUP
+    many = tables.current("held", keys, among=rows(3, 2))
+    assert rows_of(many, "count(*)", "sum(v)") == [(200_000, 4)]
