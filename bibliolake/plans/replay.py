@@ -141,6 +141,14 @@ def export_flat_csv_folder(
     return written.withColumnRenamed("unit", "file_name").drop("n_parents")
 
 
+def load_flat_export(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Export everything as named files and load that folder; the status and rows of each file."""
+    snapshot_dir, csv_dir = scratch_snapshot(spark, archive_dir), scratch_folder(spark, "csv")
+    export_flat_csv(spark, snapshot_dir, csv_dir, quarantine=True)
+    with scratch_warehouse(spark) as warehouse:
+        return load_csv(spark, csv_dir, warehouse.namespace).drop("reason")
+
+
 def flatten_snapshot_to_tables(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Build the typed tables with no CSV in between; their rows, parent ids, nulls and text."""
     snapshot_dir = scratch_snapshot(spark, archive_dir)
