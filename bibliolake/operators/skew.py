@@ -24,6 +24,9 @@ HOT_SHARE_OF_PARTITION, LEAST_SAMPLED_ROWS = 0.5, 50
 # Only the most frequent keys are salted; any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+# Salts reach partitions by their hash. Of only a handful, half can land in the same one.
+_LEAST_SALTS = 32
+
 
 class Salting:
     """The hot keys of some rows, and the extra join column that takes them apart.
@@ -33,9 +36,10 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._n_salts = shuffle_partitions(rows.sparkSession)
+        n_partitions = shuffle_partitions(rows.sparkSession)
+        self._n_salts = max(n_partitions, _LEAST_SALTS)
         key_hash = f"xxhash64({', '.join(f'CAST({key} AS STRING)' for key in keys)})"
-        hot = ", ".join(f"{value}L" for value in _hot_hashes(rows, key_hash, self._n_salts))
+        hot = ", ".join(f"{value}L" for value in _hot_hashes(rows, key_hash, n_partitions))
         self._is_hot = f"{key_hash} IN ({hot})" if hot else None
         self.join_keys = [*keys, "salt"] if hot else list(keys)
 
