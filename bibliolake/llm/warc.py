@@ -6,6 +6,7 @@ where the frame lies, so one record costs one frame to read, and many tasks can
 
 Every attempt at a task writes bundles under names of its own in a draft folder. Only those that the
 committed index names are published, and the index last, so a lost executor leaves nothing behind.
+See `warc_recovery` for a folder that has lost its index or some of its bytes.
 """
 
 from __future__ import annotations
@@ -38,9 +39,9 @@ from bibliolake.runtime.task_files import located
 _SUFFIX = ".warc.zst"
 
 # A scan hands out this many neighbouring frames at a time, for one look at their seek table.
-_FRAMES_PER_READ = 32
+FRAMES_PER_READ = 32
 
-_INDEX = pa.schema(
+INDEX_SCHEMA = pa.schema(
     {
         "record_id": pa.string(),
         "page_id": pa.int64(),
@@ -105,7 +106,8 @@ def write_warc(
         for name in ("attempts", "bundles"):
             storage.make_folder(f"{draft}/{name}")
         writer = _BundleWriter(draft, date, frame_bytes, bundle_bytes)
-        index = store(records.mapInArrow(writer.write, from_arrow_schema(_INDEX)), f"{draft}/index")
+        entries = records.mapInArrow(writer.write, from_arrow_schema(INDEX_SCHEMA))
+        index = store(entries, f"{draft}/index")
         index.select("bundle").distinct().mapInArrow(writer.keep, "bundle string").count()
         for name in ("bundles", "index"):
             storage.publish(f"{draft}/{name}", f"{folder}/{name}")
@@ -117,7 +119,7 @@ def read_warc_index(spark: SparkSession, folder: str) -> DataFrame:
 
     ``original_id`` is the record that a revisit refers to, and null for a response.
     """
-    return read_parquet(spark, from_arrow_schema(_INDEX), f"{folder}/index")
+    return read_parquet(spark, from_arrow_schema(INDEX_SCHEMA), f"{folder}/index")
 
 
 def fetch_records(index: DataFrame, folder: str) -> DataFrame:
@@ -150,18 +152,22 @@ def fetch_pages(index: DataFrame, folder: str) -> DataFrame:
 
 def scan_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """All records, as from `fetch_records`, found by the seek tables alone, without the index."""
+    return _read(list_frames(spark, folder).selectExpr("*", "int(NULL) AS offset"), folder)
+
+
+def list_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``bundle`` and ``frame`` by the seek tables, dealt out to tasks in runs of frames."""
     listed = Storage(spark, folder).entries(f"{folder}/bundles")
     bundles = [(entry.name, entry.path) for entry in listed if entry.name.endswith(_SUFFIX)]
     ship_library(spark)
-    last = f"least(first + {_FRAMES_PER_READ}, n_frames) - 1"
-    frames = (
+    last = f"least(first + {FRAMES_PER_READ}, n_frames) - 1"
+    return (
         literal_rows(spark, bundles, "bundle string, path string")
         .mapInArrow(_count_frames, "bundle string, n_frames bigint")
-        .selectExpr("*", f"explode(sequence(0, n_frames - 1, {_FRAMES_PER_READ})) AS first")
+        .selectExpr("*", f"explode(sequence(0, n_frames - 1, {FRAMES_PER_READ})) AS first")
         .repartition(planned_tasks(spark), "bundle", "first")
-        .selectExpr("bundle", f"explode(sequence(first, {last})) AS frame", "int(NULL) AS offset")
+        .selectExpr("bundle", f"explode(sequence(first, {last})) AS frame")
     )
-    return _read(frames, folder)
 
 
 def resolve_revisits(records: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -223,7 +229,7 @@ class _BundleWriter:
         for first in pages:
             entries = self._fill_bundle(chain([first], pages))
             for _, of_frame in groupby(entries, itemgetter("frame")):
-                yield pa.RecordBatch.from_pylist(list(of_frame), _INDEX)
+                yield pa.RecordBatch.from_pylist(list(of_frame), INDEX_SCHEMA)
 
     def keep(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Set the named bundles apart from those of failed attempts. This can be repeated."""

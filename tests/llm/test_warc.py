@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import shutil
 import struct
 from datetime import datetime, timezone
 
@@ -21,8 +22,10 @@ from bibliolake.llm.warc import (
     scan_bundles,
     write_warc,
 )
+from bibliolake.llm.warc_recovery import rebuild_index, unreadable_records
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.scratch import stage
+from bibliolake.runtime.storage import Storage
 from tests.llm.support import ODD_TEXTS, random_words, with_clashing_columns
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.scale import largest_task_share
@@ -140,6 +143,49 @@ def test_the_bundles_of_a_repeated_task_are_not_published(spark, tmp_path, monke
         write_warc(numbered(spark, ["again"]), str(tmp_path))
 
 
+@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, LOOKS_LIKE_A_RECORD, "x" * 1000] * 2])
+def test_an_index_that_was_never_published_is_made_again(spark, tmp_path, monkeypatch, texts):
+    folder, publish, drafted = str(tmp_path), Storage.publish, []
+
+    def stop_at_the_index(storage, draft, target):
+        if target.endswith("/index"):
+            drafted.extend(rows_of(spark.read.parquet(draft)))
+            raise OSError("stopped")
+        publish(storage, draft, target)
+
+    with pytest.raises(FileNotFoundError):
+        rebuild_index(spark, folder)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Storage, "publish", stop_at_the_index)
+        write_warc(numbered(spark, texts), folder, frame_bytes=2000)
+    assert rows_of(rebuild_index(spark, folder)) == drafted and len(drafted) == len(texts)
+    assert unreadable_records(spark, folder).isEmpty()
+    with pytest.raises(FileExistsError):
+        rebuild_index(spark, folder)
+
+
+def test_damage_costs_only_its_own_records_and_their_revisits(spark, tmp_path):
+    texts = [" ".join(random_words(n % 20, 400)) for n in range(40)]
+    given = numbered(spark, texts).coalesce(1).sortWithinPartitions("page_id")
+    index = write_warc(given, str(tmp_path / "a"), frame_bytes=100, bundle_bytes=3000)
+    places = {row.page_id: (row.bundle, row.frame) for row in index.collect()}
+    missing, cut, altered, *_ = dict.fromkeys(places[n][0] for n in range(39, 19, -1))
+    folder = shutil.copytree(tmp_path / "a", tmp_path / "b", ignore=shutil.ignore_patterns(missing))
+    for name, spoil in {cut: lambda b: b[:-1], altered: lambda b: bytes(9) + b[9:]}.items():
+        (folder / "bundles" / name).write_bytes(spoil((folder / "bundles" / name).read_bytes()))
+
+    whole = {missing: "missing_bundle", cut: "damaged_seek_table"}
+    damaged = {n: whole[bundle] for n, (bundle, _) in places.items() if bundle in whole}
+    damaged |= {n: "damaged_frame" for n, place in places.items() if place == (altered, 0)}
+    expected = {n - 20: "lost_response" for n in damaged if n >= 20} | damaged
+    unreadable = unreadable_records(spark, str(folder))
+    assert_rows(unreadable.select("page_id", "problem"), list(expected.items()))
+    rest = fetch_pages(index.join(unreadable, "record_id", "left_anti"), str(folder))
+    kept = [(n, text) for n, text in enumerate(texts) if n not in expected]
+    assert_rows(rest.selectExpr("page_id", "string(payload)"), kept)
+    assert kept and len(set(expected.values())) == 4
+
+
 @pytest.mark.usefixtures("as_if_large", "shuffled_joins")
 def test_much_repeated_payloads_are_written_and_resolved_by_many_tasks(spark, tmp_path):
     index = write_warc(numbered(spark, ["large" * 200, "small"] * 1500), str(tmp_path))
