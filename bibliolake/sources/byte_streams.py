@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bibliolake.runtime.frames import union_all
 from bibliolake.runtime.storage import Entry
 from bibliolake.runtime.task_files import dealt_out, located, send_with_tasks
-from bibliolake.sources.text_files import labelled_scans
+from bibliolake.sources.text_files import labelled_scans, oversize_limit
 
 BUFFER_BYTES = 1 << 20
 
@@ -46,9 +46,11 @@ class Stretch(NamedTuple):
     end: int
 
 
-def buffers(file: pa.NativeFile, start: int, buffer_bytes: int = BUFFER_BYTES) -> Iterator[bytes]:
-    """The bytes of an open file from ``start`` on. Each buffer is read when it is asked for."""
-    return (file.read_at(buffer_bytes, at) for at in range(start, file.size(), buffer_bytes))
+def buffers(
+    file: pa.NativeFile, start: int, end: int, buffer_bytes: int = BUFFER_BYTES
+) -> Iterator[bytes]:
+    """A stretch of an open file. Each buffer is read only when it is asked for."""
+    return (file.read_at(min(buffer_bytes, end - at), at) for at in range(start, end, buffer_bytes))
 
 
 def unpacked(packed: Iterable[bytes], buffer_bytes: int = BUFFER_BYTES) -> Iterator[bytes]:
@@ -78,13 +80,17 @@ def unpacked_with_progress(
         raise DamagedGzip("the stream is cut off")
 
 
-def digest_files(spark: SparkSession, files: Sequence[Entry], digest: Digest) -> dict[Entry, Any]:
-    """What ``digest`` makes of the raw bytes of each gzip file, in one distributed pass."""
-    whole = [Stretch(file, 0, file.size) for file in files]
-    found = examine_stretches(spark, whole, lambda file, start, _end: digest(buffers(file, start)))
-    results = {stretch.file: result for stretch, result in found.items()}
-    unreached = [file for file in files if file not in results]
-    return results | digest_through_spark(spark, unreached, digest)
+def in_stretches(
+    spark: SparkSession, files: Sequence[Entry], stretch_bytes: int | None = None
+) -> dict[Entry, list[Stretch]]:
+    """Each file cut every ``stretch_bytes``; by default an oversized one into a task's shares."""
+    limit = oversize_limit(spark, files)
+
+    def cut(file: Entry) -> list[Stretch]:
+        step = stretch_bytes or (limit // 2 if file.size > limit else limit)
+        return [Stretch(file, at, min(at + step, file.size)) for at in range(0, file.size, step)]
+
+    return {file: cut(file) for file in files}
 
 
 def examine_stretches(
@@ -107,9 +113,10 @@ def examine_stretches(
 def digest_through_spark(
     spark: SparkSession, files: Sequence[Entry], digest: Digest
 ) -> dict[Entry, Any]:
-    """As `digest_files`, fed by Spark's own reader, which reaches every store or else raises.
+    """What ``digest`` makes of the raw bytes of each gzip file, in one task for each.
 
-    The raw bytes arrive cut wherever one of them happens to be a line feed.
+    They are fed by Spark's own reader, which reaches every store and raises if one is really out of
+    order, and arrive cut wherever one of them happens to be a line feed.
     """
 
     def digested(lines: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def read_csv_sections(
 def section_records(file: pa.NativeFile, section: CsvSection) -> Iterator[tuple[int, pa.Array]]:
     """The records that are a section's to read, in arrays, each with the number of its first."""
     number, n_skipped = section.first_record, int(section.start > 0)
-    for records in _cut(unpacked(buffers(file, section.start)), section.in_quotes):
+    for records in _cut(unpacked(buffers(file, section.start, file.size())), section.in_quotes):
         yield number + n_skipped, records[n_skipped : section.last_record - number + 1]
         number, n_skipped = number + len(records), 0
         if number > section.last_record:

@@ -7,16 +7,14 @@ every file's size and checksum, after the last.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator, Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.journal import Journal
 from bibliolake.runtime.storage import Storage
-from bibliolake.sources.byte_streams import digest_files
+from bibliolake.sources.checksums import crc32_of_files
 
 
 class ExportManifest:
@@ -54,17 +52,13 @@ def verify_export(spark: SparkSession, csv_dir: str) -> DataFrame:
     manifest.refuse_unfinished()
     if not (listed := manifest.files()):
         raise FileNotFoundError(f"{csv_dir} has no manifest of an export")
-
-    def checksum(chunks: Iterator[bytes]) -> int:
-        return reduce(lambda crc, chunk: zlib.crc32(chunk, crc), chunks, 0)
-
     entries = Storage(spark, csv_dir).entries(csv_dir)
     present = {entry.name: entry for entry in entries if entry.name.endswith(".gz")}
     problems = dict.fromkeys(listed, "missing") | dict.fromkeys(present, "unlisted")
     both = sorted(present.keys() & listed.keys())
     problems |= dict.fromkeys(both, "altered")
     plausible = [present[name] for name in both if present[name].size == listed[name]["size"]]
-    for file, crc32 in digest_files(spark, plausible, checksum).items():
+    for file, crc32 in crc32_of_files(spark, plausible).items():
         if crc32 == listed[file.name]["crc32"]:
             del problems[file.name]
     return literal_rows(spark, sorted(problems.items()), "file_name string, problem string")

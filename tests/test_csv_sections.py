@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import zlib
 from itertools import accumulate, pairwise
 from unittest.mock import Mock
 
@@ -16,6 +17,7 @@ from bibliolake.plans.export import export_flat_csv
 from bibliolake.plans.load import load_csv
 from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources import gzip_sections, text_files
+from bibliolake.sources.checksums import crc32_of_files
 from bibliolake.sources.csv_folder import inspected, list_csv_units, read_csv_records
 from bibliolake.sources.csv_sections import CsvSection, section_records
 from tests.support.builders import data_file, write_files
@@ -147,3 +149,17 @@ def test_the_large_file_of_a_flat_export_loads_in_sections(spark, tmp_path, name
     (sections,) = read.call_args.args[1][0].sections.values()
     loaded = rows_of(Warehouse(spark, namespace).table("authors"), "id", "display_name")
     assert len(sections) == 3 and sorted(loaded) == sorted(names)
+
+
+def test_checksums_do_not_depend_on_the_stretches_or_on_the_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "OVERSIZED_BYTES", 1000)
+    contents = [random.Random(size).randbytes(size) for size in (0, 1, 999, 70_001, 200_000)]
+    units_of(spark, tmp_path, contents)
+    hadoop, link = spark._jsc.hadoopConfiguration(), "fs.viewfs.mounttable.copy.link./csv"
+    hadoop.set(link, tmp_path.as_uri())
+    try:
+        for folder in (str(tmp_path), "viewfs://copy/csv"):
+            files = [unit.files[0] for unit in list_csv_units(spark, folder)]
+            assert crc32_of_files(spark, files) == dict(zip(files, map(zlib.crc32, contents)))
+    finally:
+        hadoop.unset(link)
