@@ -45,12 +45,15 @@ def suggest_sources(works: DataFrame, n_suggestions: int) -> DataFrame:
     ``works`` has a ``source_id``, at least one of ``author_ids`` and any ``concept_ids``. An author
     who has used n sources finds the best unused ones among the first n + ``n_suggestions`` of a
     topic, so no author is ever compared with all sources.
+
+    Spark takes exploded lists to be as small as the compressed table that they come from, and would
+    gather them on the driver. The joins of rows that grow with the authors are therefore merges.
     """
     uses = works.selectExpr("explode(author_ids) AS author_id", "source_id").distinct()
     authors, measured = stage_measured(
         uses.groupBy("author_id")
         .agg(F.expr(f"int(count(*)) + {n_suggestions} AS depth"))
-        .join(_main_topics(works), "author_id", "left"),
+        .join(_main_topics(works).hint("merge"), "author_id", "left"),
         depth="coalesce(max(depth), 0)",
     )
     counts = stage(
@@ -58,15 +61,15 @@ def suggest_sources(works: DataFrame, n_suggestions: int) -> DataFrame:
         .groupBy("topic", "source_id")
         .count()
     )
-    charts = top_by_count(counts, "topic", "source_id", measured["depth"])
+    charts = top_by_count(counts.hint("merge"), "topic", "source_id", measured["depth"])
     wanted = authors.selectExpr(
         "author_id", "depth", f"posexplode(array(main_topic, {_ANY_TOPIC})) AS (tier, topic)"
     ).selectExpr("author_id", "tier", "topic", "explode(sequence(1, depth)) AS place")
     unused = (
-        lookup(wanted, charts, ["topic", "place"])
+        lookup(wanted, charts.hint("merge"), ["topic", "place"])
         .groupBy(*uses.columns)
-        .agg(F.expr("min(struct(tier, place)) AS standing"))
-        .join(uses, uses.columns, "left_anti")
+        .agg(F.expr("min(shiftleft(bigint(tier), 32) + place) AS standing"))
+        .join(uses.hint("merge"), uses.columns, "left_anti")
     )
     best = top_per_group(unused, ["author_id"], "standing", n_suggestions)
     return best.select("author_id", "place", "source_id")
