@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.llm.bpe import BytePairCodec
-from bibliolake.llm.columns import lot
 from bibliolake.llm.domains import DomainClassifier, fit_domain_classifier
 from bibliolake.llm.language import (
     LanguageProfiles,
@@ -28,7 +27,6 @@ from bibliolake.llm.language import (
 )
 from bibliolake.llm.mixing import Mixture, fit_mixture
 from bibliolake.llm.vocabularies import tokenizer_path
-from bibliolake.runtime.scratch import stage
 from bibliolake.runtime.storage import literal_path
 
 # The share of the training tokens that each kind of labelled text is to have.
@@ -60,21 +58,13 @@ def byte_pair_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec.from_rank_file(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
 
 
-def domain_classifier(
-    spark: SparkSession, corpus_dir: str, max_labels: int = 30_000
-) -> DomainClassifier:
-    """Learn clean, low-quality and toxic text from at most ``max_labels`` labelled documents."""
+def domain_classifier(spark: SparkSession, corpus_dir: str) -> DomainClassifier:
+    """Learn clean, low-quality and toxic text from all labelled documents."""
     domain = """CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality'
         WHEN quality = 1 AND toxic = 0 THEN 'clean' END AS domain"""
-    labels = stage(
-        read_table(spark, corpus_dir, "labels")
-        .selectExpr("doc_id", domain)
-        .where("domain IS NOT NULL")
-        .orderBy(lot(0, F.col("doc_id")))
-        .limit(max_labels)
-    )
+    labels = read_table(spark, corpus_dir, "labels").selectExpr("doc_id", domain)
     texts = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
-    return fit_domain_classifier(texts.join(F.broadcast(labels), "doc_id"), max_rows=None)
+    return fit_domain_classifier(texts.join(labels, "doc_id"), max_rows=None)
 
 
 def domain_mixture(

@@ -110,16 +110,16 @@ def _word_characters() -> np.ndarray:
 def fit_profiles(
     labelled: DataFrame,
     size: int = 400,
-    rows_per_language: int | None = 20_000,
+    rows_per_language: int | None = None,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageProfiles:
     """Learn a profile of ``size`` n-grams for every language; ties go to the smaller n-gram.
 
-    Copies of a text count once, or a large group of them would define its language. Of a language
-    with more than ``rows_per_language`` distinct texts, a hash picks about that many, and only
-    those are shuffled; None learns from all. Whole texts are read. Rows without a language or a
-    letter teach nothing, and an empty table gives no profiles.
+    All texts are learnt from, whole. Copies count once, or a large group of them would define its
+    language. For a quick trial, ``rows_per_language`` lets a hash pick about that many distinct
+    texts of each language. Rows without a language or a letter teach nothing, and an empty table
+    gives no profiles.
     """
     ship_library(labelled.sparkSession)
     totals = (
@@ -139,7 +139,7 @@ def fit_profiles(
 def calibrate_scores(
     labelled: DataFrame,
     profiles: LanguageProfiles,
-    rows_per_language: int | None = 5_000,
+    rows_per_language: int | None = None,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> dict[str, list[float]]:
@@ -147,13 +147,21 @@ def calibrate_scores(
 
     Lengths for which it has few texts or none take their scores from the lengths around them. The
     texts are chosen as in `fit_profiles`. A language is missing if none is recognised as its own.
+    Medians are exact, the lower of two middle scores, and are read off a histogram of the scores.
     """
     examples = _examples(labelled, rows_per_language, text_col, lang_col)
+    alike = "PARTITION BY lang, length"
     medians = (
         identify_languages(examples, profiles)
-        .where("lang = lang_pred")
-        .groupBy("lang", _length_class("text").alias("length"))
-        .agg(F.expr("approx_percentile(score, 0.5) AS score"), F.expr("count(*) AS n"))
+        .groupBy("lang", _length_class("text").alias("length"), "score")
+        .agg(F.expr("count_if(lang = lang_pred) AS n_texts"))
+        .where("n_texts > 0")
+        .selectExpr(
+            "*",
+            f"sum(n_texts) OVER ({alike}) AS n",
+            f"sum(n_texts) OVER ({alike} ORDER BY score) AS n_up_to",
+        )
+        .where("2 * n_up_to >= n AND 2 * (n_up_to - n_texts) < n")
         .groupBy("lang")
         .agg(F.expr("sort_array(collect_list(struct(length, score, n)))"))
     )

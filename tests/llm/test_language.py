@@ -1,13 +1,21 @@
 """Language identification on held-out documents, and on sentences made up for the tests."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
+from statistics import median_low
 
 import pytest
 import regex
 
 from bibliolake.llm.corpus import in_known_languages, read_table
-from bibliolake.llm.language import count_ngrams, fit_profiles, identify_languages, keep_identified
+from bibliolake.llm.language import (
+    calibrate_scores,
+    count_ngrams,
+    fit_profiles,
+    identify_languages,
+    keep_identified,
+)
 from bibliolake.llm.queries import document_languages
 from bibliolake.runtime.frames import literal_rows, union_all
 from tests.llm.foreign import FOREIGN_PROSE
@@ -76,6 +84,22 @@ def test_a_large_language_is_sampled_and_a_small_one_is_not(spark):
     assert counts["small"] == 8 and 15 <= counts["large"] <= 50
 
 
+def test_by_default_every_text_of_a_large_language_is_learnt_from(spark):
+    letters = [chr(0x4E00 + n) for n in range(60)]
+    rows = [("large", text) for text in [*letters, *(f"a {n}" for n in range(40_000))]]
+    learnt = identify_languages(documents(spark, letters), fit_profiles(labelled(spark, rows)))
+    assert learnt.where("score > 0").count() == len(letters)
+
+
+def test_the_usual_score_is_the_exact_median_of_all_distinct_texts(spark, profiles):
+    chance = random.Random(0)
+    texts = sorted({" ".join(chance.choices(ENGLISH.split(), k=40))[:100] for _ in range(8000)})
+    scored = identify_languages(documents(spark, texts), profiles).where("lang_pred = 'en'")
+    rows = [("en", text) for text in [*texts, *texts[:1] * 500]]
+    median = median_low(score for (score,) in rows_of(scored, "score"))
+    assert calibrate_scores(labelled(spark, rows), profiles) == {"en": [median] * 32}
+
+
 def test_a_corpus_gets_the_languages_and_scores_of_a_plain_classifier(spark, tiny_archive):
     def profile(texts):
         words = [f" {w} " for text in texts for w in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
