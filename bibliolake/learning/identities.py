@@ -8,7 +8,8 @@ not even through a chain of other ids. The order of a byline plays no part.
 
 Namesakes are compared in all pairs within a *circle*: those who share a coauthor, or an institution
 and a topic that are rare enough together. A single shared coauthor can decide a match, so every
-member of a team counts, however large the team is.
+member of a team counts, however large the team is. Most circles have a single member. They pass as
+rows of numbers through tasks of bounded size, and only the others are stored.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from bibliolake.functions.names import name_words
 from bibliolake.functions.text import distinct_ids, non_blank
 from bibliolake.graph.components import connected_components
 from bibliolake.model.entities import AUTHORS
-from bibliolake.operators.pairs import in_tiles, pairs_of_members
+from bibliolake.operators.pairs import TILE, pairs_of_members
 from bibliolake.operators.skew import lookup
 from bibliolake.runtime.frames import planned_tasks, union_all
-from bibliolake.runtime.scratch import stage, stage_counted
+from bibliolake.runtime.scratch import stage, stage_counted, stage_measured
 
 # Colleagues share topics far more readily than coauthors, so a topic is trusted only this much.
 _TOPIC_WEIGHT = 0.5
@@ -35,6 +36,9 @@ _MARGIN, _INITIAL_MARGIN = 3.0, 2.0
 
 _STANDING = "struct(n_works, author_id)"
 
+# The most memberships of circles that one task is given to sort.
+_MEMBERS_PER_TASK = 1_000_000
+
 
 def _mentions(corpus: Corpus, works: DataFrame) -> DataFrame:
     """A row for each authorship and each author record, with what it tells about the author."""
@@ -97,7 +101,7 @@ def _certain_links(profiles: DataFrame) -> DataFrame:
 
 
 def _namesakes(forms: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each id in the block of each form of its name, where the block holds other ids too."""
+    """Each id in the block of each form of its name, numbered, if the block has other ids too."""
     members = stage(
         _with_block(forms, "name_form")
         .where("block IS NOT NULL")
@@ -107,7 +111,9 @@ def _namesakes(forms: DataFrame, profiles: DataFrame) -> DataFrame:
         .selectExpr("author_id", "block", "struct(n_works, author_id, givens, orcid) AS member")
     )
     blocks = members.groupBy("block").count().where("count > 1")
-    return lookup(members, blocks.selectExpr("block", f"ln(count) + {_MARGIN} AS needed"), "block")
+    needs = blocks.selectExpr("block", f"ln(count) + {_MARGIN} AS needed")
+    number = "monotonically_increasing_id() AS namesake"
+    return stage(lookup(members, needs, "block").selectExpr("*", number))
 
 
 def _places_and_topics(mentions: DataFrame, n_ids: int) -> DataFrame:
@@ -122,77 +128,145 @@ def _places_and_topics(mentions: DataFrame, n_ids: int) -> DataFrame:
     return lookup(traits, traits.groupBy("kind", "trait").agg(F.expr(evidence)), ["kind", "trait"])
 
 
-def _coauthors(teams: DataFrame, ids: DataFrame) -> DataFrame:
-    """For each ``author_id`` of ``ids``, all other members of its teams, a tile at a time."""
-    tiled = teams.selectExpr("team_id", "author_ids", f"{in_tiles('author_ids')} AS tiles")
-    seats = tiled.selectExpr("team_id", "size(tiles) AS n_tiles", "author_ids").selectExpr(
-        "team_id", "n_tiles", "explode(author_ids) AS author_id"
+def _coauthors(teams: DataFrame, n_ids: int) -> DataFrame:
+    """Each member of a team, numbered, with the ``evidence`` that sharing them would give."""
+    return stage(
+        teams.selectExpr("size(author_ids) - 1 AS n_others", "explode(author_ids) AS author_id")
+        .groupBy("author_id")
+        .agg(F.expr(f"greatest(ln({n_ids} / sum(n_others)), 0) AS evidence"))
+        .selectExpr("*", "monotonically_increasing_id() AS coauthor")
     )
-    own_seats = lookup(seats, ids.select("author_id").distinct(), "author_id", "left_semi")
-    place = ["team_id", "tile"]
+
+
+def _n_tasks(spark: SparkSession, n_members: int | None) -> int:
+    return max(planned_tasks(spark), (n_members or 0) // _MEMBERS_PER_TASK + 1)
+
+
+def _in_company(members: DataFrame, n_tasks: int) -> DataFrame:
+    """The distinct rows of each ``circle`` that has more than one ``namesake``."""
+    circle = "OVER (PARTITION BY circle)"
     return (
-        own_seats.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile")
-        .repartition(planned_tasks(teams.sparkSession), *place)
-        .join(tiled.selectExpr("team_id", "posexplode(tiles) AS (tile, members)"), place)
-        .selectExpr("author_id", "explode(members) AS trait")
-        .where("trait != author_id")
+        members.repartition(n_tasks, "circle")
+        .selectExpr("*", f"min(namesake) {circle} < max(namesake) {circle} AS has_company")
+        .where("has_company")
+        .drop("has_company")
         .distinct()
     )
 
 
-def _candidates(namesakes: DataFrame, traits: DataFrame, teams: DataFrame) -> DataFrame:
-    """Pairs of an id and a more prolific namesake in one circle, and the evidence ``needed``."""
+def _coauthor_circles(namesakes: DataFrame, teams: DataFrame, coauthors: DataFrame) -> DataFrame:
+    """The namesakes around each ``coauthor``. Teams are expanded a tile at a time.
+
+    An id is also in the circle around itself, where it meets the namesakes that it has signed with.
+    """
+    n_tiles = f"int(ceil(size(author_ids) / {TILE})) AS n_tiles"
+    listed = teams.selectExpr("team_id", n_tiles, "posexplode(author_ids) AS (seat, author_id)")
+    seats, measured = stage_measured(
+        lookup(listed, coauthors.drop("evidence").hint("merge"), "author_id"),
+        n_pairs="sum(2L * seat + 1)",
+    )
+    place, n_tasks = ["team_id", "tile"], _n_tasks(teams.sparkSession, measured["n_pairs"])
+    tiles = seats.groupBy("team_id", F.expr(f"int(seat DIV {TILE}) AS tile")).agg(
+        F.expr("collect_list(coauthor) AS members")
+    )
+    numbers = namesakes.selectExpr("author_id", "xxhash64(block) AS block", "namesake")
+    members = (
+        lookup(seats, numbers.hint("merge"), "author_id")
+        .selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile")
+        .repartition(n_tasks, *place)
+        .join(tiles.hint("merge"), place)
+        .selectExpr("block", "namesake", "coauthor AS own", "explode(members) AS coauthor")
+        .selectExpr(
+            "xxhash64(block, coauthor) AS circle",
+            "coauthor",
+            "namesake",
+            "coauthor = own AS is_centre",
+        )
+    )
+    return _in_company(members, n_tasks)
+
+
+def _place_circles(namesakes: DataFrame, traits: DataFrame) -> DataFrame:
+    """The namesakes that share an institution and a topic which are rare enough together."""
 
     def listed(kind: str) -> str:
         return f"collect_list(struct(trait, evidence)) FILTER (WHERE kind = '{kind}') AS {kind}s"
 
-    by_coauthor = _coauthors(teams, namesakes).join(namesakes, "author_id")
-    by_place_and_topic = (
-        traits.groupBy("author_id")
+    lists, measured = stage_measured(
+        traits.withColumn("trait", F.xxhash64("trait"))
+        .groupBy("author_id")
         .agg(F.expr(listed("institution")), F.expr(listed("topic")))
-        .join(namesakes, "author_id")
-        .selectExpr(*namesakes.columns, "topics", "explode(institutions) AS place")
-        .selectExpr(*namesakes.columns, "place", "explode(topics) AS topic")
+        .join(namesakes.drop("member").hint("merge"), "author_id"),
+        n_pairs="sum(bigint(size(institutions)) * size(topics))",
+    )
+    carried = "block", "needed", "namesake"
+    members = (
+        lists.selectExpr(*carried, "topics", "explode(institutions) AS place")
+        .selectExpr(*carried, "place", "explode(topics) AS topic")
         .where("place.evidence + topic.evidence >= needed")
-        .selectExpr(*namesakes.columns, "place.trait AS trait", "topic.trait AS topic")
+        .selectExpr("xxhash64(block, place.trait, topic.trait) AS circle", "namesake")
+    )
+    return _in_company(members, _n_tasks(traits.sparkSession, measured["n_pairs"]))
+
+
+def _candidates(namesakes: DataFrame, traits: DataFrame, teams: DataFrame, n_ids: int) -> DataFrame:
+    """Pairs of an id and a more prolific namesake in one circle who never sign together.
+
+    Each has the evidence ``needed``, and the ``evidence`` of its rarest shared coauthor, if any.
+    Circles are known by a hash. A collision can only add a pair, which is judged like any other.
+    """
+    coauthors = _coauthors(teams, n_ids)
+    circles = [_coauthor_circles(namesakes, teams, coauthors), _place_circles(namesakes, traits)]
+    members = union_all(circles).selectExpr(
+        "struct(circle, coauthor) AS group", "struct(namesake, is_centre) AS item"
     )
-    members = union_all([by_coauthor, by_place_and_topic]).selectExpr(
-        "struct(block, needed, trait, topic) AS group", "member AS item"
+    pairs = stage(
+        pairs_of_members(stage(members)).selectExpr(
+            "group.coauthor",
+            "item_a.namesake AS namesake_a",
+            "item_b.namesake AS namesake_b",
+            "item_a.is_centre OR item_b.is_centre AS sign_together",
+        )
     )
-    agree = "arrays_overlap(item_a.givens, item_b.givens)"
+    strangers = (
+        lookup(pairs, coauthors.drop("author_id"), "coauthor", "left")
+        .groupBy("namesake_a", "namesake_b")
+        .agg(F.expr("max(evidence) AS evidence"), F.expr("max(sign_together) AS sign_together"))
+        .where("sign_together IS NOT true")
+    )
+    for side in "ab":
+        number = f"namesake_{side}"
+        named = namesakes.selectExpr("namesake", "struct(block, needed, member)").toDF(number, side)
+        strangers = lookup(strangers, named.hint("merge"), number, keys_like=pairs)
+    agree = "arrays_overlap(a.member.givens, b.member.givens)"
     return (
-        pairs_of_members(stage(members))
-        .where(f"{agree} OR size(item_a.givens) = 0 OR size(item_b.givens) = 0")
-        .where("(item_a.orcid = item_b.orcid) IS NOT false")
-        .groupBy(F.expr("item_a.author_id AS source"), F.expr("item_b.author_id AS target"))
-        .agg(F.expr(f"min(group.needed + if({agree}, 0, {_INITIAL_MARGIN})) AS needed"))
+        strangers.where("a.block = b.block")
+        .where(f"{agree} OR size(a.member.givens) = 0 OR size(b.member.givens) = 0")
+        .where("(a.member.orcid = b.member.orcid) IS NOT false")
+        .groupBy(
+            F.expr("least(a.member, b.member).author_id AS source"),
+            F.expr("greatest(a.member, b.member).author_id AS target"),
+        )
+        .agg(
+            F.expr(f"min(a.needed + if({agree}, 0, {_INITIAL_MARGIN})) AS needed"),
+            F.expr("max(evidence) AS evidence"),
+        )
     )
 
 
-def _likely_links(
-    candidates: DataFrame, traits: DataFrame, teams: DataFrame, n_ids: int
-) -> DataFrame:
+def _likely_links(candidates: DataFrame, traits: DataFrame) -> DataFrame:
     """Each id's best candidate, if the rarest shared traits of at least two kinds suffice."""
-    compared = candidates.selectExpr("explode(array(source, target)) AS author_id")
-    coauthors = stage(_coauthors(teams, compared))
-    reach = (
-        teams.selectExpr("size(author_ids) - 1 AS n_others", "explode(author_ids) AS trait")
-        .groupBy("trait")
-        .agg(F.expr(f"greatest(ln({n_ids} / sum(n_others)), 0) AS evidence"))
-    )
-    held = stage(
-        lookup(coauthors, reach, "trait")
-        .selectExpr("*", "'coauthor' AS kind")
-        .unionByName(lookup(traits, compared.distinct(), "author_id", "left_semi"))
-    )
+    pairs = candidates.drop("evidence")
+    compared = pairs.selectExpr("explode(array(source, target)) AS author_id").distinct()
+    held = stage(lookup(traits, compared.hint("merge"), "author_id", "left_semi"))
     others = held.selectExpr("author_id AS target", "kind", "trait")
-    strangers = candidates.join(coauthors.toDF("source", "target"), ["source", "target"], "anti")
+    shared = lookup(held.withColumnRenamed("author_id", "source"), pairs.hint("merge"), "source")
+    by_coauthor = candidates.where("evidence IS NOT NULL").selectExpr("*", "'coauthor' AS kind")
     return (
-        lookup(held.withColumnRenamed("author_id", "source"), strangers, "source")
-        .join(others, others.columns, "left_semi")
-        .groupBy(*candidates.columns, "kind")
+        union_all([shared.join(others.hint("merge"), others.columns, "left_semi"), by_coauthor])
+        .groupBy(*pairs.columns, "kind")
         .agg(F.expr("CAST(max(evidence) AS decimal(9, 6)) AS evidence"))
-        .groupBy(*candidates.columns)
+        .groupBy(*pairs.columns)
         .agg(F.expr("sum(evidence) AS evidence"), F.expr("count(*) AS n_kinds"))
         .where("n_kinds > 1 AND evidence >= needed")
         .groupBy("source")
@@ -259,6 +333,6 @@ def disambiguate_authors(spark: SparkSession, archive_dir: str) -> DataFrame:
     forms = mentions.selectExpr("author_id", f"explode({written}) AS name_form").distinct()
     profiles, n_ids = stage_counted(_profiles(mentions))
     traits = stage(_places_and_topics(mentions, n_ids))
-    candidates = stage(_candidates(_namesakes(forms, profiles), traits, teams))
-    links = _certain_links(profiles).unionByName(_likely_links(candidates, traits, teams, n_ids))
+    candidates = stage(_candidates(_namesakes(forms, profiles), traits, teams, n_ids))
+    links = _certain_links(profiles).unionByName(_likely_links(candidates, traits))
     return forms.join(_persons(profiles, mentions, links), "author_id", "right")
