@@ -11,26 +11,32 @@ from pyspark.sql import functions as F
 
 from bibliolake.model.entities import AUTHORS, CONCEPTS, INSTITUTIONS, SOURCES, WORKS, Entity
 from bibliolake.model.layouts import LAYOUTS, LINKS, Layout
-from bibliolake.operators.skew import lookup
+from bibliolake.operators.skew import Salting, lookup
 from bibliolake.quality.inventory import part_inventory
-from bibliolake.runtime.frames import union_all
+from bibliolake.runtime.frames import scanned_bytes, union_all
 from bibliolake.runtime.parallel import run_all
 from bibliolake.runtime.scratch import read_parquet, stage
+from bibliolake.runtime.storage import Storage
 from bibliolake.sinks.warehouse import Warehouse
 
 EXTRACTED_ENTITIES = (WORKS, AUTHORS, INSTITUTIONS, SOURCES, CONCEPTS)
 
 _TABLES = [layout for entity in EXTRACTED_ENTITIES for layout in entity.layouts]
 
+# So much of a stored table, copied for a few countries, is still sorted in a task's memory.
+_STORED_BYTES_PER_TASK = 8 << 20
+
 
 def write_country_extracts(spark: SparkSession, namespace: str, output_dir: str) -> None:
     """Replace the extracts in ``output_dir`` by those of the namespace's present tables.
 
     An extract has all rows of its works, and all rows of the authors, institutions, sources and
     concepts that those name, foreign ones too. Rows are copied as often as they are stored, and
-    their own links are not followed. A large country's rows are written by many tasks.
+    their own links are not followed. A large country's rows are written by many tasks. Each row is
+    shuffled once, to meet its countries, and is copied for them only in the task that writes it.
     """
     warehouse = Warehouse(spark, namespace)
+    storage = Storage(spark, warehouse.location)
     places = warehouse.table("institutions").selectExpr("id AS institution_id", "country_code")
     signed = warehouse.table("works_authorships").select("work_id", "institution_id").dropna()
     of_works = stage(
@@ -59,13 +65,18 @@ def write_country_extracts(spark: SparkSession, namespace: str, output_dir: str)
     by_entity = {entity.name: own for entity, own in zip(EXTRACTED_ENTITIES, members)}
 
     def write(layout: Layout) -> None:
-        homes = by_entity[layout.entity].toDF(layout.parent_column, "extracts")
+        rows, parent = warehouse.table(layout.name), layout.parent_column
+        homes = by_entity[layout.entity].toDF(parent, "extracts")
+        n_bytes = storage.size(f"{warehouse.location}/{layout.name}") + scanned_bytes(homes)
+        salting, n_tasks = Salting(rows, [parent]), n_bytes // _STORED_BYTES_PER_TASK + 1
+        keys = salting.join_keys
         (
-            lookup(warehouse.table(layout.name), homes, layout.parent_column)
+            salting.spread(rows)
+            .repartition(n_tasks, *keys)
+            .join(salting.copied(homes).repartition(n_tasks, *keys).hint("merge"), keys)
             .selectExpr(*(field.name for field in layout.columns), "explode(extracts) AS extract")
-            .hint("rebalance", "extract")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
+            .options(partitionOverwriteMode="static", compression="zstd")
             .parquet(f"{output_dir}/{layout.name}", partitionBy="extract")
         )
 

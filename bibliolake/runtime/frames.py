@@ -40,6 +40,12 @@ def planned_tasks(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
+def concurrent_tasks(spark: SparkSession) -> int:
+    """How many tasks run side by side: one a core, unless more cores may be allocated."""
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return planned_tasks(spark) if may_grow else spark.sparkContext.defaultParallelism
+
+
 def compacted(rows: DataFrame, n_rows: int) -> DataFrame:
     """Stored or cached ``rows`` in fewer tasks if they are few, so they give fewer tiny files."""
     return rows.coalesce(n_rows // _RECORDS_PER_TASK + 1)

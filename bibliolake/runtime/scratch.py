@@ -122,7 +122,7 @@ def computed_once(rows: DataFrame, input_bytes: int, *read_by: str) -> Iterator[
     spark = rows.sparkSession
     if input_bytes > CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
         with temporary_folder(spark, "shared") as folder:
-            rows.write.parquet(f"{folder}/rows", partitionBy=list(read_by))
+            rows.write.parquet(f"{folder}/rows", partitionBy=list(read_by), compression="zstd")
             yield read_parquet(spark, rows.schema, f"{folder}/rows")
         return
     cached = rows.sortWithinPartitions(*read_by) if read_by else rows

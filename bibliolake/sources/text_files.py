@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.functions.text import quoted_list
-from bibliolake.runtime.frames import literal_rows, planned_tasks, union_all
+from bibliolake.runtime.frames import concurrent_tasks, literal_rows, planned_tasks, union_all
 from bibliolake.runtime.storage import Entry, literal_path, short_uri
 
 # The labels of one scan's files are broadcast; a longer list is divided among several scans.
 FILES_PER_SCAN = 20_000
 
-# A file is oversized if it exceeds both this size and twice a task's even share of the input.
+# A file is oversized if it exceeds both this size and twice a core's even share of the input.
 OVERSIZED_BYTES = 8 << 20
 
 
 def oversize_limit(spark: SparkSession, files: Iterable[Entry]) -> int:
     """The size above which one of ``files`` would hold up a job that gave each to one task."""
-    return max(OVERSIZED_BYTES, 2 * sum(file.size for file in files) // planned_tasks(spark))
+    return max(OVERSIZED_BYTES, 2 * sum(file.size for file in files) // concurrent_tasks(spark))
 
 
 def read_text_files(

@@ -51,6 +51,13 @@ def rows_out_of(rows: DataFrame, node_name: str) -> int:
     return sum(node.metrics().apply("numOutputRows").value() for node in nodes)
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Collect ``rows``; how many rows their shuffles moved, or with ``dataSize`` how many bytes."""
+    rows.collect()
+    nodes = (node for node in executed_nodes(rows) if node.nodeName() == "Exchange")
+    return sum(node.metrics().apply(metric).value() for node in nodes)
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of ``rows`` that their busiest task yields."""
     tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()

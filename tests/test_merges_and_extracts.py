@@ -6,6 +6,7 @@ from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bibliolake.model.layouts import LAYOUTS, LINKS, Kind
 from bibliolake.plans import replay
@@ -19,6 +20,7 @@ from bibliolake.updates import merges
 from bibliolake.updates.merges import apply_merges, resolve_notices
 from tests.support.builders import write_files
 from tests.support.compare import assert_rows, rows_of
+from tests.support.scale import shuffled
 
 EARLY, LATE = date(2023, 8, 1), date(2023, 9, 1)
 
@@ -142,6 +144,24 @@ def test_an_extract_is_read_alone_and_replaced_by_a_rerun(spark, tmp_path, names
         assert [row[0] for row in rows_of(read_extract(spark, str(output), "01", table))] == ids
 
 
+def test_a_row_of_many_countries_is_shuffled_once(spark, tmp_path, namespace, monkeypatch):
+    def write_and_note(writer, path, **options):
+        written[path.rpartition("/")[2]] = writer._df
+        write(writer, path, **options)
+
+    files = {
+        "institutions.csv.gz": ["h", *(f"I{n},,,X{n},,,,,,,,,," for n in range(6))],
+        "works_authorships.csv.gz": ["h", *(f"W,,A,I{n}," for n in range(6))],
+        "works_related_works.csv.gz": ["h", *(f"W,W{n}" for n in range(500))],
+    }
+    load_csv(spark, write_files(tmp_path / "csv", files), namespace)
+    written, write = {}, DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    write_country_extracts(spark, namespace, str(tmp_path / "extracts"))
+    assert spark.read.parquet(f"{tmp_path}/extracts/works_related_works").count() == 6 * 500
+    assert shuffled(written["works_related_works"]) == 500 + 1
+
+
 def test_the_extracts_of_a_whole_snapshot(spark, tiny_archive, tiny_tables):
     country_of = {row.id: row.country_code for row in tiny_tables["institutions"]}
     homes = defaultdict(set)
