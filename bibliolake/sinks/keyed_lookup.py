@@ -6,12 +6,14 @@ sorted by key and cut into small row groups, each with a Bloom filter of its key
 A scan tests every key that is pushed down to it against every row group that it opens. So the
 requested buckets are divided among several scans, and each is given only its own buckets' keys. A
 bucket with very many keys has a scan for each range of them, which skips the rows of other ranges.
+Where the requested keys are found in nearly every row group, nothing can be skipped; such buckets
+are read once, in one scan, and their keys stay off the driver.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,11 @@ _FALSE_POSITIVE_RATE = 1e-5
 
 ROWS_PER_GROUP = 5000
 
+# With this many keys found for each row group, only one group in twenty holds none of them.
+_CROWDED_KEYS_PER_GROUP = 3
+
+_TRIAL_KEYS = 200
+
 
 def _bucket(key: str, n_buckets: int) -> str:
     return f"pmod(hash({key}), {n_buckets}) AS bucket"
@@ -53,7 +60,12 @@ def store_for_lookup(
     """
     bucketed = rows.selectExpr("*", _bucket(key, n_buckets))
     write_buckets(bucketed, key, folder, split_by, rows_per_group)
-    layout = {"key": key, "n_buckets": n_buckets, "schema": bucketed.schema.jsonValue()}
+    layout = {
+        "key": key,
+        "n_buckets": n_buckets,
+        "rows_per_group": rows_per_group,
+        "schema": bucketed.schema.jsonValue(),
+    }
     Storage(rows.sparkSession, folder).write_text(f"{folder}/_layout.json", json.dumps(layout))
 
 
@@ -93,10 +105,18 @@ def answer_lookups(spark: SparkSession, folder: str, requests: DataFrame) -> Dat
     key = layout["key"]
     stored = read_parquet(spark, StructType.fromJson(layout["schema"]), folder)
     wanted = requests.selectExpr(key, _bucket(key, layout["n_buckets"]))
-    return lookup(requests, narrowed_to(stored, wanted, key).drop("bucket"), key)
+    rows_per_group = layout.get("rows_per_group", ROWS_PER_GROUP)
+    narrowed = narrowed_to(stored, wanted, key, rows_per_group=rows_per_group)
+    return lookup(requests, narrowed.drop("bucket"), key)
 
 
-def narrowed_to(stored: DataFrame, wanted: DataFrame, key: str, key_bytes: int = 0) -> DataFrame:
+def narrowed_to(
+    stored: DataFrame,
+    wanted: DataFrame,
+    key: str,
+    key_bytes: int = 0,
+    rows_per_group: int = ROWS_PER_GROUP,
+) -> DataFrame:
     """The ``stored`` rows of each ``key`` and ``bucket`` that is ``wanted``, and perhaps others.
 
     No key is pushed down if, at a cost of ``key_bytes`` each, they would cost more than the table.
@@ -105,7 +125,7 @@ def narrowed_to(stored: DataFrame, wanted: DataFrame, key: str, key_bytes: int =
     n_keys = dict(keys.groupBy("bucket").count().collect())
     if key_bytes * sum(n_keys.values()) > scanned_bytes(stored):
         return stored.where(_in_buckets(n_keys))
-    sparse_first = sorted(n_keys, key=n_keys.get)
+    sparse_first = sorted(_sparse(stored, key, keys, n_keys, rows_per_group), key=n_keys.get)
     totals = accumulate(map(n_keys.get, sparse_first))
     pushed = [bucket for bucket, total in zip(sparse_first, totals) if total <= MAX_KEYS_IN_PLAN]
     scans = [stored.where(_in_buckets(n_keys.keys() - pushed))]
@@ -114,6 +134,24 @@ def narrowed_to(stored: DataFrame, wanted: DataFrame, key: str, key_bytes: int =
     return union_all(scans)
 
 
+def _sparse(
+    stored: DataFrame, key: str, keys: DataFrame, n_keys: Mapping[int, int], rows_per_group: int
+) -> list[int]:
+    """The buckets in which ``keys`` leave row groups to skip; all, if one scan takes every key.
+
+    A trial in the most requested bucket tells its size and what share of the keys is stored at all.
+    That chooses only how a bucket is read, and has no bearing on the answers.
+    """
+    if sum(n_keys.values()) <= MAX_PUSHED_KEYS:
+        return list(n_keys)
+    busiest = _in_buckets([max(n_keys, key=n_keys.get)])
+    tried = [row.key for row in keys.where(busiest).orderBy(F.xxhash64("key")).take(_TRIAL_KEYS)]
+    held = stored.where(busiest).select(key)
+    share = held.where(f"{key} IN ({quoted_list(tried)})").distinct().count() / len(tried)
+    crowd = _CROWDED_KEYS_PER_GROUP * (held.count() // rows_per_group + 1)
+    return [bucket for bucket, n_wanted in n_keys.items() if share * n_wanted < crowd]
+
+
 def _in_buckets(buckets: Iterable[int]) -> str:
     listed = ", ".join(map(str, buckets))
     return f"bucket IN ({listed})" if listed else "false"

@@ -7,7 +7,7 @@ from bibliolake.sinks import keyed_lookup
 from bibliolake.sinks.keyed_lookup import ROWS_PER_GROUP, answer_lookups, store_for_lookup
 from bibliolake.sinks.versioned import BUCKET, VersionedTables
 from tests.support.compare import rows_of
-from tests.support.scale import largest_task_share, rows_out_of
+from tests.support.scale import executed_nodes, largest_task_share, rows_out_of
 
 
 @pytest.fixture
@@ -55,6 +55,15 @@ def test_thousands_of_keys_still_skip_the_row_groups_that_lack_them(spark, tmp_p
     assert 20 <= rows_out_of(answers, "Scan parquet") <= 25 * 500
 
 
+def test_keys_that_are_in_every_row_group_are_answered_by_one_scan(spark, tmp_path):
+    stored = spark.range(30_000).selectExpr("concat('K', id) AS key", "id")
+    store_for_lookup(stored, "key", str(tmp_path), n_buckets=2)
+    answers = answer_lookups(spark, str(tmp_path), stored.where("id % 5 = 0").select("key"))
+    assert sorted(row.id for row in answers.collect()) == list(range(0, 30_000, 5))
+    assert sum(node.nodeName().startswith("Scan parquet") for node in executed_nodes(answers)) == 1
+    assert rows_out_of(answers, "Scan parquet") == 30_000
+
+
 @pytest.mark.usefixtures("as_if_large", "shuffled_joins")
 def test_a_key_in_most_requests_is_answered_by_many_tasks(spark, tmp_path, answer):
     key = "concat('K', if(id % 3 = 0, id % 200, 7)) AS key"
