@@ -13,10 +13,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.graph.edges import both_ways, held_edges, simple
+from bibliolake.graph.edges import both_ways, edge_partitions, held_edges, simple
 from bibliolake.graph.labels import composed, relabelled
 from bibliolake.operators.skew import lookup
-from bibliolake.runtime.scratch import stage, stage_measured
+from bibliolake.runtime.scratch import stage_counted, stage_measured
 
 # The percentage of nodes that may move in a sweep; the rest keep neighbours from swapping places
 # for ever. It is halved after each sweep that brings no progress.
@@ -25,6 +25,9 @@ _MOVING_PERCENT = 80
 # A level has converged when this many sweeps in a row have brought no progress.
 _PATIENCE = 3
 
+# A node's options are weighed in one task for each this much of its degree.
+_DEGREE_PER_TASK = 10_000
+
 
 def modularity_communities(edges: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``leader`` that labels its community.
@@ -36,14 +39,14 @@ def modularity_communities(edges: DataFrame, tolerance: float = 0.1) -> DataFram
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
-    graph = stage(both_ways(simple(edges)).selectExpr("*", "1L AS weight"))
+    graph, n_edges = stage_counted(both_ways(simple(edges)).selectExpr("*", "1L AS weight"))
     nodes, total_weight, modularity = _measured(graph)
     alone, levels, start = nodes.selectExpr("node", "node AS leader"), [], modularity
     while total_weight:
-        level = _local_moves(graph, nodes, total_weight, tolerance)
+        level = _local_moves(graph, n_edges, nodes, total_weight, tolerance)
         if level is None:
             break
-        graph = stage(
+        graph, n_edges = stage_counted(
             relabelled(graph, level, "source", "target")
             .groupBy("source", "target")
             .agg(F.expr("sum(weight) AS weight"))
@@ -74,16 +77,17 @@ def _measured(graph: DataFrame) -> tuple[DataFrame, int, float]:
 
 
 def _local_moves(
-    graph: DataFrame, nodes: DataFrame, total_weight: int, tolerance: float
+    graph: DataFrame, n_edges: int, nodes: DataFrame, total_weight: int, tolerance: float
 ) -> DataFrame | None:
     """Each ``node`` with its ``leader`` in the best division found; None if no move gains."""
     degrees = nodes.selectExpr("node AS target", "degree")
     state = nodes.selectExpr("node", "degree", "node AS leader")
     best, best_gain, n_stalled = None, 0.0, 0
+    n_tasks = edge_partitions(graph.sparkSession, n_edges)
     with held_edges(lookup(graph.where("source != target"), degrees, "target")) as leaving:
         for sweep in count():
             moved, measured = stage_measured(
-                _sweep(leaving, state, total_weight, sweep, _MOVING_PERCENT >> n_stalled),
+                _sweep(leaving, state, total_weight, sweep, _MOVING_PERCENT >> n_stalled, n_tasks),
                 gained="double(sum(gained))",
                 promised="double(2 * sum(promised))",
             )
@@ -102,11 +106,15 @@ def _sweep(
     total_weight: int,
     sweep: int,
     moving_percent: int,
+    n_tasks: int,
 ) -> DataFrame:
     """Every node weighs its own community against those of its neighbours.
 
     In units of edge weight, ``gained`` is what its place in ``state`` is worth compared with being
     alone, and ``promised`` what its best move would add if no other node moved.
+
+    The offers along the edges are shuffled once, by node, and are summed and compared in the same
+    task. Those to a hub are divided by community, and only the best of each part travels on.
     """
     volumes = state.groupBy("leader").agg(F.expr("sum(degree) AS volume"))
     placed = lookup(state, volumes, "leader")
@@ -114,7 +122,9 @@ def _sweep(
     options = (
         offered.selectExpr("target AS node", "degree", "leader", "volume", "weight", "0 AS own")
         .union(placed.selectExpr("node", "degree", "leader", "volume", "0L", "1"))
-        .groupBy("node", "degree", "leader", "volume")
+        .selectExpr("*", f"pmod(hash(leader), degree DIV {_DEGREE_PER_TASK} + 1) AS part")
+        .repartition(n_tasks, "node", "part")
+        .groupBy("node", "part", "degree", "leader", "volume")
         .agg(F.expr("sum(weight) AS weight"), F.expr("max(own) AS own"))
     )
     # In the first sweep every node is alone, and all may move if each moves only uphill.
@@ -123,11 +133,13 @@ def _sweep(
     gain = f"(weight - double(degree) * (volume - own * degree) / {total_weight})"
     rests = f"{sweep} > 0 AND pmod(xxhash64({sweep}, node), 100) >= {moving_percent}"
     return (
-        options.groupBy("node")
+        options.groupBy("node", "part")
         .agg(
             F.expr(f"max(struct({gain} AS gain, own, xxhash64(node, leader), leader)) AS best"),
             F.expr(f"max(if(own = 1, struct({gain} AS gain, degree, leader), NULL)) AS present"),
         )
+        .groupBy("node")
+        .agg(F.expr("max(best) AS best"), F.expr("max(present) AS present"))
         .selectExpr(
             "node",
             "present.degree",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bibliolake.operators.skew import Salting
 from bibliolake.runtime.frames import shuffle_partitions
@@ -27,6 +27,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
 
+def edge_partitions(spark: SparkSession, n_edges: int) -> int:
+    """How many partitions a row for each of so many edges is worth."""
+    return min(shuffle_partitions(spark), n_edges // _EDGES_PER_PARTITION + 1)
+
+
 @contextmanager
 def held_edges(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For a ``with`` block, a function that joins rows of a ``node`` with the edges leaving it.
@@ -37,10 +42,9 @@ def held_edges(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """
     written, n_edges = stage_counted(edges)
     salting = Salting(written, ["source"])
-    configured = shuffle_partitions(edges.sparkSession)
     held = (
         salting.spread(written)
-        .repartition(min(configured, n_edges // _EDGES_PER_PARTITION + 1), *salting.join_keys)
+        .repartition(edge_partitions(edges.sparkSession, n_edges), *salting.join_keys)
         .sortWithinPartitions(*salting.join_keys)
         .persist()
     )

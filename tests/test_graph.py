@@ -8,13 +8,16 @@ import pytest
 
 from bibliolake.analytics.citation_network import citation_communities
 from bibliolake.definitions import definition
+from bibliolake.graph import communities
 from bibliolake.graph.communities import modularity_communities
 from bibliolake.graph.components import connected_components
 from bibliolake.graph.labels import named_groups
 from bibliolake.graph.pagerank import pagerank
 from bibliolake.graph.paths import nearest_origins, transitive_closure
 from bibliolake.runtime.frames import literal_rows
+from bibliolake.runtime.scratch import stage_measured
 from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.scale import shuffled
 
 
 def edge_table(spark, edges):
@@ -116,6 +119,29 @@ def test_communities_do_not_depend_on_the_order_of_edges(spark):
     assert rows_of(modularity_communities(other, tolerance=1)) == one
 
 
+@pytest.mark.usefixtures("shuffled_joins")
+def test_a_sweep_shuffles_the_offers_along_the_edges_only_once(spark, monkeypatch):
+    def stage_and_note(rows, **aggregates):
+        if "gained" in aggregates:
+            moved.append(shuffled(rows))
+        return stage_measured(rows, **aggregates)
+
+    moved, n_nodes = [], 200
+    edges = [(node, (node + step) % n_nodes) for node in range(n_nodes) for step in range(1, 9)]
+    monkeypatch.setattr("bibliolake.graph.edges._EDGES_PER_PARTITION", 100)
+    monkeypatch.setattr(communities, "stage_measured", stage_and_note)
+    modularity_communities(edge_table(spark, edges), tolerance=100)
+    # The first sweep makes one offer for each edge; all its other rows stand for nodes.
+    assert moved[0] <= len(edges) + 7 * n_nodes
+
+
+def test_sharing_hubs_among_tasks_changes_no_community(spark, monkeypatch):
+    edges = edge_table(spark, random_edges(60, 200))
+    whole = rows_of(modularity_communities(edges, tolerance=2))
+    monkeypatch.setattr(communities, "_DEGREE_PER_TASK", 2)
+    assert rows_of(modularity_communities(edges, tolerance=2)) == whole
+
+
 def test_graphs_without_edges(spark):
     for algorithm in (connected_components, modularity_communities, transitive_closure):
         assert algorithm(edge_table(spark, [(1, 1)])).isEmpty()
