@@ -22,6 +22,9 @@ REVISION = struct_of(
     {"updated_date": to_timestamp("updated_date"), "file_path": "file_path", "line_no": "line_no"}
 )
 
+# Repeated ids are marked by their hash among this many words of 64 bits, which bounds a broadcast.
+_MARK_WORDS = 1 << 20
+
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: str, order: str) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name not in keys)
@@ -54,8 +57,33 @@ def current_records(records: DataFrame, *columns: str) -> DataFrame:
 
     The expressions are evaluated before the shuffle, so only what they return is moved.
     """
-    narrow = identified(records).selectExpr("id", f"{REVISION} AS revision", *columns)
-    return greatest_per_key(narrow, ["id"], "revision")
+    return greatest_per_key(_revisions(records, columns), ["id"], "revision")
+
+
+def current_of_stored(records: DataFrame, *columns: str) -> DataFrame:
+    """`current_records` of a stored table of wide records, most of which have an id of their own.
+
+    Those stay where they lie. Only the records of repeated ids are shuffled and compared, along
+    with the few others whose hash falls on the same mark.
+    """
+    word, bit = f"pmod(shiftright(id_hash, 6), {_MARK_WORDS})", "int(id_hash & 63)"
+    revisions = _revisions(records, columns).selectExpr("*", "xxhash64(id) AS id_hash")
+    marks = F.broadcast(
+        revisions.groupBy("id_hash")
+        .count()
+        .where("count > 1")
+        .groupBy(F.expr(f"{word} AS marked_word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS marks"))
+    )
+    is_marked = F.expr(f"{word} = marked_word AND bit_get(marks, {bit}) = 1")
+    sole, contested = (
+        revisions.join(marks, is_marked, how).drop("id_hash") for how in ("left_anti", "left_semi")
+    )
+    return sole.unionByName(greatest_per_key(contested, ["id"], "revision"))
+
+
+def _revisions(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return identified(records).selectExpr("id", f"{REVISION} AS revision", *columns)
 
 
 def kept_records(records: DataFrame, entity: Entity) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bibliolake.model.entities import ENTITIES, OTHER_ENTITIES, OWN_ID, WORKS, Entity, record_keys
 from bibliolake.model.layouts import LAYOUTS, LOOKUP_COLUMNS
 from bibliolake.operators.unnest import typed_rows
-from bibliolake.operators.versions import current_records
+from bibliolake.operators.versions import current_of_stored
 from bibliolake.plans.archiving import unpack_csv, unpack_snapshot
 from bibliolake.plans.backup import dump_warehouse, restore_warehouse
 from bibliolake.plans.build import build_directly, build_through_csv
@@ -342,7 +342,10 @@ def nest_works_from_tables(
     n_buckets = max(spark.sparkContext.defaultParallelism, size // _ARCHIVE_BYTES_PER_BUCKET)
     with scratch_warehouse(spark) as warehouse:
         warehouse.create_tables(WORKS_TABLES, n_buckets=n_buckets)
-        with computed_once(current_records(records, "folder_date", *keys[1:]), size) as current:
+        with (
+            computed_once(records, size) as parsed,
+            computed_once(current_of_stored(parsed, "folder_date", *keys[1:]), size) as current,
+        ):
             append_works(warehouse, current.where(in_earlier_release(cutoff)))
             append_works(warehouse, current.where(f"NOT {in_earlier_release(cutoff)}"))
         nest_works(spark, warehouse.namespace, snapshot_dir)

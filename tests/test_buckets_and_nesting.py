@@ -10,7 +10,7 @@ from bibliolake.model.entities import WORKS
 from bibliolake.operators.nest import nested_works
 from bibliolake.operators.records import parse_records
 from bibliolake.operators.unnest import typed_rows
-from bibliolake.operators.versions import current_records
+from bibliolake.operators.versions import current_of_stored, current_records
 from bibliolake.plans import replay
 from bibliolake.plans.build import build_directly
 from bibliolake.plans.load import load_csv, resume_load
@@ -21,7 +21,7 @@ from bibliolake.sinks.warehouse import Warehouse
 from bibliolake.sources.archive import Archive
 from tests.support.builders import authorship, data_file, write_files
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.scale import exchanges
+from tests.support.scale import exchanges, shuffled
 
 
 def records_of(spark, *records):
@@ -107,5 +107,16 @@ def test_flattening_the_documents_gives_the_stored_rows_again(spark, odd_archive
         assert rows_of(typed_rows(again, layout)) == rows_of(typed_rows(current, layout)) != []
 
 
+def test_only_the_records_of_repeated_ids_are_shuffled_to_find_the_current_ones(spark):
+    rows = [(f"W{n % 190}", None, "file", n, f"{n:5000}") for n in range(200)]
+    rows += [rows[50], ("W3", "2023-01-01", "early", 0, "newest"), ("", None, "file", 200, "")]
+    schema = "id string, updated_date string, file_path string, line_no bigint, title string"
+    records = stage(literal_rows(spark, rows, schema))
+    current = current_of_stored(records, "title")
+    expected = rows_of(current_records(records, "title"), "id", "title")
+    assert rows_of(current, "id", "title") == expected and len(expected) == 190
+    assert shuffled(current, "dataSize") < 200 * 5000 / 5
+
+
 def test_no_works_give_no_documents(spark, empty_archive):
     assert replay.nest_works_from_tables(spark, empty_archive).isEmpty()
