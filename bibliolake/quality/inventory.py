@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliolake.functions.text import non_blank, quoted_list
@@ -22,13 +22,17 @@ def _text_places(layout: Layout) -> list[int]:
     return [place for place, field in enumerate(layout.fields) if field.kind is Kind.TEXT]
 
 
-def _totals(measured: DataFrame, groups: DataFrame, *on: str) -> DataFrame:
-    """Add up per-row measures; each row of ``groups`` gets totals, zero if it has no rows."""
-    totals = measured.groupBy(*on).agg(
+def _sums(measures: Iterable[str]) -> list[Column]:
+    return [
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT parent) AS n_parents"),
-        *(F.sum(name).alias(name) for name in _MEASURES if name in measured.columns),
-    )
+        *(F.sum(name).alias(name) for name in measures),
+    ]
+
+
+def _totals(measured: DataFrame, groups: DataFrame, *on: str) -> DataFrame:
+    """Add up per-row measures; each row of ``groups`` gets totals, zero if it has no rows."""
+    totals = measured.groupBy(*on).agg(*_sums(m for m in _MEASURES if m in measured.columns))
     return groups.join(totals, list(on), "left").fillna(0, totals.columns[len(on) :])
 
 
@@ -93,15 +97,22 @@ def column_inventory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Da
 
 
 def _measured_records(records: DataFrame) -> DataFrame:
-    places = per_table(lambda layout: f"array({', '.join(map(str, _text_places(layout)))})")
+    """The measures of each record of a CSV file. The first is no row, but the ``header``."""
+    text_bits = per_table(lambda layout: f"{sum(1 << place for place in _text_places(layout))}L")
     has_own_id = per_table(lambda layout: OWN_ID in layout.header)
-    add_length = "(total, place) -> total + coalesce(length(get(fields, place)), 0)"
-    return with_fields(records.where("record_no > 1")).selectExpr(
+    places = sorted({place for layout in LAYOUTS.values() for place in _text_places(layout)})
+    lengths = (
+        f"if(bit_get(text_bits, {place}) = 1, coalesce(length(get(fields, {place})), 0), 0L)"
+        for place in places
+    )
+    return with_fields(records.selectExpr("*", f"{text_bits} AS text_bits")).selectExpr(
         "unit_no",
         "table_name",
+        "record_no > 1 AS is_row",
+        "if(record_no = 1, csv_text, NULL) AS header",
         f"{non_blank('fields[0]')} AS parent",
         "size(fields) - size(array_remove(fields, '')) AS n_nulls",
-        f"aggregate({places}, 0L, {add_length}) AS text_chars",
+        f"{' + '.join(lengths)} AS text_chars",
         f"if({has_own_id} AND get(fields, 1) != '', 1, 0) AS n_canonical",
     )
 
@@ -110,7 +121,8 @@ def csv_table_inventory(spark: SparkSession, units: Sequence[CsvUnit]) -> DataFr
     """Per table of a CSV folder: its rows, distinct parent ids, empty fields and text."""
     names = sorted({(unit.table,) for unit in units if unit.table})
     tables = literal_rows(spark, names, "table_name string")
-    totals = _totals(_measured_records(read_csv_records(spark, units)), tables, "table_name")
+    rows = _measured_records(read_csv_records(spark, units)).where("is_row")
+    totals = _totals(rows, tables, "table_name")
     return totals.withColumnRenamed("n_nulls", "n_empty").drop("n_canonical")
 
 
@@ -118,16 +130,23 @@ def csv_unit_inventory(spark: SparkSession, units: Sequence[CsvUnit]) -> DataFra
     """As `csv_table_inventory`, for each file or shard, which is named in ``unit``.
 
     ``header`` is as read from its files, and ``n_canonical`` counts the rows that have the
-    catalogue's own id.
+    catalogue's own id. Headers and totals come from the same single pass over the files.
     """
     names = [(unit_no, unit.name, unit.table) for unit_no, unit in enumerate(units) if unit.table]
     routed = literal_rows(spark, names, "unit_no int, unit string, table_name string")
-    records = read_csv_records(spark, units)
-    first_records = records.where("record_no = 1").groupBy("unit_no")
-    headers = first_records.agg(F.expr("min(csv_text) AS header"))
-    described = routed.join(headers, "unit_no", "left")
-    totals = _totals(_measured_records(records), described, "unit_no")
-    return totals.withColumnRenamed("n_nulls", "n_empty").drop("unit_no")
+    # As a key, the header leaves only numbers to aggregate, which Spark does without sorting.
+    parts = (
+        _measured_records(read_csv_records(spark, units))
+        .groupBy("unit_no", "is_row", "header")
+        .agg(*_sums(_MEASURES))
+    )
+    counts = ["n_rows", "n_parents", *_MEASURES]
+    totals = parts.groupBy("unit_no").agg(
+        F.expr("min(header) AS header"),
+        *(F.expr(f"sum({name}) FILTER (WHERE is_row) AS {name}") for name in counts),
+    )
+    described = routed.join(totals, "unit_no", "left").fillna(0, counts)
+    return described.withColumnRenamed("n_nulls", "n_empty").drop("unit_no")
 
 
 def with_child_counts(works: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

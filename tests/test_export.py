@@ -13,6 +13,7 @@ from bibliolake.model.layouts import LAYOUTS
 from bibliolake.operators.records import MalformedLineError
 from bibliolake.plans import export, replay
 from bibliolake.plans.export import export_entities, export_flat_csv, export_works, finished_shards
+from bibliolake.quality.inventory import csv_unit_inventory
 from bibliolake.quality.records import UnknownFieldError
 from bibliolake.runtime.storage import Storage
 from bibliolake.sinks.flat_csv import SurplusFilesError
@@ -21,7 +22,7 @@ from bibliolake.sources.manifest import ExportManifest, verify_export
 from tests.support.builders import data_file, read_csv_parts, read_csv_rows, write_files
 from tests.support.catalogue import AWKWARD_TEXTS
 from tests.support.compare import assert_rows, rows_of, run_sql
-from tests.support.scale import count_jobs
+from tests.support.scale import count_jobs, rows_out_of
 
 
 def works_snapshot(folder, n_files: int) -> str:
@@ -250,3 +251,18 @@ def test_a_flat_export_holds_what_the_two_other_exports_hold(spark, odd_archive)
     expected += [(f"{row[0]}.csv.gz", row[1], *row[3:]) for row in tables]
     files = replay.export_flat_csv_folder(spark, odd_archive)
     assert_rows(files.select("file_name", "n_rows", "n_empty", "text_chars"), expected)
+
+
+def test_headers_and_totals_come_from_one_pass_over_the_files(spark, tmp_path):
+    files = {
+        "works_ids_0.csv.gz": ["a,b", 'W1,"é,x",,12,,', "W1,,d,,,"],
+        "works_ids_1.csv.gz": ["c,d"],
+        "works_ids_2.csv.gz": [],
+    }
+    totals = csv_unit_inventory(spark, list_csv_units(spark, write_files(tmp_path, files)))
+    assert sorted(totals.collect()) == [
+        ("works_ids_0.csv.gz", "works_ids", "a,b", 2, 1, 7, 8, 1),
+        ("works_ids_1.csv.gz", "works_ids", "c,d", 0, 0, 0, 0, 0),
+        ("works_ids_2.csv.gz", "works_ids", None, 0, 0, 0, 0, 0),
+    ]
+    assert rows_out_of(totals, "Scan text") == 4
