@@ -150,27 +150,36 @@ def citation_disruption(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Whether a work is cited instead of its own references (1) or together with them (-1).
 
     For each citation, the reference lists at its two ends are compared. The shorter list is the
-    one that travels, so a long bibliography is not copied once for each of its entries.
+    one that travels, so a long bibliography is not copied once for each of its entries. It travels
+    as numbers, and meets the longer list in a hash join, so that its copies are never sorted.
     """
-    works = stage(Corpus(spark, archive_dir).works("reference_ids"))
+    number = "monotonically_increasing_id() AS number"
+    works = stage(Corpus(spark, archive_dir).works("reference_ids").selectExpr("*", number))
+    numbers = works.select("work_id", "number").hint("shuffle_hash")
     lists = stage(
-        citations(works)
-        .groupBy(F.expr("citing_id AS work_id"))
-        .agg(F.expr("collect_list(cited_id) AS reference_ids"), F.expr("count(*) AS n_made"))
+        lookup(references(works, "number"), numbers.toDF("cited_id", "cited"), "cited_id")
+        .repartition("number")
+        .groupBy(F.expr("number AS work_id"))
+        .agg(F.expr("collect_list(cited) AS reference_ids"), F.expr("count(*) AS n_made"))
     )
     lengths = lists.selectExpr("work_id AS cited_id", "n_made AS n_made_by_cited")
-    ends = lookup(references(lists, "n_made"), lengths, "cited_id").selectExpr(
-        "cited_id",
+    ends = lookup(references(lists, "n_made"), lengths.hint("shuffle_hash"), "cited_id").selectExpr(
+        "n_made < n_made_by_cited AS cites_longer",
         "if(n_made < n_made_by_cited, citing_id, cited_id) AS shorter_id",
         "if(n_made < n_made_by_cited, cited_id, citing_id) AS longer_id",
     )
     for end in ("shorter", "longer"):
-        named = lists.drop("n_made").toDF(f"{end}_id", end)
+        named = lists.drop("n_made").toDF(f"{end}_id", end).hint("shuffle_hash")
         cited = references(lists).selectExpr(f"cited_id AS {end}_id")
         ends = lookup(ends, named, f"{end}_id", "left", keys_like=cited)
     return (
-        ends.selectExpr("cited_id AS work_id", "arrays_overlap(shorter, longer) AS together")
-        .groupBy("work_id")
+        ends.selectExpr(
+            "if(cites_longer, longer_id, shorter_id) AS number",
+            "arrays_overlap(shorter, longer) AS together",
+        )
+        .groupBy("number")
         .agg(F.expr("count_if(together) AS n_with"), F.expr("count_if(NOT together) AS n_without"))
+        .join(numbers, "number")
+        .select("work_id", "n_with", "n_without")
         .selectExpr("*", "(n_without - n_with) / (n_without + n_with) AS disruption")
     )
