@@ -64,7 +64,7 @@ def domain_classifier(spark: SparkSession, corpus_dir: str) -> DomainClassifier:
         WHEN quality = 1 AND toxic = 0 THEN 'clean' END AS domain"""
     labels = read_table(spark, corpus_dir, "labels").selectExpr("doc_id", domain)
     texts = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
-    return fit_domain_classifier(texts.join(labels, "doc_id"), max_rows=None)
+    return fit_domain_classifier(texts, max_rows=None, labels=labels)
 
 
 def domain_mixture(

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bibliolake.llm.columns import column, lot
+from bibliolake.llm.columns import column, lot, possible_matches
+from bibliolake.llm.exact_copies import sha256
 from bibliolake.runtime.frames import literal_rows
 from bibliolake.runtime.scratch import stage, stage_measured
 
@@ -71,27 +72,39 @@ def fit_domain_classifier(
     max_rows: int | None = 200_000,
     domain_col: str = "domain",
     text_col: str = "text",
+    labels: DataFrame | None = None,
+    id_col: str = "doc_id",
 ) -> DomainClassifier:
     """Learn the domains that occur in ``labelled``; rows whose domain is null teach nothing.
 
     Of more than ``max_rows`` rows, a hash of the text picks about that many; None learns from all.
     Identical texts count once, or a large group of copies would define its domain; all others count
     in full. Without labelled rows there are no domains, and every posterior is empty.
+
+    If the domains are in a table of their own, pass it as ``labels``, because joining it beforehand
+    would shuffle every text. The rows are then those of the inner join on ``id_col``, so a null id
+    matches nothing. ``labelled`` is read twice: the examples are chosen by their SHA-256 digests,
+    and then their texts are shuffled once.
     """
-    examples = labelled.select(
-        column(domain_col).cast("string").alias("domain"), column(text_col).alias("text")
-    ).where("domain IS NOT NULL")
+    domain, text = column(domain_col).cast("string").alias("domain"), column(text_col)
+    if labels is None:
+        examples = _hashed_texts(labelled, text, domain)
+    else:
+        key = column(id_col).alias("doc_id")
+        examples = _hashed_texts(labelled, text, key).join(labels.select(key, domain), "doc_id")
+    examples = examples.where("domain IS NOT NULL")
     if max_rows is not None:
         examples = examples.where(lot(0, F.col("text")) * examples.count() < max_rows)
-    examples = stage(examples.distinct())
+    examples = stage(examples.select("domain", "text_hash", "digest").distinct())
     sizes = dict(sorted(examples.groupBy("domain").count().collect()))
     if not sizes:
         schema = "feature bigint, weight array<double>"
         return DomainClassifier((), (), (), literal_rows(labelled.sparkSession, [], schema))
     n_rows, numbers = sum(sizes.values()), range(1, len(sizes) + 1)
     number = F.array_position(F.lit(list(sizes)), F.col("domain")).alias("number")
+    texts = possible_matches(_hashed_texts(labelled, text), examples, "text_hash")
     counts, totals = stage_measured(
-        _features(examples, "text", number)
+        _features(texts.dropDuplicates(["digest"]).join(examples, "digest"), "text", number)
         .groupBy("feature")
         .agg(
             F.expr("count(*) AS n"), *(F.expr(f"count_if(number = {d}) AS n_{d}") for d in numbers)
@@ -115,6 +128,15 @@ def fit_domain_classifier(
     )
 
 
+def _hashed_texts(docs: DataFrame, text: Column, *keys: Column) -> DataFrame:
+    """``keys`` and ``text``, with a quick ``text_hash`` to filter by and a ``digest`` to join by.
+
+    A null text has a digest too, which differs from that of an empty one.
+    """
+    digest = F.coalesce(sha256(text), F.lit(b"")).alias("digest")
+    return docs.select(*keys, text.alias("text"), F.xxhash64(text).alias("text_hash"), digest)
+
+
 def _beyond_chance(observed: str, expected: str) -> str:
     gap = f"({observed} - {expected})"
     return f"signum({gap}) * greatest(abs({gap}) - {_SHRINKAGE} * sqrt({expected} + 1), 0)"

@@ -5,6 +5,19 @@ import math
 import pytest
 
 from bibliolake.llm.corpus import domain_classifier
+from bibliolake.llm.domains import fit_domain_classifier
+from bibliolake.runtime import scratch
+from bibliolake.runtime.frames import literal_rows
+from tests.llm.support import with_ids
+from tests.support.compare import rows_of
+from tests.support.scale import shuffled
+
+
+def write_corpus(spark, folder, texts, labels) -> str:
+    with_ids(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    schema = "doc_id int, quality int, toxic int"
+    literal_rows(spark, labels, schema).write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
 
 
 def test_domains_are_learnt_from_every_label(spark, tmp_path):
@@ -15,3 +28,39 @@ def test_domains_are_learnt_from_every_label(spark, tmp_path):
     classifier = domain_classifier(spark, str(tmp_path))
     assert classifier.domains == ("clean", "toxic")
     assert classifier.log_priors == pytest.approx([math.log(6 / 7), math.log(1 / 7)], rel=1e-12)
+
+
+def test_learning_domains_shuffles_only_labelled_texts_and_those_once(
+    spark, tmp_path, monkeypatch, shuffled_joins
+):
+    def measured_store(rows, path):
+        moved.append(shuffled(rows, "dataSize"))
+        return store(rows, path)
+
+    texts = [(n, "wave surf " * 1000 + str(n)) for n in range(400)]
+    folder = write_corpus(spark, tmp_path, texts, [(n, 1, n % 2) for n in range(100)])
+    moved, store = [], scratch.store
+    monkeypatch.setattr(scratch, "store", measured_store)
+    assert domain_classifier(spark, folder).log_priors == pytest.approx([math.log(0.5)] * 2)
+    assert 0 < sum(moved) < 1.25 * sum(len(text) for _, text in texts[:100])
+
+
+def test_each_text_teaches_each_of_its_domains_once_whatever_its_ids(spark, tmp_path):
+    names = {(1, 0): "clean", (0, 0): "low_quality", (1, 1): "toxic"}
+    texts = [(n, f"{'hill rock' if n % 2 else 'wave surf'} {n}") for n in range(10, 400)]
+    texts += [(0, None), (1, None), (2, ""), (3, "twice"), (3, "twice"), (3, "same id")]
+    texts += [(4, "copy"), (5, "copy"), (6, "copy"), (7, "undecided"), (None, "no id")]
+    labels = [(n, 1, n % 2) for n in range(10, 300)] + [(n, 1, 0) for n in (0, 1, 2, 3, 3, 5, 6)]
+    labels += [(3, 0, 0), (6, 1, 1), (7, None, None), (8, 1, 1), (None, 1, 1)]
+    examples = {
+        (names[quality, toxic], text)
+        for doc_id, text in texts
+        for labelled_id, quality, toxic in labels
+        if doc_id is not None and doc_id == labelled_id and (quality, toxic) in names
+    }
+    shares = [sum(own == name for own, _ in examples) / len(examples) for name in names.values()]
+    plain = fit_domain_classifier(literal_rows(spark, examples, "domain string, text string"))
+    found = domain_classifier(spark, write_corpus(spark, tmp_path, texts, labels))
+    assert found.log_priors == pytest.approx([math.log(share) for share in shares], rel=1e-12)
+    assert found.normalisers == pytest.approx(plain.normalisers, rel=1e-12)
+    assert rows_of(found.weights) == rows_of(plain.weights) != []
