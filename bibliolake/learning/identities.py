@@ -128,7 +128,7 @@ def _places_and_topics(mentions: DataFrame, n_ids: int) -> DataFrame:
     return lookup(traits, traits.groupBy("kind", "trait").agg(F.expr(evidence)), ["kind", "trait"])
 
 
-def _coauthors(teams: DataFrame, n_ids: int) -> DataFrame:
+def _coauthor_evidence(teams: DataFrame, n_ids: int) -> DataFrame:
     """Each member of a team, numbered, with the ``evidence`` that sharing them would give."""
     return stage(
         teams.selectExpr("size(author_ids) - 1 AS n_others", "explode(author_ids) AS author_id")
@@ -154,36 +154,45 @@ def _in_company(members: DataFrame, n_tasks: int) -> DataFrame:
     )
 
 
-def _coauthor_circles(namesakes: DataFrame, teams: DataFrame, coauthors: DataFrame) -> DataFrame:
-    """The namesakes around each ``coauthor``. Teams are expanded a tile at a time.
+def _coauthors(
+    teams: DataFrame, ids: DataFrame, numbers: DataFrame | None = None, with_self: bool = False
+) -> DataFrame:
+    """Each row of ``ids`` with every ``coauthor`` in each of its teams, a tile at a time.
 
-    An id is also in the circle around itself, where it meets the namesakes that it has signed with.
+    Coauthors go by their ids, or by ``numbers`` if given; ``own`` names the row's author likewise.
     """
     n_tiles = f"int(ceil(size(author_ids) / {TILE})) AS n_tiles"
     listed = teams.selectExpr("team_id", n_tiles, "posexplode(author_ids) AS (seat, author_id)")
-    seats, measured = stage_measured(
-        lookup(listed, coauthors.drop("evidence").hint("merge"), "author_id"),
-        n_pairs="sum(2L * seat + 1)",
-    )
+    if numbers is None:
+        listed = listed.withColumn("coauthor", F.col("author_id"))
+    else:
+        listed = lookup(listed, numbers.hint("merge"), "author_id")
+    seats, measured = stage_measured(listed, n_pairs="sum(2L * seat + 1)")
     place, n_tasks = ["team_id", "tile"], _n_tasks(teams.sparkSession, measured["n_pairs"])
     tiles = seats.groupBy("team_id", F.expr(f"int(seat DIV {TILE}) AS tile")).agg(
         F.expr("collect_list(coauthor) AS members")
     )
-    numbers = namesakes.selectExpr("author_id", "xxhash64(block) AS block", "namesake")
     members = (
-        lookup(seats, numbers.hint("merge"), "author_id")
+        lookup(seats, ids.hint("merge"), "author_id")
         .selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile")
         .repartition(n_tasks, *place)
         .join(tiles.hint("merge"), place)
-        .selectExpr("block", "namesake", "coauthor AS own", "explode(members) AS coauthor")
-        .selectExpr(
-            "xxhash64(block, coauthor) AS circle",
-            "coauthor",
-            "namesake",
-            "coauthor = own AS is_centre",
-        )
+        .selectExpr(*ids.columns, "coauthor AS own", "explode(members) AS coauthor")
+    )
+    return members if with_self else members.where("coauthor != own")
+
+
+def _coauthor_circles(namesakes: DataFrame, teams: DataFrame, coauthors: DataFrame) -> DataFrame:
+    """The namesakes around each ``coauthor``. Teams are expanded a tile at a time.
+
+    An id is also in the circle around itself, where it meets the namesakes that it has signed with.
+    """
+    ids = namesakes.selectExpr("author_id", "xxhash64(block) AS block", "namesake")
+    members = _coauthors(teams, ids, coauthors.drop("evidence"), with_self=True).selectExpr(
+        "xxhash64(block, coauthor) AS circle", "coauthor", "namesake", "coauthor = own AS is_centre"
     )
-    return _in_company(members, n_tasks)
+    n_pairs = teams.selectExpr("sum(bigint(size(author_ids)) * size(author_ids))").first()[0]
+    return _in_company(members, _n_tasks(teams.sparkSession, n_pairs))
 
 
 def _place_circles(namesakes: DataFrame, traits: DataFrame) -> DataFrame:
@@ -215,7 +224,7 @@ def _candidates(namesakes: DataFrame, traits: DataFrame, teams: DataFrame, n_ids
     Each has the evidence ``needed``, and the ``evidence`` of its rarest shared coauthor, if any.
     Circles are known by a hash. A collision can only add a pair, which is judged like any other.
     """
-    coauthors = _coauthors(teams, n_ids)
+    coauthors = _coauthor_evidence(teams, n_ids)
     circles = [_coauthor_circles(namesakes, teams, coauthors), _place_circles(namesakes, traits)]
     members = union_all(circles).selectExpr(
         "struct(circle, coauthor) AS group", "struct(namesake, is_centre) AS item"
